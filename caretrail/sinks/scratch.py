@@ -1,0 +1,46 @@
+"""Intermediate results that are used more than once and must survive a lost executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session, where all tasks see one disk, may do without the setting.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caretrail-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/caretrail-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing the rows to shared scratch space and reading them from there."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
