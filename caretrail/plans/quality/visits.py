@@ -1,0 +1,81 @@
+"""Checks on visit dates, and whole histories laid out for review."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caretrail.functions.dates import sql_day
+from caretrail.operators.aggregates import summarize
+from caretrail.operators.joins import append, lookup
+from caretrail.operators.ranking import number_by_day
+from caretrail.periods import SUMMARY_CUTOFF
+from caretrail.plans.retention.full_history import full_history_cohort, latest_dates
+from caretrail.sinks.scratch import materialize
+from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.tables import CONSULTS, PATIENT_KEY, PATIENTS, PICKUPS
+
+_STEP = ["origin", "event_date", "next_date", "detail"]
+
+
+def qc_next_before_visit(spark: SparkSession, source: str) -> DataFrame:
+    """Find patients whose latest scheduled date lies before their latest actual visit."""
+    snapshot = Snapshot(spark, source)
+    flawed = latest_dates(snapshot).selectExpr(
+        "*",
+        "(max_next_pickup < max_pickup) IS TRUE AS pickup_flaw",
+        "(max_next_consult < max_consult) IS TRUE AS consult_flaw",
+    ).where("pickup_flaw OR consult_flaw")
+    return snapshot.patients.join(flawed, PATIENT_KEY).selectExpr(
+        "accessfilepath", "nid", "hdd", "max_pickup", "max_next_pickup", "max_consult",
+        "max_next_consult", "pickup_flaw", "consult_flaw",
+    )
+
+
+def last_day_pickups(
+    spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
+) -> DataFrame:
+    """List all pickups of each patient's latest pickup day, marking days whose rows disagree."""
+    pickups = Snapshot(spark, source).pickups.where(f"datatarv < {sql_day(as_of)}")
+    last_days = summarize(pickups, PATIENT_KEY, datatarv="max(datatarv)")
+    columns = ["accessfilepath", "idtarv", "nid", "datatarv", "dataproxima", "codregime"]
+    # A join, unlike a window, can split a key whose last day holds very many rows.
+    on_last_day = lookup(pickups, last_days, [*PATIENT_KEY, "datatarv"], "left_semi")
+    tied = materialize(on_last_day.select(*columns).distinct())
+    plan = "struct(dataproxima, codregime)"
+    days = summarize(tied, PATIENT_KEY, n_tied="count(*)", ambiguous=f"min({plan}) != max({plan})")
+    return lookup(tied, days, PATIENT_KEY, "inner")
+
+
+def qc_patient_trace(spark: SparkSession, source: str, *, nids: Sequence[str] = ()) -> DataFrame:
+    """Lay out the whole history of the given card numbers, or of all that are in several files."""
+    snapshot = Snapshot(spark, source)
+    if not nids:
+        cards = summarize(
+            snapshot.raw(PATIENTS), ["nid"], shared="min(accessfilepath) != max(accessfilepath)"
+        )
+        # Stored, so that Spark knows their number and can filter visits without shuffling them.
+        shared = materialize(cards.where("shared").select("nid"))
+        traced = snapshot.narrowed("nid", lambda rows: lookup(rows, shared, ["nid"], "left_semi"))
+    else:
+        traced = snapshot.narrowed("nid", lambda rows: rows.where(F.col("nid").isin(list(nids))))
+    order = ["accessfilepath", "origin", "next_date"]
+    steps = number_by_day(materialize(_steps(traced)), ["nid"], "event_date", order, "step_no")
+    return steps.selectExpr("nid", "step_no", "accessfilepath", *_STEP)
+
+
+def _steps(snapshot: Snapshot) -> DataFrame:
+    origins = (
+        (snapshot.typed(PATIENTS), "'patient'", "datainiciotarv", "datasaidatarv", "codestado"),
+        (snapshot.typed(PICKUPS), "'pickup'", "datatarv", "dataproxima", "NULL"),
+        (snapshot.typed(CONSULTS), "'consult'", "dataseguimento", "dataproximaconsulta", "NULL"),
+        (full_history_cohort(snapshot), "'cohort'", "outcome_date", "NULL", "outcome"),
+    )
+    steps = append(
+        rows.selectExpr(*PATIENT_KEY, *(f"{value} AS {name}" for name, value in zip(_STEP, values)))
+        for rows, *values in origins
+    )
+    return steps.distinct()
