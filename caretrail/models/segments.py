@@ -14,7 +14,7 @@ from caretrail.models.features import attendance_through
 from caretrail.operators.aggregates import summarize
 from caretrail.periods import REPORT_DATE
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
+from caretrail.sinks.scratch import cached, materialize
 from caretrail.sources.snapshot import Snapshot
 
 SHARES = ["late_share", "gap_share", "long_share"]
@@ -58,11 +58,12 @@ def attendance_clusters(
 
 def find_centres(patients: DataFrame, segments: int) -> list[Centre]:
     """At most ``segments`` centres, sorted. Patients with equal shares are one weighted point."""
-    if patients.isEmpty():
-        return []
-    points = summarize(patients, SHARES, weight="count(*)")
-    vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, weightCol="weight", seed=SEED, tol=1e-3).fit(vectors)
+    with cached(summarize(patients, SHARES, weight="count(*)")) as points:
+        some = points.select(*SHARES).take(segments + 1)
+        if len(some) <= segments:
+            return sorted(map(list, some))
+        vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
+        model = KMeans(k=segments, weightCol="weight", seed=SEED, tol=1e-3).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -43,7 +43,7 @@ def enrolment_vintage_upsert(
     """Store the old facility totals, then merge in the new ones, keeping the larger counts."""
     totals = materialize(facility_totals(enrolled(Snapshot(spark, source))))
     table = Output(spark, output).versioned("enrolment_by_facility", FACILITY_NAME)
-    table.replace(_as_stored(totals.where("vintage = 'old'")))
+    store_vintage(table, totals.where("vintage = 'old'"))
     merge_vintage(table, totals.where("vintage = 'new'"))
     return table.read()
 
@@ -121,6 +121,11 @@ def eligible_counts(snapshot: Snapshot, old_date: date, new_date: date) -> DataF
     return summarize(eligible, _REPORT_KEY, n_eligible="count(*)")
 
 
+def store_vintage(table: VersionedTable, totals: DataFrame) -> None:
+    """Start the table afresh from one vintage's totals."""
+    table.replace(_as_stored(totals))
+
+
 def merge_vintage(table: VersionedTable, totals: DataFrame) -> None:
     """Upsert one vintage's totals. Known facilities keep their place and the larger counts."""
     known = table.read().selectExpr(*FACILITY_NAME, "struct(*) AS known")

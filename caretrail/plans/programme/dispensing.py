@@ -43,7 +43,7 @@ def dispensing_counts(
     target, unclassified = Output(spark, output), Observation()
     dispensings = district_dispensings(Snapshot(spark, source), first_date)
     observed = dispensings.observe(unclassified, F.expr("count(*) AS n_rows"))
-    stored = target.write_extracts("classified_pickups", _classified(observed), "provincia")
+    stored = target.write_extracts("classified_pickups", classified(observed), "provincia")
     require_same_count(unclassified.get["n_rows"], stored.count(), "classifying pickups")
     return target.write("dispensing_counts", _monthly(stored, n_nids="count(DISTINCT nid)"))
 
@@ -54,7 +54,7 @@ def qc_dispensing_reconciliation(
     """Reconcile each district's stored pickup rows with the dispensing report."""
     dispensings = district_dispensings(Snapshot(spark, source), first_date)
     return summarize(
-        _monthly(_classified(dispensings), n_rows="sum(stored_rows)"),
+        _monthly(classified(dispensings), n_rows="sum(stored_rows)"),
         _DISTRICT,
         raw_rows="sum(n_rows)",
         reported_pickups="sum(n_pickups)",
@@ -93,15 +93,16 @@ def district_dispensings(snapshot: Snapshot, first_date: date) -> DataFrame:
     return dispensings.join(districts.distinct(), "accessfilepath")
 
 
-def _classified(dispensings: DataFrame) -> DataFrame:
+def classified(dispensings: DataFrame) -> DataFrame:
+    """Add each dispensing's year, month and length of supply."""
     return dispensings.selectExpr(
         "*", "year(datatarv) AS pickup_year", "month(datatarv) AS pickup_month"
     ).withColumn("pickup_type", pickup_type("dias"))
 
 
-def _monthly(classified: DataFrame, **more: str) -> DataFrame:
+def _monthly(dispensings: DataFrame, **more: str) -> DataFrame:
     return summarize(
-        classified,
+        dispensings,
         [*_DISTRICT, "pickup_year", "pickup_month", "pickup_type"],
         n_pickups="count(*)",
         # A month's days fit in one integer, which saves a second distinct aggregation.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.functions.dates import sql_day
 from caretrail.operators.aggregates import summarize, summarize_levels
+from caretrail.operators.joins import append
 from caretrail.operators.ranking import latest_rows, latest_side_by_side
 from caretrail.periods import PREVIOUS_REPORT_DATE, SUMMARY_CUTOFF, add_months, first_of_next_month
 from caretrail.plans.summary.patients import first_and_recent_viral_load, patients_with_pickups
@@ -65,13 +66,19 @@ def regimen_quality_counts(
     """Count cards, facilities and missing regimens per province and in total."""
     snapshot = Snapshot(spark, source)
     missing = f"last_regimen IS NULL AND {_served_in_quarter_before(as_of)}"
-    return summarize_levels(
-        snapshot.with_facility(patients_with_pickups(snapshot, as_of)),
-        "area_level",
-        {"province": ["provincia"], "total": []},
-        n_nids="count(DISTINCT nid)",
-        n_facilities="count(DISTINCT designacao)",
-        n_missing_regimen=f"count(DISTINCT IF({missing}, nid, NULL))",
+    counts = {
+        "n_nids": "count(DISTINCT nid)",
+        "n_facilities": "count(DISTINCT designacao)",
+        "n_missing_regimen": f"count(DISTINCT IF({missing}, nid, NULL))",
+    }
+    patients = snapshot.with_facility(patients_with_pickups(snapshot, as_of))
+    levels = {"province": ["provincia"], "total": []}
+    found = summarize_levels(patients, "area_level", levels, **counts)
+    # Grouping sets yield no row at all for an empty snapshot, which is when zeros matter most.
+    return summarize(
+        append([found, spark.sql("SELECT 'total' AS area_level")]),
+        ["area_level", "provincia"],
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
     )
 
 
