@@ -1,4 +1,4 @@
 """Column expressions: reading dirty text, calendar arithmetic and clinical labels.
 
-Each function takes column names or SQL expressions as text and returns a built-in expression.
+Like Spark's own functions, each takes columns or column names and returns a column.
 """

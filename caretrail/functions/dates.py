@@ -7,48 +7,51 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date column or expression, or a fixed date.
-Day = str | date
+from caretrail.functions.columns import ColumnOrName, as_column
 
+Day = ColumnOrName | date
 
-def sql_day(day: Day) -> str:
-    """A day as SQL text."""
-    return f"DATE'{day:%Y-%m-%d}'" if isinstance(day, date) else day
+_SECONDS_PER_DAY = 24 * 60 * 60
+
+
+def days_between(start: Day, end: Day) -> Column:
+    """Days from ``start`` to ``end``, negative if the end comes first."""
+    return F.datediff(as_column(end), as_column(start))
 
 
 def calendar_years(start: Day, end: Day) -> Column:
     """Year boundaries crossed: 31 December to 1 January is one year."""
-    return F.expr(f"year({sql_day(end)}) - year({sql_day(start)})")
+    return F.year(as_column(end)) - F.year(as_column(start))
 
 
 def calendar_months(start: Day, end: Day) -> Column:
     """Month boundaries crossed: 31 January to 1 February is one month."""
-    first, last = sql_day(start), sql_day(end)
-    return F.expr(f"12 * (year({last}) - year({first})) + month({last}) - month({first})")
-
-
-def whole_months(start: Day, end: Day) -> Column:
-    """The most months that can be added to ``start`` without passing ``end``."""
-    first, last = sql_day(start), sql_day(end)
-    unfinished = F.expr(f"int(day({last}) < day({first}) AND {last} < last_day({last}))")
-    return calendar_months(start, end) - unfinished
+    first, last = as_column(start), as_column(end)
+    return 12 * calendar_years(first, last) + F.month(last) - F.month(first)
 
 
-def fiscal_year(day: str) -> Column:
+def fiscal_year(day: Day) -> Column:
     """The fiscal year, which begins on 21 September of the calendar year before."""
-    return F.expr(f"year({_on_fiscal_calendar(day)})")
+    return F.year(_on_fiscal_calendar(day))
 
 
-def fiscal_quarter(day: str) -> Column:
+def fiscal_quarter(day: Day) -> Column:
     """The fiscal quarter. Quarters 1 to 4 begin on 21 September, December, March and June."""
-    return F.expr(f"quarter({_on_fiscal_calendar(day)})")
+    return F.quarter(_on_fiscal_calendar(day))
 
 
-def _on_fiscal_calendar(day: str) -> str:
-    """Shift a day so that 21 September falls on the next 1 January."""
-    return f"add_months(date_sub({day}, 20), 4)"
+def whole_months(start: Day, end: Day) -> Column:
+    """The most months that can be added to ``start`` without passing ``end``."""
+    first, last = as_column(start), as_column(end)
+    unfinished = (F.dayofmonth(last) < F.dayofmonth(first)) & (last < F.last_day(last))
+    return calendar_months(first, last) - unfinished.cast("int")
 
 
-def utc_day(timestamp: str) -> Column:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
+def _on_fiscal_calendar(day: Day) -> Column:
+    """Shift a day so that 21 September falls on the next 1 January."""
+    return F.add_months(F.date_sub(as_column(day), 20), 4)

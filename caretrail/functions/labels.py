@@ -6,15 +6,19 @@ on these labels, so they are kept as they are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import ColumnOrName, as_column
+
 # Copies per millilitre from which a viral load is high, and from which it is a typing error.
 HIGH_VIRAL_LOAD = 1000
 IMPLAUSIBLE_VIRAL_LOAD = 10_000_000
 
+# The suppression indicator's labels for a viral load that is high, and for one that is not.
+FAILED = "FAILED"
+NOT_FAILED = "NOT FAILED"
+
 # Reasons for staying away that tracing teams record, with their English report labels.
 ABSENCE_REASONS = {
     "DISTANCIA/DINHEIRO TRANSPORTE": "Distance/Transportation Cost",
@@ -33,92 +37,76 @@ ABSENCE_REASONS = {
 }
 
 
-def recode(column: str, labels: Mapping[str | None, str]) -> Column:
-    """The label of a value, null for one that is not listed. ``None`` labels a null value."""
-    arms = " ".join(
-        f"WHEN {column} <=> {_sql_text(value)} THEN {_sql_text(label)}"
-        for value, label in labels.items()
-    )
-    return F.expr(f"CASE {arms} END")
-
-
-def _sql_text(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def summary_age_band(age: str) -> Column:
+def summary_age_band(age: ColumnOrName) -> Column:
     """Five-year bands from ``0-4`` to ``45-49``, and ``50+`` above 50. Exactly 50 has none."""
-    return F.expr(f"""
-        CASE WHEN {age} > 50 THEN '50+' WHEN {age} BETWEEN 0 AND 49 THEN {_five_years(age)} END""")
+    years = as_column(age)
+    return F.when(years > 50, "50+").when(years.between(0, 49), _five_year_band(years))
 
 
-def ageing_band(age: str) -> Column:
+def ageing_band(age: ColumnOrName) -> Column:
     """Infants, ``1-4``, five-year bands up to ``35-39``, and ``40+``."""
-    return F.expr(f"""
-        CASE
-            WHEN {age} >= 40 THEN '40+'
-            WHEN {age} >= 5 THEN {_five_years(age)}
-            WHEN {age} >= 1 THEN '1-4'
-            WHEN {age} = 0 THEN '0-11 mths'
-        END""")
-
-
-def _five_years(age: str) -> str:
-    lowest = f"{age} - {age} % 5"
-    return f"concat(string({lowest}), '-', string({lowest} + 4))"
+    years = as_column(age)
+    return (
+        F.when(years >= 40, "40+")
+        .when(years >= 5, _five_year_band(years))
+        .when(years >= 1, "1-4")
+        .when(years == 0, "0-11 mths")
+    )
 
 
-def age_group(age: str) -> Column:
+def age_group(age: ColumnOrName) -> Column:
     """``Peds`` below 15, else ``Adults``, also for an unknown age."""
-    return F.expr(f"IF({age} < 15, 'Peds', 'Adults')")
+    return F.when(as_column(age) < 15, "Peds").otherwise("Adults")
 
 
-def treatment_time_category(years: str) -> Column:
+def treatment_time_category(years_on_treatment: ColumnOrName) -> Column:
     """Bands of calendar years on treatment. Exactly five years has none."""
-    return F.expr(f"""
-        CASE
-            WHEN {years} < 1 THEN 'LT_1_Year_ART'
-            WHEN {years} < 3 THEN '1_3_Years_ART'
-            WHEN {years} < 5 THEN '3_5_Years_ART'
-            WHEN {years} > 5 THEN 'GT_5_Years_ART'
-        END""")
+    years = as_column(years_on_treatment)
+    return (
+        F.when(years < 1, "LT_1_Year_ART")
+        .when(years < 3, "1_3_Years_ART")
+        .when(years < 5, "3_5_Years_ART")
+        .when(years > 5, "GT_5_Years_ART")
+    )
 
 
-def suppression_class(copies: str) -> Column:
+def suppression_class(viral_load: ColumnOrName) -> Column:
     """A viral load as the summary views label it."""
-    return _by_viral_load(copies, low="SUPPRESSED", high="NOT SUPPRESSED")
+    return _by_viral_load(viral_load, low="SUPPRESSED", high="NOT SUPPRESSED")
 
 
-def failure_class(copies: str) -> Column:
+def failure_class(viral_load: ColumnOrName) -> Column:
     """A viral load as the suppression indicator labels it."""
-    return _by_viral_load(copies, low="NOT FAILED", high="FAILED")
+    return _by_viral_load(viral_load, low=NOT_FAILED, high=FAILED)
 
 
-def _by_viral_load(copies: str, low: str, high: str) -> Column:
-    return F.expr(
-        f"CASE {copies} < {HIGH_VIRAL_LOAD} WHEN true THEN '{low}' WHEN false THEN '{high}' END"
+def cd4_severity(cd4_count: ColumnOrName) -> Column:
+    """The degree of immune suppression at a CD4 count. Fractions between bands have none."""
+    cells = as_column(cd4_count)
+    return (
+        F.when(cells < 200, "SEVERE IMMUNOSUPPRESION")
+        .when(cells.between(200, 349), "ADVANCED IMMUNOSUPPRESION")
+        .when(cells.between(350, 499), "MILD IMMUNOSUPPRESION")
+        .when(cells >= 500, "NOT SIGNIFICANT IMMUNOSUPPRESION")
     )
 
 
-def cd4_severity(cells: str) -> Column:
-    """The degree of immune suppression at a CD4 count. Fractions between bands have none."""
-    return F.expr(f"""
-        CASE
-            WHEN {cells} < 200 THEN 'SEVERE IMMUNOSUPPRESION'
-            WHEN {cells} BETWEEN 200 AND 349 THEN 'ADVANCED IMMUNOSUPPRESION'
-            WHEN {cells} BETWEEN 350 AND 499 THEN 'MILD IMMUNOSUPPRESION'
-            WHEN {cells} >= 500 THEN 'NOT SIGNIFICANT IMMUNOSUPPRESION'
-        END""")
+def pickup_type(days_supplied: ColumnOrName) -> Column:
+    """One, three or six months of drugs; ``Other`` for any other or an unknown supply."""
+    days = as_column(days_supplied)
+    return (
+        F.when(days.between(21, 35), "1M")
+        .when(days.between(83, 97), "3M")
+        .when(days.between(173, 187), "6M")
+        .otherwise("Other")
+    )
 
 
-def pickup_type(days_supplied: str) -> Column:
-    """One, three or six months of drugs; ``Other`` for any other or an unknown supply."""
-    return F.expr(f"""
-        CASE
-            WHEN {days_supplied} BETWEEN 21 AND 35 THEN '1M'
-            WHEN {days_supplied} BETWEEN 83 AND 97 THEN '3M'
-            WHEN {days_supplied} BETWEEN 173 AND 187 THEN '6M'
-            ELSE 'Other'
-        END""")
+def _five_year_band(years: Column) -> Column:
+    lowest = years - years % 5
+    return F.concat_ws("-", lowest, lowest + 4)
+
+
+def _by_viral_load(viral_load: ColumnOrName, low: str, high: str) -> Column:
+    copies = as_column(viral_load)
+    return F.when(copies < HIGH_VIRAL_LOAD, low).when(copies >= HIGH_VIRAL_LOAD, high)

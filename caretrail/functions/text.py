@@ -8,57 +8,84 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import ColumnOrName, as_column
+
 # Warehouse dates: yyyy-MM-dd or MM/dd/yyyy of 1900 to 2099, then the end or a space.
 _ISO_DATE = r"^ *(19|20)\d\d-\d\d-\d\d( |\z)"
 _MONTH_FIRST_DATE = r"^ *\d\d/\d\d/(19|20)\d\d( |\z)"
 _NUMBER = r"^ *-?\d+(\.\d+)? *\z"
 
 # Extract dates: 5/3/2016, and 5-Mar-19 for the years 2013 to 2019.
-_MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _DAY_FIRST_DATE = r"^\d\d?/\d\d?/\d{4}( |\z)"
 _MONTH_NAME_DATE = r"^\d\d?-[A-Z][a-z][a-z]-1[3-9]( |\z)"
+_MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 
-def read_date(text: str) -> Column:
+def read_date(text: ColumnOrName) -> Column:
     """A warehouse date, ignoring surrounding spaces and any time of day."""
-    month, day, year = (f"substr(ltrim({text}), {span})" for span in ("1, 2", "4, 2", "7, 4"))
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
-            WHEN {text} RLIKE r'{_MONTH_FIRST_DATE}' THEN concat_ws('-', {year}, {month}, {day})
-        END AS DATE)""")
+    column, encoded = as_column(text), F.ltrim(text).cast("binary")
+    month, day, year = (encoded.substr(*span) for span in ((1, 2), (4, 2), (7, 4)))
+    return (
+        F.when(_is_recent_iso_date(column), column)
+        .when(column.rlike(_MONTH_FIRST_DATE), F.concat_ws("-", year, month, day))
+        .when(column.rlike(_ISO_DATE), column)
+        .try_cast("date")
+    )
 
 
-def read_number(text: str) -> Column:
+def read_number(text: ColumnOrName) -> Column:
     """A plain decimal number. Remarks such as ``<200``, ``12,5`` or ``NaN`` are null."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END")
+    column = as_column(text)
+    return F.when(column.rlike(_NUMBER), column.try_cast("double"))
 
 
-def read_code(text: str) -> Column:
+def read_code(text: ColumnOrName) -> Column:
     """A code in its normal form: trimmed, in upper case and null if empty."""
-    return F.expr(f"upper(nullif(trim({text}), ''))")
+    trimmed = F.trim(text)
+    return F.when(trimmed != "", F.upper(trimmed))
+
 
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether text is null, empty or only spaces."""
+    return F.coalesce(F.trim(text) == "", F.lit(True))
 
-def read_day_first_date(text: str) -> Column:
+
+def read_day_first_date(text: ColumnOrName) -> Column:
     """An extract date such as ``5/3/2016 00:00:00``."""
     day, month, year = _date_parts(text, "/")
     return _date_if_matching(text, _DAY_FIRST_DATE, year, month, day)
 
 
-def read_month_name_date(text: str) -> Column:
+def read_month_name_date(text: ColumnOrName) -> Column:
     """An extract date such as ``5-Mar-19 00:00:00``."""
     day, month_name, short_year = _date_parts(text, "-")
-    month = f"string(find_in_set({month_name}, '{_MONTH_NAMES}'))"
-    return _date_if_matching(text, _MONTH_NAME_DATE, f"'20' || {short_year}", month, day)
+    year, month = F.concat(F.lit("20"), short_year), F.find_in_set(month_name, F.lit(_MONTH_NAMES))
+    return _date_if_matching(text, _MONTH_NAME_DATE, year, month, day)
+
+
+def _is_recent_iso_date(text: Column) -> Column:
+    """A shortcut for the usual ``20yy-MM-dd``, which halves the time that reading dates takes.
+
+    The cast rejects stray characters by itself. Short fields and suffixes, which it would accept,
+    show in a few bytes.
+    """
+    encoded = text.cast("binary")
+    return (
+        text.startswith("20")
+        & (encoded.substr(5, 1) == b"-")
+        & (encoded.substr(8, 1) == b"-")
+        & encoded.substr(10, 1).between(b"0", b"9")
+        & encoded.substr(11, 1).isin(b"", b" ")
+    )
 
 
-def _date_parts(text: str, separator: str) -> list[str]:
-    before_time = f"substring_index({text}, ' ', 1)"
-    return [f"split_part({before_time}, '{separator}', {part})" for part in (1, 2, 3)]
+def _date_parts(text: ColumnOrName, separator: str) -> list[Column]:
+    before_time = F.substring_index(text, " ", 1)
+    return [F.split_part(before_time, F.lit(separator), F.lit(part)) for part in (1, 2, 3)]
 
 
-def _date_if_matching(text: str, pattern: str, year: str, month: str, day: str) -> Column:
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{pattern}'
-            THEN try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE)
-        END""")
+def _date_if_matching(
+    text: ColumnOrName, pattern: str, year: Column, month: Column, day: Column
+) -> Column:
+    iso_text = F.concat_ws("-", year, month, day)
+    return F.when(as_column(text).rlike(pattern), iso_text.try_cast("date"))

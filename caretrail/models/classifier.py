@@ -1,4 +1,4 @@
-"""Train, save, apply and assess a logistic regression whose inputs are SQL expressions."""
+"""Train, save, apply and assess a logistic regression on an array column ``features``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import named
 from caretrail.sinks.output import Output
 
 log = logging.getLogger(__name__)
@@ -20,22 +21,21 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-4
 
 
-def feature_array(features: Mapping[str, str]) -> Column:
+def feature_array(features: Mapping[str, Column]) -> Column:
     """The inputs as an array of doubles. Conditions count as 0 or 1, and unknown values as 0."""
-    values = (f"coalesce(double({feature}), 0)" for feature in features.values())
-    return F.expr(f"array({', '.join(values)})")
+    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()))
 
 
 def train(examples: DataFrame, label: str, n_features: int, model_path: str) -> None:
-    """Fit the chance that ``label`` is 1 from the array column ``features``, and save the model.
+    """Fit the chance that ``label`` is 1, and save the model.
 
     Half an example of each class is added as a prior. So there is a model, and it is never certain,
     even for a small site with few examples, a single class or none at all.
     """
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(
-        f"array_repeat(0D, {n_features}) AS features", "int(id) AS label", "0.5D AS weight"
-    )
-    rows = examples.selectExpr("features", f"{label} AS label", "1D AS weight").unionByName(prior)
+    blank = F.array_repeat(F.lit(0.0), n_features)
+    classes = examples.sparkSession.range(2, numPartitions=1)
+    prior = classes.select(*named(features=blank, label="id", weight=F.lit(0.5)))
+    rows = examples.select("features", *named(label=label, weight=F.lit(1.0))).unionByName(prior)
     regression = LogisticRegression(
         weightCol="weight", regParam=L2_PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
@@ -51,13 +51,15 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
 
 def report_quality(scored: DataFrame, label: str, target: Output, name: str) -> None:
     """Store and log how well ``risk`` ranks and matches labels that were not learned from."""
-    quality = scored.selectExpr(
-        "count(*) AS n_rows", f"avg({label}) AS observed_rate", "avg(risk) AS mean_risk"
+    quality = scored.agg(
+        F.count("*").alias("n_rows"),
+        F.avg(label).alias("observed_rate"),
+        F.avg("risk").alias("mean_risk"),
     )
-    found = quality.first()
-    area = None
+    found, area = quality.first(), None
     if found.n_rows and 0 < found.observed_rate < 1:
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol=label).evaluate(scored)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol=label)
+        area = evaluator.evaluate(scored)
     log.info("%s: %s, area under the ROC curve %s", name, found.asDict(), area)
     target.write(name, quality.withColumn("area_under_roc", F.lit(area).cast("double")))
 

@@ -5,33 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
+from caretrail.functions.dates import days_between
 from caretrail.models import classifier
-from caretrail.models.features import SHARED_FEATURES, attendance_through
-from caretrail.operators.ranking import over
+from caretrail.models.features import attendance_through, shared_features
 from caretrail.periods import PREVIOUS_REPORT_DATE, add_months
+from caretrail.plans.attendance.punctuality import GRACE_DAYS
 from caretrail.plans.status.current import statuses_on
+from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 
-_DAYS_AHEAD = "datediff(greatest(next_pickup, next_consult), eval_date)"
-
-# Exit dates and codes are left out on purpose: they are filled in after the fact.
-FEATURES = {
-    **SHARED_FEATURES,
-    "new_patient": "datediff(eval_date, first_pickup) < 180",
-    "pickup_overdue": "next_pickup < eval_date",
-    "pickup_days_overdue": "least(greatest(datediff(eval_date, next_pickup), 0), 30)",
-    "consult_days_overdue": "least(greatest(datediff(eval_date, next_consult), 0), 30)",
-    "days_ahead": f"least({_DAYS_AHEAD}, 63)",
-    # With 28 days of grace, an appointment this far off keeps a patient active for the quarter.
-    "booked_past_quarter": f"{_DAYS_AHEAD} + 28 >= datediff(add_months(eval_date, 3), eval_date)",
-}
-
 
 def dropout_risk_model(
     spark: SparkSession,
@@ -45,25 +33,47 @@ def dropout_risk_model(
 
     The model, the scores and the model's quality on the scored quarter are stored.
     """
-    target, day = Output(spark, output), sql_day(scoring_date)
+    target = Output(spark, output)
     dates = [add_months(scoring_date, 3 * quarter) for quarter in range(-training_quarters, 1)]
     examples = materialize(dropout_examples(Snapshot(spark, source), dates))
+    earlier = examples.where(F.col("eval_date") < scoring_date)
+    current = examples.where(F.col("eval_date") == scoring_date).drop("eval_date")
+
     model = target.path("dropout_model")
-    classifier.train(examples.where(f"eval_date < {day}"), "dropped", len(FEATURES), model)
-    current = examples.where(f"eval_date = {day}").drop("eval_date")
+    classifier.train(earlier, "dropped", len(dropout_features()), model)
     scores = target.write("dropout_risk", classifier.score(current, model))
     classifier.report_quality(scores, "dropped", target, "dropout_model_quality")
     return scores
 
 
 def dropout_examples(snapshot: Snapshot, dates: Sequence[date]) -> DataFrame:
-    """For dates a quarter apart, each active patient's ``features`` and whether they ``dropped``."""
-    statuses = statuses_on(snapshot, [*dates, add_months(max(dates), 3)]).selectExpr(
-        "*", f"int(NOT lead(is_active) {over(PATIENT_KEY, 'eval_date')}) AS dropped"
-    )
+    """For dates a quarter apart, each active patient's ``features`` and if they ``dropped`` out."""
+    by_quarter = Window.partitionBy(*PATIENT_KEY).orderBy("eval_date")
     return (
-        statuses.where("is_active")
+        statuses_on(snapshot, [*dates, add_months(max(dates), 3)])
+        .withColumn("dropped", F.lead(~is_active()).over(by_quarter).cast("int"))
+        .where(is_active())
         .join(attendance_through(snapshot.pickups, dates), [*PATIENT_KEY, "eval_date"])
-        .withColumn("features", classifier.feature_array(FEATURES))
-        .selectExpr("eval_date", "accessfilepath", "nid", "provincia", "dropped", "features")
+        .withColumn("features", classifier.feature_array(dropout_features()))
+        .select("eval_date", "accessfilepath", "nid", "provincia", "dropped", "features")
     )
+
+
+def dropout_features() -> dict[str, Column]:
+    """The model's inputs. Exit dates and codes are left out: they are filled in after the fact."""
+    next_visit = F.greatest("next_pickup", "next_consult")
+    active_until = F.date_add(next_visit, GRACE_DAYS)
+    return {
+        **shared_features(),
+        "new_patient": days_between("first_pickup", "eval_date") < 180,
+        "pickup_overdue": F.col("next_pickup") < F.col("eval_date"),
+        "pickup_days_overdue": _days_overdue("next_pickup"),
+        "consult_days_overdue": _days_overdue("next_consult"),
+        "days_ahead": F.least(days_between("eval_date", next_visit), F.lit(63)),
+        "booked_past_quarter": active_until >= F.add_months("eval_date", 3),
+    }
+
+
+def _days_overdue(appointment: str) -> Column:
+    """From 0 to 30, so that a mistyped year cannot outweigh all other inputs."""
+    return F.least(F.greatest(days_between(appointment, "eval_date"), F.lit(0)), F.lit(30))

@@ -5,51 +5,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.dates import days_between
 from caretrail.plans.attendance.punctuality import GRACE_DAYS, ON_TIME_DAYS, pickup_delays
 from caretrail.sources.tables import PATIENT_KEY
 
 # The shortest supply that counts as three months.
 LONG_SUPPLY_DAYS = 83
 
-_AGE = "IF(datanasc <= eval_date, datediff(eval_date, datanasc) / 365.25, NULL)"
-
-# Model inputs, as SQL over a patient and their attendance. Rates are shrunk towards zero, so that
-# one late visit in two weighs less than twenty in forty.
-SHARED_FEATURES = {
-    "child": f"{_AGE} < 15",
-    "youth": f"{_AGE} >= 15 AND {_AGE} < 25",
-    "over_40": f"{_AGE} >= 40",
-    "male": "sexo = 'M'",
-    "log_pickups": "ln(n_days)",
-    "late_rate": "n_late / (n_days + 3)",
-    "gap_rate": "n_gaps / (n_days + 3)",
-    "long_supply_rate": "n_long / (n_days + 3)",
-    "recent_late_rate": "n_recent_late / (n_recent + 2)",
-    "mean_log_delay": "total_log_delay / (n_days + 3)",
-}
-
 
 def attendance_through(pickups: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Counts over the pickup days through each ``eval_date``, per patient key that has any."""
-    delays = pickup_delays(pickups.where(f"datatarv <= {sql_day(max(dates))}"))
-    # The rows are already partitioned by patient, so repeating them per date shuffles nothing.
-    known = delays.selectExpr(
-        "*", f"explode(array({', '.join(map(sql_day, dates))})) AS eval_date"
-    ).where("datatarv <= eval_date")
-    late, recent = f"delay > {ON_TIME_DAYS}", "datediff(eval_date, datatarv) < 365"
-    return summarize(
-        known,
-        [*PATIENT_KEY, "eval_date"],
-        n_days="count(*)",
-        n_late=f"count_if({late})",
-        n_gaps=f"count_if(delay > {GRACE_DAYS})",
-        n_long=f"count_if(dias >= {LONG_SUPPLY_DAYS})",
-        n_recent=f"count_if({recent})",
-        n_recent_late=f"count_if({recent} AND {late})",
-        total_log_delay="sum(ln(1 + greatest(delay, 0)))",
-        days_since_pickup="min(datediff(eval_date, datatarv))",
+    delay, days_ago = F.col("delay"), days_between("datatarv", "eval_date")
+    late, recent = delay > ON_TIME_DAYS, days_ago < 365
+    # The delays are already partitioned by patient, so repeating them per date shuffles nothing.
+    return (
+        pickup_delays(pickups.where(F.col("datatarv") <= max(dates)))
+        .withColumn("eval_date", F.explode(F.lit(list(dates))))
+        .where(days_ago >= 0)
+        .groupBy(*PATIENT_KEY, "eval_date")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(late).alias("n_late"),
+            F.count_if(delay > GRACE_DAYS).alias("n_gaps"),
+            F.count_if(F.col("dias") >= LONG_SUPPLY_DAYS).alias("n_long"),
+            F.count_if(recent).alias("n_recent"),
+            F.count_if(recent & late).alias("n_recent_late"),
+            F.sum(F.log1p(F.greatest(delay, F.lit(0)))).alias("total_log_delay"),
+            F.min(days_ago).alias("days_since_pickup"),
+        )
     )
+
+
+def shared_features() -> dict[str, Column]:
+    """Model inputs from a patient's record and their :func:`attendance_through` a date.
+
+    Rates are shrunk towards zero, so that one late visit in two weighs less than twenty in forty.
+    """
+    days_alive = days_between("datanasc", "eval_date")
+    age = F.when(days_alive >= 0, days_alive / 365.25)
+    visits = F.col("n_days") + 3
+    return {
+        "child": age < 15,
+        "youth": (age >= 15) & (age < 25),
+        "over_40": age >= 40,
+        "male": F.col("sexo") == "M",
+        "log_pickups": F.ln("n_days"),
+        "late_rate": F.col("n_late") / visits,
+        "gap_rate": F.col("n_gaps") / visits,
+        "long_supply_rate": F.col("n_long") / visits,
+        "recent_late_rate": F.col("n_recent_late") / (F.col("n_recent") + 2),
+        "mean_log_delay": F.col("total_log_delay") / visits,
+    }

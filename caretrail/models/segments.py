@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.models.features import attendance_through
-from caretrail.operators.aggregates import summarize
 from caretrail.periods import REPORT_DATE
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import cached, materialize
 from caretrail.sources.snapshot import Snapshot
 
-SHARES = ["late_share", "gap_share", "long_share"]
+# The shares that patients are compared on, with the count of pickup days behind each.
+SHARES = {"late_share": "n_late", "gap_share": "n_gaps", "long_share": "n_long"}
 MIN_PICKUP_DAYS = 7
 SEED = 21
 
-Centre = Sequence[float]
-
 
 def attendance_clusters(
     spark: SparkSession,
@@ -36,37 +33,35 @@ def attendance_clusters(
 
     Segments are numbered from the most to the least punctual, and their centres are stored.
     """
-    attendance = attendance_through(Snapshot(spark, source).pickups, [as_of])
+    shares = ((F.col(count) / F.col("n_days")).alias(share) for share, count in SHARES.items())
     patients = materialize(
-        attendance.where(f"n_days >= {MIN_PICKUP_DAYS}").selectExpr(
-            "accessfilepath",
-            "nid",
-            "n_late / n_days AS late_share",
-            "n_gaps / n_days AS gap_share",
-            "n_long / n_days AS long_share",
-        )
+        attendance_through(Snapshot(spark, source).pickups, [as_of])
+        .where(F.col("n_days") >= MIN_PICKUP_DAYS)
+        .select("accessfilepath", "nid", *shares)
     )
-    centres = _as_sql(find_centres(patients, segments))
-    centre_rows = spark.sql(f"SELECT posexplode({centres}) AS (segment, centre)").selectExpr(
-        "segment", *(f"centre[{index}] AS {share}" for index, share in enumerate(SHARES))
+    centres = F.lit(find_centres(patients, segments)).cast("array<array<double>>")
+    coordinates = (F.get("centre", index).alias(share) for index, share in enumerate(SHARES))
+    centre_rows = spark.tvf.posexplode(centres).toDF("segment", "centre")
+    Output(spark, output).write(
+        "attendance_segment_centres", centre_rows.select("segment", *coordinates)
     )
-    Output(spark, output).write("attendance_segment_centres", centre_rows)
-    distance = " + ".join(f"pow({share} - centre[{index}], 2)" for index, share in enumerate(SHARES))
-    nearest = f"array_min(transform({centres}, (centre, segment) -> struct({distance}, segment)))"
-    return patients.selectExpr("*", f"{nearest}.segment AS segment")
+    return patients.withColumn("segment", _nearest(centres))
 
 
-def find_centres(patients: DataFrame, segments: int) -> list[Centre]:
+def find_centres(patients: DataFrame, segments: int) -> list[list[float]]:
     """At most ``segments`` centres, sorted. Patients with equal shares are one weighted point."""
-    with cached(summarize(patients, SHARES, weight="count(*)")) as points:
+    with cached(patients.groupBy(*SHARES).count()) as points:
         some = points.select(*SHARES).take(segments + 1)
         if len(some) <= segments:
             return sorted(map(list, some))
         vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
-        model = KMeans(k=segments, weightCol="weight", seed=SEED, tol=1e-3).fit(vectors)
+        model = KMeans(k=segments, weightCol="count", seed=SEED, tol=1e-3).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _as_sql(centres: Sequence[Centre]) -> str:
-    rows = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    return f"CAST(array({', '.join(rows)}) AS ARRAY<ARRAY<DOUBLE>>)"
+def _nearest(centres: Column) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(share) - centre[index]) ** 2 for index, share in enumerate(SHARES))
+
+    distances = F.transform(centres, squared_distance)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1

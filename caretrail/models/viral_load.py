@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.functions.labels import HIGH_VIRAL_LOAD
 from caretrail.models import classifier
-from caretrail.models.features import SHARED_FEATURES, attendance_through
-from caretrail.operators.aggregates import summarize
+from caretrail.models.features import attendance_through, shared_features
 from caretrail.plans.laboratory.viral_load import measured_viral_loads
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import PATIENT_KEY
+from caretrail.sources.tables import PATIENT_KEY, RESULT_ORDER
 
-FEATURES = {**SHARED_FEATURES, "away_half_a_year": "days_since_pickup > 180"}
-
-# Splitting by card number keeps all records of one card on the same side.
-HELD_OUT = "right(nid, 1) IN ('0', '1', '2')"
+# Splitting by the card number's last character keeps all records of one card on the same side.
+HELD_OUT_ENDINGS = ("0", "1", "2")
 
 
 def high_viral_load_model(
@@ -32,26 +30,35 @@ def high_viral_load_model(
     """
     target = Output(spark, output)
     examples = materialize(viral_load_examples(Snapshot(spark, source), year))
-    model = target.path("high_viral_load_model")
-    training = examples.where("high_load IS NOT NULL AND NOT held_out")
-    classifier.train(training, "high_load", len(FEATURES), model)
+    tested, held_out = F.isnotnull("high_load"), F.col("held_out")
+
+    model, n_features = target.path("high_viral_load_model"), len(viral_load_features())
+    classifier.train(examples.where(tested & ~held_out), "high_load", n_features, model)
     scores = target.write("high_viral_load_risk", classifier.score(examples, model))
-    held_out = scores.where("high_load IS NOT NULL AND held_out")
-    classifier.report_quality(held_out, "high_load", target, "high_viral_load_model_quality")
+    unseen = scores.where(tested & held_out)
+    classifier.report_quality(unseen, "high_load", target, "high_viral_load_model_quality")
     return scores
 
 
 def viral_load_examples(snapshot: Snapshot, year: int) -> DataFrame:
     """Each patient treated before the year, with ``features`` and, if tested, ``high_load``."""
-    first_loads = summarize(
-        measured_viral_loads(snapshot).where(f"year(dataresultado) = {year:d}"),
-        PATIENT_KEY,
-        high_load=f"int(min(struct(dataresultado, resultado)).resultado >= {HIGH_VIRAL_LOAD})",
+    first_load = F.min(F.struct(*RESULT_ORDER))["resultado"]
+    labels = (
+        measured_viral_loads(snapshot)
+        .where(F.year("dataresultado") == year)
+        .groupBy(*PATIENT_KEY)
+        .agg((first_load >= HIGH_VIRAL_LOAD).cast("int").alias("high_load"))
     )
     attendance = attendance_through(snapshot.pickups, [date(year - 1, 12, 31)])
     return (
         snapshot.patients.join(attendance, PATIENT_KEY)
-        .join(first_loads, PATIENT_KEY, "left")
-        .withColumn("features", classifier.feature_array(FEATURES))
-        .selectExpr("accessfilepath", "nid", f"{HELD_OUT} AS held_out", "high_load", "features")
+        .join(labels, PATIENT_KEY, "left")
+        .withColumn("held_out", F.substring("nid", -1, 1).isin(*HELD_OUT_ENDINGS))
+        .withColumn("features", classifier.feature_array(viral_load_features()))
+        .select("accessfilepath", "nid", "held_out", "high_load", "features")
     )
+
+
+def viral_load_features() -> dict[str, Column]:
+    """The model's inputs."""
+    return {**shared_features(), "away_half_a_year": F.col("days_since_pickup") > 180}

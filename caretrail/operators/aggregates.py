@@ -1,4 +1,4 @@
-"""Grouped aggregates. All of them combine rows on the map side, so hot keys cost nothing extra."""
+"""Totals at several levels of detail."""
 
 from __future__ import annotations
 
@@ -7,28 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import recode
 
-def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per group, with a column for each named SQL aggregate."""
-    return rows.groupBy(*by).agg(*_named(aggregates))
 
-
-def summarize_levels(
-    rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], /, **aggregates: str
+def aggregate_levels(
+    rows: DataFrame, label: str, levels: Mapping[str, Sequence[str]], *aggregates: Column
 ) -> DataFrame:
-    """Aggregate at several levels of detail in one pass, naming the level in column ``label``.
+    """Aggregate by each level's columns in one pass, naming the level in the column ``label``.
 
-    Columns that a level does not group by are null; the label tells those from null groups.
+    Columns that a level does not group by are null; the label tells those from null groups. Rows
+    are combined on the map side, so a hot group costs nothing extra.
     """
     columns = list(dict.fromkeys(column for level in levels.values() for column in level))
-    arms = []
-    for name, level in levels.items():
-        left_out = "".join("0" if column in level else "1" for column in columns)
-        arms.append(f"WHEN {int(left_out, 2)} THEN '{name}'")
+    names = {_grouping_id(level, columns): name for name, level in levels.items()}
     grouped = rows.groupingSets([list(level) for level in levels.values()], *columns)
-    labelled = grouped.agg(*_named({label: f"CASE grouping_id() {' '.join(arms)} END", **aggregates}))
-    return labelled.select(label, *columns, *aggregates)
+    totals = grouped.agg(recode(F.grouping_id(), names).alias(label), *aggregates)
+    return totals.select(label, *(name for name in totals.columns if name != label))
 
 
-def _named(aggregates: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+def _grouping_id(level: Sequence[str], columns: Sequence[str]) -> int:
+    """Spark's number for a level: one bit per column left out, the last column lowest."""
+    return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in level)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from caretrail.operators.aggregates import summarize
+from pyspark.sql import functions as F
 
 
 class CheckFailed(ValueError):
@@ -24,7 +23,7 @@ def require_none(violations: DataFrame, problem: str) -> None:
 
 def require_unique(rows: DataFrame, key: Sequence[str], name: str) -> None:
     """Raise :class:`CheckFailed` if two rows share a key, nulls alike."""
-    repeated = summarize(rows, key, n_rows="count(*)").where("n_rows > 1")
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
     require_none(repeated, f"{name} repeats its key ({', '.join(key)})")
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import lookup
 from caretrail.sinks.scratch import materialize
 
@@ -20,10 +20,12 @@ def link_to_smallest(rows: DataFrame, node: str, sharing: Sequence[str]) -> Data
 
     Each node is tied to the smallest of its group only: n - 1 edges where all pairs would be n².
     """
-    members = rows.selectExpr(*sharing, f"{node} AS node").dropna(subset=list(sharing))
-    groups = summarize(members, sharing, parent="min(node)", n_members="count(*)")
-    linked = lookup(members, groups.where("n_members > 1"), sharing, "inner")
-    return linked.where("node != parent").select("node", "parent")
+    members = rows.select(*sharing, F.col(node).alias("node")).dropna(subset=list(sharing))
+    groups = members.groupBy(*sharing).agg(
+        F.min("node").alias("parent"), F.count("*").alias("n_members")
+    )
+    linked = lookup(members, groups.where(F.col("n_members") > 1), sharing, "inner")
+    return linked.where(F.col("node") != F.col("parent")).select("node", "parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Nodes may be of any ordered type.
     """
-    forest = materialize(edges.where("node != parent"))
+    forest = materialize(edges.where(F.col("node") != F.col("parent")))
     while True:
         forest = materialize(_small_star(_large_star(forest)))
         if _is_flat(forest):
@@ -40,24 +42,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's larger end to the smallest neighbour of its smaller end."""
-    downward = edges.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
-    lowest = summarize(downward, ["node"], lowest="min(parent)").withColumnRenamed("node", "parent")
-    return lookup(downward, lowest, ["parent"]).selectExpr(
-        "node", "coalesce(lowest, parent) AS parent"
+    downward = edges.select(
+        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    )
+    lowest = _lowest_parents(downward).withColumnRenamed("node", "parent")
+    return lookup(downward, lowest, ["parent"]).select(
+        "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its parents to the smallest of those parents."""
-    lowest = summarize(edges, ["node"], lowest="min(parent)")
-    moved = lookup(edges, lowest, ["node"], "inner").selectExpr(
-        "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
+    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return (
+        lookup(edges, _lowest_parents(edges), ["node"], "inner")
+        .select(moved.alias("node"), F.col("lowest").alias("parent"))
+        .distinct()
     )
-    return moved.distinct()
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node with a parent has just that one edge."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    degrees = summarize(ends, ["node"], unsettled="bool_or(has_parent) AND count(*) > 1")
-    return degrees.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["node", "parent"], "role", "end")
+    unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

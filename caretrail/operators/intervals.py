@@ -4,31 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import over
+from caretrail.functions.columns import ColumnOrName, as_column, is_true
 
 
-def merge_spells(rows: DataFrame, keys: Sequence[str], first_day: str, last_day: str) -> DataFrame:
+def merge_spells(
+    rows: DataFrame, keys: Sequence[str], first_day: ColumnOrName, last_day: ColumnOrName
+) -> DataFrame:
     """Join each key's ranges that share a day, directly or through other ranges.
 
     Returns the keys, ``spell_no`` from 1, ``spell_start``, ``spell_end`` and ``n_start_days``, the
     number of distinct days on which its ranges begin. Ranges are first reduced to one per starting
     day, so the calendar bounds what any key brings to the window.
     """
-    ranges = rows.selectExpr(*keys, f"{first_day} AS first_day", f"{last_day} AS last_day")
-    daily = summarize(ranges, [*keys, "first_day"], last_day="max(last_day)")
-    in_order = over(keys, "first_day")
-    numbered = (
-        daily.selectExpr("*", f"max(last_day) {in_order} AS reach")
-        .selectExpr("*", f"first_day <= lag(reach) {in_order} AS continues")
-        .selectExpr("*", f"int(sum(IF(continues, 0, 1)) {in_order}) AS spell_no")
+    daily = rows.groupBy(*keys, as_column(first_day).alias("first_day")).agg(
+        F.max(last_day).alias("last_day")
     )
-    return summarize(
-        numbered,
-        [*keys, "spell_no"],
-        spell_start="min(first_day)",
-        spell_end="max(last_day)",
-        n_start_days="count(*)",
+    in_order = Window.partitionBy(*keys).orderBy("first_day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        daily.withColumn("opens_spell", ~is_true(F.col("first_day") <= covered_until))
+        .withColumn("spell_no", F.count_if("opens_spell").over(so_far).cast("int"))
+        .groupBy(*keys, "spell_no")
+        .agg(
+            F.min("first_day").alias("spell_start"),
+            F.max("last_day").alias("spell_end"),
+            F.count("*").alias("n_start_days"),
+        )
     )

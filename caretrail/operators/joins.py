@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import all_of
+
 # The values of a merge's indicator column.
 LEFT_ONLY, RIGHT_ONLY, BOTH = 1, 2, 3
 
@@ -33,22 +35,27 @@ def lookup(
     splittable at the price of one more shuffle of the small side.
     """
     if not nulls_match:
-        table = table.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
+        table = table.where(all_of(F.col(name).isNotNull() for name in on))
     return _join_null_safe(rows, table, on, how).drop(*map(_right, on))
 
 
 def merge(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full join in which null keys match, with ``merge_side`` telling where a row came from."""
     joined = _join_null_safe(
-        left.withColumn("_in_left", F.lit(LEFT_ONLY)),
-        right.withColumn("_in_right", F.lit(RIGHT_ONLY)),
+        left.withColumn("_in_left", F.lit(True)),
+        right.withColumn("_in_right", F.lit(True)),
         on,
         "full",
     )
-    return joined.selectExpr(
-        *(f"coalesce({name}, {_right(name)}) AS {name}" for name in on),
+    side = (
+        F.when(F.isnull("_in_right"), LEFT_ONLY)
+        .when(F.isnull("_in_left"), RIGHT_ONLY)
+        .otherwise(BOTH)
+    )
+    return joined.select(
+        *(F.coalesce(name, _right(name)).alias(name) for name in on),
         *(name for name in left.columns + right.columns if name not in on),
-        "coalesce(_in_left, 0) + coalesce(_in_right, 0) AS merge_side",
+        side.alias("merge_side"),
     )
 
 
@@ -61,26 +68,25 @@ def merge_by_position(
     that lacks the key. A key yields as many rows as its longer side has, never their product. The
     rows of one key are sorted together, so this is meant for aggregated lists.
     """
-    key, order = ", ".join(on), ", ".join(order_by)
-    position = f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS position"
+    position = F.row_number().over(Window.partitionBy(*on).orderBy(*order_by))
     numbered = append(
-        rows.selectExpr(*on, position, f"struct(*) AS {side}_row")
-        for side, rows in (("left", left), ("right", right))
+        rows.select(*on, position.alias("position"), F.struct(*rows.columns).alias(side))
+        for side, rows in (("left_row", left), ("right_row", right))
     )
-    # A range frame takes in both sides' rows of the current position.
-    so_far = f"OVER (PARTITION BY {key} ORDER BY position)"
-    paired = numbered.selectExpr(
+    # The default range frame takes in both sides' rows of the current position.
+    so_far = Window.partitionBy(*on).orderBy("position")
+    paired = numbered.select(
         *on,
-        f"last(left_row, true) {so_far} AS left_row",
-        f"last(right_row, true) {so_far} AS right_row",
-        f"row_number() {so_far} = rank() {so_far} AS first_of_position",
+        F.last("left_row", ignorenulls=True).over(so_far).alias("left_row"),
+        F.last("right_row", ignorenulls=True).over(so_far).alias("right_row"),
+        (F.row_number().over(so_far) == F.rank().over(so_far)).alias("first_of_position"),
     )
     return paired.where("first_of_position").drop("first_of_position")
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = right.withColumnsRenamed({name: _right(name) for name in on})
-    return left.join(renamed, F.expr(" AND ".join(f"{name} <=> {_right(name)}" for name in on)), how)
+    return left.join(renamed, [F.col(name).eqNullSafe(F.col(_right(name))) for name in on], how)
 
 
 def _right(name: str) -> str:

@@ -4,53 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import lookup
 
 
-def over(keys: Sequence[str], *order: str) -> str:
-    """A SQL window over the rows of one key."""
-    ordering = f" ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER (PARTITION BY {', '.join(keys)}{ordering})"
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """The last ``n`` rows of each key, with ``recency`` 1 for the very last.
 
     Spark applies the limit before the shuffle too, so each task sends at most ``n`` rows per key.
     """
-    window = over(keys, *(f"{name} DESC" for name in order))
-    return rows.withColumn("recency", F.expr(f"row_number() {window}")).where(f"recency <= {n}")
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    numbered = rows.withColumn("recency", F.row_number().over(newest_first))
+    return numbered.where(F.col("recency") <= n)
 
 
 def latest_side_by_side(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
     """One row per key with its last, second-last, ... row as the struct columns ``names``."""
-    row = f"struct({', '.join(name for name in rows.columns if name not in keys)})"
-    slots = {
-        name: f"first({row}) FILTER (WHERE recency = {recency})"
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+    slots = (
+        F.first(F.when(F.col("recency") == recency, row), ignorenulls=True).alias(name)
         for recency, name in enumerate(names, start=1)
-    }
-    return summarize(latest_rows(rows, keys, order, len(names)), keys, **slots)
+    )
+    return latest_rows(rows, keys, order, len(names)).groupBy(*keys).agg(*slots)
 
 
 def latest_ties(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """All rows that share their key's greatest ``by``. Only each task's leaders are shuffled."""
-    return _ranked(rows, keys, f"{by} DESC", 1).drop("place")
+    return _ranked(rows, keys, F.desc(by), places=1).drop("place")
 
 
 def earliest_ties(rows: DataFrame, keys: Sequence[str], by: str, places: int = 1) -> DataFrame:
     """All rows with one of their key's lowest ``places`` values of ``by``, ranked in ``place``."""
-    return _ranked(rows, keys, by, places)
-
-
-def _ranked(rows: DataFrame, keys: Sequence[str], order: str, places: int) -> DataFrame:
-    place = F.expr(f"dense_rank() {over(keys, order)}")
-    return rows.withColumn("place", place).where(f"place <= {places}")
+    return _ranked(rows, keys, F.asc(by), places)
 
 
 def number_by_day(
@@ -62,9 +51,18 @@ def number_by_day(
     long history is spread over many tasks.
     """
     key_day = [*keys, day]
-    offsets = summarize(rows, key_day, n="count(*)").selectExpr(
-        *key_day, f"sum(n) {over(keys, day)} - n AS earlier_rows"
+    through_day = F.sum("count").over(Window.partitionBy(*keys).orderBy(day))
+    offsets = (
+        rows.groupBy(*key_day)
+        .count()
+        .select(*key_day, (through_day - F.col("count")).alias("earlier_rows"))
     )
-    within_day = rows.withColumn(name, F.expr(f"row_number() {over(key_day, *then_by)}"))
-    numbered = lookup(within_day, offsets, key_day, "inner", nulls_match=True)
-    return numbered.withColumn(name, F.expr(f"int(earlier_rows + {name})")).drop("earlier_rows")
+    within_day = F.row_number().over(Window.partitionBy(*key_day).orderBy(*then_by))
+    numbered = lookup(rows.withColumn(name, within_day), offsets, key_day, nulls_match=True)
+    overall = (F.col("earlier_rows") + F.col(name)).cast("int")
+    return numbered.withColumn(name, overall).drop("earlier_rows")
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Column, places: int) -> DataFrame:
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)

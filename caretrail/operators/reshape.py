@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from caretrail.operators.aggregates import summarize
+from pyspark.sql import functions as F
 
 COPIES_PER_BLOCK = 100_000
 
@@ -16,22 +15,21 @@ def collect_days(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
 
     ``days`` must have one row per key and day, so that the calendar bounds the array.
     """
-    values = [name for name in days.columns if name not in (*keys, day)]
-    entry = f"struct({', '.join([day, *values])})"
-    return summarize(days, keys, history=f"sort_array(collect_list({entry}))")
+    entry = F.struct(day, *(name for name in days.columns if name not in (*keys, day)))
+    return days.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("history"))
 
 
 def longest_history(histories: DataFrame) -> int:
     """The most days that any key has; 0 without rows."""
-    return histories.selectExpr("coalesce(max(size(history)), 0)").first()[0]
+    return histories.agg(F.max(F.size("history"))).first()[0] or 0
 
 
 def spread_history(
     histories: DataFrame, keys: Sequence[str], field: str, width: int, prefix: str
 ) -> DataFrame:
     """One field of each history as columns ``<prefix>1`` to ``<prefix><width>``, null if unused."""
-    cells = (f"get(history, {index}).{field} AS {prefix}{index + 1}" for index in range(width))
-    return histories.selectExpr(*keys, *cells)
+    cells = (F.get("history", index)[field].alias(f"{prefix}{index + 1}") for index in range(width))
+    return histories.select(*keys, *cells)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -40,12 +38,13 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     A large count is cut into blocks that are spread over the cluster before they are expanded.
     """
     columns = [name for name in rows.columns if name != copies]
-    blocks = rows.selectExpr(
-        "*", f"explode(sequence(0L, {copies} - 1, {COPIES_PER_BLOCK}L)) AS done"
-    )
+    block_size = F.lit(COPIES_PER_BLOCK)
+    blocks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, block_size)))
+    in_block = F.least(F.col(copies) - F.col("done"), block_size)
     # An explicit count stops adaptive execution from packing the small blocks into one task.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    expanded = blocks.repartition(tasks, *columns, "done").selectExpr(
-        *columns, f"explode(sequence(1, int(least({copies} - done, {COPIES_PER_BLOCK})))) AS copy_no"
+    return (
+        blocks.repartition(tasks, *columns, "done")
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), in_block)))
+        .select(*columns)
     )
-    return expanded.drop("copy_no")

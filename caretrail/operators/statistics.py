@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import over
-
 DETAIL_PERCENTILES = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 
@@ -20,53 +17,52 @@ def describe_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
     distribution has kurtosis 3. A percentile that falls exactly between two values is their mean.
     Counts that add up to N take at most sqrt(2N) distinct values, which bounds the histogram.
     """
-    counts = rows.selectExpr(*by, f"{value} AS x").where("x IS NOT NULL")
-    histogram = summarize(counts, [*by, "x"], weight="count(*)").selectExpr(
-        "*",
-        f"sum(weight) {over(by)} AS total",
-        f"sum(weight) {over(by, 'x')} AS rank",
-        f"x - sum(x * weight) {over(by)} / sum(weight) {over(by)} AS deviation",
+    x, weight, group = F.col(value), F.col("count"), Window.partitionBy(*by)
+    n = F.sum(weight)
+    histogram = (
+        rows.where(x.isNotNull())
+        .groupBy(*by, value)
+        .count()
+        .withColumns(
+            {
+                "total": n.over(group),
+                "rank": n.over(group.orderBy(value)),
+                "deviation": x - F.sum(x * weight).over(group) / n.over(group),
+            }
+        )
     )
-    m2, m3, m4 = (f"(sum(weight * pow(deviation, {k})) / sum(weight))" for k in (2, 3, 4))
-    variance = "try_divide(sum(weight * pow(deviation, 2)), sum(weight) - 1)"
-    measures = {
-        "mean": "sum(x * weight) / sum(weight)",
-        "min": "min(x)",
-        "max": "max(x)",
-        "variance": variance,
-        "sd": f"sqrt({variance})",
-        "skewness": f"try_divide({m3}, pow({m2}, 1.5))",
-        "kurtosis": f"try_divide({m4}, pow({m2}, 2))",
-    }
-    return summarize(
-        histogram,
-        by,
-        n="sum(weight)",
-        **{f"{value}_{name}": measure for name, measure in measures.items()},
-        **{f"p{percent}": _percentile(percent) for percent in DETAIL_PERCENTILES},
+    m2, m3, m4 = (F.sum(weight * F.col("deviation") ** power) / n for power in (2, 3, 4))
+    variance = F.try_divide(m2 * n, n - 1)
+    return histogram.groupBy(*by).agg(
+        n.alias("n"),
+        (F.sum(x * weight) / n).alias(f"{value}_mean"),
+        F.min(x).alias(f"{value}_min"),
+        F.max(x).alias(f"{value}_max"),
+        variance.alias(f"{value}_variance"),
+        F.sqrt(variance).alias(f"{value}_sd"),
+        F.try_divide(m3, m2**1.5).alias(f"{value}_skewness"),
+        F.try_divide(m4, m2**2).alias(f"{value}_kurtosis"),
+        *(_percentile(x, percent).alias(f"p{percent}") for percent in DETAIL_PERCENTILES),
     )
 
 
-def _percentile(percent: int) -> str:
-    reaching = f"min(x) FILTER (WHERE rank * 100 >= total * {percent})"
-    passing = f"min(x) FILTER (WHERE rank * 100 > total * {percent})"
-    return f"({reaching} + {passing}) / 2"
-
-
 def kaplan_meier(rows: DataFrame, by: Sequence[str], duration: str, event: str) -> DataFrame:
     """The Kaplan-Meier survival curve of each group, one row per whole-number duration.
 
     Rows whose ``event`` is false are censored: they were at risk for their duration and no more.
     """
-    steps = summarize(
-        rows, [*by, duration], n_events=f"count_if({event})", n_censored=f"count_if(NOT {event})"
+    group = Window.partitionBy(*by)
+    steps = rows.groupBy(*by, duration).agg(
+        F.count_if(event).alias("n_events"), F.count_if(~F.col(event)).alias("n_censored")
     )
-    at_risk = steps.selectExpr(
-        *by,
-        duration,
-        f"sum(n_events + n_censored) {over(by, f'{duration} DESC')} AS n_at_risk",
-        "n_events",
-        "n_censored",
-    )
-    so_far = Window.partitionBy(*by).orderBy(duration)
-    return at_risk.withColumn("survival", F.product(F.expr("1 - n_events / n_at_risk")).over(so_far))
+    at_risk = F.sum(F.col("n_events") + F.col("n_censored")).over(group.orderBy(F.desc(duration)))
+    surviving = 1 - F.col("n_events") / F.col("n_at_risk")
+    return steps.select(
+        *by, duration, at_risk.alias("n_at_risk"), "n_events", "n_censored"
+    ).withColumn("survival", F.product(surviving).over(group.orderBy(duration)))
+
+
+def _percentile(x: Column, percent: int) -> Column:
+    """The mean of the first value whose rank reaches the share and the first that passes it."""
+    surplus = F.col("rank") * 100 - F.col("total") * percent
+    return (F.min(F.when(surplus >= 0, x)) + F.min(F.when(surplus > 0, x))) / 2

@@ -1,11 +1,8 @@
 """As-of joins: each patient's last pickup and consultation on or before some dates.
 
 Any number of dates takes one pass over the visits, and no visit is copied per date: there is one
-conditional maximum per date, and patients are multiplied by dates only after the last join.
-
-A visit and the next one that it schedules are packed into one integer that sorts by the first
-date and then by the second, nulls lowest. That keeps the aggregate a hash aggregate; the maximum
-of a struct would make Spark sort every visit.
+conditional maximum per date, and patients are multiplied by dates only after the last join. The
+maxima are taken on the map side first, so a patient key with very many visits costs nothing extra.
 """
 
 from __future__ import annotations
@@ -13,27 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.date_pairs import date_pair, first_date, second_date
 from caretrail.operators.joins import append, lookup
 from caretrail.sources.tables import PATIENT_KEY
 
-# Added to the second day of a pair, so that every date is positive and 0 can stand for null.
-_DAY_OFFSET = 1 << 31
-_LOW_HALF = (1 << 32) - 1
-
 
 def visit_log(pickups: DataFrame, consults: DataFrame) -> DataFrame:
     """Pickups and consultations, batch or streaming, in the form the joins below take."""
     kinds = (
-        (pickups, "pickup", "datatarv", "dataproxima"),
-        (consults, "consult", "dataseguimento", "dataproximaconsulta"),
+        (pickups, True, "datatarv", "dataproxima"),
+        (consults, False, "dataseguimento", "dataproximaconsulta"),
     )
     return append(
-        rows.selectExpr(*PATIENT_KEY, f"{day} AS visit_date", f"{_pack(day, next_day)} AS {kind}")
-        for rows, kind, day, next_day in kinds
+        rows.select(
+            *PATIENT_KEY,
+            F.lit(is_pickup).alias("is_pickup"),
+            F.col(day).alias("visit_date"),
+            F.col(next_day).alias("next_date"),
+        )
+        for rows, is_pickup, day, next_day in kinds
     )
 
 
@@ -48,78 +46,65 @@ def visits_as_of(patients: DataFrame, log: DataFrame, dates: Sequence[date]) ->
 
 def condense_visits(log: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The first half of :func:`visits_as_of`: one fixed-size row per patient key with a visit."""
-    return _condense(log, [sql_day(day) for day in dates])
+    return _condense(log, [F.lit(day) for day in dates])
 
 
 def expand_visits(patients: DataFrame, condensed: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The second half of :func:`visits_as_of`, for visits condensed at the same ``dates``."""
-    per_date = patients.join(condensed, PATIENT_KEY, "left").selectExpr(
-        "*", f"posexplode(array({', '.join(map(sql_day, dates))})) AS (slot, eval_date)"
-    )
-    return per_date.selectExpr(
-        "* EXCEPT (slot, pickups, consults, first_pickup)",
-        "IF(first_pickup <= eval_date, first_pickup, NULL) AS first_pickup",
-        *_unpack("pickups[slot]", "last_pickup", "next_pickup"),
-        *_unpack("consults[slot]", "last_consult", "next_consult"),
-    )
+    return _expand(patients, condensed, F.lit(list(dates)), "eval_date").drop("slot")
 
 
-def visits_by_deadline(patients: DataFrame, log: DataFrame, deadlines: Sequence[str]) -> DataFrame:
-    """One row per patient and deadline, where deadlines are SQL dates over the patient's columns.
+def visits_by_deadline(
+    patients: DataFrame, log: DataFrame, deadlines: Sequence[Column]
+) -> DataFrame:
+    """One row per patient and ``outcome_date``, where those dates are the patient's own.
 
-    Adds ``deadline_no`` (from 0), ``outcome_date``, the last and next pickup and consultation, and
-    the pickup that scheduled furthest ahead as ``furthest_pickup`` and ``furthest_next_pickup``.
+    Adds the columns of :func:`visits_as_of`, and the pickup that scheduled furthest ahead as
+    ``furthest_pickup`` and ``furthest_next_pickup``.
     """
-    due = patients.selectExpr("*", f"array({', '.join(deadlines)}) AS deadlines")
+    names = [f"deadline_{slot}" for slot in range(len(deadlines))]
+    due = patients.withColumns(dict(zip(names, deadlines))).select(*PATIENT_KEY, *names)
+    cutoffs = [F.col(name) for name in names]
+    furthest = _greatest_through(cutoffs, F.col("is_pickup"), date_pair("next_date", "visit_date"))
     condensed = _condense(
-        lookup(log, due.select(*PATIENT_KEY, "deadlines"), PATIENT_KEY, "inner"),
-        [f"deadlines[{slot}]" for slot in range(len(deadlines))],
-        furthest=_swap("pickup"),
-    )
-    per_deadline = due.join(condensed, PATIENT_KEY, "left").selectExpr(
-        "*", "posexplode(deadlines) AS (deadline_no, outcome_date)"
+        lookup(log, due, PATIENT_KEY, "inner"), cutoffs, furthest.alias("furthest")
     )
-    return per_deadline.selectExpr(
-        "* EXCEPT (deadlines, pickups, consults, furthest, first_pickup)",
-        "IF(first_pickup <= outcome_date, first_pickup, NULL) AS first_pickup",
-        *_unpack("pickups[deadline_no]", "last_pickup", "next_pickup"),
-        *_unpack("consults[deadline_no]", "last_consult", "next_consult"),
-        *_unpack(_swap("furthest[deadline_no]"), "furthest_pickup", "furthest_next_pickup"),
+    rows = _expand(patients, condensed, F.array(*deadlines), "outcome_date")
+    pickup = F.get("furthest", "slot")
+    return rows.withColumns(
+        {"furthest_pickup": second_date(pickup), "furthest_next_pickup": first_date(pickup)}
+    ).drop("slot", "furthest")
+
+
+def _condense(log: DataFrame, cutoffs: Sequence[Column], *more: Column) -> DataFrame:
+    is_pickup, visit = F.col("is_pickup"), date_pair("visit_date", "next_date")
+    return log.groupBy(*PATIENT_KEY).agg(
+        F.min(F.when(is_pickup, F.col("visit_date"))).alias("first_pickup"),
+        _greatest_through(cutoffs, is_pickup, visit).alias("pickups"),
+        _greatest_through(cutoffs, ~is_pickup, visit).alias("consults"),
+        *more,
     )
 
 
-def next_date_of_last(day: str, next_day: str) -> str:
-    """A SQL aggregate: the date that a group's last visit scheduled, the latest one on a tie."""
-    return f"max_by({next_day}, {_pack(day, next_day)})"
-
+def _greatest_through(cutoffs: Sequence[Column], wanted: Column, value: Column) -> Column:
+    """An aggregate: per cutoff, the greatest value among the wanted visits through that day."""
+    day = F.col("visit_date")
+    return F.array(*(F.max(F.when(wanted & (day <= cutoff), value)) for cutoff in cutoffs))
 
-def _condense(log: DataFrame, cutoffs: Sequence[str], **more_pairs: str) -> DataFrame:
-    def per_cutoff(pair: str) -> str:
-        maxima = (f"max({pair}) FILTER (WHERE visit_date <= {cutoff})" for cutoff in cutoffs)
-        return f"array({', '.join(maxima)})"
 
-    pairs = {"pickups": "pickup", "consults": "consult", **more_pairs}
-    return summarize(
-        log,
-        PATIENT_KEY,
-        first_pickup="min(visit_date) FILTER (WHERE pickup IS NOT NULL)",
-        **{name: per_cutoff(pair) for name, pair in pairs.items()},
+def _expand(patients: DataFrame, condensed: DataFrame, cutoffs: Column, name: str) -> DataFrame:
+    """One row per patient and cutoff, which is in column ``name`` and numbered in ``slot``."""
+    rows = patients.join(condensed, PATIENT_KEY, "left").select(
+        "*", F.posexplode(cutoffs).alias("slot", name)
     )
-
-
-def _pack(first: str, second: str) -> str:
-    low = f"coalesce(unix_date({second}) + {_DAY_OFFSET}, 0)"
-    return f"(shiftleft(bigint(unix_date({first})), 32) | ({low}))"
-
-
-def _swap(pair: str) -> str:
-    """Exchange the two dates of a pair, so that it sorts by the other one first."""
-    high = f"shiftleft(({pair} & {_LOW_HALF}) - {_DAY_OFFSET}, 32)"
-    return f"({high} | (shiftright({pair}, 32) + {_DAY_OFFSET}))"
-
-
-def _unpack(pair: str, first: str, second: str) -> list[str]:
-    return [
-        f"date_from_unix_date(int(shiftright({pair}, 32))) AS {first}",
-        f"date_from_unix_date(int(nullif({pair} & {_LOW_HALF}, 0) - {_DAY_OFFSET})) AS {second}",
-    ]
+    first_pickup = F.col("first_pickup")
+    pickup, consult = F.get("pickups", "slot"), F.get("consults", "slot")
+    return rows.withColumns(
+        {
+            "first_pickup": F.when(first_pickup <= F.col(name), first_pickup),
+            "last_pickup": first_date(pickup),
+            "next_pickup": second_date(pickup),
+            "last_consult": first_date(consult),
+            "next_consult": second_date(consult),
+        }
+    ).drop("pickups", "consults")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
+from caretrail.functions.columns import named
+from caretrail.functions.dates import days_between
 from caretrail.operators.intervals import merge_spells
 from caretrail.operators.statistics import kaplan_meier
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
@@ -17,31 +19,31 @@ from caretrail.sources.tables import PATIENT_KEY
 
 def care_episodes(spark: SparkSession, source: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Turn each patient's pickups into spells in care, split where they were over 28 days late."""
-    today = sql_day(as_of)
-    pickups = Snapshot(spark, source).pickups.where(f"datatarv <= {today}")
-    due = f"IF(dataproxima >= datatarv, dataproxima, date_add(datatarv, {DEFAULT_SUPPLY_DAYS}))"
-    spells = merge_spells(pickups, PATIENT_KEY, "datatarv", f"date_add({due}, {GRACE_DAYS})")
-    return spells.selectExpr(
-        "accessfilepath",
-        "nid",
-        "spell_no AS episode_no",
-        "spell_start AS episode_start",
-        "spell_end AS episode_end",
-        "n_start_days AS n_pickup_days",
-        f"spell_end < {today} AS interrupted",
+    day, scheduled = F.col("datatarv"), F.col("dataproxima")
+    due = F.when(scheduled >= day, scheduled).otherwise(F.date_add(day, DEFAULT_SUPPLY_DAYS))
+    pickups = Snapshot(spark, source).pickups.where(day <= as_of)
+    spells = merge_spells(pickups, PATIENT_KEY, day, F.date_add(due, GRACE_DAYS))
+    episode = named(
+        episode_no="spell_no",
+        episode_start="spell_start",
+        episode_end="spell_end",
+        n_pickup_days="n_start_days",
+        interrupted=F.col("spell_end") < as_of,
     )
+    return spells.select("accessfilepath", "nid", *episode)
 
 
 def time_in_care_survival(
     spark: SparkSession, source: str, *, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Estimate, per start year, the share of patients still in their first spell after each day."""
-    first_episodes = care_episodes(spark, source, as_of=as_of).where(
-        f"episode_no = 1 AND episode_start >= {sql_day(FIRST_COHORT_DAY)}"
-    )
-    durations = first_episodes.selectExpr(
-        "year(episode_start) AS cohort_year",
-        f"datediff(least(episode_end, {sql_day(as_of)}), episode_start) AS duration_days",
-        "interrupted",
+    """Estimate, per start year, the share of patients still in their first spell after each day.
+
+    A spell that is still running on ``as_of`` is censored there.
+    """
+    start, end = F.col("episode_start"), F.least("episode_end", F.lit(as_of))
+    durations = (
+        care_episodes(spark, source, as_of=as_of)
+        .where((F.col("episode_no") == 1) & (start >= FIRST_COHORT_DAY))
+        .withColumns({"cohort_year": F.year(start), "duration_days": days_between(start, end)})
     )
     return kaplan_meier(durations, ["cohort_year"], "duration_days", "interrupted")

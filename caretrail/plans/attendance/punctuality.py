@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import latest_rows, over
+from caretrail.functions.dates import days_between
+from caretrail.operators.ranking import latest_rows
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_ORDER
 
@@ -19,10 +19,13 @@ GRACE_DAYS = 28
 # The supply assumed where a pickup names no next date.
 DEFAULT_SUPPLY_DAYS = 30
 
-# Adherence is judged on this many of the latest appointments.
+# Adherence is judged on this many of the latest appointments, and reported under these labels.
 JUDGED_APPOINTMENTS = 6
+ADHERENT = "aderiu"
+NOT_ADHERENT = "nao aderiu"
 
 # Percentiles are off by at most 1 / accuracy of a group's size, in rank.
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 PERCENTILE_ACCURACY = 1000
 
 
@@ -33,63 +36,63 @@ def pickup_adherence(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_lateness_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and upper percentiles of days late, per site file and year."""
-    delays = pickup_delays(Snapshot(spark, source).pickups).where("delay IS NOT NULL")
-    percentiles = f"approx_percentile(delay, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
-    return summarize(
-        delays.selectExpr("*", "year(datatarv) AS pickup_year"),
-        ["accessfilepath", "pickup_year"],
-        n_delays="count(*)",
-        p50=f"{percentiles}[0]",
-        p90=f"{percentiles}[1]",
-        p99=f"{percentiles}[2]",
+    delays = pickup_delays(Snapshot(spark, source).pickups).where(F.isnotnull("delay"))
+    estimates = F.approx_percentile("delay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    return delays.groupBy("accessfilepath", F.year("datatarv").alias("pickup_year")).agg(
+        F.count("*").alias("n_delays"),
+        *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
     )
 
 
 def adherence(pickups: DataFrame) -> DataFrame:
     """One row per patient key. Only six known delays, all on time, make a patient adherent."""
     distinct = pickups.select(*PATIENT_KEY, *PICKUP_ORDER).distinct()
-    latest = latest_rows(distinct, PATIENT_KEY, PICKUP_ORDER, JUDGED_APPOINTMENTS + 1)
-    newest_first = over(PATIENT_KEY, *(f"{name} DESC" for name in PICKUP_ORDER))
-    counts = summarize(
-        latest.selectExpr("*", f"datediff(datatarv, lead(dataproxima) {newest_first}) AS delay"),
-        PATIENT_KEY,
-        n_delays="int(count(delay))",
-        n_on_time=f"int(count_if(delay <= {ON_TIME_DAYS}))",
-    )
-    return counts.selectExpr(
-        "accessfilepath", "nid", "n_delays", "n_on_time",
-        f"""CASE
-            WHEN n_on_time = {JUDGED_APPOINTMENTS} THEN 'aderiu'
-            WHEN n_delays > 0 THEN 'nao aderiu'
-        END AS adherence""",
+    # The order in which the rows come out of the ranking, so that they are not sorted again.
+    newest_first = Window.partitionBy(*PATIENT_KEY).orderBy(*map(F.desc, PICKUP_ORDER))
+    counts = (
+        latest_rows(distinct, PATIENT_KEY, PICKUP_ORDER, JUDGED_APPOINTMENTS + 1)
+        .withColumn("delay", days_between(F.lead("dataproxima").over(newest_first), "datatarv"))
+        .groupBy("accessfilepath", "nid")
+        .agg(
+            F.count("delay").cast("int").alias("n_delays"),
+            F.count_if(F.col("delay") <= ON_TIME_DAYS).cast("int").alias("n_on_time"),
+        )
     )
+    all_on_time, any_known = F.col("n_on_time") == JUDGED_APPOINTMENTS, F.col("n_delays") > 0
+    verdict = F.when(all_on_time, ADHERENT).when(any_known, NOT_ADHERENT)
+    return counts.withColumn("adherence", verdict)
 
 
-def pickup_days(pickups: DataFrame, **more: str) -> DataFrame:
+def pickup_days(pickups: DataFrame, *more: Column) -> DataFrame:
     """One row per patient key and pickup date, with the day's latest ``dataproxima``.
 
     This is the form in which pickups go into a window: however many rows a key has, it cannot have
-    more days than the calendar. ``more`` names further SQL aggregates over a day's rows.
+    more days than the calendar. ``more`` are further aggregates over a day's rows.
     """
-    return summarize(pickups, [*PATIENT_KEY, "datatarv"], dataproxima="max(dataproxima)", **more)
+    days = pickups.groupBy(*PATIENT_KEY, "datatarv")
+    return days.agg(F.max("dataproxima").alias("dataproxima"), *more)
 
 
 def pickup_delays(pickups: DataFrame) -> DataFrame:
     """The last pickup of each day, with its ``delay`` in days past the previous appointment."""
-    days = pickup_days(pickups, dias="max_by(dias, struct(dataproxima, idtarv))")
-    appointment = f"lag(dataproxima) {over(PATIENT_KEY, 'datatarv')}"
-    return days.selectExpr("*", f"datediff(datatarv, {appointment}) AS delay")
+    days = pickup_days(pickups, F.max_by("dias", F.struct("dataproxima", "idtarv")).alias("dias"))
+    appointment = F.lag("dataproxima").over(_day_by_day())
+    return days.withColumn("delay", days_between(appointment, "datatarv"))
 
 
 def missed_appointments(pickups: DataFrame, as_of: date) -> DataFrame:
     """Pickups after which the patient stayed away more than 28 days past the appointment."""
-    today = sql_day(as_of)
-    appointments = pickup_days(pickups.where(f"datatarv <= {today}")).selectExpr(
+    appointments = pickup_days(pickups.where(F.col("datatarv") <= as_of)).select(
         "accessfilepath",
         "nid",
-        "datatarv AS pickup_date",
-        f"coalesce(dataproxima, date_add(datatarv, {DEFAULT_SUPPLY_DAYS})) AS due_date",
-        f"lead(datatarv) {over(PATIENT_KEY, 'datatarv')} AS return_date",
+        F.col("datatarv").alias("pickup_date"),
+        F.coalesce("dataproxima", F.date_add("datatarv", DEFAULT_SUPPLY_DAYS)).alias("due_date"),
+        F.lead("datatarv").over(_day_by_day()).alias("return_date"),
     )
-    overdue = f"datediff(coalesce(return_date, {today}), due_date) AS days_overdue"
-    return appointments.selectExpr("*", overdue).where(f"days_overdue > {GRACE_DAYS}")
+    away_until = F.coalesce("return_date", F.lit(as_of))
+    overdue = appointments.withColumn("days_overdue", days_between("due_date", away_until))
+    return overdue.where(F.col("days_overdue") > GRACE_DAYS)
+
+
+def _day_by_day() -> WindowSpec:
+    return Window.partitionBy(*PATIENT_KEY).orderBy("datatarv")

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, calendar_years, sql_day
+from caretrail.codes import Cd4Unit, LabTest
+from caretrail.functions.columns import any_of, is_true, named
+from caretrail.functions.dates import calendar_months, calendar_years
 from caretrail.functions.labels import HIGH_VIRAL_LOAD
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import append
 from caretrail.operators.ranking import latest_side_by_side
 from caretrail.periods import REPORT_DATE, add_months
-from caretrail.plans.attendance.punctuality import adherence
+from caretrail.plans.attendance.punctuality import ADHERENT, adherence
 from caretrail.plans.eligibility.viral_loads import current_viral_loads
 from caretrail.plans.status.current import current_status
+from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
 from caretrail.sinks.runs import resumable_run
 from caretrail.sources import tables
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, PATIENT_KEY, PLACE_NAMES
+from caretrail.sources.tables import FACILITY, PATIENT_KEY, PLACE_NAMES, RESULT_ORDER
 
 SOURCE_TABLES = (
     tables.PATIENTS,
@@ -32,17 +35,15 @@ SOURCE_TABLES = (
     tables.MEDICINES,
 )
 
+MIN_AGE = 15
+MIN_MONTHS_ON_TREATMENT = 12
 HIGH_CD4 = 350
 
-_EXCLUSIONS = ["on_isoniazid", "advanced_stage", "pregnant_or_feeding", "group_flag"]
-_STABLE = f"""
-    age > 14 AND months_on_art >= 12 AND adherence = 'aderiu'
-    AND NOT ({' OR '.join(_EXCLUSIONS)})"""
+# The labels of the published lists.
+ELIGIBLE = "eligible"
+NOT_ELIGIBLE = "not elegible"
 
-# Under the first rule two good CD4 results outweigh any viral load. Under the second, one is
-# enough, but only where there is no viral load.
-_RULE_1 = f"{_STABLE} AND (suppressed OR (cd4_last_high AND cd4_prior_high))"
-_RULE_2 = f"{_STABLE} AND coalesce(suppressed, cd4_last_high OR cd4_prior_high)"
+_EXCLUSIONS = ["on_isoniazid", "advanced_stage", "pregnant_or_feeding", "group_flag"]
 
 
 def six_month_criteria(
@@ -91,83 +92,104 @@ def six_month_facility_counts(
     decisions = decide_six_month(
         current_status(snapshot, evaluation_date), gather_criteria(snapshot, evaluation_date)
     )
-    return summarize(
-        decisions.where("assessed AND designacao IS NOT NULL"),
-        PLACE_NAMES,
-        n_active="count_if(status = 'Active')",
-        n_not_active="count_if(status != 'Active')",
-        n_eligible="count_if(rule_final = 'eligible')",
-        n_not_eligible="count_if(rule_final != 'eligible')",
+    eligible = F.col("rule_final") == ELIGIBLE
+    return (
+        decisions.where(F.col("assessed") & F.isnotnull("designacao"))
+        .groupBy(*PLACE_NAMES)
+        .agg(
+            F.count_if(is_active()).alias("n_active"),
+            F.count_if(~is_active()).alias("n_not_active"),
+            F.count_if(eligible).alias("n_eligible"),
+            F.count_if(~eligible).alias("n_not_eligible"),
+        )
     )
 
 
 def gather_criteria(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient with a pickup through the date. Every join is one to one."""
-    day = sql_day(evaluation_date)
-    treated = snapshot.pickups.where(f"datatarv <= {day}").select(*PATIENT_KEY).distinct()
-    patients = snapshot.patients.join(treated, PATIENT_KEY, "left_semi")
-    for findings in (
-        adherence(snapshot.pickups),
-        _exclusions(snapshot, evaluation_date),
-        current_viral_loads(snapshot.viral_loads, evaluation_date),
-        _last_two_cd4(snapshot, day),
-    ):
-        patients = patients.join(findings, PATIENT_KEY, "left")
-    durations = {
-        "age": calendar_years("datanasc", day),
-        "months_on_art": calendar_months("datainiciotarv", day),
-    }
-    return snapshot.with_facility(patients).withColumns(durations).selectExpr(
-        "accessfilepath", "nid", *FACILITY, *durations, "adherence",
-        *(f"{flag} IS TRUE AS {flag}" for flag in _EXCLUSIONS),
-        f"vl_value <= {HIGH_VIRAL_LOAD} AS suppressed",
-        f"last_cd4.resultado >= {HIGH_CD4} AS cd4_last_high",
-        f"prior_cd4.resultado >= {HIGH_CD4} AS cd4_prior_high",
+    treated = snapshot.pickups.where(F.col("datatarv") <= evaluation_date).select(*PATIENT_KEY)
+    findings = (
+        snapshot.patients.join(treated.distinct(), PATIENT_KEY, "left_semi")
+        .join(adherence(snapshot.pickups), PATIENT_KEY, "left")
+        .join(_exclusions(snapshot, evaluation_date), PATIENT_KEY, "left")
+        .join(current_viral_loads(snapshot.viral_loads, evaluation_date), PATIENT_KEY, "left")
+        .join(_last_two_cd4(snapshot, evaluation_date), PATIENT_KEY, "left")
     )
+    criteria = named(
+        age=calendar_years("datanasc", evaluation_date),
+        months_on_art=calendar_months("datainiciotarv", evaluation_date),
+        adherence="adherence",
+        **{flag: is_true(flag) for flag in _EXCLUSIONS},
+        suppressed=F.col("vl_value") <= HIGH_VIRAL_LOAD,
+        cd4_last_high=F.col("last_cd4.resultado") >= HIGH_CD4,
+        cd4_prior_high=F.col("prior_cd4.resultado") >= HIGH_CD4,
+    )
+    return snapshot.with_facility(findings).select("accessfilepath", "nid", *FACILITY, *criteria)
 
 
 def decide_six_month(statuses: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Give every patient the verdict of each rule. Only the final one is never null."""
-
-    def verdict(rule: str) -> str:
-        return f"IF({rule}, 'eligible', 'not elegible')"
+    """Give every patient the verdict of each rule. Only the final one is never null.
 
-    verdicts = criteria.selectExpr(
-        *PATIENT_KEY, f"{verdict(_RULE_1)} AS rule_1", f"{verdict(_RULE_2)} AS rule_2"
+    Under the first rule two good CD4 results outweigh any viral load. Under the second, one is
+    enough, but only where there is no viral load. The final rule is the second for active patients.
+    """
+    stable = (
+        (F.col("age") >= MIN_AGE)
+        & (F.col("months_on_art") >= MIN_MONTHS_ON_TREATMENT)
+        & (F.col("adherence") == ADHERENT)
+        & ~any_of(map(F.col, _EXCLUSIONS))
     )
-    final = verdict("rule_2 = 'eligible' AND status = 'Active'")
-    return statuses.join(verdicts, PATIENT_KEY, "left").selectExpr(
-        "accessfilepath", "nid", *FACILITY, "status", "outcome", "rule_2 IS NOT NULL AS assessed",
-        "rule_1", "rule_2", f"{final} AS rule_final",
+    last_high, prior_high = F.col("cd4_last_high"), F.col("cd4_prior_high")
+    verdicts = criteria.select(
+        *PATIENT_KEY,
+        _verdict(stable & (F.col("suppressed") | (last_high & prior_high))).alias("rule_1"),
+        _verdict(stable & F.coalesce("suppressed", last_high | prior_high)).alias("rule_2"),
     )
+    return (
+        statuses.join(verdicts, PATIENT_KEY, "left")
+        .withColumn("assessed", F.isnotnull("rule_2"))
+        .withColumn("rule_final", _verdict((F.col("rule_2") == ELIGIBLE) & is_active()))
+        .select(
+            "accessfilepath", "nid", *FACILITY, "status", "outcome", "assessed", "rule_1", "rule_2",
+            "rule_final",
+        )
+    )
+
+
+def _verdict(holds: Column) -> Column:
+    return F.when(holds, ELIGIBLE).otherwise(NOT_ELIGIBLE)
 
 
 def _exclusions(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient key that has any ground for exclusion, from a single shuffle."""
-    day, half_year_before = sql_day(evaluation_date), sql_day(add_months(evaluation_date, -6))
+    stage = F.col("estadiooms")
     grounds = {
-        "on_isoniazid": snapshot.typed(tables.MEDICINES).where(
-            f"startswith(codtratamento, 'ISONIAZ') AND datatratamento >= {half_year_before}"
+        "on_isoniazid": snapshot.rows(tables.MEDICINES).where(
+            F.col("codtratamento").startswith("ISONIAZ")
+            & (F.col("datatratamento") >= add_months(evaluation_date, -6))
         ),
-        "advanced_stage": snapshot.typed(tables.CONSULTS).where(
-            "estadiooms LIKE ANY ('III%', 'IV%')"
+        "advanced_stage": snapshot.rows(tables.CONSULTS).where(
+            stage.startswith("III") | stage.startswith("IV")
         ),
-        "pregnant_or_feeding": snapshot.typed(tables.INTAKE_FORMS).where(
-            "gravida = 1 OR startswith(tipoaleitamento, 'M')"
+        "pregnant_or_feeding": snapshot.rows(tables.INTAKE_FORMS).where(
+            (F.col("gravida") == 1) | F.col("tipoaleitamento").startswith("M")
         ),
         # Past members are flagged as well as present ones, as in the published lists.
-        "group_flag": snapshot.typed(tables.MEMBERSHIPS).where(f"(datasaida > {day}) IS NOT TRUE"),
+        "group_flag": snapshot.rows(tables.MEMBERSHIPS).where(
+            ~is_true(F.col("datasaida") > evaluation_date)
+        ),
     }
-    flags = append(rows.selectExpr(*PATIENT_KEY, f"true AS {flag}") for flag, rows in grounds.items())
-    return summarize(flags, PATIENT_KEY, **{flag: f"bool_or({flag})" for flag in _EXCLUSIONS})
+    flags = append(
+        rows.select(*PATIENT_KEY, F.lit(True).alias(flag)) for flag, rows in grounds.items()
+    )
+    return flags.groupBy(*PATIENT_KEY).agg(*(F.bool_or(flag).alias(flag) for flag in grounds))
 
 
-def _last_two_cd4(snapshot: Snapshot, day: str) -> DataFrame:
+def _last_two_cd4(snapshot: Snapshot, before: date) -> DataFrame:
     """As in the published lists, these are the CD4 results that are not filed as counts."""
-    order = ["dataresultado", "resultado"]
-    results = snapshot.distinct_results("CD4").where(
-        f"codparametro != 'ABSOLUTO' AND dataresultado < {day}"
-    )
-    return latest_side_by_side(
-        results.select(*PATIENT_KEY, *order), PATIENT_KEY, order, ["last_cd4", "prior_cd4"]
+    results = (
+        snapshot.results(LabTest.CD4, repeats=False)
+        .where((F.col("codparametro") != Cd4Unit.COUNT) & (F.col("dataresultado") < before))
+        .select(*PATIENT_KEY, *RESULT_ORDER)
     )
+    return latest_side_by_side(results, PATIENT_KEY, RESULT_ORDER, ["last_cd4", "prior_cd4"])

@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, calendar_years, sql_day
+from caretrail.functions.columns import is_true
+from caretrail.functions.dates import calendar_months, calendar_years
 from caretrail.functions.labels import HIGH_VIRAL_LOAD, IMPLAUSIBLE_VIRAL_LOAD
-from caretrail.operators.aggregates import summarize
 from caretrail.periods import PREVIOUS_REPORT_DATE
 from caretrail.plans.eligibility.viral_loads import current_viral_loads
 from caretrail.plans.status.current import current_status
+from caretrail.plans.status.rules import is_active, revised_start
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import FACILITY, MEMBERSHIPS, PATIENT_KEY
@@ -54,38 +56,41 @@ def three_month_eligible_by_district(
     verdicts = assess_three_month(snapshot, evaluation_date).select(*PATIENT_KEY, "eligibility")
     patients = current_status(snapshot, evaluation_date).join(verdicts, PATIENT_KEY, "left")
     stored = Output(spark, output).write("status_with_three_month_eligibility", patients)
-    movable = stored.where(f"status = 'Active' AND eligibility = '{ELIGIBLE}'")
-    return summarize(movable, ["provincia", "distrito"], n_eligible="count(*)")
+    movable = stored.where(is_active() & (F.col("eligibility") == ELIGIBLE))
+    return movable.groupBy("provincia", "distrito").agg(F.count("*").alias("n_eligible"))
 
 
 def assess_three_month(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient who can be assessed on the date, with the verdict and its grounds."""
-    day = sql_day(evaluation_date)
-    plausible = snapshot.viral_loads.where(f"resultado < {IMPLAUSIBLE_VIRAL_LOAD}")
+    plausible = snapshot.viral_loads.where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)
     # No cut-off is needed: a start within six months of the date is turned away below. Without
     # one, assessments at several dates share this shuffle of the pickups.
-    first_pickups = summarize(snapshot.pickups, PATIENT_KEY, first_pickup="min(datatarv)")
-    members = summarize(
-        snapshot.typed(MEMBERSHIPS),
-        PATIENT_KEY,
-        is_member=f"bool_or(datainscricao IS NOT NULL AND (datasaida < {day}) IS NOT TRUE)",
+    first_pickups = snapshot.pickups.groupBy(*PATIENT_KEY).agg(
+        F.min("datatarv").alias("first_pickup")
     )
+    grounds = {
+        "age": calendar_years("datanasc", evaluation_date),
+        "revised_start": revised_start(),
+        "in_group": is_true("in_group"),
+    }
+    qualifies = (F.col("vl_value") < HIGH_VIRAL_LOAD) & ~F.col("in_group")
     assessed = (
         snapshot.patients.join(current_viral_loads(plausible, evaluation_date), PATIENT_KEY)
         .join(first_pickups, PATIENT_KEY, "left")
-        .join(members, PATIENT_KEY, "left")
-        .selectExpr(
-            "*",
-            "least(datainiciotarv, first_pickup) AS revised_start",
-            "is_member IS TRUE AS in_group",
-        )
-        .withColumns(
-            {"age": calendar_years("datanasc", day), "months": calendar_months("revised_start", day)}
-        )
-        .where(f"age >= {MIN_AGE} AND months >= {MIN_MONTHS_ON_TREATMENT}")
+        .join(_group_members(snapshot, evaluation_date), PATIENT_KEY, "left")
+        .withColumns(grounds)
+        .where(F.col("age") >= MIN_AGE)
+        .where(calendar_months("revised_start", evaluation_date) >= MIN_MONTHS_ON_TREATMENT)
+        .withColumn("eligibility", F.when(qualifies, ELIGIBLE).otherwise(NOT_ELIGIBLE))
     )
-    qualifies = f"vl_value < {HIGH_VIRAL_LOAD} AND NOT in_group"
-    return snapshot.with_facility(assessed).selectExpr(
+    return snapshot.with_facility(assessed).select(
         "accessfilepath", "nid", *FACILITY, "sexo", "age", "revised_start", "vl_date", "vl_value",
-        "in_group", f"IF({qualifies}, '{ELIGIBLE}', '{NOT_ELIGIBLE}') AS eligibility",
+        "in_group", "eligibility",
     )
+
+
+def _group_members(snapshot: Snapshot, day: date) -> DataFrame:
+    """Per patient key with a membership, whether they joined and had not left before the day."""
+    current = F.isnotnull("datainscricao") & ~is_true(F.col("datasaida") < day)
+    memberships = snapshot.rows(MEMBERSHIPS).groupBy(*PATIENT_KEY)
+    return memberships.agg(F.bool_or(current).alias("in_group"))

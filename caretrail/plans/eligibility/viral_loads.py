@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.ranking import latest_ties
-from caretrail.sources.tables import PATIENT_KEY
+from caretrail.sources.tables import PATIENT_KEY, RESULT_ORDER
 
 
 def current_viral_loads(loads: DataFrame, before: date) -> DataFrame:
@@ -17,10 +16,10 @@ def current_viral_loads(loads: DataFrame, before: date) -> DataFrame:
 
     A record whose card was tested more recently in another site file is out of date and has no row.
     """
-    latest = summarize(
-        loads.where(f"dataresultado < {sql_day(before)}"),
-        PATIENT_KEY,
-        vl_date="max(dataresultado)",
-        vl_value="max(struct(dataresultado, resultado)).resultado",
+    last = F.max(F.struct(*RESULT_ORDER))
+    per_record = (
+        loads.where(F.col("dataresultado") < before)
+        .groupBy(*PATIENT_KEY)
+        .agg(last["dataresultado"].alias("vl_date"), last["resultado"].alias("vl_value"))
     )
-    return latest_ties(latest, ["nid"], "vl_date")
+    return latest_ties(per_record, ["nid"], "vl_date")

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.checks import require_unique
 from caretrail.operators.joins import RIGHT_ONLY, append, lookup, merge, merge_by_position
-from caretrail.operators.ranking import over
 from caretrail.plans.eligibility.three_month import ELIGIBLE, assess_three_month
 from caretrail.plans.enrolment.patients import enrolled
 from caretrail.sinks.output import Output
@@ -20,7 +18,8 @@ from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PLACE_NAMES
 
-# The dates that the two vintages of extracts report on.
+# The two vintages of extracts, and the dates that they report on.
+OLD, NEW = "old", "new"
 OLD_VINTAGE_DATE = date(2019, 3, 21)
 NEW_VINTAGE_DATE = date(2019, 9, 21)
 
@@ -43,8 +42,8 @@ def enrolment_vintage_upsert(
     """Store the old facility totals, then merge in the new ones, keeping the larger counts."""
     totals = materialize(facility_totals(enrolled(Snapshot(spark, source))))
     table = Output(spark, output).versioned("enrolment_by_facility", FACILITY_NAME)
-    store_vintage(table, totals.where("vintage = 'old'"))
-    merge_vintage(table, totals.where("vintage = 'new'"))
+    store_vintage(table, _of_vintage(totals, OLD))
+    merge_vintage(table, _of_vintage(totals, NEW))
     return table.read()
 
 
@@ -89,36 +88,32 @@ def eligible_enrolled_final(
     enrolment, eligible = run_concurrently(
         spark, lambda: enrolment_vintage_upsert(spark, source, target.folder), store_eligible
     )
-    listed = eligible.withColumnRenamed("provincia", "listed_province")
-    report = merge(enrolment, listed, FACILITY_NAME).selectExpr(
-        *FACILITY_NAME,
-        f"IF(merge_side = {RIGHT_ONLY}, listed_province, provincia) AS provincia",
-        "hdd",
-        *_COUNTS,
-        "n_eligible",
+    merged = merge(enrolment, eligible.withColumnRenamed("provincia", "listed_in"), FACILITY_NAME)
+    not_enrolling = F.col("merge_side") == RIGHT_ONLY
+    province = F.when(not_enrolling, F.col("listed_in")).otherwise(F.col("provincia"))
+    report = merged.select(
+        *FACILITY_NAME, province.alias("provincia"), "hdd", *_COUNTS, "n_eligible"
     )
     return target.write_report("eligible_enrolled_final", report.distinct(), PLACE_NAMES)
 
 
 def facility_totals(patients: DataFrame) -> DataFrame:
     """Sum the flags per vintage and name. Pooled facilities are shown at their last place."""
-    totals = summarize(
-        patients,
-        ["vintage", "designacao"],
-        place="max(struct(provincia, distrito, hdd))",
-        **{flag: f"sum({flag})" for flag in _COUNTS},
+    totals = patients.groupBy("vintage", "designacao").agg(
+        F.max(F.struct("provincia", "distrito", "hdd")).alias("place"),
+        *(F.sum(flag).alias(flag) for flag in _COUNTS),
     )
-    return totals.selectExpr("vintage", "designacao", "place.*", *_COUNTS)
+    return totals.select("vintage", "designacao", "place.*", *_COUNTS)
 
 
 def eligible_counts(snapshot: Snapshot, old_date: date, new_date: date) -> DataFrame:
     """Patients eligible for three-month dispensing per vintage and facility."""
     assessed = append(
         assess_three_month(snapshot, day).withColumn("vintage", F.lit(vintage))
-        for vintage, day in (("old", old_date), ("new", new_date))
+        for vintage, day in ((OLD, old_date), (NEW, new_date))
     )
-    eligible = assessed.where(f"eligibility = '{ELIGIBLE}'")
-    return summarize(eligible, _REPORT_KEY, n_eligible="count(*)")
+    eligible = assessed.where(F.col("eligibility") == ELIGIBLE)
+    return eligible.groupBy(*_REPORT_KEY).agg(F.count("*").alias("n_eligible"))
 
 
 def store_vintage(table: VersionedTable, totals: DataFrame) -> None:
@@ -128,12 +123,13 @@ def store_vintage(table: VersionedTable, totals: DataFrame) -> None:
 
 def merge_vintage(table: VersionedTable, totals: DataFrame) -> None:
     """Upsert one vintage's totals. Known facilities keep their place and the larger counts."""
-    known = table.read().selectExpr(*FACILITY_NAME, "struct(*) AS known")
-    merged = lookup(_as_stored(totals), known, FACILITY_NAME, nulls_match=True).selectExpr(
+    known = table.read().select(*FACILITY_NAME, F.struct("*").alias("known"))
+    found_in = F.col("found_in")
+    merged = lookup(_as_stored(totals), known, FACILITY_NAME, nulls_match=True).select(
         *FACILITY_NAME,
-        *(f"nvl2(known, known.{name}, {name}) AS {name}" for name in ("provincia", "hdd")),
-        *(f"greatest(known.{name}, {name}) AS {name}" for name in _COUNTS),
-        "IF(known.found_in != found_in, 'both', found_in) AS found_in",
+        *(F.nvl2("known", f"known.{name}", name).alias(name) for name in ("provincia", "hdd")),
+        *(F.greatest(f"known.{name}", name).alias(name) for name in _COUNTS),
+        F.when(F.col("known.found_in") != found_in, "both").otherwise(found_in).alias("found_in"),
     )
     table.upsert(merged)
 
@@ -145,21 +141,27 @@ def set_side_by_side(totals: DataFrame, eligible: DataFrame) -> DataFrame:
         lambda: require_unique(totals, _REPORT_KEY, "the list of enrolled totals"),
         lambda: require_unique(eligible, _REPORT_KEY, "the list of eligible counts"),
     )
-    return merge(totals, eligible, _REPORT_KEY).selectExpr(
-        *_REPORT_KEY, "hdd", *_COUNTS, "n_eligible", "merge_side",
-        f"vintage = 'old' OR NOT bool_or(vintage = 'old') {over(PLACE_NAMES)} AS kept",
+    is_old = F.col("vintage") == OLD
+    kept = is_old | ~F.bool_or(is_old).over(Window.partitionBy(*PLACE_NAMES))
+    return merge(totals, eligible, _REPORT_KEY).select(
+        *_REPORT_KEY, "hdd", *_COUNTS, "n_eligible", "merge_side", kept.alias("kept")
     )
 
 
 def reconcile_eligible(counts: DataFrame) -> DataFrame:
     """Keep the larger of two vintages' counts. Namesakes in several provinces pair up in order."""
-    old, new = (counts.where(f"vintage = '{vintage}'") for vintage in ("old", "new"))
-    return merge_by_position(old, new, FACILITY_NAME, ["provincia"]).selectExpr(
+    old, new = _of_vintage(counts, OLD), _of_vintage(counts, NEW)
+    return merge_by_position(old, new, FACILITY_NAME, ["provincia"]).select(
         *FACILITY_NAME,
-        "coalesce(left_row, right_row).provincia AS provincia",
-        "greatest(left_row.n_eligible, right_row.n_eligible) AS n_eligible",
+        F.coalesce("left_row", "right_row")["provincia"].alias("provincia"),
+        F.greatest("left_row.n_eligible", "right_row.n_eligible").alias("n_eligible"),
     )
 
 
+def _of_vintage(rows: DataFrame, vintage: str) -> DataFrame:
+    return rows.where(F.col("vintage") == vintage)
+
+
 def _as_stored(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr(*FACILITY_NAME, "provincia", "hdd", *_COUNTS, "vintage AS found_in")
+    found_in = F.col("vintage").alias("found_in")
+    return totals.select(*FACILITY_NAME, "provincia", "hdd", *_COUNTS, found_in)

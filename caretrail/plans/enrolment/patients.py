@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.labels import recode
+from caretrail.concurrency import run_concurrently
+from caretrail.functions.columns import recode
+from caretrail.functions.dates import days_between
 from caretrail.functions.text import read_day_first_date, read_month_name_date
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import lookup
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
@@ -28,6 +29,8 @@ DATE_COLUMNS = {
 PROVINCE_SPELLINGS = {"Valmeria": "Valméria", "torvela": "Torvela"}
 PROVINCE_OF_DISTRICT = {"Bralanda": "Valméria"}
 
+DAYS_PER_MONTH = 365 / 12
+
 
 def import_enrolment_files(
     spark: SparkSession,
@@ -56,8 +59,12 @@ def enrolment_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
 def import_lines(lines: DataFrame, target: Output) -> DataFrame:
     """Store the rows and the quarantined lines of numbered extract lines; return the rows."""
     split = _split(lines)
-    target.write("enrolment_quarantine", _rejected(split))
-    return target.write("enrolment_rows", _accepted(split), "vintage")
+    rows, _ = run_concurrently(
+        target.spark,
+        lambda: target.write("enrolment_rows", _accepted(split), "vintage"),
+        lambda: target.write("enrolment_quarantine", _rejected(split)),
+    )
+    return rows
 
 
 def extract_rows(lines: DataFrame) -> DataFrame:
@@ -74,17 +81,19 @@ def enrolled(snapshot: Snapshot) -> DataFrame:
 def flag_current_rows(rows: DataFrame) -> DataFrame:
     """Keep the rows that hold both their card's latest pickup and its latest consultation."""
     card, visits = ["nid", "vintage"], ["maxofdatatarv", "maxofdataseguimento"]
-    latest = summarize(rows, card, **{name: f"max({name})" for name in visits})
+    latest = rows.groupBy(*card).agg(*(F.max(name).alias(name) for name in visits))
     current = lookup(rows, latest, [*card, *visits], "left_semi", nulls_match=True)
-    return current.selectExpr(
-        "*",
-        f"{_months_apart('maxofdatatarv', 'maxofdataproxima', 3)} AS enrol3mo",
-        f"{_months_apart('maxofdataseguimento', 'maxofdataproximaconsulta', 6)} AS enrol6mo",
+    return current.withColumns(
+        {
+            "enrol3mo": _flag_months_apart("maxofdatatarv", "maxofdataproxima", 3),
+            "enrol6mo": _flag_months_apart("maxofdataseguimento", "maxofdataproximaconsulta", 6),
+        }
     )
 
 
-def _months_apart(visit: str, next_visit: str, months: int) -> str:
-    return f"IF(round(datediff({next_visit}, {visit}) * 12 / 365) = {months}, 1, 0)"
+def _flag_months_apart(visit: str, next_visit: str, months: int) -> Column:
+    rounded_months = F.round(days_between(visit, next_visit) / DAYS_PER_MONTH)
+    return F.when(rounded_months == months, 1).otherwise(0)
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -92,7 +101,7 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _rejected(split: DataFrame) -> DataFrame:
-    return split.where("problem IS NOT NULL").selectExpr(*EXTRACT_LINES.columns, "problem")
+    return split.where(F.isnotnull("problem")).select(*EXTRACT_LINES.columns, "problem")
 
 
 def _accepted(split: DataFrame) -> DataFrame:
@@ -103,8 +112,8 @@ def _accepted(split: DataFrame) -> DataFrame:
     )
     dates = {name: read(name) for name, read in DATE_COLUMNS.items()}
     return (
-        split.where("problem IS NULL AND nid IS NOT NULL")
+        split.where(F.isnull("problem") & F.isnotnull("nid"))
         .withColumns({"provincia": province, **dates})
-        .selectExpr("vintage", *TEXT_COLUMNS, *DATE_COLUMNS)
+        .select("vintage", *TEXT_COLUMNS, *DATE_COLUMNS)
         .distinct()
     )

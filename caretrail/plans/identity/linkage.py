@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from caretrail.codes import Outcome
 from caretrail.concurrency import run_concurrently
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.components import connected_components, link_to_smallest
 from caretrail.operators.joins import lookup
-from caretrail.operators.ranking import over
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.status.current import current_status
+from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
@@ -28,20 +29,15 @@ def person_linkage(spark: SparkSession, source: str, output: str | None = None)
     and the start of treatment. A person is named after their smallest record.
     """
     records = with_person(Snapshot(spark, source).patients)
-    persons = summarize(
-        records,
-        ["person"],
-        smallest="min(struct(nid, accessfilepath))",
-        n_records="count(*)",
-        n_nids="count(DISTINCT nid)",
+    smallest = F.min(F.struct("nid", "accessfilepath"))
+    persons = records.groupBy("person").agg(
+        smallest["nid"].alias("person_nid"),
+        smallest["accessfilepath"].alias("person_file"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("nid").alias("n_nids"),
     )
-    linked = lookup(records, persons, ["person"], "inner").selectExpr(
-        "accessfilepath",
-        "nid",
-        "smallest.nid AS person_nid",
-        "smallest.accessfilepath AS person_file",
-        "n_records",
-        "n_nids",
+    linked = lookup(records, persons, ["person"], "inner").select(
+        "accessfilepath", "nid", "person_nid", "person_file", "n_records", "n_nids"
     )
     return Output(spark, output).write("person_linkage", linked)
 
@@ -51,37 +47,24 @@ def silent_transfer_correction(
 ) -> DataFrame:
     """Count per province the lost patients who are in care, or dead, under another record."""
     snapshot = Snapshot(spark, source)
-    fates = current_status(snapshot, evaluation_date).selectExpr(
-        *PATIENT_KEY,
-        "provincia",
-        "status = 'Active' AS active",
-        "outcome <=> 'Dead' AS dead",
-        "NOT active AND outcome IN ('LTFU', 'Abandon') AS lost",
+    statuses = current_status(snapshot, evaluation_date)
+    persons, fates = run_concurrently(
+        spark,
+        lambda: with_person(snapshot.patients),
+        lambda: materialize(statuses.select(*PATIENT_KEY, "provincia", "status", "outcome")),
     )
-    persons, stored = run_concurrently(
-        spark, lambda: with_person(snapshot.patients), lambda: materialize(fates)
-    )
-    # After this, a person has at most one row per province for the window to see.
-    presence = summarize(
-        stored.join(persons, PATIENT_KEY),
-        ["person", "provincia"],
-        n_lost="count_if(lost)",
-        active="bool_or(active)",
-        dead="bool_or(dead)",
-    ).selectExpr(
-        "provincia",
-        "n_lost",
-        f"bool_or(active) {over(['person'])} AS active",
-        f"bool_or(dead) {over(['person'])} AS dead",
-    )
-    return summarize(
-        presence.where("n_lost > 0"),
-        ["provincia"],
-        n_lost="sum(n_lost)",
-        active_elsewhere="sum(IF(active, n_lost, 0))",
-        dead_elsewhere="sum(IF(dead AND NOT active, n_lost, 0))",
-        still_lost="sum(IF(dead OR active, 0, n_lost))",
-        persons_still_lost="count_if(NOT (dead OR active))",
+    active, dead = F.col("active"), F.col("dead")
+
+    def lost_records(whose_person: Column) -> Column:
+        return F.sum(F.when(whose_person, F.col("n_lost")).otherwise(0))
+
+    lost = _lost_persons(fates.join(persons, PATIENT_KEY))
+    return lost.groupBy("provincia").agg(
+        F.sum("n_lost").alias("n_lost"),
+        lost_records(active).alias("active_elsewhere"),
+        lost_records(dead & ~active).alias("dead_elsewhere"),
+        lost_records(~dead & ~active).alias("still_lost"),
+        F.count_if(~dead & ~active).alias("persons_still_lost"),
     )
 
 
@@ -91,10 +74,22 @@ def with_person(patients: DataFrame) -> DataFrame:
     Records with equal card number, birth date and sex are one node from the outset, so only second
     registrations become edges, and the graph is a small part of the table.
     """
-    cards = patients.selectExpr(
-        "*",
-        """struct(nid, datanasc, sexo,
-            IF(datanasc IS NULL OR sexo IS NULL, accessfilepath, NULL) AS alone_in) AS node""",
-    )
+    alone_in = F.when(F.isnull("datanasc") | F.isnull("sexo"), F.col("accessfilepath"))
+    node = F.struct("nid", "datanasc", "sexo", alone_in.alias("alone_in"))
+    cards = patients.withColumn("node", node)
     roots = connected_components(link_to_smallest(cards, "node", _SAME_REGISTRATION))
-    return lookup(cards, roots, ["node"]).selectExpr(*PATIENT_KEY, "coalesce(root, node) AS person")
+    person = F.coalesce("root", "node").alias("person")
+    return lookup(cards, roots, ["node"]).select(*PATIENT_KEY, person)
+
+
+def _lost_persons(records: DataFrame) -> DataFrame:
+    """Per province and person with lost records there, whether any record is active or dead."""
+    outcome, anywhere = F.col("outcome"), Window.partitionBy("person")
+    # After this, a person has at most one row per province for the window to see.
+    per_province = records.groupBy("person", "provincia").agg(
+        F.count_if(~is_active() & outcome.isin(Outcome.LOST, Outcome.ABANDONED)).alias("n_lost"),
+        F.bool_or(is_active()).alias("active"),
+        F.bool_or(outcome.eqNullSafe(Outcome.DEAD)).alias("dead"),
+    )
+    fates = {fate: F.bool_or(fate).over(anywhere) for fate in ("active", "dead")}
+    return per_province.withColumns(fates).where(F.col("n_lost") > 0)

@@ -11,12 +11,14 @@ value is, so a birthday of 1 January or a placeholder card number proves little.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from math import log2
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.columns import all_of, any_of, first_fit, named
+from caretrail.functions.dates import days_between
 from caretrail.operators.components import link_to_smallest
 from caretrail.operators.joins import lookup
 from caretrail.sinks.output import Output
@@ -41,43 +43,16 @@ MATCH_KEYS = [
     *([remains, "sexo", "datainiciotarv", "datadiagnostico"] for remains in _BIRTH_REMAINS),
 ]
 
+# Agreement on these fields is weighed by how common the shared value is.
 _COUNTED_FIELDS = ["nid", "datanasc", "datadiagnostico", "datainiciotarv", "hdd"]
-_SLIP = " OR ".join(f"a.{remains} = b.{remains}" for remains in _BIRTH_REMAINS)
-_DAYS_BETWEEN_CARE = """
-    datediff(greatest(a.first_pickup, b.first_pickup), least(a.last_pickup, b.last_pickup))"""
-_BOTH_TREATED_APART = "a.hdd != b.hdd AND a.last_pickup IS NOT NULL AND b.last_pickup IS NOT NULL"
-
-# Per comparison, its results in order of precedence as (condition, m, u). A missing value meets no
-# condition and adds nothing.
-COMPARISONS = {
-    "card": [("a.nid = b.nid", 0.7, "nid_share"), ("a.nid != b.nid", 0.3, 1)],
-    "birth": [
-        ("a.datanasc = b.datanasc", 0.92, "datanasc_share"),
-        (_SLIP, 0.07, 0.01),
-        ("a.datanasc != b.datanasc", 0.01, 1),
-    ],
-    "sex": [("a.sexo = b.sexo", 0.97, 0.55), ("a.sexo != b.sexo", 0.03, 0.45)],
-    "start": [
-        ("a.datainiciotarv = b.datainiciotarv", 0.75, "datainiciotarv_share"),
-        ("a.datainiciotarv != b.datainiciotarv", 0.25, 1),
-    ],
-    "diagnosis": [
-        # Where treatment began on the day of diagnosis, this would count the start twice.
-        ("a.datadiagnostico = a.datainiciotarv AND b.datadiagnostico = b.datainiciotarv", 1, 1),
-        ("a.datadiagnostico = b.datadiagnostico", 0.95, "datadiagnostico_share"),
-        ("a.datadiagnostico != b.datadiagnostico", 0.05, 1),
-    ],
-    "place": [
-        ("a.hdd = b.hdd", 0.35, "hdd_share"),
-        ("a.provincia = b.provincia", 0.25, 0.15),
-        ("a.provincia != b.provincia", 0.4, 0.85),
-    ],
-    # Someone who moves stops at one facility before starting at the next.
-    "care": [
-        (f"{_BOTH_TREATED_APART} AND {_DAYS_BETWEEN_CARE} BETWEEN 0 AND 365", 0.75, 0.1),
-        (f"{_BOTH_TREATED_APART} AND {_DAYS_BETWEEN_CARE} < -90", 0.05, 0.5),
-    ],
-}
+
+
+class _Result(NamedTuple):
+    """One result of a comparison, with its chances for one person and for two."""
+
+    condition: Column
+    m: float
+    u: float | Column
 
 
 def fuzzy_person_matching(
@@ -90,57 +65,111 @@ def fuzzy_person_matching(
     """
     records = materialize(_identities(Snapshot(spark, source)))
     scored = score_pairs(candidate_pairs(records), records)
-    judged = scored.selectExpr("*", f"match_probability >= {threshold:f} AS probable")
+    judged = scored.withColumn("probable", F.col("match_probability") >= threshold)
     return Output(spark, output).write("fuzzy_person_matches", judged)
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Distinct pairs of records ``a`` and ``b`` that share a match key, the smaller first."""
-    hashes = ", ".join(
-        f"IF({' AND '.join(f'{field} IS NOT NULL' for field in key)}, "
-        f"xxhash64({number}, {', '.join(key)}), NULL)"
-        for number, key in enumerate(MATCH_KEYS)
+    hashes = (
+        F.when(all_of(map(F.isnotnull, fields)), F.xxhash64(F.lit(number), *fields))
+        for number, fields in enumerate(MATCH_KEYS)
     )
-    keyed = records.selectExpr("id", f"explode(array({hashes})) AS match_key")
+    keyed = records.select("id", F.explode(F.array(*hashes)).alias("match_key"))
     pairs = link_to_smallest(keyed, "id", ["match_key"]).distinct()
     for side, end in (("a", "parent"), ("b", "node")):
-        details = records.selectExpr(f"id AS {end}", f"struct(*) AS {side}")
+        details = records.select(F.col("id").alias(end), F.struct("*").alias(side))
         pairs = lookup(pairs, details, [end], "inner")
     return pairs.select("a", "b")
 
 
 def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Give each pair the weights of its comparisons, their sum and the probability of a match."""
-    others = max(records.count() - 1, 1)
-    pairs = pairs.selectExpr("*", *(f"a.{field}" for field in _COUNTED_FIELDS))
+    n_others = max(records.count() - 1, 1)
+    pairs = pairs.withColumns({field: F.col("a")[field] for field in _COUNTED_FIELDS})
     for field in _COUNTED_FIELDS:
-        shares = summarize(records, [field], **{f"{field}_share": f"(count(*) - 1) / {others}"})
-        pairs = lookup(pairs, shares.where(f"{field}_share > 0"), [field])
-    weights = {f"{name}_weight": _weight(results) for name, results in COMPARISONS.items()}
-    prior = log2(DUPLICATE_RATE / others)
-    return pairs.selectExpr(
-        *(f"{side}.{name} AS {name}_{side}" for side in "ab" for name in ("accessfilepath", "nid")),
-        *(f"{weight} AS {name}" for name, weight in weights.items()),
-        f"{' + '.join(weights)} AS match_weight",
-        f"1 / (1 + pow(2, -(match_weight + {prior}D))) AS match_probability",
+        shared_values = records.groupBy(field).count().where(F.col("count") > 1)
+        share = ((F.col("count") - 1) / n_others).alias(f"{field}_share")
+        pairs = lookup(pairs, shared_values.select(field, share), [field])
+
+    weights = {f"{name}_weight": _weight(results) for name, results in _comparisons().items()}
+    keys = {f"{name}_{side}": f"{side}.{name}" for side in "ab" for name in reversed(PATIENT_KEY)}
+    log_odds = F.col("match_weight") + log2(DUPLICATE_RATE / n_others)
+    return (
+        pairs.select(*named(**keys, **weights))
+        .withColumn("match_weight", sum(map(F.col, weights)))
+        .withColumn("match_probability", 1 / (1 + F.pow(2.0, -log_odds)))
     )
 
 
-def _weight(results: Sequence[tuple[str, float, float | str]]) -> str:
-    arms = " ".join(f"WHEN {condition} THEN log2({m}D / {u})" for condition, m, u in results)
-    return f"CASE {arms} ELSE 0D END"
+def _comparisons() -> dict[str, list[_Result]]:
+    """Each comparison's results in order of precedence. A missing value meets none of them."""
+    treated_at_diagnosis = all_of(
+        F.col(side)["datadiagnostico"] == F.col(side)["datainiciotarv"] for side in "ab"
+    )
+    treated_apart = ~_same("hdd") & F.isnotnull("a.last_pickup") & F.isnotnull("b.last_pickup")
+    days_between_care = days_between(
+        F.least("a.last_pickup", "b.last_pickup"), F.greatest("a.first_pickup", "b.first_pickup")
+    )
+    return {
+        "card": [_agreement("nid", m=0.7), _disagreement("nid", m=0.3)],
+        "birth": [
+            _agreement("datanasc", m=0.92),
+            _Result(any_of(map(_same, _BIRTH_REMAINS)), m=0.07, u=0.01),
+            _disagreement("datanasc", m=0.01),
+        ],
+        "sex": [_Result(_same("sexo"), m=0.97, u=0.55), _Result(~_same("sexo"), m=0.03, u=0.45)],
+        "start": [_agreement("datainiciotarv", m=0.75), _disagreement("datainiciotarv", m=0.25)],
+        "diagnosis": [
+            # Where treatment began on the day of diagnosis, this would count the start twice.
+            _Result(treated_at_diagnosis, m=1.0, u=1.0),
+            _agreement("datadiagnostico", m=0.95),
+            _disagreement("datadiagnostico", m=0.05),
+        ],
+        "place": [
+            _agreement("hdd", m=0.35),
+            _Result(_same("provincia"), m=0.25, u=0.15),
+            _Result(~_same("provincia"), m=0.4, u=0.85),
+        ],
+        # Someone who moves stops at one facility before starting at the next.
+        "care": [
+            _Result(treated_apart & days_between_care.between(0, 365), m=0.75, u=0.1),
+            _Result(treated_apart & (days_between_care < -90), m=0.05, u=0.5),
+        ],
+    }
+
+
+def _same(field: str) -> Column:
+    return F.col(f"a.{field}") == F.col(f"b.{field}")
+
+
+def _agreement(field: str, m: float) -> _Result:
+    return _Result(_same(field), m, u=F.col(f"{field}_share"))
+
+
+def _disagreement(field: str, m: float) -> _Result:
+    return _Result(~_same(field), m, u=1.0)
+
+
+def _weight(results: list[_Result]) -> Column:
+    weights = ((result.condition, F.log2(F.lit(result.m) / result.u)) for result in results)
+    return first_fit(weights).otherwise(0.0)
 
 
 def _identities(snapshot: Snapshot) -> DataFrame:
-    care = summarize(
-        snapshot.pickups, PATIENT_KEY, first_pickup="min(datatarv)", last_pickup="max(datatarv)"
+    """Each record with an ``id`` and the fields that it is matched and compared on."""
+    care = snapshot.pickups.groupBy(*PATIENT_KEY).agg(
+        F.min("datatarv").alias("first_pickup"), F.max("datatarv").alias("last_pickup")
+    )
+    year, month, day = F.year("datanasc"), F.month("datanasc"), F.dayofmonth("datanasc")
+    derived = named(
+        id=F.struct(*PATIENT_KEY),
+        birth_but_day=year * 100 + month,
+        birth_but_month=year * 100 + day,
+        birth_but_year=month * 100 + day,
+        birth_unordered=year * 10000 + F.least(month, day) * 100 + F.greatest(month, day),
     )
-    year, month, day = "year(datanasc)", "month(datanasc)", "day(datanasc)"
-    return snapshot.with_facility(snapshot.patients.join(care, PATIENT_KEY, "left")).selectExpr(
-        "struct(nid, accessfilepath) AS id",
+    return snapshot.with_facility(snapshot.patients.join(care, PATIENT_KEY, "left")).select(
         "accessfilepath", *_COUNTED_FIELDS, "sexo", "provincia", "first_pickup", "last_pickup",
-        f"{year} * 100 + {month} AS birth_but_day",
-        f"{year} * 100 + {day} AS birth_but_month",
-        f"{month} * 100 + {day} AS birth_but_year",
-        f"{year} * 10000 + least({month}, {day}) * 100 + greatest({month}, {day}) AS birth_unordered",
+        *derived,
     )

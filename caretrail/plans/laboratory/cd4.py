@@ -7,71 +7,62 @@ nothing says which is right. Copies are removed before any two days are combined
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months
+from caretrail.codes import Cd4Unit, LabTest
+from caretrail.functions.dates import calendar_months, days_between
 from caretrail.functions.labels import cd4_severity
 from caretrail.operators.joins import lookup
 from caretrail.operators.ranking import earliest_ties, latest_ties
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, LAB_RESULTS, PATIENT_KEY
+from caretrail.sources.tables import FACILITY, LAB_RESULTS, PATIENT_KEY, RESULT_ORDER
 
 _SERIES = ["nid", "codparametro"]
-_COUNT_OR_PERCENTAGE = "codexame = 'CD4' AND codparametro IN ('ABSOLUTO', 'PERCENTUAL')"
 
 
 def cd4_first_last(spark: SparkSession, source: str) -> DataFrame:
     """Compare each card's first and last CD4 count and percentage. Undated rows come first."""
-    rows = Snapshot(spark, source).typed(LAB_RESULTS)
-    values = (
-        rows.where(f"nid IS NOT NULL AND {_COUNT_OR_PERCENTAGE}")
-        .select(*_SERIES, "dataresultado", "resultado")
-        .distinct()
-    )
-    first = _named(earliest_ties(values, _SERIES, "dataresultado"), "first")
-    last = _named(latest_ties(values, _SERIES, "dataresultado"), "last")
-    derived = {
-        **_severities("first", "last"),
-        "month_diff": calendar_months("first_date", "last_date"),
-    }
-    return first.join(last, _SERIES).withColumns(derived).selectExpr(
-        *_SERIES, "first_date", "first_result", "first_severity",
-        "last_date", "last_result", "last_severity",
-        "month_diff", "datediff(last_date, first_date) AS day_diff",
+    rows = Snapshot(spark, source).rows(LAB_RESULTS)
+    values = rows.where(F.isnotnull("nid") & _is_cd4()).select(*_SERIES, *RESULT_ORDER).distinct()
+    first = earliest_ties(values, _SERIES, "dataresultado").select(*_SERIES, *_shown_as("first"))
+    last = latest_ties(values, _SERIES, "dataresultado").select(*_SERIES, *_shown_as("last"))
+    return first.join(last, _SERIES).withColumns(
+        {
+            "month_diff": calendar_months("first_date", "last_date"),
+            "day_diff": days_between("first_date", "last_date"),
+        }
     )
 
 
 def cd4_first_next(spark: SparkSession, source: str) -> DataFrame:
     """Compare each card's first and second dated CD4 result, and both with the treatment start."""
     snapshot = Snapshot(spark, source)
-    values = (
-        snapshot.results.where(_COUNT_OR_PERCENTAGE)
-        .select(*_SERIES, "accessfilepath", "dataresultado", "resultado")
-        .distinct()
-    )
-    earliest = earliest_ties(values, _SERIES, "dataresultado", places=2)
-    first = _named(earliest.where("place = 1"), "first", "accessfilepath")
-    second = _named(earliest.where("place = 2"), "next").distinct()
+    results = snapshot.events(LAB_RESULTS).where(_is_cd4())
+    values = results.select(*_SERIES, "accessfilepath", *RESULT_ORDER).distinct()
+    earliest, place = earliest_ties(values, _SERIES, "dataresultado", places=2), F.col("place")
+    first = earliest.where(place == 1).select(*_SERIES, "accessfilepath", *_shown_as("first"))
+    second = earliest.where(place == 2).select(*_SERIES, *_shown_as("next")).distinct()
     patients = snapshot.patients.select(*PATIENT_KEY, "hdd", "datainiciotarv")
     pairs = lookup(first.join(second, _SERIES, "left"), patients, PATIENT_KEY)
-    return snapshot.with_facility(pairs).withColumns(_severities("first", "next")).selectExpr(
+    return snapshot.with_facility(pairs).select(
         *_SERIES, "accessfilepath", *FACILITY, "datainiciotarv",
-        "first_date", "first_result", "first_severity",
-        "next_date", "next_result", "next_severity",
-        "datediff(next_date, first_date) AS days_first_next",
-        "datediff(first_date, datainiciotarv) AS days_start_first",
-        "datediff(next_date, datainiciotarv) AS days_start_next",
+        "first_date", "first_result", "first_severity", "next_date", "next_result", "next_severity",
+        days_between("first_date", "next_date").alias("days_first_next"),
+        days_between("datainiciotarv", "first_date").alias("days_start_first"),
+        days_between("datainiciotarv", "next_date").alias("days_start_next"),
     )
 
 
-def _named(results: DataFrame, which: str, *also: str) -> DataFrame:
-    return results.selectExpr(
-        *_SERIES, *also, f"dataresultado AS {which}_date", f"resultado AS {which}_result"
-    )
+def _is_cd4() -> Column:
+    known_unit = F.col("codparametro").isin(Cd4Unit.COUNT, Cd4Unit.PERCENTAGE)
+    return (F.col("codexame") == LabTest.CD4) & known_unit
 
 
-def _severities(*results: str) -> dict[str, Column]:
-    """Severity is defined for counts, not for percentages."""
-    return {
-        f"{which}_severity": cd4_severity(f"IF(codparametro = 'ABSOLUTO', {which}_result, NULL)")
-        for which in results
-    }
+def _shown_as(which: str) -> list[Column]:
+    """A result's date, value and severity. Severity is defined for counts only."""
+    severity = F.when(F.col("codparametro") == Cd4Unit.COUNT, cd4_severity("resultado"))
+    return [
+        F.col("dataresultado").alias(f"{which}_date"),
+        F.col("resultado").alias(f"{which}_result"),
+        severity.alias(f"{which}_severity"),
+    ]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from caretrail.functions.columns import named
 from caretrail.functions.labels import HIGH_VIRAL_LOAD
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import append, lookup
-from caretrail.operators.ranking import earliest_ties, over
+from caretrail.operators.ranking import earliest_ties
 from caretrail.plans.laboratory.viral_load import measured_viral_loads
 from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
@@ -29,37 +30,29 @@ def virological_failure(spark: SparkSession, source: str) -> DataFrame:
     pairs = materialize(confirmed_high_loads(measured_viral_loads(snapshot)))
     suspects = pairs.select(*PATIENT_KEY).distinct()
     runs = regimen_runs(lookup(snapshot.pickups, suspects, PATIENT_KEY, "left_semi"))
-    timeline = append(
-        [
-            runs.selectExpr(
-                *PATIENT_KEY, "regimen_start AS day", "struct(regimen_start, codregime) AS run"
-            ),
-            pairs.selectExpr("*", "first_date AS day"),
-        ]
-    )
-    failures = timeline.selectExpr(
-        "* EXCEPT (run)", f"max(run) {over(PATIENT_KEY, 'day')} AS run"
-    ).where(f"add_months(run.regimen_start, {MONTHS_ON_REGIMEN}) <= first_date")
-    return earliest_ties(failures, PATIENT_KEY, "first_date").selectExpr(
+    established = F.add_months("regimen_start", MONTHS_ON_REGIMEN) <= F.col("first_date")
+    failures = _with_current_run(pairs, runs).where(established)
+    return earliest_ties(failures, PATIENT_KEY, "first_date").select(
         "accessfilepath", "nid", "first_date", "first_result", "second_date", "second_result",
-        "run.codregime", "run.regimen_start",
+        "codregime", "regimen_start",
     )
 
 
 def confirmed_high_loads(loads: DataFrame) -> DataFrame:
     """Pairs of a patient's consecutive test days that are both high and close enough together."""
-    tests = summarize(loads, [*PATIENT_KEY, "dataresultado"], resultado="max(resultado)")
-    in_order = over(PATIENT_KEY, "dataresultado")
-    pairs = tests.selectExpr(
-        *PATIENT_KEY,
-        "dataresultado AS first_date",
-        "resultado AS first_result",
-        f"lead(dataresultado) {in_order} AS second_date",
-        f"lead(resultado) {in_order} AS second_result",
+    tests = loads.groupBy(*PATIENT_KEY, F.col("dataresultado").alias("first_date")).agg(
+        F.max("resultado").alias("first_result")
+    )
+    in_order = Window.partitionBy(*PATIENT_KEY).orderBy("first_date")
+    next_test = {
+        "second_date": F.lead("first_date").over(in_order),
+        "second_result": F.lead("first_result").over(in_order),
+    }
+    return tests.withColumns(next_test).where(
+        (F.col("first_result") > HIGH_VIRAL_LOAD)
+        & (F.col("second_result") > HIGH_VIRAL_LOAD)
+        & (F.col("second_date") <= F.add_months("first_date", MONTHS_TO_CONFIRM))
     )
-    return pairs.where(f"""
-        first_result > {HIGH_VIRAL_LOAD} AND second_result > {HIGH_VIRAL_LOAD}
-        AND second_date <= add_months(first_date, {MONTHS_TO_CONFIRM})""")
 
 
 def regimen_runs(pickups: DataFrame) -> DataFrame:
@@ -67,14 +60,32 @@ def regimen_runs(pickups: DataFrame) -> DataFrame:
 
     A day with two regimens breaks the run even if it ends on the regimen of the day before.
     """
-    days = summarize(
-        pickups.where("codregime IS NOT NULL"),
-        [*PATIENT_KEY, "datatarv"],
-        closing="max_by(codregime, struct(dataproxima, idtarv))",
-        mixed="min(codregime) != max(codregime)",
+    day_by_day = Window.partitionBy(*PATIENT_KEY).orderBy("datatarv")
+    return (
+        pickups.where(F.isnotnull("codregime"))
+        .groupBy(*PATIENT_KEY, "datatarv")
+        .agg(
+            F.max_by("codregime", F.struct("dataproxima", "idtarv")).alias("closing"),
+            (F.min("codregime") != F.max("codregime")).alias("mixed"),
+        )
+        .withColumn("previous", F.lag("closing").over(day_by_day))
+        .where(F.col("mixed") | ~F.col("closing").eqNullSafe(F.col("previous")))
+        .select(*PATIENT_KEY, *named(regimen_start="datatarv", codregime="closing"))
+    )
+
+
+def _with_current_run(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each pair the latest run begun by its first test, by walking both in one timeline."""
+    run = F.struct("regimen_start", "codregime")
+    timeline = append(
+        [
+            runs.select(*PATIENT_KEY, *named(day="regimen_start", run=run)),
+            pairs.withColumn("day", F.col("first_date")),
+        ]
     )
+    so_far = Window.partitionBy(*PATIENT_KEY).orderBy("day")
     return (
-        days.selectExpr("*", f"lag(closing) {over(PATIENT_KEY, 'datatarv')} AS previous")
-        .where("mixed OR closing IS DISTINCT FROM previous")
-        .selectExpr(*PATIENT_KEY, "datatarv AS regimen_start", "closing AS codregime")
+        timeline.withColumn("run", F.max("run").over(so_far))
+        .where(F.isnotnull("first_date"))
+        .select(*pairs.columns, "run.*")
     )

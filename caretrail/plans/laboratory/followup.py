@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from caretrail.codes import LabTest
+from caretrail.functions.columns import named
+from caretrail.functions.dates import days_between
 from caretrail.functions.labels import HIGH_VIRAL_LOAD
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import append
-from caretrail.operators.ranking import over
-from caretrail.sources.tables import PATIENT_KEY, VIRAL_LOAD
+from caretrail.sources.tables import PATIENT_KEY
 
 FOLLOWUP_DAYS = 90
 
 
 def followup_events(results: DataFrame, consults: DataFrame) -> DataFrame:
     """High viral loads and consultations on one timeline. A consultation has no ``vl_value``."""
-    high_loads = results.where(f"codexame = '{VIRAL_LOAD}' AND resultado >= {HIGH_VIRAL_LOAD}")
+    high_loads = results.where(
+        (F.col("codexame") == LabTest.VIRAL_LOAD) & (F.col("resultado") >= HIGH_VIRAL_LOAD)
+    )
     return append(
         [
-            high_loads.selectExpr(*PATIENT_KEY, "dataresultado AS day", "resultado AS vl_value"),
-            consults.selectExpr(*PATIENT_KEY, "dataseguimento AS day"),
+            high_loads.select(*PATIENT_KEY, *named(day="dataresultado", vl_value="resultado")),
+            consults.select(*PATIENT_KEY, F.col("dataseguimento").alias("day")),
         ]
     )
 
@@ -29,19 +33,21 @@ def high_load_followups(events: DataFrame) -> DataFrame:
 
     Each patient's days are walked once, backwards; loads and consultations are never paired up.
     """
-    days = summarize(
-        events, [*PATIENT_KEY, "day"], vl_value="max(vl_value)", seen="bool_or(vl_value IS NULL)"
+    days = events.groupBy(*PATIENT_KEY, "day").agg(
+        F.max("vl_value").alias("vl_value"), F.bool_or(F.isnull("vl_value")).alias("seen")
     )
-    later_days = over(PATIENT_KEY, "day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    backwards = Window.partitionBy(*PATIENT_KEY).orderBy(F.desc("day"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    followup = F.when(days_between("day", "next_seen") <= FOLLOWUP_DAYS, F.col("next_seen"))
     return (
-        days.selectExpr("*", f"min(IF(seen, day, NULL)) {later_days} AS next_seen")
-        .where("vl_value IS NOT NULL")
-        .selectExpr(
+        days.withColumn("next_seen", F.min(F.when(F.col("seen"), F.col("day"))).over(later_days))
+        .where(F.isnotnull("vl_value"))
+        .select(
             "accessfilepath",
             "nid",
-            "day AS dataresultado",
+            F.col("day").alias("dataresultado"),
             "vl_value",
-            f"IF(datediff(next_seen, day) <= {FOLLOWUP_DAYS}, next_seen, NULL) AS followup_date",
-            "datediff(followup_date, day) AS days_to_followup",
+            followup.alias("followup_date"),
+            days_between("day", followup).alias("days_to_followup"),
         )
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.codes import Cd4Unit, LabTest
 from caretrail.functions.labels import cd4_severity
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.reshape import collect_days, longest_history, spread_history
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
@@ -20,7 +21,8 @@ def viral_load_visit_matrices(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store wide tables of each card's viral load dates and values, and return their used cells."""
-    tests = summarize(Snapshot(spark, source).viral_loads, _TEST, resultado="max(resultado)")
+    loads = Snapshot(spark, source).viral_loads
+    tests = loads.groupBy(*_TEST).agg(F.max("resultado").alias("resultado"))
     tables = {"viral_load_dates": "dataresultado", "viral_load_values": "resultado"}
     return _store_matrices(tests, tables, Output(spark, output))
 
@@ -30,12 +32,10 @@ def cd4_visit_matrices(spark: SparkSession, source: str, output: str | None = No
 
     Of several results on a day, the greatest count and the alphabetically last label are shown.
     """
-    counts = Snapshot(spark, source).results.where("codexame = 'CD4' AND codparametro = 'ABSOLUTO'")
-    tests = summarize(
-        counts.withColumn("severity", cd4_severity("resultado")),
-        _TEST,
-        resultado="max(resultado)",
-        severity="max(severity)",
+    results = Snapshot(spark, source).results(LabTest.CD4)
+    counts = results.where(F.col("codparametro") == Cd4Unit.COUNT)
+    tests = counts.groupBy(*_TEST).agg(
+        F.max("resultado").alias("resultado"), F.max(cd4_severity("resultado")).alias("severity")
     )
     tables = {"cd4_dates": "dataresultado", "cd4_values": "resultado", "cd4_severities": "severity"}
     return _store_matrices(tests, tables, Output(spark, output))
@@ -51,6 +51,7 @@ def _store_matrices(tests: DataFrame, tables: Mapping[str, str], target: Output)
             for name, field in tables.items()
         }
     )
-    return histories.selectExpr("nid", "posexplode(history) AS (slot, test)").selectExpr(
-        "nid", "slot + 1 AS test_no", "test.*", f"{width} AS matrix_width"
+    cells = histories.select("nid", F.posexplode("history").alias("index", "test"))
+    return cells.select(
+        "nid", (F.col("index") + 1).alias("test_no"), "test.*", F.lit(width).alias("matrix_width")
     )

@@ -2,43 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.codes import LabTest
 from caretrail.functions.labels import IMPLAUSIBLE_VIRAL_LOAD
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.text import is_blank
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import LAB_RESULTS, VIRAL_LOAD
+from caretrail.sources.tables import LAB_RESULTS
 
-# A PCR test keeps its finding in codparametro and has no number.
-_VERDICT = f"""
-    CASE
-        WHEN dataresultado IS NULL THEN 'undated'
-        WHEN codexame = 'PCR' THEN IF(codparametro IS NULL, 'no_value', 'usable')
-        WHEN nullif(trim(stored.resultado), '') IS NULL THEN 'no_value'
-        WHEN resultado IS NULL THEN 'not_numeric'
-        WHEN resultado < 0 THEN 'below_limit'
-        WHEN codexame = '{VIRAL_LOAD}' AND resultado >= {IMPLAUSIBLE_VIRAL_LOAD} THEN 'implausible'
-        ELSE 'usable'
-    END"""
+USABLE = "usable"
 
 
 def lab_results_validation(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store usable laboratory rows typed and the others as they came; count each kind per test."""
+    """Store usable laboratory rows typed and the others as they came; count each kind per test.
+
+    Repeats count once. The counts are made from the two stored tables.
+    """
     distinct = Snapshot(spark, source).raw(LAB_RESULTS).distinct()
-    judged = materialize(
-        LAB_RESULTS.typed_beside_stored(distinct).selectExpr(
-            "* EXCEPT (stored)",
-            f"{_VERDICT} AS verdict",
-            "IF(verdict != 'usable', stored, NULL) AS doubtful",
-        )
+    judged = LAB_RESULTS.typed_beside_stored(distinct).withColumn("verdict", _verdict())
+    is_usable = F.col("verdict") == USABLE
+    usable, doubtful = Output(spark, output).write_all(
+        {
+            "lab_results_usable": judged.where(is_usable).select(*LAB_RESULTS.columns),
+            "lab_results_quarantine": judged.where(~is_usable).select("stored.*", "verdict"),
+        }
+    )
+    return (
+        usable.withColumn("verdict", F.lit(USABLE))
+        .unionByName(LAB_RESULTS.typed(doubtful))
+        .groupBy("codexame", "codparametro", "verdict")
+        .agg(F.count("*").alias("n_rows"))
     )
-    usable = judged.where("verdict = 'usable'").selectExpr(*LAB_RESULTS.columns)
-    doubtful = judged.where("verdict != 'usable'").selectExpr("doubtful.*", "verdict")
-    Output(spark, output).write_all(
-        {"lab_results_usable": usable, "lab_results_quarantine": doubtful}
+
+
+def _verdict() -> Column:
+    value = F.col("resultado")
+    # A PCR test keeps its finding in codparametro and has no number.
+    is_pcr = F.col("codexame") == LabTest.PCR
+    is_viral_load = F.col("codexame") == LabTest.VIRAL_LOAD
+    return (
+        F.when(F.isnull("dataresultado"), "undated")
+        .when(is_pcr & F.isnull("codparametro"), "no_value")
+        .when(is_pcr, USABLE)
+        .when(is_blank("stored.resultado"), "no_value")
+        .when(value.isNull(), "not_numeric")
+        .when(value < 0, "below_limit")
+        .when(is_viral_load & (value >= IMPLAUSIBLE_VIRAL_LOAD), "implausible")
+        .otherwise(USABLE)
     )
-    return summarize(judged, ["codexame", "codparametro", "verdict"], n_rows="count(*)")

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, calendar_years, sql_day
-from caretrail.functions.labels import HIGH_VIRAL_LOAD, failure_class
-from caretrail.operators.aggregates import summarize, summarize_levels
+from caretrail.codes import LabTest
+from caretrail.functions.dates import calendar_months, calendar_years
+from caretrail.functions.labels import HIGH_VIRAL_LOAD, NOT_FAILED, failure_class
+from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.joins import lookup
-from caretrail.operators.ranking import latest_rows, over
+from caretrail.operators.ranking import latest_rows
 from caretrail.operators.statistics import describe_counts
 from caretrail.periods import REPORT_DATE, add_months
 from caretrail.plans.status.current import current_status
+from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, PATIENT_KEY, VIRAL_LOAD
+from caretrail.sources.tables import FACILITY, PATIENT_KEY, RESULT_ORDER
 
 # A viral load says little about treatment before this many calendar months on it.
 MIN_MONTHS_ON_TREATMENT = 3
@@ -46,20 +49,23 @@ def viral_load_year_statuses(
 ) -> DataFrame:
     """List every viral load status that each patient on treatment had in one reporting year."""
     snapshot = Snapshot(spark, source)
-    in_year = _classified(snapshot).where(_in_year_through(year_end))
-    statuses = in_year.select(*PATIENT_KEY, "vl_status").distinct()
-    return _of_established_patients(statuses, snapshot, year_end).selectExpr(
+    in_year = measured_viral_loads(snapshot).where(_in_year_through(year_end))
+    statuses = in_year.select(*PATIENT_KEY, _vl_status()).distinct()
+    return _of_established_patients(statuses, snapshot, year_end).select(
         "accessfilepath", "nid", "vl_status", *FACILITY, "sexo", "months_on_art"
     )
 
 
 def viral_load_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each card's viral load dates, numbered and classified, as a dashboard extract."""
-    tests = _classified(Snapshot(spark, source)).select("nid", "dataresultado", "vl_status")
-    numbered = tests.distinct().selectExpr(
-        "*", f"dense_rank() {over(['nid'], 'dataresultado')} AS test_no"
+    by_date = Window.partitionBy("nid").orderBy("dataresultado")
+    history = (
+        measured_viral_loads(Snapshot(spark, source))
+        .select("nid", "dataresultado", _vl_status())
+        .distinct()
+        .withColumn("test_no", F.dense_rank().over(by_date))
     )
-    return Output(spark, output).write("viral_load_history", numbered)
+    return Output(spark, output).write("viral_load_history", history)
 
 
 def viral_load_cascade(
@@ -67,20 +73,21 @@ def viral_load_cascade(
 ) -> DataFrame:
     """Report how many active patients were tested and are suppressed, from facility to country."""
     snapshot = Snapshot(spark, source)
-    active = current_status(snapshot, evaluation_date).where("status = 'Active'")
+    active = current_status(snapshot, evaluation_date).where(is_active())
     tested = suppression_indicator(snapshot, evaluation_date).select(*PATIENT_KEY, "vl_status")
-    counts = summarize_levels(
+    counts = aggregate_levels(
         active.join(tested, PATIENT_KEY, "left"),
         "area_level",
         _AREA_LEVELS,
-        n_active="count(*)",
-        n_tested="count(vl_status)",
-        n_suppressed="count_if(vl_status = 'NOT FAILED')",
+        F.count("*").alias("n_active"),
+        F.count("vl_status").alias("n_tested"),
+        F.count_if(F.col("vl_status") == NOT_FAILED).alias("n_suppressed"),
     )
-    return counts.selectExpr(
-        "*",
-        "n_tested / n_active AS coverage",
-        "try_divide(n_suppressed, n_tested) AS suppression_rate",
+    return counts.withColumns(
+        {
+            "coverage": F.col("n_tested") / F.col("n_active"),
+            "suppression_rate": F.try_divide("n_suppressed", "n_tested"),
+        }
     )
 
 
@@ -99,52 +106,46 @@ def suppressed_tests_statistics(
 def suppression_indicator(snapshot: Snapshot, creation_date: date) -> DataFrame:
     """At most one row per card number, from its latest readable viral load in any site file.
 
-    The latest is chosen before the period is applied, so a later result removes the card.
+    The latest is chosen before the period's end is applied, so a later result removes the card.
     """
-    order = ["dataresultado", "resultado", "accessfilepath"]
-    latest = latest_rows(measured_viral_loads(snapshot), ["nid"], order, 1)
-    recent = latest.where(_in_year_through(creation_date))
-    return (
-        _of_established_patients(recent, snapshot, creation_date)
-        .withColumn("vl_status", failure_class("resultado"))
-        .selectExpr(
-            "nid", "accessfilepath", *FACILITY, "sexo", "datainiciotarv", "months_on_art",
-            "dataresultado", "vl_status",
-        )
+    loads = measured_viral_loads(snapshot).where(_since_year_before(creation_date))
+    latest = latest_rows(loads, ["nid"], [*RESULT_ORDER, "accessfilepath"], 1)
+    recent = latest.where(F.col("dataresultado") <= creation_date)
+    return _of_established_patients(recent, snapshot, creation_date).select(
+        "nid", "accessfilepath", *FACILITY, "sexo", "datainiciotarv", "months_on_art",
+        "dataresultado", _vl_status(),
     )
 
 
 def suppressed_test_cells(snapshot: Snapshot) -> DataFrame:
     """Suppressed tests ``x`` per year ``ano``, site file and five-year age interval."""
-    loads = snapshot.distinct_results(VIRAL_LOAD).where("resultado IS NOT NULL")
-    births = snapshot.patients.select(*PATIENT_KEY, "datanasc")
-    tests = (
-        lookup(loads, births, PATIENT_KEY, "inner")
-        .withColumn("age", calendar_years("datanasc", "dataresultado"))
-        .selectExpr("*", "year(dataresultado) AS ano", "int(floor(age / 5)) AS age_interval")
-    )
-    return summarize(
-        tests,
-        ["ano", "accessfilepath", "age_interval"],
-        x=f"count_if(resultado < {HIGH_VIRAL_LOAD})",
+    loads = snapshot.results(LabTest.VIRAL_LOAD, repeats=False).where(F.isnotnull("resultado"))
+    tests = lookup(loads, snapshot.patients.select(*PATIENT_KEY, "datanasc"), PATIENT_KEY, "inner")
+    age_interval = F.floor(calendar_years("datanasc", "dataresultado") / 5).cast("int")
+    cells = tests.groupBy(
+        F.year("dataresultado").alias("ano"), "accessfilepath", age_interval.alias("age_interval")
     )
+    return cells.agg(F.count_if(F.col("resultado") < HIGH_VIRAL_LOAD).alias("x"))
 
 
 def measured_viral_loads(snapshot: Snapshot) -> DataFrame:
     """Viral loads with a readable value. Negative ones stand for "below the limit"."""
-    return snapshot.viral_loads.where("resultado IS NOT NULL")
+    return snapshot.viral_loads.where(F.isnotnull("resultado"))
+
+
+def _vl_status() -> Column:
+    return failure_class("resultado").alias("vl_status")
 
 
-def _classified(snapshot: Snapshot) -> DataFrame:
-    return measured_viral_loads(snapshot).withColumn("vl_status", failure_class("resultado"))
+def _since_year_before(day: date) -> Column:
+    return F.col("dataresultado") >= add_months(day, -12)
 
 
-def _in_year_through(day: date) -> str:
-    return f"dataresultado BETWEEN {sql_day(add_months(day, -12))} AND {sql_day(day)}"
+def _in_year_through(day: date) -> Column:
+    return _since_year_before(day) & (F.col("dataresultado") <= day)
 
 
 def _of_established_patients(rows: DataFrame, snapshot: Snapshot, day: date) -> DataFrame:
-    established = snapshot.patients.withColumn(
-        "months_on_art", calendar_months("datainiciotarv", day)
-    ).where(f"months_on_art >= {MIN_MONTHS_ON_TREATMENT}")
+    patients = snapshot.patients.withColumn("months_on_art", calendar_months("datainiciotarv", day))
+    established = patients.where(F.col("months_on_art") >= MIN_MONTHS_ON_TREATMENT)
     return snapshot.with_facility(established.join(rows, PATIENT_KEY))

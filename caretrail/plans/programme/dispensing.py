@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
+from caretrail.functions.columns import single_bit
 from caretrail.functions.labels import pickup_type
-from caretrail.operators.aggregates import summarize, summarize_levels
+from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.checks import require_same_count
 from caretrail.periods import EVALUATION_START
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUPS
 
-_DISTRICT = ["provincia", "distrito"]
-
 # Sketches of 2^14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
+
+_DISTRICT = ["provincia", "distrito"]
 _BREAKDOWNS = {
     "site_year": ["accessfilepath", "pickup_year"],
     "site": ["accessfilepath"],
@@ -42,25 +42,29 @@ def dispensing_counts(
     """
     target, unclassified = Output(spark, output), Observation()
     dispensings = district_dispensings(Snapshot(spark, source), first_date)
-    observed = dispensings.observe(unclassified, F.expr("count(*) AS n_rows"))
+    observed = dispensings.observe(unclassified, F.count("*").alias("n_rows"))
     stored = target.write_extracts("classified_pickups", classified(observed), "provincia")
     require_same_count(unclassified.get["n_rows"], stored.count(), "classifying pickups")
-    return target.write("dispensing_counts", _monthly(stored, n_nids="count(DISTINCT nid)"))
+    counts = _monthly(stored, F.count_distinct("nid").alias("n_nids"))
+    return target.write("dispensing_counts", counts)
 
 
 def qc_dispensing_reconciliation(
     spark: SparkSession, source: str, *, first_date: date = EVALUATION_START
 ) -> DataFrame:
-    """Reconcile each district's stored pickup rows with the dispensing report."""
-    dispensings = district_dispensings(Snapshot(spark, source), first_date)
-    return summarize(
-        _monthly(classified(dispensings), n_rows="sum(stored_rows)"),
-        _DISTRICT,
-        raw_rows="sum(n_rows)",
-        reported_pickups="sum(n_pickups)",
-        reported_dates="sum(n_dates)",
-        merged_rows="sum(n_rows) - sum(n_pickups)",
-        date_share="sum(n_dates) / sum(n_pickups)",
+    """Reconcile each district's stored pickup rows with the dispensing report.
+
+    ``date_share`` is what would be left of the count if distinct dates were taken for pickups.
+    """
+    dispensings = classified(district_dispensings(Snapshot(spark, source), first_date))
+    report = _monthly(dispensings, F.sum("stored_rows").alias("n_rows"))
+    rows, pickups, dates = F.sum("n_rows"), F.sum("n_pickups"), F.sum("n_dates")
+    return report.groupBy(*_DISTRICT).agg(
+        rows.alias("raw_rows"),
+        pickups.alias("reported_pickups"),
+        dates.alias("reported_dates"),
+        (rows - pickups).alias("merged_rows"),
+        (dates / pickups).alias("date_share"),
     )
 
 
@@ -71,41 +75,46 @@ def approx_patients_served(
 
     One HyperLogLog sketch per site and year is stored. Wider groups are unions of those.
     """
-    pickups = Snapshot(spark, source).pickups.selectExpr("*", "year(datatarv) AS pickup_year")
-    sketches = summarize(
-        pickups, _BREAKDOWNS["site_year"], sketch=f"hll_sketch_agg(xxhash64(nid), {SKETCH_BITS})"
+    pickups = Snapshot(spark, source).pickups
+    sketches = pickups.groupBy("accessfilepath", F.year("datatarv").alias("pickup_year")).agg(
+        # Hashed first, because a sketch skips empty text.
+        F.hll_sketch_agg(F.xxhash64("nid"), SKETCH_BITS).alias("sketch")
     )
     return estimate_served(Output(spark, output).write("patients_served_sketches", sketches))
 
 
 def estimate_served(sketches: DataFrame) -> DataFrame:
     """Estimates at all four levels from site-year sketches, of one run or of several."""
-    return summarize_levels(
-        sketches, "breakdown", _BREAKDOWNS, approx_nids="hll_sketch_estimate(hll_union_agg(sketch))"
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_nids")
+    return aggregate_levels(sketches, "breakdown", _BREAKDOWNS, estimate)
 
 
 def district_dispensings(snapshot: Snapshot, first_date: date) -> DataFrame:
     """One row per district and dispensing: a card's pickups of one day and length of supply."""
-    pickups = PICKUPS.dated(snapshot.raw(PICKUPS)).where(f"datatarv >= {sql_day(first_date)}")
-    dispensings = summarize(pickups, [*PATIENT_KEY, "datatarv", "dias"], stored_rows="count(*)")
-    districts = snapshot.facilities("accessfilepath", *_DISTRICT).where("provincia IS NOT NULL")
-    return dispensings.join(districts.distinct(), "accessfilepath")
+    districts = snapshot.facilities("accessfilepath", *_DISTRICT).where(F.isnotnull("provincia"))
+    return (
+        snapshot.dated(PICKUPS)
+        .where(F.col("datatarv") >= first_date)
+        .groupBy(*PATIENT_KEY, "datatarv", "dias")
+        .agg(F.count("*").alias("stored_rows"))
+        .join(districts.distinct(), "accessfilepath")
+    )
 
 
 def classified(dispensings: DataFrame) -> DataFrame:
     """Add each dispensing's year, month and length of supply."""
-    return dispensings.selectExpr(
-        "*", "year(datatarv) AS pickup_year", "month(datatarv) AS pickup_month"
-    ).withColumn("pickup_type", pickup_type("dias"))
-
-
-def _monthly(dispensings: DataFrame, **more: str) -> DataFrame:
-    return summarize(
-        dispensings,
-        [*_DISTRICT, "pickup_year", "pickup_month", "pickup_type"],
-        n_pickups="count(*)",
-        # A month's days fit in one integer, which saves a second distinct aggregation.
-        n_dates="bigint(bit_count(bit_or(shiftleft(1L, day(datatarv)))))",
-        **more,
+    return dispensings.withColumns(
+        {
+            "pickup_year": F.year("datatarv"),
+            "pickup_month": F.month("datatarv"),
+            "pickup_type": pickup_type("dias"),
+        }
+    )
+
+
+def _monthly(dispensings: DataFrame, *more: Column) -> DataFrame:
+    # A month's days fit in the bits of one integer, which saves a second distinct aggregation.
+    days = F.bit_or(single_bit(F.dayofmonth("datatarv")))
+    return dispensings.groupBy(*_DISTRICT, "pickup_year", "pickup_month", "pickup_type").agg(
+        F.count("*").alias("n_pickups"), F.bit_count(days).cast("long").alias("n_dates"), *more
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.columns import named, recode
 from caretrail.functions.dates import (
     calendar_months,
     calendar_years,
+    days_between,
     fiscal_quarter,
     fiscal_year,
-    sql_day,
 )
-from caretrail.functions.labels import ABSENCE_REASONS, recode
+from caretrail.functions.labels import ABSENCE_REASONS
 from caretrail.operators.joins import lookup
 from caretrail.periods import EVALUATION_START
 from caretrail.sinks.output import Output
@@ -24,9 +26,9 @@ from caretrail.sources.tables import FACILITY, PATIENT_KEY, TRACINGS
 def treatment_starts(spark: SparkSession, source: str, *, first_year: int = 2015) -> DataFrame:
     """List the patients of known facilities who started treatment in or after a year."""
     snapshot = Snapshot(spark, source)
-    starters = snapshot.patients.where(f"year(datainiciotarv) >= {first_year:d}")
-    return snapshot.with_facility(starters, "inner").selectExpr(
-        "accessfilepath", "nid", "provincia", "year(datainiciotarv) AS start_year"
+    starters = snapshot.patients.where(F.year("datainiciotarv") >= first_year)
+    return snapshot.with_facility(starters, "inner").select(
+        "accessfilepath", "nid", "provincia", F.year("datainiciotarv").alias("start_year")
     )
 
 
@@ -40,11 +42,11 @@ def diagnosis_to_treatment(
     """Store, per province, how many days patients waited from diagnosis to treatment."""
     snapshot = Snapshot(spark, source)
     diagnosed = snapshot.with_facility(snapshot.patients).where(
-        f"datadiagnostico >= {sql_day(first_date)} AND provincia IS NOT NULL"
+        (F.col("datadiagnostico") >= first_date) & F.isnotnull("provincia")
     )
-    waits = diagnosed.selectExpr(
+    waits = diagnosed.select(
         "accessfilepath", "nid", *FACILITY, "sexo", "idade", "datanasc", "datadiagnostico",
-        "datainiciotarv", "datediff(datainiciotarv, datadiagnostico) AS days_to_start",
+        "datainiciotarv", days_between("datadiagnostico", "datainiciotarv").alias("days_to_start"),
     )
     return Output(spark, output).write_extracts("diagnosis_to_treatment", waits, "provincia")
 
@@ -59,17 +61,16 @@ def lost_patient_reasons(
 ) -> DataFrame:
     """Store traced absences with their reason in English, quarter, age and time on treatment."""
     snapshot, missed = Snapshot(spark, source), "datacomecoufaltar"
-    absences = TRACINGS.events(snapshot.raw(TRACINGS)).where(
-        fiscal_year(missed).between(first_fiscal_year, last_fiscal_year)
-    )
-    derived = {
-        "fiscal_quarter": fiscal_quarter(missed),
-        "age": calendar_years("datanasc", missed),
-        "months_on_art": calendar_months("datainiciotarv", missed),
-        "reason": recode("codmotivoabandono", ABSENCE_REASONS),
-    }
+    in_period = fiscal_year(missed).between(first_fiscal_year, last_fiscal_year)
+    absences = snapshot.events(TRACINGS).where(in_period)
     traced = snapshot.with_facility(lookup(absences, snapshot.patients, PATIENT_KEY, "inner"))
-    reasons = traced.withColumns(derived).selectExpr(
+    derived = named(
+        fiscal_quarter=fiscal_quarter(missed),
+        age=calendar_years("datanasc", missed),
+        months_on_art=calendar_months("datainiciotarv", missed),
+        reason=recode("codmotivoabandono", ABSENCE_REASONS),
+    )
+    reasons = traced.select(
         "accessfilepath", "nid", *FACILITY, "sexo", missed, *derived, "codreferencia"
     )
     return Output(spark, output).write("lost_patient_reasons", reasons)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import over
+from caretrail.functions.columns import is_true
 from caretrail.periods import EVALUATION_START, REPORT_DATE
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
@@ -36,35 +35,46 @@ def support_group_trend(
 ) -> DataFrame:
     """Count the support groups founded, ended and running per province and calendar month."""
     lives = _group_lives(founded_groups(Snapshot(spark, source), first_date))
+    first, last = (F.lit(day.replace(day=1)) for day in (first_date, last_date))
+    months = F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
+    month, founded_in, ended_in = map(F.col, ["month_start", "founded_in", "ended_in"])
+
+    def groups_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     # Groups that began and ended in the same months are counted before months are spelt out.
-    cohorts = summarize(lives, ["provincia", "first_month", "last_month"], n="count(*)")
-    first, last = (sql_day(day.replace(day=1)) for day in (first_date, last_date))
-    months = f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS month_start"
-    return summarize(
-        cohorts.selectExpr("*", months),
-        ["provincia", "month_start"],
-        founded="sum(IF(first_month = month_start, n, 0))",
-        ended="sum(IF(last_month = month_start, n, 0))",
-        n_running="sum(IF(first_month > month_start OR last_month <= month_start, 0, n))",
+    return (
+        lives.groupBy("provincia", founded_in, ended_in)
+        .count()
+        .withColumn("month_start", F.explode(months))
+        .groupBy("provincia", month)
+        .agg(
+            groups_with(founded_in == month).alias("founded"),
+            groups_with(ended_in == month).alias("ended"),
+            groups_with((founded_in <= month) & ~is_true(ended_in <= month)).alias("n_running"),
+        )
     )
 
 
 def founded_groups(snapshot: Snapshot, first_date: date) -> DataFrame:
     """The stored rows of groups founded since the date at a facility of a known province."""
-    groups = snapshot.with_facility(GROUPS.dated(snapshot.raw(GROUPS)))
-    founded = groups.where(f"datainicio >= {sql_day(first_date)} AND provincia IS NOT NULL")
-    return founded.selectExpr(
+    groups = snapshot.with_facility(snapshot.dated(GROUPS))
+    founded = groups.where((F.col("datainicio") >= first_date) & F.isnotnull("provincia"))
+    return founded.select(
         "accessfilepath", "numgaac", *FACILITY, "datainicio", "datadesintegracao", "afinidade"
     )
 
 
 def _group_lives(rows: DataFrame) -> DataFrame:
     """A group lasts from its earliest start to its earliest end on or after that."""
-    group = [*GROUP_KEY, "provincia"]
-    by_end = summarize(rows, [*group, "datadesintegracao"], founded="min(datainicio)")
-    return summarize(
-        by_end.selectExpr("*", f"min(founded) {over(group)} AS start"),
-        group,
-        first_month="trunc(min(start), 'month')",
-        last_month="trunc(min(IF(datadesintegracao >= start, datadesintegracao, NULL)), 'month')",
+    group, end = [*GROUP_KEY, "provincia"], F.col("datadesintegracao")
+    return (
+        rows.groupBy(*group, end)
+        .agg(F.min("datainicio").alias("start"))
+        .withColumn("start", F.min("start").over(Window.partitionBy(*group)))
+        .groupBy(*group)
+        .agg(
+            F.trunc(F.min("start"), "month").alias("founded_in"),
+            F.trunc(F.min(F.when(end >= F.col("start"), end)), "month").alias("ended_in"),
+        )
     )

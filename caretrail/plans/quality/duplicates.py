@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
+from caretrail.codes import ExitCode
+from caretrail.functions.columns import named
 from caretrail.operators.joins import lookup
 from caretrail.plans.retention.full_history import full_history_cohort
 from caretrail.sinks.output import Output
@@ -12,7 +14,10 @@ from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PATIENTS
 
-_PERSON = ["nid", "datanasc", "sexo"]
+_TRAITS = ["datanasc", "sexo"]
+
+# The column that each check of a card's identity inspects.
+_CONFLICTS = {"birth_date": "datanasc", "sex": "sexo", "age": "idade"}
 
 
 def qc_duplicate_nids(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -23,17 +28,21 @@ def qc_duplicate_nids(spark: SparkSession, source: str, output: str | None = Non
     """
     table = materialize(full_history_cohort(Snapshot(spark, source)))
     content = [name for name in table.columns if name != "accessfilepath"]
-    versions = summarize(table, content, accessfilepath="min(accessfilepath)")
+    versions = table.groupBy(*content).agg(F.min("accessfilepath").alias("accessfilepath"))
     kept = Output(spark, output).write("retention_deduplicated", versions.select(*table.columns))
 
-    shared = summarize(table, ["nid"], n_records="count(*)").where("n_records > 1")
-    counts = shared.join(summarize(kept, ["nid"], n_versions="count(*)"), "nid")
+    shared_cards = (
+        table.groupBy("nid")
+        .agg(F.count("*").alias("n_records"))
+        .where(F.col("n_records") > 1)
+        .join(kept.groupBy("nid").agg(F.count("*").alias("n_versions")), "nid")
+    )
     return (
-        lookup(table, counts, ["nid"], "inner")
-        .join(kept.selectExpr(*PATIENT_KEY, "true AS is_kept"), PATIENT_KEY, "left")
-        .selectExpr(
+        lookup(table, shared_cards, ["nid"], "inner")
+        .join(kept.select(*PATIENT_KEY, F.lit(True).alias("is_kept")), PATIENT_KEY, "left")
+        .select(
             "accessfilepath", "nid", "hdd", "designacao", "outcome", "n_records", "n_versions",
-            "is_kept IS NULL AS redundant",
+            F.isnull("is_kept").alias("redundant"),
         )
     )
 
@@ -41,40 +50,49 @@ def qc_duplicate_nids(spark: SparkSession, source: str, output: str | None = Non
 def qc_transfers(spark: SparkSession, source: str) -> DataFrame:
     """Find people registered at several facilities, and how many of their moves were coded."""
     snapshot = Snapshot(spark, source)
-    people = summarize(
-        snapshot.with_facility(snapshot.patients),
-        _PERSON,
-        n_facilities="count(DISTINCT designacao)",
-        n_records="count(*)",
-        n_coded_transfers="count_if(codestado = 'TRANSFERIDO PARA')",
+    return (
+        snapshot.with_facility(snapshot.patients)
+        .groupBy("nid", *_TRAITS)
+        .agg(
+            F.count_distinct("designacao").alias("n_facilities"),
+            F.count("*").alias("n_records"),
+            F.count_if(F.col("codestado") == ExitCode.TRANSFERRED).alias("n_coded_transfers"),
+        )
+        .where(F.col("n_facilities") > 1)
     )
-    return people.where("n_facilities > 1")
 
 
 def qc_identity_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find card numbers whose records disagree on birth date, sex or age at enrolment."""
-    # Each check blanks the column that it inspects and groups by the others.
-    checks = Snapshot(spark, source).typed(PATIENTS).selectExpr(
-        "nid",
-        """stack(3,
-            'birth_date', NULL, sexo, string(datanasc),
-            'sex', datanasc, NULL, sexo,
-            'age', datanasc, sexo, string(idade)
-        ) AS (conflict, datanasc, sexo, value)""",
+    checks = F.array(*(_check(conflict, column) for conflict, column in _CONFLICTS.items()))
+    return (
+        Snapshot(spark, source)
+        .rows(PATIENTS)
+        .select("nid", F.inline(checks))
+        .groupBy("conflict", "nid", *_TRAITS)
+        .agg(F.count_distinct("value").alias("n_values"))
+        .where(F.col("n_values") > 1)
     )
-    counts = summarize(checks, ["conflict", *_PERSON], n_values="count(DISTINCT value)")
-    return counts.where("n_values > 1")
 
 
 def qc_same_person_many_nids(spark: SparkSession, source: str) -> DataFrame:
     """Find cards that agree in facility, start, birth, sex and last pickup: likely one person."""
     snapshot = Snapshot(spark, source)
-    last_pickups = summarize(snapshot.pickups, PATIENT_KEY, max_pickup="max(datatarv)")
-    lookalikes = summarize(
-        snapshot.with_facility(snapshot.patients.join(last_pickups, PATIENT_KEY, "left")),
-        ["designacao", "datainiciotarv", "datanasc", "sexo", "max_pickup"],
-        n_nids="count(DISTINCT nid)",
-        first_nid="min(nid)",
-        last_nid="max(nid)",
+    last_pickups = snapshot.pickups.groupBy(*PATIENT_KEY).agg(F.max("datatarv").alias("max_pickup"))
+    return (
+        snapshot.with_facility(snapshot.patients.join(last_pickups, PATIENT_KEY, "left"))
+        .groupBy("designacao", "datainiciotarv", *_TRAITS, "max_pickup")
+        .agg(
+            F.count_distinct("nid").alias("n_nids"),
+            F.min("nid").alias("first_nid"),
+            F.max("nid").alias("last_nid"),
+        )
+        .where(F.col("n_nids") > 1)
     )
-    return lookalikes.where("n_nids > 1")
+
+
+def _check(conflict: str, inspected: str) -> Column:
+    """A record as one check sees it: the inspected ``value``, and the other traits to group by."""
+    traits = {name: F.lit(None) if name == inspected else name for name in _TRAITS}
+    value = F.col(inspected).cast("string")
+    return F.struct(*named(conflict=F.lit(conflict), **traits, value=value))

@@ -1,45 +1,27 @@
-"""Checks per site file, facility and supporting organisation."""
+"""Checks per facility and per supporting organisation."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.joins import append
 from caretrail.plans.retention.full_history import full_history_cohort
 from caretrail.sinks.output import EXTRACT_FOLDER, Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import (
-    CONSULTS,
-    FACILITY,
-    FACILITY_KEY,
-    LAB_RESULTS,
-    PATIENTS,
-    PICKUPS,
-    PLACE_NAMES,
-    Table,
-)
+from caretrail.sources.tables import FACILITY, FACILITY_KEY, PLACE_NAMES
 
 # A facility id begins with this many letters that name its supporting organisation.
 PARTNER_LETTERS = 3
 
-# Sites' software stores this day for "no date".
-PLACEHOLDER_DATE = date(1900, 1, 1)
-
 _PARTNER_EXTRACTS = "retention_by_partner"
 
 
 def qc_partner_extracts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one retention extract per supporting organisation, and count each one's outcomes."""
-    rows = full_history_cohort(Snapshot(spark, source)).selectExpr(
-        "*", f"upper(left(hdd, {PARTNER_LETTERS})) AS partner"
-    )
+    partner = F.upper(F.substring("hdd", 1, PARTNER_LETTERS))
+    rows = full_history_cohort(Snapshot(spark, source)).withColumn("partner", partner)
     stored = Output(spark, output).write_extracts(_PARTNER_EXTRACTS, rows, "partner")
-    return summarize(stored, ["partner", "outcome"], n_patients="count(*)")
+    return stored.groupBy("partner", "outcome").agg(F.count("*").alias("n_patients"))
 
 
 def fetch_partner_rows(spark: SparkSession, output: str, prefix: str) -> DataFrame:
@@ -48,33 +30,33 @@ def fetch_partner_rows(spark: SparkSession, output: str, prefix: str) -> DataFra
     Only the folders of partners that can match are read.
     """
     wanted = prefix.upper()
-    extracts = spark.read.parquet(Output(spark, output).path(_PARTNER_EXTRACTS))
-    in_folder = F.col(EXTRACT_FOLDER).cast("string").startswith(wanted[:PARTNER_LETTERS])
+    extracts = Output(spark, output).read_extracts(_PARTNER_EXTRACTS)
+    in_folder = F.col(EXTRACT_FOLDER).startswith(wanted[:PARTNER_LETTERS])
     return extracts.where(in_folder & F.upper("hdd").startswith(wanted)).drop(EXTRACT_FOLDER)
 
 
 def qc_facility_keys(spark: SparkSession, source: str) -> DataFrame:
     """Show where looking up facilities by id alone would multiply patients or misplace them."""
     snapshot = Snapshot(spark, source)
-    by_id = summarize(
-        snapshot.facilities(*FACILITY),
-        ["hdd"],
-        matches="count(*)",
-        descriptions=f"count(DISTINCT struct({', '.join(PLACE_NAMES)}))",
+    listed = snapshot.facilities(*FACILITY_KEY).withColumn("listed", F.lit(True))
+    by_id = (
+        snapshot.facilities(*FACILITY)
+        .groupBy("hdd")
+        .agg(
+            F.count("*").alias("n_id_matches"),
+            F.count_distinct(F.struct(*PLACE_NAMES)).alias("n_descriptions"),
+        )
     )
-    listed = snapshot.facilities(*FACILITY_KEY).withColumn("found", F.lit(True))
+    surplus_descriptions = F.greatest(F.col("n_descriptions") - 1, F.lit(0))
     return (
-        summarize(snapshot.patients, FACILITY_KEY, n_patients="count(*)")
+        snapshot.patients.groupBy(*FACILITY_KEY)
+        .agg(F.count("*").alias("n_patients"))
         .join(listed, FACILITY_KEY, "left")
         .join(by_id, "hdd", "left")
-        .selectExpr(
-            "accessfilepath",
-            "hdd",
-            "n_patients",
-            "found IS TRUE AS listed",
-            "coalesce(matches, 0) AS n_id_matches",
-            "coalesce(descriptions, 0) AS n_descriptions",
-            "n_patients * greatest(descriptions - 1, 0) AS extra_rows",
+        .fillna({"listed": False, "n_id_matches": 0, "n_descriptions": 0})
+        .select(
+            "accessfilepath", "hdd", "n_patients", "listed", "n_id_matches", "n_descriptions",
+            (F.col("n_patients") * surplus_descriptions).alias("extra_rows"),
         )
     )
 
@@ -87,36 +69,4 @@ def qc_unlisted_facilities(spark: SparkSession, source: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, source)
     unlisted = snapshot.patients.join(snapshot.facilities(*FACILITY_KEY), FACILITY_KEY, "left_anti")
-    return snapshot.with_facility_by_id(unlisted).selectExpr("accessfilepath", "nid", *FACILITY)
-
-
-def date_field_audit(
-    spark: SparkSession, source: str, *, last_plausible: date = date(2020, 12, 31)
-) -> DataFrame:
-    """Count missing, unreadable and implausible values of each main date column per site file."""
-    snapshot = Snapshot(spark, source)
-    return append(
-        _audit_dates(snapshot, table, last_plausible)
-        for table in (PATIENTS, PICKUPS, CONSULTS, LAB_RESULTS)
-    )
-
-
-def _audit_dates(snapshot: Snapshot, table: Table, last_plausible: date) -> DataFrame:
-    """Audit all date columns of a table in one scan."""
-    placeholder, limit = sql_day(PLACEHOLDER_DATE), sql_day(last_plausible)
-    audits = ", ".join(
-        f"""struct(
-            '{table.name}' AS table_name,
-            '{name}' AS column_name,
-            accessfilepath,
-            count_if(coalesce(trim(stored.{name}), '') = '') AS n_missing,
-            count_if({name} IS NULL AND trim(stored.{name}) != '') AS n_unreadable,
-            count({name}) AS n_readable,
-            count_if({name} = {placeholder} OR {name} > {limit}) AS n_implausible,
-            min({name}) AS earliest,
-            max({name}) AS latest)"""
-        for name, kind in table.kinds.items()
-        if kind == "date"
-    )
-    rows = table.typed_beside_stored(snapshot.raw(table))
-    return summarize(rows, ["accessfilepath"], audits=f"array({audits})").selectExpr("inline(audits)")
+    return snapshot.with_facility_by_id(unlisted).select("accessfilepath", "nid", *FACILITY)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months
-from caretrail.operators.aggregates import summarize
+from caretrail.codes import LabTest
+from caretrail.functions.columns import named
 from caretrail.operators.joins import lookup
 from caretrail.operators.visits import visit_log, visits_by_deadline
+from caretrail.periods import add_months
 from caretrail.plans.retention import rules
-from caretrail.plans.retention.cohorts import months_after_start
+from caretrail.plans.retention.cohorts import horizon_months, months_after_start
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, LAB_RESULTS, PATIENT_KEY
+from caretrail.sources.tables import FACILITY, LAB_RESULTS, PATIENT_KEY, RESULT_ORDER
 
 HORIZONS = (6, 12, 18)
 BULLETIN_YEAR = 2017
@@ -47,41 +50,45 @@ def bulletin_retention_labs(
 
 def bulletin_cohort(snapshot: Snapshot, cohort_year: int) -> DataFrame:
     """One row per horizon and patient of the year who had drugs within their first six months."""
-    starters = snapshot.patients.where(f"year(datainiciotarv) = {cohort_year:d}")
-    log = visit_log(snapshot.pickups, snapshot.consults)
+    starters = snapshot.patients.where(F.year("datainiciotarv") == cohort_year)
+    last_deadline = add_months(date(cohort_year, 12, 31), max(HORIZONS))
+    log = visit_log(snapshot.pickups, snapshot.consults).where(F.col("visit_date") <= last_deadline)
+
     # Beyond six months, the pickup that counts is the one whose supply lasts longest.
+    by_supply = F.col("horizon_months") > 6
+    stand_ins = {"last_pickup": "furthest_pickup", "next_pickup": "furthest_next_pickup"}
     counted_pickup = {
-        "last_pickup": F.expr("IF(horizon_months > 6, furthest_pickup, last_pickup)"),
-        "next_pickup": F.expr("IF(horizon_months > 6, furthest_next_pickup, next_pickup)"),
+        name: F.when(by_supply, F.col(stand_in)).otherwise(F.col(name))
+        for name, stand_in in stand_ins.items()
     }
     visits = (
         visits_by_deadline(starters, log, months_after_start(HORIZONS))
-        .where("first_pickup <= add_months(datainiciotarv, 6)")
-        .withColumn("horizon_months", calendar_months("datainiciotarv", "outcome_date"))
+        .where(F.col("first_pickup") <= F.add_months("datainiciotarv", 6))
+        .select("*", horizon_months())
         .withColumns(counted_pickup)
     )
-    judged = rules.with_retention(snapshot.with_facility(visits), rules.SEEN_OR_EXPECTED)
-    return judged.selectExpr(*_COLUMNS)
+    judged = rules.with_retention(snapshot.with_facility(visits), rules.seen_or_expected())
+    return judged.select(*_COLUMNS)
 
 
 def with_bulletin_labs(cohort: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the last viral load through the outcome date, and the first CD4 row, dated or not."""
-    row_key = [*PATIENT_KEY, "horizon_months"]
-    result = "struct(dataresultado, resultado)"
-    loads = lookup(
-        snapshot.viral_loads, cohort.select(*row_key, "outcome_date"), PATIENT_KEY, "inner"
+    row_key, result = [*PATIENT_KEY, "horizon_months"], F.struct(*RESULT_ORDER)
+    last_load = (
+        lookup(snapshot.viral_loads, cohort.select(*row_key, "outcome_date"), PATIENT_KEY, "inner")
+        .where(F.col("dataresultado") <= F.col("outcome_date"))
+        .groupBy(*row_key)
+        .agg(F.max(result).alias("vl"))
+    )
+    first_cd4 = (
+        snapshot.rows(LAB_RESULTS)
+        .where(F.col("codexame") == LabTest.CD4)
+        .groupBy(*PATIENT_KEY)
+        .agg(F.min(result).alias("cd4"))
     )
-    last_load = summarize(loads.where("dataresultado <= outcome_date"), row_key, vl=f"max({result})")
-    cd4_rows = snapshot.typed(LAB_RESULTS).where("codexame = 'CD4'")
-    first_cd4 = summarize(cd4_rows, PATIENT_KEY, cd4=f"min({result})")
-    return (
-        cohort.join(first_cd4, PATIENT_KEY, "left")
-        .join(last_load, row_key, "left")
-        .selectExpr(
-            "accessfilepath", "nid", "horizon_months", "provincia", "outcome_date", "outcome",
-            "vl.dataresultado AS vl_date",
-            "vl.resultado AS vl_value",
-            "cd4.dataresultado AS cd4_date",
-            "cd4.resultado AS cd4_value",
-        )
+    enriched = cohort.join(first_cd4, PATIENT_KEY, "left").join(last_load, row_key, "left")
+    return enriched.select(
+        "accessfilepath", "nid", "horizon_months", "provincia", "outcome_date", "outcome",
+        *named(vl_date="vl.dataresultado", vl_value="vl.resultado"),
+        *named(cd4_date="cd4.dataresultado", cd4_value="cd4.resultado"),
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, fiscal_year, sql_day
-from caretrail.operators.aggregates import summarize
+from caretrail.codes import Outcome, Status
+from caretrail.functions.dates import calendar_months, fiscal_year
 from caretrail.operators.visits import visit_log, visits_by_deadline
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
 from caretrail.plans.retention import rules
@@ -21,7 +21,7 @@ _EARLY_COLUMNS = [
     "accessfilepath", "nid", *FACILITY, "sexo", "datainiciotarv", "cohort_year", "outcome_date",
     "last_pickup", "last_consult", "status", "outcome",
 ]
-_YEARLY_COLUMNS = [
+_LONG_TERM_COLUMNS = [
     "accessfilepath", "nid", *FACILITY, "sexo", "datanasc", "datainiciotarv", "cohort_year",
     "fiscal_year", "outcome_date", "last_pickup", "next_pickup", "last_consult", "next_consult",
     "status", "outcome",
@@ -62,7 +62,8 @@ def retention_12m(
 ) -> DataFrame:
     """Store the cohort of who is in care a year, or ``months``, after starting treatment.
 
-    Patients who are not retained are reported as transferred out, dead or lost to follow-up.
+    Patients who are not retained are reported as transferred out, dead or lost to follow-up. Those
+    whose year is not over by ``creation_date`` are not evaluated.
     """
     cohort = long_term_cohort(Snapshot(spark, source), [months], creation_date)
     return Output(spark, output).write(f"retention_{months}m", cohort)
@@ -77,53 +78,53 @@ def retention_rates_by_horizon(
 ) -> DataFrame:
     """Report retention by province and fiscal start year, at several horizons in one pass."""
     cohort = long_term_cohort(Snapshot(spark, source), horizons, creation_date)
-    counts = summarize(
-        cohort.withColumn("horizon_months", calendar_months("datainiciotarv", "outcome_date")),
-        ["horizon_months", "provincia", "fiscal_year"],
-        n_patients="count(*)",
-        n_retained="count_if(outcome = 'Retained')",
-        n_lost="count_if(outcome = 'LTFU')",
-        n_transferred="count_if(outcome = 'Transferred Out')",
-        n_dead="count_if(outcome = 'Dead')",
-        n_not_evaluated="count_if(outcome = 'Not Evaluated')",
-    )
-    return counts.selectExpr(
-        "*", "try_divide(n_retained, n_patients - n_not_evaluated) AS retention_rate"
+    outcome = F.col("outcome")
+    counts = cohort.groupBy(horizon_months(), "provincia", "fiscal_year").agg(
+        F.count("*").alias("n_patients"),
+        F.count_if(outcome == Status.RETAINED).alias("n_retained"),
+        F.count_if(outcome == Outcome.LOST).alias("n_lost"),
+        F.count_if(outcome == Outcome.TRANSFERRED).alias("n_transferred"),
+        F.count_if(outcome == Outcome.DEAD).alias("n_dead"),
+        F.count_if(outcome == Status.NOT_EVALUATED).alias("n_not_evaluated"),
     )
+    n_evaluated = F.col("n_patients") - F.col("n_not_evaluated")
+    return counts.withColumn("retention_rate", F.try_divide("n_retained", n_evaluated))
 
 
 def one_month_cohort(snapshot: Snapshot, creation_date: date) -> DataFrame:
     """One row per cohort patient, judged on day 33. The starting visit alone does not retain."""
-    judged = _judge(snapshot, ["date_add(datainiciotarv, 33)"], rules.CAME_BACK, creation_date)
-    return judged.selectExpr(*_EARLY_COLUMNS)
+    cohort = _treated_by(snapshot, [F.date_add("datainiciotarv", 33)])
+    return rules.with_retention(cohort, rules.came_back(), creation_date).select(*_EARLY_COLUMNS)
 
 
 def three_month_cohort(snapshot: Snapshot, creation_date: date) -> DataFrame:
     """One row per cohort patient, judged on day 120."""
-    deadline = "date_add(datainiciotarv, 120)"
-    judged = _judge(snapshot, [deadline], rules.SEEN_IN_LAST_TWO_MONTHS, creation_date)
-    return judged.selectExpr(*_EARLY_COLUMNS)
+    cohort = _treated_by(snapshot, [F.date_add("datainiciotarv", 120)])
+    judged = rules.with_retention(cohort, rules.seen_in_last_two_months(), creation_date)
+    return judged.select(*_EARLY_COLUMNS)
 
 
 def long_term_cohort(snapshot: Snapshot, horizons: Sequence[int], creation_date: date) -> DataFrame:
     """One row per cohort patient and horizon, judged that many months after their start."""
-    judged = _judge(snapshot, months_after_start(horizons), rules.SEEN_OR_DUE_LATELY, creation_date)
-    with_year = judged.withColumn("fiscal_year", fiscal_year("datainiciotarv"))
-    return with_year.selectExpr(*_YEARLY_COLUMNS)
+    cohort = _treated_by(snapshot, months_after_start(horizons))
+    judged = rules.with_retention(cohort, rules.seen_or_due_lately(), creation_date)
+    return judged.select(*_LONG_TERM_COLUMNS)
 
 
-def months_after_start(horizons: Sequence[int]) -> list[str]:
-    """Outcome dates, as SQL, for horizons in months."""
-    return [f"add_months(datainiciotarv, {months:d})" for months in sorted(set(horizons))]
+def months_after_start(horizons: Sequence[int]) -> list[Column]:
+    """A patient's outcome dates for horizons in months."""
+    return [F.add_months("datainiciotarv", months) for months in sorted(set(horizons))]
 
 
-def _judge(
-    snapshot: Snapshot, deadlines: Sequence[str], evidence: str, creation_date: date
-) -> DataFrame:
-    """Judge the patients who picked up drugs between their start and the deadline."""
-    starters = snapshot.patients.where(f"datainiciotarv >= {sql_day(FIRST_COHORT_DAY)}")
+def horizon_months() -> Column:
+    """The horizon that a row's outcome date stands for."""
+    return calendar_months("datainiciotarv", "outcome_date").alias("horizon_months")
+
+
+def _treated_by(snapshot: Snapshot, deadlines: Sequence[Column]) -> DataFrame:
+    """Per deadline, the cohort patients who picked up drugs between their start and that day."""
+    start = F.col("datainiciotarv")
+    starters = snapshot.patients.where(start >= FIRST_COHORT_DAY)
     visits = visits_by_deadline(starters, visit_log(snapshot.pickups, snapshot.consults), deadlines)
-    treated = snapshot.with_facility(visits.where("last_pickup >= datainiciotarv"))
-    return rules.with_retention(treated, evidence, creation_date).withColumn(
-        "cohort_year", F.year("datainiciotarv")
-    )
+    treated = snapshot.with_facility(visits.where(F.col("last_pickup") >= start))
+    return treated.withColumns({"cohort_year": F.year(start), "fiscal_year": fiscal_year(start)})

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
+from caretrail.codes import ExitCode, Outcome, Status
+from caretrail.functions.columns import named
 from caretrail.operators.joins import append, lookup
 from caretrail.plans.retention import rules
 from caretrail.sinks.output import Output
@@ -19,13 +21,18 @@ from caretrail.sources.tables import (
     PICKUPS,
 )
 
-# Unlike in the standard cohorts, an exit code that explains nothing leaves the outcome open.
-_OUTCOME = f"""
-    CASE
-        WHEN status = 'Retained' THEN status
-        WHEN codestado IS NULL OR codestado = 'ABANDONO' THEN 'LTFU'
-        ELSE {rules.RECORDED_EXIT}
-    END"""
+# Each patient's latest dates, with the visit column that each is taken from.
+LATEST_DATES = {
+    "max_pickup": "datatarv",
+    "max_next_pickup": "dataproxima",
+    "max_consult": "dataseguimento",
+    "max_next_consult": "dataproximaconsulta",
+}
+
+_COLUMNS = [
+    "accessfilepath", "nid", *FACILITY, "sexo", "datanasc", "idade", "datainiciotarv",
+    "datasaidatarv", "codestado", "outcome_date", *LATEST_DATES, "group_start", "status", "outcome",
+]
 
 
 def retention_full_history(
@@ -42,39 +49,39 @@ def retention_full_history(
 
 def full_history_cohort(snapshot: Snapshot) -> DataFrame:
     """One row per patient, with their latest dates, support group start and outcome."""
+    evidence = named(
+        outcome_date=F.add_months("datainiciotarv", 12),
+        last_pickup="max_pickup",
+        next_pickup="max_next_pickup",
+        last_consult="max_consult",
+    )
     patients = (
         snapshot.patients.join(latest_dates(snapshot), PATIENT_KEY, "left")
         .join(_group_starts(snapshot), PATIENT_KEY, "left")
-        .selectExpr(
-            "*",
-            "add_months(datainiciotarv, 12) AS outcome_date",
-            "max_pickup AS last_pickup",
-            "max_next_pickup AS next_pickup",
-            "max_consult AS last_consult",
-        )
-    )
-    judged = rules.with_retention(snapshot.with_facility(patients), rules.SEEN_OR_DUE_LATELY)
-    return judged.selectExpr(
-        "accessfilepath", "nid", *FACILITY, "sexo", "datanasc", "idade", "datainiciotarv",
-        "datasaidatarv", "codestado", "outcome_date", "max_pickup", "max_next_pickup",
-        "max_consult", "max_next_consult", "group_start", "status", f"{_OUTCOME} AS outcome",
+        .select("*", *evidence)
     )
+    judged = rules.with_retention(snapshot.with_facility(patients), rules.seen_or_due_lately())
+    return judged.withColumn("outcome", _outcome()).select(*_COLUMNS)
 
 
 def latest_dates(snapshot: Snapshot) -> DataFrame:
     """Per patient key, the greatest of each visit date column, each taken by itself."""
-    visits = append([snapshot.typed(PICKUPS), snapshot.typed(CONSULTS)])
-    return summarize(
-        visits,
-        PATIENT_KEY,
-        max_pickup="max(datatarv)",
-        max_next_pickup="max(dataproxima)",
-        max_consult="max(dataseguimento)",
-        max_next_consult="max(dataproximaconsulta)",
+    visits = append([snapshot.rows(PICKUPS), snapshot.rows(CONSULTS)])
+    maxima = (F.max(column).alias(name) for name, column in LATEST_DATES.items())
+    return visits.groupBy(*PATIENT_KEY).agg(*maxima)
+
+
+def _outcome() -> Column:
+    """Unlike in the standard cohorts, an exit code that explains nothing leaves this null."""
+    abandoned = F.isnull("codestado") | (F.col("codestado") == ExitCode.ABANDONED)
+    return (
+        F.when(F.col("status") == Status.RETAINED, Status.RETAINED)
+        .when(abandoned, Outcome.LOST)
+        .otherwise(rules.recorded_exit())
     )
 
 
 def _group_starts(snapshot: Snapshot) -> DataFrame:
-    groups = summarize(snapshot.typed(GROUPS), GROUP_KEY, founded="min(datainicio)")
-    memberships = lookup(snapshot.raw(MEMBERSHIPS), groups, GROUP_KEY, "inner")
-    return summarize(memberships, PATIENT_KEY, group_start="min(founded)")
+    groups = snapshot.rows(GROUPS).groupBy(*GROUP_KEY).agg(F.min("datainicio").alias("founded"))
+    memberships = lookup(snapshot.rows(MEMBERSHIPS), groups, GROUP_KEY, "inner")
+    return memberships.groupBy(*PATIENT_KEY).agg(F.min("founded").alias("group_start"))

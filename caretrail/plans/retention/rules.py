@@ -1,44 +1,73 @@
-"""What "retained" means, as SQL over a patient and their last visits through ``outcome_date``."""
+"""What "retained" means, given a patient and their last visits through ``outcome_date``."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-
-_LAST_VISIT = "greatest(last_pickup, last_consult)"
-
-# An exit does not count if it comes after the outcome date or a later visit contradicts it.
-NOT_EXITED = f"""
-    (datasaidatarv IS NULL OR datasaidatarv > outcome_date OR datasaidatarv < {_LAST_VISIT})"""
-
-RECORDED_EXIT = """
-    CASE WHEN datasaidatarv < outcome_date THEN
-        CASE codestado WHEN 'TRANSFERIDO PARA' THEN 'Transferred Out' WHEN 'OBITOU' THEN 'Dead' END
-    END"""
-
-# The evidence of being in care that each kind of cohort asks for.
-CAME_BACK = f"{_LAST_VISIT} > datainiciotarv"
-SEEN_IN_LAST_TWO_MONTHS = f"datediff(outcome_date, {_LAST_VISIT}) <= 61"
-SEEN_OR_DUE_LATELY = """
-    datediff(outcome_date, last_pickup) BETWEEN 0 AND 89
-    OR datediff(outcome_date, last_consult) BETWEEN 0 AND 89
-    OR datediff(outcome_date, next_pickup) BETWEEN 0 AND 59"""
-SEEN_OR_EXPECTED = f"""
-    greatest({_LAST_VISIT}, next_consult) > add_months(outcome_date, -3)
-    OR next_pickup > add_months(outcome_date, -2)"""
-
-
-def with_retention(visits: DataFrame, evidence: str, creation_date: date = date.max) -> DataFrame:
-    """Add ``status`` and ``outcome``. Outcome dates after ``creation_date`` are not evaluated."""
-    status = f"""
-        CASE
-            WHEN outcome_date > {sql_day(creation_date)} THEN 'Not Evaluated'
-            WHEN {NOT_EXITED} AND ({evidence}) THEN 'Retained'
-            ELSE 'Not Retained'
-        END"""
-    outcome = f"coalesce(nullif(status, 'Not Retained'), {RECORDED_EXIT}, 'LTFU')"
-    return visits.withColumn("status", F.expr(status)).withColumn("outcome", F.expr(outcome))
+from caretrail.codes import ExitCode, Outcome, Status
+from caretrail.functions.columns import recode
+from caretrail.functions.dates import days_between
+
+# The only exits that retention reports tell apart from being lost.
+_EXIT_OUTCOMES = {ExitCode.TRANSFERRED: Outcome.TRANSFERRED, ExitCode.DIED: Outcome.DEAD}
+
+
+def with_retention(
+    visits: DataFrame, evidence: Column, creation_date: date = date.max
+) -> DataFrame:
+    """Add ``status`` and ``outcome``, given the ``evidence`` of being in care that a cohort asks.
+
+    An exit does not count if it comes after the outcome date or a later visit contradicts it.
+    Outcome dates after ``creation_date`` are not evaluated.
+    """
+    exit_date, outcome_date, status = map(F.col, ["datasaidatarv", "outcome_date", "status"])
+    not_exited = exit_date.isNull() | (exit_date > outcome_date) | (exit_date < _last_visit())
+    return visits.withColumn(
+        "status",
+        F.when(outcome_date > creation_date, Status.NOT_EVALUATED)
+        .when(not_exited & evidence, Status.RETAINED)
+        .otherwise(Status.NOT_RETAINED),
+    ).withColumn(
+        "outcome",
+        F.when(status != Status.NOT_RETAINED, status).otherwise(
+            F.coalesce(recorded_exit(), F.lit(Outcome.LOST))
+        ),
+    )
+
+
+def recorded_exit() -> Column:
+    """The outcome of a patient who moved or died before the outcome date, else null."""
+    exited = F.col("datasaidatarv") < F.col("outcome_date")
+    return F.when(exited, recode("codestado", _EXIT_OUTCOMES))
+
+
+def came_back() -> Column:
+    """Evidence at one month: any visit after the day on which treatment started."""
+    return _last_visit() > F.col("datainiciotarv")
+
+
+def seen_in_last_two_months() -> Column:
+    """Evidence at three months: a visit at most 61 days before the outcome date."""
+    return days_between(_last_visit(), "outcome_date") <= 61
+
+
+def seen_or_due_lately() -> Column:
+    """Evidence in the long term: a visit in the last 90 days, or a pickup due in the last 60."""
+    return _within("last_pickup", 90) | _within("last_consult", 90) | _within("next_pickup", 60)
+
+
+def seen_or_expected() -> Column:
+    """Evidence for the bulletin, which also accepts appointments that are still ahead."""
+    seen = F.greatest(_last_visit(), "next_consult") > F.add_months("outcome_date", -3)
+    return seen | (F.col("next_pickup") > F.add_months("outcome_date", -2))
+
+
+def _last_visit() -> Column:
+    return F.greatest("last_pickup", "last_consult")
+
+
+def _within(day: str, days: int) -> Column:
+    return days_between(day, "outcome_date").between(0, days - 1)

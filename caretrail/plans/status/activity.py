@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.columns import single_bit
 from caretrail.functions.dates import whole_months
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import append, lookup
+from caretrail.periods import add_months
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
@@ -21,8 +23,6 @@ PERIODS = 13
 MAX_PERIODS = 64
 
 MEASURES = ("started", "exited", "exit_code", "picked_up", "pickup_due", "consulted")
-_RECORD_DATES = {"started": "datainiciotarv", "exited": "datasaidatarv"}
-_VISIT_DATES = {"picked_up": "datatarv", "pickup_due": "dataproxima", "consulted": "dataseguimento"}
 
 
 def activity_matrices(
@@ -38,15 +38,17 @@ def activity_matrices(
     Returns their cells, one row per card number and period.
     """
     activity = materialize(card_activity(Snapshot(spark, source), start_date, periods))
-    matrices = {
-        f"activity_{measure}": activity.selectExpr(
-            "nid", *(f"{_cell(measure, index)} AS period_{index + 1}" for index in range(periods))
-        )
-        for measure in MEASURES
-    }
-    Output(spark, output).write_all(matrices)
-    return activity.selectExpr("*", f"explode(sequence(1, {periods})) AS period_no").selectExpr(
-        "nid", "period_no", *(f"{_cell(name, 'period_no - 1')} AS {name}" for name in MEASURES)
+
+    def matrix(measure: str) -> DataFrame:
+        cells = (_cell(measure, index).alias(f"period_{index + 1}") for index in range(periods))
+        return activity.select("nid", *cells)
+
+    Output(spark, output).write_all({f"activity_{name}": matrix(name) for name in MEASURES})
+    index = F.col("index")
+    return activity.withColumn("index", F.explode(F.lit(list(range(periods))))).select(
+        "nid",
+        (index + 1).alias("period_no"),
+        *(_cell(measure, index).alias(measure) for measure in MEASURES),
     )
 
 
@@ -60,14 +62,14 @@ def activity_matrix_combined(
 ) -> DataFrame:
     """Store all six activity matrices side by side, one row per facility and card number."""
     snapshot = Snapshot(spark, source)
-    cards = snapshot.raw(PATIENTS).select("hdd", "nid").distinct()
+    cards = snapshot.rows(PATIENTS).select("hdd", "nid").distinct()
     activity = lookup(cards, card_activity(snapshot, start_date, periods), ["nid"], "inner")
     cells = (
-        f"{_cell(measure, index)} AS {measure}_{index + 1}"
+        _cell(measure, index).alias(f"{measure}_{index + 1}")
         for index in range(periods)
         for measure in MEASURES
     )
-    matrix = activity.selectExpr("hdd", "nid", *cells)
+    matrix = activity.select("hdd", "nid", *cells)
     return Output(spark, output).write("activity_matrix_combined", matrix)
 
 
@@ -76,23 +78,38 @@ def card_activity(snapshot: Snapshot, start_date: date, periods: int) -> DataFra
     if not 1 <= periods <= MAX_PERIODS:
         raise ValueError(f"periods must be from 1 to {MAX_PERIODS}, not {periods}")
 
-    def active_periods(rows: DataFrame, dates: dict[str, str], **more: str) -> DataFrame:
-        indexes = {f"{name}_in": whole_months(start_date, day) for name, day in dates.items()}
-        bit_sets = {
-            name: f"bit_or(IF({index} BETWEEN 0 AND {periods - 1}, shiftleft(1L, {index}), 0))"
-            for name, index in zip(dates, indexes)
-        }
-        return summarize(rows.withColumns(indexes), ["nid"], **bit_sets, **more)
-
-    codes = (f"max(codestado) FILTER (WHERE exited_in = {index})" for index in range(periods))
-    records = active_periods(
-        snapshot.typed(PATIENTS), _RECORD_DATES, exit_code=f"array({', '.join(codes)})"
+    def period_of(day: str) -> Column:
+        covered = (F.col(day) >= start_date) & (F.col(day) < add_months(start_date, periods))
+        return F.when(covered, whole_months(start_date, day))
+
+    def periods_with(day: str) -> Column:
+        return F.bit_or(single_bit(period_of(day)))
+
+    exit_period, code = F.col("exit_period"), F.col("codestado")
+    exit_codes = (F.max(F.when(exit_period == index, code)) for index in range(periods))
+    records = (
+        snapshot.rows(PATIENTS)
+        .withColumn("exit_period", period_of("datasaidatarv"))
+        .groupBy("nid")
+        .agg(
+            periods_with("datainiciotarv").alias("started"),
+            periods_with("datasaidatarv").alias("exited"),
+            F.array(*exit_codes).alias("exit_code"),
+        )
+    )
+    visits = (
+        append([snapshot.rows(PICKUPS), snapshot.rows(CONSULTS)])
+        .groupBy("nid")
+        .agg(
+            periods_with("datatarv").alias("picked_up"),
+            periods_with("dataproxima").alias("pickup_due"),
+            periods_with("dataseguimento").alias("consulted"),
+        )
     )
-    visits = append([snapshot.typed(PICKUPS), snapshot.typed(CONSULTS)])
-    return records.join(active_periods(visits, _VISIT_DATES), "nid", "left")
+    return records.join(visits, "nid", "left").fillna(0)
 
 
-def _cell(measure: str, index: int | str) -> str:
+def _cell(measure: str, index: int | Column) -> Column:
     if measure == "exit_code":
-        return f"exit_code[{index}]"
-    return f"int(getbit(coalesce({measure}, 0), {index}))"
+        return F.get(measure, index)
+    return F.getbit(measure, F.lit(index)).cast("int")

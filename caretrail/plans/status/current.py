@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_years, sql_day
-from caretrail.functions.labels import treatment_time_category
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import latest_side_by_side
+from caretrail.functions.columns import is_true, named
 from caretrail.operators.visits import visit_log, visits_as_of
 from caretrail.periods import PREVIOUS_REPORT_DATE, REPORT_DATE, first_of_next_month
-from caretrail.plans.status.rules import RULES, TWENTY_EIGHT_DAY, StatusRule
+from caretrail.plans.status import rules
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import CONSULTS, FACILITY, PATIENT_KEY, PICKUP_ORDER
+from caretrail.sources.tables import FACILITY, PATIENT_KEY
 
 VISIT_DATES = ["last_pickup", "next_pickup", "last_consult", "next_consult"]
 
@@ -33,47 +31,6 @@ def active_status(
     return Output(spark, output).write("active_status", statuses)
 
 
-def status_visit_history(
-    spark: SparkSession, source: str, *, evaluation_date: date = REPORT_DATE
-) -> DataFrame:
-    """List each patient's last two pickups and consultations, the evidence behind their status.
-
-    ``days_complete`` and ``days_scheduled`` run from the evaluation date to the later of the last
-    visits and of the next appointments. They are null without the consultation's date.
-    """
-    snapshot, day = Snapshot(spark, source), sql_day(evaluation_date)
-    history = (
-        snapshot.patients.join(_last_two_pickups(snapshot, day), PATIENT_KEY, "left")
-        .join(_last_two_consults(snapshot, day), PATIENT_KEY, "left")
-        .withColumn(
-            "years",
-            calendar_years("nvl2(first_pickup, least(datainiciotarv, first_pickup), NULL)", day),
-        )
-        .withColumn("art_category", treatment_time_category("years"))
-    )
-
-    def days_to_later(pickup_day: str, consult_day: str) -> str:
-        return f"datediff(IF({pickup_day} > {consult_day}, {pickup_day}, {consult_day}), {day})"
-
-    return history.selectExpr(
-        "accessfilepath",
-        "nid",
-        "pickup.datatarv AS last_pickup",
-        "pickup.dataproxima AS next_pickup",
-        "pickup.dias AS last_supply",
-        "pickup_before.datatarv AS prior_pickup",
-        "pickup_before.dataproxima AS prior_next_pickup",
-        "pickup_before.dias AS prior_supply",
-        "consult.dataseguimento AS last_consult",
-        "consult.dataproximaconsulta AS next_consult",
-        "consult_before.dataseguimento AS prior_consult",
-        "consult_before.dataproximaconsulta AS prior_next_consult",
-        f"{days_to_later('last_pickup', 'last_consult')} AS days_complete",
-        f"{days_to_later('next_pickup', 'next_consult')} AS days_scheduled",
-        "art_category",
-    )
-
-
 def status_restatement(
     spark: SparkSession,
     source: str,
@@ -86,29 +43,27 @@ def status_restatement(
     ``early_source`` is the snapshot that the count was first made from. If that was not kept,
     ``source`` is wound back to what had been keyed in by the end of the evaluation month.
     """
-    latest_snapshot = Snapshot(spark, source)
+    full_snapshot = Snapshot(spark, source)
     if early_source is None:
-        early_snapshot = latest_snapshot.entered_before(first_of_next_month(evaluation_date))
+        early_snapshot = full_snapshot.entered_before(first_of_next_month(evaluation_date))
     else:
         early_snapshot = Snapshot(spark, early_source)
-    early, latest = (
-        current_status(snapshot, evaluation_date).selectExpr(
-            *PATIENT_KEY, f"struct(provincia, status = 'Active' AS active) AS {name}"
+    early, full = (
+        current_status(snapshot, evaluation_date).select(
+            *PATIENT_KEY, F.struct("provincia", "status").alias(name)
         )
-        for name, snapshot in (("early", early_snapshot), ("latest", latest_snapshot))
+        for name, snapshot in (("early", early_snapshot), ("full", full_snapshot))
     )
-    compared = early.join(latest, PATIENT_KEY, "full").selectExpr(
-        "coalesce(latest, early).provincia AS provincia",
-        "early.active IS TRUE AS was_active",
-        "latest.active IS TRUE AS is_active",
-    )
-    return summarize(
-        compared,
-        ["provincia"],
-        active_early="count_if(was_active)",
-        active_full="count_if(is_active)",
-        gained="count_if(is_active AND NOT was_active)",
-        withdrawn="count_if(was_active AND NOT is_active)",
+    then, now = is_true(rules.is_active("early.status")), is_true(rules.is_active("full.status"))
+    return (
+        early.join(full, PATIENT_KEY, "full")
+        .groupBy(F.coalesce("full", "early")["provincia"].alias("provincia"))
+        .agg(
+            F.count_if(then).alias("active_early"),
+            F.count_if(now).alias("active_full"),
+            F.count_if(now & ~then).alias("gained"),
+            F.count_if(then & ~now).alias("withdrawn"),
+        )
     )
 
 
@@ -119,14 +74,19 @@ def status_rule_comparison(
 
     It shows how much of a break in a time series is due to a change of rule.
     """
-    snapshot = Snapshot(spark, source)
-    treated = patient_visits(snapshot, [evaluation_date]).where("last_pickup IS NOT NULL")
-    for name, rule in RULES.items():
-        treated = rule.apply(treated).selectExpr(
-            "* EXCEPT (status, outcome)", f"struct('{name}' AS rule, status, outcome) AS {name}"
-        )
-    verdicts = treated.selectExpr("provincia", f"inline(array({', '.join(RULES)}))")
-    return summarize(verdicts, ["rule", "provincia", "status", "outcome"], n_patients="count(*)")
+    verdicts = {name: rule() for name, rule in rules.RULES.items()}
+    per_rule = [
+        F.struct(*named(rule=F.lit(name), status=verdict.status, outcome=verdict.outcome))
+        for name, verdict in verdicts.items()
+    ]
+    return (
+        patient_visits(Snapshot(spark, source), [evaluation_date])
+        .where(F.isnotnull("last_pickup"))
+        .withColumns(dict(zip(verdicts, per_rule)))
+        .select("provincia", F.inline(F.array(*verdicts)))
+        .groupBy("rule", "provincia", "status", "outcome")
+        .agg(F.count("*").alias("n_patients"))
+    )
 
 
 def patient_visits(snapshot: Snapshot, dates: Sequence[date]) -> DataFrame:
@@ -136,30 +96,15 @@ def patient_visits(snapshot: Snapshot, dates: Sequence[date]) -> DataFrame:
 
 
 def statuses_on(
-    snapshot: Snapshot, dates: Sequence[date], rule: StatusRule = TWENTY_EIGHT_DAY
+    snapshot: Snapshot, dates: Sequence[date], rule: rules.StatusRule = rules.twenty_eight_day_rule
 ) -> DataFrame:
     """:func:`patient_visits` with each row's status and outcome under a rule."""
-    return rule.apply(patient_visits(snapshot, dates))
+    return rules.with_status(patient_visits(snapshot, dates), rule)
 
 
 def current_status(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient, with their status and outcome by the 28-day rule."""
-    return statuses_on(snapshot, [evaluation_date]).selectExpr(
-        "accessfilepath", "nid", *FACILITY, "revised_start", *VISIT_DATES, "status", "outcome"
-    )
-
-
-def _last_two_pickups(snapshot: Snapshot, day: str) -> DataFrame:
-    pickups = snapshot.pickups.where(f"datatarv <= {day}")
-    distinct = pickups.select(*PATIENT_KEY, *PICKUP_ORDER, "dias").distinct()
-    last_two = latest_side_by_side(distinct, PATIENT_KEY, PICKUP_ORDER, ["pickup", "pickup_before"])
-    return last_two.join(summarize(pickups, PATIENT_KEY, first_pickup="min(datatarv)"), PATIENT_KEY)
-
-
-def _last_two_consults(snapshot: Snapshot, day: str) -> DataFrame:
-    order = ["dataseguimento", "dataproximaconsulta"]
-    # Consultations have no id, so only rows that are equal as stored are repeats.
-    consults = CONSULTS.events(snapshot.raw(CONSULTS).distinct()).where(f"dataseguimento <= {day}")
-    return latest_side_by_side(
-        consults.select(*PATIENT_KEY, *order), PATIENT_KEY, order, ["consult", "consult_before"]
+    start = rules.revised_start().alias("revised_start")
+    return statuses_on(snapshot, [evaluation_date]).select(
+        "accessfilepath", "nid", *FACILITY, start, *VISIT_DATES, "status", "outcome"
     )

@@ -1,4 +1,4 @@
-"""Monthly status snapshots, and the movements from each month to the next."""
+"""Monthly snapshots of every patient's treatment status."""
 
 from __future__ import annotations
 
@@ -8,16 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, sql_day
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import over
+from caretrail.functions.columns import is_true
 from caretrail.periods import FIRST_COHORT_DAY, monthly_dates
 from caretrail.plans.status.current import VISIT_DATES, statuses_on
-from caretrail.plans.status.rules import RECENT_VISIT, THIRTY_DAY, THIRTY_DAY_DRAFT, StatusRule
+from caretrail.plans.status.rules import RULES, StatusRule, recent_visit_rule, thirty_day_rule
 from caretrail.sinks.output import Output
 from caretrail.sinks.runs import resumable_run
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import CONSULTS, FACILITIES, FACILITY, PATIENT_KEY, PATIENTS, PICKUPS
+from caretrail.sources.tables import CONSULTS, FACILITIES, FACILITY, PATIENTS, PICKUPS
 
 MONTHLY_DATES = monthly_dates(date(2018, 6, 21), 13)
 RECENT_VISIT_DATES = monthly_dates(date(2018, 10, 21), 9)
@@ -26,6 +24,10 @@ DRAFT_DATES = (*monthly_dates(date(2018, 10, 21), 2), *monthly_dates(date(2019,
 # One pass over the visits serves this many months. It is also what a stop can cost.
 MONTHS_PER_PASS = 24
 
+# Patients who entered through this service, at this age or above, are taken to be pregnant.
+ANTENATAL_SERVICE = "PTV"
+MIN_ANTENATAL_AGE = 14
+
 
 def active_status_monthly(
     spark: SparkSession,
@@ -64,8 +66,8 @@ def active_status_monthly_draft(
     evaluation_dates: Sequence[date] = DRAFT_DATES,
 ) -> DataFrame:
     """Store monthly snapshots by the draft 30-day rule, which codes exits only after a pickup."""
-    statuses = monthly_statuses(Snapshot(spark, source), evaluation_dates, THIRTY_DAY_DRAFT)
-    target = Output(spark, output)
+    snapshot, target = Snapshot(spark, source), Output(spark, output)
+    statuses = monthly_statuses(snapshot, evaluation_dates, RULES["thirty_day_draft"])
     stored = target.write_partitions("active_status_monthly_draft", statuses, "eval_date")
     return _on_dates(stored, evaluation_dates)
 
@@ -79,7 +81,7 @@ def active_status_recent_visit(
 ) -> DataFrame:
     """Store monthly snapshots by the first rule: seen within 30 days or still supplied.
 
-    Patients whose exit is dated after the evaluation also go to a check list.
+    Patients whose exit is dated after the evaluation also go to ``exits_after_evaluation``.
     """
     target = Output(spark, output)
     statuses = recent_visit_statuses(Snapshot(spark, source), evaluation_dates)
@@ -88,66 +90,11 @@ def active_status_recent_visit(
     return _on_dates(stored, evaluation_dates)
 
 
-def month_pair_dropouts(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    evaluation_dates: Sequence[date] = MONTHLY_DATES,
-) -> DataFrame:
-    """Store, for each pair of consecutive snapshots, every patient's two statuses and drop-out."""
-    target = Output(spark, output)
-    stored = active_status_monthly(spark, source, target.folder, evaluation_dates=evaluation_dates)
-    months_on_art = {
-        name: calendar_months(f"IF(datainiciotarv < {day}, datainiciotarv, NULL)", day)
-        for name, day in (("prior_months_on_art", "prior_date"), ("months_on_art", "eval_date"))
-    }
-    pairs = pair_months(stored).withColumns(months_on_art).selectExpr(
-        "eval_date", "accessfilepath", "nid", "hdd", "provincia", "prior_status", "status",
-        "prior_outcome", "outcome", "movement", *months_on_art,
-    )
-    return target.write("month_pair_dropouts", pairs, "eval_date")
-
-
-def monthly_dropout_trend(
-    spark: SparkSession, source: str, *, evaluation_dates: Sequence[date] = MONTHLY_DATES
-) -> DataFrame:
-    """Count per month and province the patients who drop out, start and return."""
-    statuses = monthly_statuses(Snapshot(spark, source), evaluation_dates)
-    entered = "status = 'Active' AND prior_status != 'Active'"
-    counts = summarize(
-        pair_months(statuses),
-        ["eval_date", "provincia"],
-        active_before="count_if(prior_status = 'Active')",
-        active_now="count_if(status = 'Active')",
-        dropped="count_if(movement = 'Dropped Out')",
-        started=f"count_if({entered} AND datainiciotarv > prior_date)",
-        returned=f"count_if({entered} AND datainiciotarv <= prior_date)",
-    )
-    return counts.selectExpr("*", "try_divide(dropped, active_before) AS dropout_rate")
-
-
-def recent_visit_dropouts(
-    spark: SparkSession, source: str, *, evaluation_dates: Sequence[date] = RECENT_VISIT_DATES
-) -> DataFrame:
-    """Pair consecutive snapshots of the first rule and mark who dropped out.
-
-    These snapshots hold a patient only from their first pickup on, so a newcomer has no prior
-    status.
-    """
-    statuses = recent_visit_statuses(Snapshot(spark, source), evaluation_dates)
-    later_months = with_prior_month(statuses).where(f"eval_date > {sql_day(min(evaluation_dates))}")
-    return later_months.selectExpr(
-        "eval_date", "accessfilepath", "nid", *FACILITY, "pregnant", "prior_status", "status",
-        "prior_outcome", "outcome", "movement",
-    )
-
-
 def monthly_statuses(
-    snapshot: Snapshot, dates: Sequence[date], rule: StatusRule = THIRTY_DAY
+    snapshot: Snapshot, dates: Sequence[date], rule: StatusRule = thirty_day_rule
 ) -> DataFrame:
     """One row per date and patient, enrolled by then or not."""
-    return statuses_on(snapshot, dates, rule).selectExpr(
+    return statuses_on(snapshot, dates, rule).select(
         "eval_date", "accessfilepath", "nid", *FACILITY, "datainiciotarv", *VISIT_DATES,
         "status", "outcome",
     )
@@ -155,36 +102,19 @@ def monthly_statuses(
 
 def recent_visit_statuses(snapshot: Snapshot, dates: Sequence[date]) -> DataFrame:
     """One row per date and cohort patient who had picked up drugs by then."""
-    treated = statuses_on(snapshot, dates, RECENT_VISIT).where(
-        f"last_pickup IS NOT NULL AND datainiciotarv >= {sql_day(FIRST_COHORT_DAY)}"
-    )
-    return treated.selectExpr(
-        "eval_date", "accessfilepath", "nid", *FACILITY,
-        "last_pickup", "next_pickup", "last_consult",
-        "IF(codproveniencia = 'PTV' AND idade >= 14, 1, NULL) AS pregnant",
-        "status", "outcome",
-        "(datasaidatarv > eval_date) IS TRUE AS exit_after",
+    treated = statuses_on(snapshot, dates, recent_visit_rule).where(
+        F.isnotnull("last_pickup") & (F.col("datainiciotarv") >= FIRST_COHORT_DAY)
     )
-
-
-def with_prior_month(statuses: DataFrame) -> DataFrame:
-    """Add the date, status and outcome of each patient's previous snapshot, and the movement."""
-    by_month = over(PATIENT_KEY, "eval_date")
-    return statuses.selectExpr(
-        "*",
-        f"lag(eval_date) {by_month} AS prior_date",
-        f"lag(status) {by_month} AS prior_status",
-        f"lag(outcome) {by_month} AS prior_outcome",
-    ).withColumn(
-        "movement",
-        F.expr("IF(prior_status = 'Active' AND status != 'Active', 'Dropped Out', status)"),
+    antenatal = F.col("codproveniencia") == ANTENATAL_SERVICE
+    flags = {
+        "pregnant": F.when(antenatal & (F.col("idade") >= MIN_ANTENATAL_AGE), 1),
+        "exit_after": is_true(F.col("datasaidatarv") > F.col("eval_date")),
+    }
+    return treated.withColumns(flags).select(
+        "eval_date", "accessfilepath", "nid", *FACILITY, "last_pickup", "next_pickup",
+        "last_consult", "pregnant", "status", "outcome", "exit_after",
     )
 
 
-def pair_months(statuses: DataFrame) -> DataFrame:
-    """:func:`with_prior_month`, without each patient's first snapshot."""
-    return with_prior_month(statuses).where("prior_date IS NOT NULL")
-
-
 def _on_dates(stored: DataFrame, dates: Sequence[date]) -> DataFrame:
-    return stored.where(f"eval_date IN ({', '.join(map(sql_day, dates))})")
+    return stored.where(F.col("eval_date").isin(*dates))

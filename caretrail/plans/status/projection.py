@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
-from caretrail.operators.ranking import over
 from caretrail.plans.status.monthly import MONTHLY_DATES, monthly_statuses
-from caretrail.plans.status.rules import EXIT_OUTCOMES
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 
-CARE_STATES = ("Active", "LTFU", *EXIT_OUTCOMES.values(), "Unknown")
+UNKNOWN_STATE = "Unknown"
 
 
 def outcome_projection(
@@ -29,54 +27,64 @@ def outcome_projection(
     Month 0 holds the counts of the last snapshot. A state that nobody was seen to leave or stay in
     keeps its patients.
     """
-    statuses = monthly_statuses(Snapshot(spark, source), evaluation_dates)
-    states = statuses.where("datainiciotarv < eval_date").selectExpr(
-        "*", "coalesce(outcome, 'Unknown') AS state"
+    by_month = Window.partitionBy(*PATIENT_KEY).orderBy("eval_date")
+    counts = (
+        monthly_statuses(Snapshot(spark, source), evaluation_dates)
+        .where(F.col("datainiciotarv") < F.col("eval_date"))
+        .withColumn("state", F.coalesce("outcome", F.lit(UNKNOWN_STATE)))
+        .withColumn("next_state", F.lead("state").over(by_month))
+        .groupBy("provincia", "state", "next_state")
+        .agg(F.count("*").alias("n"))
     )
-    moves = states.selectExpr(
-        "provincia", "state", f"lead(state) {over(PATIENT_KEY, 'eval_date')} AS next_state"
-    )
-    counts = summarize(moves, ["provincia", "state", "next_state"], n="count(*)")
     return project_states(counts, months_ahead)
 
 
 def project_states(counts: DataFrame, months_ahead: int) -> DataFrame:
     """Run each province's chain from counts ``n`` per ``state`` and ``next_state``.
 
-    Rows with a null ``next_state`` hold the starting counts. A province is one row with a small
-    matrix, so all the steps are a single expression instead of a join per month.
+    Rows with a null ``next_state`` hold the starting counts. A province is one row with an array of
+    its few states, so all the steps are a single expression instead of a join per month.
     """
+    path = F.aggregate(
+        F.array_repeat(F.lit(0), months_ahead),
+        F.array(F.col("states.start")).cast("array<array<double>>"),
+        lambda months, _: F.array_append(months, _next_month(F.element_at(months, -1))),
+    )
+    care_state = F.get("states", "state_no")["state"].alias("care_state")
+    return (
+        _chains(counts)
+        .select("*", F.posexplode(path).alias("months_ahead", "patients"))
+        .select("*", F.posexplode("patients").alias("state_no", "expected_patients"))
+        .select("provincia", "months_ahead", care_state, "expected_patients")
+    )
 
-    def per_state(template: str) -> str:
-        return f"array({', '.join(template.format(repr(state)) for state in CARE_STATES)})"
-
-    def total(condition: str) -> str:
-        return f"sum(IF({condition}, double(n), 0))"
 
-    rows = [per_state(total(f"state = {state!r} AND next_state = {{}}")) for state in CARE_STATES]
-    chains = summarize(
-        counts,
-        ["provincia"],
-        occurs=per_state("bool_or(state = {})"),
-        start=per_state(total("state = {} AND next_state IS NULL")),
-        observed=per_state(total("state = {} AND next_state IS NOT NULL")),
-        moves=f"array({', '.join(rows)})",
+def _chains(counts: DataFrame) -> DataFrame:
+    """Per province its ``states``, each with its ``start`` count and the ``chances`` of moving."""
+    n, observed = F.col("n"), F.isnotnull("next_state")
+    states = counts.groupBy("provincia", "state").agg(
+        F.sum(F.when(observed, 0.0).otherwise(n)).alias("start"),
+        F.sum(F.when(observed, n)).alias("n_observed"),
+        F.collect_list(F.when(observed, F.struct("next_state", n))).alias("moves"),
     )
-    step = """
-        transform(start, (unused, b) -> aggregate(
-            transform(path[month], (patients, a) ->
-                patients * coalesce(try_divide(moves[a][b], observed[a]), IF(a = b, 1, 0))),
-            0D, (total, arriving) -> total + arriving))"""
-    months = f"slice(sequence(0, {months_ahead:d}), 1, {months_ahead:d})"
-    path = f"aggregate({months}, array(start), (path, month) -> array_append(path, {step}))"
-    return (
-        chains.selectExpr("*", f"posexplode({path}) AS (months_ahead, by_state)")
-        .selectExpr("*", "posexplode(by_state) AS (state_no, expected_patients)")
-        .where("occurs[state_no]")
-        .selectExpr(
-            "provincia",
-            "months_ahead",
-            f"{per_state('{}')}[state_no] AS care_state",
-            "expected_patients",
-        )
+    shares = F.transform_values(
+        F.map_from_entries("moves"), lambda _, moved: moved / F.col("n_observed")
     )
+    staying_put = F.create_map("state", F.lit(1.0))
+    chances = F.when(F.isnotnull("n_observed"), shares).otherwise(staying_put).alias("chances")
+    return states.groupBy("provincia").agg(
+        F.collect_list(F.struct("state", "start", chances)).alias("states")
+    )
+
+
+def _next_month(patients: Column) -> Column:
+    """The patients per state a month on, from an array of them in the order of ``states``."""
+
+    def arriving_in(target: Column) -> Column:
+        def sent_by(origin: Column, n: Column) -> Column:
+            return n * F.coalesce(F.try_element_at(origin["chances"], target["state"]), F.lit(0.0))
+
+        flows = F.zip_with("states", patients, sent_by)
+        return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow)
+
+    return F.transform("states", arriving_in)

@@ -1,8 +1,4 @@
-"""Quarterly snapshots and the ageing analysis.
-
-Losses reported per age band look too high for children, because those who grow into the next band
-leave theirs without leaving care. The flows here tell the two apart.
-"""
+"""Status snapshots at the start and end of quarters, per record and per card, and their totals."""
 
 from __future__ import annotations
 
@@ -12,14 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_months, sql_day
+from caretrail.codes import Outcome
+from caretrail.functions.dates import calendar_months
 from caretrail.functions.labels import ageing_band
-from caretrail.operators.aggregates import summarize, summarize_levels
+from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.checks import require_none
-from caretrail.operators.joins import append
 from caretrail.periods import FIRST_COHORT_DAY, add_months
 from caretrail.plans.status.current import statuses_on
-from caretrail.plans.status.rules import TWENTY_EIGHT_DAY_DRAFT
+from caretrail.plans.status.rules import RULES, is_active
 from caretrail.sinks.output import Output
 from caretrail.sinks.scratch import cached
 from caretrail.sources.snapshot import Snapshot
@@ -34,28 +30,9 @@ _BREAKDOWNS = {
     "sex": ["eval_date", "sexo"],
     "outcome": ["eval_date", "outcome"],
 }
-
-_SAME_BAND = "opening.age_band = closing.age_band"
-_ENTERED = "(opening.outcome = 'Active') IS NOT TRUE"
-
-# What became of the cards that were active at the start, counted in the band they had then.
-_OUTFLOWS = {
-    "active_before": "true",
-    "aged_out": f"closing.outcome = 'Active' AND NOT {_SAME_BAND}",
-    "died": "closing.outcome = 'Dead'",
-    "died_new_band": f"closing.outcome = 'Dead' AND NOT {_SAME_BAND}",
-    "lost": "closing.outcome IN ('LTFU', 'Abandon', 'ART Suspend')",
-    "transferred": "closing.outcome = 'Transferred Out'",
-}
-
-# Where the cards that are active at the end came from, counted in the band they have now.
-_INFLOWS = {
-    "active_after": "true",
-    "stayed": f"opening.outcome = 'Active' AND {_SAME_BAND}",
-    "aged_in": f"opening.outcome = 'Active' AND NOT {_SAME_BAND}",
-    "new_in_care": f"{_ENTERED} AND closing.datainiciotarv > start_date",
-    "returned": f"{_ENTERED} AND closing.datainiciotarv <= start_date",
-}
+_CARD_COLUMNS = [
+    "accessfilepath", "provincia", "designacao", "sexo", "age_band", "datainiciotarv", "outcome",
+]
 
 
 def active_status_quarterly(
@@ -86,13 +63,9 @@ def quarter_status_dedup(
     statuses = quarterly_statuses(Snapshot(spark, source), quarter_starts)
     before = table.replace(statuses, partition_by="eval_date")
     after = table.replace(one_row_per_card(before), partition_by="eval_date")
-    both = append(
-        [before.selectExpr("eval_date", "false AS kept"), after.selectExpr("eval_date", "true AS kept")]
-    )
-    counts = summarize(
-        both, ["eval_date"], rows_before="count_if(NOT kept)", rows_after="count_if(kept)"
-    )
-    target.write("quarter_status_counts", counts)
+    rows_before = before.groupBy("eval_date").agg(F.count("*").alias("rows_before"))
+    rows_after = after.groupBy("eval_date").agg(F.count("*").alias("rows_after"))
+    target.write("quarter_status_counts", rows_before.join(rows_after, "eval_date", "full"))
     return after
 
 
@@ -104,8 +77,8 @@ def quarter_outcome_margins(
     quarter_starts: Sequence[date] = QUARTER_STARTS,
 ) -> DataFrame:
     """Store each quarter's counts by outcome, sex and age band, if their totals agree."""
-    cards = _cards(spark, source, quarter_starts)
-    counts = summarize_levels(cards, "breakdown", _BREAKDOWNS, n_patients="count(*)")
+    cards = quarterly_cards(Snapshot(spark, source), quarter_starts)
+    counts = aggregate_levels(cards, "breakdown", _BREAKDOWNS, F.count("*").alias("n_patients"))
     columns = ["eval_date", "breakdown", "sexo", "age_band", "outcome", "n_patients"]
     with cached(counts.select(*columns)) as margins:
         require_equal_totals(margins)
@@ -116,117 +89,60 @@ def active_by_province(
     spark: SparkSession, source: str, *, quarter_starts: Sequence[date] = QUARTER_STARTS
 ) -> DataFrame:
     """Count active card numbers and reporting facilities per province and quarter."""
-    by_facility = summarize(
-        _cards(spark, source, quarter_starts),
-        ["eval_date", "provincia", "designacao"],
-        n_active="count_if(outcome = 'Active')",
-    )
-    return summarize(
-        by_facility,
-        ["eval_date", "provincia"],
-        n_active="sum(n_active)",
-        n_facilities="count(designacao)",
-    )
-
-
-def age_band_flows(
-    spark: SparkSession, source: str, *, quarter_starts: Sequence[date] = QUARTER_STARTS
-) -> DataFrame:
-    """Explain each age band's change over a quarter by ageing, death, loss, transfer and entry."""
-    pairs = pair_quarters(_cards(spark, source, quarter_starts), quarter_starts)
-    sides = (
-        pairs.selectExpr("*", "stack(2, true, opening, false, closing) AS (at_start, side)")
-        .where("side.outcome = 'Active'")
-        .selectExpr("*", "side.sexo", "side.age_band")
-    )
-    return summarize(
-        sides,
-        ["start_date", "sexo", "age_band"],
-        **{name: f"count_if(at_start AND {test})" for name, test in _OUTFLOWS.items()},
-        **{name: f"count_if(NOT at_start AND {test})" for name, test in _INFLOWS.items()},
+    cards = quarterly_cards(Snapshot(spark, source), quarter_starts)
+    return cards.groupBy("eval_date", "provincia").agg(
+        F.count_if(is_active("outcome")).alias("n_active"),
+        F.count_distinct("designacao").alias("n_facilities"),
     )
 
 
-def quarter_care_continuity(
-    spark: SparkSession, source: str, *, quarter_starts: Sequence[date] = QUARTER_STARTS
-) -> DataFrame:
-    """Split each quarter's closing active count into cards that were in care before and the rest.
+def quarterly_statuses(snapshot: Snapshot, quarter_starts: Sequence[date]) -> DataFrame:
+    """One row per cohort patient and first or last date of a quarter.
 
-    Unlike the age band flows, these two parts always add up, also where the band or the start of
-    treatment is unknown, so they serve as a check on the flows.
+    At a quarter's start, leaving by choice is only reported for patients with both kinds of visit.
     """
-    pairs = pair_quarters(_cards(spark, source, quarter_starts), quarter_starts)
-    active = pairs.where("closing.outcome = 'Active'")
-    return summarize(
-        active.selectExpr("*", "closing.sexo", "closing.age_band"),
-        ["start_date", "sexo", "age_band"],
-        active_after="count(*)",
-        in_care_before="count_if(opening.outcome = 'Active')",
-        not_in_care_before=f"count_if({_ENTERED})",
-    )
-
-
-def quarterly_statuses(snapshot: Snapshot, quarter_starts: Sequence[date]) -> DataFrame:
-    """One row per cohort patient and first or last date of a quarter."""
     dates = [*quarter_starts, *(add_months(start, 3) for start in quarter_starts)]
-    # At a quarter's start, leaving by choice is only reported for patients with both kinds of visit.
-    outcome = f"""
-        IF(eval_date IN ({', '.join(map(sql_day, quarter_starts))})
-            AND outcome IN ('Abandon', 'ART Suspend')
-            AND (last_pickup IS NULL OR last_consult IS NULL), 'LTFU', outcome)"""
+    unconfirmed_exit = (
+        F.col("eval_date").isin(*quarter_starts)
+        & F.col("outcome").isin(Outcome.ABANDONED, Outcome.SUSPENDED)
+        & (F.isnull("last_pickup") | F.isnull("last_consult"))
+    )
     return (
-        statuses_on(snapshot, dates, TWENTY_EIGHT_DAY_DRAFT)
-        .where(f"datainiciotarv >= {sql_day(FIRST_COHORT_DAY)}")
+        statuses_on(snapshot, dates, RULES["twenty_eight_day_draft"])
+        .where(F.col("datainiciotarv") >= FIRST_COHORT_DAY)
+        .withColumn("outcome", F.when(unconfirmed_exit, Outcome.LOST).otherwise(F.col("outcome")))
         .withColumn("age", F.floor(calendar_months("datanasc", "eval_date") / 12))
         .withColumn("age_band", ageing_band("age"))
-        .selectExpr(
+        .select(
             "eval_date", "accessfilepath", "nid", *FACILITY, "sexo", "datainiciotarv", "age_band",
-            "last_pickup", "status", f"{outcome} AS outcome",
+            "last_pickup", "status", "outcome",
         )
     )
 
 
+def quarterly_cards(snapshot: Snapshot, quarter_starts: Sequence[date]) -> DataFrame:
+    """:func:`quarterly_statuses` with each card number once per date."""
+    return one_row_per_card(quarterly_statuses(snapshot, quarter_starts))
+
+
 def one_row_per_card(statuses: DataFrame) -> DataFrame:
     """Per date and card number, the record with the latest pickup, then the first site file."""
-    kept = [
-        "accessfilepath", "provincia", "designacao", "sexo", "age_band", "datainiciotarv", "outcome"
-    ]
-    preference = "struct(last_pickup IS NULL, -unix_date(last_pickup), accessfilepath)"
+    preference = F.struct(F.isnull("last_pickup"), -F.unix_date("last_pickup"), "accessfilepath")
     # The preference has no ties, so all columns come from one record, and unused ones are pruned.
-    cards = summarize(
-        statuses,
-        ["nid", "eval_date"],
-        **{name: f"min_by({name}, {preference})" for name in kept},
-        n_removed="count(*) - 1",
-    )
-    return cards.selectExpr("eval_date", "nid", *kept, "n_removed")
-
-
-def pair_quarters(cards: DataFrame, quarter_starts: Sequence[date]) -> DataFrame:
-    """One row per quarter and card, with its rows at either end as ``opening`` and ``closing``."""
-    starts = ", ".join(map(sql_day, sorted(set(quarter_starts))))
-    in_quarters = cards.selectExpr(
-        "nid",
-        "eval_date",
-        "struct(sexo, age_band, outcome, datainiciotarv) AS card",
-        f"explode(array({starts})) AS start_date",
-    ).where("eval_date IN (start_date, add_months(start_date, 3))")
-    return summarize(
-        in_quarters,
-        ["nid", "start_date"],
-        opening="first(card) FILTER (WHERE eval_date = start_date)",
-        closing="first(card) FILTER (WHERE eval_date > start_date)",
+    cards = statuses.groupBy("nid", "eval_date").agg(
+        *(F.min_by(name, preference).alias(name) for name in _CARD_COLUMNS),
+        (F.count("*") - 1).alias("n_removed"),
     )
+    return cards.select("eval_date", "nid", *_CARD_COLUMNS, "n_removed")
 
 
 def require_equal_totals(margins: DataFrame) -> None:
     """Stop unless all breakdowns of each date count the same number of patients."""
-    totals = summarize(margins, ["eval_date", "breakdown"], total="sum(n_patients)")
-    verdicts = summarize(
-        totals, ["eval_date"], agree=f"min(total) = max(total) AND count(*) = {len(_BREAKDOWNS)}"
+    agree = (F.min("total") == F.max("total")) & (F.count("*") == len(_BREAKDOWNS))
+    verdicts = (
+        margins.groupBy("eval_date", "breakdown")
+        .agg(F.sum("n_patients").alias("total"))
+        .groupBy("eval_date")
+        .agg(agree.alias("agree"))
     )
-    require_none(verdicts.where("NOT agree"), "a quarter's breakdowns have different totals")
-
-
-def _cards(spark: SparkSession, source: str, quarter_starts: Sequence[date]) -> DataFrame:
-    return one_row_per_card(quarterly_statuses(Snapshot(spark, source), quarter_starts))
+    require_none(verdicts.where(~F.col("agree")), "a quarter's breakdowns have different totals")

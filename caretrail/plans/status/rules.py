@@ -1,125 +1,166 @@
 """The successive definitions of "currently on treatment".
 
-Each is a pair of SQL expressions over a patient and their visits as of ``eval_date``. Older ones
-stay available because published figures were made with them.
+Each judges a patient and their last visits as of ``eval_date``. Older ones stay available because
+published figures were made with them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exit codes of the patient record, with the outcome that each is reported as.
+from caretrail.codes import ExitCode, Outcome, Status
+from caretrail.functions.columns import is_true, recode
+from caretrail.functions.dates import Day, days_between
+
 EXIT_OUTCOMES = {
-    "ABANDONO": "Abandon",
-    "SUSPENDER TRATAMENTO": "ART Suspend",
-    "TRANSFERIDO PARA": "Transferred Out",
-    "OBITOU": "Dead",
+    ExitCode.ABANDONED: Outcome.ABANDONED,
+    ExitCode.SUSPENDED: Outcome.SUSPENDED,
+    ExitCode.TRANSFERRED: Outcome.TRANSFERRED,
+    ExitCode.DIED: Outcome.DEAD,
+}
+_FIRST_EXIT_OUTCOMES = {
+    ExitCode.TRANSFERRED: Outcome.TRANSFERRED,
+    ExitCode.DIED_RARE_SPELLING: Outcome.DEAD,
 }
 
 
-@dataclass(frozen=True)
-class StatusRule:
-    """When a patient is active, and the outcome to report. ``outcome`` may read ``is_active``."""
+class Verdict(NamedTuple):
+    """Whether a patient is active, which is never null, and the outcome to report."""
 
-    active: str
-    outcome: str
+    is_active: Column
+    outcome: Column
 
-    def apply(self, visits: DataFrame) -> DataFrame:
-        """Add ``revised_start``, ``is_active``, ``status`` and ``outcome``."""
-        return (
-            visits.withColumn("revised_start", F.expr("least(datainiciotarv, first_pickup)"))
-            .withColumn("is_active", F.expr(f"({self.active}) IS TRUE"))
-            .selectExpr(
-                "*", "IF(is_active, 'Active', 'Not Active') AS status", f"{self.outcome} AS outcome"
-            )
-        )
+    @property
+    def status(self) -> Column:
+        """``is_active`` as reports show it."""
+        return F.when(self.is_active, Status.ACTIVE).otherwise(Status.NOT_ACTIVE)
 
 
-_ENROLLED = "(datasaidatarv IS NULL OR datasaidatarv > eval_date)"
-_LAST_VISIT = "greatest(last_pickup, last_consult)"
-_EARLIER_VISIT = "least(last_pickup, last_consult)"
-_DAYS_OVERDUE = "datediff(eval_date, least(next_pickup, next_consult))"
-_CODED_EXIT = "CASE codestado {} END".format(
-    " ".join(f"WHEN '{code}' THEN '{outcome}'" for code, outcome in EXIT_OUTCOMES.items())
-)
+StatusRule = Callable[[], Verdict]
 
 
-def _appointment_kept(grace_days: int, visit_that_voids_exit: str) -> str:
-    """An open consultation always counts; an open pickup only while no exit stands."""
-    return f"""(
-        datediff(eval_date, next_consult) <= {grace_days}
-        OR (datediff(eval_date, next_pickup) <= {grace_days}
-            AND ({_ENROLLED} OR datasaidatarv < {visit_that_voids_exit})))"""
-
-
-# The first rule: seen within 30 days, or still supplied. It knows death only as OBITO.
-RECENT_VISIT = StatusRule(
-    active=f"""
-        datainiciotarv < eval_date AND (
-            next_pickup >= eval_date
-            OR datediff(eval_date, last_consult) <= 30
-            OR (datediff(eval_date, last_pickup) <= 30
-                AND ({_ENROLLED} OR datasaidatarv < last_pickup)))""",
-    outcome="""
-        CASE
-            WHEN is_active THEN 'Active'
-            WHEN datasaidatarv < eval_date AND codestado = 'TRANSFERIDO PARA' THEN 'Transferred Out'
-            WHEN datasaidatarv < eval_date AND codestado = 'OBITO' THEN 'Dead'
-            ELSE 'LTFU'
-        END""",
-)
-
-
-def _thirty_day(exit_is_reported: str) -> StatusRule:
-    return StatusRule(
-        active=f"""
-            dataabertura IS NOT NULL AND next_pickup IS NOT NULL AND next_consult IS NOT NULL
-            AND datainiciotarv < eval_date AND {_appointment_kept(30, _EARLIER_VISIT)}""",
-        outcome=f"""
-            CASE
-                WHEN is_active THEN 'Active'
-                WHEN codestado IS NULL OR ({_ENROLLED} AND {_DAYS_OVERDUE} > 30) THEN 'LTFU'
-                WHEN datasaidatarv <= eval_date AND ({exit_is_reported}) THEN {_CODED_EXIT}
-            END""",
-    )
+def with_status(visits: DataFrame, rule: StatusRule) -> DataFrame:
+    """Add ``status`` and ``outcome`` under a rule."""
+    verdict = rule()
+    return visits.withColumns({"status": verdict.status, "outcome": verdict.outcome})
 
 
-# At most 30 days past an appointment. The draft reported exits only of patients who had drugs.
-THIRTY_DAY = _thirty_day("last_pickup IS NOT NULL OR last_consult < eval_date")
-THIRTY_DAY_DRAFT = _thirty_day("last_pickup IS NOT NULL")
-
-
-def _twenty_eight_day(also_lost: str) -> StatusRule:
-    return StatusRule(
-        active=f"""
-            dataabertura IS NOT NULL AND last_pickup IS NOT NULL
-            AND revised_start < eval_date AND {_appointment_kept(28, _LAST_VISIT)}""",
-        outcome=f"""
-            CASE
-                WHEN datasaidatarv < last_consult THEN 'LTFU'
-                WHEN is_active THEN 'Active'
-                WHEN codestado IS NULL OR datasaidatarv < last_pickup OR ({also_lost})
-                    OR ({_ENROLLED} AND {_DAYS_OVERDUE} > 28) THEN 'LTFU'
-                WHEN datasaidatarv <= eval_date
-                    AND ({_EARLIER_VISIT} < eval_date OR last_pickup = last_consult)
-                    THEN {_CODED_EXIT}
-            END""",
-    )
+def is_active(status: str = "status") -> Column:
+    """Whether a status or outcome column says that the patient is on treatment."""
+    return F.col(status) == Status.ACTIVE
+
+
+def revised_start() -> Column:
+    """The start of treatment, or the first pickup if that is earlier or all that is known."""
+    return F.least("datainiciotarv", "first_pickup")
 
 
-# The current rule: at most 28 days past an appointment. A consultation after the recorded exit
-# gives the outcome LTFU even to an active patient. The draft did not yet report as lost those who
-# never had drugs or an appointment.
-TWENTY_EIGHT_DAY = _twenty_eight_day("last_pickup IS NULL AND next_consult IS NULL")
-TWENTY_EIGHT_DAY_DRAFT = _twenty_eight_day("false")
+def recent_visit_rule() -> Verdict:
+    """The first rule: seen within 30 days, or still supplied. It knows death only as OBITO."""
+    today = F.col("eval_date")
+    in_care = (
+        (F.col("next_pickup") >= today)
+        | (_days_since("last_consult") <= 30)
+        | ((_days_since("last_pickup") <= 30) & _no_exit_stands(F.col("last_pickup")))
+    )
+    active = is_true((F.col("datainiciotarv") < today) & in_care)
+    coded_exit = F.when(F.col("datasaidatarv") < today, recode("codestado", _FIRST_EXIT_OUTCOMES))
+    outcome = F.coalesce(F.when(active, Status.ACTIVE), coded_exit, F.lit(Outcome.LOST))
+    return Verdict(active, outcome)
+
+
+def thirty_day_rule(*, draft: bool = False) -> Verdict:
+    """The second rule: both kinds of appointment are set, and one is at most 30 days overdue.
+
+    Its draft reported the exits only of patients who had had drugs.
+    """
+    today = F.col("eval_date")
+    active = is_true(
+        F.isnotnull("dataabertura")
+        & F.isnotnull("next_pickup")
+        & F.isnotnull("next_consult")
+        & (F.col("datainiciotarv") < today)
+        & _appointment_open(30, visit_that_voids_exit=_earlier_last_visit())
+    )
+    ever_seen = F.isnotnull("last_pickup")
+    if not draft:
+        ever_seen |= F.col("last_consult") < today
+    outcome = (
+        F.when(active, Status.ACTIVE)
+        .when(_gone_unexplained(30), Outcome.LOST)
+        .when(ever_seen, _coded_exit())
+    )
+    return Verdict(active, outcome)
+
+
+def twenty_eight_day_rule(*, draft: bool = False) -> Verdict:
+    """The current rule: has had drugs, and an appointment is at most 28 days overdue.
+
+    A consultation after the recorded exit gives the outcome LTFU even to an active patient. The
+    draft did not yet report as lost those who never had drugs or an appointment.
+    """
+    today, exit_date = F.col("eval_date"), F.col("datasaidatarv")
+    pickup, consult = F.col("last_pickup"), F.col("last_consult")
+    active = is_true(
+        F.isnotnull("dataabertura")
+        & pickup.isNotNull()
+        & (revised_start() < today)
+        & _appointment_open(28, visit_that_voids_exit=F.greatest(pickup, consult))
+    )
+    lost = _gone_unexplained(28) | (exit_date < pickup)
+    if not draft:
+        lost |= pickup.isNull() & F.isnull("next_consult")
+    outcome = (
+        F.when(exit_date < consult, Outcome.LOST)
+        .when(active, Status.ACTIVE)
+        .when(lost, Outcome.LOST)
+        .when((_earlier_last_visit() < today) | (pickup == consult), _coded_exit())
+    )
+    return Verdict(active, outcome)
+
 
-RULES = {
-    "recent_visit": RECENT_VISIT,
-    "thirty_day_draft": THIRTY_DAY_DRAFT,
-    "thirty_day": THIRTY_DAY,
-    "twenty_eight_day_draft": TWENTY_EIGHT_DAY_DRAFT,
-    "twenty_eight_day": TWENTY_EIGHT_DAY,
+RULES: dict[str, StatusRule] = {
+    "recent_visit": recent_visit_rule,
+    "thirty_day_draft": partial(thirty_day_rule, draft=True),
+    "thirty_day": thirty_day_rule,
+    "twenty_eight_day_draft": partial(twenty_eight_day_rule, draft=True),
+    "twenty_eight_day": twenty_eight_day_rule,
 }
+
+
+def _days_since(day: Day) -> Column:
+    return days_between(day, "eval_date")
+
+
+def _earlier_last_visit() -> Column:
+    return F.least("last_pickup", "last_consult")
+
+
+def _not_exited_yet() -> Column:
+    return F.isnull("datasaidatarv") | (F.col("datasaidatarv") > F.col("eval_date"))
+
+
+def _no_exit_stands(visit_that_voids_exit: Column) -> Column:
+    return _not_exited_yet() | (F.col("datasaidatarv") < visit_that_voids_exit)
+
+
+def _appointment_open(grace_days: int, visit_that_voids_exit: Column) -> Column:
+    """An open consultation always counts; an open pickup only while no exit stands."""
+    consult_open = _days_since("next_consult") <= grace_days
+    pickup_open = _days_since("next_pickup") <= grace_days
+    return consult_open | (pickup_open & _no_exit_stands(visit_that_voids_exit))
+
+
+def _gone_unexplained(grace_days: int) -> Column:
+    """There is no exit code, or an appointment has lapsed before any exit was dated."""
+    overdue = _days_since(F.least("next_pickup", "next_consult")) > grace_days
+    return F.isnull("codestado") | (_not_exited_yet() & overdue)
+
+
+def _coded_exit() -> Column:
+    return F.when(F.col("datasaidatarv") <= F.col("eval_date"), recode("codestado", EXIT_OUTCOMES))

@@ -2,7 +2,8 @@
 SELECT
     b.eval_date, b.accessfilepath, b.nid, b.hdd, b.provincia, b.distrito, b.designacao, b.pregnant,
     a.status AS prior_status, b.status, a.outcome AS prior_outcome, b.outcome,
-    IF(a.status = 'Active' AND b.status = 'Not Active', 'Dropped Out', b.status) AS movement
+    IF(a.status = 'Active' AND b.status = 'Not Active', 'Dropped Out', b.status) AS movement,
+    IF(movement = 'Dropped Out', 'Dropped Out', 'Active') AS two_way_movement
 FROM active_status_recent_visit b
 LEFT JOIN active_status_recent_visit a
     ON a.accessfilepath = b.accessfilepath AND a.nid = b.nid

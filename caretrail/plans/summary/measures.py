@@ -6,32 +6,26 @@ These keep every stored row, so that analysts also see repeats and undated or or
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
+from caretrail.codes import FIRST_PICKUP_TYPE, Cd4Unit, LabTest
+from caretrail.functions.columns import first_fit, named
 from caretrail.operators.joins import append, lookup
 from caretrail.operators.reshape import repeat_rows
 from caretrail.sinks.output import publish_view
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import CONSULTS, LAB_RESULTS, PATIENT_KEY, VIRAL_LOAD, VITAL_SIGNS
-
-# The codes under which sites record each test and each vital sign.
-LAB_VIEWS = {
-    "viral_load": f"codexame = '{VIRAL_LOAD}'",
-    "cd4_count": "codexame = 'CD4' AND codparametro = 'ABSOLUTO'",
-    "cd4_percent": "codexame = 'CD4' AND codparametro = 'PERCENTUAL'",
-    "haemoglobin": """codexame IN ('HB', 'HEMOGLOBINA', 'HEMOGLOBÍNA')
-        AND (codparametro IS NULL OR codparametro = 'HEMOGLOBINA')""",
-    "alt": "codexame = 'ALT' AND codparametro IS NULL",
-    "pcr": "codexame = 'PCR'",
-}
-VITAL_SIGN_VIEWS = {
-    "weight": "codobservacao IN ('PESO', 'PESO-CRIANÇA')",
-    "height": """codobservacao IN
-        ('ALTURA', 'ESTATURA', 'ALTURA (CM)', 'ALTURA DA CRIANCA', 'ALTURA-CRIANCA')""",
-    "bmi": "codobservacao = 'IMC'",
+from caretrail.sources.tables import CONSULTS, LAB_RESULTS, PATIENT_KEY, VITAL_SIGNS
+
+# The codes under which sites record haemoglobin and each vital sign.
+HAEMOGLOBIN_CODES = ("HB", "HEMOGLOBINA", "HEMOGLOBÍNA")
+VITAL_SIGN_CODES = {
+    "weight": ("PESO", "PESO-CRIANÇA"),
+    "height": ("ALTURA", "ESTATURA", "ALTURA (CM)", "ALTURA DA CRIANCA", "ALTURA-CRIANCA"),
+    "bmi": ("IMC",),
 }
 
 _VISIT = [*PATIENT_KEY, "visit_date"]
@@ -40,76 +34,97 @@ _VISIT = [*PATIENT_KEY, "visit_date"]
 def lab_measure_views(spark: SparkSession, source: str) -> DataFrame:
     """Publish one view per laboratory test, and return all their rows with the view's name."""
     snapshot = Snapshot(spark, source)
-    results = _assign_views(snapshot.typed(LAB_RESULTS), LAB_VIEWS).selectExpr(
-        "view_name", "accessfilepath", "nid", "codparametro", "dataresultado", "datapedido",
-        "resultado",
-    )
-    return _publish_each(with_background(results, snapshot), LAB_VIEWS)
+    columns = ["codparametro", "dataresultado", "datapedido", "resultado"]
+    return _publish_views(snapshot.rows(LAB_RESULTS), lab_views(), columns, snapshot)
 
 
 def vital_sign_views(spark: SparkSession, source: str) -> DataFrame:
     """Publish views of weight, height and body mass index, and return all their rows."""
     snapshot = Snapshot(spark, source)
-    readings = _assign_views(snapshot.typed(VITAL_SIGNS), VITAL_SIGN_VIEWS).selectExpr(
-        "view_name", "accessfilepath", "nid", "dataobservacao", "valor"
-    )
-    return _publish_each(with_background(readings, snapshot), VITAL_SIGN_VIEWS)
+    columns = ["dataobservacao", "valor"]
+    return _publish_views(snapshot.rows(VITAL_SIGNS), sign_views(), columns, snapshot)
 
 
 def clinical_stage_view(spark: SparkSession, source: str) -> DataFrame:
     """Publish the clinical stage noted at every consultation."""
     snapshot = Snapshot(spark, source)
-    stages = snapshot.typed(CONSULTS).selectExpr(
-        "accessfilepath", "nid", "dataseguimento", "estadiooms"
-    )
+    stages = snapshot.rows(CONSULTS).select("accessfilepath", "nid", "dataseguimento", "estadiooms")
     return publish_view("clinical_stage", with_background(stages, snapshot))
 
 
 def visit_measures(spark: SparkSession, source: str) -> DataFrame:
     """Publish liver enzyme, body mass index and CD4 count side by side, per patient and day.
 
-    A day with several readings gives every combination of them. Equal readings are joined as one
-    counted row and only multiplied at the end.
+    A day with several readings gives every combination of them. A reading without a card number or
+    a date stands alone.
     """
-    snapshot = Snapshot(spark, source)
-    results, signs = snapshot.typed(LAB_RESULTS), snapshot.typed(VITAL_SIGNS)
-    readings = {
-        "alt": (results.where(LAB_VIEWS["alt"]), "dataresultado", "resultado"),
-        "bmi": (signs.where(VITAL_SIGN_VIEWS["bmi"]), "dataobservacao", "valor"),
-        "cd4": (results.where(LAB_VIEWS["cd4_count"]), "dataresultado", "resultado"),
-    }
-    placed = "nid IS NOT NULL AND visit_date IS NOT NULL"
-    counted, unplaced = [], []
-    for name, (rows, day, value) in readings.items():
-        rows = rows.selectExpr(*PATIENT_KEY, f"{day} AS visit_date", f"{value} AS {name}")
-        counted.append(summarize(rows.where(placed), [*_VISIT, name], **{f"n_{name}": "count(*)"}))
-        unplaced.append(rows.where(f"NOT ({placed})"))
-    alt, bmi, cd4 = counted
-    copies = " * ".join(f"coalesce(n_{name}, 1)" for name in readings)
-    combined = (
-        alt.join(bmi, _VISIT, "full")
-        .join(cd4, _VISIT, "full")
-        .selectExpr("accessfilepath", "nid", "visit_date", *readings, f"{copies} AS copies")
+    snapshot, tests = Snapshot(spark, source), lab_views()
+    results = snapshot.rows(LAB_RESULTS).withColumnRenamed("dataresultado", "visit_date")
+    signs = snapshot.rows(VITAL_SIGNS).withColumnRenamed("dataobservacao", "visit_date")
+    readings = [
+        results.where(tests["alt"]).select(*_VISIT, *named(alt="resultado")),
+        signs.where(sign_views()["bmi"]).select(*_VISIT, *named(bmi="valor")),
+        results.where(tests["cd4_count"]).select(*_VISIT, *named(cd4="resultado")),
+    ]
+    placed = F.isnotnull("nid") & F.isnotnull("visit_date")
+    lined_up = _line_up([rows.where(placed) for rows in readings])
+    view = append([lined_up, *(rows.where(~placed) for rows in readings)])
+    return publish_view(
+        "visit_measures", view.select("accessfilepath", "nid", "visit_date", "alt", "bmi", "cd4")
     )
-    return publish_view("visit_measures", append([repeat_rows(combined, "copies"), *unplaced]))
+
+
+def lab_views() -> dict[str, Column]:
+    """The laboratory views, each with the condition that its rows meet."""
+    test, parameter = F.col("codexame"), F.col("codparametro")
+    plain_haemoglobin = parameter.isNull() | (parameter == "HEMOGLOBINA")
+    return {
+        "viral_load": test == LabTest.VIRAL_LOAD,
+        "cd4_count": (test == LabTest.CD4) & (parameter == Cd4Unit.COUNT),
+        "cd4_percent": (test == LabTest.CD4) & (parameter == Cd4Unit.PERCENTAGE),
+        "haemoglobin": test.isin(*HAEMOGLOBIN_CODES) & plain_haemoglobin,
+        "alt": (test == LabTest.LIVER_ENZYME) & parameter.isNull(),
+        "pcr": test == LabTest.PCR,
+    }
+
+
+def sign_views() -> dict[str, Column]:
+    """The views of vital signs, each with the condition that its rows meet."""
+    return {name: F.col("codobservacao").isin(*codes) for name, codes in VITAL_SIGN_CODES.items()}
 
 
 def with_background(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the patient's sex, birth, age at enrolment, start and starting pickup to each row."""
-    starting = snapshot.pickups.where("tipotarv = 'INICIA'")
-    first_pickups = summarize(starting, PATIENT_KEY, first_pickup="min(datatarv)")
-    background = snapshot.patients.join(first_pickups, PATIENT_KEY, "left").selectExpr(
-        *PATIENT_KEY, "sexo", "datanasc", "idade AS enrolment_age", "datainiciotarv", "first_pickup"
+    starting = snapshot.pickups.where(F.col("tipotarv") == FIRST_PICKUP_TYPE)
+    first_pickups = starting.groupBy(*PATIENT_KEY).agg(F.min("datatarv").alias("first_pickup"))
+    age = F.col("idade").alias("enrolment_age")
+    background = snapshot.patients.join(first_pickups, PATIENT_KEY, "left").select(
+        *PATIENT_KEY, "sexo", "datanasc", age, "datainiciotarv", "first_pickup"
     )
     return lookup(rows, background, PATIENT_KEY)
 
 
-def _assign_views(rows: DataFrame, views: Mapping[str, str]) -> DataFrame:
-    arms = " ".join(f"WHEN {test} THEN '{name}'" for name, test in views.items())
-    return rows.withColumn("view_name", F.expr(f"CASE {arms} END")).where("view_name IS NOT NULL")
+def _publish_views(
+    rows: DataFrame, views: Mapping[str, Column], columns: list[str], snapshot: Snapshot
+) -> DataFrame:
+    assigned = rows.select(
+        first_fit((fits, name) for name, fits in views.items()).alias("view_name"),
+        "accessfilepath",
+        "nid",
+        *columns,
+    )
+    shown = with_background(assigned.where(F.isnotnull("view_name")), snapshot)
+    for name in views:
+        publish_view(name, shown.where(F.col("view_name") == name).drop("view_name"))
+    return shown
 
 
-def _publish_each(rows: DataFrame, views: Mapping[str, str]) -> DataFrame:
-    for name in views:
-        publish_view(name, rows.where(f"view_name = '{name}'").drop("view_name"))
-    return rows
+def _line_up(readings: list[DataFrame]) -> DataFrame:
+    """A full join on the visit. Equal readings are joined as one row and multiplied afterwards."""
+    counted = {
+        f"copies_{number}": rows.groupBy(*rows.columns).agg(F.count("*").alias(f"copies_{number}"))
+        for number, rows in enumerate(readings)
+    }
+    joined = reduce(lambda left, right: left.join(right, _VISIT, "full"), counted.values())
+    copies = prod(F.coalesce(name, F.lit(1)) for name in counted)
+    return repeat_rows(joined.withColumn("copies", copies).drop(*counted), "copies")

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import calendar_years, sql_day
+from caretrail.codes import FIRST_PICKUP_TYPE, LabTest
+from caretrail.functions.columns import named
+from caretrail.functions.date_pairs import date_pair, first_date, second_date
+from caretrail.functions.dates import calendar_years, days_between
 from caretrail.functions.labels import age_group, summary_age_band, suppression_class
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.joins import lookup
-from caretrail.operators.visits import next_date_of_last
 from caretrail.periods import SUMMARY_CUTOFF
 from caretrail.sinks.output import Output, publish_view
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import (
+    CONSULT_ORDER,
     FACILITY,
     GROUP_KEY,
     GROUPS,
@@ -22,15 +25,14 @@ from caretrail.sources.tables import (
     MEMBERSHIPS,
     PATIENT_KEY,
     PICKUP_ORDER,
+    RESULT_ORDER,
 )
 
 _CLINICAL_COLUMNS = [
     *FACILITY, "sexo", "datanasc", "current_age", "age_band", "codproveniencia", "dataabertura",
-    "datediff(dataabertura, datadiagnostico) AS diagnosis_to_care",
-    "datainiciotarv", "datasaidatarv", "codestado",
+    "diagnosis_to_care", "datainiciotarv", "datasaidatarv", "codestado",
     "first_pickup", "first_regimen", "last_pickup", "next_pickup", "last_regimen",
-    "datediff(first_pickup, last_pickup) AS time_on_art_days",
-    "last_consult", "next_consult",
+    "time_on_art_days", "last_consult", "next_consult",
     "first_vl", "first_vl_date", "first_vl_class", "recent_vl", "recent_vl_date", "recent_vl_class",
 ]
 _FORM_COLUMNS = ["gravida", "codestadocivil", "nrfilhos", "codnivel", "codprofissao"]
@@ -38,16 +40,6 @@ _SOCIAL_COLUMNS = [
     *_FORM_COLUMNS, "pcr", "pcr_date", "numgaac", "datainscricao", "datasaida", "motivo",
     "afinidade", "site_first_group",
 ]
-_EXPORT_COLUMNS = [
-    "datadiagnostico",
-    "idade AS enrolment_age",
-    "meses AS enrolment_months",
-    "last_pickup_type",
-    "year(datadiagnostico) AS diagnosis_year",
-    "year(dataabertura) AS enrolment_year",
-    "year(datainiciotarv) AS start_year",
-    "year(first_pickup) AS first_pickup_year",
-]
 
 
 def patient_summary(spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF) -> DataFrame:
@@ -64,7 +56,7 @@ def patient_summary_social(
     """Publish each patient's intake forms, latest PCR finding and support group memberships."""
     snapshot = Snapshot(spark, source)
     rows = with_social_background(snapshot.patients, snapshot, as_of)
-    view = rows.selectExpr("accessfilepath", "nid", *_SOCIAL_COLUMNS)
+    view = rows.select("accessfilepath", "nid", *_SOCIAL_COLUMNS)
     return publish_view("patient_summary_social", view)
 
 
@@ -77,57 +69,63 @@ def patient_summary_export(
     date_format: str = "MM/dd/yyyy",
 ) -> DataFrame:
     """Export the clinical and social summaries together, with year columns, for spreadsheets."""
-    snapshot = Snapshot(spark, source)
-    rows = with_social_background(_with_care(snapshot, as_of), snapshot, as_of).selectExpr(
-        "accessfilepath", "nid", *_CLINICAL_COLUMNS, *_EXPORT_COLUMNS, *_SOCIAL_COLUMNS
+    snapshot, target = Snapshot(spark, source), Output(spark, output)
+    extras = named(
+        datadiagnostico="datadiagnostico",
+        enrolment_age="idade",
+        enrolment_months="meses",
+        last_pickup_type="last_pickup_type",
+        diagnosis_year=F.year("datadiagnostico"),
+        enrolment_year=F.year("dataabertura"),
+        start_year=F.year("datainiciotarv"),
+        first_pickup_year=F.year("first_pickup"),
+    )
+    rows = with_social_background(_with_care(snapshot, as_of), snapshot, as_of).select(
+        "accessfilepath", "nid", *_CLINICAL_COLUMNS, *extras, *_SOCIAL_COLUMNS
     )
-    target = Output(spark, output)
     return target.write_report("patient_summary_export", rows, PATIENT_KEY, date_format)
 
 
 def clinical_summary(snapshot: Snapshot, as_of: date) -> DataFrame:
     """One row per patient, from the events before ``as_of``."""
-    return _with_care(snapshot, as_of).selectExpr("accessfilepath", "nid", *_CLINICAL_COLUMNS)
-
-
-def patients_with_pickups(snapshot: Snapshot, as_of: date) -> DataFrame:
-    """Each patient with their age, their starting pickup and their last one before ``as_of``."""
-    order = ", ".join(PICKUP_ORDER)
-    before = f"FILTER (WHERE datatarv < {sql_day(as_of)})"
-    pickups = summarize(
-        snapshot.pickups,
-        PATIENT_KEY,
-        starting=f"min(struct({order}, codregime)) FILTER (WHERE tipotarv = 'INICIA')",
-        latest=f"max(struct({order}, codregime)) {before}",
-        last_pickup_type=f"max_by(tipotarv, struct({order})) {before}",
-    ).selectExpr(
-        *PATIENT_KEY,
-        "starting.datatarv AS first_pickup",
-        "starting.codregime AS first_regimen",
-        "latest.datatarv AS last_pickup",
-        "latest.dataproxima AS next_pickup",
-        "latest.codregime AS last_regimen",
-        "last_pickup_type",
-    )
-    return (
-        snapshot.patients.join(pickups, PATIENT_KEY, "left")
-        .withColumn("age", calendar_years("datanasc", as_of - timedelta(days=1)))
-        .withColumns({"age_band": summary_age_band("age"), "age_group": age_group("age")})
+    return _with_care(snapshot, as_of).select("accessfilepath", "nid", *_CLINICAL_COLUMNS)
+
+
+def with_age(patients: DataFrame, as_of: date) -> DataFrame:
+    """Add ``age_band`` and ``age_group``, by the age reached in the year that is reported on."""
+    aged = patients.withColumn("age", calendar_years("datanasc", as_of - timedelta(days=1)))
+    return aged.withColumns({"age_band": summary_age_band("age"), "age_group": age_group("age")})
+
+
+def last_pickups(pickups: DataFrame, as_of: date, *more: Column) -> DataFrame:
+    """Per patient key, the last pickup before ``as_of``, and ``more`` aggregates of all pickups."""
+    in_time = F.col("datatarv") < as_of
+    last = F.max(F.when(in_time, F.struct(*PICKUP_ORDER, "codregime")))
+    return pickups.groupBy(*PATIENT_KEY).agg(
+        last["datatarv"].alias("last_pickup"),
+        last["dataproxima"].alias("next_pickup"),
+        last["codregime"].alias("last_regimen"),
+        # An aggregate of its own, so that jobs without a use for it do not read the column.
+        F.max_by("tipotarv", F.when(in_time, F.struct(*PICKUP_ORDER))).alias("last_pickup_type"),
+        *more,
     )
 
 
 def first_and_recent_viral_load(snapshot: Snapshot, as_of: date) -> DataFrame:
     """Per patient key, the value, date and class of the first and last load before ``as_of``."""
-    loads = summarize(
-        snapshot.viral_loads.where(f"dataresultado < {sql_day(as_of)}"),
-        PATIENT_KEY,
-        first_vl="min(struct(dataresultado, resultado)).resultado",
-        first_vl_date="min(dataresultado)",
-        recent_vl="max(struct(dataresultado, resultado)).resultado",
-        recent_vl_date="max(dataresultado)",
-    )
-    return loads.withColumns(
-        {f"{load}_class": suppression_class(load) for load in ("first_vl", "recent_vl")}
+
+    def described(name: str, load: Column) -> list[Column]:
+        return [
+            load["resultado"].alias(name),
+            load["dataresultado"].alias(f"{name}_date"),
+            suppression_class(load["resultado"]).alias(f"{name}_class"),
+        ]
+
+    result = F.struct(*RESULT_ORDER)
+    return (
+        snapshot.viral_loads.where(F.col("dataresultado") < as_of)
+        .groupBy(*PATIENT_KEY)
+        .agg(*described("first_vl", F.min(result)), *described("recent_vl", F.max(result)))
     )
 
 
@@ -136,33 +134,51 @@ def with_social_background(patients: DataFrame, snapshot: Snapshot, as_of: date)
 
     Each side is made distinct before it is joined, so copies never multiply each other.
     """
-    forms = snapshot.typed(INTAKE_FORMS).select(*PATIENT_KEY, *_FORM_COLUMNS).distinct()
-    groups = snapshot.typed(GROUPS)
+    forms = snapshot.rows(INTAKE_FORMS).select(*PATIENT_KEY, *_FORM_COLUMNS).distinct()
+    groups = snapshot.rows(GROUPS)
     affinities = groups.select(*GROUP_KEY, "afinidade").distinct()
-    memberships = lookup(snapshot.typed(MEMBERSHIPS).distinct(), affinities, GROUP_KEY)
-    first_groups = summarize(groups, ["accessfilepath"], site_first_group="min(datainicio)")
-    findings = snapshot.results.where(
-        f"codexame = 'PCR' AND codparametro IS NOT NULL AND dataresultado < {sql_day(as_of)}"
+    memberships = lookup(snapshot.rows(MEMBERSHIPS).distinct(), affinities, GROUP_KEY)
+    sites = groups.groupBy("accessfilepath").agg(F.min("datainicio").alias("site_first_group"))
+    tested = patients.join(_last_pcr_findings(snapshot, as_of), PATIENT_KEY, "left")
+    return (
+        lookup(tested, sites, ["accessfilepath"])
+        .join(forms, PATIENT_KEY, "left")
+        .join(memberships, PATIENT_KEY, "left")
     )
-    last_finding = summarize(
-        findings,
-        PATIENT_KEY,
-        pcr="max(struct(dataresultado, codparametro)).codparametro",
-        pcr_date="max(dataresultado)",
+
+
+def _last_pcr_findings(snapshot: Snapshot, as_of: date) -> DataFrame:
+    last = F.max(F.struct("dataresultado", "codparametro"))
+    return (
+        snapshot.results(LabTest.PCR)
+        .where(F.isnotnull("codparametro") & (F.col("dataresultado") < as_of))
+        .groupBy(*PATIENT_KEY)
+        .agg(last["codparametro"].alias("pcr"), last["dataresultado"].alias("pcr_date"))
     )
-    rows = lookup(patients.join(last_finding, PATIENT_KEY, "left"), first_groups, ["accessfilepath"])
-    return rows.join(forms, PATIENT_KEY, "left").join(memberships, PATIENT_KEY, "left")
 
 
-def _with_care(snapshot: Snapshot, as_of: date) -> DataFrame:
-    consults = summarize(
-        snapshot.consults.where(f"dataseguimento < {sql_day(as_of)}"),
-        PATIENT_KEY,
-        last_consult="max(dataseguimento)",
-        next_consult=next_date_of_last("dataseguimento", "dataproximaconsulta"),
+def _last_consults(snapshot: Snapshot, as_of: date) -> DataFrame:
+    last = F.max(date_pair(*CONSULT_ORDER))
+    return (
+        snapshot.consults.where(F.col("dataseguimento") < as_of)
+        .groupBy(*PATIENT_KEY)
+        .agg(first_date(last).alias("last_consult"), second_date(last).alias("next_consult"))
     )
-    return snapshot.with_facility(
-        patients_with_pickups(snapshot, as_of)
-        .join(consults, PATIENT_KEY, "left")
+
+
+def _with_care(snapshot: Snapshot, as_of: date) -> DataFrame:
+    starting = F.col("tipotarv") == FIRST_PICKUP_TYPE
+    first = F.min(F.when(starting, F.struct(*PICKUP_ORDER, "codregime")))
+    first_pickup = named(first_pickup=first["datatarv"], first_regimen=first["codregime"])
+    patients = (
+        with_age(snapshot.patients, as_of)
+        .join(last_pickups(snapshot.pickups, as_of, *first_pickup), PATIENT_KEY, "left")
+        .join(_last_consults(snapshot, as_of), PATIENT_KEY, "left")
         .join(first_and_recent_viral_load(snapshot, as_of), PATIENT_KEY, "left")
     )
+    return snapshot.with_facility(patients).withColumns(
+        {
+            "diagnosis_to_care": days_between("datadiagnostico", "dataabertura"),
+            "time_on_art_days": days_between("last_pickup", "first_pickup"),
+        }
+    )

@@ -1,37 +1,35 @@
-"""Which drug regimens patients are on, and who was switched."""
+"""Which drug regimens patients are on."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.functions.dates import sql_day
-from caretrail.operators.aggregates import summarize, summarize_levels
+from caretrail.functions.columns import named
+from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.joins import append
-from caretrail.operators.ranking import latest_rows, latest_side_by_side
-from caretrail.periods import PREVIOUS_REPORT_DATE, SUMMARY_CUTOFF, add_months, first_of_next_month
-from caretrail.plans.summary.patients import first_and_recent_viral_load, patients_with_pickups
+from caretrail.periods import SUMMARY_CUTOFF, add_months
+from caretrail.plans.summary.patients import first_and_recent_viral_load, last_pickups, with_age
 from caretrail.sinks.output import Output, publish_view
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, PATIENT_KEY, PICKUP_ORDER
+from caretrail.sources.tables import PATIENT_KEY
 
 _PROFILE = ["age_band", "age_group", "last_regimen", "recent_vl_class"]
-_AREA_LEVELS = {"district": ["provincia", "distrito", *_PROFILE], "national": _PROFILE}
-
-# Earlier pickups are looked for in this many months before the quarter.
-LOOK_BACK_MONTHS = 5
+_REPORT_LEVELS = {"district": ["provincia", "distrito", *_PROFILE], "national": _PROFILE}
+_CHECK_LEVELS = {"province": ["provincia"], "total": []}
 
 
 def last_regimen_by_year(
     spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
 ) -> DataFrame:
     """Publish the number of patients by the year and regimen of their last pickup."""
-    patients = patients_with_pickups(Snapshot(spark, source), as_of)
-    counts = summarize(
-        patients.selectExpr("year(last_pickup) AS pickup_year", "last_regimen"),
-        ["pickup_year", "last_regimen"],
-        n_patients="count(*)",
+    snapshot = Snapshot(spark, source)
+    counts = (
+        snapshot.patients.join(last_pickups(snapshot.pickups, as_of), PATIENT_KEY, "left")
+        .groupBy(F.year("last_pickup").alias("pickup_year"), "last_regimen")
+        .agg(F.count("*").alias("n_patients"))
     )
     return publish_view("last_regimen_by_year", counts)
 
@@ -45,17 +43,20 @@ def regimen_counts(
     without a regimen; ``n_nids`` does not.
     """
     snapshot = Snapshot(spark, source)
-    served = patients_with_pickups(snapshot, as_of).where(_served_in_quarter_before(as_of))
-    patients = served.join(first_and_recent_viral_load(snapshot, as_of), PATIENT_KEY, "left")
-    record = "struct(nid, last_pickup, recent_vl, recent_vl_date)"
-    counts = summarize_levels(
-        snapshot.with_facility(patients).selectExpr(
-            "*", f"IF(last_regimen IS NOT NULL, {record}, NULL) AS record"
+    served = (
+        with_age(snapshot.patients, as_of)
+        .join(_last_pickups_of_quarter(snapshot, as_of), PATIENT_KEY)
+        .join(first_and_recent_viral_load(snapshot, as_of), PATIENT_KEY, "left")
+    )
+    record = F.struct("nid", "last_pickup", "recent_vl", "recent_vl_date")
+    counts = aggregate_levels(
+        snapshot.with_facility(served).withColumn(
+            "record", F.when(F.isnotnull("last_regimen"), record)
         ),
         "area_level",
-        _AREA_LEVELS,
-        n_patients="count(DISTINCT record)",
-        n_nids="count(DISTINCT nid)",
+        _REPORT_LEVELS,
+        F.count_distinct("record").alias("n_patients"),
+        F.count_distinct("nid").alias("n_nids"),
     )
     return Output(spark, output).write("regimen_counts", counts, "area_level")
 
@@ -65,83 +66,28 @@ def regimen_quality_counts(
 ) -> DataFrame:
     """Count cards, facilities and missing regimens per province and in total."""
     snapshot = Snapshot(spark, source)
-    missing = f"last_regimen IS NULL AND {_served_in_quarter_before(as_of)}"
+    patients = snapshot.with_facility(
+        snapshot.patients.join(_last_pickups_of_quarter(snapshot, as_of), PATIENT_KEY, "left")
+    )
+    regimen_missing = F.isnotnull("last_pickup") & F.isnull("last_regimen")
     counts = {
-        "n_nids": "count(DISTINCT nid)",
-        "n_facilities": "count(DISTINCT designacao)",
-        "n_missing_regimen": f"count(DISTINCT IF({missing}, nid, NULL))",
+        "n_nids": F.count_distinct("nid"),
+        "n_facilities": F.count_distinct("designacao"),
+        "n_missing_regimen": F.count_distinct(F.when(regimen_missing, F.col("nid"))),
     }
-    patients = snapshot.with_facility(patients_with_pickups(snapshot, as_of))
-    levels = {"province": ["provincia"], "total": []}
-    found = summarize_levels(patients, "area_level", levels, **counts)
+    found = aggregate_levels(patients, "area_level", _CHECK_LEVELS, *named(**counts))
     # Grouping sets yield no row at all for an empty snapshot, which is when zeros matter most.
-    return summarize(
-        append([found, spark.sql("SELECT 'total' AS area_level")]),
-        ["area_level", "provincia"],
-        **{name: f"coalesce(sum({name}), 0)" for name in counts},
-    )
-
-
-def regimen_prior_pickups(
-    spark: SparkSession, source: str, *, quarter_end: date = PREVIOUS_REPORT_DATE
-) -> DataFrame:
-    """Publish the quarter's regimen cohort, and list each member's two latest earlier pickups."""
-    snapshot = Snapshot(spark, source)
-    cohort = publish_view("regimen_cohort", regimen_cohort(snapshot, quarter_end))
-    earlier = latest_rows(_earlier_pickups(snapshot, quarter_end), PATIENT_KEY, PICKUP_ORDER, 2)
-    return cohort.join(earlier, PATIENT_KEY, "left").selectExpr(
-        "accessfilepath", "nid", "coalesce(recency, 1) AS pickup_no", *FACILITY, "sexo",
-        "age_group", "last_regimen", "datatarv", "codregime",
-    )
-
-
-def regimen_switch(
-    spark: SparkSession, source: str, *, quarter_end: date = PREVIOUS_REPORT_DATE
-) -> DataFrame:
-    """Publish whose regimen changed over their three latest pickups before the quarter."""
-    snapshot = Snapshot(spark, source)
-    numbers = (1, 2, 3)
-    earlier = latest_side_by_side(
-        _earlier_pickups(snapshot, quarter_end),
-        PATIENT_KEY,
-        PICKUP_ORDER,
-        [f"pickup_{number}" for number in numbers],
+    zeros = spark.range(1).select(
+        *named(area_level=F.lit("total"), **dict.fromkeys(counts, F.lit(0)))
     )
-    members = regimen_cohort(snapshot, quarter_end).join(earlier, PATIENT_KEY)
-    changed = "regimen_1 != regimen_2 OR regimen_2 != regimen_3"
-    compared = members.where("pickup_2 IS NOT NULL").selectExpr(
-        "accessfilepath", "nid", *FACILITY, "sexo", "last_regimen",
-        *(
-            f"pickup_{number}.{field} AS {name}_{number}"
-            for number in numbers
-            for field, name in (("datatarv", "date"), ("codregime", "regimen"))
-        ),
-        f"IF({changed}, 'changed_regime', 'same_regime') AS comparison",
+    return (
+        append([found, zeros])
+        .groupBy("area_level", "provincia")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    return publish_view("regimen_switch", compared)
-
-
-def regimen_cohort(snapshot: Snapshot, quarter_end: date) -> DataFrame:
-    """Patients whose last pickup, as of the end of the quarter's last month, is in the quarter."""
-    patients = patients_with_pickups(snapshot, first_of_next_month(quarter_end))
-    first_day = _day_before(quarter_end, months_back=3)
-    members = patients.where(f"last_pickup BETWEEN {first_day} AND {sql_day(quarter_end)}")
-    return snapshot.with_facility(members).selectExpr(
-        "accessfilepath", "nid", *FACILITY, "sexo", "age_group", "last_pickup", "last_regimen"
-    )
-
-
-def _earlier_pickups(snapshot: Snapshot, quarter_end: date) -> DataFrame:
-    first_day = _day_before(quarter_end, months_back=3 + LOOK_BACK_MONTHS)
-    quarter_start = _day_before(quarter_end, months_back=3)
-    pickups = snapshot.pickups.where(f"datatarv >= {first_day} AND datatarv < {quarter_start}")
-    return pickups.select(*PATIENT_KEY, *PICKUP_ORDER, "codregime").distinct()
-
-
-def _day_before(quarter_end: date, months_back: int) -> str:
-    """The regimen report's periods open on the 20th, a day before a month closes."""
-    return sql_day(add_months(quarter_end, -months_back) - timedelta(days=1))
 
 
-def _served_in_quarter_before(as_of: date) -> str:
-    return f"last_pickup >= {sql_day(add_months(as_of, -3))}"
+def _last_pickups_of_quarter(snapshot: Snapshot, as_of: date) -> DataFrame:
+    day = F.col("datatarv")
+    in_quarter = snapshot.pickups.where((day >= add_months(as_of, -3)) & (day < as_of))
+    return last_pickups(in_quarter, as_of)

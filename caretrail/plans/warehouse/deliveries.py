@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.filesystem import Folder
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.columns import named
 from caretrail.sinks.output import Output
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import Snapshot
@@ -47,21 +48,16 @@ def merged_deliveries(table: VersionedTable) -> list[int]:
 
 def merge_delivery(table: VersionedTable, number: int, delivery: DataFrame) -> None:
     """Insert new pickups and update known ones. The highest delivery's values win."""
-    rows = PICKUPS.typed(delivery).selectExpr(
-        *PICKUP_KEY, *_VALUES, f"{number:d} AS first_delivery", f"{number:d} AS last_delivery"
-    )
+    numbers = named(first_delivery=F.lit(number), last_delivery=F.lit(number))
+    rows = PICKUPS.typed(delivery).select(*PICKUP_KEY, *_VALUES, *numbers)
     if table.exists():
         rows = rows.unionByName(table.read(keys=delivery.select(*PICKUP_KEY).distinct()))
-    merged = summarize(
-        rows,
-        PICKUP_KEY,
-        first_delivery="min(first_delivery)",
-        newest=f"max(struct(last_delivery, {', '.join(_VALUES)}))",
-    ).selectExpr(
-        "accessfilepath",
-        "idtarv",
-        *(f"newest.{name}" for name in _VALUES),
-        "first_delivery",
-        "newest.last_delivery",
+    newest = F.max(F.struct("last_delivery", *_VALUES))
+    merged = rows.groupBy(*PICKUP_KEY).agg(
+        *(newest[name].alias(name) for name in [*_VALUES, "last_delivery"]),
+        F.min("first_delivery").alias("first_delivery"),
+    )
+    table.upsert(
+        merged.select("accessfilepath", "idtarv", *_VALUES, "first_delivery", "last_delivery"),
+        notes={"deliveries": sorted({*merged_deliveries(table), number})},
     )
-    table.upsert(merged, notes={"deliveries": sorted({*merged_deliveries(table), number})})

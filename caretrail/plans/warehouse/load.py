@@ -3,91 +3,114 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.concurrency import map_concurrently
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.columns import is_true, named
+from caretrail.functions.text import read_date
 from caretrail.operators.joins import append, lookup
+from caretrail.plans.status.rules import revised_start
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import cached, materialize
-from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, PATIENT_KEY, PATIENTS, PICKUPS, Table
+from caretrail.sinks.scratch import materialize
+from caretrail.sources.snapshot import Snapshot, mark_as_typed
+from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, PATIENT_KEY, PICKUPS, Table
 
 QUARANTINE_REASONS = ("no_nid", "no_patient", "no_date")
 
+# A row of these tables is of no use without its date.
+_VISIT_TABLES = (PICKUPS, CONSULTS)
+
 
 def warehouse_typed_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load every raw table into ``typed/<table>``, without repeats, and account for each row.
+    """Load every raw table into the snapshot ``typed``, without repeats, and account for each row.
 
     Rows without a card number, a patient or a visit date go to ``quarantine/<table>`` as they were
-    stored, with the reason. Nothing is written if a table or column is missing.
+    stored, with the reason. Nothing is written if a table or column is missing. Other jobs can
+    take ``<output>/typed`` as their source.
     """
     snapshot, target = Snapshot(spark, source), Output(spark, output)
     snapshot.require(CLINIC_TABLES)
-    patients = materialize(snapshot.patients.selectExpr(*PATIENT_KEY, "true AS has_patient"))
+    orphans = materialize(_keys_without_patient(snapshot))
+    mark_as_typed(spark, target.path("typed"))
 
     def load(table: Table) -> DataFrame:
-        raw = snapshot.raw(table)
-        with cached(_with_reason(table, raw.distinct(), patients)) as rows:
-            usable = rows.where("reason IS NULL").selectExpr(*table.columns)
-            rejected = rows.where("reason IS NOT NULL").selectExpr("rejected.*", "reason")
-            loaded = target.write(f"typed/{table.name}", usable)
-            quarantined = target.write(f"quarantine/{table.name}", rejected)
-        fates = ((raw, "'stored'"), (loaded, "'loaded'"), (quarantined, "reason"))
-        return append(
-            rows.selectExpr(f"'{table.name}' AS table_name", f"{fate} AS fate")
-            for rows, fate in fates
-        )
+        return _load_table(table, snapshot.raw(table), orphans, target)
 
-    # A row for each name keeps empty tables in the account.
-    names = ", ".join(f"'{table.name}'" for table in CLINIC_TABLES)
-    every_table = spark.sql(f"SELECT explode(array({names})) AS table_name")
-    account = summarize(
-        append([every_table, *map_concurrently(spark, load, CLINIC_TABLES)]),
-        ["table_name"],
-        rows_in="count_if(fate = 'stored')",
-        surplus_copies="count_if(fate = 'stored') - count_if(fate != 'stored')",
-        **{reason: f"count_if(fate = '{reason}')" for reason in QUARANTINE_REASONS},
-        rows_loaded="count_if(fate = 'loaded')",
-    )
-    return target.write("load_account", account)
+    fates = append(map_concurrently(spark, load, CLINIC_TABLES))
+    return target.write("load_account", _account(fates))
 
 
 def patient_dates_revised(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each patient's start moved up to their first pickup, and exits that visits void."""
     snapshot = Snapshot(spark, source)
-    visits = summarize(
-        append([snapshot.pickups, snapshot.consults]),
-        PATIENT_KEY,
-        first_pickup="min(datatarv)",
-        last_visit="max(coalesce(datatarv, dataseguimento))",
+    visits = (
+        append([snapshot.pickups, snapshot.consults])
+        .groupBy(*PATIENT_KEY)
+        .agg(
+            F.min("datatarv").alias("first_pickup"),
+            F.max(F.coalesce("datatarv", "dataseguimento")).alias("last_visit"),
+        )
     )
-    voided = "(last_visit > datasaidatarv) IS TRUE"
-    revised = snapshot.patients.join(visits, PATIENT_KEY, "left").selectExpr(
+    voided = is_true(F.col("last_visit") > F.col("datasaidatarv"))
+    revised = snapshot.patients.join(visits, PATIENT_KEY, "left").select(
         "accessfilepath",
         "nid",
         "datainiciotarv",
         "first_pickup",
-        "least(datainiciotarv, first_pickup) AS revised_start",
+        revised_start().alias("revised_start"),
         "datasaidatarv",
         "last_visit",
-        f"IF({voided}, NULL, datasaidatarv) AS revised_exit",
-        f"{voided} AS exit_voided",
+        F.when(~voided, F.col("datasaidatarv")).alias("revised_exit"),
+        voided.alias("exit_voided"),
     )
     return Output(spark, output).write("patient_dates_revised", revised)
 
 
-def _with_reason(table: Table, raw: DataFrame, patients: DataFrame) -> DataFrame:
-    """Typed rows with a quarantine ``reason`` or null, and ``rejected`` rows' stored values."""
-    rows, reason = table.typed_beside_stored(raw), "string(NULL)"
-    if "nid" in table.columns:
-        rows = lookup(rows, patients, PATIENT_KEY)
-        undated = f"{table.event_date} IS NULL" if table in (PICKUPS, CONSULTS) else "false"
-        reason = f"""
-            CASE
-                WHEN nid IS NULL THEN 'no_nid'
-                WHEN has_patient IS NULL THEN 'no_patient'
-                WHEN {undated} THEN 'no_date'
-            END"""
-    return rows.selectExpr(
-        *table.columns, f"{reason} AS reason", "nvl2(reason, stored, NULL) AS rejected"
+def _keys_without_patient(snapshot: Snapshot) -> DataFrame:
+    """These are usually few, which lets Spark test each table against them without a shuffle."""
+    keys = append(
+        snapshot.raw(table).select(*PATIENT_KEY) for table in CLINIC_TABLES if "nid" in table.kinds
+    )
+    orphans = keys.distinct().join(snapshot.patients, PATIENT_KEY, "left_anti")
+    return orphans.withColumn("is_orphan", F.lit(True))
+
+
+def _load_table(table: Table, raw: DataFrame, orphans: DataFrame, target: Output) -> DataFrame:
+    """Store one table and its quarantine. Returns a ``fate`` for each row read and each written."""
+    judged = _with_reason(table, raw, orphans).distinct()
+    usable = judged.where(F.isnull("reason")).drop("reason")
+    loaded, quarantined = target.write_all(
+        {
+            f"typed/{table.file_name}": table.typed(usable),
+            f"quarantine/{table.name}": judged.where(F.isnotnull("reason")),
+        }
+    )
+    fates = ((raw, F.lit("read")), (loaded, F.lit("loaded")), (quarantined, F.col("reason")))
+    name = F.lit(table.name)
+    return append(rows.select(*named(table_name=name, fate=fate)) for rows, fate in fates)
+
+
+def _with_reason(table: Table, raw: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The raw rows with the first ``reason`` to quarantine each, or null."""
+    if "nid" not in table.kinds:
+        return raw.withColumn("reason", F.lit(None).cast("string"))
+    reason = F.when(F.isnull("nid"), "no_nid").when(F.col("is_orphan"), "no_patient")
+    if table in _VISIT_TABLES:
+        reason = reason.when(read_date(table.event_date).isNull(), "no_date")
+    return lookup(raw, orphans, PATIENT_KEY).select(*table.columns, reason.alias("reason"))
+
+
+def _account(fates: DataFrame) -> DataFrame:
+    fate, names = F.col("fate"), [table.name for table in CLINIC_TABLES]
+    # A row for each name keeps empty tables in the account.
+    every_table = fates.sparkSession.tvf.explode(F.lit(names)).toDF("table_name")
+    return (
+        append([every_table, fates])
+        .groupBy("table_name")
+        .agg(
+            F.count_if(fate == "read").alias("rows_in"),
+            (F.count_if(fate == "read") - F.count_if(fate != "read")).alias("surplus_copies"),
+            *(F.count_if(fate == reason).alias(reason) for reason in QUARANTINE_REASONS),
+            F.count_if(fate == "loaded").alias("rows_loaded"),
+        )
     )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.concurrency import map_concurrently
 from caretrail.operators.joins import append
@@ -67,13 +68,12 @@ def quarterly_datasets_run(
 
 def manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row of counts per dataset, also for an empty one."""
+    counts = [
+        F.count("*").alias("n_rows"),
+        F.count_distinct("nid").alias("n_nids"),
+        F.count_distinct("accessfilepath").alias("n_files"),
+        F.count_if(F.isnull("provincia")).alias("n_without_province"),
+    ]
     return append(
-        rows.selectExpr(
-            f"'{name}' AS dataset_name",
-            "count(*) AS n_rows",
-            "count(DISTINCT nid) AS n_nids",
-            "count(DISTINCT accessfilepath) AS n_files",
-            "count_if(provincia IS NULL) AS n_without_province",
-        )
-        for name, rows in datasets.items()
+        rows.agg(F.lit(name).alias("dataset_name"), *counts) for name, rows in datasets.items()
     )

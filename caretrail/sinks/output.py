@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from caretrail.concurrency import map_concurrently
 from caretrail.sinks.scratch import scratch_folder
 from caretrail.sinks.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # Extracts lie in folders named ``extract=<value>``.
 EXTRACT_FOLDER = "extract"
 
@@ -43,7 +46,7 @@ class Output:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table, with its columns in the order of the schema."""
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a Parquet table, optionally with one folder per value of a column."""
@@ -62,10 +65,17 @@ class Output:
         foldered = rows.withColumn(EXTRACT_FOLDER, F.col(by))
         return self.write(name, foldered, partition_by=EXTRACT_FOLDER).drop(EXTRACT_FOLDER)
 
+    def read_extracts(self, name: str) -> DataFrame:
+        """All extracts of a table, with the value in each one's folder name as text."""
+        # Left to itself, Spark would read a folder named 007 as the number 7.
+        columns = self.spark.read.parquet(self.path(name)).drop(EXTRACT_FOLDER).schema
+        return self.read(name, StructType(list(columns)).add(EXTRACT_FOLDER, "string"))
+
     def write_csv(self, name: str, rows: DataFrame, date_format: str = ISO_DATES) -> DataFrame:
         """Store comma-separated files with a header. Read back, empty text has become null."""
         options = {**_CSV_OPTIONS, "dateFormat": date_format}
         rows.write.csv(self.path(name), mode="overwrite", **options)
+        log.info("exported %s", self.path(name))
         return self.spark.read.csv(self.path(name), rows.schema, multiLine=True, **options)
 
     def write_report(
@@ -85,6 +95,7 @@ class Output:
     ) -> DataFrame:
         writer = rows.write.option("partitionOverwriteMode", partition_mode)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        log.info("stored %s", self.path(name))
         return self.read(name, rows.schema)
 
 

@@ -105,7 +105,7 @@ class VersionedTable:
             return
         changes = rows.withColumn("cleared", F.lit(False))
         if clearing is not None:
-            changes = append([changes, clearing.selectExpr(*self.key, "true AS cleared")])
+            changes = append([changes, clearing.select(*self.key, F.lit(True).alias("cleared"))])
         if len(commit.changes) >= MAX_CHANGE_FOLDERS:
             self.replace(self._apply(self.read(), changes), notes=notes)
             return
@@ -121,7 +121,7 @@ class VersionedTable:
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = lookup(rows, changes, self.key, "left_anti", nulls_match=True)
-        return untouched.unionByName(changes.where("NOT cleared").select(*rows.columns))
+        return untouched.unionByName(changes.where(~F.col("cleared")).select(*rows.columns))
 
     def _latest(self) -> _Commit | None:
         names = self._commits.names()
@@ -136,8 +136,7 @@ class VersionedTable:
         return name
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.spark.read.schema(schema).parquet(self._data_path(name))
-        return stored.selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(self._data_path(name)).select(*schema.names)
 
     def _data_path(self, name: str) -> str:
         return f"{self.folder}/data/{name}"

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.columns import evaluated_once
 from caretrail.operators.joins import lookup
-from caretrail.operators.ranking import over
 from caretrail.sinks.scratch import materialize
 
 # A field is wholly quoted with inner quotes doubled, or has no comma or quote. The quantifiers are
@@ -20,7 +20,8 @@ from caretrail.sinks.scratch import materialize
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-_LAYOUT = "/vintage=([^/]*)/(?:file=)?([^/]*)"
+_VINTAGE_AND_NAME = "/vintage=([^/]*)/(?:file=)?([^/]*)"
+_BLOCK = ["file_path", "file_block_start"]
 
 
 def read_extract_lines(
@@ -35,30 +36,17 @@ def read_extract_lines(
     text = spark.read.text(str(folder), lineSep=line_separator, recursiveFileLookup=True)
     # Stored first, because row ids are only meaningful within the one scan that assigns them.
     lines = materialize(
-        text.selectExpr(
-            "value AS line_text",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS row_id",
+        text.select(
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("file_block_start"),
+            F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    block = ["path", "block_start"]
-    vintage, name = (_decoded(f"regexp_extract(path, '{_LAYOUT}', {group})") for group in (1, 2))
-    blocks = (
-        summarize(lines, block, n="count(*)", first_id="min(row_id)")
-        .selectExpr("*", f"{vintage} AS vintage", f"{vintage} || '/' || {name} AS file_name")
-        .selectExpr("*", f"sum(n) {over(['file_name'], *block)} - n AS earlier_lines")
+    line_no = F.col("earlier_lines") + F.col("row_id") - F.col("first_id") + 1
+    return lookup(lines, _blocks(lines), _BLOCK, "inner").select(
+        "file_name", line_no.alias("line_no"), "vintage", "line_text"
     )
-    return lookup(lines, blocks, block, "inner").selectExpr(
-        "file_name", "earlier_lines + row_id - first_id + 1 AS line_no", "vintage", "line_text"
-    )
-
-
-def _decoded(path_part: str) -> str:
-    """SQL that undoes both the URI escaping of a path and Spark's escaping of folder names."""
-    for _ in range(2):
-        path_part = f"coalesce(try_url_decode(replace({path_part}, '+', '%2B')), {path_part})"
-    return path_part
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,37 +56,64 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     are skipped. ``problem`` is null for a good line, else ``no_header``, ``malformed`` or
     ``field_count``.
     """
-    filled = lines.where("line_text != ''")
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    filled = lines.where(text != "")
     headers = (
-        filled.where("line_no = 1")
-        .selectExpr("file_name", f"{_fields('lower(line_text)')} AS names")
-        .selectExpr(
+        filled.where(is_header)
+        .withColumn("names", _fields(F.lower(text)))
+        .select(
             "file_name",
-            "array_size(names) AS width",
-            *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in columns),
+            F.array_size("names").alias("width"),
+            F.transform(
+                F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1
+            ).alias("positions"),
         )
     )
-    # The generator stops Catalyst from splitting the line again for every filter on a field.
-    split = lookup(filled.where("line_no != 1"), headers, ["file_name"]).selectExpr(
-        "*", f"explode(array({_fields('line_text')})) AS fields"
+    split = lookup(filled.where(~is_header), headers, ["file_name"]).withColumn(
+        "fields", evaluated_once(_fields(text))
     )
-    return split.selectExpr(
-        *lines.columns,
-        """CASE
-            WHEN width IS NULL THEN 'no_header'
-            WHEN fields IS NULL THEN 'malformed'
-            WHEN size(fields) != width THEN 'field_count'
-        END AS problem""",
-        *(f"nullif(get(fields, {name}_at), '') AS {name}" for name in columns),
+    problem = (
+        F.when(F.isnull("width"), "no_header")
+        .when(F.isnull("fields"), "malformed")
+        .when(F.size("fields") != F.col("width"), "field_count")
+    )
+    values = (
+        F.nullif(F.get("fields", F.get("positions", index)), F.lit("")).alias(name)
+        for index, name in enumerate(columns)
+    )
+    return split.select(*lines.columns, problem.alias("problem"), *values)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block that was read, with its file, its first row id and the file's lines before it."""
+    vintage, name = (
+        _unescaped(F.regexp_extract("file_path", _VINTAGE_AND_NAME, group)) for group in (1, 2)
+    )
+    through_block = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*_BLOCK))
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_id"))
+        .withColumns({"vintage": vintage, "file_name": F.concat_ws("/", vintage, name)})
+        .withColumn("earlier_lines", through_block - F.col("n_lines"))
+    )
+
+
+def _unescaped(path_part: Column) -> Column:
+    """Undo both the URI escaping of a path and Spark's escaping of folder names."""
+    for _ in range(2):
+        keeping_plus_signs = F.replace(path_part, F.lit("+"), F.lit("%2B"))
+        path_part = F.coalesce(F.try_url_decode(keeping_plus_signs), path_part)
+    return path_part
+
+
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a line; null unless it is well-formed."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_WELL_FORMED), F.transform(as_written, _unquoted)
     )
 
 
-def _fields(line: str) -> str:
-    """SQL for the unquoted fields of a line; null unless it is well-formed."""
-    unquoted = """IF(startswith(field, '"'),
-        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_WELL_FORMED}'
-            THEN transform(regexp_extract_all({line} || ',', r'({_FIELD}),'), field -> {unquoted})
-    END"""
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

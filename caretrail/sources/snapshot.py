@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from datetime import date
+from datetime import date, datetime, time, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.codes import LabTest
 from caretrail.concurrency import map_concurrently
 from caretrail.filesystem import Folder
-from caretrail.functions.text import read_code
 from caretrail.sources.tables import (
     CONSULTS,
     FACILITIES,
@@ -21,21 +21,27 @@ from caretrail.sources.tables import (
     PATIENTS,
     PICKUPS,
     PLACE_NAMES,
-    VIRAL_LOAD,
     Table,
 )
 
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
+# A folder that holds this file is a typed snapshot.
+_TYPED_MARKER = "_typed.json"
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class SourceError(ValueError):
-    """A snapshot lacks a table or column that a job needs."""
+    """A snapshot lacks something that a job needs."""
 
 
 class Snapshot:
-    """Lazy access to the tables at ``<folder>/<table>.parquet``."""
+    """Lazy access to the tables at ``<folder>/<table>.parquet``.
+
+    A raw snapshot holds the tables as the sites sent them. A typed one, made by the warehouse load,
+    holds real dates and no repeats: nothing is parsed again and date filters reach the files.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, filters: Mapping[str, RowFilter] | None = None
@@ -43,6 +49,8 @@ class Snapshot:
         self.spark = spark
         self.folder = str(folder)
         self._filters = dict(filters or {})
+        self._files = Folder(spark, self.folder)
+        self.is_typed = self._files.exists(_TYPED_MARKER)
 
     def narrowed(self, column: str, keep: RowFilter) -> Snapshot:
         """The same snapshot with a filter applied to every table that has the column."""
@@ -50,80 +58,70 @@ class Snapshot:
 
     def entered_before(self, day: date) -> Snapshot:
         """The warehouse as it stood when a UTC day began. Migrated rows have no time and stay."""
-        earlier = f"entered_at IS NULL OR entered_at < TIMESTAMP'{day:%Y-%m-%d} 00:00:00Z'"
+        midnight = datetime.combine(day, time.min, timezone.utc)
+        earlier = F.isnull("entered_at") | (F.col("entered_at") < midnight)
         return self.narrowed("entered_at", lambda rows: rows.where(earlier))
 
     def raw(self, table: Table) -> DataFrame:
-        """A table as stored, under its declared schema."""
-        rows = self.spark.read.schema(table.schema).parquet(self._path(table))
-        for column, keep in self._filters.items():
-            if column in table.columns:
-                rows = keep(rows)
-        return rows
-
-    def typed(self, table: Table) -> DataFrame:
-        """Every stored row of a table, repeats included, with dates, numbers and codes read."""
-        return table.typed(self.raw(table))
+        """A table as the sites sent it, under its declared schema."""
+        self._require_raw()
+        return self._stored(table)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
-        """A table's stored rows as a stream that picks up files as they are added."""
+        """A raw table as a stream that picks up files as they are added."""
+        self._require_raw()
         # A glob is accepted whether it matches a single file or a folder of them.
         return (
             self.spark.readStream.schema(table.schema)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{self.folder}/{{{_file_name(table)}}}")
+            .parquet(f"{self.folder}/{{{table.file_name}}}")
         )
 
-    def require(self, tables: Iterable[Table]) -> None:
-        """Raise :class:`SourceError` unless the tables exist with all their columns.
+    def rows(self, table: Table) -> DataFrame:
+        """Every stored row of a table, repeats included, with dates, numbers and codes read."""
+        return self._layout(table).typed(self._stored(table))
 
-        Under a declared schema a missing column would silently read as nulls.
-        """
-        problems = [found for found in map_concurrently(self.spark, self._problem, tables) if found]
-        if problems:
-            raise SourceError(f"{self.folder}: {'; '.join(problems)}")
+    def dated(self, table: Table) -> DataFrame:
+        """The typed rows that have a readable event date, repeats included."""
+        return self._layout(table).dated(self._stored(table))
 
-    def fingerprint(self, tables: Iterable[Table]) -> dict[str, list[int]]:
-        """Size and time of last change per table path, to notice that a table was replaced."""
-        names = {self._path(table): _file_name(table) for table in tables}
-        files = self._files
-        return {path: [files.size(name), files.modified(name)] for path, name in names.items()}
+    def events(self, table: Table, *, repeats: bool = True) -> DataFrame:
+        """The typed rows that have a card number and a readable event date.
+
+        Removing repeats takes a shuffle, so jobs that only look for first and last events keep
+        them. It is done on the stored text: two entries that merely read alike stay two events.
+        """
+        stored = self._stored(table)
+        return self._layout(table).events(stored if repeats or self.is_typed else stored.distinct())
 
     @cached_property
     def patients(self) -> DataFrame:
         """One typed row per patient, partitioned by the patient key for the joins that follow."""
-        return self.typed(PATIENTS).dropDuplicates(PATIENT_KEY)
+        return self.rows(PATIENTS).dropDuplicates(PATIENT_KEY)
 
     @cached_property
     def pickups(self) -> DataFrame:
-        """Drug pickups with a card number and a date. Repeats are still in."""
-        return PICKUPS.events(self.raw(PICKUPS))
+        """Drug pickups with a card number and a date, repeats included."""
+        return self.events(PICKUPS)
 
     @cached_property
     def consults(self) -> DataFrame:
-        """Consultations with a card number and a date. Repeats are still in."""
-        return CONSULTS.events(self.raw(CONSULTS))
-
-    @cached_property
-    def results(self) -> DataFrame:
-        """Laboratory results with a card number and a date. Repeats are still in."""
-        return LAB_RESULTS.events(self.raw(LAB_RESULTS))
+        """Consultations with a card number and a date, repeats included."""
+        return self.events(CONSULTS)
 
     @cached_property
     def viral_loads(self) -> DataFrame:
-        """The results of viral load tests, with or without a readable value."""
-        return self.results.where(f"codexame = '{VIRAL_LOAD}'")
+        """Dated viral loads, with or without a readable value, repeats included."""
+        return self.results(LabTest.VIRAL_LOAD)
 
-    def distinct_results(self, test: str) -> DataFrame:
-        """The results of one test, where rows that are equal as stored count once."""
-        return LAB_RESULTS.events(
-            self.raw(LAB_RESULTS).where(read_code("codexame") == test).distinct()
-        )
+    def results(self, test: str, *, repeats: bool = True) -> DataFrame:
+        """The :meth:`events` of one laboratory test."""
+        return self.events(LAB_RESULTS, repeats=repeats).where(F.col("codexame") == test)
 
     def facilities(self, *columns: str) -> DataFrame:
         """Columns of the facility list, marked for broadcast only if the list is small."""
-        rows = self.raw(FACILITIES).select(*columns)
-        small = self._files.size(_file_name(FACILITIES)) <= MAX_BROADCAST_BYTES
+        rows = self._stored(FACILITIES).select(*columns)
+        small = self._files.size(FACILITIES.file_name) <= MAX_BROADCAST_BYTES
         return F.broadcast(rows) if small else rows
 
     def with_facility(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -134,20 +132,54 @@ class Snapshot:
         """Add place names by ``hdd`` alone. An id with two descriptions doubles its rows."""
         return rows.join(self.facilities("hdd", *PLACE_NAMES).distinct(), "hdd", "left")
 
-    @cached_property
-    def _files(self) -> Folder:
-        return Folder(self.spark, self.folder)
+    def has(self, table: Table) -> bool:
+        """Whether the snapshot holds the table."""
+        return self._files.exists(table.file_name)
+
+    def require(self, tables: Iterable[Table]) -> None:
+        """Raise :class:`SourceError` unless the tables exist with all their columns.
+
+        Under a declared schema a missing column would silently read as nulls.
+        """
+        problems = [found for found in map_concurrently(self.spark, self._problem, tables) if found]
+        if problems:
+            raise SourceError(f"{self.folder}: {'; '.join(problems)}")
+
+    def fingerprint(self, tables: Iterable[Table]) -> dict[str, list[int]]:
+        """Size and time of last change per table path, to notice that a table was replaced."""
+        files = self._files
+        return {
+            self._path(table): [files.size(table.file_name), files.modified(table.file_name)]
+            for table in tables
+        }
+
+    def _layout(self, table: Table) -> Table:
+        return table.already_typed() if self.is_typed else table
+
+    def _stored(self, table: Table) -> DataFrame:
+        rows = self.spark.read.schema(self._layout(table).schema).parquet(self._path(table))
+        for column, keep in self._filters.items():
+            if column in table.columns:
+                rows = keep(rows)
+        return rows
 
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{_file_name(table)}"
+        return f"{self.folder}/{table.file_name}"
+
+    def _require_raw(self) -> None:
+        if self.is_typed:
+            raise SourceError(f"{self.folder} is typed, but this job reads the raw tables")
 
     def _problem(self, table: Table) -> str | None:
-        if not self._files.exists(_file_name(table)):
+        if not self.has(table):
             return f"table {table.name} is missing"
         stored = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
         missing = [name for name in table.columns if name not in stored]
         return f"table {table.name} lacks {', '.join(missing)}" if missing else None
 
 
-def _file_name(table: Table) -> str:
-    return f"{table.name}.parquet"
+def mark_as_typed(spark: SparkSession, folder: str) -> None:
+    """Declare that the tables in a folder are typed and free of repeats."""
+    files = Folder(spark, folder)
+    if not files.exists(_TYPED_MARKER):
+        files.create_json(_TYPED_MARKER, {})

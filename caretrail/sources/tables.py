@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import evaluated_once
 from caretrail.functions.text import read_code, read_date, read_number
 
 # A card number is unique only within its site file. It comes first because file paths all begin
@@ -18,32 +21,42 @@ PICKUP_KEY = ["idtarv", "accessfilepath"]
 PLACE_NAMES = ["provincia", "distrito", "designacao"]
 FACILITY = ["hdd", *PLACE_NAMES]
 
-# "First" and "last" among a patient's pickups follow these columns, nulls lowest.
+# "First" and "last" among a patient's events follow these columns, nulls lowest.
 PICKUP_ORDER = ["datatarv", "dataproxima", "idtarv"]
+CONSULT_ORDER = ["dataseguimento", "dataproximaconsulta"]
+RESULT_ORDER = ["dataresultado", "resultado"]
 
-# The test code of a viral load.
-VIRAL_LOAD = "CARGA VIRAL"
 
-_READERS = {"date": read_date, "number": read_number, "code": read_code}
+@dataclass(frozen=True)
+class Kind:
+    """A column's Spark type. With a ``reader``, the column is stored as text and has to be read."""
 
+    type: str
+    reader: Callable[[str], Column] | None = None
 
-@dataclass(frozen=True)
-class Table:
-    """A raw table.
+    @property
+    def stored_type(self) -> str:
+        """The Spark type of the column in the files."""
+        return "string" if self.reader else self.type
 
-    ``layout`` lists ``name kind`` pairs. The kinds ``date``, ``number`` and ``code`` are stored as
-    text and need reading; any other kind is the Spark type of a column that is used as stored.
-    """
+
+TEXT = Kind("string")
+INT = Kind("int")
+BIGINT = Kind("bigint")
+TIMESTAMP = Kind("timestamp")
+DATE = Kind("date", read_date)
+NUMBER = Kind("double", read_number)
+CODE = Kind("string", read_code)
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A stored table. If its rows are events, ``event_date`` names the column that dates them."""
 
     name: str
-    layout: str
+    kinds: Mapping[str, Kind]
     event_date: str | None = None
 
-    @property
-    def kinds(self) -> dict[str, str]:
-        """The kind of each column, in stored order."""
-        return dict(entry.split() for entry in self.layout.split(","))
-
     @property
     def columns(self) -> list[str]:
         """The names of the stored columns."""
@@ -52,95 +65,178 @@ class Table:
     @property
     def schema(self) -> str:
         """The stored schema, as DDL."""
-        return ", ".join(
-            f"{name} {'string' if kind in _READERS else kind}" for name, kind in self.kinds.items()
-        )
+        return ", ".join(f"{name} {kind.stored_type}" for name, kind in self.kinds.items())
+
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder in a snapshot."""
+        return f"{self.name}.parquet"
+
+    def already_typed(self) -> Table:
+        """The same table as it is stored once its text has been read."""
+        return replace(self, kinds={name: Kind(kind.type) for name, kind in self.kinds.items()})
 
-    def typed(self, raw: DataFrame) -> DataFrame:
+    def typed(self, stored: DataFrame) -> DataFrame:
         """All rows, with their dates, numbers and codes read."""
-        return raw.withColumns(self._readers())
+        return stored.withColumns(self._readers)
 
-    def typed_beside_stored(self, raw: DataFrame) -> DataFrame:
+    def typed_beside_stored(self, stored: DataFrame) -> DataFrame:
         """The typed rows, each with its unread values in the struct ``stored``."""
-        return self.typed(raw.selectExpr("*", f"struct({', '.join(self.columns)}) AS stored"))
+        return stored.withColumns({**self._readers, "stored": F.struct(*self.columns)})
 
-    def dated(self, raw: DataFrame) -> DataFrame:
+    def dated(self, stored: DataFrame) -> DataFrame:
         """The typed rows that have a readable event date."""
-        readers = self._readers()
-        # Catalyst copies a column's expression into every filter on it, but cannot look through a
-        # generator. This way the date is parsed once per row, not three or four times.
-        readers[self.event_date] = F.explode(F.array(readers[self.event_date]))
-        return raw.withColumns(readers).where(f"{self.event_date} IS NOT NULL")
+        readers = {
+            name: evaluated_once(reader) if name == self.event_date else reader
+            for name, reader in self._readers.items()
+        }
+        return stored.withColumns(readers).where(F.isnotnull(self.event_date))
 
-    def events(self, raw: DataFrame) -> DataFrame:
+    def events(self, stored: DataFrame) -> DataFrame:
         """The typed rows that have a card number and a readable event date."""
-        return self.dated(raw.where("nid IS NOT NULL"))
+        return self.dated(stored.where(F.isnotnull("nid")))
 
+    @cached_property
     def _readers(self) -> dict[str, Column]:
-        return {name: _READERS[kind](name) for name, kind in self.kinds.items() if kind in _READERS}
+        return {name: kind.reader(name) for name, kind in self.kinds.items() if kind.reader}
 
 
 FACILITIES = Table(
     "t_hdd",
-    """hdd string, provincia string, distrito string, designacao string, localidade string,
-    accessfilepath string""",
+    {
+        "hdd": TEXT,
+        "provincia": TEXT,
+        "distrito": TEXT,
+        "designacao": TEXT,  # facility name
+        "localidade": TEXT,
+        "accessfilepath": TEXT,  # site file
+    },
 )
 PATIENTS = Table(
     "t_paciente",
-    """nid string, accessfilepath string, hdd string, sexo code, datanasc date, idade int,
-    meses int, current_age int, codproveniencia code, datadiagnostico date, dataabertura date,
-    datainiciotarv date, datasaidatarv date, codestado code""",
+    {
+        "nid": TEXT,  # card number
+        "accessfilepath": TEXT,
+        "hdd": TEXT,  # facility id
+        "sexo": CODE,
+        "datanasc": DATE,  # birth
+        "idade": INT,  # years of age at enrolment
+        "meses": INT,  # further months of age at enrolment
+        "current_age": INT,
+        "codproveniencia": CODE,  # service of entry
+        "datadiagnostico": DATE,
+        "dataabertura": DATE,  # enrolment
+        "datainiciotarv": DATE,  # start of treatment
+        "datasaidatarv": DATE,  # exit
+        "codestado": CODE,  # reason for the exit
+    },
 )
 PICKUPS = Table(
     "t_tarv",
-    """idtarv bigint, nid string, accessfilepath string, datatarv date, dataproxima date, dias int,
-    codregime code, tipotarv code, entered_at timestamp""",
+    {
+        "idtarv": BIGINT,  # row number within the site file
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "datatarv": DATE,
+        "dataproxima": DATE,  # next scheduled pickup
+        "dias": INT,  # days supplied
+        "codregime": CODE,  # regimen
+        "tipotarv": CODE,  # start, continuation, restart, change or transfer in
+        "entered_at": TIMESTAMP,  # when the row was keyed in; null for migrated rows
+    },
     event_date="datatarv",
 )
 CONSULTS = Table(
     "t_seguimento",
-    """nid string, accessfilepath string, dataseguimento date, dataproximaconsulta date,
-    gravidez int, idade int, estadiooms code, entered_at timestamp""",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "dataseguimento": DATE,
+        "dataproximaconsulta": DATE,  # next scheduled consultation
+        "gravidez": INT,  # 1 if pregnant
+        "idade": INT,
+        "estadiooms": CODE,  # clinical stage
+        "entered_at": TIMESTAMP,
+    },
     event_date="dataseguimento",
 )
 LAB_RESULTS = Table(
     "t_resultadoslaboratorio",
-    """nid string, accessfilepath string, codexame code, codparametro code, resultado number,
-    dataresultado date, datapedido date, entered_at timestamp""",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "codexame": CODE,  # test
+        "codparametro": CODE,  # unit of a CD4 result, or finding of a PCR test
+        "resultado": NUMBER,
+        "dataresultado": DATE,
+        "datapedido": DATE,  # request
+        "entered_at": TIMESTAMP,
+    },
     event_date="dataresultado",
 )
 VITAL_SIGNS = Table(
     "t_observacaopaciente",
-    "nid string, accessfilepath string, dataobservacao date, codobservacao code, valor number",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "dataobservacao": DATE,
+        "codobservacao": CODE,  # which sign
+        "valor": NUMBER,
+    },
 )
 INTAKE_FORMS = Table(
     "t_adulto",
-    """nid string, accessfilepath string, gravida int, codestadocivil code, nrfilhos int,
-    codnivel code, codprofissao code, tipoaleitamento code""",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "gravida": INT,  # 1 if pregnant
+        "codestadocivil": CODE,  # civil status
+        "nrfilhos": INT,  # children
+        "codnivel": CODE,  # schooling
+        "codprofissao": CODE,  # work
+        "tipoaleitamento": CODE,  # infant feeding
+    },
 )
 GROUPS = Table(
     "t_gaac",
-    """numgaac bigint, accessfilepath string, hdd string, datainicio date, afinidade code,
-    datadesintegracao date""",
+    {
+        "numgaac": BIGINT,  # group number within the site file
+        "accessfilepath": TEXT,
+        "hdd": TEXT,
+        "datainicio": DATE,  # founding
+        "afinidade": CODE,  # what binds the members
+        "datadesintegracao": DATE,  # end
+    },
     event_date="datainicio",
 )
 MEMBERSHIPS = Table(
     "t_gaac_actividades",
-    """nid string, accessfilepath string, numgaac bigint, datainscricao date, datasaida date,
-    motivo string""",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "numgaac": BIGINT,
+        "datainscricao": DATE,  # joining
+        "datasaida": DATE,  # leaving
+        "motivo": TEXT,  # reason for leaving
+    },
 )
 TRACINGS = Table(
     "t_buscaactiva",
-    """nid string, accessfilepath string, datacomecoufaltar date, codmotivoabandono code,
-    codreferencia string""",
+    {
+        "nid": TEXT,
+        "accessfilepath": TEXT,
+        "datacomecoufaltar": DATE,  # first day missed
+        "codmotivoabandono": CODE,  # reason for staying away
+        "codreferencia": TEXT,  # remarks
+    },
     event_date="datacomecoufaltar",
 )
 MEDICINES = Table(
     "t_tratamentoseguimento",
-    "nid string, accessfilepath string, codtratamento code, datatratamento date",
+    {"nid": TEXT, "accessfilepath": TEXT, "codtratamento": CODE, "datatratamento": DATE},
 )
 EXTRACT_LINES = Table(
-    "enrolment_lines", "file_name string, line_no bigint, vintage string, line_text string"
+    "enrolment_lines", {"file_name": TEXT, "line_no": BIGINT, "vintage": TEXT, "line_text": TEXT}
 )
 
 CLINIC_TABLES = (
@@ -156,3 +252,4 @@ CLINIC_TABLES = (
     TRACINGS,
     MEDICINES,
 )
+ALL_TABLES = (*CLINIC_TABLES, EXTRACT_LINES)

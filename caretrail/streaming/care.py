@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize
 from caretrail.operators.visits import condense_visits, expand_visits, visit_log
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.laboratory.followup import followup_events, high_load_followups
-from caretrail.plans.status.rules import TWENTY_EIGHT_DAY
+from caretrail.plans.status.rules import is_active, twenty_eight_day_rule, with_status
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import (
@@ -63,11 +63,12 @@ def stream_active_by_facility(
     )
     arriving = condense_visits(visit_log(pickups, consults), dates)
     last_visits = keep_aggregate(arriving, target, f"last_visits/{evaluation_date}", PATIENT_KEY)
-    statuses = TWENTY_EIGHT_DAY.apply(expand_visits(snapshot.patients, last_visits, dates))
-    counts = summarize(
-        statuses, FACILITY_KEY, n_patients="count(*)", n_active="count_if(is_active)"
+    counts = (
+        with_status(expand_visits(snapshot.patients, last_visits, dates), twenty_eight_day_rule)
+        .groupBy(*FACILITY_KEY)
+        .agg(F.count("*").alias("n_patients"), F.count_if(is_active()).alias("n_active"))
     )
-    report = snapshot.with_facility(counts).selectExpr(
+    report = snapshot.with_facility(counts).select(
         "accessfilepath", *FACILITY, "n_patients", "n_active"
     )
     return target.versioned(f"active_by_facility/{evaluation_date}", FACILITY_KEY).replace(report)

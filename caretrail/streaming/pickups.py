@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
-from caretrail.functions.dates import utc_day
+from caretrail.functions.dates import days_between, utc_day
 from caretrail.functions.labels import pickup_type
-from caretrail.operators.aggregates import summarize
+from caretrail.functions.text import read_date
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.punctuality import missed_appointments
+from caretrail.plans.summary.patients import last_pickups
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUP_ORDER, PICKUPS
+from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUPS
 from caretrail.streaming.runner import FILES_PER_BATCH, drain, keep_aggregate, keep_per_patient
 
 # A pickup keyed in more than this many days after it took place is a late entry.
@@ -34,24 +36,12 @@ def stream_latest_pickup(
     """
     target = Output(spark, output)
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
-    latest = summarize(
-        PICKUPS.events(arriving),
-        PATIENT_KEY,
-        first_pickup="min(datatarv)",
-        latest=f"max(struct({', '.join(PICKUP_ORDER)}, codregime))",
-    ).selectExpr(
-        "accessfilepath",
-        "nid",
-        "first_pickup",
-        "latest.datatarv AS last_pickup",
-        "latest.dataproxima AS next_pickup",
-        "latest.codregime AS last_regimen",
-    )
-    unusable = (
-        PICKUPS.typed_beside_stored(arriving)
-        .where("nid IS NULL OR datatarv IS NULL")
-        .selectExpr("stored.*", "IF(nid IS NULL, 'no_nid', 'no_date') AS reason")
+    first_pickup = F.min("datatarv").alias("first_pickup")
+    latest = last_pickups(PICKUPS.events(arriving), date.max, first_pickup).select(
+        "accessfilepath", "nid", "first_pickup", "last_pickup", "next_pickup", "last_regimen"
     )
+    reason = F.when(F.isnull("nid"), "no_nid").when(read_date("datatarv").isNull(), "no_date")
+    unusable = arriving.withColumn("reason", reason).where(F.isnotnull("reason"))
 
     def set_aside(rows: DataFrame, batch_id: int) -> None:
         target.write(f"pickup_quarantine/batch={batch_id}", rows)
@@ -74,18 +64,18 @@ def stream_dispensing_counts(
     """Keep pickup counts per site, month and supply current, counting resent rows once."""
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
     group = ["accessfilepath", "month_start", "pickup_type"]
-    pickups = (
+    counts = (
         PICKUPS.dated(arriving)
-        .withColumns({"pickup_type": pickup_type("dias"), "entered_on": utc_day("entered_at")})
-        .selectExpr(
+        .select(
             *PICKUP_KEY,
-            "trunc(datatarv, 'month') AS month_start",
-            "pickup_type",
-            f"datediff(entered_on, datatarv) > {LATE_ENTRY_DAYS} AS late",
+            F.trunc("datatarv", "month").alias("month_start"),
+            pickup_type("dias").alias("pickup_type"),
+            (days_between("datatarv", utc_day("entered_at")) > LATE_ENTRY_DAYS).alias("late"),
         )
         .dropDuplicates(PICKUP_KEY)
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_pickups"), F.count_if("late").alias("n_late"))
     )
-    counts = summarize(pickups, group, n_pickups="count(*)", n_late="count_if(late)")
     return keep_aggregate(counts, Output(spark, output), "dispensing_by_site", group)
 
 

@@ -2,7 +2,7 @@ from functools import partial
 
 import pytest
 
-from caretrail.functions import labels
+from caretrail.functions import columns, labels
 from tests.support.frames import evaluate
 
 BOUNDARIES = {
@@ -39,5 +39,5 @@ def test_cd4_counts_between_two_bands_have_no_severity(spark):
 
 def test_recode_takes_any_text_literally(spark):
     mapping = {"d'água": "it's", "a\\b": "c\\", None: "none"}
-    recode = partial(labels.recode, labels=mapping)
+    recode = partial(columns.recode, labels=mapping)
     assert evaluate(spark, recode, "string", [*mapping, "other"]) == {**mapping, "other": None}

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from caretrail.operators.aggregates import summarize_levels
+from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.statistics import DETAIL_PERCENTILES, describe_counts, kaplan_meier
 from tests.support.compare import rows_of
 from tests.support.frames import frame
@@ -46,5 +47,5 @@ def test_kaplan_meier_keeps_censored_rows_at_risk_until_they_leave(spark):
 
 def test_levels_tell_a_null_group_from_a_total(spark):
     rows = frame(spark, "place string", [("a",), (None,), (None,)])
-    counts = summarize_levels(rows, "level", {"place": ["place"], "total": []}, n="count(*)")
+    counts = aggregate_levels(rows, "level", {"place": ["place"], "total": []}, F.count("*"))
     assert rows_of(counts) == [("place", None, 2), ("place", "a", 1), ("total", None, 3)]

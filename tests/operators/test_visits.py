@@ -2,6 +2,7 @@ import random
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretrail.operators.visits import visit_log, visits_as_of, visits_by_deadline
 from caretrail.sources.snapshot import Snapshot
@@ -59,7 +60,8 @@ def test_fixed_dates_against_brute_force(spark, warehouse, histories):
 def test_own_deadlines_against_brute_force(spark, warehouse, histories):
     snapshot = Snapshot(spark, warehouse.save())
     log = visit_log(snapshot.pickups, snapshot.consults)
-    found = visits_by_deadline(snapshot.patients, log, ["datainiciotarv - 1", "datainiciotarv"])
+    deadlines = [F.date_sub("datainiciotarv", 1), F.col("datainiciotarv")]
+    found = visits_by_deadline(snapshot.patients, log, deadlines)
     expected = {
         (
             nid,

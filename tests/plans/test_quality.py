@@ -1,6 +1,6 @@
 from caretrail.plans.quality.duplicates import qc_duplicate_nids
 from caretrail.plans.quality.sites import fetch_partner_rows, qc_partner_extracts
-from caretrail.plans.quality.visits import qc_patient_trace
+from caretrail.plans.quality.trace import qc_patient_trace
 from tests.support.compare import rows_of
 from tests.support.warehouse import OTHER_SITE, SITE
 

@@ -4,7 +4,7 @@ import pytest
 
 from caretrail.operators.checks import CheckFailed
 from caretrail.periods import REPORT_DATE
-from caretrail.plans.status import monthly, quarterly
+from caretrail.plans.status import ageing, monthly, quarterly
 from caretrail.plans.status.activity import MEASURES, activity_matrices, activity_matrix_combined
 from caretrail.plans.status.current import active_status, status_restatement
 from caretrail.plans.status.projection import project_states
@@ -99,7 +99,7 @@ def test_restatement_between_two_stored_snapshots(spark, warehouse, tmp_path):
 def test_a_child_who_grows_into_the_next_band_is_not_lost(spark, warehouse):
     warehouse.patient("1", datanasc="2014-02-10")
     warehouse.pickup("1", "2018-12-01", "2019-06-01")
-    flows = quarterly.age_band_flows(spark, warehouse.save(), quarter_starts=[date(2018, 12, 21)])
+    flows = ageing.age_band_flows(spark, warehouse.save(), quarter_starts=[date(2018, 12, 21)])
     assert rows_of(flows, "age_band", "active_before", "aged_out", "lost", "aged_in") == [
         ("1-4", 1, 1, 0, 0),
         ("5-9", 0, 0, 0, 1),

@@ -3,7 +3,7 @@ from datetime import date
 
 from caretrail.plans.summary import measures
 from caretrail.plans.summary.patients import patient_summary
-from caretrail.plans.summary.regimens import regimen_prior_pickups, regimen_switch
+from caretrail.plans.summary.switches import regimen_prior_pickups, regimen_switch
 from tests.support.compare import by_nid, rows_of
 
 
@@ -22,7 +22,7 @@ def test_each_measure_has_its_own_view(spark, samples):
     source = str(samples / "sf0.001")
     returned = Counter(rows_of(measures.lab_measure_views(spark, source), "view_name"))
     returned += Counter(rows_of(measures.vital_sign_views(spark, source), "view_name"))
-    for name in (*measures.LAB_VIEWS, *measures.VITAL_SIGN_VIEWS):
+    for name in (*measures.lab_views(), *measures.sign_views()):
         assert spark.table(name).count() == returned[(name,)]
 
 

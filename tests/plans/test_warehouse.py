@@ -31,7 +31,7 @@ def test_the_load_types_good_rows_and_quarantines_raw_ones(spark, warehouse, out
     before = {file: file.read_bytes() for file in Path(source).rglob("part-*")}
     account = warehouse_typed_load(spark, source, output)
     assert ("t_seguimento", 6, 1, 1, 1, 1, 2) in rows_of(account)
-    typed = spark.read.parquet(f"{output}/typed/t_seguimento")
+    typed = spark.read.parquet(f"{output}/typed/t_seguimento.parquet")
     assert rows_of(typed, "dataseguimento") == [(date(2019, 1, 31),)] * 2
     quarantine = spark.read.parquet(f"{output}/quarantine/t_seguimento")
     assert by_nid(quarantine, "dataseguimento", "reason") == {

@@ -9,14 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caretrail.sources.tables import CLINIC_TABLES, EXTRACT_LINES
+from caretrail.sources.tables import ALL_TABLES
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of a statement over the raw tables of a snapshot folder."""
     with duckdb.connect() as connection:
-        for table in (*CLINIC_TABLES, EXTRACT_LINES):
-            path = Path(folder) / f"{table.name}.parquet"
+        for table in ALL_TABLES:
+            path = Path(folder) / table.file_name
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table.name)
         return pa.table(connection.sql(statement))

@@ -11,12 +11,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from caretrail.sources import tables
-from caretrail.sources.tables import CLINIC_TABLES, EXTRACT_LINES, Table
+from caretrail.sources.tables import ALL_TABLES, EXTRACT_LINES, Table
 
 SITE = "sites\\AAA\\AAA001.mdb"
 OTHER_SITE = "sites\\BBB\\BBB002 (cópia antiga).mdb"
 
-_STORED_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+_STORED_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 class Warehouse:
@@ -62,12 +67,12 @@ class Warehouse:
     def save(self) -> str:
         """Write the rows added since the last save, and return the snapshot's folder."""
         number = next(self._saves)
-        for table in (*CLINIC_TABLES, EXTRACT_LINES):
+        for table in ALL_TABLES:
             rows = self._unsaved.pop(table, [])
             if rows or number == 0:
                 kinds = table.kinds.items()
-                schema = pa.schema({name: _STORED_TYPES.get(k, pa.string()) for name, k in kinds})
-                path = self.folder / f"{table.name}.parquet" / f"part-{number}.parquet"
+                schema = pa.schema({name: _STORED_TYPES[kind.stored_type] for name, kind in kinds})
+                path = self.folder / table.file_name / f"part-{number}.parquet"
                 path.parent.mkdir(parents=True, exist_ok=True)
                 pq.write_table(pa.Table.from_pylist(rows, schema), path)
         return str(self.folder)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from caretrail.definitions import definition
 from caretrail.sinks.versioned import VersionedTable
-from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, EXTRACT_LINES, LAB_RESULTS, PICKUPS
+from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
 from caretrail.streaming import care, pickups
 from tests.support.compare import assert_matches_sql, by_nid, rows_of
 from tests.support.frames import interrupt
@@ -25,14 +25,14 @@ PARTS = 3
 
 def arrive(source, inbox, part):
     """Copy one random share of each event table, and with the first share all other tables."""
-    for table in (*CLINIC_TABLES, EXTRACT_LINES):
-        rows = pq.read_table(Path(source, f"{table.name}.parquet"))
+    for table in ALL_TABLES:
+        rows = pq.read_table(Path(source, table.file_name))
         if table in (PICKUPS, CONSULTS, LAB_RESULTS):
             shuffled = random.Random(7).sample(range(len(rows)), len(rows))
             rows = rows.take(shuffled[part::PARTS])
         elif part > 0:
             continue
-        folder = inbox / f"{table.name}.parquet"
+        folder = inbox / table.file_name
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows, folder / f"{part}.parquet")
     return str(inbox)
