@@ -9,39 +9,55 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from caretrail.catalog import Job, all_jobs
+from caretrail.operators.checks import CheckFailed
+from caretrail.scratch import temporary_scratch
 from caretrail.session import build_session
 from caretrail.sinks.output import Output
+from caretrail.sources.snapshot import Snapshot, SourceError
+from caretrail.sources.tables import ALL_TABLES
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A job that stores nothing by itself has its result stored under its name."""
+    """Run the job that the arguments name. Bad input ends the process with a short message."""
     options = vars(build_parser().parse_args(arguments))
-    job, source, output = options.pop("job"), options.pop("source"), options.pop("output")
-    as_csv = options.pop("csv")
-    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-
     spark = build_session(options.pop("master"))
-    target = Output(spark, output)
+    try:
+        with temporary_scratch():
+            run_job(spark, **options)
+    except (SourceError, CheckFailed) as problem:
+        raise SystemExit(f"caretrail: {problem}") from problem
+
+
+def run_job(
+    spark: SparkSession, job: Job, source: str, output: str, csv: bool = False, **options: Any
+) -> None:
+    """Check the source's columns and run a job. If it stores nothing, store its result."""
+    snapshot, target = Snapshot(spark, source), Output(spark, output)
+    snapshot.require(filter(snapshot.has, ALL_TABLES))
     if "output" in inspect.signature(job).parameters:
         result = job(spark, source, output, **options)
     else:
         result = target.write(job.__name__, job(spark, source, **options))
-    if as_csv:
+    if csv:
         target.write_csv(f"csv/{job.__name__}", result)
-    log.info("%s finished with %d rows; its tables are in %s", job.__name__, result.count(), output)
+    log.info("%s finished; its tables are in %s", job.__name__, output)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' own docstrings."""
     parser = argparse.ArgumentParser(prog="caretrail", description="Run a cohort analytics job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder to read from")
         command.add_argument("--output", required=True, help="folder to write tables to")

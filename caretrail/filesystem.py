@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder seen through Hadoop's file system API. Nothing here deletes anything."""
+    """A folder seen through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
@@ -19,6 +19,11 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._child().getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._child()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named entry, or else the folder itself, exists."""
         return self._fs.exists(self._child(name))
@@ -60,3 +65,14 @@ class Folder:
 
     def _child(self, name: str = "") -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class NewFolder(Folder):
+    """A folder under a fresh name, so that whatever it holds was put there by this run."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder and its content."""
+        self._fs.delete(self._child(), True)

@@ -16,9 +16,8 @@ _MONTH_FIRST_DATE = r"^ *\d\d/\d\d/(19|20)\d\d( |\z)"
 _NUMBER = r"^ *-?\d+(\.\d+)? *\z"
 
 # Extract dates: 5/3/2016, and 5-Mar-19 for the years 2013 to 2019.
-_DAY_FIRST_DATE = r"^\d\d?/\d\d?/\d{4}( |\z)"
+_DAY_FIRST_DATE = r"^\d\d?/\d\d?/(?!0000)\d{4}( |\z)"
 _MONTH_NAME_DATE = r"^\d\d?-[A-Z][a-z][a-z]-1[3-9]( |\z)"
-_MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 
 def read_date(text: ColumnOrName) -> Column:
@@ -52,15 +51,12 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def read_day_first_date(text: ColumnOrName) -> Column:
     """An extract date such as ``5/3/2016 00:00:00``."""
-    day, month, year = _date_parts(text, "/")
-    return _date_if_matching(text, _DAY_FIRST_DATE, year, month, day)
+    return _extract_date(text, _DAY_FIRST_DATE, "d/M/yyyy")
 
 
 def read_month_name_date(text: ColumnOrName) -> Column:
     """An extract date such as ``5-Mar-19 00:00:00``."""
-    day, month_name, short_year = _date_parts(text, "-")
-    year, month = F.concat(F.lit("20"), short_year), F.find_in_set(month_name, F.lit(_MONTH_NAMES))
-    return _date_if_matching(text, _MONTH_NAME_DATE, year, month, day)
+    return _extract_date(text, _MONTH_NAME_DATE, "d-MMM-yy")
 
 
 def _is_recent_iso_date(text: Column) -> Column:
@@ -79,13 +75,6 @@ def _is_recent_iso_date(text: Column) -> Column:
     )
 
 
-def _date_parts(text: ColumnOrName, separator: str) -> list[Column]:
+def _extract_date(text: ColumnOrName, shape: str, date_format: str) -> Column:
     before_time = F.substring_index(text, " ", 1)
-    return [F.split_part(before_time, F.lit(separator), F.lit(part)) for part in (1, 2, 3)]
-
-
-def _date_if_matching(
-    text: ColumnOrName, pattern: str, year: Column, month: Column, day: Column
-) -> Column:
-    iso_text = F.concat_ws("-", year, month, day)
-    return F.when(as_column(text).rlike(pattern), iso_text.try_cast("date"))
+    return F.when(as_column(text).rlike(shape), F.try_to_date(before_time, date_format))

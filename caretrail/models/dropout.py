@@ -15,8 +15,8 @@ from caretrail.periods import PREVIOUS_REPORT_DATE, add_months
 from caretrail.plans.attendance.punctuality import GRACE_DAYS
 from caretrail.plans.status.current import statuses_on
 from caretrail.plans.status.rules import is_active
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 

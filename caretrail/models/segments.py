@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from caretrail.models.features import attendance_through
 from caretrail.periods import REPORT_DATE
+from caretrail.scratch import cached, materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import cached, materialize
 from caretrail.sources.snapshot import Snapshot
 
 # The shares that patients are compared on, with the count of pickup days behind each.

@@ -11,8 +11,8 @@ from caretrail.functions.labels import HIGH_VIRAL_LOAD
 from caretrail.models import classifier
 from caretrail.models.features import attendance_through, shared_features
 from caretrail.plans.laboratory.viral_load import measured_viral_loads
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, RESULT_ORDER
 

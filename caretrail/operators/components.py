@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.operators.joins import lookup
-from caretrail.sinks.scratch import materialize
+from caretrail.scratch import materialize
 
 
 def link_to_smallest(rows: DataFrame, node: str, sharing: Sequence[str]) -> DataFrame:

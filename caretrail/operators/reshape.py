@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.operators.joins import append
+
+# Few keys have more days than this.
+USUAL_HISTORY = 64
+
 COPIES_PER_BLOCK = 100_000
 
 
@@ -28,8 +33,19 @@ def spread_history(
     histories: DataFrame, keys: Sequence[str], field: str, width: int, prefix: str
 ) -> DataFrame:
     """One field of each history as columns ``<prefix>1`` to ``<prefix><width>``, null if unused."""
-    cells = (F.get("history", index)[field].alias(f"{prefix}{index + 1}") for index in range(width))
-    return histories.select(*keys, *cells)
+
+    def spread(rows: DataFrame, n_cells: int) -> DataFrame:
+        # As text, because thousands of column objects take seconds to send to the JVM.
+        cells = (f"get(history, {at}).{field} AS {prefix}{at + 1}" for at in range(n_cells))
+        return rows.selectExpr(*keys, *cells)
+
+    if width <= USUAL_HISTORY:
+        return spread(histories, width)
+    # One placeholder card can make the table thousands wide. The others are padded, not computed.
+    is_long = F.size("history") > USUAL_HISTORY
+    return append(
+        [spread(histories.where(is_long), width), spread(histories.where(~is_long), USUAL_HISTORY)]
+    )
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -12,8 +12,8 @@ from caretrail.operators.checks import require_unique
 from caretrail.operators.joins import RIGHT_ONLY, append, lookup, merge, merge_by_position
 from caretrail.plans.eligibility.three_month import ELIGIBLE, assess_three_month
 from caretrail.plans.enrolment.patients import enrolled
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PLACE_NAMES

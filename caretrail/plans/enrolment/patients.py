@@ -10,8 +10,8 @@ from caretrail.functions.columns import recode
 from caretrail.functions.dates import days_between
 from caretrail.functions.text import read_day_first_date, read_month_name_date
 from caretrail.operators.joins import lookup
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.extracts import read_extract_lines, split_lines
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import EXTRACT_LINES

@@ -14,8 +14,8 @@ from caretrail.operators.joins import lookup
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.status.current import current_status
 from caretrail.plans.status.rules import is_active
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 

@@ -21,8 +21,8 @@ from caretrail.functions.columns import all_of, any_of, first_fit, named
 from caretrail.functions.dates import days_between
 from caretrail.operators.components import link_to_smallest
 from caretrail.operators.joins import lookup
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 

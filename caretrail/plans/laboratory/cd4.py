@@ -37,7 +37,8 @@ def cd4_first_last(spark: SparkSession, source: str) -> DataFrame:
 def cd4_first_next(spark: SparkSession, source: str) -> DataFrame:
     """Compare each card's first and second dated CD4 result, and both with the treatment start."""
     snapshot = Snapshot(spark, source)
-    results = snapshot.events(LAB_RESULTS).where(_is_cd4())
+    # With the null test spelt out, both sides of the join below share one scan and one shuffle.
+    results = snapshot.events(LAB_RESULTS).where(_is_cd4() & F.isnotnull("codparametro"))
     values = results.select(*_SERIES, "accessfilepath", *RESULT_ORDER).distinct()
     earliest, place = earliest_ties(values, _SERIES, "dataresultado", places=2), F.col("place")
     first = earliest.where(place == 1).select(*_SERIES, "accessfilepath", *_shown_as("first"))

@@ -10,7 +10,7 @@ from caretrail.functions.labels import HIGH_VIRAL_LOAD
 from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import earliest_ties
 from caretrail.plans.laboratory.viral_load import measured_viral_loads
-from caretrail.sinks.scratch import materialize
+from caretrail.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 

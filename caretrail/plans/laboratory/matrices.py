@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caretrail.codes import Cd4Unit, LabTest
 from caretrail.functions.labels import cd4_severity
 from caretrail.operators.reshape import collect_days, longest_history, spread_history
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 
 _TEST = ["nid", "dataresultado"]

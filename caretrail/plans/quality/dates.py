@@ -12,7 +12,7 @@ from caretrail.functions.text import is_blank
 from caretrail.operators.joins import append, lookup
 from caretrail.periods import SUMMARY_CUTOFF
 from caretrail.plans.retention.full_history import LATEST_DATES, latest_dates
-from caretrail.sinks.scratch import materialize
+from caretrail.scratch import materialize
 from caretrail.sources import tables
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, Table

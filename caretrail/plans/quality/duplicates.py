@@ -9,8 +9,8 @@ from caretrail.codes import ExitCode
 from caretrail.functions.columns import named
 from caretrail.operators.joins import lookup
 from caretrail.plans.retention.full_history import full_history_cohort
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PATIENTS
 

@@ -11,7 +11,7 @@ from caretrail.functions.columns import named
 from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import number_by_day
 from caretrail.plans.retention.full_history import full_history_cohort
-from caretrail.sinks.scratch import materialize
+from caretrail.scratch import materialize
 from caretrail.sources.snapshot import RowFilter, Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENT_KEY, PATIENTS, PICKUPS
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from caretrail.functions.dates import calendar_months, fiscal_year
 from caretrail.operators.visits import visit_log, visits_by_deadline
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
 from caretrail.plans.retention import rules
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import FACILITY
@@ -93,22 +95,28 @@ def retention_rates_by_horizon(
 
 def one_month_cohort(snapshot: Snapshot, creation_date: date) -> DataFrame:
     """One row per cohort patient, judged on day 33. The starting visit alone does not retain."""
-    cohort = _treated_by(snapshot, [F.date_add("datainiciotarv", 33)])
-    return rules.with_retention(cohort, rules.came_back(), creation_date).select(*_EARLY_COLUMNS)
+    return _one_month().build(snapshot, creation_date)
 
 
 def three_month_cohort(snapshot: Snapshot, creation_date: date) -> DataFrame:
     """One row per cohort patient, judged on day 120."""
-    cohort = _treated_by(snapshot, [F.date_add("datainiciotarv", 120)])
-    judged = rules.with_retention(cohort, rules.seen_in_last_two_months(), creation_date)
-    return judged.select(*_EARLY_COLUMNS)
+    return _three_months().build(snapshot, creation_date)
 
 
 def long_term_cohort(snapshot: Snapshot, horizons: Sequence[int], creation_date: date) -> DataFrame:
     """One row per cohort patient and horizon, judged that many months after their start."""
-    cohort = _treated_by(snapshot, months_after_start(horizons))
-    judged = rules.with_retention(cohort, rules.seen_or_due_lately(), creation_date)
-    return judged.select(*_LONG_TERM_COLUMNS)
+    return _long_term(horizons).build(snapshot, creation_date)
+
+
+def standard_cohorts(snapshot: Snapshot, creation_date: date) -> dict[int, DataFrame]:
+    """The cohorts at 1, 3 and 12 months, from a single stored pass over the visits."""
+    kinds = {1: _one_month(), 3: _three_months(), 12: _long_term([12])}
+    deadlines = [deadline for kind in kinds.values() for deadline in kind.deadlines]
+    treated = materialize(_treated_by(snapshot, deadlines))
+    return {
+        months: kind.judge(treated.where(F.col("outcome_date").isin(kind.deadlines)), creation_date)
+        for months, kind in kinds.items()
+    }
 
 
 def months_after_start(horizons: Sequence[int]) -> list[Column]:
@@ -121,6 +129,34 @@ def horizon_months() -> Column:
     return calendar_months("datainiciotarv", "outcome_date").alias("horizon_months")
 
 
+@dataclass(frozen=True)
+class _CohortKind:
+    """When a cohort is judged, on what evidence, and which columns it shows."""
+
+    deadlines: list[Column]
+    evidence: Column
+    columns: list[str]
+
+    def build(self, snapshot: Snapshot, creation_date: date) -> DataFrame:
+        return self.judge(_treated_by(snapshot, self.deadlines), creation_date)
+
+    def judge(self, treated: DataFrame, creation_date: date) -> DataFrame:
+        return rules.with_retention(treated, self.evidence, creation_date).select(*self.columns)
+
+
+def _one_month() -> _CohortKind:
+    return _CohortKind([F.date_add("datainiciotarv", 33)], rules.came_back(), _EARLY_COLUMNS)
+
+
+def _three_months() -> _CohortKind:
+    deadline = F.date_add("datainiciotarv", 120)
+    return _CohortKind([deadline], rules.seen_in_last_two_months(), _EARLY_COLUMNS)
+
+
+def _long_term(horizons: Sequence[int]) -> _CohortKind:
+    return _CohortKind(months_after_start(horizons), rules.seen_or_due_lately(), _LONG_TERM_COLUMNS)
+
+
 def _treated_by(snapshot: Snapshot, deadlines: Sequence[Column]) -> DataFrame:
     """Per deadline, the cohort patients who picked up drugs between their start and that day."""
     start = F.col("datainiciotarv")

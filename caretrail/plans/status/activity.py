@@ -11,8 +11,8 @@ from caretrail.functions.columns import single_bit
 from caretrail.functions.dates import whole_months
 from caretrail.operators.joins import append, lookup
 from caretrail.periods import add_months
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENTS, PICKUPS
 

@@ -16,8 +16,8 @@ from caretrail.operators.checks import require_none
 from caretrail.periods import FIRST_COHORT_DAY, add_months
 from caretrail.plans.status.current import statuses_on
 from caretrail.plans.status.rules import RULES, is_active
+from caretrail.scratch import cached
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import cached
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import FACILITY, PATIENT_KEY
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.filesystem import Folder
-from caretrail.functions.columns import named
+from caretrail.operators.joins import lookup
 from caretrail.sinks.output import Output
 from caretrail.sinks.versioned import VersionedTable
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import Snapshot, SourceError
 from caretrail.sources.tables import PICKUP_KEY, PICKUPS
 
-_VALUES = ["nid", "datatarv", "dataproxima", "dias", "codregime"]
+_COLUMNS = ["accessfilepath", "idtarv", "nid", "datatarv", "dataproxima", "dias", "codregime"]
 
 
 def merge_pickup_deliveries(
@@ -36,7 +36,7 @@ def merge_deliveries(deliveries: Mapping[int, DataFrame], target: Output) -> Dat
     table is as it was and the next call goes on from there.
     """
     table = target.versioned("pickups", PICKUP_KEY)
-    for number in sorted(set(deliveries) - set(merged_deliveries(table))):
+    for number in sorted(deliveries):
         merge_delivery(table, number, deliveries[number])
     return table.read()
 
@@ -47,17 +47,23 @@ def merged_deliveries(table: VersionedTable) -> list[int]:
 
 
 def merge_delivery(table: VersionedTable, number: int, delivery: DataFrame) -> None:
-    """Insert new pickups and update known ones. The highest delivery's values win."""
-    numbers = named(first_delivery=F.lit(number), last_delivery=F.lit(number))
-    rows = PICKUPS.typed(delivery).select(*PICKUP_KEY, *_VALUES, *numbers)
-    if table.exists():
-        rows = rows.unionByName(table.read(keys=delivery.select(*PICKUP_KEY).distinct()))
-    newest = F.max(F.struct("last_delivery", *_VALUES))
-    merged = rows.groupBy(*PICKUP_KEY).agg(
-        *(newest[name].alias(name) for name in [*_VALUES, "last_delivery"]),
-        F.min("first_delivery").alias("first_delivery"),
-    )
+    """Insert a delivery's new pickups and update known ones, unless the table holds it already.
+
+    Within one delivery, rows that share a key must be copies of each other.
+    """
+    merged = merged_deliveries(table)
+    if number in merged:
+        return
+    if merged and number < merged[-1]:
+        raise SourceError(f"delivery {number} would undo the later delivery {merged[-1]}")
+
+    rows = PICKUPS.typed(delivery).select(*_COLUMNS).distinct()
+    first_delivery = F.lit(number)
+    if merged:
+        known = table.read(keys=delivery).select(*PICKUP_KEY, "first_delivery")
+        rows = lookup(rows, known, PICKUP_KEY)
+        first_delivery = F.coalesce("first_delivery", first_delivery)
     table.upsert(
-        merged.select("accessfilepath", "idtarv", *_VALUES, "first_delivery", "last_delivery"),
-        notes={"deliveries": sorted({*merged_deliveries(table), number})},
+        rows.withColumns({"first_delivery": first_delivery, "last_delivery": F.lit(number)}),
+        notes={"deliveries": [*merged, number]},
     )

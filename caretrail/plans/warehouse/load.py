@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.concurrency import map_concurrently
+from caretrail.buckets import fits_buckets
+from caretrail.concurrency import map_concurrently, run_concurrently
 from caretrail.functions.columns import is_true, named
 from caretrail.functions.text import read_date
 from caretrail.operators.joins import append, lookup
 from caretrail.plans.status.rules import revised_start
+from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize
 from caretrail.sources.snapshot import Snapshot, mark_as_typed
 from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, PATIENT_KEY, PICKUPS, Table
 
@@ -21,12 +22,17 @@ QUARANTINE_REASONS = ("no_nid", "no_patient", "no_date")
 _VISIT_TABLES = (PICKUPS, CONSULTS)
 
 
-def warehouse_typed_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def warehouse_typed_load(
+    spark: SparkSession, source: str, output: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
     """Load every raw table into the snapshot ``typed``, without repeats, and account for each row.
 
     Rows without a card number, a patient or a visit date go to ``quarantine/<table>`` as they were
-    stored, with the reason. Nothing is written if a table or column is missing. Other jobs can
-    take ``<output>/typed`` as their source.
+    stored, with the reason. Nothing is written if a table or column is missing.
+
+    Other jobs can take ``<output>/typed`` as their source. With ``buckets``, its tables are stored
+    partitioned by patient, which saves those jobs most shuffles. A table in which one patient
+    would overfill a bucket is stored plainly.
     """
     snapshot, target = Snapshot(spark, source), Output(spark, output)
     snapshot.require(CLINIC_TABLES)
@@ -34,7 +40,7 @@ def warehouse_typed_load(spark: SparkSession, source: str, output: str | None =
     mark_as_typed(spark, target.path("typed"))
 
     def load(table: Table) -> DataFrame:
-        return _load_table(table, snapshot.raw(table), orphans, target)
+        return _load_table(table, snapshot.raw(table), orphans, target, buckets)
 
     fates = append(map_concurrently(spark, load, CLINIC_TABLES))
     return target.write("load_account", _account(fates))
@@ -75,16 +81,23 @@ def _keys_without_patient(snapshot: Snapshot) -> DataFrame:
     return orphans.withColumn("is_orphan", F.lit(True))
 
 
-def _load_table(table: Table, raw: DataFrame, orphans: DataFrame, target: Output) -> DataFrame:
+def _load_table(
+    table: Table, raw: DataFrame, orphans: DataFrame, target: Output, buckets: int | None
+) -> DataFrame:
     """Store one table and its quarantine. Returns a ``fate`` for each row read and each written."""
-    judged = _with_reason(table, raw, orphans).distinct()
-    usable = judged.where(F.isnull("reason")).drop("reason")
-    loaded, quarantined = target.write_all(
-        {
-            f"typed/{table.file_name}": table.typed(usable),
-            f"quarantine/{table.name}": judged.where(F.isnotnull("reason")),
-        }
-    )
+    judged = _with_reason(table, raw, orphans)
+    usable, rejected = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
+
+    def store_typed() -> DataFrame:
+        name, typed = f"typed/{table.file_name}", table.typed(usable.drop("reason").distinct())
+        if buckets and "nid" in table.kinds and fits_buckets(usable, PATIENT_KEY, buckets):
+            return target.write_buckets(name, typed, PATIENT_KEY, buckets)
+        return target.write(name, typed)
+
+    def store_rejected() -> DataFrame:
+        return target.write(f"quarantine/{table.name}", rejected.distinct())
+
+    loaded, quarantined = run_concurrently(target.spark, store_typed, store_rejected)
     fates = ((raw, F.lit("read")), (loaded, F.lit("loaded")), (quarantined, F.col("reason")))
     name = F.lit(table.name)
     return append(rows.select(*named(table_name=name, fate=fate)) for rows, fate in fates)

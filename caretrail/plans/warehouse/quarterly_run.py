@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.concurrency import map_concurrently
+from caretrail.concurrency import run_concurrently
 from caretrail.operators.joins import append
 from caretrail.periods import REPORT_DATE, first_of_next_month
 from caretrail.plans.eligibility.six_month import SOURCE_TABLES, decide_six_month, gather_criteria
 from caretrail.plans.laboratory.viral_load import suppression_indicator
-from caretrail.plans.retention.cohorts import long_term_cohort, one_month_cohort, three_month_cohort
+from caretrail.plans.retention.cohorts import standard_cohorts
 from caretrail.plans.status.current import current_status
 from caretrail.plans.summary.patients import clinical_summary
 from caretrail.sinks.output import Output
-from caretrail.sinks.runs import resumable_run
+from caretrail.sinks.runs import Run, resumable_run
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 
@@ -41,29 +43,12 @@ def quarterly_datasets_run(
     snapshot.require(SOURCE_TABLES)
     as_of = summary_as_of or first_of_next_month(report_date)
     parameters = {"inputs": snapshot.fingerprint(SOURCE_TABLES), "dates": [report_date, as_of]}
-    builders = {
-        "six_month_eligibility": lambda: decide_six_month(
-            publish("active_status"), gather_criteria(snapshot, report_date)
-        ),
-        "patient_summary": lambda: clinical_summary(snapshot, as_of),
-        "retention_1m": lambda: one_month_cohort(snapshot, report_date),
-        "retention_3m": lambda: three_month_cohort(snapshot, report_date),
-        "retention_12m": lambda: long_term_cohort(snapshot, [12], report_date),
-        "viral_load_suppression": lambda: suppression_indicator(snapshot, report_date),
-        "active_status": lambda: current_status(snapshot, report_date),
-    }
-
     with resumable_run(Output(spark, output), "quarterly_datasets_run", parameters) as run:
-
-        def publish(name: str) -> DataFrame:
-            key = ["nid"] if name == "viral_load_suppression" else PATIENT_KEY
-            return run.table(f"quarterly/{name}", key, builders[name])
-
-        # The statuses are published on the way to the eligibility, which reads them.
-        names = [name for name in builders if name != "active_status"]
-        datasets = dict(zip(names, map_concurrently(spark, publish, names)))
-        datasets["active_status"] = publish("active_status")
-        return run.table("quarterly/manifest", ["dataset_name"], lambda: manifest(datasets))
+        quarter = _Quarter(run, snapshot, report_date, as_of)
+        run_concurrently(
+            spark, quarter.status, quarter.retention, quarter.summary, quarter.suppression
+        )
+        return run.table("quarterly/manifest", ["dataset_name"], lambda: manifest(quarter.datasets))
 
 
 def manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,3 +62,47 @@ def manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return append(
         rows.agg(F.lit(name).alias("dataset_name"), *counts) for name, rows in datasets.items()
     )
+
+
+@dataclass
+class _Quarter:
+    """The run's independent strands of work. Datasets that share input are in one strand."""
+
+    run: Run
+    snapshot: Snapshot
+    report_date: date
+    summary_as_of: date
+    datasets: dict[str, DataFrame] = field(default_factory=dict)
+
+    def status(self) -> None:
+        snapshot, day = self.snapshot, self.report_date
+        statuses = self._publish("active_status", lambda: current_status(snapshot, day))
+        self._publish(
+            "six_month_eligibility",
+            lambda: decide_six_month(statuses, gather_criteria(snapshot, day)),
+        )
+
+    def retention(self) -> None:
+        self._publish("retention_1m", lambda: self._cohorts[1])
+        self._publish("retention_3m", lambda: self._cohorts[3])
+        self._publish("retention_12m", lambda: self._cohorts[12])
+
+    def summary(self) -> None:
+        snapshot, day = self.snapshot, self.summary_as_of
+        self._publish("patient_summary", lambda: clinical_summary(snapshot, day))
+
+    def suppression(self) -> None:
+        snapshot, day = self.snapshot, self.report_date
+        self._publish(
+            "viral_load_suppression", lambda: suppression_indicator(snapshot, day), key=["nid"]
+        )
+
+    @cached_property
+    def _cohorts(self) -> dict[int, DataFrame]:
+        return standard_cohorts(self.snapshot, self.report_date)
+
+    def _publish(
+        self, name: str, build: Callable[[], DataFrame], key: Sequence[str] = PATIENT_KEY
+    ) -> DataFrame:
+        self.datasets[name] = self.run.table(f"quarterly/{name}", key, build)
+        return self.datasets[name]

@@ -6,12 +6,16 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretrail.filesystem import NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each open ``temporary_scratch`` block, the folders handed out inside it.
+_open_blocks: list[list[NewFolder]] = []
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -25,7 +29,24 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="caretrail-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/caretrail-{uuid4().hex}"
+    folder = NewFolder(spark, shared, prefix="caretrail-")
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that any thread made during it.
+
+    A job's result may still read from them, so it has to be used or stored inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

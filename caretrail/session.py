@@ -6,17 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+LAUNCH_SETTINGS = {
+    # The web page shows query plans, which can hold card numbers.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins of visits to their patient rely on adaptive execution to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site costs about ten JVM round trips per column operation.
+    # Recording a Python call site costs about ten calls to the JVM per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller says otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streams keep state for every patient or pickup, which would outgrow the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Tables are split by month or province. With a writer for each, no rows have to be sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,4 +33,8 @@ def build_session(
     builder = SparkSession.builder.appName("caretrail")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**LAUNCH_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

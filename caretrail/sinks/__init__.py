@@ -1 +1 @@
-"""Writers: plain tables and exports, versioned tables, scratch space and resumable runs."""
+"""Writers: plain tables and exports, versioned tables and resumable runs."""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caretrail.buckets import write_bucketed
 from caretrail.concurrency import map_concurrently
-from caretrail.sinks.scratch import scratch_folder
+from caretrail.scratch import scratch_folder
 from caretrail.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,14 @@ class Output:
         """Replace only the partitions that ``rows`` has values for; return the whole table."""
         return self._overwrite(name, rows, partition_by, "dynamic")
 
+    def write_buckets(
+        self, name: str, rows: DataFrame, key: Sequence[str], buckets: int
+    ) -> DataFrame:
+        """Store a Parquet table with all rows of a key in the same one of ``buckets`` files."""
+        write_bucketed(rows, self.path(name), key, buckets)
+        log.info("stored %s in %d buckets", self.path(name), buckets)
+        return self.read(name, rows.schema)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Store several tables side by side."""
         return map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)

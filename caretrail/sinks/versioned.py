@@ -49,22 +49,14 @@ class VersionedTable:
         return commit.notes if commit else {}
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the given distinct keys."""
+        """The current rows: all of them, or those of the given keys."""
         commit = self._latest()
         if commit is None:
             raise FileNotFoundError(f"no finished table at {self.folder}")
-        schema = StructType.fromJson(commit.schema)
-        rows = self._load(commit.base, schema)
+        rows = self._load(commit.base, StructType.fromJson(commit.schema))
         if commit.changes:
-            marked = StructType(list(schema)).add("cleared", "boolean")
-            changes = append(
-                self._load(name, marked).withColumn("change_no", F.lit(number))
-                for number, name in enumerate(commit.changes)
-            )
-            rows = self._apply(rows, latest_ties(changes, self.key, "change_no"))
-        if keys is not None:
-            rows = lookup(rows, keys, self.key, "left_semi", nulls_match=True)
-        return rows
+            rows = self._with_changes(rows, commit.changes)
+        return rows if keys is None else lookup(rows, keys, self.key, "left_semi", nulls_match=True)
 
     def replace(
         self,
@@ -107,7 +99,7 @@ class VersionedTable:
         if clearing is not None:
             changes = append([changes, clearing.select(*self.key, F.lit(True).alias("cleared"))])
         if len(commit.changes) >= MAX_CHANGE_FOLDERS:
-            self.replace(self._apply(self.read(), changes), notes=notes)
+            self.replace(self._without(self.read(), changes).unionByName(rows), notes=notes)
             return
         folders = [*commit.changes, self._store(changes)]
         self._commit(_Commit(commit.version + 1, commit.schema, commit.base, folders, notes or {}))
@@ -119,9 +111,18 @@ class VersionedTable:
         names = Folder(self.spark, self._data_path("")).names()
         return [self._data_path(name) for name in names if name not in live]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = lookup(rows, changes, self.key, "left_anti", nulls_match=True)
-        return untouched.unionByName(changes.where(~F.col("cleared")).select(*rows.columns))
+    def _with_changes(self, base: DataFrame, folders: Sequence[str]) -> DataFrame:
+        marked = StructType(list(base.schema)).add("cleared", "boolean")
+        changes = append(
+            self._load(name, marked).withColumn("change_no", F.lit(number))
+            for number, name in enumerate(folders)
+        )
+        newest = latest_ties(changes, self.key, "change_no") if len(folders) > 1 else changes
+        written = newest.where(~F.col("cleared")).select(*base.columns)
+        return self._without(base, changes).unionByName(written)
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys, self.key, "left_anti", nulls_match=True)
 
     def _latest(self) -> _Commit | None:
         names = self._commits.names()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.columns import evaluated_once
 from caretrail.operators.joins import lookup
-from caretrail.sinks.scratch import materialize
+from caretrail.scratch import materialize
 
 # A field is wholly quoted with inner quotes doubled, or has no comma or quote. The quantifiers are
 # possessive so that very long lines neither backtrack nor overflow the stack.

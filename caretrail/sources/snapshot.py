@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.buckets import read_with_layout
 from caretrail.codes import LabTest
 from caretrail.concurrency import map_concurrently
 from caretrail.filesystem import Folder
@@ -157,7 +158,9 @@ class Snapshot:
         return table.already_typed() if self.is_typed else table
 
     def _stored(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(self._layout(table).schema).parquet(self._path(table))
+        if not self.has(table):
+            raise SourceError(f"{self.folder}: table {table.name} is missing")
+        rows = read_with_layout(self.spark, self._path(table), self._layout(table).schema)
         for column, keep in self._filters.items():
             if column in table.columns:
                 rows = keep(rows)

@@ -1,4 +1,7 @@
+import re
+from contextlib import suppress
 from datetime import date
+from itertools import product
 
 from caretrail.functions import text
 from tests.support.frames import evaluate
@@ -21,6 +24,29 @@ def test_warehouse_dates(spark):
     assert evaluate(spark, text.read_date, "string", expected) == expected
 
 
+def plainly_read_date(value):
+    word = value.strip(" ").split(" ")[0]
+    layouts = (r"(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)", r"(?P<m>\d\d)/(?P<d>\d\d)/(?P<y>\d{4})")
+    for layout in layouts:
+        if (found := re.fullmatch(layout, word, re.ASCII)) and "1900" <= found["y"] <= "2099":
+            with suppress(ValueError):
+                return date(*(int(found[part]) for part in "ymd"))
+    return None
+
+
+def test_dates_with_any_two_neighbouring_characters_mistyped(spark):
+    # Made-up typing errors, to hold the shortcut for usual dates to the plain rule.
+    typos = ["".join(pair) for pair in product(["", *"019 -/T+:\té"], repeat=2)]
+    values = {
+        good[:at] + typo + good[at + 2 :]
+        for good in ("2019-03-05", "2012-11-30 00:00", "12/25/2018")
+        for at in range(12)
+        for typo in typos
+    }
+    expected = {value: plainly_read_date(value) for value in values}
+    assert evaluate(spark, text.read_date, "string", values) == expected
+
+
 def test_numbers(spark):
     expected = {"12": 12.0, " 0.50 ": 0.5, "-200": -200.0, "007": 7.0}
     unreadable = [None, "", "-", "<200", "12,5", "1e3", "NaN", "+1", ".5", "5.", "1 2", "7\n", "5d"]
@@ -36,6 +62,7 @@ def test_codes_keep_accents_and_lose_only_spaces(spark):
 def test_day_first_dates(spark):
     expected = {"5/3/2016 00:00:00": date(2016, 3, 5), "29/02/2016": date(2016, 2, 29)}
     expected |= dict.fromkeys([None, "", "31/4/2016", "5/13/2016", "5/3/16", " 5/3/2016"])
+    expected |= dict.fromkeys(["1/1/0000", "0/3/2016", "5/3/20160"])
     assert evaluate(spark, text.read_day_first_date, "string", expected) == expected
 
 

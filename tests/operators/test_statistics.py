@@ -26,8 +26,8 @@ def test_describe_counts_against_numpy(spark):
 
 
 def test_groups_without_spread_have_no_shape(spark):
-    rows = frame(spark, "key string, x bigint", [("one", 3), ("same", 2), ("same", 2), ("same", None)])
-    described = describe_counts(rows, ["key"], "x")
+    rows = [("one", 3), ("same", 2), ("same", 2), ("same", None)]
+    described = describe_counts(frame(spark, "key string, x bigint", rows), ["key"], "x")
     assert rows_of(described, "key", "n", "x_variance", "x_skewness", "x_kurtosis") == [
         ("one", 1, None, None, None),
         ("same", 2, 0.0, None, None),
@@ -36,7 +36,8 @@ def test_groups_without_spread_have_no_shape(spark):
 
 def test_kaplan_meier_keeps_censored_rows_at_risk_until_they_leave(spark):
     rows = [(0, 1, True), (0, 2, False), (0, 3, True), (0, 3, False), (0, 9, True)]
-    curve = kaplan_meier(frame(spark, "g int, days int, ended boolean", rows), ["g"], "days", "ended")
+    spells = frame(spark, "g int, days int, ended boolean", rows)
+    curve = kaplan_meier(spells, ["g"], "days", "ended")
     assert rows_of(curve, "days", "n_at_risk", "survival") == [
         (1, 5, 0.8),
         (2, 4, 0.8),

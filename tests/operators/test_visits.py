@@ -8,8 +8,14 @@ from caretrail.operators.visits import visit_log, visits_as_of, visits_by_deadli
 from caretrail.sources.snapshot import Snapshot
 from tests.support.compare import rows_of
 
-# Days on both sides of 1970, where the packed form changes sign, and at the ends of the range.
-DAYS = [date(1900, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(2019, 6, 21), date(2099, 12, 31)]
+# Days on both sides of 1970, where day numbers change sign, and at the ends of the range.
+DAYS = [
+    date(1900, 1, 1),
+    date(1969, 12, 31),
+    date(1970, 1, 1),
+    date(2019, 6, 21),
+    date(2099, 12, 31),
+]
 
 
 def nulls_lowest(pair):

@@ -18,7 +18,8 @@ def regular(warehouse, nid, days_late=5, viral_load=None, cd4=()):
     if viral_load:
         warehouse.result(nid, "2019-03-01", viral_load)
     for month, value in enumerate(cd4, start=1):
-        warehouse.result(nid, date(2019, month, 1), value, codexame="CD4", codparametro="PERCENTUAL")
+        day = date(2019, month, 1)
+        warehouse.result(nid, day, value, codexame="CD4", codparametro="PERCENTUAL")
 
 
 def test_the_two_six_month_rules(spark, warehouse):

@@ -17,7 +17,10 @@ ELIGIBLE = f"{PLACE}, n_eligible bigint"
 def test_files_with_different_headers_are_appended_and_repaired(spark, tmp_path, output):
     # Made-up extracts; the last line of the first is broken on purpose.
     files = {
-        "old": 'nid,provincia,maxofdatatarv\n01,Valmeria,5-Mar-19\n01,Valméria,05-Mar-19 0\n\n"2,x,\n',
+        "old": (
+            "nid,provincia,maxofdatatarv\n"
+            '01,Valmeria,5-Mar-19\n01,Valméria,05-Mar-19 0\n\n"2,x,\n'
+        ),
         "new": "﻿Distrito,NID\r\nBralanda,02\r\nBralanda,\r\n",
     }
     for vintage, text in files.items():
@@ -31,7 +34,9 @@ def test_files_with_different_headers_are_appended_and_repaired(spark, tmp_path,
     }
     assert rows_of(spark.read.parquet(f"{output}/enrolment_rows/vintage=new"), "nid") == [("02",)]
     quarantine = spark.read.parquet(f"{output}/enrolment_quarantine")
-    assert rows_of(quarantine, "file_name", "line_no", "problem") == [("old/site.txt", 5, "malformed")]
+    assert rows_of(quarantine, "file_name", "line_no", "problem") == [
+        ("old/site.txt", 5, "malformed")
+    ]
 
 
 def test_merging_a_vintage_twice_changes_nothing(spark, output):

@@ -40,7 +40,9 @@ def plant_second_records(warehouse, people):
             "start": start,
             "datanasc": date(birth.year, 1, 1) if rng.random() < 0.15 else birth,
             "sexo": rng.choice("FFM"),
-            "datadiagnostico": rng.choice([None, start, *[start - timedelta(rng.randrange(400))] * 6]),
+            "datadiagnostico": rng.choice(
+                [None, start, *[start - timedelta(rng.randrange(400))] * 6]
+            ),
         }
         here, there = (f"H{site}" for site in rng.sample(range(30), 2))
         first = register(f"{number}", here, start, **person)
@@ -52,7 +54,8 @@ def plant_second_records(warehouse, people):
                 {"datanasc": born.replace(year=born.year + 1)},
                 {"datanasc": born + timedelta(1)},
             ]
-            nid, hdd = rng.choice([(f"{number}", there), (f"{number}b", there), (f"{number}b", here)])
+            registrations = [(f"{number}", there), (f"{number}b", there), (f"{number}b", here)]
+            nid, hdd = rng.choice(registrations)
             second = register(nid, hdd, start + timedelta(260), **person | rng.choice(errors))
             planted.add(frozenset([first, second]))
     return planted

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from caretrail.definitions import self_contained
+from caretrail.definitions import definition
 from caretrail.operators.checks import CheckFailed
 from caretrail.plans.attendance.punctuality import approx_lateness_percentiles
 from caretrail.plans.programme import dispensing
@@ -11,30 +11,20 @@ from caretrail.plans.programme.support_groups import support_group_list
 from caretrail.sources.tables import GROUPS
 from tests.support.compare import rows_of, run_sql
 
-EXACTLY_SERVED = """
--- uses: pickups
-SELECT accessfilepath, year(datatarv) AS pickup_year, count(DISTINCT nid) AS n
-FROM pickups GROUP BY CUBE (accessfilepath, year(datatarv))"""
-
-SORTED_DELAYS = """
--- uses: pickup_delays
-SELECT accessfilepath, year(datatarv) AS pickup_year, list(delay ORDER BY delay) AS delays
-FROM pickup_delays WHERE delay IS NOT NULL GROUP BY ALL"""
-
 
 @pytest.fixture(params=["awkward", "large"])
 def source(request, awkward, samples):
     return awkward if request.param == "awkward" else str(samples / "sf0.1")
 
 
-def by_site_and_year(statement, source):
-    rows = run_sql(self_contained(statement), source).to_pylist()
+def by_site_and_year(name, source):
+    rows = run_sql(definition(name), source).to_pylist()
     return {(site, year): value for site, year, value in map(dict.values, rows)}
 
 
 def test_stored_sketches_estimate_patients_served_within_five_percent(spark, source, output):
     estimates = dispensing.approx_patients_served(spark, source, output)
-    exact = by_site_and_year(EXACTLY_SERVED, source)
+    exact = by_site_and_year("exact_patients_served", source)
     found = rows_of(estimates, "accessfilepath", "pickup_year", "approx_nids")
     assert {(site, year): n for site, year, n in found} == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -44,7 +34,7 @@ def test_stored_sketches_estimate_patients_served_within_five_percent(spark, sou
 
 
 def test_lateness_percentiles_are_within_one_percent_in_rank(spark, source):
-    exact = by_site_and_year(SORTED_DELAYS, source)
+    exact = by_site_and_year("sorted_pickup_delays", source)
     found = rows_of(approx_lateness_percentiles(spark, source))
     assert len(found) == len(exact)
     for site, year, n, *percentiles in found:

@@ -111,8 +111,8 @@ def test_deduplication_reports_counts_before_and_after(spark, warehouse, output)
     warehouse.patient("1", accessfilepath=OTHER_SITE)
     warehouse.pickup("1", "2019-01-01", accessfilepath=OTHER_SITE)
     kept = quarterly.quarter_status_dedup(spark, warehouse.save(), output)
-    from_other_site = [site == OTHER_SITE for _, site in rows_of(kept, "eval_date", "accessfilepath")]
-    assert from_other_site == [False, True, True, True]
+    sites = rows_of(kept, "eval_date", "accessfilepath")
+    assert [site == OTHER_SITE for _, site in sites] == [False, True, True, True]
     counts = spark.read.parquet(f"{output}/quarter_status_counts")
     assert rows_of(counts, "rows_before", "rows_after") == [(2, 1)] * 4
 
@@ -140,7 +140,8 @@ def test_wide_activity_tables_hold_the_returned_cells(spark, awkward, output):
     cells = activity_matrices(spark, awkward, output).toArrow().to_pylist()
     combined = {row.nid: row for row in activity_matrix_combined(spark, awkward).collect()}
     for measure in MEASURES:
-        wide = {row.nid: row for row in spark.read.parquet(f"{output}/activity_{measure}").collect()}
+        stored = spark.read.parquet(f"{output}/activity_{measure}")
+        wide = {row.nid: row for row in stored.collect()}
         assert len(wide) * 13 == len(combined) * 13 == len(cells)
         for cell in cells:
             nid, period = cell["nid"], cell["period_no"]

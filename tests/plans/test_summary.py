@@ -11,11 +11,11 @@ def test_publishing_the_summary_again_replaces_the_view(spark, warehouse):
     warehouse.patient("1", datanasc="1969-07-01")
     warehouse.pickup("1", "2018-01-01", tipotarv="Inicia")
     warehouse.pickup("1", "2019-01-01")
-    source = warehouse.save()
+    source, shown = warehouse.save(), ("time_on_art_days", "age_band")
     patient_summary(spark, source)
-    assert by_nid(spark.table("patient_summary"), "time_on_art_days", "age_band") == {"1": (-365, None)}
+    assert by_nid(spark.table("patient_summary"), *shown) == {"1": (-365, None)}
     patient_summary(spark, source, as_of=date(2019, 1, 1))
-    assert by_nid(spark.table("patient_summary"), "time_on_art_days", "age_band") == {"1": (0, "45-49")}
+    assert by_nid(spark.table("patient_summary"), *shown) == {"1": (0, "45-49")}
 
 
 def test_each_measure_has_its_own_view(spark, samples):
@@ -35,7 +35,12 @@ def test_readings_of_one_day_combine_but_undated_ones_stand_alone(spark, warehou
 
 
 def test_only_two_known_and_different_regimens_are_a_switch(spark, warehouse):
-    histories = {"case": ["a", "A "], "gap": ["A", None, "B"], "real": ["A", "B", "B"], "one": ["A"]}
+    histories = {
+        "case": ["a", "A "],
+        "gap": ["A", None, "B"],
+        "real": ["A", "B", "B"],
+        "one": ["A"],
+    }
     for nid, regimens in histories.items():
         warehouse.patient(nid)
         warehouse.pickup(nid, "2019-06-20", codregime="C")

@@ -3,13 +3,14 @@ from pathlib import Path
 
 import pytest
 
+from caretrail.definitions import definition
 from caretrail.filesystem import Folder
 from caretrail.plans.warehouse import deliveries, quarterly_run
 from caretrail.plans.warehouse.load import warehouse_typed_load
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot, SourceError
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUPS
-from tests.support.compare import by_nid, rows_of
+from tests.support.compare import assert_matches_sql, by_nid, rows_of
 from tests.support.frames import Interrupted, interrupt
 from tests.support.warehouse import OTHER_SITE, Warehouse
 
@@ -82,7 +83,25 @@ def test_a_stopped_merge_goes_on_with_the_next_delivery(spark, tmp_path, output,
     assert deliveries.merged_deliveries(table) == [2]
 
     merged = [(1, None, 10, 10), (1, 30, 2, 2), (2, 28, 2, 10)]
-    assert rows_of(deliveries.merge_pickup_deliveries(spark, str(inbox), output), *columns) == merged
+    resumed = deliveries.merge_pickup_deliveries(spark, str(inbox), output)
+    assert rows_of(resumed, *columns) == merged
     deliveries.merge_delivery(table, 2, Snapshot(spark, first).raw(PICKUPS))
     assert rows_of(table.read(), *columns) == merged
     assert deliveries.merged_deliveries(table) == [2, 10]
+
+
+def test_a_delivery_older_than_the_merged_ones_is_refused(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, 2, {"idtarv": 1, "dias": 28})
+    deliveries.merge_pickup_deliveries(spark, str(inbox), output)
+    deliver(inbox, 1, {"idtarv": 1, "dias": 30})
+    with pytest.raises(SourceError, match="would undo the later delivery 2"):
+        deliveries.merge_pickup_deliveries(spark, str(inbox), output)
+    assert rows_of(Output(spark, output).versioned("pickups", PICKUP_KEY).read(), "dias") == [(28,)]
+
+
+def test_the_quarterly_tables_equal_those_of_the_single_jobs(spark, awkward, output):
+    manifest = quarterly_run.quarterly_datasets_run(spark, awkward, output)
+    for (name,) in rows_of(manifest, "dataset_name"):
+        stored = Output(spark, output).versioned(f"quarterly/{name}", PATIENT_KEY).read()
+        assert assert_matches_sql(stored, definition(name), awkward) > 0

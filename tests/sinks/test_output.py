@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from caretrail.scratch import materialize, scratch_folder
 from caretrail.sinks.output import Output
-from caretrail.sinks.scratch import materialize, scratch_folder
 from tests.support.compare import rows_of
 from tests.support.frames import frame
 
@@ -14,17 +14,26 @@ from tests.support.frames import frame
 def test_writing_replaces_the_table_and_partitions_replace_only_themselves(spark, output):
     target, ddl = Output(spark, output), "part int, x int"
     target.write("t", frame(spark, ddl, [(0, 0)]), "part")
-    assert rows_of(target.write("t", frame(spark, ddl, [(1, 1), (2, 2)]), "part")) == [(1, 1), (2, 2)]
-    assert rows_of(target.write_partitions("t", frame(spark, ddl, [(2, 9)]), "part")) == [(1, 1), (2, 9)]
+    replaced = target.write("t", frame(spark, ddl, [(1, 1), (2, 2)]), "part")
+    assert rows_of(replaced) == [(1, 1), (2, 2)]
+    amended = target.write_partitions("t", frame(spark, ddl, [(2, 9)]), "part")
+    assert rows_of(amended) == [(1, 1), (2, 9)]
 
 
 def test_extracts_keep_awkward_values_exactly(spark, output):
     places = [(None,), ("",), ("007",), ("Sul/Leste",)]
-    stored = Output(spark, output).write_extracts("t", frame(spark, "place string", places), "place")
+    target = Output(spark, output)
+    stored = target.write_extracts("t", frame(spark, "place string", places), "place")
     assert rows_of(stored) == places
     assert rows_of(spark.read.parquet(f"{output}/t/extract=007")) == [("007",)]
 
 
+def test_extracts_named_like_numbers_are_read_back_as_text(spark, output):
+    target = Output(spark, output)
+    target.write_extracts("t", frame(spark, "place string", [("007",)]), "place")
+    assert rows_of(target.read_extracts("t"), "extract") == [("007",)]
+
+
 def test_reports_survive_another_csv_reader(spark, output):
     names = [' CS "Um", Norte ', "Ermúzia\nSul", "sites\\a\\"]
     rows = frame(spark, "name string, day date", [(name, date(2019, 3, 5)) for name in names[::-1]])

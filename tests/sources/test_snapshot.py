@@ -1,4 +1,4 @@
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -45,8 +45,9 @@ def test_a_large_facility_list_is_not_marked_for_broadcast(spark, warehouse, mon
 def test_winding_back_hides_rows_from_utc_midnight_on(spark, warehouse):
     warehouse.patient("1")
     warehouse.pickup("migrated", "2019-01-01")
-    warehouse.pickup("before", "2019-01-01", entered_at=datetime(2019, 9, 30, 23, tzinfo=timezone.utc))
-    warehouse.pickup("after", "2019-01-01", entered_at=datetime(2019, 10, 1, tzinfo=timezone.utc))
+    midnight = datetime(2019, 10, 1, tzinfo=timezone.utc)
+    warehouse.pickup("before", "2019-01-01", entered_at=midnight - timedelta(hours=1))
+    warehouse.pickup("after", "2019-01-01", entered_at=midnight)
     earlier = Snapshot(spark, warehouse.save()).entered_before(date(2019, 10, 1))
     assert rows_of(earlier.pickups, "nid") == [("before",), ("migrated",)]
     assert earlier.raw(PATIENTS).count() == 1

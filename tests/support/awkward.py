@@ -33,11 +33,13 @@ OTHER_DAYS += [date(2019, 10, 1), date(2020, 1, 1)]
 OFFSETS = [-91, -90, -89, -62, -61, -60, -59, -31, -30, -29, -28, -27, -1, -1, 0, 0, 0, 1, 20]
 BAD_DATES = [None, None, None, "", " ", "N/A", "2019-02-30", "31/12/2018", "2017-6-3", "1899-12-31"]
 BAD_DATES += ["2019-06-21T00:00", "2019-06-21\n", "\t2019-06-21", "1900-01-01", "2091-03-12"]
-NUMBERS = ["-200", "0", "199", "200", "349", "349.5", "350", "499", "500", " 999 ", "1000", "1000.0"]
-NUMBERS += ["1001", "5000", "80000", "10000000", None, "", "<200", "12,5", "1e3", "NaN", "5.", "7\n"]
+NUMBERS = ["-200", "0", "199", "200", "349", "349.5", "350", "499", "500", " 999 ", "1000"]
+NUMBERS += ["1000.0", "1001", "5000", "80000", "10000000"]
+NUMBERS += [None, "", "<200", "12,5", "1e3", "NaN", "5.", "7\n"]
 EXIT_CODES = ["ABANDONO", "transferido para", "OBITOU ", "OBITO", "SUSPENDER TRATAMENTO", "X", ""]
 BIRTHS = ["1969-07-01", "1968-12-31", "1980-01-01", "01/01/1980", "2004-12-31", "2005-01-01"]
 BIRTHS += ["2010-11-30", "2011-01-01", "2014-02-10", "2018-10-15", "2019-04-01", "2021-01-01", None]
+EXTRACT_STARTS = ["5/3/2016 00:00:00", "05/03/2016", "31/4/2016", "5/3/16", ""]
 
 
 def fill_awkwardly(warehouse: Warehouse, seed: int, cards: int = 400) -> None:
@@ -141,7 +143,8 @@ class _Maker:
     def measurements(self, nid: str | None, site: str, focus: list[date]) -> None:
         days = [self.near(*focus) for _ in range(4)]
         tests = [("Carga Viral", None)] * 6 + [("cd4", "absoluto"), ("CD4", "PERCENTUAL")] * 3
-        tests += [("CD4", None), ("CD4", "x"), ("ALT", None), ("alt", " "), ("ALT", "x"), (None, None)]
+        tests += [("CD4", None), ("CD4", "x"), ("ALT", None), ("alt", " "), ("ALT", "x")]
+        tests += [(None, None)]
         tests += [("PCR", "positivo"), ("PCR", "NEGATIVO"), ("PCR", None), ("Hemoglobína", None)]
         for test, parameter in (self.pick(*tests) for _ in self.times(0, 3, 8, 16)):
             self.warehouse.result(
@@ -220,7 +223,8 @@ class _Maker:
     def extract_line(self, names: list[str], cards: int) -> str | None:
         values = self.extract_values(cards)
         line = ",".join(self.quoted(values[name] or "") for name in names)
-        return self.pick(*[line] * 30, None, "", " ", f"{line},", f'x"{line}', f'"a"{line}', line[:30])
+        broken = [None, "", " ", f"{line},", f'x"{line}', f'"a"{line}', line[:30]]
+        return self.pick(*[line] * 30, *broken)
 
     def quoted(self, value: str) -> str:
         if "," in value or '"' in value or self.random.random() < 0.02:
@@ -230,7 +234,8 @@ class _Maker:
     def extract_values(self, cards: int) -> dict[str, str | None]:
         def short(day: date) -> str:
             good = [f"{day.day}-{day:%b-%y} 00:00:00", f"{day:%d-%b-%y}"] * 10
-            return self.pick(*good, "", "30-Feb-19", "5-MAR-19", "5-Mar-12", " 5-Mar-19", "5-Xyz-19")
+            bad = ["", "30-Feb-19", "5-MAR-19", "5-Mar-12", " 5-Mar-19", "5-Xyz-19"]
+            return self.pick(*good, *bad)
 
         site, hdd, province, district, name = self.pick(*FACILITIES)
         pickup, consult = (self.pick(date(2019, 3, 5), date(2019, 3, 6)) for _ in range(2))
@@ -241,7 +246,7 @@ class _Maker:
             "designacao": self.pick(name, name, f"CS {self.random.randrange(cards)}"),
             "nid": self.pick(*[f"{self.random.randrange(cards):04d}"] * 15, ""),
             "caminho": site,
-            "datainiciotarv": self.pick("5/3/2016 00:00:00", "05/03/2016", "31/4/2016", "5/3/16", ""),
+            "datainiciotarv": self.pick(*EXTRACT_STARTS),
             "maxofdatatarv": short(pickup),
             "maxofdataproxima": short(pickup + timedelta(self.pick(76, 77, 106, 107))),
             "maxofdataseguimento": short(consult),

@@ -52,7 +52,9 @@ class Warehouse:
         self.add(tables.PICKUPS, nid=nid, datatarv=day, dataproxima=next_day, **values)
 
     def consult(self, nid: str | None, day: object, next_day: object = None, **values) -> None:
-        self.add(tables.CONSULTS, nid=nid, dataseguimento=day, dataproximaconsulta=next_day, **values)
+        self.add(
+            tables.CONSULTS, nid=nid, dataseguimento=day, dataproximaconsulta=next_day, **values
+        )
 
     def result(self, nid: str | None, day: object, value: str | None, **values: object) -> None:
         values.setdefault("codexame", "Carga Viral")

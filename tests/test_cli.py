@@ -1,10 +1,12 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from caretrail import cli
 from caretrail.catalog import all_jobs
+from caretrail.scratch import materialize
 from tests.support.compare import by_nid, rows_of
 
 
@@ -34,6 +36,31 @@ def test_a_bad_date_is_refused(run):
         run("active_status", "--evaluation-date", "21/12/2019")
 
 
+def test_a_missing_column_stops_the_job_before_it_writes(run, warehouse, output):
+    (file,) = (warehouse.folder / "t_paciente.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("datainiciotarv"), file)
+    with pytest.raises(SystemExit, match="t_paciente lacks datainiciotarv"):
+        run("treatment_starts")
+    assert not Path(output).exists()
+
+
+def test_a_job_removes_its_own_scratch_files_and_no_others(spark, run, output):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(shared.iterdir())
+    run("person_linkage")
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3
+    assert by_nid(spark.read.parquet(f"{output}/person_linkage"), "n_records") == {"1": 1}
+
+
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name in all_jobs():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "--source" in capsys.readouterr().out
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

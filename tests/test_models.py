@@ -49,7 +49,8 @@ def test_everyone_gets_their_true_label_and_a_risk(spark, awkward, job, labels):
 def test_without_any_example_the_risk_is_even(spark, warehouse):
     warehouse.patient("9", datanasc=None, sexo=None)
     warehouse.pickup("9", "2018-01-01")
-    assert by_nid(high_viral_load_model(spark, warehouse.save()), "risk") == {"9": pytest.approx(0.5)}
+    scores = high_viral_load_model(spark, warehouse.save())
+    assert by_nid(scores, "risk") == {"9": pytest.approx(0.5)}
 
 
 def test_inputs_know_nothing_of_later_visits_or_of_exits(spark, warehouse):
@@ -61,7 +62,8 @@ def test_inputs_know_nothing_of_later_visits_or_of_exits(spark, warehouse):
     warehouse.pickup("eventful", "2019-01-01", "2019-07-01", dias=180)
     warehouse.consult("eventful", "2019-01-01", "2019-07-01")
     snapshot = Snapshot(spark, warehouse.save())
-    for examples in (dropout_examples(snapshot, [date(2018, 12, 21)]), viral_load_examples(snapshot, 2019)):
+    dropouts = dropout_examples(snapshot, [date(2018, 12, 21)])
+    for examples in (dropouts, viral_load_examples(snapshot, 2019)):
         inputs = by_nid(examples, "features")
         assert inputs["eventful"] == inputs["plain"]
 

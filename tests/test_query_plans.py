@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from caretrail.operators.joins import lookup
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.punctuality import pickup_adherence
@@ -14,17 +12,6 @@ from caretrail.sources.snapshot import Snapshot
 from tests.support.frames import executed_plan
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans small tables as it would large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
 def test_thirteen_months_take_one_narrow_scan_and_two_shuffles(cluster, sample):
     plan = executed_plan(monthly_statuses(Snapshot(cluster, sample), MONTHLY_DATES))
     assert plan.count("Exchange hashpartitioning") == 2
@@ -45,7 +32,8 @@ def test_latest_pickups_are_limited_before_the_shuffle(cluster, sample):
 
 
 def test_a_lookup_in_a_grouped_table_splits_a_hot_key(cluster):
-    rows = cluster.range(0, 30_000, numPartitions=6).selectExpr("IF(id % 50 = 0, id, 0) AS key", "id")
+    numbers = cluster.range(0, 30_000, numPartitions=6)
+    rows = numbers.selectExpr("IF(id % 50 = 0, id, 0) AS key", "id")
     table = cluster.range(600).selectExpr("id * 50 AS key").groupBy("key").count()
     assert "skew=true" not in executed_plan(rows.join(table, "key", "left"))
     assert "skew=true" in executed_plan(lookup(rows, table, ["key"]))

@@ -10,7 +10,7 @@ from caretrail.definitions import definition
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
 from caretrail.streaming import care, pickups
-from tests.support.compare import assert_matches_sql, by_nid, rows_of
+from tests.support.compare import assert_matches_sql, by_nid
 from tests.support.frames import interrupt
 
 JOBS = [
@@ -48,9 +48,10 @@ def test_order_batches_and_a_replay_change_nothing(spark, awkward, tmp_path, mon
         interrupt()
 
     arrive(awkward, inbox, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(VersionedTable, "upsert", stop_before_the_stream_commits)
-        job(spark, arrive(awkward, inbox, 2), output, files_per_batch=1)
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            job(spark, arrive(awkward, inbox, 2), output, files_per_batch=1)
 
     final = job(spark, str(inbox), output, files_per_batch=1)
     assert_matches_sql(final, definition(job.__name__), awkward)
