@@ -21,7 +21,7 @@ from caretrail.sources.tables import (
     PATIENT_KEY,
     PICKUPS,
 )
-from caretrail.streaming.runner import FILES_PER_BATCH, keep_aggregate, keep_per_patient
+from caretrail.streaming.runner import FILES_PER_BATCH, keep_aggregate, keep_derived
 
 
 def stream_high_viral_load_followup(
@@ -36,11 +36,12 @@ def stream_high_viral_load_followup(
     results, consults = (
         table.events(snapshot.stream(table, files_per_batch)) for table in (LAB_RESULTS, CONSULTS)
     )
-    return keep_per_patient(
+    return keep_derived(
         followup_events(results, consults),
         Output(spark, output),
         "high_viral_load_followup",
-        high_load_followups,
+        PATIENT_KEY,
+        derive=high_load_followups,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
+from caretrail.functions.columns import named
 from caretrail.functions.dates import days_between, utc_day
 from caretrail.functions.labels import pickup_type
 from caretrail.functions.text import read_date
@@ -17,7 +18,13 @@ from caretrail.plans.summary.patients import last_pickups
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUPS
-from caretrail.streaming.runner import FILES_PER_BATCH, drain, keep_aggregate, keep_per_patient
+from caretrail.streaming.runner import (
+    FILES_PER_BATCH,
+    drain,
+    first_arrivals,
+    keep_aggregate,
+    keep_derived,
+)
 
 # A pickup keyed in more than this many days after it took place is a late entry.
 LATE_ENTRY_DAYS = 30
@@ -61,22 +68,28 @@ def stream_dispensing_counts(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep pickup counts per site, month and supply current, counting resent rows once."""
+    """Keep pickup counts per site, month and supply current, counting resent rows once.
+
+    ``n_late`` counts the pickups that were keyed in more than 30 days after they took place.
+    """
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
     group = ["accessfilepath", "month_start", "pickup_type"]
-    counts = (
-        PICKUPS.dated(arriving)
-        .select(
-            *PICKUP_KEY,
-            F.trunc("datatarv", "month").alias("month_start"),
-            pickup_type("dias").alias("pickup_type"),
-            (days_between("datatarv", utc_day("entered_at")) > LATE_ENTRY_DAYS).alias("late"),
-        )
-        .dropDuplicates(PICKUP_KEY)
-        .groupBy(*group)
-        .agg(F.count("*").alias("n_pickups"), F.count_if("late").alias("n_late"))
+    pickups = PICKUPS.dated(arriving).select(
+        *PICKUP_KEY,
+        F.trunc("datatarv", "month").alias("month_start"),
+        pickup_type("dias").alias("pickup_type"),
+        (days_between("datatarv", utc_day("entered_at")) > LATE_ENTRY_DAYS).alias("late"),
+    )
+    counts = {"n_pickups": F.count("*"), "n_late": F.count_if("late")}
+    totals = {name: F.sum(name) for name in counts}
+    return keep_derived(
+        first_arrivals(pickups),
+        Output(spark, output),
+        "dispensing_by_site",
+        group,
+        condense=lambda batch: batch.groupBy(*group).agg(*named(**counts)),
+        derive=lambda batches: batches.groupBy(*group).agg(*named(**totals)),
     )
-    return keep_aggregate(counts, Output(spark, output), "dispensing_by_site", group)
 
 
 def stream_missed_pickups(
@@ -92,9 +105,10 @@ def stream_missed_pickups(
     Each ``as_of`` date has its own list, since the passing of time raises alerts too.
     """
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
-    return keep_per_patient(
+    return keep_derived(
         PICKUPS.events(arriving).select(*PATIENT_KEY, "datatarv", "dataproxima"),
         Output(spark, output),
         f"missed_pickups/{as_of}",
-        lambda pickups: missed_appointments(pickups, as_of),
+        PATIENT_KEY,
+        derive=lambda pickups: missed_appointments(pickups, as_of),
     )

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretrail.operators.joins import lookup
 from caretrail.sinks.output import Output
 from caretrail.sinks.versioned import VersionedTable
-from caretrail.sources.tables import PATIENT_KEY
 
 # Bounds the work that one micro-batch can hold, and so the work that a stop can lose.
 FILES_PER_BATCH = 1000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def drain(
     stream: DataFrame, target: Output, name: str, on_batch: Callable[[DataFrame, int], None]
@@ -29,34 +31,57 @@ def drain(
     query.awaitTermination()
 
 
-def keep_aggregate(aggregate: DataFrame, target: Output, name: str, key: list[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first holds it, however much later it is resent.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them before
+    the shuffle. In a stream, the current time is that of the batch, and the same on a replay.
+    """
+    return (
+        stream.withColumn("arrived", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def keep_aggregate(
+    aggregate: DataFrame, target: Output, name: str, key: Sequence[str]
+) -> DataFrame:
     """Mirror a streaming aggregate in a table, writing only the groups that each batch changes."""
     table = target.versioned(name, key)
     drain(aggregate, target, name, lambda changed, _: table.upsert(changed))
     return _current_rows(table, lambda: _no_rows(aggregate))
 
 
-def keep_per_patient(
-    events: DataFrame, target: Output, name: str, derive: Callable[[DataFrame], DataFrame]
+def keep_derived(
+    events: DataFrame,
+    target: Output,
+    name: str,
+    key: Sequence[str],
+    *,
+    derive: Step,
+    condense: Step = lambda batch: batch,
 ) -> DataFrame:
     """Keep a table equal to ``derive`` of all events so far, where one late event can change many.
 
-    Each batch is added to a stored history, and the rows of just its patients are derived again
-    from their whole history. That amends or withdraws what the new events disprove.
+    Each batch, shrunk by ``condense``, is added to a stored history. The rows of just its keys are
+    then derived again from their whole history, which amends or withdraws what the batch disproves.
     """
-    table, history = target.versioned(name, PATIENT_KEY), f"_history/{name}"
+    table, history = target.versioned(name, key), f"_history/{name}"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived = target.write(f"{history}/batch={batch_id}", batch)
+        arrived = target.write(f"{history}/batch={batch_id}", condense(batch))
         if not table.exists():
             table.replace(derive(arrived))
             return
-        touched = arrived.select(*PATIENT_KEY).distinct()
-        theirs = lookup(target.read(history, batch.schema), touched, PATIENT_KEY, "left_semi")
+        touched = arrived.select(*key).distinct()
+        theirs = lookup(target.read(history, arrived.schema), touched, key, "left_semi")
         table.upsert(derive(theirs), clearing=touched)
 
     drain(events, target, name, refresh)
-    return _current_rows(table, lambda: derive(_no_rows(events)))
+    return _current_rows(table, lambda: derive(condense(_no_rows(events))))
 
 
 def _current_rows(table: VersionedTable, without_input: Callable[[], DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from caretrail.definitions import definition
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
 from caretrail.streaming import care, pickups
-from tests.support.compare import assert_matches_sql, by_nid
+from tests.support.compare import assert_matches_sql, by_nid, rows_of
 from tests.support.frames import interrupt
 
 JOBS = [
@@ -69,6 +69,20 @@ def test_late_rows_amend_and_withdraw_alerts(spark, warehouse, output):
     assert alerts() == {"away": None, "came late": date(2019, 10, 30)}
 
 
+def test_a_row_resent_in_a_later_run_counts_once(spark, warehouse, output):
+    def counts():
+        table = pickups.stream_dispensing_counts(spark, warehouse.save(), output)
+        return rows_of(table, "month_start", "n_pickups")
+
+    warehouse.pickup("1", "2019-01-05", idtarv=1, copies=500)
+    assert counts() == [(date(2019, 1, 1), 1)]
+    warehouse.pickup("1", "2019-01-05", idtarv=1)
+    assert counts() == [(date(2019, 1, 1), 1)]
+    warehouse.pickup("1", "2019-01-05", idtarv=1)
+    warehouse.pickup("1", "2019-01-05", idtarv=2)
+    assert counts() == [(date(2019, 1, 1), 2)]
+
+
 def test_unusable_pickups_are_set_aside_once(spark, warehouse, output):
     warehouse.pickup(None, "2019-01-01")
     warehouse.pickup("1", "2019-02-30")
