@@ -47,6 +47,12 @@ def whole_months(start: Day, end: Day) -> Column:
     return calendar_months(first, last) - unfinished.cast("int")
 
 
+def month_starts(first: date, last: date) -> Column:
+    """An array of the first day of every month from that of ``first`` to that of ``last``."""
+    one_month = F.make_ym_interval(months=F.lit(1))
+    return F.sequence(F.lit(first.replace(day=1)), F.lit(last), one_month)
+
+
 def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.dates import days_between
+from caretrail.functions.labels import LONG_SUPPLY_DAYS
 from caretrail.plans.attendance.punctuality import GRACE_DAYS, ON_TIME_DAYS, pickup_delays
 from caretrail.sources.tables import PATIENT_KEY
 
-# The shortest supply that counts as three months.
-LONG_SUPPLY_DAYS = 83
-
 
 def attendance_through(pickups: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Counts over the pickup days through each ``eval_date``, per patient key that has any."""

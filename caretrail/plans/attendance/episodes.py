@@ -1,14 +1,14 @@
-"""Unbroken spells in care, and how long the first one lasts."""
+"""Unbroken spells in care, how long the first one lasts, and the interruptions between them."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import named
-from caretrail.functions.dates import days_between
+from caretrail.functions.dates import days_between, fiscal_quarter, fiscal_year
 from caretrail.operators.intervals import merge_spells
 from caretrail.operators.statistics import kaplan_meier
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
@@ -16,6 +16,9 @@ from caretrail.plans.attendance.punctuality import DEFAULT_SUPPLY_DAYS, GRACE_DA
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
 
+# A patient who is back within this many days of their care lapsing is back soon.
+SOON_DAYS = 90
+
 
 def care_episodes(spark: SparkSession, source: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Turn each patient's pickups into spells in care, split where they were over 28 days late."""
@@ -47,3 +50,30 @@ def time_in_care_survival(
         .withColumns({"cohort_year": F.year(start), "duration_days": days_between(start, end)})
     )
     return kaplan_meier(durations, ["cohort_year"], "duration_days", "interrupted")
+
+
+def care_interruptions(spark: SparkSession, source: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+    """Count each fiscal quarter's interruptions of care, by whether and when patients came back.
+
+    Status snapshots miss anyone who lapses and returns between two of them. ``after_first_pickup``
+    counts the patients who lapsed straight after their very first pickup.
+    """
+    lapsed_on = F.date_add("episode_end", 1)
+    in_order = Window.partitionBy(*PATIENT_KEY).orderBy("episode_no")
+    only_pickup = (F.col("episode_no") == 1) & (F.col("n_pickup_days") == 1)
+    return (
+        care_episodes(spark, source, as_of=as_of)
+        .withColumn("days_away", days_between(lapsed_on, F.lead("episode_start").over(in_order)))
+        .where("interrupted")
+        .groupBy(
+            fiscal_year(lapsed_on).alias("fiscal_year"),
+            fiscal_quarter(lapsed_on).alias("fiscal_quarter"),
+        )
+        .agg(
+            F.count("*").alias("n_interruptions"),
+            F.count_if(only_pickup).alias("after_first_pickup"),
+            F.count_if(F.col("days_away") <= SOON_DAYS).alias("back_soon"),
+            F.count_if(F.col("days_away") > SOON_DAYS).alias("back_later"),
+            F.count_if(F.isnull("days_away")).alias("not_back"),
+        )
+    )

@@ -52,14 +52,18 @@ def three_month_eligible_by_district(
 
     Every patient's status is stored with their eligibility, which is null if not assessed.
     """
-    snapshot = Snapshot(spark, source)
-    verdicts = assess_three_month(snapshot, evaluation_date).select(*PATIENT_KEY, "eligibility")
-    patients = current_status(snapshot, evaluation_date).join(verdicts, PATIENT_KEY, "left")
+    patients = statuses_with_eligibility(Snapshot(spark, source), evaluation_date)
     stored = Output(spark, output).write("status_with_three_month_eligibility", patients)
     movable = stored.where(is_active() & (F.col("eligibility") == ELIGIBLE))
     return movable.groupBy("provincia", "distrito").agg(F.count("*").alias("n_eligible"))
 
 
+def statuses_with_eligibility(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
+    """Every patient's status with their ``eligibility``, which is null if not assessed."""
+    verdicts = assess_three_month(snapshot, evaluation_date).select(*PATIENT_KEY, "eligibility")
+    return current_status(snapshot, evaluation_date).join(verdicts, PATIENT_KEY, "left")
+
+
 def assess_three_month(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient who can be assessed on the date, with the verdict and its grounds."""
     plausible = snapshot.viral_loads.where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)

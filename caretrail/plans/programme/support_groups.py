@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import is_true
+from caretrail.functions.dates import month_starts
 from caretrail.periods import EVALUATION_START, REPORT_DATE
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
@@ -35,8 +36,6 @@ def support_group_trend(
 ) -> DataFrame:
     """Count the support groups founded, ended and running per province and calendar month."""
     lives = _group_lives(founded_groups(Snapshot(spark, source), first_date))
-    first, last = (F.lit(day.replace(day=1)) for day in (first_date, last_date))
-    months = F.sequence(first, last, F.make_ym_interval(months=F.lit(1)))
     month, founded_in, ended_in = map(F.col, ["month_start", "founded_in", "ended_in"])
 
     def groups_with(condition: Column) -> Column:
@@ -46,7 +45,7 @@ def support_group_trend(
     return (
         lives.groupBy("provincia", founded_in, ended_in)
         .count()
-        .withColumn("month_start", F.explode(months))
+        .withColumn("month_start", F.explode(month_starts(first_date, last_date)))
         .groupBy("provincia", month)
         .agg(
             groups_with(founded_in == month).alias("founded"),

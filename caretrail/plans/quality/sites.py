@@ -1,18 +1,26 @@
-"""Checks per facility and per supporting organisation."""
+"""Checks per site file, facility and supporting organisation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import is_true
+from caretrail.functions.dates import month_starts
+from caretrail.periods import EVALUATION_START, REPORT_DATE
 from caretrail.plans.retention.full_history import full_history_cohort
 from caretrail.sinks.output import EXTRACT_FOLDER, Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY, FACILITY_KEY, PLACE_NAMES
+from caretrail.sources.tables import FACILITY, FACILITY_KEY, PICKUPS, PLACE_NAMES
 
 # A facility id begins with this many letters that name its supporting organisation.
 PARTNER_LETTERS = 3
 
+# A site's usual number of pickups is the mean of this many months.
+BASELINE_MONTHS = 6
+
 _PARTNER_EXTRACTS = "retention_by_partner"
 
 
@@ -70,3 +78,36 @@ def qc_unlisted_facilities(spark: SparkSession, source: str) -> DataFrame:
     snapshot = Snapshot(spark, source)
     unlisted = snapshot.patients.join(snapshot.facilities(*FACILITY_KEY), FACILITY_KEY, "left_anti")
     return snapshot.with_facility_by_id(unlisted).select("accessfilepath", "nid", *FACILITY)
+
+
+def site_reporting_gaps(
+    spark: SparkSession,
+    source: str,
+    *,
+    first_date: date = EVALUATION_START,
+    last_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Count each site file's pickup rows per calendar month, and mark months that look unentered.
+
+    A site that stops keying in makes all its patients look lost. A month is a gap if it has under
+    half the usual rows, and is three standard deviations short, so that small sites may vary.
+    """
+    month, n_rows, usual = map(F.col, ["month_start", "n_rows", "usual_rows"])
+    by_month = Window.partitionBy("accessfilepath").orderBy(month)
+    sites = (
+        Snapshot(spark, source)
+        .dated(PICKUPS)
+        .withColumn("month_start", F.trunc("datatarv", "month"))
+        .where(month.between(first_date.replace(day=1), last_date))
+        .groupBy("accessfilepath", month)
+        .count()
+        .groupBy("accessfilepath")
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "count"))).alias("counts"))
+    )
+    return (
+        sites.withColumn("month_start", F.explode(month_starts(first_date, last_date)))
+        .withColumn("n_rows", F.coalesce(F.try_element_at("counts", month), F.lit(0)))
+        .withColumn("usual_rows", F.avg(n_rows).over(by_month.rowsBetween(-BASELINE_MONTHS, -1)))
+        .withColumn("is_gap", is_true(n_rows < F.least(usual / 2, usual - 3 * F.sqrt(usual))))
+        .drop("counts")
+    )

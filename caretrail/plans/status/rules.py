@@ -7,7 +7,7 @@ published figures were made with them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,7 @@ def revised_start() -> Column:
     return F.least("datainiciotarv", "first_pickup")
 
 
+@cache
 def recent_visit_rule() -> Verdict:
     """The first rule: seen within 30 days, or still supplied. It knows death only as OBITO."""
     today = F.col("eval_date")
@@ -74,6 +75,7 @@ def recent_visit_rule() -> Verdict:
     return Verdict(active, outcome)
 
 
+@cache
 def thirty_day_rule(*, draft: bool = False) -> Verdict:
     """The second rule: both kinds of appointment are set, and one is at most 30 days overdue.
 
@@ -98,6 +100,7 @@ def thirty_day_rule(*, draft: bool = False) -> Verdict:
     return Verdict(active, outcome)
 
 
+@cache
 def twenty_eight_day_rule(*, draft: bool = False) -> Verdict:
     """The current rule: has had drugs, and an appointment is at most 28 days overdue.
 

@@ -6,6 +6,7 @@ stops midway leaves the earlier table as it was. An upsert writes just the chang
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -18,12 +19,17 @@ from caretrail.filesystem import Folder
 from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import latest_ties
 
+log = logging.getLogger(__name__)
+
 # An upsert that finds this many change folders rewrites the table as one folder instead.
 MAX_CHANGE_FOLDERS = 8
 
 
 class _Commit(NamedTuple):
+    """One version of a table: its base folder, and the change folders to apply in order."""
+
     version: int
+    key: list[str]
     schema: dict[str, Any]
     base: str
     changes: list[str]
@@ -39,6 +45,11 @@ class VersionedTable:
         self.key = list(key)
         self._commits = Folder(spark, f"{self.folder}/commits")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> VersionedTable:
+        """A table that has been written before, with the key that it was written with."""
+        return cls(spark, folder, cls(spark, folder, [])._current().key)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._commits.names())
@@ -50,9 +61,7 @@ class VersionedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those of the given keys."""
-        commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"no finished table at {self.folder}")
+        commit = self._current()
         rows = self._load(commit.base, StructType.fromJson(commit.schema))
         if commit.changes:
             rows = self._with_changes(rows, commit.changes)
@@ -76,7 +85,7 @@ class VersionedTable:
         if check is not None:
             check(stored)
         version = previous.version + 1 if previous else 1
-        self._commit(_Commit(version, rows.schema.jsonValue(), name, [], notes or {}))
+        self._commit(_Commit(version, self.key, rows.schema.jsonValue(), name, [], notes or {}))
         return stored
 
     def upsert(
@@ -102,7 +111,8 @@ class VersionedTable:
             self.replace(self._without(self.read(), changes).unionByName(rows), notes=notes)
             return
         folders = [*commit.changes, self._store(changes)]
-        self._commit(_Commit(commit.version + 1, commit.schema, commit.base, folders, notes or {}))
+        version = commit.version + 1
+        self._commit(commit._replace(version=version, changes=folders, notes=notes or {}))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a clean-up job to remove."""
@@ -124,12 +134,19 @@ class VersionedTable:
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return lookup(rows, keys, self.key, "left_anti", nulls_match=True)
 
+    def _current(self) -> _Commit:
+        commit = self._latest()
+        if commit is None:
+            raise FileNotFoundError(f"no finished table at {self.folder}")
+        return commit
+
     def _latest(self) -> _Commit | None:
         names = self._commits.names()
         return _Commit(**self._commits.read_json(names[-1])) if names else None
 
     def _commit(self, commit: _Commit) -> None:
         self._commits.create_json(f"{commit.version:012d}.json", commit._asdict())
+        log.info("committed version %d of %s", commit.version, self.folder)
 
     def _store(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = uuid4().hex

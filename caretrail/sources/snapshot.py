@@ -160,7 +160,10 @@ class Snapshot:
     def _stored(self, table: Table) -> DataFrame:
         if not self.has(table):
             raise SourceError(f"{self.folder}: table {table.name} is missing")
-        rows = read_with_layout(self.spark, self._path(table), self._layout(table).schema)
+        if self.is_typed:
+            rows = read_with_layout(self.spark, self._path(table), table.already_typed().schema)
+        else:
+            rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         for column, keep in self._filters.items():
             if column in table.columns:
                 rows = keep(rows)

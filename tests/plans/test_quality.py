@@ -1,5 +1,11 @@
+from datetime import date
+
 from caretrail.plans.quality.duplicates import qc_duplicate_nids
-from caretrail.plans.quality.sites import fetch_partner_rows, qc_partner_extracts
+from caretrail.plans.quality.sites import (
+    fetch_partner_rows,
+    qc_partner_extracts,
+    site_reporting_gaps,
+)
 from caretrail.plans.quality.trace import qc_patient_trace
 from tests.support.compare import rows_of
 from tests.support.warehouse import OTHER_SITE, SITE
@@ -47,3 +53,13 @@ def test_a_given_card_is_traced_through_all_files(spark, warehouse):
         (3, "pickup"),
         (4, "cohort"),
     ]
+
+
+def test_a_silent_month_is_a_gap_only_at_a_busy_site(spark, warehouse):
+    for month in (1, 2, 4):
+        warehouse.pickup("1", date(2019, month, 28), copies=40)
+        warehouse.pickup("1", date(2019, month, 28), copies=4, accessfilepath=OTHER_SITE)
+    period = {"first_date": date(2019, 1, 31), "last_date": date(2019, 4, 1)}
+    months = site_reporting_gaps(spark, warehouse.save(), **period)
+    assert months.count() == 8
+    assert rows_of(months.where("is_gap")) == [(SITE, date(2019, 3, 1), 0, 40.0, True)]

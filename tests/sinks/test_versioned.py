@@ -41,6 +41,12 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table, pairs, mo
     assert len(table.superseded_folders()) == 3
 
 
+def test_a_reader_need_not_know_the_key(spark, output, table, pairs):
+    table.upsert(pairs(("a", 1), ("b", 2)))
+    table.upsert(pairs(("a", 3)))
+    assert rows_of(versioned.VersionedTable.open(spark, output).read()) == [("a", 3), ("b", 2)]
+
+
 def test_a_write_that_stops_before_its_commit_changes_nothing(table, pairs, monkeypatch):
     table.replace(pairs(("a", 1)), notes={"step": 1})
     monkeypatch.setattr(Folder, "create_json", interrupt)
