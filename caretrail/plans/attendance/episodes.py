@@ -21,7 +21,11 @@ SOON_DAYS = 90
 
 
 def care_episodes(spark: SparkSession, source: str, *, as_of: date = REPORT_DATE) -> DataFrame:
-    """Turn each patient's pickups into spells in care, split where they were over 28 days late."""
+    """Turn each patient's pickups into spells in care, split where they were over 28 days late.
+
+    A pickup covers the days through 28 after its next appointment, or after 30 days of supply if
+    that is missing or impossible. Covers that share a day form one episode.
+    """
     day, scheduled = F.col("datatarv"), F.col("dataproxima")
     due = F.when(scheduled >= day, scheduled).otherwise(F.date_add(day, DEFAULT_SUPPLY_DAYS))
     pickups = Snapshot(spark, source).pickups.where(day <= as_of)

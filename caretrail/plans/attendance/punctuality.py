@@ -30,12 +30,20 @@ PERCENTILE_ACCURACY = 1000
 
 
 def pickup_adherence(spark: SparkSession, source: str) -> DataFrame:
-    """Judge adherence: whether each of the last six pickups came at most five days late."""
+    """Judge adherence: whether each of the last six pickups came at most five days late.
+
+    Collecting drugs on time is the only sign of taking them that the records hold, and six-month
+    dispensing depends on it. There is one row per patient key with a pickup.
+    """
     return adherence(Snapshot(spark, source).pickups)
 
 
 def approx_lateness_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and upper percentiles of days late, per site file and year."""
+    """Estimate the median and upper percentiles of days late, per site file and year.
+
+    A pickup is late by the days since the appointment set at the pickup before it. High percentiles
+    show where patients run out of drugs although most come on time.
+    """
     delays = pickup_delays(Snapshot(spark, source).pickups).where(F.isnotnull("delay"))
     estimates = F.approx_percentile("delay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return delays.groupBy("accessfilepath", F.year("datatarv").alias("pickup_year")).agg(

@@ -53,7 +53,11 @@ def six_month_criteria(
     *,
     evaluation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Store, for each treated patient, the clinical criteria for six-month dispensing."""
+    """Store, for each treated patient, the clinical criteria for six-month dispensing.
+
+    The table holds the findings without a verdict, so that a clinician can see why a patient was
+    turned down, and a changed rule needs no new pass over the visits.
+    """
     criteria = gather_criteria(Snapshot(spark, source), evaluation_date)
     return Output(spark, output).write("six_month_criteria", criteria)
 
@@ -87,7 +91,10 @@ def six_month_eligibility(
 def six_month_facility_counts(
     spark: SparkSession, source: str, *, evaluation_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Report each named facility's active patients and those eligible for six-month dispensing."""
+    """Report each named facility's active patients and those eligible for six-month dispensing.
+
+    Only assessed patients count. Facilities use the numbers to order the larger supplies.
+    """
     snapshot = Snapshot(spark, source)
     decisions = decide_six_month(
         current_status(snapshot, evaluation_date), gather_criteria(snapshot, evaluation_date)

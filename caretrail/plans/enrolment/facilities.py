@@ -31,7 +31,10 @@ _COUNTS = ["enrol3mo", "enrol6mo"]
 def enrolment_facility_totals(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Export the number of patients on longer schedules per vintage and facility name."""
+    """Export the number of patients on longer schedules per vintage and facility name.
+
+    The name alone decides, so facilities that share one are pooled.
+    """
     totals = facility_totals(enrolled(Snapshot(spark, source)))
     return Output(spark, output).write_report("enrolment_facility_totals", totals, _REPORT_KEY)
 
@@ -39,7 +42,11 @@ def enrolment_facility_totals(
 def enrolment_vintage_upsert(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store the old facility totals, then merge in the new ones, keeping the larger counts."""
+    """Store the old facility totals, then merge in the new ones, keeping the larger counts.
+
+    Not every site sends a complete extract each time, so neither vintage is enough by itself.
+    ``found_in`` says which of them had the facility.
+    """
     totals = materialize(facility_totals(enrolled(Snapshot(spark, source))))
     table = Output(spark, output).versioned("enrolment_by_facility", FACILITY_NAME)
     store_vintage(table, _of_vintage(totals, OLD))
@@ -78,7 +85,11 @@ def eligible_enrolled_final(
     old_date: date = OLD_VINTAGE_DATE,
     new_date: date = NEW_VINTAGE_DATE,
 ) -> DataFrame:
-    """Export the final facility report: the larger eligible and enrolled counts of two vintages."""
+    """Export the final facility report: the larger eligible and enrolled counts of two vintages.
+
+    Facilities match on name and district. Those that only one list has stay in, with the other
+    list's counts null. The reconciled eligible counts are stored as ``eligible_by_facility``.
+    """
     target = Output(spark, output)
 
     def store_eligible() -> DataFrame:

@@ -47,7 +47,11 @@ def import_enrolment_files(
 
 
 def enrolment_patients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each card's latest extract row, flagged for three-month and six-month schedules."""
+    """Store each card's latest extract row, flagged for three-month and six-month schedules.
+
+    Sites do not record the schedule, so it is inferred: ``enrol3mo`` if the next pickup is three
+    months off, ``enrol6mo`` if the next consultation is six, both to the nearest month.
+    """
     return Output(spark, output).write("enrolment_patients", enrolled(Snapshot(spark, source)))
 
 

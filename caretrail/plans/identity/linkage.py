@@ -45,7 +45,11 @@ def person_linkage(spark: SparkSession, source: str, output: str | None = None)
 def silent_transfer_correction(
     spark: SparkSession, source: str, *, evaluation_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Count per province the lost patients who are in care, or dead, under another record."""
+    """Count per province the lost patients who are in care, or dead, under another record.
+
+    Patients often move without telling their site, which then reports them as lost. Linking records
+    into persons shows how much of the reported loss is real.
+    """
     snapshot = Snapshot(spark, source)
     statuses = current_status(snapshot, evaluation_date)
     persons, fates = run_concurrently(

@@ -21,7 +21,10 @@ _SERIES = ["nid", "codparametro"]
 
 
 def cd4_first_last(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each card's first and last CD4 count and percentage. Undated rows come first."""
+    """Compare each card's first and last CD4 count and percentage. Undated rows come first.
+
+    It shows how far the immune system has recovered over the whole time in care.
+    """
     rows = Snapshot(spark, source).rows(LAB_RESULTS)
     values = rows.where(F.isnotnull("nid") & _is_cd4()).select(*_SERIES, *RESULT_ORDER).distinct()
     first = earliest_ties(values, _SERIES, "dataresultado").select(*_SERIES, *_shown_as("first"))
@@ -35,7 +38,11 @@ def cd4_first_last(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cd4_first_next(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each card's first and second dated CD4 result, and both with the treatment start."""
+    """Compare each card's first and second dated CD4 result, and both with the treatment start.
+
+    It shows the early response to treatment. The start and the facility are those of the record in
+    the site file that holds the first result.
+    """
     snapshot = Snapshot(spark, source)
     # With the null test spelt out, both sides of the join below share one scan and one shuffle.
     results = snapshot.events(LAB_RESULTS).where(_is_cd4() & F.isnotnull("codparametro"))

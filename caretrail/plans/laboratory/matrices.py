@@ -20,7 +20,11 @@ _TEST = ["nid", "dataresultado"]
 def viral_load_visit_matrices(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Store wide tables of each card's viral load dates and values, and return their used cells."""
+    """Store wide tables of each card's viral load dates and values, and return their used cells.
+
+    Each has one row per card and one column per test date, for reading a history at a glance. Of
+    several results on a day, the greatest is shown.
+    """
     loads = Snapshot(spark, source).viral_loads
     tests = loads.groupBy(*_TEST).agg(F.max("resultado").alias("resultado"))
     tables = {"viral_load_dates": "dataresultado", "viral_load_values": "resultado"}

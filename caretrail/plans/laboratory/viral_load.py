@@ -39,7 +39,11 @@ def viral_load_suppression(
     *,
     creation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Store the suppression indicator: each card's latest viral load, if from the past year."""
+    """Store the suppression indicator: each card's latest viral load, if from the past year.
+
+    Only patients with at least three months of treatment count. A load of 1000 or more is
+    ``FAILED``.
+    """
     indicator = suppression_indicator(Snapshot(spark, source), creation_date)
     return Output(spark, output).write("viral_load_suppression", indicator)
 
@@ -47,7 +51,11 @@ def viral_load_suppression(
 def viral_load_year_statuses(
     spark: SparkSession, source: str, *, year_end: date = date(2019, 6, 21)
 ) -> DataFrame:
-    """List every viral load status that each patient on treatment had in one reporting year."""
+    """List every viral load status that each patient on treatment had in one reporting year.
+
+    Unlike the suppression indicator it looks at all tests, so a patient who failed and was
+    suppressed again has two rows.
+    """
     snapshot = Snapshot(spark, source)
     in_year = measured_viral_loads(snapshot).where(_in_year_through(year_end))
     statuses = in_year.select(*PATIENT_KEY, _vl_status()).distinct()
@@ -57,7 +65,11 @@ def viral_load_year_statuses(
 
 
 def viral_load_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each card's viral load dates, numbered and classified, as a dashboard extract."""
+    """Store each card's viral load dates, numbered and classified, as a dashboard extract.
+
+    Cards are pooled over site files. A day with results of both classes has two rows with one
+    ``test_no``.
+    """
     by_date = Window.partitionBy("nid").orderBy("dataresultado")
     history = (
         measured_viral_loads(Snapshot(spark, source))
@@ -71,7 +83,11 @@ def viral_load_history(spark: SparkSession, source: str, output: str | None = No
 def viral_load_cascade(
     spark: SparkSession, source: str, *, evaluation_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Report how many active patients were tested and are suppressed, from facility to country."""
+    """Report how many active patients were tested and are suppressed, from facility to country.
+
+    A high ``suppression_rate`` means little where ``coverage``, the share tested in the past year,
+    is low, so the two are given together.
+    """
     snapshot = Snapshot(spark, source)
     active = current_status(snapshot, evaluation_date).where(is_active())
     tested = suppression_indicator(snapshot, evaluation_date).select(*PATIENT_KEY, "vl_status")

@@ -24,7 +24,10 @@ from caretrail.sources.tables import FACILITY, PATIENT_KEY, TRACINGS
 
 
 def treatment_starts(spark: SparkSession, source: str, *, first_year: int = 2015) -> DataFrame:
-    """List the patients of known facilities who started treatment in or after a year."""
+    """List the patients of known facilities who started treatment in or after a year.
+
+    Counted by province and year, they show how fast the programme grows.
+    """
     snapshot = Snapshot(spark, source)
     starters = snapshot.patients.where(F.year("datainiciotarv") >= first_year)
     return snapshot.with_facility(starters, "inner").select(
@@ -39,7 +42,11 @@ def diagnosis_to_treatment(
     *,
     first_date: date = EVALUATION_START,
 ) -> DataFrame:
-    """Store, per province, how many days patients waited from diagnosis to treatment."""
+    """Store, per province, how many days patients waited from diagnosis to treatment.
+
+    It shows whether treatment is started at diagnosis. Patients who have not started stay in the
+    list, with a null wait.
+    """
     snapshot = Snapshot(spark, source)
     diagnosed = snapshot.with_facility(snapshot.patients).where(
         (F.col("datadiagnostico") >= first_date) & F.isnotnull("provincia")
@@ -59,7 +66,11 @@ def lost_patient_reasons(
     first_fiscal_year: int = 2018,
     last_fiscal_year: int = 2019,
 ) -> DataFrame:
-    """Store traced absences with their reason in English, quarter, age and time on treatment."""
+    """Store traced absences with their reason in English, quarter, age and time on treatment.
+
+    There is one row per tracing entry of a known patient whose first missed day is in the given
+    fiscal years. Reasons that are not on the tracing form are null.
+    """
     snapshot, missed = Snapshot(spark, source), "datacomecoufaltar"
     in_period = fiscal_year(missed).between(first_fiscal_year, last_fiscal_year)
     absences = snapshot.events(TRACINGS).where(in_period)

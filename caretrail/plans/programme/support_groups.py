@@ -22,7 +22,10 @@ def support_group_list(
     *,
     first_date: date = EVALUATION_START,
 ) -> DataFrame:
-    """Store, per province, the support groups founded since a date, with their facility."""
+    """Store, per province, the support groups founded since a date, with their facility.
+
+    Every stored row is shown as it was entered, also repeats and ends before starts.
+    """
     groups = founded_groups(Snapshot(spark, source), first_date)
     return Output(spark, output).write_extracts("support_group_list", groups, "provincia")
 
@@ -34,7 +37,10 @@ def support_group_trend(
     first_date: date = EVALUATION_START,
     last_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Count the support groups founded, ended and running per province and calendar month."""
+    """Count the support groups founded, ended and running per province and calendar month.
+
+    Quiet months have a row too. Groups founded before ``first_date`` are not counted as running.
+    """
     lives = _group_lives(founded_groups(Snapshot(spark, source), first_date))
     month, founded_in, ended_in = map(F.col, ["month_start", "founded_in", "ended_in"])
 

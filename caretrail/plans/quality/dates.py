@@ -24,7 +24,11 @@ PLACEHOLDER_DATE = date(1900, 1, 1)
 
 
 def qc_next_before_visit(spark: SparkSession, source: str) -> DataFrame:
-    """Find patients whose latest scheduled date lies before their latest actual visit."""
+    """Find patients whose latest scheduled date lies before their latest actual visit.
+
+    An appointment was then mistyped or left out, and the patient may be reported as lost while in
+    care.
+    """
     snapshot = Snapshot(spark, source)
     flaws = {
         "pickup_flaw": is_true(F.col("max_next_pickup") < F.col("max_pickup")),
@@ -42,7 +46,11 @@ def qc_next_before_visit(spark: SparkSession, source: str) -> DataFrame:
 def last_day_pickups(
     spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
 ) -> DataFrame:
-    """List all pickups of each patient's latest pickup day, marking days whose rows disagree."""
+    """List all pickups of each patient's latest pickup day, marking days whose rows disagree.
+
+    Other jobs pick one of these by the tie order. ``ambiguous`` shows where that choice decides the
+    next appointment or the regimen.
+    """
     pickups = Snapshot(spark, source).pickups.where(F.col("datatarv") < as_of)
     last_days = pickups.groupBy(*PATIENT_KEY).agg(F.max("datatarv").alias("datatarv"))
     # A join, unlike a window, can split a key whose last day holds very many rows.

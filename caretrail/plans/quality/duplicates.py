@@ -48,7 +48,11 @@ def qc_duplicate_nids(spark: SparkSession, source: str, output: str | None = Non
 
 
 def qc_transfers(spark: SparkSession, source: str) -> DataFrame:
-    """Find people registered at several facilities, and how many of their moves were coded."""
+    """Find people registered at several facilities, and how many of their moves were coded.
+
+    A person is a card number with one birth date and sex. A move that was not coded leaves a record
+    behind that will be reported as lost.
+    """
     snapshot = Snapshot(spark, source)
     return (
         snapshot.with_facility(snapshot.patients)
@@ -63,7 +67,11 @@ def qc_transfers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def qc_identity_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find card numbers whose records disagree on birth date, sex or age at enrolment."""
+    """Find card numbers whose records disagree on birth date, sex or age at enrolment.
+
+    Either a value was mistyped or two people share the card. Each check holds the other traits
+    fixed, and unknown values conflict with nothing.
+    """
     checks = F.array(*(_check(conflict, column) for conflict, column in _CONFLICTS.items()))
     return (
         Snapshot(spark, source)
@@ -76,7 +84,11 @@ def qc_identity_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def qc_same_person_many_nids(spark: SparkSession, source: str) -> DataFrame:
-    """Find cards that agree in facility, start, birth, sex and last pickup: likely one person."""
+    """Find cards that agree in facility, start, birth, sex and last pickup: likely one person.
+
+    Such a person is counted twice in every report. There is one row per group of cards, and unknown
+    values agree with each other.
+    """
     snapshot = Snapshot(spark, source)
     last_pickups = snapshot.pickups.groupBy(*PATIENT_KEY).agg(F.max("datatarv").alias("max_pickup"))
     return (

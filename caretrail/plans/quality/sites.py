@@ -25,7 +25,10 @@ _PARTNER_EXTRACTS = "retention_by_partner"
 
 
 def qc_partner_extracts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store one retention extract per supporting organisation, and count each one's outcomes."""
+    """Store one retention extract per supporting organisation, and count each one's outcomes.
+
+    Each organisation checks its own sites' rows. :func:`fetch_partner_rows` reads them back.
+    """
     partner = F.upper(F.substring("hdd", 1, PARTNER_LETTERS))
     rows = full_history_cohort(Snapshot(spark, source)).withColumn("partner", partner)
     stored = Output(spark, output).write_extracts(_PARTNER_EXTRACTS, rows, "partner")
@@ -44,7 +47,11 @@ def fetch_partner_rows(spark: SparkSession, output: str, prefix: str) -> DataFra
 
 
 def qc_facility_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Show where looking up facilities by id alone would multiply patients or misplace them."""
+    """Show where looking up facilities by id alone would multiply patients or misplace them.
+
+    Old copies of site files describe some facilities differently. ``extra_rows`` is the surplus
+    that such a lookup would leave in a report.
+    """
     snapshot = Snapshot(spark, source)
     listed = snapshot.facilities(*FACILITY_KEY).withColumn("listed", F.lit(True))
     by_id = (

@@ -41,7 +41,11 @@ def bulletin_retention(
 def bulletin_retention_labs(
     spark: SparkSession, source: str, output: str | None = None, *, cohort_year: int = BULLETIN_YEAR
 ) -> DataFrame:
-    """Store the bulletin's tables again with the latest viral load and the first CD4 result."""
+    """Store the bulletin's tables again with the latest viral load and the first CD4 result.
+
+    With these, retention can be set against suppression and against how ill patients were at the
+    start.
+    """
     target = Output(spark, output)
     stored = bulletin_retention(spark, source, target.folder, cohort_year=cohort_year)
     enriched = with_bulletin_labs(stored, Snapshot(spark, source))

@@ -37,7 +37,11 @@ def retention_1m(
     *,
     creation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Store the one-month cohort: who came back within 33 days of starting treatment."""
+    """Store the one-month cohort: who came back within 33 days of starting treatment.
+
+    Many patients never return after their first supply, so this is the earliest warning that a site
+    is losing them.
+    """
     cohort = one_month_cohort(Snapshot(spark, source), creation_date)
     return Output(spark, output).write("retention_1m", cohort)
 
@@ -49,7 +53,10 @@ def retention_3m(
     *,
     creation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Store the three-month cohort: who was seen 59 to 120 days after starting treatment."""
+    """Store the three-month cohort: who was seen 59 to 120 days after starting treatment.
+
+    It tells patients who settled into care from those who only came back once.
+    """
     cohort = three_month_cohort(Snapshot(spark, source), creation_date)
     return Output(spark, output).write("retention_3m", cohort)
 
@@ -78,7 +85,11 @@ def retention_rates_by_horizon(
     horizons: Sequence[int] = (6, 12, 24, 36),
     creation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Report retention by province and fiscal start year, at several horizons in one pass."""
+    """Report retention by province and fiscal start year, at several horizons in one pass.
+
+    The rule is that of the twelve-month cohort. Patients whose outcome date is still ahead are
+    counted, but left out of the rate.
+    """
     cohort = long_term_cohort(Snapshot(spark, source), horizons, creation_date)
     outcome = F.col("outcome")
     counts = cohort.groupBy(horizon_months(), "provincia", "fiscal_year").agg(

@@ -26,7 +26,11 @@ def active_status(
     *,
     evaluation_date: date = REPORT_DATE,
 ) -> DataFrame:
-    """Store whether each patient is on treatment by the 28-day rule, and their outcome."""
+    """Store whether each patient is on treatment by the 28-day rule, and their outcome.
+
+    This is the programme's headline count. There is one row per patient, with the visits and
+    appointments that the verdict rests on.
+    """
     statuses = current_status(Snapshot(spark, source), evaluation_date)
     return Output(spark, output).write("active_status", statuses)
 

@@ -32,7 +32,11 @@ def month_pair_dropouts(
     *,
     evaluation_dates: Sequence[date] = MONTHLY_DATES,
 ) -> DataFrame:
-    """Store, for each pair of consecutive snapshots, every patient's two statuses and drop-out."""
+    """Store, for each pair of consecutive snapshots, every patient's two statuses and drop-out.
+
+    The monthly snapshots are stored first and the pairs made from them. ``movement`` is
+    ``Dropped Out`` for a patient who was active and no longer is, and otherwise the status.
+    """
     target = Output(spark, output)
     stored = active_status_monthly(spark, source, target.folder, evaluation_dates=evaluation_dates)
     pairs = pair_months(stored, min(evaluation_dates)).select(
@@ -46,7 +50,11 @@ def month_pair_dropouts(
 def monthly_dropout_trend(
     spark: SparkSession, source: str, *, evaluation_dates: Sequence[date] = MONTHLY_DATES
 ) -> DataFrame:
-    """Count per month and province the patients who drop out, start and return."""
+    """Count per month and province the patients who drop out, start and return.
+
+    A steady active count can hide large flows in both directions. The three flows add up to its
+    change.
+    """
     statuses = monthly_statuses(Snapshot(spark, source), evaluation_dates)
     before, now = is_active("prior_status"), is_active()
     newly_treated = F.col("datainiciotarv") > F.col("prior_date")

@@ -42,7 +42,10 @@ def active_status_quarterly(
     *,
     quarter_starts: Sequence[date] = QUARTER_STARTS,
 ) -> DataFrame:
-    """Store every cohort patient's status and age band at the start and end of each quarter."""
+    """Store every cohort patient's status and age band at the start and end of each quarter.
+
+    These are the input of the ageing analysis, judged by the draft of the 28-day rule.
+    """
     statuses = quarterly_statuses(Snapshot(spark, source), quarter_starts)
     return Output(spark, output).write("active_status_quarterly", statuses, "eval_date")
 
@@ -76,7 +79,11 @@ def quarter_outcome_margins(
     *,
     quarter_starts: Sequence[date] = QUARTER_STARTS,
 ) -> DataFrame:
-    """Store each quarter's counts by outcome, sex and age band, if their totals agree."""
+    """Store each quarter's counts by outcome, sex and age band, if their totals agree.
+
+    Four breakdowns count the same cards, so differing totals would mean that rows were lost or
+    doubled. The job then stops without writing.
+    """
     cards = quarterly_cards(Snapshot(spark, source), quarter_starts)
     counts = aggregate_levels(cards, "breakdown", _BREAKDOWNS, F.count("*").alias("n_patients"))
     columns = ["eval_date", "breakdown", "sexo", "age_band", "outcome", "n_patients"]
@@ -88,7 +95,10 @@ def quarter_outcome_margins(
 def active_by_province(
     spark: SparkSession, source: str, *, quarter_starts: Sequence[date] = QUARTER_STARTS
 ) -> DataFrame:
-    """Count active card numbers and reporting facilities per province and quarter."""
+    """Count active card numbers and reporting facilities per province and quarter.
+
+    A fall in both points to missing site files rather than to lost patients.
+    """
     cards = quarterly_cards(Snapshot(spark, source), quarter_starts)
     return cards.groupBy("eval_date", "provincia").agg(
         F.count_if(is_active("outcome")).alias("n_active"),

@@ -32,21 +32,32 @@ _VISIT = [*PATIENT_KEY, "visit_date"]
 
 
 def lab_measure_views(spark: SparkSession, source: str) -> DataFrame:
-    """Publish one view per laboratory test, and return all their rows with the view's name."""
+    """Publish one view per laboratory test, and return all their rows with the view's name.
+
+    The views are ``viral_load``, ``cd4_count``, ``cd4_percent``, ``haemoglobin``, ``alt`` and
+    ``pcr``. They spare analysts the codes under which sites file each test.
+    """
     snapshot = Snapshot(spark, source)
     columns = ["codparametro", "dataresultado", "datapedido", "resultado"]
     return _publish_views(snapshot.rows(LAB_RESULTS), lab_views(), columns, snapshot)
 
 
 def vital_sign_views(spark: SparkSession, source: str) -> DataFrame:
-    """Publish views of weight, height and body mass index, and return all their rows."""
+    """Publish views of weight, height and body mass index, and return all their rows.
+
+    The views are ``weight``, ``height`` and ``bmi``. Each gathers the several names that sites use
+    for the sign.
+    """
     snapshot = Snapshot(spark, source)
     columns = ["dataobservacao", "valor"]
     return _publish_views(snapshot.rows(VITAL_SIGNS), sign_views(), columns, snapshot)
 
 
 def clinical_stage_view(spark: SparkSession, source: str) -> DataFrame:
-    """Publish the clinical stage noted at every consultation."""
+    """Publish the clinical stage noted at every consultation.
+
+    The view is ``clinical_stage``. It has one row per stored consultation, with or without a stage.
+    """
     snapshot = Snapshot(spark, source)
     stages = snapshot.rows(CONSULTS).select("accessfilepath", "nid", "dataseguimento", "estadiooms")
     return publish_view("clinical_stage", with_background(stages, snapshot))

@@ -53,7 +53,11 @@ def patient_summary(spark: SparkSession, source: str, *, as_of: date = SUMMARY_C
 def patient_summary_social(
     spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
 ) -> DataFrame:
-    """Publish each patient's intake forms, latest PCR finding and support group memberships."""
+    """Publish each patient's intake forms, latest PCR finding and support group memberships.
+
+    A patient has one row per combination of their distinct forms and memberships, which is why this
+    is kept apart from the clinical summary.
+    """
     snapshot = Snapshot(spark, source)
     rows = with_social_background(snapshot.patients, snapshot, as_of)
     view = rows.select("accessfilepath", "nid", *_SOCIAL_COLUMNS)

@@ -24,7 +24,10 @@ _CHECK_LEVELS = {"province": ["provincia"], "total": []}
 def last_regimen_by_year(
     spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
 ) -> DataFrame:
-    """Publish the number of patients by the year and regimen of their last pickup."""
+    """Publish the number of patients by the year and regimen of their last pickup.
+
+    It shows how one regimen replaces another. Patients without a pickup form a group with neither.
+    """
     snapshot = Snapshot(spark, source)
     counts = (
         snapshot.patients.join(last_pickups(snapshot.pickups, as_of), PATIENT_KEY, "left")
@@ -64,7 +67,10 @@ def regimen_counts(
 def regimen_quality_counts(
     spark: SparkSession, source: str, *, as_of: date = SUMMARY_CUTOFF
 ) -> DataFrame:
-    """Count cards, facilities and missing regimens per province and in total."""
+    """Count cards, facilities and missing regimens per province and in total.
+
+    These show whether the base of the regimen report is complete enough to publish it.
+    """
     snapshot = Snapshot(spark, source)
     patients = snapshot.with_facility(
         snapshot.patients.join(_last_pickups_of_quarter(snapshot, as_of), PATIENT_KEY, "left")

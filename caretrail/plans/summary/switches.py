@@ -22,7 +22,11 @@ LOOK_BACK_MONTHS = 5
 def regimen_prior_pickups(
     spark: SparkSession, source: str, *, quarter_end: date = PREVIOUS_REPORT_DATE
 ) -> DataFrame:
-    """Publish the quarter's regimen cohort, and list each member's two latest earlier pickups."""
+    """Publish the quarter's regimen cohort, and list each member's two latest earlier pickups.
+
+    The view is ``regimen_cohort``. Earlier pickups are those of the five months before the quarter;
+    a member without any has one empty row.
+    """
     snapshot = Snapshot(spark, source)
     cohort = publish_view("regimen_cohort", regimen_cohort(snapshot, quarter_end))
     earlier = latest_rows(_earlier_pickups(snapshot, quarter_end), PATIENT_KEY, PICKUP_ORDER, 2)

@@ -20,7 +20,11 @@ _COLUMNS = ["accessfilepath", "idtarv", "nid", "datatarv", "dataproxima", "dias"
 def merge_pickup_deliveries(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the numbered deliveries at ``<source>/<n>/t_tarv.parquet`` into one stored table."""
+    """Merge the numbered deliveries at ``<source>/<n>/t_tarv.parquet`` into one stored table.
+
+    Deliveries that the table already holds are skipped, so the job can be run whenever a new one
+    has arrived.
+    """
     deliveries = {
         int(name): Snapshot(spark, f"{source}/{name}").raw(PICKUPS)
         for name in Folder(spark, source).names()

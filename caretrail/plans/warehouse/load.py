@@ -47,7 +47,11 @@ def warehouse_typed_load(
 
 
 def patient_dates_revised(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store each patient's start moved up to their first pickup, and exits that visits void."""
+    """Store each patient's start moved up to their first pickup, and exits that visits void.
+
+    Both dates are entered by hand and often missing or out of date, whereas visits show what
+    happened.
+    """
     snapshot = Snapshot(spark, source)
     visits = (
         append([snapshot.pickups, snapshot.consults])

@@ -71,6 +71,7 @@ class Snapshot:
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """A raw table as a stream that picks up files as they are added."""
         self._require_raw()
+        self._require_present(table)
         # A glob is accepted whether it matches a single file or a folder of them.
         return (
             self.spark.readStream.schema(table.schema)
@@ -148,18 +149,17 @@ class Snapshot:
 
     def fingerprint(self, tables: Iterable[Table]) -> dict[str, list[int]]:
         """Size and time of last change per table path, to notice that a table was replaced."""
-        files = self._files
-        return {
-            self._path(table): [files.size(table.file_name), files.modified(table.file_name)]
-            for table in tables
-        }
+        return {self._path(table): self._state(table) for table in tables}
+
+    def _state(self, table: Table) -> list[int]:
+        self._require_present(table)
+        return [self._files.size(table.file_name), self._files.modified(table.file_name)]
 
     def _layout(self, table: Table) -> Table:
         return table.already_typed() if self.is_typed else table
 
     def _stored(self, table: Table) -> DataFrame:
-        if not self.has(table):
-            raise SourceError(f"{self.folder}: table {table.name} is missing")
+        self._require_present(table)
         if self.is_typed:
             rows = read_with_layout(self.spark, self._path(table), table.already_typed().schema)
         else:
@@ -172,6 +172,10 @@ class Snapshot:
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.file_name}"
 
+    def _require_present(self, table: Table) -> None:
+        if not self.has(table):
+            raise SourceError(f"{self.folder}: table {table.name} is missing")
+
     def _require_raw(self) -> None:
         if self.is_typed:
             raise SourceError(f"{self.folder} is typed, but this job reads the raw tables")

@@ -31,7 +31,10 @@ def stream_high_viral_load_followup(
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each high viral load matched with the next consultation, whichever arrives first."""
+    """Keep each high viral load matched with the next consultation, whichever arrives first.
+
+    Rows without a ``followup_date`` are the patients who were not seen within 90 days, or not yet.
+    """
     snapshot = Snapshot(spark, source)
     results, consults = (
         table.events(snapshot.stream(table, files_per_batch)) for table in (LAB_RESULTS, CONSULTS)

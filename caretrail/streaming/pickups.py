@@ -14,10 +14,9 @@ from caretrail.functions.labels import pickup_type
 from caretrail.functions.text import read_date
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.punctuality import missed_appointments
-from caretrail.plans.summary.patients import last_pickups
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUPS
+from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUP_ORDER, PICKUPS
 from caretrail.streaming.runner import (
     FILES_PER_BATCH,
     drain,
@@ -29,6 +28,8 @@ from caretrail.streaming.runner import (
 # A pickup keyed in more than this many days after it took place is a late entry.
 LATE_ENTRY_DAYS = 30
 
+_LATEST_PICKUP_COLUMNS = ["first_pickup", "last_pickup", "next_pickup", "last_regimen"]
+
 
 def stream_latest_pickup(
     spark: SparkSession,
@@ -43,9 +44,17 @@ def stream_latest_pickup(
     """
     target = Output(spark, output)
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
-    first_pickup = F.min("datatarv").alias("first_pickup")
-    latest = last_pickups(PICKUPS.events(arriving), date.max, first_pickup).select(
-        "accessfilepath", "nid", "first_pickup", "last_pickup", "next_pickup", "last_regimen"
+    last = F.max(F.struct(*PICKUP_ORDER, "codregime"))
+    latest = (
+        PICKUPS.events(arriving)
+        .groupBy(*PATIENT_KEY)
+        .agg(
+            F.min("datatarv").alias("first_pickup"),
+            last["datatarv"].alias("last_pickup"),
+            last["dataproxima"].alias("next_pickup"),
+            last["codregime"].alias("last_regimen"),
+        )
+        .select("accessfilepath", "nid", *_LATEST_PICKUP_COLUMNS)
     )
     reason = F.when(F.isnull("nid"), "no_nid").when(read_date("datatarv").isNull(), "no_date")
     unusable = arriving.withColumn("reason", reason).where(F.isnotnull("reason"))

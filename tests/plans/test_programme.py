@@ -45,6 +45,13 @@ def test_lateness_percentiles_are_within_one_percent_in_rank(spark, source):
             assert value in delays[max(lowest - 1, 0) : highest]
 
 
+def test_pickups_are_counted_beside_their_distinct_dates(spark, warehouse):
+    for nid, day in (("1", 1), ("1", 31), ("2", 31), (None, 31)):
+        warehouse.pickup(nid, f"2019-01-{day:02d}", dias=30, copies=2)
+    counts = dispensing.dispensing_counts(spark, warehouse.save())
+    assert rows_of(counts, "pickup_type", "n_pickups", "n_dates", "n_nids") == [("1M", 4, 2, 2)]
+
+
 def test_a_classification_that_loses_rows_stops_the_report(spark, awkward, output, monkeypatch):
     classify = dispensing.classified
     monkeypatch.setattr(dispensing, "classified", lambda rows: classify(rows).where("dias > 0"))

@@ -73,6 +73,14 @@ def test_a_stopped_run_goes_on_with_the_unfinished_months(spark, warehouse, outp
     assert rows_of(resumed, "eval_date") == [(JANUARY,), (FEBRUARY,), (MARCH,)]
 
 
+def test_the_first_rule_knows_only_one_spelling_of_death(spark, warehouse):
+    for code in ("OBITO", "OBITOU"):
+        warehouse.patient(code, datasaidatarv="2018-06-01", codestado=code)
+        warehouse.pickup(code, "2018-01-01")
+    judged = monthly.active_status_recent_visit(spark, warehouse.save(), evaluation_dates=[JANUARY])
+    assert by_nid(judged, "outcome") == {"OBITO": "Dead", "OBITOU": "LTFU"}
+
+
 def test_exits_after_the_evaluation_go_to_a_check_list(spark, warehouse, output):
     warehouse.patient("1", datasaidatarv=FEBRUARY)
     warehouse.pickup("1", "2019-01-01")

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from caretrail.definitions import definition
 from caretrail.sinks.versioned import VersionedTable
+from caretrail.sources.snapshot import SourceError
 from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
 from caretrail.streaming import care, pickups
 from tests.support.compare import assert_matches_sql, by_nid, rows_of
@@ -100,3 +101,8 @@ def test_unusable_pickups_are_set_aside_once(spark, warehouse, output):
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, output, job):
     (tmp_path / "t_tarv.parquet").mkdir()
     assert job(spark, str(tmp_path), output).isEmpty()
+
+
+def test_a_mistyped_source_is_not_taken_for_an_idle_one(spark, tmp_path, output):
+    with pytest.raises(SourceError, match="t_tarv is missing"):
+        pickups.stream_latest_pickup(spark, str(tmp_path), output)
