@@ -12,7 +12,7 @@ from caretrail.functions.columns import named
 from caretrail.functions.date_pairs import date_pair, first_date, second_date
 from caretrail.functions.dates import calendar_years, days_between
 from caretrail.functions.labels import age_group, summary_age_band, suppression_class
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import append, lookup
 from caretrail.periods import SUMMARY_CUTOFF
 from caretrail.sinks.output import Output, publish_view
 from caretrail.sources.snapshot import Snapshot
@@ -87,7 +87,8 @@ def patient_summary_export(
     rows = with_social_background(_with_care(snapshot, as_of), snapshot, as_of).select(
         "accessfilepath", "nid", *_CLINICAL_COLUMNS, *extras, *_SOCIAL_COLUMNS
     )
-    return target.write_report("patient_summary_export", rows, PATIENT_KEY, date_format)
+    order = [*PATIENT_KEY, *_SOCIAL_COLUMNS]
+    return target.write_report("patient_summary_export", rows, order, date_format)
 
 
 def clinical_summary(snapshot: Snapshot, as_of: date) -> DataFrame:
@@ -139,16 +140,24 @@ def with_social_background(patients: DataFrame, snapshot: Snapshot, as_of: date)
     Each side is made distinct before it is joined, so copies never multiply each other.
     """
     forms = snapshot.rows(INTAKE_FORMS).select(*PATIENT_KEY, *_FORM_COLUMNS).distinct()
-    groups = snapshot.rows(GROUPS)
-    affinities = groups.select(*GROUP_KEY, "afinidade").distinct()
-    memberships = lookup(snapshot.rows(MEMBERSHIPS).distinct(), affinities, GROUP_KEY)
-    sites = groups.groupBy("accessfilepath").agg(F.min("datainicio").alias("site_first_group"))
+    groups = snapshot.rows(GROUPS).groupBy("accessfilepath")
+    sites = groups.agg(F.min("datainicio").alias("site_first_group"))
     tested = patients.join(_last_pcr_findings(snapshot, as_of), PATIENT_KEY, "left")
-    return (
-        lookup(tested, sites, ["accessfilepath"])
-        .join(forms, PATIENT_KEY, "left")
-        .join(memberships, PATIENT_KEY, "left")
-    )
+    described = tested.join(forms, PATIENT_KEY, "left")
+    rows = lookup(_memberships_or_none(snapshot), described, PATIENT_KEY, "inner")
+    return lookup(rows, sites, ["accessfilepath"])
+
+
+def _memberships_or_none(snapshot: Snapshot) -> DataFrame:
+    """The distinct memberships, and an empty one for each patient who has none.
+
+    That turns a left join into an inner one, in which Spark can split a key with very many rows.
+    """
+    memberships = snapshot.rows(MEMBERSHIPS)
+    affinities = snapshot.rows(GROUPS).select(*GROUP_KEY, "afinidade").distinct()
+    members = memberships.select(*PATIENT_KEY).distinct()
+    others = snapshot.patients.select(*PATIENT_KEY).join(members, PATIENT_KEY, "left_anti")
+    return append([lookup(memberships.distinct(), affinities, GROUP_KEY), others])
 
 
 def _last_pcr_findings(snapshot: Snapshot, as_of: date) -> DataFrame:

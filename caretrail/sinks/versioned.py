@@ -60,12 +60,15 @@ class VersionedTable:
         return commit.notes if commit else {}
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the given keys."""
+        """The current rows: all of them, or those whose key occurs in ``keys``."""
         commit = self._current()
         rows = self._load(commit.base, StructType.fromJson(commit.schema))
         if commit.changes:
             rows = self._with_changes(rows, commit.changes)
-        return rows if keys is None else lookup(rows, keys, self.key, "left_semi", nulls_match=True)
+        if keys is None:
+            return rows
+        wanted = keys.select(*self.key).distinct()
+        return lookup(rows, wanted, self.key, "left_semi", nulls_match=True)
 
     def replace(
         self,

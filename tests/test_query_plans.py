@@ -8,7 +8,9 @@ from caretrail.plans.attendance.punctuality import pickup_adherence
 from caretrail.plans.retention.cohorts import long_term_cohort
 from caretrail.plans.status.monthly import MONTHLY_DATES, monthly_statuses
 from caretrail.plans.summary.measures import clinical_stage_view
+from caretrail.plans.summary.patients import patient_summary_social
 from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.tables import MEMBERSHIPS
 from tests.support.frames import executed_plan
 
 
@@ -51,3 +53,14 @@ def test_one_patients_flood_of_visits_is_split_over_tasks(cluster, warehouse):
     cohort = long_term_cohort(Snapshot(cluster, source), [12], REPORT_DATE)
     assert "skew=true" in executed_plan(cohort)
     assert "skew=true" in executed_plan(clinical_stage_view(cluster, source))
+
+
+def test_one_patients_flood_of_memberships_is_split_over_tasks(cluster, warehouse):
+    for number in range(40):
+        warehouse.patient(str(number))
+    for part in range(4):
+        for number in range(5000):
+            warehouse.add(MEMBERSHIPS, nid="0", numgaac=number, motivo=str(part))
+        source = warehouse.save()
+    plan = executed_plan(patient_summary_social(cluster, source))
+    assert re.search(r"skew=true\) \[coalesce\(nid", plan)
