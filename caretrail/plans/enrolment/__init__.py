@@ -1 +1,5 @@
-"""Enrolment in longer dispensing, from the sites' own extracts, set against eligibility."""
+"""Enrolment in longer dispensing, from the sites' own extracts, set against eligibility.
+
+The jobs read the extract lines that the snapshot has archived or, given ``imported``, the output
+folder of ``import_enrolment_files``.
+"""

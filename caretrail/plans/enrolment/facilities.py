@@ -29,25 +29,25 @@ _COUNTS = ["enrol3mo", "enrol6mo"]
 
 
 def enrolment_facility_totals(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, imported: str | None = None
 ) -> DataFrame:
     """Export the number of patients on longer schedules per vintage and facility name.
 
     The name alone decides, so facilities that share one are pooled.
     """
-    totals = facility_totals(enrolled(Snapshot(spark, source)))
+    totals = facility_totals(enrolled(Snapshot(spark, source), imported))
     return Output(spark, output).write_report("enrolment_facility_totals", totals, _REPORT_KEY)
 
 
 def enrolment_vintage_upsert(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, *, imported: str | None = None
 ) -> DataFrame:
     """Store the old facility totals, then merge in the new ones, keeping the larger counts.
 
     Not every site sends a complete extract each time, so neither vintage is enough by itself.
     ``found_in`` says which of them had the facility.
     """
-    totals = materialize(facility_totals(enrolled(Snapshot(spark, source))))
+    totals = materialize(facility_totals(enrolled(Snapshot(spark, source), imported)))
     table = Output(spark, output).versioned("enrolment_by_facility", FACILITY_NAME)
     store_vintage(table, _of_vintage(totals, OLD))
     merge_vintage(table, _of_vintage(totals, NEW))
@@ -59,6 +59,7 @@ def eligible_enrolled_merge(
     source: str,
     output: str | None = None,
     *,
+    imported: str | None = None,
     old_date: date = OLD_VINTAGE_DATE,
     new_date: date = NEW_VINTAGE_DATE,
 ) -> DataFrame:
@@ -70,7 +71,7 @@ def eligible_enrolled_merge(
     snapshot = Snapshot(spark, source)
     totals, eligible = run_concurrently(
         spark,
-        lambda: materialize(facility_totals(enrolled(snapshot))),
+        lambda: materialize(facility_totals(enrolled(snapshot, imported))),
         lambda: materialize(eligible_counts(snapshot, old_date, new_date)),
     )
     report = set_side_by_side(totals, eligible)
@@ -82,6 +83,7 @@ def eligible_enrolled_final(
     source: str,
     output: str | None = None,
     *,
+    imported: str | None = None,
     old_date: date = OLD_VINTAGE_DATE,
     new_date: date = NEW_VINTAGE_DATE,
 ) -> DataFrame:
@@ -92,13 +94,14 @@ def eligible_enrolled_final(
     """
     target = Output(spark, output)
 
+    def store_enrolment() -> DataFrame:
+        return enrolment_vintage_upsert(spark, source, target.folder, imported=imported)
+
     def store_eligible() -> DataFrame:
         counts = materialize(eligible_counts(Snapshot(spark, source), old_date, new_date))
         return target.write("eligible_by_facility", reconcile_eligible(counts))
 
-    enrolment, eligible = run_concurrently(
-        spark, lambda: enrolment_vintage_upsert(spark, source, target.folder), store_eligible
-    )
+    enrolment, eligible = run_concurrently(spark, store_enrolment, store_eligible)
     merged = merge(enrolment, eligible.withColumnRenamed("provincia", "listed_in"), FACILITY_NAME)
     not_enrolling = F.col("merge_side") == RIGHT_ONLY
     province = F.when(not_enrolling, F.col("listed_in")).otherwise(F.col("provincia"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from caretrail.concurrency import run_concurrently
 from caretrail.functions.columns import recode
@@ -31,6 +32,12 @@ PROVINCE_OF_DISTRICT = {"Bralanda": "Valméria"}
 
 DAYS_PER_MONTH = 365 / 12
 
+_ROWS_TABLE = "enrolment_rows"
+_ROWS_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in ["vintage", *TEXT_COLUMNS]]
+    + [StructField(name, DateType()) for name in DATE_COLUMNS]
+)
+
 
 def import_enrolment_files(
     spark: SparkSession,
@@ -41,18 +48,22 @@ def import_enrolment_files(
 ) -> DataFrame:
     """Append the extracts at ``<source>/vintage=<v>/<file>`` into one table per vintage.
 
-    Lines that cannot be read go to ``enrolment_quarantine`` with their file and line number.
+    Lines that cannot be read go to ``enrolment_quarantine`` with their file and line number. To
+    report on these files, pass the output folder to the other enrolment jobs as ``imported``.
     """
     return import_lines(read_extract_lines(spark, source, line_separator), Output(spark, output))
 
 
-def enrolment_patients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def enrolment_patients(
+    spark: SparkSession, source: str, output: str | None = None, *, imported: str | None = None
+) -> DataFrame:
     """Store each card's latest extract row, flagged for three-month and six-month schedules.
 
     Sites do not record the schedule, so it is inferred: ``enrol3mo`` if the next pickup is three
     months off, ``enrol6mo`` if the next consultation is six, both to the nearest month.
     """
-    return Output(spark, output).write("enrolment_patients", enrolled(Snapshot(spark, source)))
+    patients = enrolled(Snapshot(spark, source), imported)
+    return Output(spark, output).write("enrolment_patients", patients)
 
 
 def enrolment_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +76,7 @@ def import_lines(lines: DataFrame, target: Output) -> DataFrame:
     split = _split(lines)
     rows, _ = run_concurrently(
         target.spark,
-        lambda: target.write("enrolment_rows", _accepted(split), "vintage"),
+        lambda: target.write(_ROWS_TABLE, _accepted(split), "vintage"),
         lambda: target.write("enrolment_quarantine", _rejected(split)),
     )
     return rows
@@ -76,9 +87,11 @@ def extract_rows(lines: DataFrame) -> DataFrame:
     return _accepted(_split(lines))
 
 
-def enrolled(snapshot: Snapshot) -> DataFrame:
-    """The current, flagged rows of the extracts that a snapshot has archived."""
-    # The rows are read twice below, and parsing them costs more than storing them.
+def enrolled(snapshot: Snapshot, imported: str | None = None) -> DataFrame:
+    """The current, flagged rows of an import's output folder, or else of the snapshot's archive."""
+    if imported is not None:
+        return flag_current_rows(Output(snapshot.spark, imported).read(_ROWS_TABLE, _ROWS_SCHEMA))
+    # The rows are read twice, and parsing them costs more than storing them.
     return flag_current_rows(materialize(extract_rows(snapshot.raw(EXTRACT_LINES))))
 
 
@@ -118,6 +131,6 @@ def _accepted(split: DataFrame) -> DataFrame:
     return (
         split.where(F.isnull("problem") & F.isnotnull("nid"))
         .withColumns({"provincia": province, **dates})
-        .select("vintage", *TEXT_COLUMNS, *DATE_COLUMNS)
+        .select(*_ROWS_SCHEMA.names)
         .distinct()
     )

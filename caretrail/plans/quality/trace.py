@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import named
 from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import number_by_day
-from caretrail.plans.retention.full_history import full_history_cohort
+from caretrail.plans.retention.full_history import full_history_outcomes
 from caretrail.scratch import materialize
 from caretrail.sources.snapshot import RowFilter, Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENT_KEY, PATIENTS, PICKUPS
@@ -52,7 +52,7 @@ def _steps(snapshot: Snapshot) -> DataFrame:
         return rows.select(*PATIENT_KEY, *named(origin=F.lit(origin), **columns))
 
     records, pickups, consults = map(snapshot.rows, [PATIENTS, PICKUPS, CONSULTS])
-    cohort = full_history_cohort(snapshot)
+    cohort = full_history_outcomes(snapshot)
     parts = [
         entries(
             "patient",

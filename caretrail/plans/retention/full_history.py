@@ -48,20 +48,22 @@ def retention_full_history(
 
 
 def full_history_cohort(snapshot: Snapshot) -> DataFrame:
-    """One row per patient, with their latest dates, support group start and outcome."""
+    """One row per patient, with their facility, latest dates, support group start and outcome."""
+    patients = full_history_outcomes(snapshot).join(_group_starts(snapshot), PATIENT_KEY, "left")
+    return snapshot.with_facility(patients).select(*_COLUMNS)
+
+
+def full_history_outcomes(snapshot: Snapshot) -> DataFrame:
+    """Each patient with their latest dates, and the ``status`` and ``outcome`` that those give."""
     evidence = named(
         outcome_date=F.add_months("datainiciotarv", 12),
         last_pickup="max_pickup",
         next_pickup="max_next_pickup",
         last_consult="max_consult",
     )
-    patients = (
-        snapshot.patients.join(latest_dates(snapshot), PATIENT_KEY, "left")
-        .join(_group_starts(snapshot), PATIENT_KEY, "left")
-        .select("*", *evidence)
-    )
-    judged = rules.with_retention(snapshot.with_facility(patients), rules.seen_or_due_lately())
-    return judged.withColumn("outcome", _outcome()).select(*_COLUMNS)
+    patients = snapshot.patients.join(latest_dates(snapshot), PATIENT_KEY, "left")
+    judged = rules.with_retention(patients.select("*", *evidence), rules.seen_or_due_lately())
+    return judged.withColumn("outcome", _outcome())
 
 
 def latest_dates(snapshot: Snapshot) -> DataFrame:

@@ -39,6 +39,24 @@ def test_files_with_different_headers_are_appended_and_repaired(spark, tmp_path,
     ]
 
 
+def test_imported_files_reach_the_final_report(spark, warehouse, tmp_path, output):
+    warehouse.patient("1")
+    warehouse.result("1", "2019-01-01", "40")
+    # Made-up extracts, in which a second patient has moved to three months by the new vintage.
+    for vintage, next_pickup in (("old", "5-Apr-19"), ("new", "5-Jun-19")):
+        folder = tmp_path / "inbox" / f"vintage={vintage}"
+        folder.mkdir(parents=True)
+        (folder / "site.txt").write_text(
+            "nid,provincia,distrito,designacao,maxofdatatarv,maxofdataproxima\n"
+            "1,Norte,Alto,CS Um,5-Mar-19,5-Jun-19\n"
+            f"2,Norte,Alto,CS Um,5-Mar-19,{next_pickup}\n"
+        )
+    imported = str(tmp_path / "imported")
+    import_enrolment_files(spark, str(tmp_path / "inbox"), imported)
+    report = facilities.eligible_enrolled_final(spark, warehouse.save(), output, imported=imported)
+    assert rows_of(report, "designacao", "enrol3mo", "n_eligible") == [("CS Um", 2, 1)]
+
+
 def test_merging_a_vintage_twice_changes_nothing(spark, output):
     old = [("old", None, "D", None, "H1", 5, 1), ("old", "gone", "D", "P", "H2", 1, 1)]
     new = [("new", None, "D", "P", "H9", 2, 3), ("new", "added", None, "P", "H3", 4, 4)]

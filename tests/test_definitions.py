@@ -1,6 +1,8 @@
 """Every job that has a SQL definition returns exactly what DuckDB makes of that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import getfile
+from pathlib import Path
 
 import pytest
 
@@ -31,3 +33,8 @@ def comparisons(request, spark, awkward, sample, empty):
 def test_job_matches_its_definition(request, comparisons, name, snapshot):
     n_rows = comparisons[request.node.name].result()
     assert n_rows > 0 or snapshot == "empty", f"{name} was compared on no rows"
+
+
+def test_each_definition_lies_beside_its_job():
+    files = (Path(getfile(job)).parent / "sql" / f"{name}.sql" for name, job in JOBS.items())
+    assert [file for file in files if not file.exists()] == []
