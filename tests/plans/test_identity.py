@@ -1,8 +1,10 @@
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 from caretrail.plans.identity.linkage import person_linkage
 from caretrail.plans.identity.matching import MATCH_KEYS, fuzzy_person_matching
+from caretrail.sources.snapshot import Snapshot
 from tests.support.compare import rows_of
 
 
@@ -78,3 +80,30 @@ def test_a_placeholder_card_gives_few_pairs_and_no_matches(spark, warehouse):
     verdicts = rows_of(fuzzy_person_matching(spark, warehouse.save()), "probable")
     assert 0 < len(verdicts) < records * len(MATCH_KEYS)
     assert set(verdicts) == {(False,)}
+
+
+def candidates_by_brute_force(patients):
+    blocks = defaultdict(list)
+    for patient in patients:
+        if born := patient["datanasc"]:
+            patient["birth_but_day"] = born.year, born.month
+            patient["birth_but_month"] = born.year, born.day
+            patient["birth_but_year"] = born.month, born.day
+            patient["birth_unordered"] = born.year, *sorted([born.month, born.day])
+        for number, fields in enumerate(MATCH_KEYS):
+            values = tuple(map(patient.get, fields))
+            if None not in values:
+                blocks[number, values].append((patient["nid"], patient["accessfilepath"]))
+    return {(*min(block), *other) for block in blocks.values() for other in sorted(block)[1:]}
+
+
+def test_awkward_records_get_each_candidate_once_and_a_probability(spark, awkward):
+    matches = fuzzy_person_matching(spark, awkward)
+    expected = candidates_by_brute_force(Snapshot(spark, awkward).patients.toArrow().to_pylist())
+    pairs = rows_of(matches, "nid_a", "accessfilepath_a", "nid_b", "accessfilepath_b")
+    assert pairs == sorted(expected) != []
+    assert all(0 <= chance <= 1 for (chance,) in rows_of(matches, "match_probability"))
+
+
+def test_no_records_give_no_matches(spark, empty):
+    assert fuzzy_person_matching(spark, empty).isEmpty()

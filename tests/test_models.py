@@ -46,6 +46,11 @@ def test_everyone_gets_their_true_label_and_a_risk(spark, awkward, job, labels):
     assert all(0 < risk < 1 for (risk,) in rows_of(scores, "risk"))
 
 
+@pytest.mark.parametrize("job", [dropout_risk_model, high_viral_load_model])
+def test_an_empty_snapshot_gives_no_scores(spark, empty, job):
+    assert job(spark, empty).isEmpty()
+
+
 def test_without_any_example_the_risk_is_even(spark, warehouse):
     warehouse.patient("9", datanasc=None, sexo=None)
     warehouse.pickup("9", "2018-01-01")
