@@ -58,7 +58,9 @@ def six_month_criteria(
     The table holds the findings without a verdict, so that a clinician can see why a patient was
     turned down, and a changed rule needs no new pass over the visits.
     """
-    criteria = gather_criteria(Snapshot(spark, source), evaluation_date)
+    snapshot = Snapshot(spark, source)
+    treated = snapshot.pickups.where(F.col("datatarv") <= evaluation_date).select(*PATIENT_KEY)
+    criteria = _criteria_of(treated.distinct(), snapshot, evaluation_date)
     return Output(spark, output).write("six_month_criteria", criteria)
 
 
@@ -81,7 +83,9 @@ def six_month_eligibility(
             "six_month/status", PATIENT_KEY, lambda: current_status(snapshot, evaluation_date)
         )
         criteria = run.table(
-            "six_month/criteria", PATIENT_KEY, lambda: gather_criteria(snapshot, evaluation_date)
+            "six_month/criteria",
+            PATIENT_KEY,
+            lambda: _criteria_of(statuses.where(_was_treated()), snapshot, evaluation_date),
         )
         return run.table(
             "six_month/eligibility", PATIENT_KEY, lambda: decide_six_month(statuses, criteria)
@@ -113,11 +117,9 @@ def six_month_facility_counts(
 
 
 def gather_criteria(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
-    """One row per patient with a pickup through the date. Every join is one to one."""
-    treated = snapshot.pickups.where(F.col("datatarv") <= evaluation_date).select(*PATIENT_KEY)
+    """One row per patient, treated or not. Every join is one to one."""
     findings = (
-        snapshot.patients.join(treated.distinct(), PATIENT_KEY, "left_semi")
-        .join(adherence(snapshot.pickups), PATIENT_KEY, "left")
+        snapshot.patients.join(adherence(snapshot.pickups), PATIENT_KEY, "left")
         .join(_exclusions(snapshot, evaluation_date), PATIENT_KEY, "left")
         .join(current_viral_loads(snapshot.viral_loads, evaluation_date), PATIENT_KEY, "left")
         .join(_last_two_cd4(snapshot, evaluation_date), PATIENT_KEY, "left")
@@ -135,7 +137,7 @@ def gather_criteria(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
 
 
 def decide_six_month(statuses: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Give every patient the verdict of each rule. Only the final one is never null.
+    """Give treated patients the verdict of each rule. For the others, only the final one is set.
 
     Under the first rule two good CD4 results outweigh any viral load. Under the second, one is
     enough, but only where there is no viral load. The final rule is the second for active patients.
@@ -147,20 +149,30 @@ def decide_six_month(statuses: DataFrame, criteria: DataFrame) -> DataFrame:
         & ~any_of(map(F.col, _EXCLUSIONS))
     )
     last_high, prior_high = F.col("cd4_last_high"), F.col("cd4_prior_high")
-    verdicts = criteria.select(
+    holds = criteria.select(
         *PATIENT_KEY,
-        _verdict(stable & (F.col("suppressed") | (last_high & prior_high))).alias("rule_1"),
-        _verdict(stable & F.coalesce("suppressed", last_high | prior_high)).alias("rule_2"),
+        (stable & (F.col("suppressed") | (last_high & prior_high))).alias("first_holds"),
+        (stable & F.coalesce("suppressed", last_high | prior_high)).alias("second_holds"),
     )
-    return (
-        statuses.join(verdicts, PATIENT_KEY, "left")
-        .withColumn("assessed", F.isnotnull("rule_2"))
-        .withColumn("rule_final", _verdict((F.col("rule_2") == ELIGIBLE) & is_active()))
-        .select(
-            "accessfilepath", "nid", *FACILITY, "status", "outcome", "assessed", "rule_1", "rule_2",
-            "rule_final",
-        )
+    verdicts = named(
+        assessed=_was_treated(),
+        rule_1=F.when(_was_treated(), _verdict(F.col("first_holds"))),
+        rule_2=F.when(_was_treated(), _verdict(F.col("second_holds"))),
+        rule_final=_verdict(F.col("second_holds") & is_active()),
     )
+    return statuses.join(holds, PATIENT_KEY, "left").select(
+        "accessfilepath", "nid", *FACILITY, "status", "outcome", *verdicts
+    )
+
+
+def _criteria_of(treated: DataFrame, snapshot: Snapshot, evaluation_date: date) -> DataFrame:
+    criteria = gather_criteria(snapshot, evaluation_date)
+    return criteria.join(treated, PATIENT_KEY, "left_semi").select(*criteria.columns)
+
+
+def _was_treated() -> Column:
+    """Whether a status row's patient had picked up drugs by its date."""
+    return F.isnotnull("last_pickup")
 
 
 def _verdict(holds: Column) -> Column:

@@ -12,7 +12,7 @@ from caretrail.functions.dates import calendar_months, calendar_years
 from caretrail.functions.labels import HIGH_VIRAL_LOAD, IMPLAUSIBLE_VIRAL_LOAD
 from caretrail.periods import PREVIOUS_REPORT_DATE
 from caretrail.plans.eligibility.viral_loads import current_viral_loads
-from caretrail.plans.status.current import current_status
+from caretrail.plans.status.current import STATUS_COLUMNS, statuses_on
 from caretrail.plans.status.rules import is_active, revised_start
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
@@ -60,36 +60,47 @@ def three_month_eligible_by_district(
 
 def statuses_with_eligibility(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """Every patient's status with their ``eligibility``, which is null if not assessed."""
-    verdicts = assess_three_month(snapshot, evaluation_date).select(*PATIENT_KEY, "eligibility")
-    return current_status(snapshot, evaluation_date).join(verdicts, PATIENT_KEY, "left")
+    statuses = statuses_on(snapshot, [evaluation_date])
+    judged = _with_eligibility(statuses, snapshot, evaluation_date)
+    return judged.select(*STATUS_COLUMNS, "eligibility")
 
 
 def assess_three_month(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient who can be assessed on the date, with the verdict and its grounds."""
-    plausible = snapshot.viral_loads.where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)
-    # No cut-off is needed: a start within six months of the date is turned away below. Without
+    # No cut-off is needed: a start within six months of the date is not assessed anyway. Without
     # one, assessments at several dates share this shuffle of the pickups.
     first_pickups = snapshot.pickups.groupBy(*PATIENT_KEY).agg(
         F.min("datatarv").alias("first_pickup")
     )
+    patients = snapshot.patients.join(first_pickups, PATIENT_KEY, "left")
+    assessed = _with_eligibility(patients, snapshot, evaluation_date).where("assessed")
+    return snapshot.with_facility(assessed).select(
+        "accessfilepath", "nid", *FACILITY, "sexo", "age", "revised_start", "vl_date", "vl_value",
+        "in_group", "eligibility",
+    )
+
+
+def _with_eligibility(patients: DataFrame, snapshot: Snapshot, day: date) -> DataFrame:
+    """Add the verdict and its grounds to patients that come with their ``first_pickup``."""
+    plausible = snapshot.viral_loads.where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)
     grounds = {
-        "age": calendar_years("datanasc", evaluation_date),
+        "age": calendar_years("datanasc", day),
         "revised_start": revised_start(),
         "in_group": is_true("in_group"),
     }
-    qualifies = (F.col("vl_value") < HIGH_VIRAL_LOAD) & ~F.col("in_group")
     assessed = (
-        snapshot.patients.join(current_viral_loads(plausible, evaluation_date), PATIENT_KEY)
-        .join(first_pickups, PATIENT_KEY, "left")
-        .join(_group_members(snapshot, evaluation_date), PATIENT_KEY, "left")
-        .withColumns(grounds)
-        .where(F.col("age") >= MIN_AGE)
-        .where(calendar_months("revised_start", evaluation_date) >= MIN_MONTHS_ON_TREATMENT)
-        .withColumn("eligibility", F.when(qualifies, ELIGIBLE).otherwise(NOT_ELIGIBLE))
+        F.isnotnull("vl_value")
+        & (F.col("age") >= MIN_AGE)
+        & (calendar_months("revised_start", day) >= MIN_MONTHS_ON_TREATMENT)
     )
-    return snapshot.with_facility(assessed).select(
-        "accessfilepath", "nid", *FACILITY, "sexo", "age", "revised_start", "vl_date", "vl_value",
-        "in_group", "eligibility",
+    qualifies = (F.col("vl_value") < HIGH_VIRAL_LOAD) & ~F.col("in_group")
+    verdict = F.when(qualifies, ELIGIBLE).otherwise(NOT_ELIGIBLE)
+    return (
+        patients.join(current_viral_loads(plausible, day), PATIENT_KEY, "left")
+        .join(_group_members(snapshot, day), PATIENT_KEY, "left")
+        .withColumns(grounds)
+        .withColumn("assessed", assessed)
+        .withColumn("eligibility", F.when(F.col("assessed"), verdict))
     )
 
 

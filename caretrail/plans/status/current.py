@@ -17,6 +17,9 @@ from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import FACILITY, PATIENT_KEY
 
 VISIT_DATES = ["last_pickup", "next_pickup", "last_consult", "next_consult"]
+STATUS_COLUMNS = [
+    "accessfilepath", "nid", *FACILITY, "revised_start", *VISIT_DATES, "status", "outcome",
+]
 
 
 def active_status(
@@ -108,7 +111,5 @@ def statuses_on(
 
 def current_status(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient, with their status and outcome by the 28-day rule."""
-    start = rules.revised_start().alias("revised_start")
-    return statuses_on(snapshot, [evaluation_date]).select(
-        "accessfilepath", "nid", *FACILITY, start, *VISIT_DATES, "status", "outcome"
-    )
+    statuses = statuses_on(snapshot, [evaluation_date])
+    return statuses.withColumn("revised_start", rules.revised_start()).select(*STATUS_COLUMNS)
