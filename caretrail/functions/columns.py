@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 from operator import and_, or_
-from typing import Any
+from typing import Any, TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(value: ColumnOrName | date) -> Column:
@@ -63,3 +64,21 @@ def evaluated_once(column: Column) -> Column:
     generator.
     """
     return F.explode(F.array(column))
+
+
+def reused(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Decorate a function of hashable arguments, so that its large expressions are built once.
+
+    Every step of an expression is a call to the JVM. Columns die with that JVM, so they are kept
+    per Spark context.
+    """
+
+    @lru_cache
+    def build_in(_context: object, *args: Any, **kwargs: Any) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reusing(*args: Any, **kwargs: Any) -> Built:
+        return build_in(SparkSession.active().sparkContext, *args, **kwargs)
+
+    return reusing

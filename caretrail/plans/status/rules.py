@@ -7,14 +7,14 @@ published figures were made with them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.codes import ExitCode, Outcome, Status
-from caretrail.functions.columns import is_true, recode
+from caretrail.functions.columns import is_true, recode, reused
 from caretrail.functions.dates import Day, days_between
 
 EXIT_OUTCOMES = {
@@ -60,7 +60,7 @@ def revised_start() -> Column:
     return F.least("datainiciotarv", "first_pickup")
 
 
-@cache
+@reused
 def recent_visit_rule() -> Verdict:
     """The first rule: seen within 30 days, or still supplied. It knows death only as OBITO."""
     today = F.col("eval_date")
@@ -75,7 +75,7 @@ def recent_visit_rule() -> Verdict:
     return Verdict(active, outcome)
 
 
-@cache
+@reused
 def thirty_day_rule(*, draft: bool = False) -> Verdict:
     """The second rule: both kinds of appointment are set, and one is at most 30 days overdue.
 
@@ -100,7 +100,7 @@ def thirty_day_rule(*, draft: bool = False) -> Verdict:
     return Verdict(active, outcome)
 
 
-@cache
+@reused
 def twenty_eight_day_rule(*, draft: bool = False) -> Verdict:
     """The current rule: has had drugs, and an appointment is at most 28 days overdue.
 

@@ -16,8 +16,9 @@ from caretrail.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Extracts lie in folders named ``extract=<value>``.
+# Extracts lie in folders named ``extract=<value>``. A value too long for a folder name is hashed.
 EXTRACT_FOLDER = "extract"
+_MAX_FOLDER_VALUE = 60
 
 ISO_DATES = "yyyy-MM-dd"
 
@@ -71,7 +72,8 @@ class Output:
 
     def write_extracts(self, name: str, rows: DataFrame, by: str) -> DataFrame:
         """Store one folder per value of ``by``. Each has all columns and can be handed on alone."""
-        foldered = rows.withColumn(EXTRACT_FOLDER, F.col(by))
+        folder = F.when(F.length(by) > _MAX_FOLDER_VALUE, F.sha1(by)).otherwise(F.col(by))
+        foldered = rows.withColumn(EXTRACT_FOLDER, folder)
         return self.write(name, foldered, partition_by=EXTRACT_FOLDER).drop(EXTRACT_FOLDER)
 
     def read_extracts(self, name: str) -> DataFrame:

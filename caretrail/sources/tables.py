@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import evaluated_once
+from caretrail.functions.columns import evaluated_once, reused
 from caretrail.functions.text import read_code, read_date, read_number
 
 # A card number is unique only within its site file. It comes first because file paths all begin
@@ -96,7 +95,8 @@ class Table:
         """The typed rows that have a card number and a readable event date."""
         return self.dated(stored.where(F.isnotnull("nid")))
 
-    @cached_property
+    @property
+    @reused
     def _readers(self) -> dict[str, Column]:
         return {name: kind.reader(name) for name, kind in self.kinds.items() if kind.reader}
 

@@ -28,6 +28,14 @@ def test_extracts_keep_awkward_values_exactly(spark, output):
     assert rows_of(spark.read.parquet(f"{output}/t/extract=007")) == [("007",)]
 
 
+def test_overlong_values_still_get_a_folder_each(spark, output):
+    places = [("é/" * 200 + ending,) for ending in "ab"]
+    target = Output(spark, output)
+    stored = target.write_extracts("t", frame(spark, "place string", places), "place")
+    assert rows_of(stored) == places
+    assert len(list(Path(output, "t").glob("extract=*"))) == 2
+
+
 def test_extracts_named_like_numbers_are_read_back_as_text(spark, output):
     target = Output(spark, output)
     target.write_extracts("t", frame(spark, "place string", [("007",)]), "place")
