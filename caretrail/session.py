@@ -21,8 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Tables are split by month or province. With a writer for each, no rows have to be sorted.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
