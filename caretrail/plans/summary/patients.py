@@ -58,10 +58,7 @@ def patient_summary_social(
     A patient has one row per combination of their distinct forms and memberships, which is why this
     is kept apart from the clinical summary.
     """
-    snapshot = Snapshot(spark, source)
-    rows = with_social_background(snapshot.patients, snapshot, as_of)
-    view = rows.select("accessfilepath", "nid", *_SOCIAL_COLUMNS)
-    return publish_view("patient_summary_social", view)
+    return publish_view("patient_summary_social", social_summary(Snapshot(spark, source), as_of))
 
 
 def patient_summary_export(
@@ -84,7 +81,8 @@ def patient_summary_export(
         start_year=F.year("datainiciotarv"),
         first_pickup_year=F.year("first_pickup"),
     )
-    rows = with_social_background(_with_care(snapshot, as_of), snapshot, as_of).select(
+    social, clinical = social_summary(snapshot, as_of), _with_care(snapshot, as_of)
+    rows = lookup(social, clinical, PATIENT_KEY).select(
         "accessfilepath", "nid", *_CLINICAL_COLUMNS, *extras, *_SOCIAL_COLUMNS
     )
     order = [*PATIENT_KEY, *_SOCIAL_COLUMNS]
@@ -134,7 +132,7 @@ def first_and_recent_viral_load(snapshot: Snapshot, as_of: date) -> DataFrame:
     )
 
 
-def with_social_background(patients: DataFrame, snapshot: Snapshot, as_of: date) -> DataFrame:
+def social_summary(snapshot: Snapshot, as_of: date) -> DataFrame:
     """One row per patient, distinct intake form and distinct membership.
 
     Each side is made distinct before it is joined, so copies never multiply each other.
@@ -142,10 +140,10 @@ def with_social_background(patients: DataFrame, snapshot: Snapshot, as_of: date)
     forms = snapshot.rows(INTAKE_FORMS).select(*PATIENT_KEY, *_FORM_COLUMNS).distinct()
     groups = snapshot.rows(GROUPS).groupBy("accessfilepath")
     sites = groups.agg(F.min("datainicio").alias("site_first_group"))
-    tested = patients.join(_last_pcr_findings(snapshot, as_of), PATIENT_KEY, "left")
+    tested = snapshot.patients.join(_last_pcr_findings(snapshot, as_of), PATIENT_KEY, "left")
     described = tested.join(forms, PATIENT_KEY, "left")
     rows = lookup(_memberships_or_none(snapshot), described, PATIENT_KEY, "inner")
-    return lookup(rows, sites, ["accessfilepath"])
+    return lookup(rows, sites, ["accessfilepath"]).select("accessfilepath", "nid", *_SOCIAL_COLUMNS)
 
 
 def _memberships_or_none(snapshot: Snapshot) -> DataFrame:
