@@ -33,20 +33,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Nodes may be of any ordered type.
     """
-    forest = materialize(edges.where(F.col("node") != F.col("parent")))
-    while True:
+    downward = edges.where(F.col("node") != F.col("parent")).select(
+        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    )
+    forest = materialize(downward)
+    while not _is_flat(forest):
         forest = materialize(_small_star(_large_star(forest)))
-        if _is_flat(forest):
-            return forest.withColumnRenamed("parent", "root")
+    return forest.withColumnRenamed("parent", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's larger end to the smallest neighbour of its smaller end."""
-    downward = edges.select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    )
-    lowest = _lowest_parents(downward).withColumnRenamed("node", "parent")
-    return lookup(downward, lowest, ["parent"]).select(
+    lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    return lookup(edges, lowest, ["parent"]).select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
