@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caretrail.sources.tables import ALL_TABLES
-
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
-    """The result of a statement over the raw tables of a snapshot folder."""
+    """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(folder) / table.file_name
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table.name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
