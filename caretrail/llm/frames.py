@@ -20,20 +20,25 @@ def utf8(name: str = "text") -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``TEXT_KEY`` and the binary ``text`` of the rows that have an id."""
-    keys = (column.alias(name) for name, column in _text_key("").items())
+    keys = (column.alias(name) for name, column in _text_key().items())
     return docs.where(F.isnotnull("doc_id")).select(*keys, utf8().alias("text"))
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``doc_id`` or ``TEXT_KEY``."""
-    added = [name for name in findings.columns if name not in TEXT_KEY]
-    same_document = [
-        column == F.col(f"found.{name}")
-        for name, column in _text_key("doc.").items()
-        if name in findings.columns
-    ]
-    joined = docs.drop(*added).alias("doc").join(findings.alias("found"), same_document, "left")
-    return joined.select("doc.*", *(f"found.{name}" for name in added))
+def attach(rows: DataFrame, findings: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
+    """Join ``findings`` to the caller's rows, whatever their columns are called.
+
+    ``keys`` maps columns of ``findings`` to what they must equal. By default these are ``doc_id``
+    and, if ``findings`` has it, ``text_hash``. Its other columns are added or replace the rows'.
+    """
+    keys = keys or {name: key for name, key in _text_key().items() if name in findings.columns}
+    prefix = "_" * max(map(len, rows.columns))
+    hidden = {name: prefix + name for name in findings.columns}
+    matches = [key == F.col(hidden[name]) for name, key in keys.items()]
+    return (
+        rows.join(findings.withColumnsRenamed(hidden), matches, how)
+        .withColumns({name: F.col(hidden[name]) for name in hidden if name not in keys})
+        .drop(*hidden.values())
+    )
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -70,8 +75,19 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return thinned.orderBy(draw, key).limit(size)
 
 
-def _text_key(prefix: str) -> dict[str, Column]:
-    return {
-        "doc_id": F.col(f"{prefix}doc_id").cast("long"),
-        "text_hash": F.xxhash64(f"{prefix}text"),
-    }
+def with_labels(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The rows of at most ``max_rows`` labelled documents, each with its ``label``, 0 or 1.
+
+    Labels that are null or have no id are ignored. Of two for one document, the higher counts.
+    """
+    known = (
+        labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label"))
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+    return rows.join(F.broadcast(stored(bounded_sample(known, "doc_id", max_rows))), "doc_id")
+
+
+def _text_key() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}

@@ -1,18 +1,30 @@
 """Each operator applied, with its production settings, to a whole table of a corpus folder.
 
-Where an operator returns texts, the report gives their SHA-256 digests, to compare runs cheaply.
+Where an operator returns texts or lists, the report gives SHA-256 digests, to compare runs cheaply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.llm import recipe
+from caretrail.llm.decontamination import find_benchmark_leaks
+from caretrail.llm.embeddings import embedding_classes
 from caretrail.llm.frames import utf8
 from caretrail.llm.jaccard import near_duplicate_classes
-from caretrail.llm.lines import drop_repeated_lines
+from caretrail.llm.quality import score_quality, train_quality
+from caretrail.llm.secret_scan import BASE_RULES, find_secrets
 from caretrail.llm.substrings import remove_repeated_passages
-from caretrail.llm.tables import read_table
+from caretrail.llm.tables import read_labels, read_table
+from caretrail.llm.urls import filter_urls
+
+
+def url_filter(spark: SparkSession, source: str) -> DataFrame:
+    """Per page, whether its own rule or an alias's blocks it."""
+    rules = spark.createDataFrame(recipe.URL_RULES, "host string, path string, verdict string")
+    judged = filter_urls(read_table(spark, source, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_class", "blocked_by")
 
 
 def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -29,7 +41,7 @@ def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the lines that go because three documents have them; the newest keeps them."""
-    return drop_repeated_lines(read_table(spark, source, "documents"), keep="last").select(
+    return recipe.drop_boilerplate(read_table(spark, source, "documents")).select(
         "doc_id",
         "n_lines",
         F.size("dropped_lines").cast("long").alias("n_dropped"),
@@ -37,7 +49,77 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its chance of being good. Without URLs, source and language are its site."""
+    docs = read_table(spark, source, "documents")
+    model = train_quality(docs, read_labels(spark, source, "quality").where(~recipe.held_out()))
+    return score_quality(docs, model, host=F.col("source"), path=F.col("lang")).select(
+        "doc_id",
+        "text_quality",
+        "host_quality",
+        "path_quality",
+        F.col("quality").alias("score"),
+        (F.col("quality") >= recipe.GOOD_FROM).alias("kept"),
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Per vector, its links and class at a cosine of 0.93 among the vectors of its label."""
+    classes = embedding_classes(read_table(spark, source, "embeddings"), 0.93, within="label")
+    return classes.select("vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the words that lie in a run of ten from a benchmark item, and the items."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    n_hit = F.aggregate("leaks.spans.n_words", F.lit(0).cast("long"), lambda a, b: a + b)
+    return find_benchmark_leaks(docs.select("doc_id", "text"), benchmark, window=10).select(
+        "doc_id",
+        "leaks.n_words",
+        n_hit.alias("n_hit"),
+        F.size("leaks.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """The training mixture: one row for each time a document is drawn."""
+    mixture = recipe.draw_mixture(read_table(spark, source, "documents"))
+    return mixture.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens", "draw")
+
+
 def ngram_jaccard_join(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its links and class at a similarity of 0.8 on runs of five words."""
-    classes = near_duplicate_classes(read_table(spark, source, "documents"))
+    classes = near_duplicate_classes(read_table(spark, source, "documents"), 0.8, ngram=5)
     return classes.select("doc_id", "n_links", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, its chance of being toxic, and whether its label was withheld in training."""
+    return recipe.with_toxicity(spark, read_table(spark, source, "documents"), source).select(
+        "doc_id",
+        recipe.held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= recipe.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, where its secrets are; those of the base rules also counted and digested."""
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
+
+    return find_secrets(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -10,3 +10,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(f"{source}/{name}.parquet")
+
+
+def read_labels(spark: SparkSession, source: str, kind: str) -> DataFrame:
+    """The ``quality`` or the ``toxic`` marks, as ``doc_id`` and ``label``."""
+    return read_table(spark, source, "labels").select("doc_id", kind).toDF("doc_id", "label")

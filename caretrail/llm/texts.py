@@ -28,20 +28,29 @@ WORD_BYTES = bytes(
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def chunk_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """The first row and row count of chunks of about ``CHUNK_BYTES``. No text is ever cut."""
-    offsets = bounds_of(np.asarray(pc.binary_length(texts)))[:-1]
-    return zip(*runs(offsets // CHUNK_BYTES + (np.arange(len(texts)) >> ROW_BITS)))
-
-
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches with a binary ``text`` column into chunks, each given with its texts."""
+    """Cut batches with a binary ``text`` column into chunks, each given with its texts.
+
+    A chunk has about ``CHUNK_BYTES`` of text, or more if it ends in a long one: none is ever cut.
+    """
     for batch in batches:
-        for first, count in chunk_ranges(batch["text"]):
+        offsets = bounds_of(np.asarray(pc.binary_length(batch["text"])))[:-1]
+        numbers = offsets // CHUNK_BYTES + (np.arange(len(batch)) >> ROW_BITS)
+        for first, count in zip(*runs(numbers)):
             rows = batch.slice(first, count)
             yield rows, rows["text"].to_pylist()
 
 
+def text_chunks(column: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of one binary column, cut as by :func:`chunks`."""
+    return (texts for _, texts in chunks([pa.record_batch({"text": column})]))
+
+
+def split_words(text: bytes) -> list[bytes]:
+    """The words of one text."""
+    return text.translate(WORD_BYTES).split()
+
+
 class Joined:
     """Texts in one buffer, with a space before each and eight at the end."""
 
@@ -65,7 +74,9 @@ class Joined:
 
 
 class Words:
-    """The words of several texts, in order. ``counts`` says how many each text has."""
+    """The words of several texts: their ``starts`` in the :class:`Joined` buffer, their
+    ``lengths``, and the ``counts`` of words per text.
+    """
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         joined = Joined(texts)
@@ -73,21 +84,22 @@ class Words:
         inside = np.frombuffer(letters, np.uint8) != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self._eights = overlapping(letters, "<u8")
-        self._starts = edges[::2].copy()
-        self.lengths = edges[1::2] - self._starts
-        self.counts = np.diff(np.searchsorted(self._starts, joined.ends), prepend=0)
+        self.starts = edges[::2].copy()
+        self.lengths = edges[1::2] - self.starts
+        self.counts = np.diff(np.searchsorted(self.starts, joined.ends), prepend=0)
+        self._heads = self._eights[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)]
 
-    def heads(self) -> np.ndarray:
-        """The first eight bytes of each word as a number, the first byte lowest."""
-        return self._eights[self._starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)]
+    def heads(self, n_bytes: int = 8) -> np.ndarray:
+        """The first bytes of each word, eight at most, as a number."""
+        return self._heads & _FIRST_BYTES[n_bytes]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        hashes = mix(self.heads())
+        hashes = mix(self._heads)
         longer = np.flatnonzero(self.lengths > 8)
         owners, places = expand((self.lengths[longer] - 1) // 8)
         words, skipped = longer[owners], 8 * (places + 1)
-        tails = self._eights[self._starts[words] + skipped]
+        tails = self._eights[self.starts[words] + skipped]
         tails &= _FIRST_BYTES[np.minimum(self.lengths[words] - skipped, 8)]
         np.add.at(hashes, words, mix(tails ^ mix(skipped)))
         return hashes
