@@ -30,7 +30,7 @@ _LANES = range(0, 64, 16)
 
 
 def twice_seen_filter(hashes: DataFrame, n_hashes: int, max_bytes: int) -> np.ndarray:
-    """The twice-seen filter of about ``n_hashes`` rows with a ``hash``, in ``max_bytes`` at most."""
+    """The twice-seen filter of about ``n_hashes`` rows with a ``hash``, within ``max_bytes``."""
     n_words = _power_of_two(n_hashes // HASHES_PER_WORD)
     shard_words = min(WORDS_PER_SHARD, n_words)
 

@@ -39,7 +39,7 @@ def find_benchmark_leaks(
     window: int = 10,
     max_benchmark_bytes: int = 1 << 19,
 ) -> DataFrame:
-    """Add ``leaks``, where a text has ``window`` consecutive words of an item, and ``contaminated``.
+    """Add ``leaks``, the runs of ``window`` words that an item has too, and ``contaminated``.
 
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as question and answer;
     a window never spans two of them. A field with fewer words, but not none, is one window.

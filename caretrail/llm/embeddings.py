@@ -27,6 +27,7 @@ SAMPLES_PER_LIST = 8
 # Covers the rounding of single-precision distances.
 _SLACK = 2e-3
 _CELL = ["label", "width", "list_id"]
+_TILE = [*_CELL, "query_block", "member_block"]
 
 
 def embedding_classes(
@@ -71,7 +72,7 @@ def embedding_classes(
 
     coded = f"{nodes.schema.toDDL()}, probes array<int>, codes array<tinyint>, error float"
     tiles = _tiles(stored(nodes.mapInArrow(encode, coded)), block_rows)
-    tallies = tiles.groupBy(*_CELL, "query_block", "member_block").applyInArrow(search, TALLY_SCHEMA)
+    tallies = tiles.groupBy(_TILE).applyInArrow(search, TALLY_SCHEMA)
     classes = link_classes(lookup(items, nodes, ["label", "vector"]), tallies, "vec_id")
     return attach(vectors, classes, vec_id=F.col("vec_id")).withColumns(
         {

@@ -24,6 +24,7 @@ from caretrail.llm.texts import chunks
 from caretrail.operators.joins import lookup
 
 _KEEPERS = {"first": F.min, "last": F.max}
+_SUSPECTS = "doc_id long, text_hash long, key binary, line_numbers array<int>"
 
 
 def drop_repeated_lines(
@@ -93,7 +94,7 @@ def suspected_repeats(docs: DataFrame, min_chars: int, max_filter_bytes: int) ->
                 )
             )
 
-    return texts.mapInArrow(probe, "doc_id long, text_hash long, key binary, line_numbers array<int>")
+    return texts.mapInArrow(probe, _SUSPECTS)
 
 
 def _line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:

@@ -61,16 +61,16 @@ def link_classes(members: DataFrame, tallies: DataFrame, item: str) -> DataFrame
 def components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For edges ``node``, ``parent``, each ``node`` with the smallest node it reaches, ``root``.
 
-    Blocks of edges are contracted in memory first, which leaves few passes to the distributed
-    algorithm. Roots themselves have no row. Nodes may be numbers or strings.
+    Blocks of edges are reduced to stars in memory first, which leaves few passes to the
+    distributed algorithm. Roots themselves have no row. Nodes may be numbers or strings.
     """
     edges = stored(edges.where(F.col("node") != F.col("parent")))
     blocks = edges.coalesce(parts_for(edges.count(), edges_per_block))
-    contract = partial(_contract_blocks, size=edges_per_block)
-    return connected_components(blocks.mapInArrow(contract, edges.schema))
+    to_stars = partial(_stars_by_block, size=edges_per_block)
+    return connected_components(blocks.mapInArrow(to_stars, edges.schema))
 
 
-def _contract_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _stars_by_block(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     block: list[pa.RecordBatch] = []
     for batch in batches:
         block.append(batch)

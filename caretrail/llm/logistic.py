@@ -74,7 +74,7 @@ def fit_non_negative(
         curvature = values**2 @ (chances * (1 - chances)) + strengths[coupled == index].sum()
         # Far from the optimum Newton steps overshoot, so none moves a typical logit by over 1.
         typical = values.mean()
-        step = max(np.clip(-slope / (curvature + 1e-12), -1 / typical, 1 / typical), -weights[index])
+        step = np.clip(-slope / (curvature + 1e-12), -min(1 / typical, weights[index]), 1 / typical)
         weights[index] += step
         logits[rows] += step * values
         return abs(step) * typical

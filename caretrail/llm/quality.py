@@ -224,10 +224,8 @@ def _statistics(texts: Sequence[bytes]) -> np.ndarray:
     words = Words(texts)
     hashes, (owners, places) = words.hashes(), expand(words.counts)
     stutters = (hashes == np.roll(hashes, 1)) & (places > 0)
-    marked = [
-        np.bincount(owners, measure, len(texts))
-        for measure in (np.minimum(words.lengths, 30), words.lengths <= 3, words.lengths > 12, stutters)
-    ]
+    per_word = np.minimum(words.lengths, 30), words.lengths <= 3, words.lengths > 12, stutters
+    marked = [np.bincount(owners, measure, len(texts)) for measure in per_word]
     phrases, n_phrases = ngram_hashes(hashes, words.counts, 3)
     entries = distinct(phrases.view(np.int64) << ROW_BITS | expand(n_phrases)[0])
     repeats = n_phrases - np.bincount(entries % (1 << ROW_BITS), minlength=len(texts))

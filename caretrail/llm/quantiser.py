@@ -28,7 +28,9 @@ class ProductQuantiser:
     n_probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float) -> ProductQuantiser:
+    def fit(
+        cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float
+    ) -> ProductQuantiser:
         """Train on a sample, with enough probes for ``recall`` of the pairs at that ``cosine``."""
         random = np.random.default_rng(0)
         sample = _resized(sample, -(-sample.shape[1] // SUBSPACE_WIDTH) * SUBSPACE_WIDTH)

@@ -84,8 +84,8 @@ def train_toxicity(
     most telling terms are collected. ``counterfactual_weight`` prices a sentence's mean squared
     change of logit; 0 gives a plain classifier. Identity terms are single words.
 
-    Null labels and ids are ignored, a null text is empty, and repeated rows each count. Without
-    examples of both kinds, every text gets the smoothed share of toxic ones: 0.5 if there are none.
+    Null labels and ids are ignored, a null text is empty, and repeated rows are fitted once.
+    Without examples of both kinds, every text gets the smoothed share of toxic ones, or 0.5.
     """
     texts = docs.select("doc_id", utf8().alias("text"))
     examples = with_labels(texts, labels, max_training_rows)
@@ -196,7 +196,7 @@ def _design(examples: DataFrame, terms: np.ndarray) -> tuple[list[SparseColumn],
 
     numbered = examples.withColumn("doc_id", F.col("doc_id").cast("long"))
     schema = "doc_id long, label int, columns array<int>, values array<double>"
-    sample = numbered.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    sample = numbered.mapInArrow(describe, schema).distinct().toArrow().sort_by("doc_id")
     rows, _ = expand(np.asarray(sample["columns"].combine_chunks().value_lengths()))
     entries = rows, flattened(sample["columns"]), flattened(sample["values"])
     return sparse_columns(*entries, len(terms)), sample["label"].to_numpy()

@@ -47,7 +47,8 @@ def test_spans_point_into_the_original_text(spark):
     # A made-up test item.
     item = (7, "Which café opened first?", "the old one")
     benchmark = frame(spark, "item_id int, question string, answer string", [item])
-    text = "語 😀 (WHICH -- café,\nopened first)?! Surely The  Old One. Not the old ones; first the old."
+    text = "語 😀 (WHICH -- café,\nopened first)?! Surely The  Old One."
+    text += " Not the old ones; first the old."
     docs = frame(spark, "doc_id long, text string", [(1, text)])
     result = find_benchmark_leaks(docs, benchmark, ["question", "answer"], window=3)
     spans = result.first().leaks.spans

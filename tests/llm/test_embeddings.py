@@ -43,7 +43,8 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
     probes, codes, errors = index.encode(vectors)
     members = probes[:, 0] == 3
     exact = np.linalg.norm(vectors[:, None] - vectors[members], axis=2)
-    assert np.all(np.abs(index.distances(vectors, 3, codes[members]) - exact) <= errors[members] + 1e-4)
+    looked_up = index.distances(vectors, 3, codes[members])
+    assert np.all(np.abs(looked_up - exact) <= errors[members] + 1e-4)
     assert errors.mean() < 0.5
     assert 1 < index.n_probes < 15
 
@@ -51,7 +52,8 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(2)
     firsts = unit(draw.standard_normal((3000, 64)))
-    vectors = [*firsts, *turned(firsts[:2000], 0.930001, draw), *turned(firsts[2000:], 0.929999, draw)]
+    above, below = turned(firsts[:2000], 0.930001, draw), turned(firsts[2000:], 0.929999, draw)
+    vectors = [*firsts, *above, *below]
     rows = [(key, (vector * (1 + key % 7)).tolist(), 0) for key, vector in enumerate(vectors)]
     found, expected = classes(spark, rows, max_training_rows=1500), brute_force(rows)
     assert all(found[key][0] <= n_links for key, (n_links, _, _) in expected.items())
@@ -80,7 +82,8 @@ def test_odd_rows(spark):
     rows += [(6, [1.0, 1.0], 1), (7, [1.0] * 9, 0), (8, [2.0] * 9, 0), (9, [-1.0, -1.0], 0)]
     rows += [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
     operator = partial(embedding_classes, within="label")
-    assert rows_of(despite_clashes(operator, frame(spark, SCHEMA, rows), ADDED), "vec_id", *ADDED) == [
+    result = despite_clashes(operator, frame(spark, SCHEMA, rows), ADDED)
+    assert rows_of(result, "vec_id", *ADDED) == [
         *[(None, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)],
         *[(3, 2, 1, False), (4, 0, 4, True), (5, 0, 5, True), (6, 0, 6, True), (7, 1, 7, True)],
         *[(8, 1, 7, False), *((key, 0, key, True) for key in range(9, 24))],

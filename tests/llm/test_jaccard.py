@@ -41,8 +41,9 @@ def test_bands_collide_as_often_as_the_formula_says(common):
     banding, n_pairs, own = Banding(31, 6), 2000, (100 - common) // 2
     grams = mix(np.arange(n_pairs * 100)).reshape(n_pairs, 100)
     counts = np.full(n_pairs, 100 - own)
-    left, right = (banding.band_hashes(x.ravel(), counts) for x in (grams[:, own:], grams[:, :-own]))
-    assert (left == right).any(axis=1).mean() == pytest.approx(banding.recall(common / 100), abs=0.03)
+    left, right = grams[:, own:].ravel(), grams[:, :-own].ravel()
+    collide = banding.band_hashes(left, counts) == banding.band_hashes(right, counts)
+    assert collide.any(axis=1).mean() == pytest.approx(banding.recall(common / 100), abs=0.03)
 
 
 @pytest.mark.parametrize(
@@ -77,7 +78,8 @@ def test_odd_rows(spark):
     assert rows_of(result, "doc_id", *ADDED) == [
         *[(None, 0, None, True), (1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False)],
         *[(3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True), (6, 1, 6, True), (7, 1, 6, False)],
-        *[(8, 0, 8, True), (9, 1, 9, True), (10, 1, 9, False), (11, 0, 11, True), (11, 0, 11, True)],
+        *[(8, 0, 8, True), (9, 1, 9, True), (10, 1, 9, False)],
+        *[(11, 0, 11, True)] * 2,
     ]
 
 

@@ -23,7 +23,8 @@ def test_the_filter_loses_no_repeat_at_any_size(spark, max_bytes, most_false):
 
 def test_few_unique_lines_are_shuffled(spark):
     rows = [(n, "\n".join([NOTICE, *(prose(n * 99 + k, 6) for k in range(50))])) for n in range(60)]
-    keys = [key for (key,) in rows_of(suspected_repeats(documents(spark, rows), 20, 1 << 20), "key")]
+    suspects = suspected_repeats(documents(spark, rows), 20, 1 << 20)
+    keys = [key for (key,) in rows_of(suspects, "key")]
     assert keys.count(NOTICE.encode()) == 60
     assert len(keys) < 60 + 0.03 * 3000
 

@@ -28,9 +28,10 @@ def corpus(spark, tmp_path_factory):
     texts |= {n: f"{texts[n]}\n{NOTICE}" for n in (31, 32, 33)}
     texts |= {TOXIC: f"{prose(200, 40)} you vile, vile fool you fool", COPY: texts[50]}
     texts |= {NEAR_COPY: edited(texts[51], 1, 1), LEAK: f"{prose(203, 50)} {ITEM}"}
+    labels = [(n, int(n <= 20)) for n in range(1, 101)]
     tables = {
         "documents": documents_of(spark, texts.items()),
-        "labels": frame(spark, "doc_id long, toxic int", [(n, int(n <= 20)) for n in range(1, 101)]),
+        "labels": frame(spark, "doc_id long, toxic int", labels),
         "benchmark": frame(spark, "item_id long, text string", [(1, ITEM)]),
     }
     for name, rows in tables.items():

@@ -56,7 +56,7 @@ def test_the_strengths_are_recovered_from_simulated_sites(spark):
 
 def test_sparse_sites_are_shrunk_and_no_document_vouches_for_itself(spark):
     rows = [(f"host{n}", "/", float(k < 2 * n)) for n in range(11) for k in range(20)]
-    rows += [(name, "/", 0.0) for name, n in (("one", 1), ("few", 3), ("many", 60)) for _ in range(n)]
+    rows += [("one", "/", 0.0)] + [("few", "/", 0.0)] * 3 + [("many", "/", 0.0)] * 60
     evidence = frame(spark, "host string, path string, text_quality double", rows)
     priors = dict(rows_of(site_posteriors(evidence), "host", "path_quality"))
     assert priors["one"] == pytest.approx(np.mean([row[2] for row in rows]))
@@ -65,7 +65,7 @@ def test_sparse_sites_are_shrunk_and_no_document_vouches_for_itself(spark):
 
 def test_a_doubtful_text_follows_its_host_and_path(spark, score):
     sites = {"a.test/news": 0, "a.test/blog": 0, "b.test/x": 1, "c.test/news": 0, "c.test/ads": 1}
-    rows = [(junk(n, share), f"http://{site}/{n}") for site, share in sites.items() for n in range(40)]
+    rows = [(junk(n, sites[site]), f"http://{site}/{n}") for site in sites for n in range(40)]
     doubtful = [(junk(999, 0.5), f"http://{site}/doubtful") for site in sites]
     pages = frame(spark, PAGES, [(n, *row) for n, row in enumerate(doubtful + rows)])
     found = by_id(score(pages), "text_quality", "quality")

@@ -15,7 +15,9 @@ from tests.llm.support import by_id, despite_clashes, documents, prose
 from tests.support.compare import rows_of
 
 ACCESS_KEY, HEX = "AKIA" + "X7" * 8, "0f" * 12
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERNS = [
     *(rule.pattern for rule in BASE_RULES + FORMAT_RULES),
     *(r"abc(def)?ghi", r"(abc|d)ef+", r"(?:abc){0,3}x", r"a[^b]cde", r"ab[c-e]{2}f", r"(abc)+\1d"),
@@ -31,7 +33,11 @@ def satisfies(text, query):
 
 def brute_force(text):
     """The counts and the digest of the base kinds, by plain scans and length filters."""
-    kinds = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = sorted(
         (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
@@ -53,8 +59,8 @@ def test_queries_are_as_strict_as_the_expression_allows():
     query = trigram_query(ASSIGNMENT)
     assert satisfies("my APIKEY", query) and satisfies("api_key", query)
     assert not satisfies("pass the word, api key", query)
-    unindexed = [rule.kind for rule in BASE_RULES + FORMAT_RULES if trigram_query(rule.pattern) == ANY_TEXT]
-    assert unindexed == ["hex"]
+    rules = BASE_RULES + FORMAT_RULES
+    assert [rule.kind for rule in rules if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
 
 
 def test_a_stored_index_serves_new_rules(spark, tmp_path):
@@ -88,7 +94,8 @@ def test_published_formats_add_spans(spark):
 def test_odd_rows(spark):
     long = prose(1, 200_000) + " "
     rows = [(1, ACCESS_KEY), (1, ACCESS_KEY), (1, "other"), (None, ACCESS_KEY), (2, None), (3, "")]
-    result = despite_clashes(find_secrets, documents(spark, [*rows, (4, long + ACCESS_KEY)]), ["secrets"])
+    rows += [(4, long + ACCESS_KEY)]
+    result = despite_clashes(find_secrets, documents(spark, rows), ["secrets"])
     assert rows_of(result, "doc_id", "secrets.start") == [
         *[(None, [0]), (1, []), (1, [0]), (1, [0]), (2, []), (3, []), (4, [len(long)])]
     ]

@@ -55,7 +55,8 @@ def test_the_whole_text_is_read(model):
 
 def test_odd_rows(spark, model):
     rows = [(1, "vile"), (1, "vile"), (None, "vile"), (2, None), (3, ""), (4, "vile " * 400_000)]
-    result = despite_clashes(partial(score_toxicity, model=model), documents(spark, rows), ["toxicity"])
+    operator = partial(score_toxicity, model=model)
+    result = despite_clashes(operator, documents(spark, rows), ["toxicity"])
     assert [(key, round(score)) for key, score in rows_of(result, "doc_id", "toxicity")] == [
         *[(None, 1), (1, 1), (1, 1), (2, 0), (3, 0), (4, 1)]
     ]

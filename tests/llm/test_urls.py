@@ -61,13 +61,15 @@ def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark):
     ]
     unaffected = [
         ("http://good.test/copy", canonical(blocked)),
-        ("http://three.test/", f"<!-- {canonical(blocked)} --><script>'{canonical(blocked)}'</script>"),
+        ("http://three.test/", f"<!-- {canonical(blocked)} -->"),
+        ("http://three.test/js", f"<script>'{canonical(blocked)}'</script>"),
         ("http://four.test/", f'<link rel="stylesheet" href="{blocked}"><a href="{blocked}">x</a>'),
         ("http://one.test/a/c?page=2", canonical("http://five.test/")),
     ]
     hops = [(f"http://hop.test/{n}", f"/{n + 1}") for n in range(200)]
     redirects = frame(spark, "url string, target string", [*hops, ("http://hop.test/200", blocked)])
-    result = filter_urls(pages_of(spark, inheriting + unaffected), rules_of(spark, RULES), redirects)
+    pages = pages_of(spark, inheriting + unaffected)
+    result = filter_urls(pages, rules_of(spark, RULES), redirects)
     assert by_id(result, "verdict", "blocked_by") == {
         **{url: ("block", blocked) for url, _ in inheriting},
         **{url: ("allow", None) for url, _ in unaffected},
