@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.operators.joins import append
+from caretrail.operators.products import spread
 
 # Few keys have more days than this.
 USUAL_HISTORY = 64
@@ -57,10 +58,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     block_size = F.lit(COPIES_PER_BLOCK)
     blocks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, block_size)))
     in_block = F.least(F.col(copies) - F.col("done"), block_size)
-    # An explicit count stops adaptive execution from packing the small blocks into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartition(tasks, *columns, "done")
+        spread(blocks, [*columns, "done"])
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), in_block)))
         .select(*columns)
     )
