@@ -16,26 +16,24 @@ FOLLOWUP_DAYS = 90
 
 
 def followup_events(results: DataFrame, consults: DataFrame) -> DataFrame:
-    """High viral loads and consultations on one timeline. A consultation has no ``vl_value``."""
+    """High viral loads and consultations on one timeline. Only a consultation is ``seen``."""
     high_loads = results.where(
         (F.col("codexame") == LabTest.VIRAL_LOAD) & (F.col("resultado") >= HIGH_VIRAL_LOAD)
     )
     return append(
         [
             high_loads.select(*PATIENT_KEY, *named(day="dataresultado", vl_value="resultado")),
-            consults.select(*PATIENT_KEY, F.col("dataseguimento").alias("day")),
+            consults.select(*PATIENT_KEY, *named(day="dataseguimento", seen=F.lit(True))),
         ]
     )
 
 
-def high_load_followups(events: DataFrame) -> DataFrame:
+def high_load_followups(days: DataFrame) -> DataFrame:
     """Each day with a high load, and the first consultation in the 90 days after it.
 
-    Each patient's days are walked once, backwards; loads and consultations are never paired up.
+    Takes the events as one row per patient key and day. Each patient's days are walked once,
+    backwards; loads and consultations are never paired up.
     """
-    days = events.groupBy(*PATIENT_KEY, "day").agg(
-        F.max("vl_value").alias("vl_value"), F.bool_or(F.isnull("vl_value")).alias("seen")
-    )
     backwards = Window.partitionBy(*PATIENT_KEY).orderBy(F.desc("day"))
     later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
     followup = F.when(days_between("day", "next_seen") <= FOLLOWUP_DAYS, F.col("next_seen"))

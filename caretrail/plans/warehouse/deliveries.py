@@ -39,7 +39,7 @@ def merge_deliveries(deliveries: Mapping[int, DataFrame], target: Output) -> Dat
     A delivery's rows and the note that it is merged are committed together, so after a stop the
     table is as it was and the next call goes on from there.
     """
-    table = target.versioned("pickups", PICKUP_KEY)
+    table = target.versioned("pickups", PICKUP_KEY, sharded_by="accessfilepath")
     for number in sorted(deliveries):
         merge_delivery(table, number, deliveries[number])
     return table.read()

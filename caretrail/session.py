@@ -15,13 +15,7 @@ LAUNCH_SETTINGS = {
 }
 
 # These apply unless the cluster or the caller says otherwise.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams keep state for every patient or pickup, which would outgrow the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(

@@ -16,9 +16,11 @@ from caretrail.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Extracts lie in folders named ``extract=<value>``. A value too long for a folder name is hashed.
+# Extracts lie in folders named ``extract=<start of the value>-<hash of it>``. So any value, however
+# long or empty, has a readable name of its own, also where file names ignore case.
 EXTRACT_FOLDER = "extract"
-_MAX_FOLDER_VALUE = 60
+_NAME_CHARS = 40
+_HASH_CHARS = 12
 
 ISO_DATES = "yyyy-MM-dd"
 
@@ -72,13 +74,14 @@ class Output:
 
     def write_extracts(self, name: str, rows: DataFrame, by: str) -> DataFrame:
         """Store one folder per value of ``by``. Each has all columns and can be handed on alone."""
-        folder = F.when(F.length(by) > _MAX_FOLDER_VALUE, F.sha1(by)).otherwise(F.col(by))
+        folder = F.concat(
+            F.substring(by, 1, _NAME_CHARS), F.lit("-"), F.substring(F.sha1(by), 1, _HASH_CHARS)
+        )
         foldered = rows.withColumn(EXTRACT_FOLDER, folder)
         return self.write(name, foldered, partition_by=EXTRACT_FOLDER).drop(EXTRACT_FOLDER)
 
     def read_extracts(self, name: str) -> DataFrame:
-        """All extracts of a table, with the value in each one's folder name as text."""
-        # Left to itself, Spark would read a folder named 007 as the number 7.
+        """All extracts of a table, each with the name of its folder as text."""
         columns = self.spark.read.parquet(self.path(name)).drop(EXTRACT_FOLDER).schema
         return self.read(name, StructType(list(columns)).add(EXTRACT_FOLDER, "string"))
 
@@ -97,9 +100,11 @@ class Output:
         self.write_csv(f"{name}_csv", stored.orderBy(*order_by), date_format)
         return stored
 
-    def versioned(self, name: str, key: Sequence[str]) -> VersionedTable:
+    def versioned(
+        self, name: str, key: Sequence[str], sharded_by: str | None = None
+    ) -> VersionedTable:
         """A table in this folder that changes atomically and accepts upserts."""
-        return VersionedTable(self.spark, self.path(name), key)
+        return VersionedTable(self.spark, self.path(name), key, sharded_by)
 
     def _overwrite(
         self, name: str, rows: DataFrame, partition_by: str | None, partition_mode: str

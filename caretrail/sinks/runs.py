@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,12 +37,16 @@ class Run:
         self._markers.create_json(_marker(step), {})
 
     def table(self, name: str, key: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-        """Build, check and publish a versioned table, unless this run has done so already."""
+        """Build, check and publish a versioned table, unless this run has done so already.
+
+        Without a ``key``, rows may repeat.
+        """
         table = self._output.versioned(name, key)
         if self.is_finished(name):
             log.info("%s was finished before the restart", name)
             return table.read()
-        stored = table.replace(build(), check=lambda rows: require_unique(rows, key, name))
+        check = partial(require_unique, key=key, name=name) if key else None
+        stored = table.replace(build(), check=check)
         self.finish(name)
         return stored
 
@@ -52,7 +57,7 @@ def resumable_run(output: Output, job: str, parameters: Mapping[str, Any]) -> It
 
     Otherwise start a new run, in which every step is done again.
     """
-    wanted = json.loads(json.dumps(parameters, default=str))
+    wanted = _as_stored(parameters)
     history = output.path(f"_runs/{job}")
     last = max(map(int, Folder(output.spark, history).names()), default=0)
     markers = Folder(output.spark, f"{history}/{last}")
@@ -64,5 +69,21 @@ def resumable_run(output: Output, job: str, parameters: Mapping[str, Any]) -> It
     markers.create_json(_COMPLETE, {})
 
 
+def finished_before(output: Output, job: str, inputs: Any, steps: Collection[str]) -> set[str]:
+    """Those of the steps that any run has finished since the job last had other ``inputs``."""
+    history, finished = output.path(f"_runs/{job}"), set()
+    for number in sorted(map(int, Folder(output.spark, history).names()), reverse=True):
+        markers = Folder(output.spark, f"{history}/{number}")
+        names = markers.names()
+        if _PARAMETERS in names and markers.read_json(_PARAMETERS)["inputs"] != _as_stored(inputs):
+            break
+        finished.update(step for step in steps if _marker(step) in names)
+    return finished
+
+
+def _as_stored(value: Any) -> Any:
+    return json.loads(json.dumps(value, default=str))
+
+
 def _marker(step: str) -> str:
     return f"{step.replace('/', '.')}.done"

@@ -1,17 +1,18 @@
 """Parquet tables that readers never see half-written.
 
 Every write goes to a new folder and counts only once a small commit file names it, so a job that
-stops midway leaves the earlier table as it was. An upsert writes just the changed rows.
+stops midway leaves the earlier table as it was. An upsert writes just the changed rows. A table
+can be sharded by a key column; reading some keys and compacting then touch only their shards.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,54 +22,64 @@ from caretrail.operators.ranking import latest_ties
 
 log = logging.getLogger(__name__)
 
-# An upsert that finds this many change folders rewrites the table as one folder instead.
+SHARDS = 64
+
+# A shard that has gathered more change folders than this is rewritten as one folder.
 MAX_CHANGE_FOLDERS = 8
 
+# The name of the only shard of a table that is not sharded.
+_WHOLE = ""
+
 
 class _Commit(NamedTuple):
-    """One version of a table: its base folder, and the change folders to apply in order."""
+    """One version of a table: per shard, its base folder and the change folders on top of it."""
 
     version: int
     key: list[str]
+    sharded_by: str | None
     schema: dict[str, Any]
-    base: str
-    changes: list[str]
+    bases: dict[str, str]
+    changes: dict[str, list[str]]
     notes: dict[str, Any]
 
 
 class VersionedTable:
     """A table with one writer at a time. Null key values match each other."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], sharded_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = str(folder)
         self.key = list(key)
+        self.sharded_by = sharded_by
         self._commits = Folder(spark, f"{self.folder}/commits")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> VersionedTable:
-        """A table that has been written before, with the key that it was written with."""
-        return cls(spark, folder, cls(spark, folder, [])._current().key)
+        """A table that has been written before, with the key and shards it was written with."""
+        commit = cls(spark, folder, [])._current()
+        return cls(spark, folder, commit.key, commit.sharded_by)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._commits.names())
 
+    def version(self) -> int:
+        """The number of writes that have finished."""
+        return self._current().version if self.exists() else 0
+
     def notes(self) -> dict[str, Any]:
         """What the last write recorded together with its rows."""
-        commit = self._latest()
-        return commit.notes if commit else {}
+        return self._current().notes if self.exists() else {}
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``keys``."""
+        """The current rows: all, or those that agree with a row of ``keys`` in its key columns."""
         commit = self._current()
-        rows = self._load(commit.base, StructType.fromJson(commit.schema))
-        if commit.changes:
-            rows = self._with_changes(rows, commit.changes)
-        if keys is None:
-            return rows
-        wanted = keys.select(*self.key).distinct()
-        return lookup(rows, wanted, self.key, "left_semi", nulls_match=True)
+        if keys is None or not self.sharded_by:
+            return self._merged(commit, {*commit.bases, *commit.changes}, keys)
+        touched = keys.agg(F.collect_set(self._shard())).first()[0]
+        return self._merged(commit, [f"shard={number}" for number in touched], keys)
 
     def replace(
         self,
@@ -81,14 +92,14 @@ class VersionedTable:
         """Replace all rows and return the stored ones.
 
         ``check`` sees the written rows before any reader does; if it raises, nothing changes.
+        ``partition_by`` is for tables without shards.
         """
-        previous = self._latest()
-        name = self._store(rows, partition_by)
-        stored = self._load(name, rows.schema)
+        header = self.version() + 1, self.key, self.sharded_by, rows.schema.jsonValue()
+        commit = _Commit(*header, self._store(rows, partition_by), {}, notes or {})
+        stored = self._merged(commit, commit.bases)
         if check is not None:
             check(stored)
-        version = previous.version + 1 if previous else 1
-        self._commit(_Commit(version, self.key, rows.schema.jsonValue(), name, [], notes or {}))
+        self._commit(commit)
         return stored
 
     def upsert(
@@ -103,61 +114,86 @@ class VersionedTable:
         The keys in ``clearing`` lose their stored rows even if ``rows`` has none for them.
         Repeating an upsert changes nothing.
         """
-        commit = self._latest()
-        if commit is None:
+        if not self.exists():
             self.replace(rows, notes=notes)
             return
+        commit = self._current()
+        commit = commit._replace(version=commit.version + 1, notes=notes or {})
         changes = rows.withColumn("cleared", F.lit(False))
         if clearing is not None:
             changes = append([changes, clearing.select(*self.key, F.lit(True).alias("cleared"))])
-        if len(commit.changes) >= MAX_CHANGE_FOLDERS:
-            self.replace(self._without(self.read(), changes).unionByName(rows), notes=notes)
-            return
-        folders = [*commit.changes, self._store(changes)]
-        version = commit.version + 1
-        self._commit(commit._replace(version=version, changes=folders, notes=notes or {}))
+        written = self._store(changes.withColumn("version", F.lit(commit.version)))
+        for shard, name in written.items():
+            commit.changes.setdefault(shard, []).append(name)
+        self._commit(self._compacted(commit))
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a clean-up job to remove."""
-        commit = self._latest()
-        live = {commit.base, *commit.changes} if commit else set()
-        names = Folder(self.spark, self._data_path("")).names()
-        return [self._data_path(name) for name in names if name not in live]
-
-    def _with_changes(self, base: DataFrame, folders: Sequence[str]) -> DataFrame:
-        marked = StructType(list(base.schema)).add("cleared", "boolean")
-        changes = append(
-            self._load(name, marked).withColumn("change_no", F.lit(number))
-            for number, name in enumerate(folders)
+        written = Folder(self.spark, self._data_path("")).names()
+        unused = {name for folder in written for name in self._shards_in(folder).values()}
+        if self.exists():
+            commit = self._current()
+            unused.difference_update(commit.bases.values(), *commit.changes.values())
+        return sorted(map(self._data_path, unused))
+
+    def _merged(
+        self, commit: _Commit, shards: Collection[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        def load(names: Iterable[str], schema: StructType) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._data_path, names))
+            if keys is None:
+                return rows.select(*schema.names)
+            given = [name for name in self.key if name in keys.columns]
+            return lookup(rows, keys.select(given).distinct(), given, "left_semi", nulls_match=True)
+
+        schema = StructType.fromJson(commit.schema)
+        base = load((commit.bases[shard] for shard in shards if shard in commit.bases), schema)
+        folders = [name for shard in shards for name in commit.changes.get(shard, [])]
+        if not folders:
+            return base
+        marked = StructType(list(schema)).add("cleared", "boolean").add("version", "integer")
+        newest = latest_ties(load(folders, marked), self.key, "version")
+        untouched = lookup(base, newest, self.key, "left_anti", nulls_match=True)
+        return untouched.unionByName(newest.where(~F.col("cleared")).select(*schema.names))
+
+    def _compacted(self, commit: _Commit) -> _Commit:
+        due = {shard for shard, names in commit.changes.items() if len(names) > MAX_CHANGE_FOLDERS}
+        if not due:
+            return commit
+        bases, changes = (
+            {shard: folders for shard, folders in by_shard.items() if shard not in due}
+            for by_shard in (commit.bases, commit.changes)
         )
-        newest = latest_ties(changes, self.key, "change_no") if len(folders) > 1 else changes
-        written = newest.where(~F.col("cleared")).select(*base.columns)
-        return self._without(base, changes).unionByName(written)
-
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return lookup(rows, keys, self.key, "left_anti", nulls_match=True)
+        bases |= self._store(self._merged(commit, due))
+        return commit._replace(bases=bases, changes=changes)
 
     def _current(self) -> _Commit:
-        commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"no finished table at {self.folder}")
-        return commit
-
-    def _latest(self) -> _Commit | None:
         names = self._commits.names()
-        return _Commit(**self._commits.read_json(names[-1])) if names else None
+        if not names:
+            raise FileNotFoundError(f"no finished table at {self.folder}")
+        return _Commit(**self._commits.read_json(names[-1]))
 
     def _commit(self, commit: _Commit) -> None:
         self._commits.create_json(f"{commit.version:012d}.json", commit._asdict())
         log.info("committed version %d of %s", commit.version, self.folder)
 
-    def _store(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _store(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, str]:
         name = uuid4().hex
+        if self.sharded_by:
+            # Rebalancing gives a small shard one file and splits a large one over tasks.
+            partition_by = "shard"
+            rows = rows.withColumn(partition_by, self._shard()).hint("rebalance", partition_by)
         rows.write.parquet(self._data_path(name), partitionBy=partition_by)
-        return name
+        return self._shards_in(name)
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(self.sharded_by), F.lit(SHARDS))
 
-    def _load(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._data_path(name)).select(*schema.names)
+    def _shards_in(self, name: str) -> dict[str, str]:
+        if not self.sharded_by:
+            return {_WHOLE: name}
+        entries = Folder(self.spark, self._data_path(name)).names()
+        return {entry: f"{name}/{entry}" for entry in entries if entry.startswith("shard=")}
 
     def _data_path(self, name: str) -> str:
         return f"{self.folder}/data/{name}"

@@ -21,7 +21,7 @@ from caretrail.sources.tables import (
     PATIENT_KEY,
     PICKUPS,
 )
-from caretrail.streaming.runner import FILES_PER_BATCH, keep_aggregate, keep_derived
+from caretrail.streaming.runner import FILES_PER_BATCH, History, keep_aggregate, keep_derived
 
 
 def stream_high_viral_load_followup(
@@ -41,6 +41,7 @@ def stream_high_viral_load_followup(
     )
     return keep_derived(
         followup_events(results, consults),
+        History("followup_days", [*PATIENT_KEY, "day"]),
         Output(spark, output),
         "high_viral_load_followup",
         PATIENT_KEY,

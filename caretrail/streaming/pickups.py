@@ -17,13 +17,7 @@ from caretrail.plans.attendance.punctuality import missed_appointments
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUP_ORDER, PICKUPS
-from caretrail.streaming.runner import (
-    FILES_PER_BATCH,
-    drain,
-    first_arrivals,
-    keep_aggregate,
-    keep_derived,
-)
+from caretrail.streaming.runner import FILES_PER_BATCH, History, drain, keep_aggregate, keep_derived
 
 # A pickup keyed in more than this many days after it took place is a late entry.
 LATE_ENTRY_DAYS = 30
@@ -79,25 +73,28 @@ def stream_dispensing_counts(
 ) -> DataFrame:
     """Keep pickup counts per site, month and supply current, counting resent rows once.
 
-    ``n_late`` counts the pickups that were keyed in more than 30 days after they took place.
+    ``n_late`` counts the pickups that were keyed in more than 30 days after they took place. If a
+    resent row differs, the one that was keyed in first counts, in whatever order the two arrive.
     """
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
-    group = ["accessfilepath", "month_start", "pickup_type"]
-    pickups = PICKUPS.dated(arriving).select(
-        *PICKUP_KEY,
-        F.trunc("datatarv", "month").alias("month_start"),
-        pickup_type("dias").alias("pickup_type"),
-        (days_between("datatarv", utc_day("entered_at")) > LATE_ENTRY_DAYS).alias("late"),
+    entry = named(
+        entered_at="entered_at",
+        month_start=F.trunc("datatarv", "month"),
+        pickup_type=pickup_type("dias"),
+        late=days_between("datatarv", utc_day("entered_at")) > LATE_ENTRY_DAYS,
     )
-    counts = {"n_pickups": F.count("*"), "n_late": F.count_if("late")}
-    totals = {name: F.sum(name) for name in counts}
+
+    def count(pickups: DataFrame) -> DataFrame:
+        groups = pickups.groupBy("accessfilepath", "entry.month_start", "entry.pickup_type")
+        return groups.agg(*named(n_pickups=F.count("*"), n_late=F.count_if("entry.late")))
+
     return keep_derived(
-        first_arrivals(pickups),
+        PICKUPS.dated(arriving).select(*PICKUP_KEY, F.struct(*entry).alias("entry")),
+        History("pickup_entries", PICKUP_KEY, pick=F.min),
         Output(spark, output),
         "dispensing_by_site",
-        group,
-        condense=lambda batch: batch.groupBy(*group).agg(*named(**counts)),
-        derive=lambda batches: batches.groupBy(*group).agg(*named(**totals)),
+        ["accessfilepath"],
+        derive=count,
     )
 
 
@@ -111,11 +108,13 @@ def stream_missed_pickups(
 ) -> DataFrame:
     """Keep a tracing list of appointments missed by over 28 days; late rows withdraw alerts.
 
-    Each ``as_of`` date has its own list, since the passing of time raises alerts too.
+    Each ``as_of`` date has its own list, since the passing of time raises alerts too. All lists
+    share one history, so a new date reads only the files that are new.
     """
     arriving = Snapshot(spark, source).stream(PICKUPS, files_per_batch)
     return keep_derived(
         PICKUPS.events(arriving).select(*PATIENT_KEY, "datatarv", "dataproxima"),
+        History("pickup_days", [*PATIENT_KEY, "datatarv"]),
         Output(spark, output),
         f"missed_pickups/{as_of}",
         PATIENT_KEY,

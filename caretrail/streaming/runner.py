@@ -1,26 +1,57 @@
-"""The two ways in which a stream keeps a table current. Both tolerate a replayed batch."""
+"""The two ways in which a stream keeps a table current. Both tolerate a replayed batch.
+
+Sites send their files one by one, so all tables are sharded by site file: a batch reads and
+rewrites only the shards of the sites that it holds.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.operators.joins import lookup
+from caretrail.scratch import cached
 from caretrail.sinks.output import Output
-from caretrail.sinks.versioned import VersionedTable
 
 # Bounds the work that one micro-batch can hold, and so the work that a stop can lose.
 FILES_PER_BATCH = 1000
 
-Step = Callable[[DataFrame], DataFrame]
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_SITE = "accessfilepath"
+
+
+@dataclass(frozen=True)
+class History:
+    """All events of a stream so far, as one row per ``key``.
+
+    ``pick`` settles each other column among the events of a key. It must not matter how often it
+    sees an event, as for a minimum or a maximum.
+    """
+
+    name: str
+    key: Sequence[str]
+    pick: Callable[[str], Column] = F.max
+
+    def condense(self, events: DataFrame) -> DataFrame:
+        """One row per key."""
+        picked = (self.pick(name).alias(name) for name in events.drop(*self.key).columns)
+        return events.groupBy(*self.key).agg(*picked)
 
 
 def drain(
     stream: DataFrame, target: Output, name: str, on_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Pass all waiting input, or the aggregates that it changes, to ``on_batch`` and return."""
+    """Pass all waiting input, or the aggregates that it changes, to ``on_batch`` and return.
+
+    State for every patient would outgrow the executors' heap, so a session that has not chosen a
+    state store is set to RocksDB.
+    """
+    if stream.sparkSession.conf.get(STATE_STORE_SETTING, None) is None:
+        stream.sparkSession.conf.set(STATE_STORE_SETTING, ON_DISK_STATE)
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", target.path(f"_checkpoints/{name}"))
@@ -31,61 +62,53 @@ def drain(
     query.awaitTermination()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first holds it, however much later it is resent.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them before
-    the shuffle. In a stream, the current time is that of the batch, and the same on a replay.
-    """
-    return (
-        stream.withColumn("arrived", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("arrived") == F.max("arrived")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def keep_aggregate(
     aggregate: DataFrame, target: Output, name: str, key: Sequence[str]
 ) -> DataFrame:
     """Mirror a streaming aggregate in a table, writing only the groups that each batch changes."""
-    table = target.versioned(name, key)
+    table = target.versioned(name, key, _SITE)
     drain(aggregate, target, name, lambda changed, _: table.upsert(changed))
-    return _current_rows(table, lambda: _no_rows(aggregate))
+    return table.read() if table.exists() else table.replace(_no_rows(aggregate))
 
 
 def keep_derived(
     events: DataFrame,
+    history: History,
     target: Output,
     name: str,
     key: Sequence[str],
-    *,
-    derive: Step,
-    condense: Step = lambda batch: batch,
+    derive: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Keep a table equal to ``derive`` of all events so far, where one late event can change many.
+    """Keep a table equal to ``derive`` of a history, where one late event can change many rows.
 
-    Each batch, shrunk by ``condense``, is added to a stored history. The rows of just its keys are
-    then derived again from their whole history, which amends or withdraws what the batch disproves.
+    Each batch is merged into the history. The rows of just its ``key``s are then derived again,
+    which amends or withdraws what the batch disproves. Several tables can share a history: one
+    that is new or has fallen behind is first derived from it whole, without reading the source.
     """
-    table, history = target.versioned(name, key), f"_history/{name}"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived = target.write(f"{history}/batch={batch_id}", condense(batch))
-        if not table.exists():
-            table.replace(derive(arrived))
-            return
-        touched = arrived.select(*key).distinct()
-        theirs = lookup(target.read(history, arrived.schema), touched, key, "left_semi")
-        table.upsert(derive(theirs), clearing=touched)
+    known = target.versioned(f"_history/{history.name}", history.key, _SITE)
+    table = target.versioned(name, key, _SITE)
 
-    drain(events, target, name, refresh)
-    return _current_rows(table, lambda: derive(condense(_no_rows(events))))
+    def progress() -> dict[str, int]:
+        return {"history_version": known.version()}
 
+    def catch_up() -> None:
+        if table.notes() != progress():
+            so_far = known.read() if known.exists() else history.condense(_no_rows(events))
+            table.replace(derive(so_far), notes=progress())
 
-def _current_rows(table: VersionedTable, without_input: Callable[[], DataFrame]) -> DataFrame:
-    return table.read() if table.exists() else table.replace(without_input())
+    def take_in(batch: DataFrame, _: int) -> None:
+        if not known.exists():
+            known.replace(history.condense(batch))
+            return
+        catch_up()
+        with cached(history.condense(batch)) as arrived:
+            known.upsert(history.condense(known.read(arrived).unionByName(arrived)))
+            touched = arrived.select(*key).distinct()
+            table.upsert(derive(known.read(touched)), clearing=touched, notes=progress())
+
+    drain(events, target, history.name, take_in)
+    catch_up()
+    return table.read()
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def test_extracts_keep_awkward_values_exactly(spark, output):
     target = Output(spark, output)
     stored = target.write_extracts("t", frame(spark, "place string", places), "place")
     assert rows_of(stored) == places
-    assert rows_of(spark.read.parquet(f"{output}/t/extract=007")) == [("007",)]
+    assert rows_of(spark.read.parquet(f"{output}/t/extract=007-*")) == [("007",)]
+    assert len(list(Path(output, "t").glob("extract=*"))) == len(places)
 
 
 def test_overlong_values_still_get_a_folder_each(spark, output):
@@ -33,13 +34,13 @@ def test_overlong_values_still_get_a_folder_each(spark, output):
     target = Output(spark, output)
     stored = target.write_extracts("t", frame(spark, "place string", places), "place")
     assert rows_of(stored) == places
-    assert len(list(Path(output, "t").glob("extract=*"))) == 2
+    assert len(list(Path(output, "t").glob("extract=é*"))) == 2
 
 
 def test_extracts_named_like_numbers_are_read_back_as_text(spark, output):
     target = Output(spark, output)
     target.write_extracts("t", frame(spark, "place string", [("007",)]), "place")
-    assert rows_of(target.read_extracts("t"), "extract") == [("007",)]
+    assert target.read_extracts("t").first().extract.startswith("007-")
 
 
 def test_reports_survive_another_csv_reader(spark, output):

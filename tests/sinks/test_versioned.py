@@ -38,7 +38,21 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table, pairs, mo
 
     table.upsert(pairs(("b", 10)), clearing=pairs(("c", 0)))
     assert rows_of(table.read()) == [(None, 8), ("a", 6), ("b", 10), ("d", 9)]
-    assert len(table.superseded_folders()) == 3
+    assert len(table.superseded_folders()) == 4
+
+
+def test_only_the_shards_of_changed_keys_are_read_and_compacted(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
+    table, quiet = versioned.VersionedTable(spark, output, ["key"], "key"), pairs(("quiet", 0))
+    table.replace(pairs(("quiet", 1), ("busy", 2), ("gone", 3)))
+    (quiet_file,) = table.read(quiet).inputFiles()
+    for x in (4, 5):
+        table.upsert(pairs(("busy", x), (None, x)), clearing=pairs(("gone", 0)))
+    current = versioned.VersionedTable.open(spark, output).read()
+    assert rows_of(current) == [(None, 5), ("busy", 5), ("quiet", 1)]
+    assert len(current.inputFiles()) == 3
+    assert table.read(quiet).inputFiles() == [quiet_file]
+    assert table.read(pairs(("gone", 0))).isEmpty()
 
 
 def test_a_reader_need_not_know_the_key(spark, output, table, pairs):

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +10,7 @@ from caretrail.definitions import definition
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import SourceError
 from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
-from caretrail.streaming import care, pickups
+from caretrail.streaming import care, pickups, runner
 from tests.support.compare import assert_matches_sql, by_nid, rows_of
 from tests.support.frames import interrupt
 
@@ -106,3 +106,60 @@ def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, output, jo
 def test_a_mistyped_source_is_not_taken_for_an_idle_one(spark, tmp_path, output):
     with pytest.raises(SourceError, match="t_tarv is missing"):
         pickups.stream_latest_pickup(spark, str(tmp_path), output)
+
+
+def test_a_resend_with_a_later_entry_time_counts_once(spark, warehouse, output):
+    in_time, late = datetime(2019, 1, 6), datetime(2019, 6, 1)
+    for first, second in ((in_time, late), (late, in_time)):
+        warehouse.pickup("1", "2019-01-05", idtarv=1, entered_at=first)
+        warehouse.pickup("1", "2019-01-05", idtarv=2, entered_at=second)
+        counts = pickups.stream_dispensing_counts(spark, warehouse.save(), output)
+    assert rows_of(counts, "n_pickups", "n_late") == [(2, 0)]
+
+
+def test_a_batch_of_one_site_reads_only_that_sites_history(spark, warehouse, output, monkeypatch):
+    sites, read, sites_read = ["north", "south", "east", "west"], VersionedTable.read, []
+
+    def recording(table, keys=None):
+        rows = read(table, keys)
+        if keys is not None:
+            files = [file.removeprefix("file://") for file in rows.inputFiles()]
+            sites_read.append(set(pq.read_table(files)["accessfilepath"].to_pylist()))
+        return rows
+
+    for site in sites:
+        warehouse.pickup("1", "2017-01-01", accessfilepath=site)
+    pickups.stream_missed_pickups(spark, warehouse.save(), output)
+    for batch in range(20):
+        day = date(2018, 1 + batch // 2, 1)
+        warehouse.pickup("1", day, accessfilepath=sites[batch % 2], copies=3)
+        source = warehouse.save()
+    monkeypatch.setattr(VersionedTable, "read", recording)
+    alerts = pickups.stream_missed_pickups(spark, source, output, files_per_batch=1)
+
+    assert sorted(map(tuple, sites_read)) == [("north",)] * 20 + [("south",)] * 20
+    assert_matches_sql(alerts, definition("stream_missed_pickups"), source)
+    history = VersionedTable.open(spark, f"{output}/_history/pickup_days").read()
+    assert (history.count(), len(history.inputFiles())) == (24, 6)
+
+
+def test_lists_for_other_dates_reuse_the_history(spark, warehouse, output):
+    def alerts(as_of):
+        listed = pickups.stream_missed_pickups(spark, warehouse.save(), output, as_of=as_of)
+        return by_nid(listed, "days_overdue")
+
+    warehouse.pickup("1", "2019-09-01", "2019-10-01")
+    assert alerts(date(2019, 10, 29)) == {}
+    # Corrupted on purpose: a job that read this file again would fail.
+    (warehouse.folder / PICKUPS.file_name / "part-0.parquet").write_text("no longer Parquet")
+    warehouse.pickup("2", "2019-08-01", "2019-09-01")
+    assert alerts(date(2019, 10, 30)) == {"1": 29, "2": 59}
+    assert alerts(date(2019, 10, 29)) == {"2": 58}
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, output):
+    session = spark.newSession()
+    assert session.conf.get(runner.STATE_STORE_SETTING, None) is None
+    warehouse.pickup("1", "2019-01-01")
+    pickups.stream_latest_pickup(session, warehouse.save(), output)
+    assert runner.ON_DISK_STATE in Path(output, "_checkpoints/latest_pickup/offsets/0").read_text()
