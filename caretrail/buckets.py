@@ -11,17 +11,15 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caretrail.filesystem import Folder
 
 _LAYOUT = "_buckets.json"
 
 
-def fits_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> bool:
-    """Whether no key has more rows than the average bucket. One task reads each bucket."""
-    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest * buckets <= total
+def has_buckets(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was written by :func:`write_bucketed`."""
+    return Folder(spark, path).exists(_LAYOUT)
 
 
 def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:

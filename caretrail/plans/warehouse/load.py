@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.buckets import fits_buckets
 from caretrail.concurrency import map_concurrently, run_concurrently
 from caretrail.functions.columns import is_true, named
 from caretrail.functions.text import read_date
@@ -13,8 +12,15 @@ from caretrail.operators.joins import append, lookup
 from caretrail.plans.status.rules import revised_start
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot, mark_as_typed
-from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, PATIENT_KEY, PICKUPS, Table
+from caretrail.sources.snapshot import ORPHAN_RESULTS, Snapshot, loading_typed
+from caretrail.sources.tables import (
+    CLINIC_TABLES,
+    CONSULTS,
+    LAB_RESULTS,
+    PATIENT_KEY,
+    PICKUPS,
+    Table,
+)
 
 QUARANTINE_REASONS = ("no_nid", "no_patient", "no_date")
 
@@ -30,20 +36,20 @@ def warehouse_typed_load(
     Rows without a card number, a patient or a visit date go to ``quarantine/<table>`` as they were
     stored, with the reason. Nothing is written if a table or column is missing.
 
-    Other jobs can take ``<output>/typed`` as their source. With ``buckets``, its tables are stored
-    partitioned by patient, which saves those jobs most shuffles. A table in which one patient
-    would overfill a bucket is stored plainly.
+    Jobs about patients can take ``<output>/typed`` as their source once the load has ended. With
+    ``buckets``, its tables are stored partitioned by patient, which saves those jobs most shuffles.
+    One task reads a bucket, so leave that out if one patient key holds much of a table.
     """
     snapshot, target = Snapshot(spark, source), Output(spark, output)
     snapshot.require(CLINIC_TABLES)
     orphans = materialize(_keys_without_patient(snapshot))
-    mark_as_typed(spark, target.path("typed"))
 
     def load(table: Table) -> DataFrame:
         return _load_table(table, snapshot.raw(table), orphans, target, buckets)
 
-    fates = append(map_concurrently(spark, load, CLINIC_TABLES))
-    return target.write("load_account", _account(fates))
+    with loading_typed(spark, target.path("typed")):
+        fates = append(map_concurrently(spark, load, CLINIC_TABLES))
+        return target.write("load_account", _account(fates))
 
 
 def patient_dates_revised(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -52,7 +58,12 @@ def patient_dates_revised(spark: SparkSession, source: str, output: str | None =
     Both dates are entered by hand and often missing or out of date, whereas visits show what
     happened.
     """
-    snapshot = Snapshot(spark, source)
+    revised = revised_dates(Snapshot(spark, source))
+    return Output(spark, output).write("patient_dates_revised", revised)
+
+
+def revised_dates(snapshot: Snapshot) -> DataFrame:
+    """One row per patient, with the entered and the revised start and exit."""
     visits = (
         append([snapshot.pickups, snapshot.consults])
         .groupBy(*PATIENT_KEY)
@@ -62,7 +73,7 @@ def patient_dates_revised(spark: SparkSession, source: str, output: str | None =
         )
     )
     voided = is_true(F.col("last_visit") > F.col("datasaidatarv"))
-    revised = snapshot.patients.join(visits, PATIENT_KEY, "left").select(
+    return snapshot.patients.join(visits, PATIENT_KEY, "left").select(
         "accessfilepath",
         "nid",
         "datainiciotarv",
@@ -73,7 +84,6 @@ def patient_dates_revised(spark: SparkSession, source: str, output: str | None =
         F.when(~voided, F.col("datasaidatarv")).alias("revised_exit"),
         voided.alias("exit_voided"),
     )
-    return Output(spark, output).write("patient_dates_revised", revised)
 
 
 def _keys_without_patient(snapshot: Snapshot) -> DataFrame:
@@ -94,7 +104,7 @@ def _load_table(
 
     def store_typed() -> DataFrame:
         name, typed = f"typed/{table.file_name}", table.typed(usable.drop("reason").distinct())
-        if buckets and "nid" in table.kinds and fits_buckets(usable, PATIENT_KEY, buckets):
+        if buckets and "nid" in table.kinds:
             return target.write_buckets(name, typed, PATIENT_KEY, buckets)
         return target.write(name, typed)
 
@@ -102,6 +112,9 @@ def _load_table(
         return target.write(f"quarantine/{table.name}", rejected.distinct())
 
     loaded, quarantined = run_concurrently(target.spark, store_typed, store_rejected)
+    if table is LAB_RESULTS:
+        unlisted = quarantined.where(F.col("reason") == "no_patient").drop("reason")
+        target.write(f"typed/{ORPHAN_RESULTS}", table.typed(unlisted))
     fates = ((raw, F.lit("read")), (loaded, F.lit("loaded")), (quarantined, F.col("reason")))
     name = F.lit(table.name)
     return append(rows.select(*named(table_name=name, fate=fate)) for rows, fate in fates)

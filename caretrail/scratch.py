@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,7 @@ def scratch_folder(spark: SparkSession) -> str:
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="caretrail-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     folder = NewFolder(spark, shared, prefix="caretrail-")
     if _open_blocks:
         _open_blocks[-1].append(folder)
@@ -65,3 +65,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="caretrail-")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, time, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.buckets import read_with_layout
+from caretrail.buckets import has_buckets, read_with_layout
 from caretrail.codes import LabTest
 from caretrail.concurrency import map_concurrently
 from caretrail.filesystem import Folder
@@ -27,8 +28,10 @@ from caretrail.sources.tables import (
 
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
-# A folder that holds this file is a typed snapshot.
-_TYPED_MARKER = "_typed.json"
+# A typed snapshot has this folder, with a numbered note for each load begun and each one ended.
+_LOAD_NOTES = "_loads"
+# It also keeps the laboratory rows without a patient, since they count for their card.
+ORPHAN_RESULTS = "orphan_results"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -51,7 +54,14 @@ class Snapshot:
         self.folder = str(folder)
         self._filters = dict(filters or {})
         self._files = Folder(spark, self.folder)
-        self.is_typed = self._files.exists(_TYPED_MARKER)
+        self.is_typed = self._files.exists(_LOAD_NOTES)
+        if self.is_typed:
+            self._require_loaded()
+
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the tables are stored partitioned by patient."""
+        return self.is_typed and has_buckets(self.spark, self._path(PICKUPS))
 
     def narrowed(self, column: str, keep: RowFilter) -> Snapshot:
         """The same snapshot with a filter applied to every table that has the column."""
@@ -116,6 +126,15 @@ class Snapshot:
         """Dated viral loads, with or without a readable value, repeats included."""
         return self.results(LabTest.VIRAL_LOAD)
 
+    def card_results(self, *, repeats: bool = True) -> DataFrame:
+        """The laboratory :meth:`events` of all cards, also in files where they have no patient."""
+        results = self.events(LAB_RESULTS, repeats=repeats)
+        if not self.is_typed:
+            return results
+        layout = LAB_RESULTS.already_typed()
+        orphans = self.spark.read.schema(layout.schema).parquet(f"{self.folder}/{ORPHAN_RESULTS}")
+        return results.unionByName(layout.events(self._filtered(orphans)))
+
     def results(self, test: str, *, repeats: bool = True) -> DataFrame:
         """The :meth:`events` of one laboratory test."""
         return self.events(LAB_RESULTS, repeats=repeats).where(F.col("codexame") == test)
@@ -164,8 +183,11 @@ class Snapshot:
             rows = read_with_layout(self.spark, self._path(table), table.already_typed().schema)
         else:
             rows = self.spark.read.schema(table.schema).parquet(self._path(table))
+        return self._filtered(rows)
+
+    def _filtered(self, rows: DataFrame) -> DataFrame:
         for column, keep in self._filters.items():
-            if column in table.columns:
+            if column in rows.columns:
                 rows = keep(rows)
         return rows
 
@@ -180,6 +202,11 @@ class Snapshot:
         if self.is_typed:
             raise SourceError(f"{self.folder} is typed, but this job reads the raw tables")
 
+    def _require_loaded(self) -> None:
+        notes = Folder(self.spark, f"{self.folder}/{_LOAD_NOTES}")
+        if not any(notes.read_json(last)["complete"] for last in notes.names()[-1:]):
+            raise SourceError(f"{self.folder} is still being loaded, or its last load was stopped")
+
     def _problem(self, table: Table) -> str | None:
         if not self.has(table):
             return f"table {table.name} is missing"
@@ -188,8 +215,22 @@ class Snapshot:
         return f"table {table.name} lacks {', '.join(missing)}" if missing else None
 
 
-def mark_as_typed(spark: SparkSession, folder: str) -> None:
-    """Declare that the tables in a folder are typed and free of repeats."""
-    files = Folder(spark, folder)
-    if not files.exists(_TYPED_MARKER):
-        files.create_json(_TYPED_MARKER, {})
+class RawSnapshot(Snapshot):
+    """The source of a job that also counts repeats, or rows without a patient or a date.
+
+    A typed snapshot lacks those and would give other numbers, so it is refused.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._require_raw()
+
+
+@contextmanager
+def loading_typed(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Make a folder a typed snapshot that no job accepts until the block has ended well."""
+    notes = Folder(spark, f"{folder}/{_LOAD_NOTES}")
+    number = len(notes.names())
+    notes.create_json(f"{number:012d}.json", {"complete": False})
+    yield
+    notes.create_json(f"{number + 1:012d}.json", {"complete": True})

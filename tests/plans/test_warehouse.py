@@ -6,7 +6,7 @@ import pytest
 from caretrail.definitions import definition
 from caretrail.filesystem import Folder
 from caretrail.plans.warehouse import deliveries, quarterly_run
-from caretrail.plans.warehouse.load import warehouse_typed_load
+from caretrail.plans.warehouse.load import patient_dates_revised, warehouse_typed_load
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot, SourceError
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_KEY, PICKUPS
@@ -105,3 +105,16 @@ def test_the_quarterly_tables_equal_those_of_the_single_jobs(spark, awkward, out
     for (name,) in rows_of(manifest, "dataset_name"):
         stored = Output(spark, output).versioned(f"quarterly/{name}", PATIENT_KEY).read()
         assert assert_matches_sql(stored, definition(name), awkward) > 0
+
+
+def test_only_a_visit_after_the_exit_day_voids_an_exit(spark, warehouse):
+    for nid, day in (("on the day", "2018-05-01"), ("a day later", "2018-05-02")):
+        warehouse.patient(nid, None, datasaidatarv="2018-05-01")
+        warehouse.pickup(nid, day)
+    warehouse.patient("unknown", None)
+    revised = patient_dates_revised(spark, warehouse.save())
+    assert by_nid(revised, "revised_start", "revised_exit", "exit_voided") == {
+        "on the day": (date(2018, 5, 1), date(2018, 5, 1), False),
+        "a day later": (date(2018, 5, 2), None, True),
+        "unknown": (None, None, False),
+    }
