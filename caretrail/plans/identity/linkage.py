@@ -28,17 +28,7 @@ def person_linkage(spark: SparkSession, source: str, output: str | None = None)
     Records of equal birth date and sex are linked if they share the card number, or the facility
     and the start of treatment. A person is named after their smallest record.
     """
-    records = with_person(Snapshot(spark, source).patients)
-    smallest = F.min(F.struct("nid", "accessfilepath"))
-    persons = records.groupBy("person").agg(
-        smallest["nid"].alias("person_nid"),
-        smallest["accessfilepath"].alias("person_file"),
-        F.count("*").alias("n_records"),
-        F.count_distinct("nid").alias("n_nids"),
-    )
-    linked = lookup(records, persons, ["person"], "inner").select(
-        "accessfilepath", "nid", "person_nid", "person_file", "n_records", "n_nids"
-    )
+    linked = linked_records(Snapshot(spark, source).patients)
     return Output(spark, output).write("person_linkage", linked)
 
 
@@ -72,6 +62,21 @@ def silent_transfer_correction(
     )
 
 
+def linked_records(patients: DataFrame) -> DataFrame:
+    """Each patient key with the key of its person's smallest record, and the person's size."""
+    records = with_person(patients)
+    smallest = F.min(F.struct("nid", "accessfilepath"))
+    persons = records.groupBy("person").agg(
+        smallest["nid"].alias("person_nid"),
+        smallest["accessfilepath"].alias("person_file"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("nid").alias("n_nids"),
+    )
+    return lookup(records, persons, ["person"], "inner").select(
+        "accessfilepath", "nid", "person_nid", "person_file", "n_records", "n_nids"
+    )
+
+
 def with_person(patients: DataFrame) -> DataFrame:
     """Each patient key with a value ``person`` that linked records, and only they, share.
 

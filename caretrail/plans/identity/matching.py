@@ -1,8 +1,9 @@
 """Probabilistic matching of records that exact linkage misses.
 
 Candidates come from match keys: combinations of fields so specific that records sharing one are
-almost always one person, each blind to a different kind of error. Within a key, every record is
-paired with the first only. That connects a group of any size with no cap and no square of pairs.
+almost always one person, each blind to a different kind of error. Records that no comparison can
+tell apart are one profile, and all profiles that share a key are compared, with no cap. The pairs
+are condensed in the tasks that score them, and are never shuffled or stored in full.
 
 Pairs are scored after Fellegi and Sunter (1969). Each comparison adds log2(m / u), where m is the
 chance of its result for one person and u for two. For agreement on a value, u is how common that
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from caretrail.functions.columns import all_of, any_of, first_fit, named
 from caretrail.functions.dates import days_between
 from caretrail.operators.components import link_to_smallest
-from caretrail.operators.joins import lookup
+from caretrail.operators.joins import append, lookup
+from caretrail.operators.products import combinations
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
@@ -33,8 +35,9 @@ DUPLICATE_RATE = 0.1
 _BIRTH_REMAINS = ["birth_but_day", "birth_but_month", "birth_but_year", "birth_unordered"]
 
 MATCH_KEYS = [
-    ["nid", "datanasc"],
-    ["nid", "sexo"],
+    *(["nid", remains] for remains in _BIRTH_REMAINS),
+    ["nid", "hdd"],
+    ["nid", "sexo", "provincia"],
     ["nid", "datadiagnostico"],
     ["nid", "datainiciotarv"],
     ["datanasc", "datadiagnostico"],
@@ -60,48 +63,110 @@ def fuzzy_person_matching(
 ) -> DataFrame:
     """Score pairs of records as one person, despite new cards and mistyped birth dates or sex.
 
-    Every candidate pair is stored with the weight of each comparison, so that a clerk can see why.
-    ``probable`` marks those whose ``match_probability`` reaches the threshold.
+    Stored are each record's best pair, and enough further ones to connect all probable matches: a
+    person with n records takes about n pairs, not n². Each comes with the weight of every
+    comparison, so that a clerk can see why. ``probable`` marks those whose ``match_probability``
+    reaches the threshold.
     """
-    records = materialize(_identities(Snapshot(spark, source)))
-    scored = score_pairs(candidate_pairs(records), records)
-    judged = scored.withColumn("probable", F.col("match_probability") >= threshold)
+    records = comparable_records(Snapshot(spark, source))
+    probable = F.col("match_probability") >= threshold
+    copies = link_to_smallest(records, "id", ["profile"])
+    blocks = _blocks(records.join(copies, F.col("id") == F.col("node"), "left_anti"))
+    partners = materialize(_partners(blocks, probable))
+    best = partners.select(F.col("id").alias("parent"), "best")
+    links = [
+        partners.select("id", "anchor"),
+        _bridges(lookup(blocks, partners.select("id", "anchor"), ["id"]), probable),
+        best,
+        copies,
+        lookup(copies, best, ["parent"], "inner").select("node", "best"),
+    ]
+    keys = {f"{name}_{side}": f"{side}.{name}" for side in "ab" for name in reversed(PATIENT_KEY)}
+    scored = score_pairs(_with_records(links, records))
+    judged = scored.select(*named(**keys), "*", probable.alias("probable")).drop("a", "b")
     return Output(spark, output).write("fuzzy_person_matches", judged)
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Distinct pairs of records ``a`` and ``b`` that share a match key, the smaller first."""
+def comparable_records(snapshot: Snapshot) -> DataFrame:
+    """Each record with what a pair is scored on, and a ``profile`` of what can change a score."""
+    identities = records = materialize(_identities(snapshot))
+    n_others = max(identities.count() - 1, 1)
+    for field in _COUNTED_FIELDS:
+        shared_values = identities.groupBy(field).count().where(F.col("count") > 1)
+        share = ((F.col("count") - 1) / n_others).alias(f"{field}_share")
+        records = lookup(records, shared_values.select(field, share), [field])
+    # Except for a birth date, a value that only one record has disagrees with all others alike.
+    shared = (F.when(F.isnotnull(f"{field}_share"), F.col(field)) for field in _COUNTED_FIELDS)
+    as_given = ["datanasc", "sexo", "provincia", "first_pickup", "last_pickup"]
+    profile = F.struct(*shared, *map(F.isnotnull, _COUNTED_FIELDS), *as_given)
+    prior = F.lit(log2(DUPLICATE_RATE / n_others))
+    return materialize(records.withColumns({"profile": profile, "prior_weight": prior}))
+
+
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """Give records ``a`` and ``b`` the weight of each comparison, the sum and a probability."""
+    weights = {f"{name}_weight": _weight(results) for name, results in _comparisons().items()}
+    log_odds = F.col("match_weight") + F.col("a.prior_weight")
+    return (
+        pairs.withColumns(weights)
+        .withColumn("match_weight", sum(map(F.col, weights)))
+        .withColumn("match_probability", 1 / (1 + F.pow(2.0, -log_odds)))
+    )
+
+
+def _blocks(records: DataFrame) -> DataFrame:
+    """Each record once for every ``match_key`` that another has too."""
     hashes = (
         F.when(all_of(map(F.isnotnull, fields)), F.xxhash64(F.lit(number), *fields))
         for number, fields in enumerate(MATCH_KEYS)
     )
-    keyed = records.select("id", F.explode(F.array(*hashes)).alias("match_key"))
-    pairs = link_to_smallest(keyed, "id", ["match_key"]).distinct()
-    for side, end in (("a", "parent"), ("b", "node")):
-        details = records.select(F.col("id").alias(end), F.struct("*").alias(side))
-        pairs = lookup(pairs, details, [end], "inner")
-    return pairs.select("a", "b")
+    keyed = records.select("id", F.explode(F.array_compact(F.array(*hashes))).alias("match_key"))
+    shared = keyed.groupBy("match_key").count().where(F.col("count") > 1)
+    members = lookup(keyed, shared, ["match_key"], "left_semi")
+    return materialize(members.join(records.drop("profile"), "id"))
 
 
-def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Give each pair the weights of its comparisons, their sum and the probability of a match."""
-    n_others = max(records.count() - 1, 1)
-    pairs = pairs.withColumns({field: F.col("a")[field] for field in _COUNTED_FIELDS})
-    for field in _COUNTED_FIELDS:
-        shared_values = records.groupBy(field).count().where(F.col("count") > 1)
-        share = ((F.col("count") - 1) / n_others).alias(f"{field}_share")
-        pairs = lookup(pairs, shared_values.select(field, share), [field])
+def _candidates(blocks: DataFrame) -> DataFrame:
+    """All scored pairs within the blocks, in both directions."""
+    pairs = combinations({"a": blocks, "b": blocks}, ["match_key"])
+    return score_pairs(pairs.where(F.col("a.id") != F.col("b.id")))
 
-    weights = {f"{name}_weight": _weight(results) for name, results in _comparisons().items()}
-    keys = {f"{name}_{side}": f"{side}.{name}" for side in "ab" for name in reversed(PATIENT_KEY)}
-    log_odds = F.col("match_weight") + log2(DUPLICATE_RATE / n_others)
+
+def _partners(blocks: DataFrame, probable: Column) -> DataFrame:
+    """Each record's ``best`` candidate, and its ``anchor``: the least of it and its matches."""
+    other = F.col("b.id")
     return (
-        pairs.select(*named(**keys, **weights))
-        .withColumn("match_weight", sum(map(F.col, weights)))
-        .withColumn("match_probability", 1 / (1 + F.pow(2.0, -log_odds)))
+        _candidates(blocks)
+        .groupBy("a.id")
+        .agg(
+            F.min(F.least("a.id", F.when(probable, other))).alias("anchor"),
+            F.min_by(other, F.struct(-F.col("match_weight"), other)).alias("best"),
+        )
     )
 
 
+def _bridges(anchored_blocks: DataFrame, probable: Column) -> DataFrame:
+    """The best probable pair between every two anchors. With it, no other is needed to connect."""
+    return (
+        _candidates(anchored_blocks)
+        .where(probable & (F.col("a.anchor") < F.col("b.anchor")))
+        .groupBy("a.anchor", "b.anchor")
+        .agg(F.max(F.struct("match_weight", *named(one="a.id", other="b.id"))).alias("bridge"))
+        .select("bridge.one", "bridge.other")
+    )
+
+
+def _with_records(links: list[DataFrame], records: DataFrame) -> DataFrame:
+    """The distinct rows of some tables of two ids, as records, the smaller as ``a``."""
+    ends = named(a_id=F.least("one", "other"), b_id=F.greatest("one", "other"))
+    pairs = append(ids.toDF("one", "other") for ids in links)
+    pairs = pairs.where(F.col("one") != F.col("other")).select(*ends).distinct()
+    for side in "ab":
+        details = records.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = lookup(pairs, details, [f"{side}_id"], "inner")
+    return pairs.select("a", "b")
+
+
 def _comparisons() -> dict[str, list[_Result]]:
     """Each comparison's results in order of precedence. A missing value meets none of them."""
     treated_at_diagnosis = all_of(
@@ -144,7 +209,7 @@ def _same(field: str) -> Column:
 
 
 def _agreement(field: str, m: float) -> _Result:
-    return _Result(_same(field), m, u=F.col(f"{field}_share"))
+    return _Result(_same(field), m, u=F.col(f"a.{field}_share"))
 
 
 def _disagreement(field: str, m: float) -> _Result:

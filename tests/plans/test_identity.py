@@ -1,11 +1,23 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
-
-from caretrail.plans.identity.linkage import person_linkage
-from caretrail.plans.identity.matching import MATCH_KEYS, fuzzy_person_matching
+from itertools import combinations
+
+from pyspark.sql import functions as F
+
+from caretrail.plans.identity.linkage import person_linkage, silent_transfer_correction
+from caretrail.plans.identity.matching import (
+    MATCH_KEYS,
+    comparable_records,
+    fuzzy_person_matching,
+    score_pairs,
+)
+from caretrail.plans.identity.merge import person_records_merge
 from caretrail.sources.snapshot import Snapshot
 from tests.support.compare import rows_of
+from tests.support.warehouse import OTHER_SITE, SITE
+
+PAIR = ["nid_a", "accessfilepath_a", "nid_b", "accessfilepath_b"]
 
 
 def test_a_chain_of_moves_and_new_cards_is_one_person(spark, warehouse):
@@ -66,7 +78,7 @@ def plant_second_records(warehouse, people):
 def test_planted_second_records_are_found_and_strangers_are_not(spark, warehouse):
     planted = plant_second_records(warehouse, people=5000)
     probable = fuzzy_person_matching(spark, warehouse.save()).where("probable")
-    pairs = rows_of(probable, "nid_a", "accessfilepath_a", "nid_b", "accessfilepath_b")
+    pairs = rows_of(probable, *PAIR)
     found = {frozenset([pair[:2], pair[2:]]) for pair in pairs}
     assert len(found & planted) / len(found) > 0.97
     assert len(found & planted) / len(planted) > 0.85
@@ -94,16 +106,96 @@ def candidates_by_brute_force(patients):
             values = tuple(map(patient.get, fields))
             if None not in values:
                 blocks[number, values].append((patient["nid"], patient["accessfilepath"]))
-    return {(*min(block), *other) for block in blocks.values() for other in sorted(block)[1:]}
+    return {(*a, *b) for block in blocks.values() for a, b in combinations(sorted(block), 2)}
+
+
+def groups_of(pairs):
+    groups = {}
+    for pair in pairs:
+        joined = groups.get(pair[:2], {pair[:2]}) | groups.get(pair[2:], {pair[2:]})
+        groups.update(dict.fromkeys(joined, frozenset(joined)))
+    return set(groups.values())
 
 
-def test_awkward_records_get_each_candidate_once_and_a_probability(spark, awkward):
+def test_the_stored_links_connect_all_probable_pairs_of_a_block(spark, awkward):
+    snapshot = Snapshot(spark, awkward)
+    candidates = candidates_by_brute_force(snapshot.patients.toArrow().to_pylist())
+    records = comparable_records(snapshot)
+    a, b = (records.select(F.struct("*").alias(side)) for side in "ab")
+    likely = score_pairs(a.join(b, F.col("a.id") < F.col("b.id"))).where("match_probability >= 0.5")
+    expected = candidates.intersection(rows_of(likely, "a.id.*", "b.id.*"))
+
     matches = fuzzy_person_matching(spark, awkward)
-    expected = candidates_by_brute_force(Snapshot(spark, awkward).patients.toArrow().to_pylist())
-    pairs = rows_of(matches, "nid_a", "accessfilepath_a", "nid_b", "accessfilepath_b")
-    assert pairs == sorted(expected) != []
+    links = rows_of(matches.where("probable"), *PAIR)
+    assert len(set(links)) == len(links) > 0
+    assert set(links) <= expected
+    assert groups_of(links) == groups_of(expected)
     assert all(0 <= chance <= 1 for (chance,) in rows_of(matches, "match_probability"))
 
 
+def test_a_pair_is_found_behind_a_stranger_with_the_smallest_id(spark, warehouse):
+    plant_second_records(warehouse, people=300)
+    shared = {"datanasc": None, "datadiagnostico": "2011-03-03", "hdd": None}
+    warehouse.patient("card", "2011-09-09", sexo="M", accessfilepath="a", **shared)
+    warehouse.patient("card", None, accessfilepath="b", **shared)
+    warehouse.patient("card", None, accessfilepath="c", **shared)
+    probable = fuzzy_person_matching(spark, warehouse.save()).where("probable AND nid_a = 'card'")
+    assert rows_of(probable, *PAIR) == [("card", "b", "card", "c")]
+
+
+def test_many_records_of_one_person_take_few_links(spark, warehouse):
+    plant_second_records(warehouse, people=3000)
+    for number in range(60):
+        warehouse.patient(f"x{number}", datadiagnostico="2016-12-01")
+        warehouse.pickup(f"x{number}", date(2017, 1, 10) + timedelta(number % 40))
+    probable = fuzzy_person_matching(spark, warehouse.save()).where("probable AND nid_a LIKE 'x%'")
+    links = rows_of(probable, *PAIR)
+    assert [len(group) for group in groups_of(links)] == [60]
+    assert len(links) < 120
+
+
 def test_no_records_give_no_matches(spark, empty):
     assert fuzzy_person_matching(spark, empty).isEmpty()
+
+
+def test_a_persons_records_merge_into_one_history(spark, warehouse, output):
+    there = {"accessfilepath": OTHER_SITE}
+    warehouse.patient("1", "2017-02-01", datasaidatarv="2017-03-01", codestado="Transferido para")
+    death = {"datasaidatarv": "2017-04-01", "codestado": "Obitou"}
+    warehouse.patient("1", None, hdd="BBB002", **death, **there)
+    warehouse.pickup("1", "2017-01-10", copies=2)
+    warehouse.pickup("1", "2017-03-01", "2017-04-01")
+    for day in ("2017-03-01", "2017-04-01", "2019-12-22"):
+        warehouse.pickup("1", day, **there)
+    warehouse.consult("1", "2017-03-01")
+    warehouse.consult("1", "2017-03-01", "2017-06-01", **there)
+    warehouse.patient("2", None, datasaidatarv="2018-01-01", codestado="Obitou")
+    warehouse.consult("2", "2018-01-02")
+    april = date(2017, 4, 1)
+    assert rows_of(person_records_merge(spark, warehouse.save(), output)) == [
+        ("1", SITE, 2, "BBB002", date(2017, 1, 10), april, april, "OBITOU", 3, 1, 1),
+        ("2", SITE, 1, "AAA001", None, date(2018, 1, 2), None, None, 0, 1, 0),
+    ]
+    kept = spark.read.parquet(f"{output}/person_pickups")
+    assert rows_of(kept, "datatarv", "accessfilepath", "n_dropped") == [
+        (date(2017, 1, 10), SITE, 0),
+        (date(2017, 3, 1), SITE, 1),
+        (april, OTHER_SITE, 0),
+    ]
+
+
+def test_lost_patients_who_are_active_or_dead_under_another_record(spark, warehouse):
+    there = {"accessfilepath": OTHER_SITE}
+    fates = {
+        "2019-11-23": {},
+        "2019-11-22": {},
+        "2019-06-01": {"datasaidatarv": "2019-07-01", "codestado": "OBITOU"},
+    }
+    for year, (due, fate) in enumerate(fates.items(), start=1980):
+        warehouse.patient(due, datanasc=f"{year}-01-01")
+        warehouse.patient(due, datanasc=f"{year}-01-01", **there, **fate)
+        warehouse.pickup(due, "2019-05-01", due, **there)
+    assert rows_of(silent_transfer_correction(spark, warehouse.save())) == [
+        (None, 1, 0, 0, 1, 1),
+        ("Norte", 3, 1, 1, 1, 1),
+    ]
