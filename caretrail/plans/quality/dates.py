@@ -14,7 +14,7 @@ from caretrail.periods import SUMMARY_CUTOFF
 from caretrail.plans.retention.full_history import LATEST_DATES, latest_dates
 from caretrail.scratch import materialize
 from caretrail.sources import tables
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import PATIENT_KEY, Table
 
 AUDITED_TABLES = (tables.PATIENTS, tables.PICKUPS, tables.CONSULTS, tables.LAB_RESULTS)
@@ -29,7 +29,7 @@ def qc_next_before_visit(spark: SparkSession, source: str) -> DataFrame:
     An appointment was then mistyped or left out, and the patient may be reported as lost while in
     care.
     """
-    snapshot = Snapshot(spark, source)
+    snapshot = RawSnapshot(spark, source)
     flaws = {
         "pickup_flaw": is_true(F.col("max_next_pickup") < F.col("max_pickup")),
         "consult_flaw": is_true(F.col("max_next_consult") < F.col("max_consult")),
@@ -51,7 +51,7 @@ def last_day_pickups(
     Other jobs pick one of these by the tie order. ``ambiguous`` shows where that choice decides the
     next appointment or the regimen.
     """
-    pickups = Snapshot(spark, source).pickups.where(F.col("datatarv") < as_of)
+    pickups = RawSnapshot(spark, source).pickups.where(F.col("datatarv") < as_of)
     last_days = pickups.groupBy(*PATIENT_KEY).agg(F.max("datatarv").alias("datatarv"))
     # A join, unlike a window, can split a key whose last day holds very many rows.
     tied = materialize(

@@ -11,7 +11,7 @@ from caretrail.operators.joins import lookup
 from caretrail.plans.retention.full_history import full_history_cohort
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PATIENTS
 
 _TRAITS = ["datanasc", "sexo"]
@@ -26,7 +26,7 @@ def qc_duplicate_nids(spark: SparkSession, source: str, output: str | None = Non
     True duplicates differ in nothing but the site file. The retention table is stored without
     them, keeping the copy in the first file.
     """
-    table = materialize(full_history_cohort(Snapshot(spark, source)))
+    table = materialize(full_history_cohort(RawSnapshot(spark, source)))
     content = [name for name in table.columns if name != "accessfilepath"]
     versions = table.groupBy(*content).agg(F.min("accessfilepath").alias("accessfilepath"))
     kept = Output(spark, output).write("retention_deduplicated", versions.select(*table.columns))

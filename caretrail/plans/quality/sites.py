@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.columns import is_true
@@ -12,13 +12,13 @@ from caretrail.functions.dates import month_starts
 from caretrail.periods import EVALUATION_START, REPORT_DATE
 from caretrail.plans.retention.full_history import full_history_cohort
 from caretrail.sinks.output import EXTRACT_FOLDER, Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import FACILITY, FACILITY_KEY, PICKUPS, PLACE_NAMES
 
 # A facility id begins with this many letters that name its supporting organisation.
 PARTNER_LETTERS = 3
 
-# A site's usual number of pickups is the mean of this many months.
+# A site's usual number of pickups is the mean of this many of its last complete months.
 BASELINE_MONTHS = 6
 
 _PARTNER_EXTRACTS = "retention_by_partner"
@@ -30,7 +30,7 @@ def qc_partner_extracts(spark: SparkSession, source: str, output: str | None = N
     Each organisation checks its own sites' rows. :func:`fetch_partner_rows` reads them back.
     """
     partner = F.upper(F.substring("hdd", 1, PARTNER_LETTERS))
-    rows = full_history_cohort(Snapshot(spark, source)).withColumn("partner", partner)
+    rows = full_history_cohort(RawSnapshot(spark, source)).withColumn("partner", partner)
     stored = Output(spark, output).write_extracts(_PARTNER_EXTRACTS, rows, "partner")
     return stored.groupBy("partner", "outcome").agg(F.count("*").alias("n_patients"))
 
@@ -97,24 +97,41 @@ def site_reporting_gaps(
     """Count each site file's pickup rows per calendar month, and mark months that look unentered.
 
     A site that stops keying in makes all its patients look lost. A month is a gap if it has under
-    half the usual rows, and is three standard deviations short, so that small sites may vary.
+    half the usual rows, and is three standard deviations short, so that small sites may vary. The
+    usual rows come from the site's whole history, without gaps and empty months. So an outage stays
+    marked for as long as it lasts, also if it began before ``first_date``.
     """
-    month, n_rows, usual = map(F.col, ["month_start", "n_rows", "usual_rows"])
-    by_month = Window.partitionBy("accessfilepath").orderBy(month)
+
+    def unless_gap(complete: Column, month: Column) -> Column:
+        is_gap = _is_gap(month["count"], _usual_rows(complete))
+        return F.when(is_gap, complete).otherwise(F.array_prepend(complete, month))
+
+    no_months = F.array().cast("array<struct<month_start: date, count: long>>")
     sites = (
-        Snapshot(spark, source)
+        RawSnapshot(spark, source)
         .dated(PICKUPS)
-        .withColumn("month_start", F.trunc("datatarv", "month"))
-        .where(month.between(first_date.replace(day=1), last_date))
-        .groupBy("accessfilepath", month)
+        .groupBy("accessfilepath", F.trunc("datatarv", "month").alias("month_start"))
         .count()
         .groupBy("accessfilepath")
-        .agg(F.map_from_entries(F.collect_list(F.struct(month, "count"))).alias("counts"))
+        .agg(F.sort_array(F.collect_list(F.struct("month_start", "count"))).alias("months"))
+        .withColumn("complete", F.aggregate("months", no_months, unless_gap))
+        .withColumn("counts", F.map_from_entries("months"))
     )
+    this_month = F.col("month_start")
+    earlier = F.filter("complete", lambda month: month["month_start"] < this_month)
     return (
         sites.withColumn("month_start", F.explode(month_starts(first_date, last_date)))
-        .withColumn("n_rows", F.coalesce(F.try_element_at("counts", month), F.lit(0)))
-        .withColumn("usual_rows", F.avg(n_rows).over(by_month.rowsBetween(-BASELINE_MONTHS, -1)))
-        .withColumn("is_gap", is_true(n_rows < F.least(usual / 2, usual - 3 * F.sqrt(usual))))
-        .drop("counts")
+        .withColumn("n_rows", F.coalesce(F.try_element_at("counts", this_month), F.lit(0)))
+        .withColumn("usual_rows", _usual_rows(earlier))
+        .withColumn("is_gap", _is_gap(F.col("n_rows"), F.col("usual_rows")))
+        .drop("months", "complete", "counts")
     )
+
+
+def _usual_rows(newest_first: Column) -> Column:
+    counts = F.slice(newest_first, 1, BASELINE_MONTHS)["count"]
+    return F.try_divide(F.aggregate(counts, F.lit(0.0), lambda a, b: a + b), F.size(counts))
+
+
+def _is_gap(n_rows: Column, usual: Column) -> Column:
+    return is_true(n_rows < F.least(usual / 2, usual - 3 * F.sqrt(usual)))

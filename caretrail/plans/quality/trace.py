@@ -12,7 +12,7 @@ from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import number_by_day
 from caretrail.plans.retention.full_history import full_history_outcomes
 from caretrail.scratch import materialize
-from caretrail.sources.snapshot import RowFilter, Snapshot
+from caretrail.sources.snapshot import RawSnapshot, RowFilter, Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENT_KEY, PATIENTS, PICKUPS
 
 
@@ -22,7 +22,7 @@ def qc_patient_trace(spark: SparkSession, source: str, *, nids: Sequence[str] =
     A history holds the card's records, pickups, consultations and retention outcomes from all site
     files, numbered in order of date. Undated entries come first.
     """
-    snapshot = Snapshot(spark, source)
+    snapshot = RawSnapshot(spark, source)
     keep = _given_cards(nids) if nids else _cards_in_several_files(snapshot)
     steps = materialize(_steps(snapshot.narrowed("nid", keep)))
     within_day = ["accessfilepath", "origin", "next_date"]

@@ -1,13 +1,23 @@
 from datetime import date
+from pathlib import Path
 
-from caretrail.plans.quality.duplicates import qc_duplicate_nids
+from caretrail.periods import monthly_dates
+from caretrail.plans.quality.dates import last_day_pickups, qc_next_before_visit
+from caretrail.plans.quality.duplicates import (
+    qc_duplicate_nids,
+    qc_identity_conflicts,
+    qc_same_person_many_nids,
+    qc_transfers,
+)
 from caretrail.plans.quality.sites import (
     fetch_partner_rows,
+    qc_facility_keys,
     qc_partner_extracts,
+    qc_unlisted_facilities,
     site_reporting_gaps,
 )
 from caretrail.plans.quality.trace import qc_patient_trace
-from tests.support.compare import rows_of
+from tests.support.compare import by_nid, rows_of
 from tests.support.warehouse import OTHER_SITE, SITE
 
 
@@ -63,3 +73,112 @@ def test_a_silent_month_is_a_gap_only_at_a_busy_site(spark, warehouse):
     months = site_reporting_gaps(spark, warehouse.save(), **period)
     assert months.count() == 8
     assert rows_of(months.where("is_gap")) == [(SITE, date(2019, 3, 1), 0, 40.0, True)]
+
+
+def test_an_outage_stays_a_gap_however_long_and_whenever_it_began(spark, warehouse):
+    for number, day in enumerate(monthly_dates(date(2018, 1, 5), 24)):
+        if number < 12:
+            warehouse.pickup("1", day, copies=100)
+        elif number % 2:
+            warehouse.pickup("1", day)
+        if number < 3:
+            warehouse.pickup("1", day, copies=50, accessfilepath=OTHER_SITE)
+    warehouse.pickup("1", None, accessfilepath="never dated")
+    months = site_reporting_gaps(spark, warehouse.save(), first_date=date(2019, 1, 1))
+    assert rows_of(months, "accessfilepath", "usual_rows", "is_gap") == [
+        *[(SITE, 100.0, True)] * 12,
+        *[(OTHER_SITE, 50.0, True)] * 12,
+    ]
+
+
+def test_an_empty_and_a_missing_partner_get_a_folder_each(spark, warehouse, output):
+    warehouse.patient("empty", hdd="")
+    warehouse.patient("missing", hdd=None)
+    qc_partner_extracts(spark, warehouse.save(), output)
+    folders = Path(output, "retention_by_partner").glob("extract=*")
+    held = [rows_of(spark.read.parquet(str(folder)), "nid") for folder in folders]
+    assert sorted(held) == [[("empty",)], [("missing",)]]
+
+
+def test_ties_on_the_last_day_are_ambiguous_only_if_they_differ(spark, warehouse):
+    warehouse.pickup("agree", "2019-12-31", codregime="tld", copies=2)
+    warehouse.pickup("agree", "12/31/2019", codregime="TLD ")
+    warehouse.pickup("agree", "2020-01-01")
+    warehouse.pickup("differ", "2019-05-01", "2019-06-01")
+    warehouse.pickup("differ", "2019-05-01", None)
+    warehouse.pickup("differ", None)
+    assert rows_of(last_day_pickups(spark, warehouse.save()), "idtarv", "n_tied", "ambiguous") == [
+        *[(1, 2, False), (2, 2, False), (4, 2, True), (5, 2, True)]
+    ]
+
+
+def test_a_transfer_needs_two_named_facilities(spark, warehouse):
+    warehouse.facility(accessfilepath=OTHER_SITE, designacao="CS Dois")
+    warehouse.patient("moved", datanasc=None, codestado=" transferido para", copies=2)
+    warehouse.patient("moved", datanasc="N/A", accessfilepath=OTHER_SITE)
+    warehouse.patient("unlisted", datanasc=None)
+    for nid in ("moved", "unlisted"):
+        warehouse.patient(nid, datanasc=None, accessfilepath="no facilities")
+    assert rows_of(qc_transfers(spark, warehouse.save())) == [("moved", None, "F", 2, 3, 1)]
+
+
+def test_an_appointment_on_the_visit_day_or_none_at_all_is_no_flaw(spark, warehouse):
+    for nid, due in {"before": "2019-04-30", "same day": "2019-05-01", "none": None}.items():
+        warehouse.patient(nid)
+        warehouse.pickup(nid, "2019-05-01", due)
+    warehouse.patient("undated row")
+    warehouse.consult("undated row", "2019-05-01")
+    warehouse.consult("undated row", None, "2019-01-01")
+    assert by_nid(qc_next_before_visit(spark, warehouse.save()), "pickup_flaw", "consult_flaw") == {
+        "before": (True, False),
+        "undated row": (False, True),
+    }
+
+
+def test_only_two_known_values_conflict(spark, warehouse):
+    elsewhere = {
+        "birth": {"datanasc": "1990-05-06"},
+        "sex": {"sexo": "M"},
+        "age": {"idade": 27},
+        "spelling": {"datanasc": "05/05/1990", "sexo": "f ", "idade": 26},
+        "unknown": {"datanasc": None},
+    }
+    for nid, values in elsewhere.items():
+        warehouse.patient(nid, idade=26)
+        warehouse.patient(nid, accessfilepath=OTHER_SITE, **values)
+    assert rows_of(qc_identity_conflicts(spark, warehouse.save())) == [
+        ("age", "age", date(1990, 5, 5), "F", 2),
+        ("birth_date", "birth", None, "F", 2),
+        ("sex", "sex", date(1990, 5, 5), None, 2),
+    ]
+
+
+def test_cards_look_alike_if_their_last_pickups_are_equal_or_both_missing(spark, warehouse):
+    last_pickups = {"10": "2019-05-01", "9": "05/01/2019", "8": "2019-05-02", "a": None, "B": "N/A"}
+    for nid, day in last_pickups.items():
+        warehouse.patient(nid)
+        warehouse.pickup(nid, day)
+    groups = qc_same_person_many_nids(spark, warehouse.save())
+    assert rows_of(groups, "max_pickup", "n_nids", "first_nid", "last_nid") == [
+        (None, 2, "B", "a"),
+        (date(2019, 5, 1), 2, "10", "9"),
+    ]
+
+
+def test_facilities_that_only_other_files_list(spark, warehouse):
+    warehouse.facility(accessfilepath="a copy")
+    warehouse.facility(accessfilepath="an old copy", designacao=None)
+    warehouse.patient("listed")
+    warehouse.patient("elsewhere", accessfilepath=OTHER_SITE)
+    warehouse.patient("no id", hdd=None)
+    source = warehouse.save()
+    assert rows_of(qc_unlisted_facilities(spark, source), "nid", "provincia", "designacao") == [
+        ("elsewhere", "Norte", None),
+        ("elsewhere", "Norte", "CS Um"),
+        ("no id", None, None),
+    ]
+    assert rows_of(qc_facility_keys(spark, source)) == [
+        (SITE, None, 1, False, 0, 0, 0),
+        (SITE, "AAA001", 1, True, 3, 2, 1),
+        (OTHER_SITE, "AAA001", 1, False, 3, 2, 1),
+    ]
