@@ -13,8 +13,9 @@ from caretrail.codes import Cd4Unit, LabTest
 from caretrail.functions.dates import calendar_months, days_between
 from caretrail.functions.labels import cd4_severity
 from caretrail.operators.joins import lookup
+from caretrail.operators.products import combinations
 from caretrail.operators.ranking import earliest_ties, latest_ties
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 from caretrail.sources.tables import FACILITY, LAB_RESULTS, PATIENT_KEY, RESULT_ORDER
 
 _SERIES = ["nid", "codparametro"]
@@ -25,11 +26,12 @@ def cd4_first_last(spark: SparkSession, source: str) -> DataFrame:
 
     It shows how far the immune system has recovered over the whole time in care.
     """
-    rows = Snapshot(spark, source).rows(LAB_RESULTS)
+    rows = RawSnapshot(spark, source).rows(LAB_RESULTS)
     values = rows.where(F.isnotnull("nid") & _is_cd4()).select(*_SERIES, *RESULT_ORDER).distinct()
     first = earliest_ties(values, _SERIES, "dataresultado").select(*_SERIES, *_shown_as("first"))
     last = latest_ties(values, _SERIES, "dataresultado").select(*_SERIES, *_shown_as("last"))
-    return first.join(last, _SERIES).withColumns(
+    pairs = combinations({"first": first, "last": last}, _SERIES)
+    return pairs.select(*_SERIES, "first.*", "last.*").withColumns(
         {
             "month_diff": calendar_months("first_date", "last_date"),
             "day_diff": days_between("first_date", "last_date"),
@@ -43,16 +45,17 @@ def cd4_first_next(spark: SparkSession, source: str) -> DataFrame:
     It shows the early response to treatment. The start and the facility are those of the record in
     the site file that holds the first result.
     """
-    snapshot = Snapshot(spark, source)
-    # With the null test spelt out, both sides of the join below share one scan and one shuffle.
+    snapshot = RawSnapshot(spark, source)
+    # With the null test spelt out, both sides of the pairs below share one scan and one shuffle.
     results = snapshot.events(LAB_RESULTS).where(_is_cd4() & F.isnotnull("codparametro"))
     values = results.select(*_SERIES, "accessfilepath", *RESULT_ORDER).distinct()
     earliest, place = earliest_ties(values, _SERIES, "dataresultado", places=2), F.col("place")
     first = earliest.where(place == 1).select(*_SERIES, "accessfilepath", *_shown_as("first"))
     second = earliest.where(place == 2).select(*_SERIES, *_shown_as("next")).distinct()
     patients = snapshot.patients.select(*PATIENT_KEY, "hdd", "datainiciotarv")
-    pairs = lookup(first.join(second, _SERIES, "left"), patients, PATIENT_KEY)
-    return snapshot.with_facility(pairs).select(
+    placed = snapshot.with_facility(lookup(first, patients, PATIENT_KEY))
+    pairs = combinations({"first": placed, "second": second}, _SERIES)
+    return pairs.select(*_SERIES, "first.*", "second.*").select(
         *_SERIES, "accessfilepath", *FACILITY, "datainiciotarv",
         "first_date", "first_result", "first_severity", "next_date", "next_result", "next_severity",
         days_between("first_date", "next_date").alias("days_first_next"),

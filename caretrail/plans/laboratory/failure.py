@@ -11,7 +11,7 @@ from caretrail.operators.joins import append, lookup
 from caretrail.operators.ranking import earliest_ties
 from caretrail.plans.laboratory.viral_load import measured_viral_loads
 from caretrail.scratch import materialize
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 from caretrail.sources.tables import PATIENT_KEY
 
 MONTHS_TO_CONFIRM = 3
@@ -24,7 +24,7 @@ def virological_failure(spark: SparkSession, source: str) -> DataFrame:
     That is two consecutive viral loads above 1000 within three months, the first of them at least
     six months into an unbroken run of one regimen.
     """
-    snapshot = Snapshot(spark, source)
+    snapshot = RawSnapshot(spark, source)
     # Few patients have such a pair. Once stored, their true size lets Spark drop the pickups of
     # all others before any shuffle.
     pairs = materialize(confirmed_high_loads(measured_viral_loads(snapshot)))

@@ -12,7 +12,7 @@ from caretrail.functions.labels import cd4_severity
 from caretrail.operators.reshape import collect_days, longest_history, spread_history
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 
 _TEST = ["nid", "dataresultado"]
 
@@ -25,7 +25,7 @@ def viral_load_visit_matrices(
     Each has one row per card and one column per test date, for reading a history at a glance. Of
     several results on a day, the greatest is shown.
     """
-    loads = Snapshot(spark, source).viral_loads
+    loads = RawSnapshot(spark, source).viral_loads
     tests = loads.groupBy(*_TEST).agg(F.max("resultado").alias("resultado"))
     tables = {"viral_load_dates": "dataresultado", "viral_load_values": "resultado"}
     return _store_matrices(tests, tables, Output(spark, output))
@@ -36,7 +36,7 @@ def cd4_visit_matrices(spark: SparkSession, source: str, output: str | None = No
 
     Of several results on a day, the greatest count and the alphabetically last label are shown.
     """
-    results = Snapshot(spark, source).results(LabTest.CD4)
+    results = RawSnapshot(spark, source).results(LabTest.CD4)
     counts = results.where(F.col("codparametro") == Cd4Unit.COUNT)
     tests = counts.groupBy(*_TEST).agg(
         F.max("resultado").alias("resultado"), F.max(cd4_severity("resultado")).alias("severity")

@@ -145,8 +145,9 @@ def suppressed_test_cells(snapshot: Snapshot) -> DataFrame:
 
 
 def measured_viral_loads(snapshot: Snapshot) -> DataFrame:
-    """Viral loads with a readable value. Negative ones stand for "below the limit"."""
-    return snapshot.viral_loads.where(F.isnotnull("resultado"))
+    """All cards' viral loads with a readable value. Negative ones stand for "below the limit"."""
+    is_load = F.col("codexame") == LabTest.VIRAL_LOAD
+    return snapshot.card_results().where(is_load & F.isnotnull("resultado"))
 
 
 def _vl_status() -> Column:

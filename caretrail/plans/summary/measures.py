@@ -5,8 +5,7 @@ These keep every stored row, so that analysts also see repeats and undated or or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 from caretrail.codes import FIRST_PICKUP_TYPE, Cd4Unit, LabTest
 from caretrail.functions.columns import first_fit, named
 from caretrail.operators.joins import append, lookup
+from caretrail.operators.products import combinations
 from caretrail.operators.reshape import repeat_rows
 from caretrail.sinks.output import publish_view
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import CONSULTS, LAB_RESULTS, PATIENT_KEY, VITAL_SIGNS
 
 # The codes under which sites record haemoglobin and each vital sign.
@@ -29,6 +29,7 @@ VITAL_SIGN_CODES = {
 }
 
 _VISIT = [*PATIENT_KEY, "visit_date"]
+_MEASURES = ("alt", "bmi", "cd4")
 
 
 def lab_measure_views(spark: SparkSession, source: str) -> DataFrame:
@@ -37,9 +38,7 @@ def lab_measure_views(spark: SparkSession, source: str) -> DataFrame:
     The views are ``viral_load``, ``cd4_count``, ``cd4_percent``, ``haemoglobin``, ``alt`` and
     ``pcr``. They spare analysts the codes under which sites file each test.
     """
-    snapshot = Snapshot(spark, source)
-    columns = ["codparametro", "dataresultado", "datapedido", "resultado"]
-    return _publish_views(snapshot.rows(LAB_RESULTS), lab_views(), columns, snapshot)
+    return _publish_views(lab_measures(RawSnapshot(spark, source)), lab_views())
 
 
 def vital_sign_views(spark: SparkSession, source: str) -> DataFrame:
@@ -48,9 +47,7 @@ def vital_sign_views(spark: SparkSession, source: str) -> DataFrame:
     The views are ``weight``, ``height`` and ``bmi``. Each gathers the several names that sites use
     for the sign.
     """
-    snapshot = Snapshot(spark, source)
-    columns = ["dataobservacao", "valor"]
-    return _publish_views(snapshot.rows(VITAL_SIGNS), sign_views(), columns, snapshot)
+    return _publish_views(vital_signs(RawSnapshot(spark, source)), sign_views())
 
 
 def clinical_stage_view(spark: SparkSession, source: str) -> DataFrame:
@@ -58,9 +55,7 @@ def clinical_stage_view(spark: SparkSession, source: str) -> DataFrame:
 
     The view is ``clinical_stage``. It has one row per stored consultation, with or without a stage.
     """
-    snapshot = Snapshot(spark, source)
-    stages = snapshot.rows(CONSULTS).select("accessfilepath", "nid", "dataseguimento", "estadiooms")
-    return publish_view("clinical_stage", with_background(stages, snapshot))
+    return publish_view("clinical_stage", clinical_stages(RawSnapshot(spark, source)))
 
 
 def visit_measures(spark: SparkSession, source: str) -> DataFrame:
@@ -69,20 +64,56 @@ def visit_measures(spark: SparkSession, source: str) -> DataFrame:
     A day with several readings gives every combination of them. A reading without a card number or
     a date stands alone.
     """
-    snapshot, tests = Snapshot(spark, source), lab_views()
+    return publish_view("visit_measures", measures_by_visit(RawSnapshot(spark, source)))
+
+
+def lab_measures(snapshot: RawSnapshot) -> DataFrame:
+    """The rows of all laboratory views, each with its ``view_name``."""
+    columns = ["codparametro", "dataresultado", "datapedido", "resultado"]
+    return _view_rows(snapshot.rows(LAB_RESULTS), lab_views(), columns, snapshot)
+
+
+def vital_signs(snapshot: RawSnapshot) -> DataFrame:
+    """The rows of all views of vital signs, each with its ``view_name``."""
+    columns = ["dataobservacao", "valor"]
+    return _view_rows(snapshot.rows(VITAL_SIGNS), sign_views(), columns, snapshot)
+
+
+def clinical_stages(snapshot: RawSnapshot) -> DataFrame:
+    """One row per stored consultation."""
+    stages = snapshot.rows(CONSULTS).select("accessfilepath", "nid", "dataseguimento", "estadiooms")
+    return with_background(stages, snapshot)
+
+
+def measures_by_visit(snapshot: RawSnapshot) -> DataFrame:
+    """Every combination of a visit's readings. Equal ones are combined once, then multiplied."""
+    tests = lab_views()
     results = snapshot.rows(LAB_RESULTS).withColumnRenamed("dataresultado", "visit_date")
     signs = snapshot.rows(VITAL_SIGNS).withColumnRenamed("dataobservacao", "visit_date")
-    readings = [
-        results.where(tests["alt"]).select(*_VISIT, *named(alt="resultado")),
-        signs.where(sign_views()["bmi"]).select(*_VISIT, *named(bmi="valor")),
-        results.where(tests["cd4_count"]).select(*_VISIT, *named(cd4="resultado")),
-    ]
-    placed = F.isnotnull("nid") & F.isnotnull("visit_date")
-    lined_up = _line_up([rows.where(placed) for rows in readings])
-    view = append([lined_up, *(rows.where(~placed) for rows in readings)])
-    return publish_view(
-        "visit_measures", view.select("accessfilepath", "nid", "visit_date", "alt", "bmi", "cd4")
+    test = F.when(tests["alt"], "alt").when(tests["cd4_count"], "cd4")
+    sign = F.when(sign_views()["bmi"], "bmi")
+    readings = append(
+        [
+            results.select(*_VISIT, *named(measure=test, value="resultado")),
+            signs.select(*_VISIT, *named(measure=sign, value="valor")),
+        ]
+    )
+    unplaced = F.isnull("nid") | F.isnull("visit_date")
+    counted = (
+        readings.where(F.isnotnull("measure"))
+        .groupBy(*readings.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("alone_as", F.when(unplaced, F.col("measure")))
     )
+    sides = {name: counted.where(F.col("measure") == name).drop("measure") for name in _MEASURES}
+    lined_up = combinations(sides, [*_VISIT, "alone_as"]).select(
+        "accessfilepath",
+        "nid",
+        "visit_date",
+        *(F.col(f"{name}.value").alias(name) for name in sides),
+        prod(F.coalesce(f"{name}.copies", F.lit(1)) for name in sides).alias("copies"),
+    )
+    return repeat_rows(lined_up, "copies")
 
 
 def lab_views() -> dict[str, Column]:
@@ -115,7 +146,7 @@ def with_background(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     return lookup(rows, background, PATIENT_KEY)
 
 
-def _publish_views(
+def _view_rows(
     rows: DataFrame, views: Mapping[str, Column], columns: list[str], snapshot: Snapshot
 ) -> DataFrame:
     assigned = rows.select(
@@ -124,18 +155,10 @@ def _publish_views(
         "nid",
         *columns,
     )
-    shown = with_background(assigned.where(F.isnotnull("view_name")), snapshot)
-    for name in views:
-        publish_view(name, shown.where(F.col("view_name") == name).drop("view_name"))
-    return shown
+    return with_background(assigned.where(F.isnotnull("view_name")), snapshot)
 
 
-def _line_up(readings: list[DataFrame]) -> DataFrame:
-    """A full join on the visit. Equal readings are joined as one row and multiplied afterwards."""
-    counted = {
-        f"copies_{number}": rows.groupBy(*rows.columns).agg(F.count("*").alias(f"copies_{number}"))
-        for number, rows in enumerate(readings)
-    }
-    joined = reduce(lambda left, right: left.join(right, _VISIT, "full"), counted.values())
-    copies = prod(F.coalesce(name, F.lit(1)) for name in counted)
-    return repeat_rows(joined.withColumn("copies", copies).drop(*counted), "copies")
+def _publish_views(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    for name in names:
+        publish_view(name, rows.where(F.col("view_name") == name).drop("view_name"))
+    return rows

@@ -28,13 +28,16 @@ def last_regimen_by_year(
 
     It shows how one regimen replaces another. Patients without a pickup form a group with neither.
     """
-    snapshot = Snapshot(spark, source)
-    counts = (
+    return publish_view("last_regimen_by_year", last_regimen_counts(Snapshot(spark, source), as_of))
+
+
+def last_regimen_counts(snapshot: Snapshot, as_of: date) -> DataFrame:
+    """The number of patients per year and regimen of their last pickup before ``as_of``."""
+    return (
         snapshot.patients.join(last_pickups(snapshot.pickups, as_of), PATIENT_KEY, "left")
         .groupBy(F.year("last_pickup").alias("pickup_year"), "last_regimen")
         .agg(F.count("*").alias("n_patients"))
     )
-    return publish_view("last_regimen_by_year", counts)
 
 
 def regimen_counts(

@@ -44,7 +44,11 @@ def regimen_switch(
 
     Members with fewer than two such pickups are left out. An unknown regimen differs from nothing.
     """
-    snapshot = Snapshot(spark, source)
+    return publish_view("regimen_switch", regimen_comparisons(Snapshot(spark, source), quarter_end))
+
+
+def regimen_comparisons(snapshot: Snapshot, quarter_end: date) -> DataFrame:
+    """One row per cohort member with at least two earlier pickups."""
     pickups = _earlier_pickups(snapshot, quarter_end)
     earlier = latest_side_by_side(pickups, PATIENT_KEY, PICKUP_ORDER, ["last", "second", "third"])
     last, second, third = map(F.col, ["last.codregime", "second.codregime", "third.codregime"])
@@ -58,12 +62,11 @@ def regimen_switch(
         regimen_3=third,
         comparison=F.when(changed, "changed_regime").otherwise("same_regime"),
     )
-    members = (
+    return (
         regimen_cohort(snapshot, quarter_end)
         .join(earlier.where(F.isnotnull("second")), PATIENT_KEY)
         .select("accessfilepath", "nid", *FACILITY, "sexo", "last_regimen", *comparison)
     )
-    return publish_view("regimen_switch", members)
 
 
 def regimen_cohort(snapshot: Snapshot, quarter_end: date) -> DataFrame:

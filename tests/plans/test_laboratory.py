@@ -1,10 +1,16 @@
 from datetime import date, timedelta
 
-from caretrail.plans.laboratory.cd4 import cd4_first_last
+from caretrail.plans.laboratory.cd4 import cd4_first_last, cd4_first_next
 from caretrail.plans.laboratory.failure import virological_failure
 from caretrail.plans.laboratory.matrices import cd4_visit_matrices, viral_load_visit_matrices
 from caretrail.plans.laboratory.validation import lab_results_validation
-from caretrail.plans.laboratory.viral_load import viral_load_suppression
+from caretrail.plans.laboratory.viral_load import (
+    suppressed_tests_statistics,
+    viral_load_cascade,
+    viral_load_history,
+    viral_load_suppression,
+    viral_load_year_statuses,
+)
 from tests.support.compare import by_nid, rows_of
 from tests.support.warehouse import OTHER_SITE
 
@@ -80,3 +86,49 @@ def test_doubtful_results_are_quarantined_as_they_were_stored(spark, warehouse,
         "2": ("06/01/2019", "<40", "not_numeric"),
         "3": ("N/A", "40", "undated"),
     }
+
+
+def test_the_second_cd4_result_is_that_of_the_second_day(spark, warehouse):
+    count = {"codexame": "CD4", "codparametro": "ABSOLUTO"}
+    warehouse.patient("1", "2017-01-10")
+    days = {"1": None, "199": "2017-01-09", "x": "2017-01-09", "9": "2018-01-01"}
+    for value, day in days.items():
+        warehouse.result("1", day, value, **count)
+    warehouse.result("1", "2017-02-01", "200", accessfilepath=OTHER_SITE, copies=2, **count)
+    warehouse.result("no patient", "2017-02-01", "500", **count)
+    columns = ["nid", "first_result", "next_result", "days_first_next", "days_start_first", "hdd"]
+    assert rows_of(cd4_first_next(spark, warehouse.save()), *columns) == [
+        ("1", None, 200.0, 23, -1, "AAA001"),
+        ("1", 199.0, 200.0, 23, -1, "AAA001"),
+        ("no patient", 500.0, None, None, None, None),
+    ]
+
+
+def test_the_cascade_counts_active_patients_at_every_level(spark, warehouse):
+    for nid, hdd in {"999": "AAA001", "1000": "AAA001", "<200": None, "40": "AAA001"}.items():
+        warehouse.patient(nid, hdd=hdd)
+        warehouse.pickup(nid, "2019-10-01", "2019-11-22" if nid == "40" else "2019-11-23")
+        warehouse.result(nid, "2019-06-01", nid)
+    cascade = viral_load_cascade(spark, warehouse.save())
+    assert rows_of(cascade.drop("distrito", "hdd")) == [
+        *(
+            (level, *counts)
+            for level in ("district", "facility", "province")
+            for counts in ((None, 1, 0, 0, 0.0, None), ("Norte", 2, 2, 1, 1.0, 0.5))
+        ),
+        ("total", None, 3, 2, 1, 2 / 3, 0.5),
+    ]
+
+
+def test_a_day_with_loads_of_both_classes(spark, warehouse):
+    warehouse.patient("1")
+    days = {"5": "2018-06-20", "999": "2018-06-21", "1000": "2018-06-21", "?": "2019-01-01"}
+    for value, day in days.items():
+        warehouse.result("1", day, value, copies=2)
+    source = warehouse.save()
+    assert rows_of(viral_load_history(spark, source), "test_no", "vl_status") == [
+        *[(1, "NOT FAILED"), (2, "FAILED"), (2, "NOT FAILED")]
+    ]
+    in_year = viral_load_year_statuses(spark, source)
+    assert rows_of(in_year, "vl_status") == [("FAILED",), ("NOT FAILED",)]
+    assert rows_of(suppressed_tests_statistics(spark, source), "ano", "n_cells") == [(2018, 1)]

@@ -1,10 +1,21 @@
 from collections import Counter
 from datetime import date
 
-from caretrail.plans.summary import measures
-from caretrail.plans.summary.patients import patient_summary
+import pytest
+
+from caretrail.definitions import definition, has_definition
+from caretrail.plans.summary import measures, store
+from caretrail.plans.summary.patients import patient_summary, patient_summary_export
+from caretrail.plans.summary.regimens import (
+    last_regimen_by_year,
+    regimen_counts,
+    regimen_quality_counts,
+)
 from caretrail.plans.summary.switches import regimen_prior_pickups, regimen_switch
-from tests.support.compare import by_nid, rows_of
+from caretrail.sources.tables import MEMBERSHIPS
+from tests.support.compare import assert_matches_sql, by_nid, rows_of
+from tests.support.frames import Interrupted, interrupt
+from tests.support.warehouse import OTHER_SITE
 
 
 def test_publishing_the_summary_again_replaces_the_view(spark, warehouse):
@@ -55,3 +66,58 @@ def test_only_two_known_and_different_regimens_are_a_switch(spark, warehouse):
     }
     regimen_prior_pickups(spark, source)
     assert by_nid(spark.table("regimen_cohort"), "last_regimen") == dict.fromkeys(histories, "C")
+
+
+def test_regimen_counts_take_a_card_once_and_a_missing_regimen_as_none(spark, warehouse):
+    days = {"first": "2019-10-01", "last": "2019-12-31"}
+    days |= {"early": "2019-09-30", "late": "2020-01-01"}
+    for nid, day in days.items():
+        warehouse.patient(nid)
+        warehouse.pickup(nid, day, codregime="tld")
+    warehouse.patient("first", accessfilepath=OTHER_SITE)
+    warehouse.pickup("first", "2019-10-01", codregime="TLD", accessfilepath=OTHER_SITE)
+    warehouse.patient("unknown", datanasc=None)
+    warehouse.pickup("unknown", "2019-11-01")
+    source = warehouse.save()
+    assert rows_of(regimen_counts(spark, source).drop("distrito", "recent_vl_class")) == [
+        ("district", None, "25-29", "Adults", "TLD", 1, 1),
+        ("district", "Norte", None, "Adults", None, 0, 1),
+        ("district", "Norte", "25-29", "Adults", "TLD", 2, 2),
+        ("national", None, None, "Adults", None, 0, 1),
+        ("national", None, "25-29", "Adults", "TLD", 2, 2),
+    ]
+    assert rows_of(last_regimen_by_year(spark, source)) == [
+        *[(None, None, 1), (2019, None, 1), (2019, "TLD", 4)]
+    ]
+    totals = regimen_quality_counts(spark, source).where("area_level = 'total'")
+    assert [row[2:] for row in rows_of(totals)] == [(5, 1, 1)]
+
+
+def test_the_export_has_a_row_per_membership_and_spreadsheet_dates(spark, warehouse, output):
+    warehouse.patient("member", "2016-12-31", datadiagnostico="2016-01-02")
+    warehouse.patient("unknown", None)
+    for group in (1, 2):
+        warehouse.add(MEMBERSHIPS, nid="member", numgaac=group, copies=2)
+    rows = patient_summary_export(spark, warehouse.save(), output)
+    assert rows_of(rows, "nid", "numgaac", "start_year") == [
+        *[("member", 1, 2016), ("member", 2, 2016), ("unknown", None, None)]
+    ]
+    exported = spark.read.csv(f"{output}/patient_summary_export_csv", header=True)
+    assert rows_of(exported, "datadiagnostico") == [(None,), ("01/02/2016",), ("01/02/2016",)]
+
+
+def test_stored_views_survive_a_stop_and_the_session(spark, awkward, output, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(store, "social_summary", interrupt)
+        store.summary_views_store(spark, awkward, output)
+    for name in ("patient_summary_social", "manifest"):
+        with pytest.raises(FileNotFoundError):
+            store.read_summary_view(spark, output, name)
+
+    monkeypatch.setattr(store, "clinical_summary", interrupt)
+    manifest, later = store.summary_views_store(spark, awkward, output), spark.newSession()
+    assert assert_matches_sql(manifest, definition("summary_views_store"), awkward) == 16
+    for name in filter(has_definition, dict(rows_of(manifest, "view_name", "n_rows"))):
+        assert_matches_sql(store.read_summary_view(later, output, name), definition(name), awkward)
+    alt = f"SELECT * FROM ({definition('lab_measure_views')}) WHERE view_name = 'alt'"
+    assert_matches_sql(store.read_summary_view(later, output, "alt"), alt, awkward)
