@@ -13,14 +13,14 @@ from caretrail.operators.joins import append, lookup
 from caretrail.periods import add_months
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENTS, PICKUPS
 
 FIRST_PERIOD_START = date(2018, 5, 21)
 PERIODS = 13
 
-# A card's active periods are the bits of one integer.
-MAX_PERIODS = 64
+# A card's active periods are the bits of an array of integers.
+_PERIODS_PER_WORD = 64
 
 MEASURES = ("started", "exited", "exit_code", "picked_up", "pickup_due", "consulted")
 
@@ -37,7 +37,7 @@ def activity_matrices(
 
     Returns their cells, one row per card number and period.
     """
-    activity = materialize(card_activity(Snapshot(spark, source), start_date, periods))
+    activity = materialize(card_activity(RawSnapshot(spark, source), start_date, periods))
 
     def matrix(measure: str) -> DataFrame:
         cells = (_cell(measure, index).alias(f"period_{index + 1}") for index in range(periods))
@@ -61,7 +61,7 @@ def activity_matrix_combined(
     periods: int = PERIODS,
 ) -> DataFrame:
     """Store all six activity matrices side by side, one row per facility and card number."""
-    snapshot = Snapshot(spark, source)
+    snapshot = RawSnapshot(spark, source)
     cards = snapshot.rows(PATIENTS).select("hdd", "nid").distinct()
     activity = lookup(cards, card_activity(snapshot, start_date, periods), ["nid"], "inner")
     cells = (
@@ -75,15 +75,17 @@ def activity_matrix_combined(
 
 def card_activity(snapshot: Snapshot, start_date: date, periods: int) -> DataFrame:
     """One row per card number: a bit set of periods per measure, and an array of exit codes."""
-    if not 1 <= periods <= MAX_PERIODS:
-        raise ValueError(f"periods must be from 1 to {MAX_PERIODS}, not {periods}")
+    if periods < 1:
+        raise ValueError(f"periods must be at least 1, not {periods}")
 
-    def period_of(day: str) -> Column:
-        covered = (F.col(day) >= start_date) & (F.col(day) < add_months(start_date, periods))
-        return F.when(covered, whole_months(start_date, day))
+    def period_of(day: str, first: int = 0, end: int = periods) -> Column:
+        opens, closes = (add_months(start_date, period) for period in (first, min(end, periods)))
+        return F.when((F.col(day) >= opens) & (F.col(day) < closes), whole_months(start_date, day))
 
     def periods_with(day: str) -> Column:
-        return F.bit_or(single_bit(period_of(day)))
+        firsts = range(0, periods, _PERIODS_PER_WORD)
+        bits = (period_of(day, first, first + _PERIODS_PER_WORD) - first for first in firsts)
+        return F.array(*(F.bit_or(single_bit(bit)) for bit in bits))
 
     exit_period, code = F.col("exit_period"), F.col("codestado")
     exit_codes = (F.max(F.when(exit_period == index, code)) for index in range(periods))
@@ -106,10 +108,11 @@ def card_activity(snapshot: Snapshot, start_date: date, periods: int) -> DataFra
             periods_with("dataseguimento").alias("consulted"),
         )
     )
-    return records.join(visits, "nid", "left").fillna(0)
+    return records.join(visits, "nid", "left")
 
 
 def _cell(measure: str, index: int | Column) -> Column:
     if measure == "exit_code":
         return F.get(measure, index)
-    return F.getbit(measure, F.lit(index)).cast("int")
+    word = F.get(measure, F.lit(index / _PERIODS_PER_WORD).cast("int"))
+    return F.getbit(F.zeroifnull(word), F.lit(index % _PERIODS_PER_WORD)).cast("int")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import Outcome
-from caretrail.functions.columns import is_true
-from caretrail.plans.status.quarterly import QUARTER_STARTS, quarterly_cards
+from caretrail.functions.columns import is_true, named
+from caretrail.periods import add_months
+from caretrail.plans.status.quarterly import QUARTER_STARTS, quarterly_statuses, record_preference
 from caretrail.plans.status.rules import is_active
 from caretrail.sources.snapshot import Snapshot
 
@@ -29,7 +30,7 @@ def age_band_flows(
     """
     at_start = F.col("side_no") == 0
     return (
-        pair_quarters(quarterly_cards(Snapshot(spark, source), quarter_starts), quarter_starts)
+        pair_quarters(Snapshot(spark, source), quarter_starts)
         .select("*", F.posexplode(F.array("opening", "closing")).alias("side_no", "side"))
         .where(is_active("side.outcome"))
         .groupBy("start_date", "side.sexo", "side.age_band")
@@ -49,7 +50,7 @@ def quarter_care_continuity(
     treatment is unknown, so they serve as a check on the flows.
     """
     return (
-        pair_quarters(quarterly_cards(Snapshot(spark, source), quarter_starts), quarter_starts)
+        pair_quarters(Snapshot(spark, source), quarter_starts)
         .where(is_active("closing.outcome"))
         .groupBy("start_date", "closing.sexo", "closing.age_band")
         .agg(
@@ -60,20 +61,22 @@ def quarter_care_continuity(
     )
 
 
-def pair_quarters(cards: DataFrame, quarter_starts: Sequence[date]) -> DataFrame:
-    """One row per quarter and card, with its rows at either end as ``opening`` and ``closing``."""
+def pair_quarters(snapshot: Snapshot, quarter_starts: Sequence[date]) -> DataFrame:
+    """One row per quarter and card, with its rows at either end as ``opening`` and ``closing``.
+
+    One aggregate by card both chooses its record for every date and sets the dates side by side.
+    """
     card = F.struct("sexo", "age_band", "outcome", "datainiciotarv")
-    opens = F.col("eval_date") == F.col("start_date")
-    closes = F.col("eval_date") == F.add_months("start_date", 3)
-    return (
-        cards.withColumn("start_date", F.explode(F.lit(sorted(set(quarter_starts)))))
-        .where(opens | closes)
-        .groupBy("nid", "start_date")
-        .agg(
-            F.first(F.when(opens, card), ignorenulls=True).alias("opening"),
-            F.first(F.when(closes, card), ignorenulls=True).alias("closing"),
-        )
+
+    def on(day: date) -> Column:
+        return F.min_by(card, F.when(F.col("eval_date") == day, record_preference()))
+
+    quarters = (
+        F.struct(*named(start_date=F.lit(day), opening=on(day), closing=on(add_months(day, 3))))
+        for day in sorted(set(quarter_starts))
     )
+    cards = quarterly_statuses(snapshot, quarter_starts).groupBy("nid")
+    return cards.agg(F.array(*quarters).alias("quarters")).select("nid", F.inline("quarters"))
 
 
 def _outflows() -> dict[str, Column]:

@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.columns import named
+from caretrail.functions.columns import first_fit
 from caretrail.functions.dates import calendar_years, days_between
 from caretrail.functions.labels import treatment_time_category
-from caretrail.operators.ranking import latest_side_by_side
+from caretrail.operators.ranking import latest_rows
 from caretrail.periods import REPORT_DATE
-from caretrail.plans.status.rules import revised_start
+from caretrail.plans.status.monthly import MONTHLY_DATES
+from caretrail.plans.status.rules import revised_start, thirty_day_rule, with_status
+from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import CONSULT_ORDER, CONSULTS, PATIENT_KEY, PICKUP_ORDER
+from caretrail.sources.tables import CONSULT_ORDER, CONSULTS, FACILITY, PATIENT_KEY, PICKUP_ORDER
+
+_VISIT_FIELDS = {
+    "last_pickup": "pickup.datatarv",
+    "next_pickup": "pickup.dataproxima",
+    "last_supply": "pickup.dias",
+    "prior_pickup": "pickup_before.datatarv",
+    "prior_next_pickup": "pickup_before.dataproxima",
+    "prior_supply": "pickup_before.dias",
+    "last_consult": "consult.dataseguimento",
+    "next_consult": "consult.dataproximaconsulta",
+    "prior_consult": "consult_before.dataseguimento",
+    "prior_next_consult": "consult_before.dataproximaconsulta",
+}
+_HISTORY_COLUMNS = [*_VISIT_FIELDS, "days_complete", "days_scheduled", "art_category"]
+_BACKGROUND_COLUMNS = [
+    "sexo", "datanasc", "idade", "datadiagnostico", "dataabertura", "datainiciotarv",
+    "datasaidatarv", "codestado",
+]
 
 
 def status_visit_history(
@@ -26,48 +47,82 @@ def status_visit_history(
     visits and of the next appointments. They are null without the consultation's date.
     """
     snapshot = Snapshot(spark, source)
-    last_visit = _later("pickup.datatarv", "consult.dataseguimento")
-    next_visit = _later("pickup.dataproxima", "consult.dataproximaconsulta")
-    years_on_treatment = calendar_years(revised_start(), evaluation_date)
-    history = named(
-        last_pickup="pickup.datatarv",
-        next_pickup="pickup.dataproxima",
-        last_supply="pickup.dias",
-        prior_pickup="pickup_before.datatarv",
-        prior_next_pickup="pickup_before.dataproxima",
-        prior_supply="pickup_before.dias",
-        last_consult="consult.dataseguimento",
-        next_consult="consult.dataproximaconsulta",
-        prior_consult="consult_before.dataseguimento",
-        prior_next_consult="consult_before.dataproximaconsulta",
-        days_complete=days_between(evaluation_date, last_visit),
-        days_scheduled=days_between(evaluation_date, next_visit),
-        art_category=F.when(F.isnotnull("pickup"), treatment_time_category(years_on_treatment)),
-    )
-    return (
-        snapshot.patients.join(_last_two_pickups(snapshot, evaluation_date), PATIENT_KEY, "left")
-        .join(_last_two_consults(snapshot, evaluation_date), PATIENT_KEY, "left")
-        .select("accessfilepath", "nid", *history)
+    first_pickups = (
+        snapshot.pickups.where(F.col("datatarv") <= evaluation_date)
+        .groupBy(*PATIENT_KEY)
+        .agg(F.min("datatarv").alias("first_pickup"))
     )
+    patients = snapshot.patients.join(first_pickups, PATIENT_KEY, "left")
+    histories = _with_history(patients, snapshot, [evaluation_date], start=revised_start())
+    return histories.select("accessfilepath", "nid", *_HISTORY_COLUMNS)
 
 
-def _later(pickup_day: str, consult_day: str) -> Column:
-    pickup, consult = F.col(pickup_day), F.col(consult_day)
-    return F.when(pickup > consult, pickup).otherwise(consult)
+def monthly_snapshot_detail(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    evaluation_dates: Sequence[date] = MONTHLY_DATES,
+) -> DataFrame:
+    """Store the monthly snapshots in full: status, background and the last two visits of each kind.
 
+    Time on treatment is counted from the start as it was entered. All dates take one pass over the
+    visits, and running a month again replaces that month only.
+    """
+    snapshot, dates = Snapshot(spark, source), sorted(set(evaluation_dates))
+    patients = snapshot.with_facility(snapshot.patients)
+    histories = _with_history(patients, snapshot, dates, start=F.col("datainiciotarv"))
+    details = with_status(histories, thirty_day_rule).select(
+        "eval_date", "accessfilepath", "nid", *FACILITY, *_BACKGROUND_COLUMNS, *_HISTORY_COLUMNS,
+        "status", "outcome",
+    )
+    stored = Output(spark, output).write_partitions("monthly_snapshot_detail", details, "eval_date")
+    return stored.where(F.col("eval_date").isin(dates))
 
-def _last_two_pickups(snapshot: Snapshot, through: date) -> DataFrame:
-    pickups = snapshot.pickups.where(F.col("datatarv") <= through)
-    first = pickups.groupBy(*PATIENT_KEY).agg(F.min("datatarv").alias("first_pickup"))
-    distinct = pickups.select(*PATIENT_KEY, *PICKUP_ORDER, "dias").distinct()
-    last_two = latest_side_by_side(distinct, PATIENT_KEY, PICKUP_ORDER, ["pickup", "pickup_before"])
-    return last_two.join(first, PATIENT_KEY)
 
+def _with_history(
+    patients: DataFrame, snapshot: Snapshot, dates: Sequence[date], start: Column
+) -> DataFrame:
+    """One row per patient and ``eval_date``, with the columns that describe their last visits."""
+    pickups = snapshot.pickups.select(*PATIENT_KEY, *PICKUP_ORDER, "dias").distinct()
+    consults = snapshot.events(CONSULTS, repeats=False).select(*PATIENT_KEY, *CONSULT_ORDER)
+
+    def last_two(kind: str, day: str) -> dict[str, Column]:
+        known = F.filter(f"{kind}s", lambda visit: visit[day] <= F.col("eval_date"))
+        return {kind: F.get(known, 0), f"{kind}_before": F.get(known, 1)}
 
-def _last_two_consults(snapshot: Snapshot, through: date) -> DataFrame:
-    consults = (
-        snapshot.events(CONSULTS, repeats=False)
-        .where(F.col("dataseguimento") <= through)
-        .select(*PATIENT_KEY, *CONSULT_ORDER)
+    category = treatment_time_category(calendar_years(start, "eval_date"))
+    return (
+        patients.join(_closing_visits(pickups, PICKUP_ORDER, dates, "pickups"), PATIENT_KEY, "left")
+        .join(_closing_visits(consults, CONSULT_ORDER, dates, "consults"), PATIENT_KEY, "left")
+        .withColumn("eval_date", F.explode(F.lit(list(dates))))
+        .withColumns(last_two("pickup", "datatarv") | last_two("consult", "dataseguimento"))
+        .withColumns({name: F.col(field) for name, field in _VISIT_FIELDS.items()})
+        .withColumns(
+            {
+                "days_complete": days_between("eval_date", _later("last_pickup", "last_consult")),
+                "days_scheduled": days_between("eval_date", _later("next_pickup", "next_consult")),
+                "art_category": F.when(F.isnotnull("last_pickup"), category),
+            }
+        )
     )
-    return latest_side_by_side(consults, PATIENT_KEY, CONSULT_ORDER, ["consult", "consult_before"])
+
+
+def _closing_visits(
+    visits: DataFrame, order: Sequence[str], dates: Sequence[date], name: str
+) -> DataFrame:
+    """Per patient key, newest first, the last two visits of each period that one of the dates ends.
+
+    The last two through any of the dates are among these, however many visits a patient has.
+    """
+    day = F.col(order[0])
+    period = first_fit((day <= end, number) for number, end in enumerate(dates))
+    in_periods = visits.where(day <= dates[-1]).withColumn("period", period)
+    visit = F.struct(*visits.drop(*PATIENT_KEY).columns)
+    closing = latest_rows(in_periods, [*PATIENT_KEY, "period"], order, 2).groupBy(*PATIENT_KEY)
+    return closing.agg(F.sort_array(F.collect_list(visit), asc=False).alias(name))
+
+
+def _later(pickup_day: str, consult_day: str) -> Column:
+    pickup, consult = F.col(pickup_day), F.col(consult_day)
+    return F.when(pickup > consult, pickup).otherwise(consult)

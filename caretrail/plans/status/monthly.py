@@ -13,7 +13,7 @@ from caretrail.periods import FIRST_COHORT_DAY, monthly_dates
 from caretrail.plans.status.current import VISIT_DATES, statuses_on
 from caretrail.plans.status.rules import RULES, StatusRule, recent_visit_rule, thirty_day_rule
 from caretrail.sinks.output import Output
-from caretrail.sinks.runs import resumable_run
+from caretrail.sinks.runs import finished_before, resumable_run
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import CONSULTS, FACILITIES, FACILITY, PATIENTS, PICKUPS
 
@@ -28,6 +28,9 @@ MONTHS_PER_PASS = 24
 ANTENATAL_SERVICE = "PTV"
 MIN_ANTENATAL_AGE = 14
 
+_MONTHLY_TABLE = "active_status_monthly"
+_SOURCE_TABLES = (PATIENTS, FACILITIES, PICKUPS, CONSULTS)
+
 
 def active_status_monthly(
     spark: SparkSession,
@@ -43,8 +46,8 @@ def active_status_monthly(
     had not finished.
     """
     snapshot, target = Snapshot(spark, source), Output(spark, output)
-    name, dates = "active_status_monthly", sorted(set(evaluation_dates))
-    inputs = snapshot.fingerprint([PATIENTS, FACILITIES, PICKUPS, CONSULTS])
+    name, dates = _MONTHLY_TABLE, sorted(set(evaluation_dates))
+    inputs = snapshot.fingerprint(_SOURCE_TABLES)
     stored = None
     with resumable_run(target, name, {"inputs": inputs, "dates": dates}) as run:
         pending = [day for day in dates if not run.is_finished(str(day))]
@@ -90,6 +93,18 @@ def active_status_recent_visit(
     return _on_dates(stored, evaluation_dates)
 
 
+def stored_monthly_statuses(snapshot: Snapshot, target: Output, dates: Sequence[date]) -> DataFrame:
+    """The stored snapshots of some dates. Only those missing, or from older sources, are built."""
+    inputs = snapshot.fingerprint(_SOURCE_TABLES)
+    current = finished_before(target, _MONTHLY_TABLE, inputs, [str(day) for day in dates])
+    if missing := [day for day in dates if str(day) not in current]:
+        active_status_monthly(
+            target.spark, snapshot.folder, target.folder, evaluation_dates=missing
+        )
+    schema = monthly_statuses(snapshot, dates[:1]).schema
+    return _on_dates(target.read(_MONTHLY_TABLE, schema), dates)
+
+
 def monthly_statuses(
     snapshot: Snapshot, dates: Sequence[date], rule: StatusRule = thirty_day_rule
 ) -> DataFrame:

@@ -13,9 +13,9 @@ from caretrail.functions.dates import calendar_months
 from caretrail.plans.status.monthly import (
     MONTHLY_DATES,
     RECENT_VISIT_DATES,
-    active_status_monthly,
     monthly_statuses,
     recent_visit_statuses,
+    stored_monthly_statuses,
 )
 from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
@@ -34,17 +34,19 @@ def month_pair_dropouts(
 ) -> DataFrame:
     """Store, for each pair of consecutive snapshots, every patient's two statuses and drop-out.
 
-    The monthly snapshots are stored first and the pairs made from them. ``movement`` is
-    ``Dropped Out`` for a patient who was active and no longer is, and otherwise the status.
+    The pairs are made from the stored monthly snapshots, and pairs of other months are left as they
+    are. ``movement`` is ``Dropped Out`` for a patient who was active and no longer is, and
+    otherwise the status.
     """
     target = Output(spark, output)
-    stored = active_status_monthly(spark, source, target.folder, evaluation_dates=evaluation_dates)
+    stored = stored_monthly_statuses(Snapshot(spark, source), target, evaluation_dates)
     pairs = pair_months(stored, min(evaluation_dates)).select(
         "eval_date", "accessfilepath", "nid", "hdd", "provincia", *_PAIR_COLUMNS,
         _months_on_treatment("prior_date").alias("prior_months_on_art"),
         _months_on_treatment("eval_date").alias("months_on_art"),
     )
-    return target.write("month_pair_dropouts", pairs, "eval_date")
+    all_pairs = target.write_partitions("month_pair_dropouts", pairs, "eval_date")
+    return all_pairs.where(F.col("eval_date").isin(sorted(set(evaluation_dates))[1:]))
 
 
 def monthly_dropout_trend(

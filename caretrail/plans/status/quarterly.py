@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.codes import Outcome
@@ -135,9 +135,14 @@ def quarterly_cards(snapshot: Snapshot, quarter_starts: Sequence[date]) -> DataF
     return one_row_per_card(quarterly_statuses(snapshot, quarter_starts))
 
 
+def record_preference() -> Column:
+    """Lowest for the record of a card with the latest pickup, and then for the first site file."""
+    return F.struct(F.isnull("last_pickup"), -F.unix_date("last_pickup"), "accessfilepath")
+
+
 def one_row_per_card(statuses: DataFrame) -> DataFrame:
-    """Per date and card number, the record with the latest pickup, then the first site file."""
-    preference = F.struct(F.isnull("last_pickup"), -F.unix_date("last_pickup"), "accessfilepath")
+    """Per date and card number, the record that :func:`record_preference` puts first."""
+    preference = record_preference()
     # The preference has no ties, so all columns come from one record, and unused ones are pruned.
     cards = statuses.groupBy("nid", "eval_date").agg(
         *(F.min_by(name, preference).alias(name) for name in _CARD_COLUMNS),

@@ -4,10 +4,11 @@ import pytest
 
 from caretrail.operators.checks import CheckFailed
 from caretrail.periods import REPORT_DATE
-from caretrail.plans.status import ageing, monthly, quarterly
+from caretrail.plans.status import ageing, monthly, movements, quarterly
 from caretrail.plans.status.activity import MEASURES, activity_matrices, activity_matrix_combined
-from caretrail.plans.status.current import active_status, status_restatement
-from caretrail.plans.status.projection import project_states
+from caretrail.plans.status.current import active_status, status_restatement, status_rule_comparison
+from caretrail.plans.status.history import monthly_snapshot_detail
+from caretrail.plans.status.projection import outcome_projection, project_states
 from tests.support.compare import by_nid, rows_of
 from tests.support.frames import Interrupted, frame
 from tests.support.warehouse import OTHER_SITE, Warehouse
@@ -155,3 +156,182 @@ def test_wide_activity_tables_hold_the_returned_cells(spark, awkward, output):
             nid, period = cell["nid"], cell["period_no"]
             assert wide[nid][f"period_{period}"] == cell[measure]
             assert combined[nid][f"{measure}_{period}"] == cell[measure]
+
+
+def test_activity_can_span_more_periods_than_an_integer_has_bits(spark, warehouse):
+    warehouse.patient("1", "2020-06-30")
+    warehouse.patient("quiet", None)
+    for day in ("2008-01-01", "2013-04-30", "2013-05-01", "2018-09-01", "2020-07-01"):
+        warehouse.pickup("1", day)
+    cells = activity_matrices(spark, warehouse.save(), start_date=date(2008, 1, 1), periods=150)
+    assert rows_of(cells.where("picked_up = 1"), "period_no") == [(1,), (64,), (65,), (129,)]
+    assert rows_of(cells.where("started = 1"), "period_no") == [(150,)]
+    assert cells.where("picked_up = 0").count() == 296
+
+
+def visit(warehouse, nid, day, due, **values):
+    warehouse.pickup(nid, day, due, **values)
+    warehouse.consult(nid, day, due, **values)
+
+
+@pytest.fixture
+def flows(warehouse):
+    """One patient for each way of moving, by the 30-day rule, between January and March."""
+    for nid, start in {"drops": "2018-12-31", "returns": "2017-01-10", "starts": FEBRUARY}.items():
+        warehouse.patient(nid, start)
+    warehouse.patient("unknown", None, hdd=None)
+    visit(warehouse, "drops", "2018-12-31", FEBRUARY - timedelta(30))
+    visit(warehouse, "returns", "2018-11-01", JANUARY - timedelta(31))
+    visit(warehouse, "returns", FEBRUARY, "2019-04-01")
+    visit(warehouse, "starts", FEBRUARY, "2019-04-01")
+    return warehouse.save()
+
+
+def test_month_pairs(spark, flows):
+    pairs = movements.month_pair_dropouts(spark, flows, evaluation_dates=[FEBRUARY, MARCH])
+    assert by_nid(pairs, "prior_status", "movement", "prior_months_on_art", "months_on_art") == {
+        "drops": ("Active", "Dropped Out", 2, 3),
+        "returns": ("Active", "Active", 25, 26),
+        "starts": ("Not Active", "Active", None, 1),
+        "unknown": ("Not Active", "Not Active", None, None),
+    }
+
+
+def test_adding_a_month_builds_only_it_and_keeps_earlier_pairs(
+    spark, warehouse, output, monkeypatch
+):
+    built, build = [], monthly.active_status_monthly
+
+    def recording(*args, evaluation_dates):
+        built.append(evaluation_dates)
+        return build(*args, evaluation_dates=evaluation_dates)
+
+    def pair(*dates):
+        source = warehouse.save()
+        pairs = movements.month_pair_dropouts(spark, source, output, evaluation_dates=dates)
+        return set(rows_of(pairs, "eval_date"))
+
+    monkeypatch.setattr(monthly, "active_status_monthly", recording)
+    warehouse.patient("1")
+    assert (pair(JANUARY, FEBRUARY), pair(FEBRUARY, MARCH)) == ({(FEBRUARY,)}, {(MARCH,)})
+    warehouse.patient("2")
+    pair(FEBRUARY, MARCH)
+    assert built == [[JANUARY, FEBRUARY], [MARCH], [FEBRUARY, MARCH]]
+    stored = spark.read.parquet(f"{output}/month_pair_dropouts")
+    assert rows_of(stored, "eval_date", "nid") == [(FEBRUARY, "1"), (MARCH, "1"), (MARCH, "2")]
+
+
+def test_a_start_on_the_earlier_date_counts_as_a_return(spark, flows):
+    dates = [JANUARY, FEBRUARY, MARCH]
+    trend = movements.monthly_dropout_trend(spark, flows, evaluation_dates=dates)
+    assert rows_of(trend) == [
+        (FEBRUARY, None, 0, 0, 0, 0, 0, None),
+        (FEBRUARY, "Norte", 1, 2, 0, 0, 1, 0.0),
+        (MARCH, None, 0, 0, 0, 0, 0, None),
+        (MARCH, "Norte", 2, 2, 1, 0, 1, 0.5),
+    ]
+
+
+def test_a_newcomer_to_the_first_rule_has_no_prior_status(spark, flows):
+    pairs = movements.recent_visit_dropouts(spark, flows, evaluation_dates=[JANUARY, FEBRUARY])
+    assert by_nid(pairs, "prior_status", "movement", "two_way_movement") == {
+        "drops": ("Active", "Dropped Out", "Dropped Out"),
+        "returns": ("Not Active", "Active", "Active"),
+        "starts": (None, "Not Active", "Active"),
+    }
+
+
+def test_the_draft_rule_codes_an_exit_only_after_a_pickup(spark, warehouse):
+    for nid, exit_date in {"had drugs": MARCH, "only seen": MARCH, "later": "2019-03-22"}.items():
+        warehouse.patient(nid, datasaidatarv=exit_date, codestado="OBITOU")
+        (warehouse.consult if nid == "only seen" else warehouse.pickup)(nid, JANUARY)
+    source = warehouse.save()
+    statuses = monthly.active_status_monthly_draft(spark, source, evaluation_dates=[MARCH])
+    assert by_nid(statuses, "outcome") == {"had drugs": "Dead", "only seen": None, "later": None}
+
+
+def test_the_rules_disagree_on_short_delays_and_missing_consultations(spark, warehouse):
+    for overdue in (0, 28, 29, 30, 31):
+        warehouse.patient(str(overdue))
+        visit(warehouse, str(overdue), days_ago(90), days_ago(overdue))
+    warehouse.patient("untreated")
+    warehouse.patient("no consultation")
+    warehouse.pickup("no consultation", days_ago(90), days_ago(1))
+    counts = status_rule_comparison(spark, warehouse.save())
+    assert dict(rows_of(counts.where("status = 'Active'"), "rule", "n_patients")) == {
+        "recent_visit": 1,
+        "thirty_day_draft": 4,
+        "thirty_day": 4,
+        "twenty_eight_day_draft": 3,
+        "twenty_eight_day": 3,
+    }
+    assert sum(n for (n,) in rows_of(counts, "n_patients")) == 5 * 6
+
+
+@pytest.fixture
+def quarter(warehouse):
+    """Cards around the quarter from 21 December 2018 to 21 March 2019."""
+    warehouse.patient("baby", "2012-01-01", datanasc="2018-03-31")
+    warehouse.pickup("baby", "2018-12-01", MARCH - timedelta(28))
+    warehouse.patient("left", datanasc=None, datasaidatarv="2018-06-01", codestado="ABANDONO")
+    warehouse.pickup("left", "2018-05-01")
+    warehouse.patient("back", datanasc=None)
+    warehouse.patient("back", datanasc=None, accessfilepath=OTHER_SITE)
+    warehouse.pickup("back", "2018-12-22", "2019-04-01", accessfilepath=OTHER_SITE)
+    warehouse.patient("too early", "2011-12-31")
+    return {"source": warehouse.save(), "quarter_starts": [date(2018, 12, 21)]}
+
+
+def test_bands_go_by_calendar_months_and_an_opening_exit_needs_both_visits(spark, quarter):
+    statuses = quarterly.active_status_quarterly(spark, **quarter).where("nid != 'back'")
+    assert [row[1:] for row in rows_of(statuses, "eval_date", "nid", "age_band", "outcome")] == [
+        ("baby", "0-11 mths", "Active"),
+        ("left", None, "LTFU"),
+        ("baby", "1-4", "Active"),
+        ("left", None, "Abandon"),
+    ]
+
+
+def test_continuity_also_counts_cards_without_an_age(spark, quarter):
+    counts = ageing.quarter_care_continuity(spark, **quarter).drop("start_date", "sexo")
+    assert rows_of(counts) == [(None, 1, 0, 1), ("1-4", 1, 1, 0)]
+
+
+def test_a_card_counts_where_its_latest_pickup_was(spark, quarter):
+    provinces = quarterly.active_by_province(spark, **quarter).where(f"eval_date = '{MARCH}'")
+    assert rows_of(provinces) == [(MARCH, None, 1, 0), (MARCH, "Norte", 1, 1)]
+    margins = quarterly.quarter_outcome_margins(spark, **quarter)
+    closing = margins.where(f"breakdown = 'outcome' AND eval_date = '{MARCH}'")
+    assert rows_of(closing, "outcome", "n_patients") == [("Abandon", 1), ("Active", 2)]
+
+
+def test_patients_who_never_moved_are_projected_to_stay(spark, warehouse):
+    warehouse.patient("1")
+    visit(warehouse, "1", "2018-01-01", "2020-01-01")
+    projected = outcome_projection(spark, warehouse.save())
+    assert {row[-2] for row in rows_of(projected) if row[-1]} == {"Active"}
+
+
+def test_monthly_detail_with_pickups_of_one_day_and_exactly_five_years(spark, warehouse, output):
+    warehouse.patient("five", "2014-12-31")
+    warehouse.pickup("five", "2013-01-01", dias=10)
+    warehouse.pickup("five", JANUARY, FEBRUARY, dias=30, copies=3)
+    warehouse.pickup("five", "2019-01-22", None, dias=90)
+    warehouse.pickup("five", "2019-01-22", MARCH, dias=60)
+    warehouse.consult("five", "2019-01-20", "2019-02-20", copies=2)
+    for nid, start in {"six": "2013-12-31", "four": "2015-01-01", "unknown": None}.items():
+        warehouse.patient(nid, start)
+        warehouse.pickup(nid, FEBRUARY)
+    source = warehouse.save()
+    details = monthly_snapshot_detail(spark, source, output, evaluation_dates=[JANUARY, MARCH])
+    columns = ["last_supply", "prior_supply", "prior_consult", "days_complete", "days_scheduled"]
+    assert rows_of(details.where("nid = 'five'"), "eval_date", *columns) == [
+        (JANUARY, 30, 10, None, 0, 31),
+        (MARCH, 60, 90, None, -58, 0),
+    ]
+    assert rows_of(details.dropna(subset="art_category"), "eval_date", "nid", "art_category") == [
+        (MARCH, "four", "3_5_Years_ART"),
+        (MARCH, "six", "GT_5_Years_ART"),
+    ]
+    assert monthly_snapshot_detail(spark, source, output, evaluation_dates=[MARCH]).count() == 4
+    assert spark.read.parquet(f"{output}/monthly_snapshot_detail").count() == 8
