@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.columns import any_of
 from caretrail.functions.date_pairs import date_pair, first_date, second_date
 from caretrail.operators.joins import append, lookup
 from caretrail.sources.tables import PATIENT_KEY
@@ -55,20 +56,26 @@ def expand_visits(patients: DataFrame, condensed: DataFrame, dates: Sequence[dat
 
 
 def visits_by_deadline(
-    patients: DataFrame, log: DataFrame, deadlines: Sequence[Column]
+    patients: DataFrame, log: DataFrame, deadlines: Sequence[Column], *, bucketed: bool = False
 ) -> DataFrame:
     """One row per patient and ``outcome_date``, where those dates are the patient's own.
 
     Adds the columns of :func:`visits_as_of`, and the pickup that scheduled furthest ahead as
-    ``furthest_pickup`` and ``furthest_next_pickup``.
+    ``furthest_pickup`` and ``furthest_next_pickup``. Tables that are ``bucketed`` by patient are
+    joined where they lie. Others are shuffled in a way that lets Spark split a hot key.
     """
     names = [f"deadline_{slot}" for slot in range(len(deadlines))]
     due = patients.withColumns(dict(zip(names, deadlines))).select(*PATIENT_KEY, *names)
     cutoffs = [F.col(name) for name in names]
     furthest = _greatest_through(cutoffs, F.col("is_pickup"), date_pair("next_date", "visit_date"))
-    condensed = _condense(
-        lookup(log, due, PATIENT_KEY, "inner"), cutoffs, furthest.alias("furthest")
-    )
+    if bucketed:
+        # A union hides its parts' buckets, so each kind of visit is joined on its own.
+        kinds = (log.where(F.col("is_pickup") == kind) for kind in (True, False))
+        visits = append(kind.join(due, PATIENT_KEY) for kind in kinds)
+    else:
+        visits = lookup(log, due, PATIENT_KEY, "inner")
+    in_time = visits.where(any_of(F.col("visit_date") <= cutoff for cutoff in cutoffs))
+    condensed = _condense(in_time, cutoffs, furthest.alias("furthest"))
     rows = _expand(patients, condensed, F.array(*deadlines), "outcome_date")
     pickup = F.get("furthest", "slot")
     return rows.withColumns(

@@ -65,8 +65,9 @@ def bulletin_cohort(snapshot: Snapshot, cohort_year: int) -> DataFrame:
         name: F.when(by_supply, F.col(stand_in)).otherwise(F.col(name))
         for name, stand_in in stand_ins.items()
     }
+    deadlines = months_after_start(HORIZONS)
     visits = (
-        visits_by_deadline(starters, log, months_after_start(HORIZONS))
+        visits_by_deadline(starters, log, deadlines, bucketed=snapshot.is_bucketed)
         .where(F.col("first_pickup") <= F.add_months("datainiciotarv", 6))
         .select("*", horizon_months())
         .withColumns(counted_pickup)

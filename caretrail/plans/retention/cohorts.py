@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from caretrail.codes import Outcome, Status
 from caretrail.functions.dates import calendar_months, fiscal_year
+from caretrail.operators.checks import require_none
 from caretrail.operators.visits import visit_log, visits_by_deadline
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
 from caretrail.plans.retention import rules
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import FACILITY
+from caretrail.sources.tables import FACILITY, PATIENT_KEY
 
 _EARLY_COLUMNS = [
     "accessfilepath", "nid", *FACILITY, "sexo", "datainiciotarv", "cohort_year", "outcome_date",
@@ -28,6 +29,11 @@ _LONG_TERM_COLUMNS = [
     "fiscal_year", "outcome_date", "last_pickup", "next_pickup", "last_consult", "next_consult",
     "status", "outcome",
 ]
+_REVIEW_COLUMNS = [
+    "accessfilepath", "nid", *FACILITY, "sexo", "datanasc", "datadiagnostico", "idade",
+    "datainiciotarv", "cohort_year", "fiscal_year", "outcome_date", "datasaidatarv", "codestado",
+    "last_pickup", "next_pickup", "last_consult", "next_consult", "status", "outcome",
+]
 
 
 def retention_1m(
@@ -78,6 +84,32 @@ def retention_12m(
     return Output(spark, output).write(f"retention_{months}m", cohort)
 
 
+def retention_12m_review(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    months: int = 12,
+    creation_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Store the twelve-month cohort with diagnosis, age at start and the exit as it was recorded.
+
+    Every outcome can then be checked from its own row. The job does so on what it has written, and
+    only then lets the versioned table replace the earlier one.
+    """
+    kind = replace(_long_term([months]), columns=_REVIEW_COLUMNS)
+    cohort = kind.build(Snapshot(spark, source), creation_date)
+    verdict = F.struct("status", "outcome")
+
+    def check(stored: DataFrame) -> None:
+        rows = stored.withColumn("stored", verdict)
+        judged = rules.with_retention(rows, kind.evidence, creation_date)
+        require_none(judged.where(F.col("stored") != verdict), "a stored outcome does not follow")
+
+    table = Output(spark, output).versioned(f"retention_{months}m_review", PATIENT_KEY)
+    return table.replace(cohort.withColumnRenamed("idade", "initiation_age"), check=check)
+
+
 def retention_rates_by_horizon(
     spark: SparkSession,
     source: str,
@@ -172,6 +204,7 @@ def _treated_by(snapshot: Snapshot, deadlines: Sequence[Column]) -> DataFrame:
     """Per deadline, the cohort patients who picked up drugs between their start and that day."""
     start = F.col("datainiciotarv")
     starters = snapshot.patients.where(start >= FIRST_COHORT_DAY)
-    visits = visits_by_deadline(starters, visit_log(snapshot.pickups, snapshot.consults), deadlines)
+    log = visit_log(snapshot.pickups, snapshot.consults)
+    visits = visits_by_deadline(starters, log, deadlines, bucketed=snapshot.is_bucketed)
     treated = snapshot.with_facility(visits.where(F.col("last_pickup") >= start))
     return treated.withColumns({"cohort_year": F.year(start), "fiscal_year": fiscal_year(start)})

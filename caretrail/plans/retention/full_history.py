@@ -10,7 +10,7 @@ from caretrail.functions.columns import named
 from caretrail.operators.joins import append, lookup
 from caretrail.plans.retention import rules
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import (
     CONSULTS,
     FACILITY,
@@ -43,7 +43,7 @@ def retention_full_history(
     A patient whose latest visits all lie after the outcome date counts as not retained here. That
     is why the standard cohorts look at visits through the outcome date only.
     """
-    table = full_history_cohort(Snapshot(spark, source))
+    table = full_history_cohort(RawSnapshot(spark, source))
     return Output(spark, output).write("retention_full_history", table)
 
 

@@ -1,8 +1,19 @@
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
+from caretrail.operators.checks import CheckFailed
 from caretrail.plans.retention.bulletin import bulletin_retention_labs
-from caretrail.plans.retention.cohorts import retention_1m, retention_3m, retention_12m
+from caretrail.plans.retention.cohorts import (
+    retention_1m,
+    retention_3m,
+    retention_12m,
+    retention_12m_review,
+    retention_rates_by_horizon,
+)
 from caretrail.plans.retention.full_history import retention_full_history
+from caretrail.sinks.versioned import VersionedTable
 from tests.support.compare import by_nid, rows_of
 
 START = date(2017, 1, 10)
@@ -84,3 +95,40 @@ def test_bulletin_tables_per_horizon_with_their_laboratory_results(spark, wareho
         assert by_nid(spark.read.parquet(f"{output}/{table}/horizon_months=12"), "outcome") == {
             "1": "Retained"
         }
+
+
+def test_rates_leave_out_patients_whose_time_is_not_up(spark, warehouse):
+    starter(warehouse, "in time", A_YEAR_ON - timedelta(89))
+    starter(warehouse, "a day too early", A_YEAR_ON - timedelta(90))
+    starter(warehouse, "died", hdd=None, datasaidatarv="2017-06-01", codestado="OBITOU")
+    source = warehouse.save()
+    rates = retention_rates_by_horizon(spark, source, horizons=[12, 13], creation_date=A_YEAR_ON)
+    assert rows_of(rates) == [
+        (12, None, 2017, 1, 0, 0, 0, 1, 0, 0.0),
+        (12, "Norte", 2017, 2, 1, 1, 0, 0, 0, 0.5),
+        (13, None, 2017, 1, 0, 0, 0, 0, 1, None),
+        (13, "Norte", 2017, 2, 0, 0, 0, 0, 2, None),
+    ]
+
+
+def test_the_review_table_explains_its_outcomes_or_is_not_published(
+    spark, warehouse, output, monkeypatch
+):
+    starter(warehouse, "died", idade=999, datasaidatarv="2018-01-09", codestado="obitou")
+    starter(warehouse, "died on the day", datasaidatarv=A_YEAR_ON, codestado="obitou")
+    starter(warehouse, "undated", codestado="obitou")
+    source, store = warehouse.save(), VersionedTable._store
+    retention_12m_review(spark, source, output)
+
+    def lose_exits(table, rows, *args):
+        return store(table, rows.withColumn("codestado", F.lit(None).cast("string")), *args)
+
+    monkeypatch.setattr(VersionedTable, "_store", lose_exits)
+    with pytest.raises(CheckFailed, match="does not follow"):
+        retention_12m_review(spark, source, output)
+    review = VersionedTable.open(spark, f"{output}/retention_12m_review").read()
+    assert by_nid(review, "initiation_age", "datasaidatarv", "codestado", "outcome") == {
+        "died": (999, date(2018, 1, 9), "OBITOU", "Dead"),
+        "died on the day": (None, A_YEAR_ON, "OBITOU", "LTFU"),
+        "undated": (None, None, "OBITOU", "LTFU"),
+    }
