@@ -13,7 +13,7 @@ from caretrail.operators.intervals import merge_spells
 from caretrail.operators.statistics import kaplan_meier
 from caretrail.periods import FIRST_COHORT_DAY, REPORT_DATE
 from caretrail.plans.attendance.punctuality import DEFAULT_SUPPLY_DAYS, GRACE_DAYS
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 from caretrail.sources.tables import PATIENT_KEY
 
 # A patient who is back within this many days of their care lapsing is back soon.
@@ -28,7 +28,7 @@ def care_episodes(spark: SparkSession, source: str, *, as_of: date = REPORT_DATE
     """
     day, scheduled = F.col("datatarv"), F.col("dataproxima")
     due = F.when(scheduled >= day, scheduled).otherwise(F.date_add(day, DEFAULT_SUPPLY_DAYS))
-    pickups = Snapshot(spark, source).pickups.where(day <= as_of)
+    pickups = RawSnapshot(spark, source).pickups.where(day <= as_of)
     spells = merge_spells(pickups, PATIENT_KEY, day, F.date_add(due, GRACE_DAYS))
     episode = named(
         episode_no="spell_no",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.dates import days_between
 from caretrail.operators.ranking import latest_rows
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUP_ORDER
 
 # Days after an appointment that still count as on time, and after which care is interrupted.
@@ -35,7 +36,7 @@ def pickup_adherence(spark: SparkSession, source: str) -> DataFrame:
     Collecting drugs on time is the only sign of taking them that the records hold, and six-month
     dispensing depends on it. There is one row per patient key with a pickup.
     """
-    return adherence(Snapshot(spark, source).pickups)
+    return adherence(RawSnapshot(spark, source).pickups)
 
 
 def approx_lateness_percentiles(spark: SparkSession, source: str) -> DataFrame:
@@ -44,7 +45,7 @@ def approx_lateness_percentiles(spark: SparkSession, source: str) -> DataFrame:
     A pickup is late by the days since the appointment set at the pickup before it. High percentiles
     show where patients run out of drugs although most come on time.
     """
-    delays = pickup_delays(Snapshot(spark, source).pickups).where(F.isnotnull("delay"))
+    delays = pickup_delays(RawSnapshot(spark, source).pickups).where(F.isnotnull("delay"))
     estimates = F.approx_percentile("delay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return delays.groupBy("accessfilepath", F.year("datatarv").alias("pickup_year")).agg(
         F.count("*").alias("n_delays"),
@@ -54,21 +55,14 @@ def approx_lateness_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 def adherence(pickups: DataFrame) -> DataFrame:
     """One row per patient key. Only six known delays, all on time, make a patient adherent."""
-    distinct = pickups.select(*PATIENT_KEY, *PICKUP_ORDER).distinct()
-    # The order in which the rows come out of the ranking, so that they are not sorted again.
-    newest_first = Window.partitionBy(*PATIENT_KEY).orderBy(*map(F.desc, PICKUP_ORDER))
-    counts = (
-        latest_rows(distinct, PATIENT_KEY, PICKUP_ORDER, JUDGED_APPOINTMENTS + 1)
-        .withColumn("delay", days_between(F.lead("dataproxima").over(newest_first), "datatarv"))
-        .groupBy("accessfilepath", "nid")
-        .agg(
-            F.count("delay").cast("int").alias("n_delays"),
-            F.count_if(F.col("delay") <= ON_TIME_DAYS).cast("int").alias("n_on_time"),
-        )
-    )
-    all_on_time, any_known = F.col("n_on_time") == JUDGED_APPOINTMENTS, F.col("n_delays") > 0
-    verdict = F.when(all_on_time, ADHERENT).when(any_known, NOT_ADHERENT)
-    return counts.withColumn("adherence", verdict)
+    return _judge_adherence(_recent_pickups(pickups, PATIENT_KEY))
+
+
+def adherence_and_last_pickup(pickups: DataFrame, through: date) -> DataFrame:
+    """:func:`adherence` and, from the same pass, the last ``pickup`` through a date, or null."""
+    sided = pickups.withColumn("in_time", F.col("datatarv") <= through)
+    last = F.max(F.when(F.col("in_time"), F.struct(*PICKUP_ORDER, "dias"))).alias("pickup")
+    return _judge_adherence(_recent_pickups(sided, [*PATIENT_KEY, "in_time"]), last)
 
 
 def pickup_days(pickups: DataFrame, *more: Column) -> DataFrame:
@@ -102,5 +96,29 @@ def missed_appointments(pickups: DataFrame, as_of: date) -> DataFrame:
     return overdue.where(F.col("days_overdue") > GRACE_DAYS)
 
 
+def _recent_pickups(pickups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    distinct = pickups.groupBy(*keys, *PICKUP_ORDER).agg(F.max("dias").alias("dias"))
+    return latest_rows(distinct, keys, PICKUP_ORDER, JUDGED_APPOINTMENTS + 1)
+
+
+def _judge_adherence(recent: DataFrame, *more: Column) -> DataFrame:
+    # The order in which the rows come out of the ranking, so that they are not sorted again.
+    newest_first = Window.partitionBy(*PATIENT_KEY).orderBy(*map(F.desc, PICKUP_ORDER))
+    judged = F.row_number().over(newest_first) <= JUDGED_APPOINTMENTS
+    delay = days_between(F.lead("dataproxima").over(newest_first), "datatarv")
+    n_delays, n_on_time = F.count("delay"), F.count_if(F.col("delay") <= ON_TIME_DAYS)
+    verdict = F.when(n_on_time == JUDGED_APPOINTMENTS, ADHERENT).when(n_delays > 0, NOT_ADHERENT)
+    return (
+        recent.withColumn("delay", F.when(judged, delay))
+        .groupBy("accessfilepath", "nid")
+        .agg(
+            n_delays.cast("int").alias("n_delays"),
+            n_on_time.cast("int").alias("n_on_time"),
+            verdict.alias("adherence"),
+            *more,
+        )
+    )
+
+
 def _day_by_day() -> WindowSpec:
     return Window.partitionBy(*PATIENT_KEY).orderBy("datatarv")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.codes import Cd4Unit, LabTest
@@ -12,11 +12,10 @@ from caretrail.functions.columns import any_of, is_true, named
 from caretrail.functions.dates import calendar_months, calendar_years
 from caretrail.functions.labels import HIGH_VIRAL_LOAD
 from caretrail.operators.joins import append
-from caretrail.operators.ranking import latest_side_by_side
+from caretrail.operators.ranking import latest_rows
 from caretrail.periods import REPORT_DATE, add_months
-from caretrail.plans.attendance.punctuality import ADHERENT, adherence
-from caretrail.plans.eligibility.viral_loads import current_viral_loads
-from caretrail.plans.status.current import current_status
+from caretrail.plans.attendance.punctuality import ADHERENT, adherence_and_last_pickup
+from caretrail.plans.status.current import current_status, statuses_on
 from caretrail.plans.status.rules import is_active
 from caretrail.sinks.output import Output
 from caretrail.sinks.runs import resumable_run
@@ -44,6 +43,10 @@ ELIGIBLE = "eligible"
 NOT_ELIGIBLE = "not elegible"
 
 _EXCLUSIONS = ["on_isoniazid", "advanced_stage", "pregnant_or_feeding", "group_flag"]
+_CRITERIA_COLUMNS = [
+    "accessfilepath", "nid", *FACILITY, "age", "months_on_art", "adherence", *_EXCLUSIONS,
+    "suppressed", "cd4_last_high", "cd4_prior_high",
+]
 
 
 def six_month_criteria(
@@ -58,12 +61,60 @@ def six_month_criteria(
     The table holds the findings without a verdict, so that a clinician can see why a patient was
     turned down, and a changed rule needs no new pass over the visits.
     """
-    snapshot = Snapshot(spark, source)
-    treated = snapshot.pickups.where(F.col("datatarv") <= evaluation_date).select(*PATIENT_KEY)
-    criteria = _criteria_of(treated.distinct(), snapshot, evaluation_date)
+    criteria = gather_criteria(Snapshot(spark, source), evaluation_date)
     return Output(spark, output).write("six_month_criteria", criteria)
 
 
+def six_month_evidence(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    evaluation_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Store each treated patient's verdicts together with the dates and values behind them.
+
+    A clinician can then check a refusal against the patient's file. Of several memberships or
+    intake forms, one that excludes the patient is shown if there is any.
+    """
+    snapshot = Snapshot(spark, source)
+    statuses = statuses_on(snapshot, [evaluation_date])
+    membership = F.struct(_excluding_membership(evaluation_date), "datainscricao", "datasaida")
+    form = F.struct(_excluding_form(), "gravida", "tipoaleitamento")
+    papers = append(
+        [
+            snapshot.rows(tables.MEMBERSHIPS).select(*PATIENT_KEY, membership.alias("membership")),
+            snapshot.rows(tables.INTAKE_FORMS).select(*PATIENT_KEY, form.alias("form")),
+        ]
+    )
+    shown = papers.groupBy(*PATIENT_KEY).agg(
+        F.max("membership").alias("membership"), F.max("form").alias("form")
+    )
+    evidence = named(
+        vl_date="viral_load.dataresultado",
+        vl_value="viral_load.resultado",
+        cd4_last_date="last_cd4.dataresultado",
+        cd4_last_value="last_cd4.resultado",
+        cd4_prior_date="prior_cd4.dataresultado",
+        cd4_prior_value="prior_cd4.resultado",
+        group_joined="membership.datainscricao",
+        group_left="membership.datasaida",
+        gravida="form.gravida",
+        tipoaleitamento="form.tipoaleitamento",
+        first_pickup="first_pickup",
+        last_pickup="pickup.datatarv",
+        next_pickup="pickup.dataproxima",
+        last_supply="pickup.dias",
+    )
+    rows = (
+        _findings(snapshot, evaluation_date)
+        .join(statuses.select(*PATIENT_KEY, "first_pickup", "status"), PATIENT_KEY)
+        .join(shown, PATIENT_KEY, "left")
+        .select(*_CRITERIA_COLUMNS, *evidence, "status", *_verdicts(assessed=F.lit(True)))
+    )
+    return Output(spark, output).write("six_month_evidence", rows)
+
+
 def six_month_eligibility(
     spark: SparkSession,
     source: str,
@@ -83,9 +134,7 @@ def six_month_eligibility(
             "six_month/status", PATIENT_KEY, lambda: current_status(snapshot, evaluation_date)
         )
         criteria = run.table(
-            "six_month/criteria",
-            PATIENT_KEY,
-            lambda: _criteria_of(statuses.where(_was_treated()), snapshot, evaluation_date),
+            "six_month/criteria", PATIENT_KEY, lambda: gather_criteria(snapshot, evaluation_date)
         )
         return run.table(
             "six_month/eligibility", PATIENT_KEY, lambda: decide_six_month(statuses, criteria)
@@ -117,29 +166,21 @@ def six_month_facility_counts(
 
 
 def gather_criteria(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
-    """One row per patient, treated or not. Every join is one to one."""
-    findings = (
-        snapshot.patients.join(adherence(snapshot.pickups), PATIENT_KEY, "left")
-        .join(_exclusions(snapshot, evaluation_date), PATIENT_KEY, "left")
-        .join(current_viral_loads(snapshot.viral_loads, evaluation_date), PATIENT_KEY, "left")
-        .join(_last_two_cd4(snapshot, evaluation_date), PATIENT_KEY, "left")
-    )
-    criteria = named(
-        age=calendar_years("datanasc", evaluation_date),
-        months_on_art=calendar_months("datainiciotarv", evaluation_date),
-        adherence="adherence",
-        **{flag: is_true(flag) for flag in _EXCLUSIONS},
-        suppressed=F.col("vl_value") <= HIGH_VIRAL_LOAD,
-        cd4_last_high=F.col("last_cd4.resultado") >= HIGH_CD4,
-        cd4_prior_high=F.col("prior_cd4.resultado") >= HIGH_CD4,
-    )
-    return snapshot.with_facility(findings).select("accessfilepath", "nid", *FACILITY, *criteria)
+    """One row per patient who had picked up drugs by the date."""
+    return _findings(snapshot, evaluation_date).select(*_CRITERIA_COLUMNS)
 
 
 def decide_six_month(statuses: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Give treated patients the verdict of each rule. For the others, only the final one is set.
+    """Give treated patients the verdict of each rule. For the others, only the final one is set."""
+    treated = F.isnotnull("last_pickup")
+    return statuses.join(criteria.drop(*FACILITY), PATIENT_KEY, "left").select(
+        "accessfilepath", "nid", *FACILITY, "status", "outcome", treated.alias("assessed"),
+        *_verdicts(assessed=treated),
+    )
+
 
-    Under the first rule two good CD4 results outweigh any viral load. Under the second, one is
+def _verdicts(assessed: Column) -> list[Column]:
+    """Under the first rule two good CD4 results outweigh any viral load. Under the second, one is
     enough, but only where there is no viral load. The final rule is the second for active patients.
     """
     stable = (
@@ -148,35 +189,46 @@ def decide_six_month(statuses: DataFrame, criteria: DataFrame) -> DataFrame:
         & (F.col("adherence") == ADHERENT)
         & ~any_of(map(F.col, _EXCLUSIONS))
     )
+
+    def verdict(responds: Column) -> Column:
+        return F.when(stable & responds, ELIGIBLE).otherwise(NOT_ELIGIBLE)
+
     last_high, prior_high = F.col("cd4_last_high"), F.col("cd4_prior_high")
-    holds = criteria.select(
-        *PATIENT_KEY,
-        (stable & (F.col("suppressed") | (last_high & prior_high))).alias("first_holds"),
-        (stable & F.coalesce("suppressed", last_high | prior_high)).alias("second_holds"),
-    )
-    verdicts = named(
-        assessed=_was_treated(),
-        rule_1=F.when(_was_treated(), _verdict(F.col("first_holds"))),
-        rule_2=F.when(_was_treated(), _verdict(F.col("second_holds"))),
-        rule_final=_verdict(F.col("second_holds") & is_active()),
-    )
-    return statuses.join(holds, PATIENT_KEY, "left").select(
-        "accessfilepath", "nid", *FACILITY, "status", "outcome", *verdicts
+    by_second_rule = F.coalesce("suppressed", last_high | prior_high)
+    return named(
+        rule_1=F.when(assessed, verdict(F.col("suppressed") | (last_high & prior_high))),
+        rule_2=F.when(assessed, verdict(by_second_rule)),
+        rule_final=verdict(by_second_rule & is_active()),
     )
 
 
-def _criteria_of(treated: DataFrame, snapshot: Snapshot, evaluation_date: date) -> DataFrame:
-    criteria = gather_criteria(snapshot, evaluation_date)
-    return criteria.join(treated, PATIENT_KEY, "left_semi").select(*criteria.columns)
+def _findings(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
+    """The treated patients with their criteria and the rows behind them. Joins are one to one."""
+    attendance = adherence_and_last_pickup(snapshot.pickups, evaluation_date)
+    findings = (
+        snapshot.patients.join(attendance.where(F.isnotnull("pickup")), PATIENT_KEY)
+        .join(_exclusions(snapshot, evaluation_date), PATIENT_KEY, "left")
+        .join(_test_results(snapshot, evaluation_date), PATIENT_KEY, "left")
+    )
+    return snapshot.with_facility(findings).withColumns(
+        {
+            "age": calendar_years("datanasc", evaluation_date),
+            "months_on_art": calendar_months("datainiciotarv", evaluation_date),
+            **{flag: is_true(flag) for flag in _EXCLUSIONS},
+            "suppressed": F.col("viral_load.resultado") <= HIGH_VIRAL_LOAD,
+            "cd4_last_high": F.col("last_cd4.resultado") >= HIGH_CD4,
+            "cd4_prior_high": F.col("prior_cd4.resultado") >= HIGH_CD4,
+        }
+    )
 
 
-def _was_treated() -> Column:
-    """Whether a status row's patient had picked up drugs by its date."""
-    return F.isnotnull("last_pickup")
+def _excluding_form() -> Column:
+    return is_true((F.col("gravida") == 1) | F.col("tipoaleitamento").startswith("M"))
 
 
-def _verdict(holds: Column) -> Column:
-    return F.when(holds, ELIGIBLE).otherwise(NOT_ELIGIBLE)
+def _excluding_membership(evaluation_date: date) -> Column:
+    """Past members are flagged as well as present ones, as in the published lists."""
+    return ~is_true(F.col("datasaida") > evaluation_date)
 
 
 def _exclusions(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
@@ -190,12 +242,9 @@ def _exclusions(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
         "advanced_stage": snapshot.rows(tables.CONSULTS).where(
             stage.startswith("III") | stage.startswith("IV")
         ),
-        "pregnant_or_feeding": snapshot.rows(tables.INTAKE_FORMS).where(
-            (F.col("gravida") == 1) | F.col("tipoaleitamento").startswith("M")
-        ),
-        # Past members are flagged as well as present ones, as in the published lists.
+        "pregnant_or_feeding": snapshot.rows(tables.INTAKE_FORMS).where(_excluding_form()),
         "group_flag": snapshot.rows(tables.MEMBERSHIPS).where(
-            ~is_true(F.col("datasaida") > evaluation_date)
+            _excluding_membership(evaluation_date)
         ),
     }
     flags = append(
@@ -204,11 +253,31 @@ def _exclusions(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     return flags.groupBy(*PATIENT_KEY).agg(*(F.bool_or(flag).alias(flag) for flag in grounds))
 
 
-def _last_two_cd4(snapshot: Snapshot, before: date) -> DataFrame:
-    """As in the published lists, these are the CD4 results that are not filed as counts."""
+def _test_results(snapshot: Snapshot, before: date) -> DataFrame:
+    """Each patient key's ``viral_load``, ``last_cd4`` and ``prior_cd4``, from one pass.
+
+    A viral load is out of date if the card was tested later in another site file. As in the
+    published lists, the CD4 results are those that are not filed as counts.
+    """
+    test, day, is_load = F.col("codexame"), F.col("dataresultado"), F.col("is_load")
+    is_cd4 = (test == LabTest.CD4) & (F.col("codparametro") != Cd4Unit.COUNT)
     results = (
-        snapshot.results(LabTest.CD4, repeats=False)
-        .where((F.col("codparametro") != Cd4Unit.COUNT) & (F.col("dataresultado") < before))
-        .select(*PATIENT_KEY, *RESULT_ORDER)
+        snapshot.card_results(repeats=False)
+        .withColumn("is_load", test == LabTest.VIRAL_LOAD)
+        .where((is_load | is_cd4) & (day < before))
+    )
+
+    def result(wanted: Column) -> Column:
+        return F.max(F.when(wanted, F.struct(*RESULT_ORDER)))
+
+    chosen = named(
+        viral_load=result(is_load & (day == F.col("card_tested"))),
+        last_cd4=result(~is_load),
+        prior_cd4=result(~is_load & (F.col("recency") == 2)),
+    )
+    return (
+        latest_rows(results, [*PATIENT_KEY, "is_load"], RESULT_ORDER, 2)
+        .withColumn("card_tested", F.max(F.when(is_load, day)).over(Window.partitionBy("nid")))
+        .groupBy(*PATIENT_KEY)
+        .agg(*chosen)
     )
-    return latest_side_by_side(results, PATIENT_KEY, RESULT_ORDER, ["last_cd4", "prior_cd4"])

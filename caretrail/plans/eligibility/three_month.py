@@ -12,6 +12,7 @@ from caretrail.functions.dates import calendar_months, calendar_years
 from caretrail.functions.labels import HIGH_VIRAL_LOAD, IMPLAUSIBLE_VIRAL_LOAD
 from caretrail.periods import PREVIOUS_REPORT_DATE
 from caretrail.plans.eligibility.viral_loads import current_viral_loads
+from caretrail.plans.laboratory.viral_load import measured_viral_loads
 from caretrail.plans.status.current import STATUS_COLUMNS, statuses_on
 from caretrail.plans.status.rules import is_active, revised_start
 from caretrail.sinks.output import Output
@@ -82,7 +83,7 @@ def assess_three_month(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
 
 def _with_eligibility(patients: DataFrame, snapshot: Snapshot, day: date) -> DataFrame:
     """Add the verdict and its grounds to patients that come with their ``first_pickup``."""
-    plausible = snapshot.viral_loads.where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)
+    plausible = measured_viral_loads(snapshot).where(F.col("resultado") < IMPLAUSIBLE_VIRAL_LOAD)
     grounds = {
         "age": calendar_years("datanasc", day),
         "revised_start": revised_start(),

@@ -1,6 +1,11 @@
 from datetime import date, timedelta
 
-from caretrail.plans.attendance.episodes import care_episodes, care_interruptions
+from caretrail.plans.attendance.coverage import drug_supply_coverage
+from caretrail.plans.attendance.episodes import (
+    care_episodes,
+    care_interruptions,
+    time_in_care_survival,
+)
 from caretrail.plans.attendance.punctuality import pickup_adherence
 from tests.support.compare import by_nid, rows_of
 
@@ -44,3 +49,29 @@ def test_an_interruption_counts_in_the_quarter_of_its_first_uncovered_day(spark,
         if days_away:
             warehouse.pickup(nid, lapsed_on + timedelta(days_away), "2020-01-01")
     assert rows_of(care_interruptions(spark, warehouse.save())) == [(2019, 1, 3, 3, 1, 1, 1)]
+
+
+def test_a_running_spell_is_censored(spark, warehouse):
+    warehouse.pickup("lapsed", "2019-01-01", None)
+    warehouse.pickup("running", "2019-10-01", "2019-11-23")
+    curve = time_in_care_survival(spark, warehouse.save())
+    assert rows_of(curve, "duration_days", "survival") == [(58, 0.5), (81, 0.5)]
+
+
+def test_leftovers_carry_forward_but_fill_no_earlier_gap(spark, warehouse):
+    warehouse.pickup("stocked", "2018-12-01", dias=30, copies=2)
+    warehouse.pickup("stocked", "2018-12-21", "2019-01-20", dias=188)
+    warehouse.pickup("stocked", "2018-12-21", None, dias=90)
+    warehouse.pickup("stocked", "2019-12-21", dias=187)
+    warehouse.patient("left", datasaidatarv="2017-01-05")
+    warehouse.pickup("left", "2016-11-01", dias=None)
+    warehouse.patient("came back", datasaidatarv="2019-12-05")
+    warehouse.pickup("came back", "2019-12-01", dias=1)
+    warehouse.consult("came back", "2020-01-10")
+    assert rows_of(drug_supply_coverage(spark, warehouse.save()).drop("accessfilepath")) == [
+        ("came back", 2019, 21, 1, 1 / 21, 20),
+        ("left", 2016, 61, 30, 30 / 61, 31),
+        ("left", 2017, 5, 0, 0.0, 5),
+        ("stocked", 2018, 31, 31, 1.0, 0),
+        ("stocked", 2019, 355, 30, 30 / 355, 325),
+    ]

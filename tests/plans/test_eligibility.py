@@ -3,8 +3,12 @@ from datetime import date, timedelta
 import pytest
 
 from caretrail.plans.eligibility import six_month
-from caretrail.plans.eligibility.three_month import three_month_eligible_by_district
-from caretrail.sources.tables import MEMBERSHIPS
+from caretrail.plans.eligibility.three_month import (
+    three_month_eligibility,
+    three_month_eligible_by_district,
+)
+from caretrail.plans.eligibility.uptake import three_month_uptake
+from caretrail.sources.tables import INTAKE_FORMS, MEMBERSHIPS
 from tests.support.compare import by_nid, rows_of
 from tests.support.frames import Interrupted, interrupt
 
@@ -69,3 +73,53 @@ def test_three_month_eligibility_is_stored_beside_every_status(spark, warehouse,
         "mistyped load": None,
         "in a group": " Not Elegible",
     }
+
+
+def test_uptake_sets_each_long_supply_against_its_own_patient(spark, warehouse):
+    patients = [("999", 83), ("999", 82), ("999", None), ("1000", 90), (None, 90)]
+    for nid, (load, days) in enumerate(patients):
+        warehouse.patient(str(nid))
+        warehouse.pickup(str(nid), "2019-09-21", "2019-12-01", dias=days)
+        warehouse.result(str(nid), "2019-03-01", load)
+    warehouse.patient("unplaced", hdd=None)
+    warehouse.pickup("unplaced", "2019-09-01", "2019-10-01")
+    source = warehouse.save()
+    assert three_month_eligibility(spark, source).count() == 4
+    assert rows_of(three_month_uptake(spark, source)) == [
+        (None, None, 1, 0, 0, 0, 0, None),
+        ("Norte", "Alto", 5, 3, 1, 1, 1, 1 / 3),
+    ]
+
+
+def test_one_early_pickup_makes_a_patient_treated_however_many_follow(spark, warehouse):
+    for nid in ("early", "late"):
+        regular(warehouse, nid)
+    warehouse.pickup("early", "2018-01-01")
+    source = warehouse.save()
+    criteria = six_month.six_month_criteria(spark, source, evaluation_date=date(2018, 1, 1))
+    assert by_nid(criteria, "adherence") == {"early": "aderiu"}
+
+
+def test_the_evidence_shows_the_rows_that_exclude(spark, warehouse):
+    regular(warehouse, "1", viral_load="unreadable", cd4=["10", "350", "349"])
+    warehouse.add(MEMBERSHIPS, nid="1", datainscricao="2015-01-01", datasaida="2019-12-21")
+    warehouse.add(MEMBERSHIPS, nid="1", datainscricao="2019-01-01", datasaida="2019-12-22")
+    warehouse.add(INTAKE_FORMS, nid="1", tipoaleitamento="misto")
+    warehouse.add(INTAKE_FORMS, nid="1", gravida=0, tipoaleitamento="artificial")
+    row = six_month.six_month_evidence(spark, warehouse.save()).first()
+    assert (row.vl_date, row.vl_value, row.suppressed) == (date(2019, 3, 1), None, None)
+    assert (row.cd4_last_value, row.cd4_prior_value) == (349, 350)
+    assert (row.group_joined, row.gravida, row.tipoaleitamento) == (date(2015, 1, 1), None, "MISTO")
+
+
+def test_every_verdict_follows_from_its_stored_evidence(spark, sample):
+    rows = six_month.six_month_evidence(spark, sample).collect()
+    for row in rows:
+        feeding = row.gravida == 1 or (row.tipoaleitamento or "").startswith("M")
+        excluded = feeding or row.group_flag or row.on_isoniazid or row.advanced_stage
+        settled = (row.age or 0) >= 15 and (row.months_on_art or 0) >= 12
+        good_cd4 = max(row.cd4_last_value or 0, row.cd4_prior_value or 0) >= 350
+        responds = good_cd4 if row.vl_value is None else row.vl_value <= 1000
+        in_care = (row.adherence, row.status) == ("aderiu", "Active")
+        assert (row.rule_final == "eligible") == (settled and responds and in_care and not excluded)
+    assert {row.rule_final for row in rows} == {"eligible", "not elegible"}

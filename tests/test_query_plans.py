@@ -2,16 +2,21 @@
 
 import re
 
+import pytest
+
 from caretrail.operators.joins import lookup
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.punctuality import pickup_adherence
+from caretrail.plans.eligibility.six_month import gather_criteria
+from caretrail.plans.laboratory.cd4 import cd4_first_last, cd4_first_next
 from caretrail.plans.retention.cohorts import long_term_cohort
+from caretrail.plans.status.ageing import age_band_flows
 from caretrail.plans.status.monthly import MONTHLY_DATES, monthly_statuses
-from caretrail.plans.summary.measures import clinical_stage_view
+from caretrail.plans.summary.measures import clinical_stage_view, visit_measures
 from caretrail.plans.summary.patients import patient_summary_social
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import MEMBERSHIPS
-from tests.support.frames import executed_plan
+from tests.support.frames import executed_plan, rows_per_task
 
 
 def test_thirteen_months_take_one_narrow_scan_and_two_shuffles(cluster, sample):
@@ -64,3 +69,33 @@ def test_one_patients_flood_of_memberships_is_split_over_tasks(cluster, warehous
         source = warehouse.save()
     plan = executed_plan(patient_summary_social(cluster, source))
     assert re.search(r"skew=true\) \[coalesce\(nid", plan)
+
+
+def test_the_six_month_criteria_read_each_large_table_once(cluster, sample):
+    plan = executed_plan(gather_criteria(Snapshot(cluster, sample), REPORT_DATE))
+    for table in ("t_tarv", "t_resultadoslaboratorio", "t_seguimento"):
+        assert len(re.findall(rf"FileScan.*/{table}\.parquet", plan)) == 1
+
+
+def test_age_band_flows_take_four_shuffles(cluster, sample):
+    assert executed_plan(age_band_flows(cluster, sample)).count("Exchange hashpartitioning") == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "second_day", "second_test"),
+    [
+        (cd4_first_last, "2019-02-01", {"codexame": "CD4", "codparametro": "ABSOLUTO"}),
+        (cd4_first_next, "2019-02-01", {"codexame": "CD4", "codparametro": "ABSOLUTO"}),
+        (visit_measures, "2019-01-01", {"codexame": "ALT"}),
+    ],
+)
+def test_no_task_makes_a_quarter_of_one_cards_product(
+    cluster, warehouse, job, second_day, second_test
+):
+    warehouse.patient("1")
+    for value in map(str, range(1000)):
+        warehouse.result("1", "2019-01-01", value, codexame="CD4", codparametro="ABSOLUTO")
+        warehouse.result("1", second_day, value, **second_test)
+    counts = rows_per_task(job(cluster, warehouse.save()))
+    assert sum(counts) == 1_000_000
+    assert max(counts) < 250_000
