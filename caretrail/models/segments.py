@@ -13,7 +13,7 @@ from caretrail.models.features import attendance_through
 from caretrail.periods import REPORT_DATE
 from caretrail.scratch import cached, materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot
 
 # The shares that patients are compared on, with the count of pickup days behind each.
 SHARES = {"late_share": "n_late", "gap_share": "n_gaps", "long_share": "n_long"}
@@ -35,7 +35,7 @@ def attendance_clusters(
     """
     shares = ((F.col(count) / F.col("n_days")).alias(share) for share, count in SHARES.items())
     patients = materialize(
-        attendance_through(Snapshot(spark, source).pickups, [as_of])
+        attendance_through(RawSnapshot(spark, source).pickups, [as_of])
         .where(F.col("n_days") >= MIN_PICKUP_DAYS)
         .select("accessfilepath", "nid", *shares)
     )

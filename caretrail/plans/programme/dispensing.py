@@ -13,7 +13,7 @@ from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.checks import require_same_count
 from caretrail.periods import EVALUATION_START
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import PATIENT_KEY, PICKUPS
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
@@ -41,7 +41,7 @@ def dispensing_counts(
     counts in both, because pickups do not say at which facility they took place.
     """
     target, unclassified = Output(spark, output), Observation()
-    dispensings = district_dispensings(Snapshot(spark, source), first_date)
+    dispensings = district_dispensings(RawSnapshot(spark, source), first_date)
     observed = dispensings.observe(unclassified, F.count("*").alias("n_rows"))
     stored = target.write_extracts("classified_pickups", classified(observed), "provincia")
     require_same_count(unclassified.get["n_rows"], stored.count(), "classifying pickups")
@@ -56,7 +56,7 @@ def qc_dispensing_reconciliation(
 
     ``date_share`` is what would be left of the count if distinct dates were taken for pickups.
     """
-    dispensings = classified(district_dispensings(Snapshot(spark, source), first_date))
+    dispensings = classified(district_dispensings(RawSnapshot(spark, source), first_date))
     report = _monthly(dispensings, F.sum("stored_rows").alias("n_rows"))
     rows, pickups, dates = F.sum("n_rows"), F.sum("n_pickups"), F.sum("n_dates")
     return report.groupBy(*_DISTRICT).agg(
@@ -75,7 +75,7 @@ def approx_patients_served(
 
     One HyperLogLog sketch per site and year is stored. Wider groups are unions of those.
     """
-    pickups = Snapshot(spark, source).pickups
+    pickups = RawSnapshot(spark, source).pickups
     sketches = pickups.groupBy("accessfilepath", F.year("datatarv").alias("pickup_year")).agg(
         # Hashed first, because a sketch skips empty text.
         F.hll_sketch_agg(F.xxhash64("nid"), SKETCH_BITS).alias("sketch")

@@ -19,7 +19,7 @@ from caretrail.functions.labels import ABSENCE_REASONS
 from caretrail.operators.joins import lookup
 from caretrail.periods import EVALUATION_START
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import FACILITY, PATIENT_KEY, TRACINGS
 
 
@@ -71,7 +71,7 @@ def lost_patient_reasons(
     There is one row per tracing entry of a known patient whose first missed day is in the given
     fiscal years. Reasons that are not on the tracing form are null.
     """
-    snapshot, missed = Snapshot(spark, source), "datacomecoufaltar"
+    snapshot, missed = RawSnapshot(spark, source), "datacomecoufaltar"
     in_period = fiscal_year(missed).between(first_fiscal_year, last_fiscal_year)
     absences = snapshot.events(TRACINGS).where(in_period)
     traced = snapshot.with_facility(lookup(absences, snapshot.patients, PATIENT_KEY, "inner"))

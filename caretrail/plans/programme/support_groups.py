@@ -11,7 +11,7 @@ from caretrail.functions.columns import is_true
 from caretrail.functions.dates import month_starts
 from caretrail.periods import EVALUATION_START, REPORT_DATE
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import Snapshot
+from caretrail.sources.snapshot import RawSnapshot, Snapshot
 from caretrail.sources.tables import FACILITY, GROUP_KEY, GROUPS
 
 
@@ -26,7 +26,7 @@ def support_group_list(
 
     Every stored row is shown as it was entered, also repeats and ends before starts.
     """
-    groups = founded_groups(Snapshot(spark, source), first_date)
+    groups = founded_groups(RawSnapshot(spark, source), first_date)
     return Output(spark, output).write_extracts("support_group_list", groups, "provincia")
 
 

@@ -4,7 +4,11 @@ import pytest
 
 from caretrail.operators.checks import CheckFailed
 from caretrail.plans.enrolment import facilities
-from caretrail.plans.enrolment.patients import import_enrolment_files
+from caretrail.plans.enrolment.patients import (
+    enrolment_patients,
+    enrolment_rejected_lines,
+    import_enrolment_files,
+)
 from caretrail.sinks.versioned import VersionedTable
 from tests.support.compare import by_nid, rows_of
 from tests.support.frames import frame
@@ -82,3 +86,28 @@ def test_namesakes_in_several_provinces_are_reconciled_in_order(spark):
     new = [("new", "A", "D", province, n) for province, n in (("P", 2), ("Q", 3), ("R", 4))]
     reconciled = facilities.reconcile_eligible(frame(spark, ELIGIBLE, old + new))
     assert rows_of(reconciled, "provincia", "n_eligible") == [(None, 5), ("Q", 3), ("Q", 4)]
+
+
+def test_a_card_keeps_the_row_with_both_its_latest_dates(spark, warehouse):
+    # A made-up extract; its last line is broken on purpose.
+    warehouse.extract(
+        "site.txt",
+        "new",
+        "nid,maxofdatatarv,maxofdataproxima,maxofdataseguimento,maxofdataproximaconsulta",
+        "in,1-Jan-19,19-Mar-19,1-Jan-19,17-Jul-19",
+        "in,1-Dec-18,,1-Dec-18,",
+        "out,1-Jan-19,18-Mar-19,1-Jan-19,18-Jul-19",
+        "split,2-Jan-19,,1-Jan-19,",
+        "split,1-Jan-19,,2-Jan-19,",
+        "undated,,,,",
+        '"open,,,,',
+    )
+    source = warehouse.save()
+    assert by_nid(enrolment_patients(spark, source), "enrol3mo", "enrol6mo") == {
+        "in": (1, 1),
+        "out": (0, 0),
+        "undated": (0, 0),
+    }
+    totals = facilities.enrolment_facility_totals(spark, source)
+    assert rows_of(totals, "enrol3mo", "enrol6mo") == [(1, 1)]
+    assert rows_of(enrolment_rejected_lines(spark, source), "line_no") == [(8,)]

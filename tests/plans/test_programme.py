@@ -1,4 +1,5 @@
 import math
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,11 @@ from caretrail.definitions import definition
 from caretrail.operators.checks import CheckFailed
 from caretrail.plans.attendance.punctuality import approx_lateness_percentiles
 from caretrail.plans.programme import dispensing
-from caretrail.plans.programme.support_groups import support_group_list
-from caretrail.sources.tables import GROUPS
-from tests.support.compare import rows_of, run_sql
+from caretrail.plans.programme.care_models import care_model_evaluation
+from caretrail.plans.programme.patient_lists import diagnosis_to_treatment
+from caretrail.plans.programme.support_groups import support_group_list, support_group_trend
+from caretrail.sources.tables import GROUPS, MEMBERSHIPS
+from tests.support.compare import by_nid, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -66,5 +69,45 @@ def test_each_province_gets_its_own_extract(spark, warehouse, output):
     warehouse.add(GROUPS, numgaac=2, hdd="AAA002", datainicio="2015-10-01")
     warehouse.add(GROUPS, numgaac=3, hdd="AAA002", datainicio="2015-09-30")
     support_group_list(spark, warehouse.save(), output)
-    south = spark.read.parquet(f"{output}/support_group_list/extract=Sul")
+    south = spark.read.parquet(f"{output}/support_group_list/extract=Sul-*")
     assert rows_of(south, "provincia", "numgaac") == [("Sul", 2)]
+
+
+def test_a_group_ends_at_its_first_end_on_or_after_its_start(spark, warehouse):
+    lives = [(1, "2015-10-31", "2015-10-31"), (2, "2015-10-01", None), (3, None, "2015-11-01")]
+    lives += [(4, "2015-10-05", "2015-10-04"), (4, "2015-11-05", "2015-12-01")]
+    for number, start, end in lives:
+        dates = {"datainicio": start, "datadesintegracao": end}
+        warehouse.add(GROUPS, copies=2, numgaac=number, hdd="AAA001", **dates)
+    trend = support_group_trend(spark, warehouse.save(), last_date=date(2015, 12, 1))
+    assert [row[2:] for row in rows_of(trend)] == [(3, 1, 2), (0, 0, 2), (0, 1, 1)]
+
+
+def test_waits_for_treatment_may_be_negative_or_open(spark, warehouse):
+    warehouse.patient("started before", "2015-09-30", datadiagnostico="2015-10-01")
+    warehouse.patient("waiting", None, datadiagnostico="2015-10-01")
+    warehouse.patient("too early", datadiagnostico="2015-09-30")
+    waits = diagnosis_to_treatment(spark, warehouse.save())
+    assert by_nid(waits, "days_to_start") == {"started before": -1, "waiting": None}
+
+
+def test_cases_are_compared_with_the_controls_of_their_own_stratum(spark, warehouse, output):
+    def patient(nid, days, retained, **record):
+        warehouse.patient(nid, **record)
+        warehouse.pickup(nid, "2018-12-21", "2020-01-01" if retained else "2019-02-01", dias=days)
+
+    patient("case", 83, True, datadiagnostico="2017-01-10")
+    patient("control", 35, True, datadiagnostico="2017-01-11")
+    patient("lost control", 21, False)
+    patient("neither", 36, False)
+    patient("ageless case", 187, False, datanasc=None)
+    patient("ageless control", 30, False, datanasc=None)
+    patient("unmatched case", 90, True, datanasc="1988-12-31")
+    warehouse.add(MEMBERSHIPS, nid="neither", datainscricao="2018-12-21", copies=2)
+    warehouse.add(MEMBERSHIPS, nid="case", datainscricao="2018-01-01", datasaida="2018-12-21")
+    assert rows_of(care_model_evaluation(spark, warehouse.save(), output)) == [
+        ("long_supply", "Norte", 3, 2, 0.5, 0.25),
+        ("same_day_start", "Norte", 1, 0, None, None),
+        ("support_group", "Norte", 1, 1, 0.0, 2 / 3),
+    ]
+    assert spark.read.parquet(f"{output}/care_model_patients").count() == 6 + 1 + 7

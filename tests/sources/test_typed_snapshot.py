@@ -1,21 +1,31 @@
 """The typed load's output is a snapshot in its own right, and a cheaper one to read."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from caretrail.definitions import definition
+from caretrail.catalog import all_jobs
+from caretrail.definitions import definition, has_definition
+from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.episodes import care_episodes
+from caretrail.plans.laboratory.viral_load import viral_load_suppression
+from caretrail.plans.programme.patient_lists import lost_patient_reasons
 from caretrail.plans.quality.dates import date_field_audit
-from caretrail.plans.retention.cohorts import retention_12m
+from caretrail.plans.retention.cohorts import long_term_cohort, retention_12m
 from caretrail.plans.status.current import active_status
 from caretrail.plans.status.history import status_visit_history
+from caretrail.plans.summary.measures import clinical_stage_view
 from caretrail.plans.summary.patients import patient_summary
 from caretrail.plans.summary.switches import regimen_switch
 from caretrail.plans.warehouse.load import warehouse_typed_load
+from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot, SourceError
-from tests.support.compare import assert_matches_sql
-from tests.support.frames import executed_plan
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.frames import Interrupted, executed_plan, interrupt
+
+JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
 
 @pytest.fixture(scope="module")
@@ -48,27 +58,68 @@ def test_date_filters_reach_the_files(cluster, typed):
 
 
 def test_bucketed_tables_are_grouped_and_joined_without_a_shuffle(cluster, bucketed):
-    for job in (patient_summary, status_visit_history, care_episodes):
+    for job in (patient_summary, status_visit_history, regimen_switch):
         assert "Exchange hashpartitioning" not in executed_plan(job(cluster, bucketed))
     assert [table for table in cluster.catalog.listTables() if not table.isTemporary] == []
 
 
-def test_a_table_with_a_hot_patient_loses_its_buckets(spark, warehouse, output):
-    def bucketed_tables():
-        warehouse_typed_load(spark, warehouse.save(), output, buckets=4)
-        return {layout.parent.stem for layout in Path(output, "typed").glob("*/_buckets.json")}
+def test_a_cohort_from_bucketed_tables_shuffles_only_aggregates(cluster, bucketed):
+    plan = executed_plan(long_term_cohort(Snapshot(cluster, bucketed), [12], REPORT_DATE))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert len(shuffled) <= 1
+    assert all("partial_max" in below for below in shuffled)
+
 
+def test_buckets_are_honoured_even_with_a_hot_patient(spark, warehouse, output):
     for nid in map(str, range(12)):
         warehouse.patient(nid)
-        warehouse.pickup(nid, "2019-01-01")
-    assert bucketed_tables() == {"t_paciente", "t_tarv"}
-    for _ in range(5):
-        warehouse.pickup("0", "2019-02-01")
-    assert bucketed_tables() == {"t_paciente"}
-    reloaded = Snapshot(spark, f"{output}/typed")
-    assert (reloaded.patients.count(), reloaded.pickups.count()) == (12, 17)
+        warehouse.pickup("0", "2019-01-01")
+    warehouse_typed_load(spark, warehouse.save(), output, buckets=4)
+    assert len(list(Path(output, "typed").glob("*/_buckets.json"))) == 9
+    loaded = Snapshot(spark, f"{output}/typed")
+    assert (loaded.patients.count(), loaded.pickups.count()) == (12, 12)
 
 
-def test_a_job_that_inspects_raw_text_refuses_typed_tables(spark, typed):
+def test_a_stopped_reload_is_refused_until_it_is_run_again(spark, warehouse, output, monkeypatch):
+    for nid in ("moved", "stayed"):
+        warehouse.patient(nid)
+        warehouse.result(nid, "2019-05-01", "40")
+    warehouse_typed_load(spark, warehouse.save(), output)
+    warehouse.result("moved", "2019-06-01", "40", accessfilepath="a file without this patient")
+    source = warehouse.save()
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Output, "write", interrupt)
+        warehouse_typed_load(spark, source, output)
+    with pytest.raises(SourceError, match="last load was stopped"):
+        viral_load_suppression(spark, f"{output}/typed")
+    warehouse_typed_load(spark, source, output)
+    assert rows_of(viral_load_suppression(spark, f"{output}/typed"), "nid") == [("stayed",)]
+
+
+@pytest.mark.parametrize(
+    "job", [date_field_audit, clinical_stage_view, care_episodes, lost_patient_reasons]
+)
+def test_a_job_that_needs_raw_text_repeats_or_orphans_refuses_typed_tables(spark, typed, job):
     with pytest.raises(SourceError, match="reads the raw tables"):
-        date_field_audit(spark, typed)
+        job(spark, typed)
+
+
+@pytest.fixture(scope="module")
+def typed_runs(request, spark, awkward, bucketed):
+    """Start all selected jobs at once: on small data, one alone leaves most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(JOBS[name](spark, bucketed), definition(name), awkward)
+
+    selected = [item for item in request.session.items if "typed_runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item.callspec.id: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_gives_the_raw_answer_or_refuses(typed_runs, name):
+    try:
+        typed_runs[name].result()
+    except SourceError as refusal:
+        assert re.search("reads the raw tables|enrolment_lines is missing", str(refusal))

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from caretrail.definitions import definition
+from caretrail.models.demand import drug_demand_forecast
 from caretrail.models.dropout import dropout_examples, dropout_risk_model
 from caretrail.models.segments import SHARES, attendance_clusters
 from caretrail.models.viral_load import high_viral_load_model, viral_load_examples
+from caretrail.periods import add_months, monthly_dates
 from caretrail.sources.snapshot import Snapshot
 from tests.support.compare import assert_matches_sql, by_nid, rows_of
 
@@ -97,3 +99,31 @@ def test_too_little_variety_gives_fewer_segments(spark, warehouse, patients):
         for month in range(1, 8):
             warehouse.pickup(str(nid), date(2019, month, 1))
     assert rows_of(attendance_clusters(spark, warehouse.save()), "segment") == [(0,)] * patients
+
+
+def test_the_demand_forecast_beats_repeating_the_last_month(spark, large, output):
+    forecast = drug_demand_forecast(spark, large, output)
+    assert_matches_sql(forecast.drop("forecast_days"), definition("dispensed_days"), large)
+    actual, predicted = np.array(rows_of(forecast, "actual_days", "forecast_days")).T
+    reported = spark.read.parquet(f"{output}/demand_forecast_error").first()
+    assert reported.forecast_error == pytest.approx(np.abs(predicted - actual).sum() / actual.sum())
+    assert reported.forecast_error < min(0.2, reported.last_month_error)
+
+
+@pytest.mark.parametrize("snapshot", ["awkward", "empty"])
+def test_every_sparse_series_gets_a_finite_forecast(request, spark, snapshot):
+    source = request.getfixturevalue(snapshot)
+    forecast = drug_demand_forecast(spark, source)
+    assert_matches_sql(forecast.drop("forecast_days"), definition("dispensed_days"), source)
+    assert all(0 <= days < np.inf for (days,) in rows_of(forecast, "forecast_days"))
+
+
+def test_the_forecast_knows_nothing_of_its_own_months(spark, warehouse):
+    warehouse.patient("1", datasaidatarv="2019-09-20", codestado="OBITOU")
+    for day in monthly_dates(date(2018, 1, 3), 21):
+        warehouse.pickup("1", day, add_months(day, 1), dias=30, codregime="OLD", copies=2)
+    warehouse.pickup("1", "2019-10-01", "2020-04-01", dias=180, codregime="OLD")
+    warehouse.pickup("1", "2019-11-01", dias=30, codregime="NEW")
+    forecast = rows_of(drug_demand_forecast(spark, warehouse.save()))
+    assert [row[3] for row in forecast] == [180, 0, 0]
+    assert [row[4] for row in forecast] == pytest.approx([30] * 3)
