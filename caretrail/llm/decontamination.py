@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from caretrail.llm.arrays import bounds_of
-from caretrail.llm.frames import parts_for, stored, total, utf8
+from caretrail.llm.frames import attach, parts_for, stored, total, utf8
 from caretrail.llm.texts import Words, split_words
 
 _LEAKS = """struct<
@@ -47,9 +47,9 @@ def find_benchmark_leaks(
     maximal ``spans`` of hit words: ``start`` and ``end`` (exclusive) in code points of the original
     text, ``first_word`` and ``n_words``.
 
-    Nothing is shuffled. The automaton takes some 500 bytes per byte of benchmark text, so one is
-    built and broadcast for about ``max_benchmark_bytes`` at a time. A larger benchmark gives the
-    same result in several passes; raise the bound as far as the workers' memory allows.
+    The automaton takes some 400 bytes per byte of benchmark text. Up to ``max_benchmark_bytes`` it
+    is broadcast whole and no document is shuffled. A larger benchmark gives the same result in
+    several passes; raise the bound as far as the workers' memory allows.
 
     Null texts and fields have no words. An item without an id marks words but is not listed.
     Repeated items count once; repeated rows and rows without an id are scanned like any other.
@@ -65,11 +65,19 @@ def find_benchmark_leaks(
     marked = docs.withColumn("leaks", F.lit(None).cast(_LEAKS))
     for number in range(n_passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
-        earlier = stored(marked) if number else marked
-        marked = earlier.withColumn("leaks", _scan_for(own, window))
+        if number:
+            marked = _with_stored_leaks(docs, marked)
+        marked = marked.withColumn("leaks", _scan_for(own, window))
     return marked.withColumn("contaminated", F.size("leaks.spans") > 0)
 
 
+def _with_stored_leaks(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """End a pass, which frees its automaton. Only the findings are stored, not the texts."""
+    digest = F.sha2(utf8(), 256)
+    found = marked.where(F.size("leaks.spans") > 0).select(digest.alias("digest"), "leaks")
+    return attach(docs, stored(found.distinct()), digest=digest)
+
+
 def _scan_for(items: DataFrame, window: int) -> Column:
     """The column ``leaks`` with the hits of these items added."""
     automaton = items.sparkSession.sparkContext.broadcast(_automaton(items.collect(), window))
