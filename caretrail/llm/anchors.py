@@ -34,6 +34,7 @@ from caretrail.llm.texts import ROW_BITS, Joined, chunks
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+_BUNDLES = "bucket long, doc_ids array<long>, prints array<int>"
 
 
 def shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -43,15 +44,18 @@ def shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     """
     n_buckets = parts_for(total(texts, F.length("text")), TEXT_BYTES_PER_BUCKET)
     deal = partial(_deal_anchors, min_bytes=min_bytes, n_buckets=n_buckets)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        return _shared_anchors(bucket, n_buckets)
+
     shared = (
         # In a fixed order, a task that is run again deals its anchors out as it did before.
         texts.sortWithinPartitions(*TEXT_KEY)
-        .mapInArrow(deal, "bucket long, doc_ids array<long>, prints array<int>")
+        .mapInArrow(deal, _BUNDLES)
+        .groupBy("bucket")
+        .applyInArrow(compare, _BUNDLES)
         .groupBy("bucket")
-        .applyInArrow(_shared_anchors, "doc_id long, prints array<int>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("prints")).alias("prints"))
+        .applyInArrow(_by_document, "doc_id long, prints array<int>")
     )
     return texts.join(shared, "doc_id").mapInArrow(
         partial(_stretches, min_bytes=min_bytes),
@@ -104,12 +108,20 @@ def _deal_anchors(
         )
 
 
-def _shared_anchors(bucket: pa.Table) -> pa.Table:
+def _shared_anchors(bucket: pa.Table, n_buckets: int) -> pa.Table:
+    """The anchors with several holders, dealt into buckets again, this time by document."""
     prints, doc_ids = flattened(bucket["prints"]), flattened(bucket["doc_ids"])
     order = np.argsort(prints)
     _, n_holders = runs(prints[order])
     shared = order[np.repeat(n_holders > 1, n_holders)]
-    return pa.table(bundle("doc_id", doc_id=doc_ids[shared], prints=prints[shared]))
+    prints, doc_ids = prints[shared], doc_ids[shared]
+    buckets = (mix(doc_ids) % np.uint64(n_buckets)).astype(np.int64)
+    return pa.table(bundle("bucket", bucket=buckets, doc_ids=doc_ids, prints=prints))
+
+
+def _by_document(bucket: pa.Table) -> pa.Table:
+    prints, doc_ids = flattened(bucket["prints"]), flattened(bucket["doc_ids"])
+    return pa.table(bundle("doc_id", doc_id=doc_ids, prints=prints))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
