@@ -28,7 +28,7 @@ from caretrail.llm.arrays import (
     sliding_min,
 )
 from caretrail.llm.frames import TEXT_KEY, parts_for, total
-from caretrail.llm.texts import ROW_BITS, Joined, chunks
+from caretrail.llm.texts import ROW_BITS, Joined, blocks, chunks
 
 # This much text has about 700,000 anchors, which one task compares in memory.
 TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -45,7 +45,7 @@ def shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     n_buckets = parts_for(total(texts, F.length("text")), TEXT_BYTES_PER_BUCKET)
     deal = partial(_deal_anchors, min_bytes=min_bytes, n_buckets=n_buckets)
 
-    def compare(bucket: pa.Table) -> pa.Table:
+    def compare(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _shared_anchors(bucket, n_buckets)
 
     shared = (
@@ -108,15 +108,22 @@ def _deal_anchors(
         )
 
 
-def _shared_anchors(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """The anchors with several holders, dealt into buckets again, this time by document."""
-    prints, doc_ids = flattened(bucket["prints"]), flattened(bucket["doc_ids"])
-    order = np.argsort(prints)
-    _, n_holders = runs(prints[order])
-    shared = order[np.repeat(n_holders > 1, n_holders)]
-    prints, doc_ids = prints[shared], doc_ids[shared]
-    buckets = (mix(doc_ids) % np.uint64(n_buckets)).astype(np.int64)
-    return pa.table(bundle("bucket", bucket=buckets, doc_ids=doc_ids, prints=prints))
+def _shared_anchors(bucket: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The anchors with several holders, dealt into buckets again, this time by document.
+
+    Only one holder of each anchor is remembered, so a common one takes no more memory than others.
+    """
+    prints, doc_ids = np.zeros(0, np.int32), np.zeros(0, np.int64)
+    for block in blocks(bucket, TEXT_BYTES_PER_BUCKET):
+        prints = np.concatenate([prints, flattened(block["prints"])])
+        doc_ids = np.concatenate([doc_ids, flattened(block["doc_ids"])])
+        order = np.argsort(prints)
+        prints, doc_ids = prints[order], doc_ids[order]
+        firsts, n_holders = runs(prints)
+        shared = np.repeat(n_holders > 1, n_holders)
+        buckets = (mix(doc_ids[shared]) % np.uint64(n_buckets)).astype(np.int64)
+        yield bundle("bucket", bucket=buckets, doc_ids=doc_ids[shared], prints=prints[shared])
+        prints, doc_ids = prints[firsts], doc_ids[firsts]
 
 
 def _by_document(bucket: pa.Table) -> pa.Table:

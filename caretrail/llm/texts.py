@@ -41,6 +41,19 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, rows["text"].to_pylist()
 
 
+def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """Gather small batches into tables of about ``n_bytes``."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.Table.from_batches(block)
+            block, size = [], 0
+    if block:
+        yield pa.Table.from_batches(block)
+
+
 def text_chunks(column: pa.Array) -> Iterator[list[bytes]]:
     """The texts of one binary column, cut as by :func:`chunks`."""
     return (texts for _, texts in chunks([pa.record_batch({"text": column})]))

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caretrail.llm.anchors import shared_stretches
+from caretrail.llm import anchors
 from caretrail.llm.frames import keyed_texts
 from caretrail.llm.queries import suffix_array_dedup
 from caretrail.llm.substrings import remove_repeated_passages
@@ -73,10 +73,19 @@ def test_it_agrees_with_brute_force_also_when_hot_keys_are_split(spark, width, s
     assert removals(spark, rows, width, shard_bytes=shard_bytes) == brute_force(rows, width)
 
 
+def test_anchors_meet_across_buckets_batches_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "TEXT_BYTES_PER_BUCKET", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    rows = [(n, f"{prose(n % 31, 12)} {n} {prose(99, 12)} {prose(100 + n, 4)}") for n in range(150)]
+    assert removals(session, rows) == brute_force(rows, 50)
+
+
 def test_unique_text_never_reaches_the_suffix_sort(spark):
     passage = prose(0, 30)
     rows = [(n, prose(n, 400) + passage + prose(n + 50, 400)) for n in range(1, 9)]
-    stretches = rows_of(shared_stretches(keyed_texts(documents(spark, rows)), 50), "doc_id", "text")
+    texts = keyed_texts(documents(spark, rows))
+    stretches = rows_of(anchors.shared_stretches(texts, 50), "doc_id", "text")
     for _, own in groupby(stretches, key=lambda row: row[0]):
         text = b"".join(row[1] for row in own)
         assert passage.encode() in text
