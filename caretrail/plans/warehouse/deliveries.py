@@ -12,7 +12,7 @@ from caretrail.operators.joins import lookup
 from caretrail.sinks.output import Output
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import Snapshot, SourceError
-from caretrail.sources.tables import PICKUP_KEY, PICKUPS
+from caretrail.sources.tables import BY_SITE_GROUP, PICKUP_KEY, PICKUPS
 
 _COLUMNS = ["accessfilepath", "idtarv", "nid", "datatarv", "dataproxima", "dias", "codregime"]
 
@@ -39,7 +39,7 @@ def merge_deliveries(deliveries: Mapping[int, DataFrame], target: Output) -> Dat
     A delivery's rows and the note that it is merged are committed together, so after a stop the
     table is as it was and the next call goes on from there.
     """
-    table = target.versioned("pickups", PICKUP_KEY, sharded_by="accessfilepath")
+    table = target.versioned("pickups", PICKUP_KEY, BY_SITE_GROUP)
     for number in sorted(deliveries):
         merge_delivery(table, number, deliveries[number])
     return table.read()

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and counts only once a small commit file names it, so a job that
 stops midway leaves the earlier table as it was. An upsert writes just the changed rows. A table
-can be sharded by a key column; reading some keys and compacting then touch only their shards.
+can be stored in shards; reading some keys and compacting then touch only their shards.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,6 @@ from caretrail.operators.ranking import latest_ties
 
 log = logging.getLogger(__name__)
 
-SHARDS = 64
-
 # A shard that has gathered more change folders than this is rewritten as one folder.
 MAX_CHANGE_FOLDERS = 8
 
@@ -44,7 +42,10 @@ class _Commit(NamedTuple):
 
 
 class VersionedTable:
-    """A table with one writer at a time. Null key values match each other."""
+    """A table with one writer at a time. Null key values match each other.
+
+    ``sharded_by`` is a SQL expression of key columns with a few thousand integer values at most.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str], sharded_by: str | None = None
@@ -78,7 +79,7 @@ class VersionedTable:
         commit = self._current()
         if keys is None or not self.sharded_by:
             return self._merged(commit, {*commit.bases, *commit.changes}, keys)
-        touched = keys.agg(F.collect_set(self._shard())).first()[0]
+        touched = keys.agg(F.collect_set(F.expr(self.sharded_by))).first()[0]
         return self._merged(commit, [f"shard={number}" for number in touched], keys)
 
     def replace(
@@ -182,13 +183,10 @@ class VersionedTable:
         if self.sharded_by:
             # Rebalancing gives a small shard one file and splits a large one over tasks.
             partition_by = "shard"
-            rows = rows.withColumn(partition_by, self._shard()).hint("rebalance", partition_by)
+            rows = rows.withColumn("shard", F.expr(self.sharded_by)).hint("rebalance", "shard")
         rows.write.parquet(self._data_path(name), partitionBy=partition_by)
         return self._shards_in(name)
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(self.sharded_by), F.lit(SHARDS))
-
     def _shards_in(self, name: str) -> dict[str, str]:
         if not self.sharded_by:
             return {_WHOLE: name}

@@ -20,6 +20,10 @@ PICKUP_KEY = ["idtarv", "accessfilepath"]
 PLACE_NAMES = ["provincia", "distrito", "designacao"]
 FACILITY = ["hdd", *PLACE_NAMES]
 
+# Two ways to shard a stored table: each site file alone, or in groups for the sake of fewer files.
+BY_SITE = "xxhash64(accessfilepath)"
+BY_SITE_GROUP = f"pmod({BY_SITE}, 16)"
+
 # "First" and "last" among a patient's events follow these columns, nulls lowest.
 PICKUP_ORDER = ["datatarv", "dataproxima", "idtarv"]
 CONSULT_ORDER = ["dataseguimento", "dataproximaconsulta"]

@@ -1,7 +1,7 @@
 """The two ways in which a stream keeps a table current. Both tolerate a replayed batch.
 
-Sites send their files one by one, so all tables are sharded by site file: a batch reads and
-rewrites only the shards of the sites that it holds.
+Sites send their files one by one, so all tables are sharded by site file: a batch reads only the
+history of the sites that it holds, and only their shards are compacted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caretrail.scratch import cached
 from caretrail.sinks.output import Output
+from caretrail.sources.tables import BY_SITE, BY_SITE_GROUP
 
 # Bounds the work that one micro-batch can hold, and so the work that a stop can lose.
 FILES_PER_BATCH = 1000
@@ -21,8 +22,6 @@ FILES_PER_BATCH = 1000
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_SITE = "accessfilepath"
-
 
 @dataclass(frozen=True)
 class History:
@@ -66,7 +65,7 @@ def keep_aggregate(
     aggregate: DataFrame, target: Output, name: str, key: Sequence[str]
 ) -> DataFrame:
     """Mirror a streaming aggregate in a table, writing only the groups that each batch changes."""
-    table = target.versioned(name, key, _SITE)
+    table = target.versioned(name, key, BY_SITE_GROUP)
     drain(aggregate, target, name, lambda changed, _: table.upsert(changed))
     return table.read() if table.exists() else table.replace(_no_rows(aggregate))
 
@@ -85,8 +84,8 @@ def keep_derived(
     which amends or withdraws what the batch disproves. Several tables can share a history: one
     that is new or has fallen behind is first derived from it whole, without reading the source.
     """
-    known = target.versioned(f"_history/{history.name}", history.key, _SITE)
-    table = target.versioned(name, key, _SITE)
+    known = target.versioned(f"_history/{history.name}", history.key, BY_SITE)
+    table = target.versioned(name, key, BY_SITE_GROUP)
 
     def progress() -> dict[str, int]:
         return {"history_version": known.version()}

@@ -43,7 +43,8 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table, pairs, mo
 
 def test_only_the_shards_of_changed_keys_are_read_and_compacted(spark, output, pairs, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
-    table, quiet = versioned.VersionedTable(spark, output, ["key"], "key"), pairs(("quiet", 0))
+    table = versioned.VersionedTable(spark, output, ["key"], sharded_by="xxhash64(key)")
+    quiet = pairs(("quiet", 0))
     table.replace(pairs(("quiet", 1), ("busy", 2), ("gone", 3)))
     (quiet_file,) = table.read(quiet).inputFiles()
     for x in (4, 5):
