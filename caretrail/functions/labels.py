@@ -15,6 +15,9 @@ from caretrail.functions.columns import ColumnOrName, as_column
 HIGH_VIRAL_LOAD = 1000
 IMPLAUSIBLE_VIRAL_LOAD = 10_000_000
 
+# CD4 cells per microlitre below which immune suppression is severe.
+SEVERE_CD4 = 200
+
 # The suppression indicator's labels for a viral load that is high, and for one that is not.
 FAILED = "FAILED"
 NOT_FAILED = "NOT FAILED"
@@ -87,13 +90,19 @@ def cd4_severity(cd4_count: ColumnOrName) -> Column:
     """The degree of immune suppression at a CD4 count. Fractions between bands have none."""
     cells = as_column(cd4_count)
     return (
-        F.when(cells < 200, "SEVERE IMMUNOSUPPRESION")
-        .when(cells.between(200, 349), "ADVANCED IMMUNOSUPPRESION")
+        F.when(cells < SEVERE_CD4, "SEVERE IMMUNOSUPPRESION")
+        .when(cells.between(SEVERE_CD4, 349), "ADVANCED IMMUNOSUPPRESION")
         .when(cells.between(350, 499), "MILD IMMUNOSUPPRESION")
         .when(cells >= 500, "NOT SIGNIFICANT IMMUNOSUPPRESION")
     )
 
 
+def is_advanced_stage(clinical_stage: ColumnOrName) -> Column:
+    """Whether a stage, with or without a suffix, is III or IV."""
+    stage = as_column(clinical_stage)
+    return stage.startswith("III") | stage.startswith("IV")
+
+
 def pickup_type(days_supplied: ColumnOrName) -> Column:
     """One, three or six months of drugs; ``Other`` for any other or an unknown supply."""
     days = as_column(days_supplied)

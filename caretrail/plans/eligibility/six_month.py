@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caretrail.codes import Cd4Unit, LabTest
 from caretrail.functions.columns import any_of, is_true, named
 from caretrail.functions.dates import calendar_months, calendar_years
-from caretrail.functions.labels import HIGH_VIRAL_LOAD
+from caretrail.functions.labels import HIGH_VIRAL_LOAD, is_advanced_stage
 from caretrail.operators.joins import append
 from caretrail.operators.ranking import latest_rows
 from caretrail.periods import REPORT_DATE, add_months
@@ -233,15 +233,12 @@ def _excluding_membership(evaluation_date: date) -> Column:
 
 def _exclusions(snapshot: Snapshot, evaluation_date: date) -> DataFrame:
     """One row per patient key that has any ground for exclusion, from a single shuffle."""
-    stage = F.col("estadiooms")
     grounds = {
         "on_isoniazid": snapshot.rows(tables.MEDICINES).where(
             F.col("codtratamento").startswith("ISONIAZ")
             & (F.col("datatratamento") >= add_months(evaluation_date, -6))
         ),
-        "advanced_stage": snapshot.rows(tables.CONSULTS).where(
-            stage.startswith("III") | stage.startswith("IV")
-        ),
+        "advanced_stage": snapshot.all_rows(tables.CONSULTS).where(is_advanced_stage("estadiooms")),
         "pregnant_or_feeding": snapshot.rows(tables.INTAKE_FORMS).where(_excluding_form()),
         "group_flag": snapshot.rows(tables.MEMBERSHIPS).where(
             _excluding_membership(evaluation_date)

@@ -12,15 +12,8 @@ from caretrail.operators.joins import append, lookup
 from caretrail.plans.status.rules import revised_start
 from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
-from caretrail.sources.snapshot import ORPHAN_RESULTS, Snapshot, loading_typed
-from caretrail.sources.tables import (
-    CLINIC_TABLES,
-    CONSULTS,
-    LAB_RESULTS,
-    PATIENT_KEY,
-    PICKUPS,
-    Table,
-)
+from caretrail.sources.snapshot import SET_ASIDE, TABLES_KEPT_WHOLE, Snapshot, loading_typed
+from caretrail.sources.tables import CLINIC_TABLES, CONSULTS, PATIENT_KEY, PICKUPS, Table
 
 QUARANTINE_REASONS = ("no_nid", "no_patient", "no_date")
 
@@ -112,9 +105,9 @@ def _load_table(
         return target.write(f"quarantine/{table.name}", rejected.distinct())
 
     loaded, quarantined = run_concurrently(target.spark, store_typed, store_rejected)
-    if table is LAB_RESULTS:
-        unlisted = quarantined.where(F.col("reason") == "no_patient").drop("reason")
-        target.write(f"typed/{ORPHAN_RESULTS}", table.typed(unlisted))
+    if table in TABLES_KEPT_WHOLE:
+        set_aside = table.typed(quarantined.drop("reason"))
+        target.write(f"typed/{SET_ASIDE}/{table.file_name}", set_aside)
     fates = ((raw, F.lit("read")), (loaded, F.lit("loaded")), (quarantined, F.col("reason")))
     name = F.lit(table.name)
     return append(rows.select(*named(table_name=name, fate=fate)) for rows, fate in fates)

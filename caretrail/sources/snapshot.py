@@ -30,8 +30,10 @@ MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 # A typed snapshot has this folder, with a numbered note for each load begun and each one ended.
 _LOAD_NOTES = "_loads"
-# It also keeps the laboratory rows without a patient, since they count for their card.
-ORPHAN_RESULTS = "orphan_results"
+# It also keeps, typed, the quarantined rows of these tables. A result without a patient still
+# counts for its card, and the stage of an undated consultation for its patient.
+SET_ASIDE = "set_aside"
+TABLES_KEPT_WHOLE = (LAB_RESULTS, CONSULTS)
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -126,14 +128,19 @@ class Snapshot:
         """Dated viral loads, with or without a readable value, repeats included."""
         return self.results(LabTest.VIRAL_LOAD)
 
+    def all_rows(self, table: Table) -> DataFrame:
+        """:meth:`rows` of one of ``TABLES_KEPT_WHOLE``, with those that a load has set aside."""
+        rows = self.rows(table)
+        if not self.is_typed:
+            return rows
+        others = self.spark.read.schema(rows.schema).parquet(self._path(table, SET_ASIDE))
+        return rows.unionByName(self._filtered(others))
+
     def card_results(self, *, repeats: bool = True) -> DataFrame:
         """The laboratory :meth:`events` of all cards, also in files where they have no patient."""
-        results = self.events(LAB_RESULTS, repeats=repeats)
-        if not self.is_typed:
-            return results
-        layout = LAB_RESULTS.already_typed()
-        orphans = self.spark.read.schema(layout.schema).parquet(f"{self.folder}/{ORPHAN_RESULTS}")
-        return results.unionByName(layout.events(self._filtered(orphans)))
+        if self.is_typed:
+            return self._layout(LAB_RESULTS).events(self.all_rows(LAB_RESULTS))
+        return self.events(LAB_RESULTS, repeats=repeats)
 
     def results(self, test: str, *, repeats: bool = True) -> DataFrame:
         """The :meth:`events` of one laboratory test."""
@@ -191,8 +198,8 @@ class Snapshot:
                 rows = keep(rows)
         return rows
 
-    def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.file_name}"
+    def _path(self, table: Table, *subfolder: str) -> str:
+        return "/".join([self.folder, *subfolder, table.file_name])
 
     def _require_present(self, table: Table) -> None:
         if not self.has(table):

@@ -123,3 +123,14 @@ def test_every_verdict_follows_from_its_stored_evidence(spark, sample):
         in_care = (row.adherence, row.status) == ("aderiu", "Active")
         assert (row.rule_final == "eligible") == (settled and responds and in_care and not excluded)
     assert {row.rule_final for row in rows} == {"eligible", "not elegible"}
+
+
+def test_facility_counts_take_only_treated_patients_of_named_facilities(spark, warehouse):
+    regular(warehouse, "eligible", viral_load="1000")
+    regular(warehouse, "high load", viral_load="1001")
+    for nid, hdd in (("lapsed", "AAA001"), ("unplaced", None)):
+        warehouse.patient(nid, hdd=hdd)
+        warehouse.pickup(nid, "2019-10-01", "2019-11-22")
+    warehouse.patient("untreated")
+    counts = six_month.six_month_facility_counts(spark, warehouse.save())
+    assert rows_of(counts) == [("Norte", "Alto", "CS Um", 2, 1, 1, 2)]

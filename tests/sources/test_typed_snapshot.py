@@ -63,11 +63,11 @@ def test_bucketed_tables_are_grouped_and_joined_without_a_shuffle(cluster, bucke
     assert [table for table in cluster.catalog.listTables() if not table.isTemporary] == []
 
 
-def test_a_cohort_from_bucketed_tables_shuffles_only_aggregates(cluster, bucketed):
+def test_a_cohort_from_bucketed_tables_shuffles_no_visits(cluster, bucketed):
     plan = executed_plan(long_term_cohort(Snapshot(cluster, bucketed), [12], REPORT_DATE))
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
-    assert len(shuffled) <= 1
-    assert all("partial_max" in below for below in shuffled)
+    (of_visits,) = (below for below in shuffled if "datainiciotarv" not in below)
+    assert "partial_max" in of_visits
 
 
 def test_buckets_are_honoured_even_with_a_hot_patient(spark, warehouse, output):
