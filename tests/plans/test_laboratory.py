@@ -3,6 +3,7 @@ from datetime import date, timedelta
 from caretrail.plans.laboratory.cd4 import cd4_first_last, cd4_first_next
 from caretrail.plans.laboratory.failure import virological_failure
 from caretrail.plans.laboratory.matrices import cd4_visit_matrices, viral_load_visit_matrices
+from caretrail.plans.laboratory.turnaround import viral_load_turnaround
 from caretrail.plans.laboratory.validation import lab_results_validation
 from caretrail.plans.laboratory.viral_load import (
     suppressed_tests_statistics,
@@ -132,3 +133,15 @@ def test_a_day_with_loads_of_both_classes(spark, warehouse):
     in_year = viral_load_year_statuses(spark, source)
     assert rows_of(in_year, "vl_status") == [("FAILED",), ("NOT FAILED",)]
     assert rows_of(suppressed_tests_statistics(spark, source), "ano", "n_cells") == [(2018, 1)]
+
+
+def test_turnaround_leaves_out_missing_and_impossible_requests(spark, warehouse):
+    back = date(2019, 9, 21)
+    warehouse.patient("1")
+    for days in (-1, 0, 28, 29, 100):
+        warehouse.result("1", back, "40", datapedido=back - timedelta(days), copies=2)
+    warehouse.result("1", "2019-09-20", "40")
+    assert rows_of(viral_load_turnaround(spark, warehouse.save())) == [
+        ("Norte", 2019, 1, 0, None, None, None),
+        ("Norte", 2020, 5, 4, 28, 100, 0.5),
+    ]

@@ -1,5 +1,5 @@
 import math
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,9 +9,11 @@ from caretrail.operators.checks import CheckFailed
 from caretrail.plans.attendance.punctuality import approx_lateness_percentiles
 from caretrail.plans.programme import dispensing
 from caretrail.plans.programme.care_models import care_model_evaluation
+from caretrail.plans.programme.late_presentation import advanced_disease_at_start
 from caretrail.plans.programme.patient_lists import diagnosis_to_treatment
 from caretrail.plans.programme.support_groups import support_group_list, support_group_trend
-from caretrail.sources.tables import GROUPS, MEMBERSHIPS
+from caretrail.plans.programme.tracing import tracing_outcomes
+from caretrail.sources.tables import GROUPS, MEMBERSHIPS, TRACINGS
 from tests.support.compare import by_nid, rows_of, run_sql
 
 
@@ -111,3 +113,33 @@ def test_cases_are_compared_with_the_controls_of_their_own_stratum(spark, wareho
         ("support_group", "Norte", 1, 1, 0.0, 2 / 3),
     ]
     assert spark.read.parquet(f"{output}/care_model_patients").count() == 6 + 1 + 7
+
+
+def test_an_absence_ends_with_the_first_pickup_after_its_first_day(spark, warehouse):
+    missed = date(2019, 9, 20)
+    for days_away in (0, 90, 91, 93):
+        warehouse.patient(str(days_away))
+        warehouse.add(TRACINGS, nid=str(days_away), datacomecoufaltar=missed, copies=2)
+        warehouse.pickup(str(days_away), missed + timedelta(days_away))
+    warehouse.patient("unplaced", hdd=None)
+    for day in ("2019-09-22", "2019-09-23", None):
+        warehouse.add(TRACINGS, nid="unplaced", datacomecoufaltar=day)
+    assert rows_of(tracing_outcomes(spark, warehouse.save())) == [
+        (None, 2020, 1, 0, 0, 1, 0.0),
+        ("Norte", 2019, 4, 1, 1, 2, 0.25),
+    ]
+
+
+def test_only_findings_around_the_start_show_advanced_disease(spark, warehouse):
+    start, count = date(2017, 1, 10), {"codexame": "CD4", "codparametro": "ABSOLUTO"}
+    for value, days in {"199": -180, "200": 0, "50": -181, "<200": 0}.items():
+        warehouse.patient(value, start)
+        warehouse.result(value, start + timedelta(days), value, **count)
+    for stage, days in {"iii b": 30, "IV": 31, "II": 0, "": 0}.items():
+        warehouse.patient(f"stage {stage}", start)
+        warehouse.consult(f"stage {stage}", start + timedelta(days), estadiooms=stage)
+    warehouse.patient("unplaced", "2012-01-01", hdd=None)
+    assert rows_of(advanced_disease_at_start(spark, warehouse.save())) == [
+        (None, 2012, 1, 0, 0, 0, None),
+        ("Norte", 2017, 8, 4, 2, 2, 0.5),
+    ]
