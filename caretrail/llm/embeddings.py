@@ -1,9 +1,10 @@
 """Near duplicates among embeddings, found through a product-quantised index.
 
-Every distinct vector is a member of one inverted list and a query to several. Members and queries
-of a list meet in tiles of bounded size. There, table look-ups give each query's distance to each
-coded member. A pair whose distance, less the member's coding error, is within the threshold is
-reranked by its exact cosine. So the codes lose no pair; only the choice of lists can.
+Every distinct vector is a member of one inverted list and a query to several. Members travel as
+codes and queries at half precision, and they meet in tiles of bounded size. There, table look-ups
+give each query's distance to each member. Only the few whose distance, less the member's coding
+error, is within the threshold have their full vectors fetched, to be reranked by the exact cosine.
+So the codes lose no pair; only the choice of lists can.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ from caretrail.operators.joins import lookup
 
 # There are never more lists than the training sample can give this many vectors each.
 SAMPLES_PER_LIST = 8
-# Covers the rounding of single-precision distances.
-_SLACK = 2e-3
+# A member's codes are this many times smaller than a query, so a tile takes as many times more.
+MEMBERS_PER_QUERY = 8
+# Covers the queries' half precision and the distances' single precision.
+_SLACK = 3e-3
+_CODED = "probes array<int>, codes binary, error float, query binary"
 _CELL = ["label", "width", "list_id"]
 _TILE = [*_CELL, "query_block", "member_block"]
+_SEAT = [*_TILE, "node", "is_member"]
 
 
 def embedding_classes(
@@ -37,7 +42,7 @@ def embedding_classes(
     within: str | None = None,
     recall: float = 0.999,
     max_training_rows: int = 20_000,
-    block_rows: int = 1024,
+    block_rows: int = 512,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) whose cosine, in double precision, reaches a threshold.
 
@@ -46,7 +51,7 @@ def embedding_classes(
     id that links lead to; and ``kept``, true for that vector. No pair below the threshold is
     linked. The index is trained on ``max_training_rows`` vectors at most, which also bounds its
     size, and holds all. It probes enough lists to find ``recall`` of the pairs right at the
-    threshold. A task holds about ``block_rows`` members and as many queries at a time.
+    threshold. A tile has about ``block_rows`` queries, which does not change the result.
 
     A row links to nothing and is kept if its id or ``within`` value is null, or its vector is
     null, empty, zero or has a null or non-finite component. Rows with one id are one item; if they
@@ -67,12 +72,17 @@ def embedding_classes(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encode(batches, ProductQuantiser(**index.value))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return tally_links(tile, *_close_pairs(tile, ProductQuantiser(**index.value), threshold))
+    def screen(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, ProductQuantiser(**index.value), threshold).select(_SEAT)
 
-    coded = f"{nodes.schema.toDDL()}, probes array<int>, codes array<tinyint>, error float"
-    tiles = _tiles(stored(nodes.mapInArrow(encode, coded)), block_rows)
-    tallies = tiles.groupBy(_TILE).applyInArrow(search, TALLY_SCHEMA)
+    def rerank(tile: pa.Table) -> pa.Table:
+        return tally_links(tile, *_close_pairs(tile, threshold))
+
+    coded = stored(nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, {_CODED}"))
+    tiles = _tiles(coded, block_rows)
+    shortlisted = stored(tiles.groupBy(_TILE).applyInArrow(screen, tiles.select(_SEAT).schema))
+    in_full = shortlisted.join(coded.select("node", "copies", "probes", "vector"), "node")
+    tallies = in_full.groupBy(_TILE).applyInArrow(rerank, TALLY_SCHEMA)
     classes = link_classes(lookup(items, nodes, ["label", "vector"]), tallies, "vec_id")
     return attach(vectors, classes, vec_id=F.col("vec_id")).withColumns(
         {
@@ -120,11 +130,22 @@ def _encode(batches: Iterator[pa.RecordBatch], index: ProductQuantiser) -> Itera
         widths = batch["width"].to_numpy()
         for width in set(widths):
             rows = batch.filter(widths == width)
-            probes, codes, errors = index.encode(_directions(rows["vector"]))
-            for name, matrix in (("probes", probes), ("codes", codes.astype(np.int8))):
-                sizes = np.full(len(rows), matrix.shape[1])
-                rows = rows.append_column(name, list_column(matrix.ravel(), sizes))
-            yield rows.append_column("error", pa.array(errors, pa.float32()))
+            directions = _directions(rows["vector"])
+            probes, codes, errors = index.encode(directions)
+            yield (
+                rows.append_column("probes", list_column(probes.ravel(), list(map(len, probes))))
+                .append_column("codes", _packed(codes))
+                .append_column("error", pa.array(errors, pa.float32()))
+                .append_column("query", _packed(directions.astype(np.float16)))
+            )
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), dtype).reshape(len(rows), -1)
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
@@ -133,7 +154,7 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     at_home = F.col("list_id") == F.col("probes")[0]
     cells = visits.groupBy(*_CELL).agg(
         F.ceil(F.count("*") / block_rows).alias("n_query_blocks"),
-        F.ceil(F.count_if(at_home) / block_rows).alias("n_member_blocks"),
+        F.ceil(F.count_if(at_home) / (MEMBERS_PER_QUERY * block_rows)).alias("n_member_blocks"),
     )
 
     def seats(own: str, other: str) -> Column:
@@ -145,30 +166,40 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.col(f"n_{other}_blocks") - 1), seat)
 
     as_member = F.when(at_home, seats("member", "query")).otherwise(F.array())
-    return lookup(visits, cells.where("n_member_blocks > 0"), _CELL, "inner").select(
-        *visits.columns, F.inline(F.concat(seats("query", "member"), as_member))
+    seated = lookup(visits, cells.where("n_member_blocks > 0"), _CELL, "inner").select(
+        "*", F.inline(F.concat(seats("query", "member"), as_member))
+    )
+    content = F.when(F.col("is_member"), F.col("codes")).otherwise(F.col("query"))
+    return seated.select(*_SEAT, "error", content.alias("content"))
+
+
+def _shortlist(tile: pa.Table, index: ProductQuantiser, threshold: float) -> pa.Table:
+    """The queries and members of a tile that the codes cannot rule out of every pair."""
+    is_member, nodes = tile["is_member"].to_numpy(), tile["node"].to_numpy()
+    queries, members = tile.filter(~is_member), tile.filter(is_member)
+    if not (queries and members):
+        return tile.slice(0, 0)
+    distances = index.distances(
+        _unpacked(queries["content"], np.float16),
+        tile["list_id"][0].as_py(),
+        _unpacked(members["content"], np.uint8),
     )
+    near = distances <= math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _SLACK
+    near &= nodes[~is_member, None] != nodes[is_member]
+    return pa.concat_tables([queries.filter(near.any(axis=1)), members.filter(near.any(axis=0))])
 
 
-def _close_pairs(
-    tile: pa.Table, index: ProductQuantiser, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the pairs that reach the threshold and that no other tile counts."""
     is_member, nodes = tile["is_member"].to_numpy(), tile["node"].to_numpy()
     queries, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
-    directions = _directions(tile["vector"])
-    codes, probes = (flattened(tile[name]).reshape(len(tile), -1) for name in ("codes", "probes"))
-
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members] + _SLACK
-    near = index.distances(directions[queries], tile["list_id"][0].as_py(), codes[members]) <= reach
 
     # Two vectors that probe each other's lists meet twice; the smaller id then does the asking.
-    probed = np.zeros((len(index.centroids), len(members)), bool)
+    probes = flattened(tile["probes"]).reshape(len(tile), -1)
+    probed = np.zeros((probes.max() + 1, len(members)), bool)
     probed[probes[members].T, np.arange(len(members))] = True
-    near &= (nodes[queries, None] < nodes[members]) | ~probed[probes[queries, 0]]
+    own = (nodes[queries, None] < nodes[members]) | ~probed[probes[queries, 0]]
 
-    asking, asked = near.any(axis=1), near.any(axis=0)
-    queries, members = queries[asking], members[asked]
-    cosines = directions[queries] @ directions[members].T
-    left, right = np.nonzero(near[asking][:, asked] & (cosines >= threshold))
+    directions = _directions(tile["vector"])
+    left, right = np.nonzero(own & (directions[queries] @ directions[members].T >= threshold))
     return queries[left], members[right]

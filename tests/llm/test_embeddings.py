@@ -61,7 +61,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert sum(n_links for n_links, _, _ in found.values()) >= 0.99 * 4000
 
 
-@pytest.mark.parametrize("block_rows", [1024, 60])
+@pytest.mark.parametrize("block_rows", [512, 12])
 def test_a_large_group_is_counted_exactly_also_across_tiles(spark, block_rows):
     draw = np.random.default_rng(3)
     scattered = unit(draw.standard_normal((500, 32)))
