@@ -123,7 +123,8 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
         "path_quality",
         _sigmoid(posterior).alias("quality"),
     )
-    return attach(docs, scores, identity=identity)
+    # Until the join ``quality`` holds the key, so that texts are shuffled only if they are used.
+    return attach(docs.withColumn("quality", identity), scores, identity=F.col("quality"))
 
 
 def site_posteriors(evidence: DataFrame) -> DataFrame:
