@@ -62,6 +62,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[runs(ordered)[0]]
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in ascending order, and where each came from.
+
+    Where a key and its index fit into one word, sorting those words is much faster than argsort.
+    """
+    index_bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - index_bits):
+        order = np.argsort(keys)
+        return keys[order], order
+    words = keys << index_bits
+    words |= np.arange(len(keys))
+    words.sort()
+    return words >> index_bits, words & ((1 << index_bits) - 1)
+
+
 def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in a sorted array, or -1."""
     if not len(ordered):

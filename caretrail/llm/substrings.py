@@ -76,8 +76,9 @@ def _sharded_pieces(stretches: DataFrame, min_bytes: int, shard_bytes: int) -> D
     """The pieces with their ``shard``, and whether their key is ``split`` over several."""
     n_shards = parts_for(_PIECE_OVERLAP * total(stretches, F.length("text")), shard_bytes)
     pieces = stretches.mapInArrow(partial(_pieces, min_bytes=min_bytes), _PIECES)
-    n_parts = F.ceil(F.sum(F.length("text")) / shard_bytes).alias("n_parts")
-    hot_keys = stored(pieces.groupBy("key").agg(n_parts).where(F.col("n_parts") > 1))
+    sizes = stretches.mapInArrow(partial(_sizes, min_bytes=min_bytes), "key long, n_bytes long")
+    n_parts = F.ceil(F.sum("n_bytes") / shard_bytes).alias("n_parts")
+    hot_keys = stored(sizes.groupBy("key").agg(n_parts).where(F.col("n_parts") > 1))
     part = F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts"))
     return lookup(pieces, hot_keys, ["key"]).select(
         *TEXT_KEY,
@@ -88,25 +89,34 @@ def _sharded_pieces(stretches: DataFrame, min_bytes: int, shard_bytes: int) -> D
     )
 
 
+def _cuts(stretches: Joined, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The stretch, start, end and key of pieces that hold each window once, under its own key."""
+    keys = sliding_min(overlapping(stretches.buffer, "<u8") * GOLDEN, min_bytes - 7)
+    opens = np.append(True, keys[1:] != keys[:-1])
+    # Periodic text keeps one key for ever, so it is also cut at fixed distances.
+    opens[:: 64 * min_bytes] = opens[stretches.starts] = True
+    owners, starts = stretches.within(np.flatnonzero(opens), min_bytes)
+    ends = np.minimum(np.append(starts[1:], len(keys)) + min_bytes - 1, stretches.ends[owners])
+    return owners, starts, ends, keys[starts].view(np.int64)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    for _, texts in chunks(batches):
+        _, starts, ends, keys = _cuts(Joined(texts), min_bytes)
+        yield pa.record_batch({"key": keys, "n_bytes": ends - starts})
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut stretches so that each window lies in exactly one piece, which has the window's key."""
     for chunk, texts in chunks(batches):
         joined = Joined(texts)
-        rows, positions = joined.windows(min_bytes)
-        keys = sliding_min(overlapping(joined.buffer, "<u8") * GOLDEN, min_bytes - 7)[positions]
-        # Periodic text keeps one key for ever, so it is also cut at fixed distances.
-        opens = positions % (64 * min_bytes) == 0
-        opens[runs(keys)[0]] = opens[runs(rows)[0]] = True
-        firsts = np.flatnonzero(opens)
-        owners, starts = rows[firsts], positions[firsts]
-        ends = starts + np.diff(firsts, append=len(positions)) + min_bytes - 1
+        owners, starts, ends, keys = _cuts(joined, min_bytes)
         pieces = [joined.buffer[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         offsets = chunk["start"].to_numpy() - joined.starts
         yield (
             chunk.select(TEXT_KEY)
             .take(owners)
             .append_column("start", pa.array(starts + offsets[owners]))
-            .append_column("key", pa.array(keys[firsts].view(np.int64)))
+            .append_column("key", pa.array(keys))
             .append_column("text", pa.array(pieces, pa.binary()))
         )
 

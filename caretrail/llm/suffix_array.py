@@ -9,58 +9,66 @@ from __future__ import annotations
 
 import numpy as np
 
-from caretrail.llm.arrays import runs
+from caretrail.llm.arrays import sort_with_order
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start positions of all suffixes of a string of positive integers, in sorted order."""
     length = len(symbols)
-    if length < 2:
-        return np.arange(length)
-    text = np.concatenate([symbols, np.zeros(3, np.int64)])
-    order = _merge_remaining(text, _sort_sample(text, length), length)
-    return order[len(order) - length :]
+    if length < 8:
+        return np.array(sorted(range(length), key=lambda at: symbols[at:].tolist()), np.int64)
+    # Padding makes all classes equally long, and ends each in a triple that occurs nowhere else.
+    # It falls, and stays below the text, so its own suffixes sort first and shortest first.
+    n_triples = length // 3 + 1
+    padding = np.arange(3 * n_triples + 2 - length)[::-1]
+    text = np.concatenate([symbols + np.int64(len(padding)), padding])
+    strands = [text[offset::3][:n_triples] for offset in range(5)]
+    return _merge_remaining(strands, _sort_sample(strands))[-length:]
 
 
-def _sort_sample(text: np.ndarray, length: int) -> np.ndarray:
-    """Sort the suffixes of the cover by their first triples, and recurse on the names of ties."""
-    # The empty suffix joins in where the first class would not otherwise end in padding.
-    sample = np.concatenate([np.arange(1, length + 1, 3), np.arange(2, length, 3)])
-    triples = _sort_key(text[sample], text[sample + 1], text[sample + 2])
-    order = np.argsort(triples)
-    _, ties = runs(triples[order])
-    if len(ties) < len(sample):
-        names = np.empty(len(sample), np.int32)
-        names[order] = np.repeat(np.arange(1, len(ties) + 1), ties)
-        del triples, order, ties
-        order = suffix_array(names)
-    return sample[order]
+def _sort_sample(strands: list[np.ndarray]) -> np.ndarray:
+    """Sort the suffixes of the cover by their first triples, and recurse on the names of ties.
 
+    ``strands[k][i]`` is the symbol at ``3 i + k``. The sample is all of class 1, then of class 2.
+    """
+    triples, order = sort_with_order(_sort_keys(strands[1:4], strands[2:5]))
+    ascending_names = np.cumsum(np.diff(triples, prepend=-1) > 0)
+    if ascending_names[-1] == len(order):
+        return order
+    names = np.empty(len(order), np.int32)
+    names[order] = ascending_names
+    del triples, order, ascending_names
+    return suffix_array(names)
 
-def _merge_remaining(text: np.ndarray, sample: np.ndarray, length: int) -> np.ndarray:
+
+def _merge_remaining(strands: list[np.ndarray], sample: np.ndarray) -> np.ndarray:
     """Sort the suffixes at multiples of 3 and place them among the sorted sample."""
-    rank = np.zeros(len(text), np.int32)
-    rank[sample] = np.arange(1, len(sample) + 1)
-    rest = np.arange(0, length, 3)
-    rest = rest[np.argsort(_sort_key(text[rest], rank[rest + 1]))]
+    n_triples, in_sample = len(strands[0]), np.arange(len(sample))
+    ranks = np.empty(len(sample), np.int32)
+    ranks[sample] = in_sample + 1
+    at_1, at_2 = np.split(ranks, 2)
+    at_4 = np.append(at_1[1:], 0)
 
-    places, classes = np.arange(len(rest)), sample % 3
-    for steps in (1, 2):
-        both = np.concatenate([rest, sample[classes == steps]])
-        keys = _sort_key(*(text[both + step] for step in range(steps)), rank[both + steps])
-        places += np.searchsorted(keys[len(rest) :], keys[: len(rest)])
+    by_one, class_1 = np.split(_sort_keys([strands[0], at_1], [strands[1], at_2]), 2)
+    by_two, class_2 = np.split(_sort_keys([*strands[:2], at_2], [*strands[2:4], at_4]), 2)
+    by_one, rest = sort_with_order(by_one)
+    sample_before = np.searchsorted(np.sort(class_1), by_one)
+    sample_before += np.searchsorted(np.sort(class_2), by_two[rest])
+    rest_before = np.cumsum(np.bincount(sample_before, minlength=len(sample) + 1))[:-1]
 
-    merged = np.full(len(rest) + len(sample), -1)
-    merged[places] = rest
-    merged[merged < 0] = sample
+    merged = np.empty(3 * n_triples, np.int64)
+    merged[in_sample[:n_triples] + sample_before] = 3 * rest
+    merged[in_sample + rest_before] = 3 * sample + 1 - (sample >= n_triples) * (3 * n_triples - 1)
     return merged
 
 
-def _sort_key(key: np.ndarray, *further: np.ndarray) -> np.ndarray:
-    """One 64-bit integer per row that orders the rows as their columns do, from left to right."""
+def _sort_keys(upper: list[np.ndarray], lower: list[np.ndarray]) -> np.ndarray:
+    """For the rows of two tables, given by columns, integers that order them as the columns do."""
+    keys, *further = (np.concatenate(halves, dtype=np.int64) for halves in zip(upper, lower))
     for column in further:
         base = int(column.max()) + 1
-        if (int(key.max()) + 1) * base >= 1 << 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * base + column
-    return key
+        if (int(keys.max()) + 1) * base >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= base
+        keys += column
+    return keys
