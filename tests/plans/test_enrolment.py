@@ -111,3 +111,26 @@ def test_a_card_keeps_the_row_with_both_its_latest_dates(spark, warehouse):
     totals = facilities.enrolment_facility_totals(spark, source)
     assert rows_of(totals, "enrol3mo", "enrol6mo") == [(1, 1)]
     assert rows_of(enrolment_rejected_lines(spark, source), "line_no") == [(8,)]
+
+
+def test_facilities_in_one_list_or_vintage_only_are_kept(spark, warehouse):
+    # Made-up extracts, in which every line is a three-month pickup.
+    header, pickup = "nid,provincia,distrito,designacao,maxofdatatarv,maxofdataproxima", "1-Jan-19"
+    places = {"old": ["Norte,Alto,CS Um"], "new": ["Norte,Alto,CS Um"] * 2 + ["Norte,,"]}
+    for vintage, own in places.items():
+        lines = (f"{nid},{place},{pickup},1-Apr-19" for nid, place in enumerate(own))
+        warehouse.extract(f"{vintage}.txt", vintage, header, *lines)
+    warehouse.patient("1")
+    warehouse.result("1", "2019-03-21", "40")
+    source = warehouse.save()
+    totals = facilities.enrolment_vintage_upsert(spark, source)
+    assert rows_of(totals, "designacao", "enrol3mo", "found_in") == [
+        (None, 1, "new"),
+        ("CS Um", 2, "both"),
+    ]
+    merged = facilities.eligible_enrolled_merge(spark, source)
+    assert rows_of(merged, "vintage", "designacao", "n_eligible", "merge_side", "kept") == [
+        ("new", None, None, 1, True),
+        ("new", "CS Um", 1, 3, False),
+        ("old", "CS Um", None, 1, True),
+    ]

@@ -10,7 +10,7 @@ from caretrail.plans.attendance.punctuality import approx_lateness_percentiles
 from caretrail.plans.programme import dispensing
 from caretrail.plans.programme.care_models import care_model_evaluation
 from caretrail.plans.programme.late_presentation import advanced_disease_at_start
-from caretrail.plans.programme.patient_lists import diagnosis_to_treatment
+from caretrail.plans.programme.patient_lists import diagnosis_to_treatment, lost_patient_reasons
 from caretrail.plans.programme.support_groups import support_group_list, support_group_trend
 from caretrail.plans.programme.tracing import tracing_outcomes
 from caretrail.sources.tables import GROUPS, MEMBERSHIPS, TRACINGS
@@ -143,3 +143,24 @@ def test_only_findings_around_the_start_show_advanced_disease(spark, warehouse):
         (None, 2012, 1, 0, 0, 0, None),
         ("Norte", 2017, 8, 4, 2, 2, 0.5),
     ]
+
+
+def test_reasons_of_two_fiscal_years(spark, warehouse):
+    warehouse.patient("1", None)
+    reasons = {"2017-09-20": "viajou", "2017-09-21": " viajou", "2018-12-21": "?", "2019-09-20": ""}
+    for day, code in reasons.items():
+        warehouse.add(TRACINGS, nid="1", datacomecoufaltar=day, codmotivoabandono=code)
+    listed = lost_patient_reasons(spark, warehouse.save())
+    assert rows_of(listed, "fiscal_quarter", "age", "months_on_art", "reason") == [
+        (1, 27, None, "Travel"),
+        (2, 28, None, None),
+        (4, 29, None, "No reason Specified"),
+    ]
+
+
+def test_the_reconciliation_shows_the_repeats_that_the_report_merged(spark, warehouse):
+    warehouse.pickup("1", "2015-10-01", dias=30, copies=3)
+    for day in ("2015-09-30", "2015-10-01", None):
+        warehouse.pickup("2", day, dias=30)
+    reconciled = dispensing.qc_dispensing_reconciliation(spark, warehouse.save())
+    assert rows_of(reconciled) == [("Norte", "Alto", 4, 2, 1, 2, 0.5)]
