@@ -130,17 +130,21 @@ def _compare_suffixes(shard: pa.Table, min_bytes: int) -> pa.Table:
     np.minimum.at(first_holders, piece_of, doc_ids)
     earliest = _earliest_holders(pieces, first_holders, min_bytes)
 
-    rows, offsets = expand(pieces.lengths[piece_of] - min_bytes + 1)
+    # All windows of a piece's later copies are repeats, so their first stands for the rest.
+    n_windows = pieces.lengths[piece_of] - min_bytes + 1
+    stands_for = np.where(doc_ids > first_holders[piece_of], n_windows, 1)
+    rows, offsets = expand(n_windows // stands_for)
     positions = pieces.starts[piece_of][rows] + offsets
     repeated = earliest[positions] < doc_ids[rows]
 
-    def findings(firsts: np.ndarray, n_windows: np.ndarray | int, windows: pa.Array) -> pa.Table:
+    def findings(firsts: np.ndarray, counts: np.ndarray | int, windows: pa.Array) -> pa.Table:
         begins = starts[rows[firsts]] + offsets[firsts]
         keys = {name: shard[name].take(rows[firsts]) for name in TEXT_KEY}
-        ends = begins + n_windows + min_bytes - 1
+        ends = begins + counts + min_bytes - 1
         return pa.table({**keys, "start": begins, "end": ends, "open_window": windows})
 
     firsts, sizes = runs(2 * rows + repeated)
+    sizes *= stands_for[rows[firsts]]
     chosen = repeated[firsts]
     undecided = np.flatnonzero(shard["split"].to_numpy()[rows] & ~repeated)
     windows = [pieces.buffer[at : at + min_bytes] for at in positions[undecided].tolist()]
