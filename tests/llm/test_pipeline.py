@@ -67,9 +67,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     ],
 )
 def test_odd_rows(spark, corpus, name, expected):
-    texts = [(None, "no id"), (301, None), (302, ""), (303, "twice"), (303, "twice")]
-    docs = documents_of(spark, [*texts, (304, prose(1, 100_000))])
-    docs = docs.union(frame(spark, DOCUMENTS, [(305, "no background", None, None, None)]))
+    texts = [(None, "no id"), (301, None), (302, ""), (304, prose(1, 100_000))]
+    apart = [*[(303, "twice", "en", "src1", 5)] * 2, (305, "no background", None, None, None)]
+    docs = documents_of(spark, texts).union(frame(spark, DOCUMENTS, apart))
     extra = [*CLASHING_NAMES, "kept", "kept_text", "toxicity", "label", "domain", "epoch"]
     stage = dict(corpus_pipeline.STAGES)[name]
     result = stage(spark, docs.withColumns(dict.fromkeys(extra, F.lit("mine"))), corpus)
