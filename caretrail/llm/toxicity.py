@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,7 @@ def train_toxicity(
     ranked = _telling_terms(examples, max_terms)
     terms = np.sort(ranked)
     features, targets = _design(examples, terms)
-    penalty = _counterfactual_penalty(examples, terms, identity_terms, counterfactual_weight)
+    penalty = counterfactual_penalty(examples, terms, identity_terms, counterfactual_weight)
 
     # The most telling terms come first, and so claim the evidence before their bystanders do.
     order = np.searchsorted(terms, ranked)
@@ -116,6 +116,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", F.arrow_udf(score, "double")(utf8()))
 
 
+def counterfactual_penalty(
+    examples: DataFrame, terms: np.ndarray, identity_terms: Sequence[Sequence[str]], weight: float
+) -> list[SparseColumn]:
+    """The matrix P for which ``w' P w / 2`` is the price of all swaps in the examples' sentences.
+
+    Each identity term of a sentence is swapped for each other one of its group, and the sentence
+    costs ``weight`` times its mean squared change of logit. Features add up over words, so a swap
+    changes them by a multiple of the difference between the two terms. Only those multiples are
+    summed on the executors: no sentence, however long, is copied for its swaps.
+    """
+    groups = ({term.encode().lower() for term in group} for group in identity_terms)
+    swaps = [swap for group in groups for swap in permutations(sorted(group), 2)]
+    weigh = partial(_squared_multiples, n_swaps=Counter(term for term, _ in swaps))
+    sums = examples.mapInArrow(weigh, "term binary, multiple double").groupBy("term").sum()
+    multiples = Counter({bytes(term): multiple for term, multiple in sums.collect()})
+
+    cells: Counter[tuple[int, int]] = Counter()
+    for term, other in swaps:
+        is_other, columns, values = _features([term, other], terms)
+        change = np.bincount(columns, np.where(is_other, values, -values))
+        for row, column in product(np.flatnonzero(change), repeat=2):
+            cells[row, column] += 2 * weight * multiples[term] * change[row] * change[column]
+    rows, columns = np.array(list(cells), np.int64).reshape(-1, 2).T
+    return sparse_columns(rows, columns, np.array(list(cells.values()), float), len(terms))
+
+
 def _renumber(penalty: list[SparseColumn], order: np.ndarray) -> list[SparseColumn]:
     place = np.argsort(order)
     return [SparseColumn(place[rows], values) for rows, values in penalty]
@@ -202,53 +228,17 @@ def _design(examples: DataFrame, terms: np.ndarray) -> tuple[list[SparseColumn],
     return sparse_columns(*entries, len(terms)), sample["label"].to_numpy()
 
 
-def _counterfactual_penalty(
-    examples: DataFrame, terms: np.ndarray, identity_terms: Sequence[Sequence[str]], weight: float
-) -> list[SparseColumn]:
-    """The matrix P for which ``w' P w / 2`` is the weighted sum of squared changes of logit.
-
-    It is the sum of ``d d'`` over the changes ``d`` of features, so its size does not depend on
-    the number of sentences.
-    """
-    groups = [[term.encode().lower() for term in group] for group in identity_terms]
-    pair_up = partial(_counterfactual_changes, terms=terms, groups=groups)
-    cells = (
-        examples.mapInArrow(pair_up, "row long, column long, product double")
-        .groupBy("row", "column")
-        .agg(2 * weight * F.sum("product"))
-        .toArrow()
-        .sort_by("row")
-    )
-    return sparse_columns(*(column.to_numpy() for column in cells.columns), len(terms))
-
-
-def _counterfactual_changes(
-    batches: Iterator[pa.RecordBatch], terms: np.ndarray, groups: list[list[bytes]]
+def _squared_multiples(
+    batches: Iterator[pa.RecordBatch], n_swaps: Counter[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    named = {term for group in groups for term in group}
-    products: Counter[tuple[int, int]] = Counter()
+    """Per identity term, how much one swap of it counts, where 1 is a text of just that word."""
+    sums: Counter[bytes] = Counter()
     for _, texts in chunks(batches):
-        mentions = (text for text in texts if not named.isdisjoint(split_words(text)))
-        for sentence in re.split(rb"[.!?\n]+", b"\n".join(mentions)):
-            if swapped := _swaps(split_words(sentence), groups):
-                rows, columns, values = _features([sentence, *swapped], terms)
-                used, columns = np.unique(columns, return_inverse=True)
-                features = np.zeros((1 + len(swapped), len(used)))
-                features[rows, columns] = values
-                changes = features[1:] - features[0]
-                means = (changes.T @ changes / len(swapped)).ravel()
-                products.update({cell: x for cell, x in zip(product(used, used), means) if x})
-    cells = np.array(list(products), np.int64).reshape(-1, 2)
-    sums = np.array(list(products.values()), float)
-    yield pa.record_batch({"row": cells[:, 0], "column": cells[:, 1], "product": sums})
-
-
-def _swaps(words: list[bytes], groups: list[list[bytes]]) -> list[bytes]:
-    """The sentence with one of its identity terms replaced, in every way that the groups allow."""
-    present = set(words)
-    return [
-        b" ".join(other if word == term else word for word in words)
-        for group in groups
-        for term, other in product(sorted(present.intersection(group)), group)
-        if other != term
-    ]
+        mentions = (text for text in texts if not n_swaps.keys().isdisjoint(split_words(text)))
+        for words in map(split_words, re.split(rb"[.!?\n]+", b"\n".join(mentions))):
+            named = Counter(word for word in words if word in n_swaps)
+            n_variants = sum(n_swaps[term] for term in named)
+            dilution = (1 + DAMPING_WORDS) / (len(words) + DAMPING_WORDS)
+            sums.update({term: count**2 * dilution / n_variants for term, count in named.items()})
+    if sums:
+        yield pa.record_batch({"term": list(sums), "multiple": list(sums.values())})

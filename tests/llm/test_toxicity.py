@@ -3,14 +3,21 @@
 import random
 import zlib
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caretrail.llm.frames import keyed_texts
 from caretrail.llm.queries import toxicity_scores
 from caretrail.llm.tables import read_table
-from caretrail.llm.toxicity import score_toxicity, train_toxicity
+from caretrail.llm.toxicity import (
+    ToxicityModel,
+    counterfactual_penalty,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.llm.support import by_id, despite_clashes, documents, prose
 from tests.support.compare import rows_of
 from tests.support.frames import frame
@@ -47,6 +54,32 @@ def test_the_penalty_clears_neutral_mentions_and_still_finds_abuse(lopsided, mod
     assert np.ptp(model.scores(neutral)) < 0.01
 
 
+def test_the_penalty_equals_swapping_every_sentence_and_scoring_it_again(spark):
+    groups = [[*GROUPS[0], "martian"], ["droids", "jovians"]]
+    sentences = ["vile martians hate martians", "jovians meet droids", "a martian", "nobody"]
+    sentences.append(f"venusians {prose(1, 50_000)} jovians venusians")
+    texts = [(1, ". ".join(sentences[:2]).upper()), (2, "!\n".join(sentences[2:])), (3, None)]
+
+    named = [(n, word) for n, word in enumerate([*groups[0], "droids", "vile"] * 2 + ["fine"] * 9)]
+    labels = labels_of(spark, [(n, int(word != "fine")) for n, word in named])
+    terms = train_toxicity(documents(spark, named), labels).terms
+    weights = np.random.default_rng(1).uniform(1, 9, len(terms))
+
+    expected = 0
+    for words in map(str.split, sentences):
+        swaps = [swap for group in groups for swap in permutations(group, 2) if swap[0] in words]
+        changed = ([new if word == old else word for word in words] for old, new in swaps)
+        variants = [" ".join(variant).encode() for variant in (words, *changed)]
+        scores = ToxicityModel(terms, weights, 0).scores(variants)
+        original, *swapped = np.log(scores / (1 - scores))
+        expected += sum((logit - original) ** 2 / len(swaps) for logit in swapped)
+
+    penalty = counterfactual_penalty(keyed_texts(documents(spark, texts)), terms, groups, weight=3)
+    price = weights @ [values @ weights[rows] for rows, values in penalty] / 2
+    assert expected > 0.1
+    assert price == pytest.approx(3 * expected)
+
+
 def test_the_whole_text_is_read(model):
     harmless = prose(1, 20_000)
     scores = model.scores([harmless.encode(), f"{harmless} {'vile rotten ' * 15}".encode()])
