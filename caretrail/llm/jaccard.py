@@ -122,8 +122,10 @@ def _slices(buckets: DataFrame, slice_bytes: int) -> DataFrame:
     homes = buckets.withColumns({"band": F.lit(_HOME), "bucket": F.col("home")}).distinct()
     seats = buckets.unionByName(homes)
     is_home, is_mixed = F.col("band") == _HOME, F.min("home") < F.max("home")
+    # A text is never cut, so it fills one slice at most. More would only be more tiles to visit.
+    room = F.least(F.col("n_bytes") + ROW_BYTES, F.lit(slice_bytes))
     groups = seats.groupBy("band", "bucket").agg(
-        F.ceil(F.sum(F.col("n_bytes") + ROW_BYTES) / slice_bytes).alias("n_slices"),
+        F.ceil(F.sum(room) / slice_bytes).alias("n_slices"),
         (is_mixed | (is_home & (F.count("*") > 1))).alias("needed"),
     )
     own_slice = F.pmod(F.xxhash64("node"), F.col("n_slices")).alias("slice")

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from caretrail.llm import jaccard
 from caretrail.llm.arrays import mix
 from caretrail.llm.jaccard import near_duplicate_classes
 from caretrail.llm.minhash import Banding
@@ -91,3 +92,17 @@ def test_a_table_without_words(spark, rows):
 def test_the_report_on_the_sample(spark, sample):
     rows = read_table(spark, sample, "documents").select("doc_id", "text").collect()
     assert by_id(ngram_jaccard_join(spark, sample), *ADDED) == brute_force(rows)
+
+
+def test_texts_far_larger_than_a_slice_visit_no_more_tiles_than_there_are_texts(spark, monkeypatch):
+    make_tiles, n_visits = jaccard._tiles, []
+
+    def counted(*parts):
+        n_visits.append(make_tiles(*parts).count())
+        return make_tiles(*parts)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    text = prose(1, 20_000)
+    docs = documents(spark, [(1, text), (2, f"{text} and more")])
+    assert by_id(near_duplicate_classes(docs, slice_bytes=4096), "component_id") == {1: 1, 2: 1}
+    assert n_visits == [2 * 2]
