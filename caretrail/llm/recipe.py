@@ -41,6 +41,11 @@ MAX_EPOCHS = 3
 drop_boilerplate = partial(drop_repeated_lines, min_chars=20, min_documents=3, keep="last")
 
 
+def pipeline_settings() -> str:
+    """The settings above that decide what the pipeline keeps, as text to compare runs by."""
+    return repr([TOXIC_FROM, drop_boilerplate.keywords, DOMAIN_SOURCES, MIXTURE, MAX_EPOCHS])
+
+
 def held_out() -> Column:
     """The third of all documents whose labels no classifier sees, to measure it on."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caretrail.filesystem import Folder
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -15,3 +17,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def read_labels(spark: SparkSession, source: str, kind: str) -> DataFrame:
     """The ``quality`` or the ``toxic`` marks, as ``doc_id`` and ``label``."""
     return read_table(spark, source, "labels").select("doc_id", kind).toDF("doc_id", "label")
+
+
+def fingerprint(spark: SparkSession, source: str, *names: str) -> dict[str, list[int]]:
+    """Size and time of last change per table path, to notice that a table was replaced."""
+    folder, files = Folder(spark, source), [f"{name}.parquet" for name in names]
+    return {f"{folder.uri}/{file}": [folder.size(file), folder.modified(file)] for file in files}

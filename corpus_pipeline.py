@@ -1,6 +1,6 @@
 """From raw documents to a training mixture, in five stages.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 
 A stage takes a session, what the stage before it kept, and the corpus folder, from which it may
 read labels or the benchmark. All but the last return the columns of ``documents`` and drop any
@@ -10,16 +10,21 @@ other. Each accepts nulls in any column, repeated rows, texts of any length and
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.filesystem import Folder
 from caretrail.llm import recipe
 from caretrail.llm.decontamination import find_benchmark_leaks
 from caretrail.llm.frames import stored
 from caretrail.llm.jaccard import near_duplicate_classes
-from caretrail.llm.tables import DOCUMENT_COLUMNS, read_table
+from caretrail.llm.tables import DOCUMENT_COLUMNS, fingerprint, read_table
+from caretrail.scratch import temporary_scratch
 from caretrail.session import build_session
+from caretrail.sinks.output import Output
+from caretrail.sinks.runs import resumable_run
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,13 +81,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_mixture(spark: SparkSession, corpus: str, output: str, stages: str | None = None) -> None:
+    """Write the result of :func:`run` to a new folder, freeing scratch space after each stage.
+
+    With a folder for the ``stages``, each one's result stays there as a versioned table. A stopped
+    run then goes on after the last stage that it finished, unless the corpus or the recipe changed.
+    """
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"{output} exists already")
+    inputs = fingerprint(spark, corpus, "documents", "labels", "benchmark")
+    parameters = {"inputs": inputs, "recipe": recipe.pipeline_settings()}
+    docs = read_table(spark, corpus, "documents")
+    with temporary_scratch(), resumable_run(Output(spark, stages), "mixture", parameters) as steps:
+        for name, stage in STAGES:
+            with temporary_scratch():
+                docs = steps.table(name, [], partial(stage, spark, docs, corpus))
+        docs.write.parquet(output)
+
+
 def main(arguments: list[str] | None = None) -> None:
     """Write the mixture of a corpus folder to a new output folder."""
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
     parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="folder for the mixture; it must not exist yet")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to resume from")
     options = parser.parse_args(arguments)
-    run(build_session(), options.corpus).write.parquet(options.output)
+    write_mixture(build_session(), options.corpus, options.output, options.stages)
 
 
 if __name__ == "__main__":

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from caretrail.llm import recipe
+from caretrail.llm.frames import stored
 from caretrail.llm.tables import DOCUMENT_COLUMNS, read_table
+from caretrail.sinks.versioned import VersionedTable
 from tests.llm.support import CLASHING_NAMES, by_id, edited, prose
 from tests.support.compare import rows_of
-from tests.support.frames import frame
+from tests.support.frames import Interrupted, frame, interrupt
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 NOTICE, ITEM = "this notice stands under many pages", prose(0, 15)
@@ -56,6 +59,35 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "mixture"))) == rows_of(docs)
 
 
+@pytest.mark.parametrize(("toxic_from", "n_runs"), [(recipe.TOXIC_FROM, 1), (0.9, 2)])
+def test_a_stopped_run_goes_on_unless_the_recipe_changed(
+    spark, corpus, tmp_path, monkeypatch, toxic_from, n_runs
+):
+    runs = []
+
+    def first(_spark, docs, _folder):
+        runs.append(stored(docs.where(F.col("doc_id") >= NEAR_COPY)))
+        return runs[-1]
+
+    arguments = [corpus, f"{tmp_path}/mixture", "--stages", f"{tmp_path}/stages"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", interrupt)])
+    with pytest.raises(Interrupted):
+        corpus_pipeline.main(arguments)
+
+    corpus_pipeline.STAGES[1] = ("second", corpus_pipeline.drop_contaminated)
+    monkeypatch.setattr(recipe, "TOXIC_FROM", toxic_from)
+    corpus_pipeline.main(arguments)
+    assert len(runs) == n_runs
+    assert VersionedTable.open(spark, f"{tmp_path}/stages/first").read().count() == 2
+    assert rows_of(spark.read.parquet(f"{tmp_path}/mixture"), "doc_id") == [(NEAR_COPY,)]
+
+
+def test_an_existing_output_is_refused_before_any_stage_runs(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", interrupt)])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_mixture(spark, corpus, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
