@@ -12,7 +12,8 @@ from caretrail.functions.columns import named
 from caretrail.functions.date_pairs import date_pair, first_date, second_date
 from caretrail.functions.dates import calendar_years, days_between
 from caretrail.functions.labels import age_group, summary_age_band, suppression_class
-from caretrail.operators.joins import append, lookup
+from caretrail.operators.joins import lookup
+from caretrail.operators.products import combinations
 from caretrail.periods import SUMMARY_CUTOFF
 from caretrail.sinks.output import Output, publish_view
 from caretrail.sources.snapshot import Snapshot
@@ -135,27 +136,24 @@ def first_and_recent_viral_load(snapshot: Snapshot, as_of: date) -> DataFrame:
 def social_summary(snapshot: Snapshot, as_of: date) -> DataFrame:
     """One row per patient, distinct intake form and distinct membership.
 
-    Each side is made distinct before it is joined, so copies never multiply each other.
+    Each side is made distinct first, so copies never multiply each other. The combinations of a
+    patient with very many of either are spread over tasks.
     """
     forms = snapshot.rows(INTAKE_FORMS).select(*PATIENT_KEY, *_FORM_COLUMNS).distinct()
-    groups = snapshot.rows(GROUPS).groupBy("accessfilepath")
-    sites = groups.agg(F.min("datainicio").alias("site_first_group"))
-    tested = snapshot.patients.join(_last_pcr_findings(snapshot, as_of), PATIENT_KEY, "left")
-    described = tested.join(forms, PATIENT_KEY, "left")
-    rows = lookup(_memberships_or_none(snapshot), described, PATIENT_KEY, "inner")
-    return lookup(rows, sites, ["accessfilepath"]).select("accessfilepath", "nid", *_SOCIAL_COLUMNS)
-
-
-def _memberships_or_none(snapshot: Snapshot) -> DataFrame:
-    """The distinct memberships, and an empty one for each patient who has none.
-
-    That turns a left join into an inner one, in which Spark can split a key with very many rows.
-    """
-    memberships = snapshot.rows(MEMBERSHIPS)
-    affinities = snapshot.rows(GROUPS).select(*GROUP_KEY, "afinidade").distinct()
-    members = memberships.select(*PATIENT_KEY).distinct()
-    others = snapshot.patients.select(*PATIENT_KEY).join(members, PATIENT_KEY, "left_anti")
-    return append([lookup(memberships.distinct(), affinities, GROUP_KEY), others])
+    groups = snapshot.rows(GROUPS)
+    affinities = groups.select(*GROUP_KEY, "afinidade").distinct()
+    memberships = lookup(snapshot.rows(MEMBERSHIPS).distinct(), affinities, GROUP_KEY)
+    sites = groups.groupBy("accessfilepath").agg(F.min("datainicio").alias("site_first_group"))
+    findings = _last_pcr_findings(snapshot, as_of)
+    tested = snapshot.patients.select(*PATIENT_KEY).join(findings, PATIENT_KEY, "left")
+    sides = {
+        "patient": lookup(tested, sites, ["accessfilepath"]),
+        "form": forms.dropna(subset=PATIENT_KEY),
+        "membership": memberships.dropna(subset=PATIENT_KEY),
+    }
+    combined = combinations(sides, PATIENT_KEY).where(F.isnotnull("patient"))
+    rows = combined.select(*PATIENT_KEY, "patient.*", "form.*", "membership.*")
+    return rows.select("accessfilepath", "nid", *_SOCIAL_COLUMNS)
 
 
 def _last_pcr_findings(snapshot: Snapshot, as_of: date) -> DataFrame:

@@ -15,7 +15,7 @@ from caretrail.plans.status.monthly import MONTHLY_DATES, monthly_statuses
 from caretrail.plans.summary.measures import clinical_stage_view, visit_measures
 from caretrail.plans.summary.patients import patient_summary_social
 from caretrail.sources.snapshot import Snapshot
-from caretrail.sources.tables import MEMBERSHIPS
+from caretrail.sources.tables import INTAKE_FORMS, MEMBERSHIPS
 from tests.support.frames import executed_plan, rows_per_task
 
 
@@ -99,3 +99,13 @@ def test_no_task_makes_a_quarter_of_one_cards_product(
     counts = rows_per_task(job(cluster, warehouse.save()))
     assert sum(counts) == 1_000_000
     assert max(counts) < 250_000
+
+
+def test_no_task_makes_a_quarter_of_one_patients_forms_by_memberships(cluster, warehouse):
+    warehouse.patient("1")
+    for number in range(1000):
+        warehouse.add(INTAKE_FORMS, nid="1", nrfilhos=number)
+        warehouse.add(MEMBERSHIPS, nid="1", numgaac=number)
+    counts = rows_per_task(patient_summary_social(cluster, warehouse.save()))
+    assert sum(counts) == 1_000_000
+    assert max(counts) < 250_000
