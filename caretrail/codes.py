@@ -3,6 +3,9 @@
 # The kind of pickup (``tipotarv``) with which treatment begins.
 FIRST_PICKUP_TYPE = "INICIA"
 
+# The finding (``codparametro``) of a PCR test that shows an infection.
+POSITIVE_PCR = "POSITIVO"
+
 
 class ExitCode:
     """Why a patient left a site (``codestado``)."""

@@ -11,6 +11,7 @@ from caretrail.plans.programme import dispensing
 from caretrail.plans.programme.care_models import care_model_evaluation
 from caretrail.plans.programme.late_presentation import advanced_disease_at_start
 from caretrail.plans.programme.patient_lists import diagnosis_to_treatment, lost_patient_reasons
+from caretrail.plans.programme.pcr_linkage import pcr_linkage_to_treatment
 from caretrail.plans.programme.support_groups import support_group_list, support_group_trend
 from caretrail.plans.programme.tracing import tracing_outcomes
 from caretrail.sources.tables import GROUPS, MEMBERSHIPS, TRACINGS
@@ -164,3 +165,25 @@ def test_the_reconciliation_shows_the_repeats_that_the_report_merged(spark, ware
         warehouse.pickup("2", day, dias=30)
     reconciled = dispensing.qc_dispensing_reconciliation(spark, warehouse.save())
     assert rows_of(reconciled) == [("Norte", "Alto", 4, 2, 1, 2, 0.5)]
+
+
+def test_linkage_runs_from_the_first_positive_pcr_to_the_first_pickup(spark, warehouse):
+    def tested(nid, day, finding=" positivo"):
+        warehouse.result(nid, day, None, codexame="PCR", codparametro=finding, copies=2)
+
+    diagnosed = date(2018, 9, 20)
+    for wait in (-1, 0, 30, 31, 900):
+        warehouse.patient(str(wait))
+        warehouse.pickup(str(wait), diagnosed + timedelta(wait))
+        tested(str(wait), "2018-01-01", "NEGATIVO")
+        tested(str(wait), diagnosed)
+        tested(str(wait), "2018-10-01")
+    for nid, day in {"just in time": "2019-11-21", "recent": "2019-11-22", "undated": None}.items():
+        warehouse.patient(nid, hdd=None)
+        warehouse.pickup(nid, "2019-01-01")
+        tested(nid, day)
+    tested("no patient", diagnosed)
+    assert rows_of(pcr_linkage_to_treatment(spark, warehouse.save())) == [
+        (None, 2020, 1, 1, 0, 0, 0, None),
+        ("Norte", 2018, 5, 1, 2, 1, 1, 0.5),
+    ]
