@@ -4,7 +4,7 @@ Every distinct vector is a member of one inverted list and a query to several. M
 codes and queries at half precision, and they meet in tiles of bounded size. There, table look-ups
 give each query's distance to each member. Only the few whose distance, less the member's coding
 error, is within the threshold have their full vectors fetched, to be reranked by the exact cosine.
-So the codes lose no pair; only the choice of lists can.
+A vector probes every list that the centroids cannot rule out, so neither step loses a pair.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ SAMPLES_PER_LIST = 8
 MEMBERS_PER_QUERY = 8
 # Covers the queries' half precision and the distances' single precision.
 _SLACK = 3e-3
-_CODED = "probes array<int>, codes binary, error float, query binary"
+# ``probed`` holds ``probes`` as one bit per list, which is cheaper to send to the tiles.
+_CODED = "home int, probes array<int>, probed binary, codes binary, error float, query binary"
 _CELL = ["label", "width", "list_id"]
 _TILE = [*_CELL, "query_block", "member_block"]
 _SEAT = [*_TILE, "node", "is_member"]
@@ -40,7 +41,6 @@ def embedding_classes(
     threshold: float = 0.93,
     *,
     within: str | None = None,
-    recall: float = 0.999,
     max_training_rows: int = 20_000,
     block_rows: int = 512,
 ) -> DataFrame:
@@ -48,10 +48,10 @@ def embedding_classes(
 
     Only vectors of one length, and with the same value in the column ``within``, are compared.
     Adds ``n_links``, the number of other vectors linked directly; ``component_id``, the smallest
-    id that links lead to; and ``kept``, true for that vector. No pair below the threshold is
-    linked. The index is trained on ``max_training_rows`` vectors at most, which also bounds its
-    size, and holds all. It probes enough lists to find ``recall`` of the pairs right at the
-    threshold. A tile has about ``block_rows`` queries, which does not change the result.
+    id that links lead to; and ``kept``, true for that vector. Every pair that reaches the threshold
+    is linked, and no other. The index is trained on ``max_training_rows`` vectors at most, which
+    also bounds its size, and holds all. A tile has about ``block_rows`` queries. Neither number
+    changes the result.
 
     A row links to nothing and is kept if its id or ``within`` value is null, or its vector is
     null, empty, zero or has a null or non-finite component. Rows with one id are one item; if they
@@ -66,14 +66,15 @@ def embedding_classes(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumn("width", F.size("vector"))
     )
-    trained = _train(nodes, threshold, recall, max_training_rows)
+    trained = _train(nodes, max_training_rows)
     index = vectors.sparkSession.sparkContext.broadcast(vars(trained))
+    reach = math.sqrt(2 - 2 * threshold)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(batches, ProductQuantiser(**index.value))
+        return _encode(batches, ProductQuantiser(**index.value), reach)
 
     def screen(tile: pa.Table) -> pa.Table:
-        return _shortlist(tile, ProductQuantiser(**index.value), threshold).select(_SEAT)
+        return _shortlist(tile, ProductQuantiser(**index.value), reach).select(_SEAT)
 
     def rerank(tile: pa.Table) -> pa.Table:
         return tally_links(tile, *_close_pairs(tile, threshold))
@@ -81,7 +82,7 @@ def embedding_classes(
     coded = stored(nodes.mapInArrow(encode, f"{nodes.schema.toDDL()}, {_CODED}"))
     tiles = _tiles(coded, block_rows)
     shortlisted = stored(tiles.groupBy(_TILE).applyInArrow(screen, tiles.select(_SEAT).schema))
-    in_full = shortlisted.join(coded.select("node", "copies", "probes", "vector"), "node")
+    in_full = shortlisted.join(coded.select("node", "copies", "home", "probed", "vector"), "node")
     tallies = in_full.groupBy(_TILE).applyInArrow(rerank, TALLY_SCHEMA)
     classes = link_classes(lookup(items, nodes, ["label", "vector"]), tallies, "vec_id")
     return attach(vectors, classes, vec_id=F.col("vec_id")).withColumns(
@@ -106,16 +107,16 @@ def _usable(vectors: DataFrame, within: str | None) -> DataFrame:
     return usable.groupBy("vec_id").agg(least).select("vec_id", "least.*")
 
 
-def _train(nodes: DataFrame, threshold: float, recall: float, max_rows: int) -> ProductQuantiser:
+def _train(nodes: DataFrame, max_rows: int) -> ProductQuantiser:
     """Fit the index to the largest set of comparable vectors: n of them get √n lists."""
     sizes = nodes.groupBy("label", "width").agg(F.count("*").alias("n"))
     largest = sizes.agg(F.max(F.struct("n", "width"))).first()[0]
     if largest is None:
-        return ProductQuantiser.fit(np.ones((1, 1)), 1, threshold, recall)
+        return ProductQuantiser.fit(np.ones((1, 1)), 1)
     sample = bounded_sample(nodes.where(F.col("width") == largest.width), "node", max_rows)
     directions = _directions(sample.select("vector").toArrow()["vector"])
     n_lists = max(min(math.isqrt(largest.n), len(directions) // SAMPLES_PER_LIST), 1)
-    return ProductQuantiser.fit(directions, n_lists, threshold, recall)
+    return ProductQuantiser.fit(directions, n_lists)
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -125,15 +126,21 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], index: ProductQuantiser) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], index: ProductQuantiser, reach: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         widths = batch["width"].to_numpy()
         for width in set(widths):
             rows = batch.filter(widths == width)
             directions = _directions(rows["vector"])
-            probes, codes, errors = index.encode(directions)
+            homes, codes, errors = index.encode(directions)
+            probed = index.probes(directions, homes, reach)
+            list_ids = np.nonzero(probed)[1].astype(np.int32)
             yield (
-                rows.append_column("probes", list_column(probes.ravel(), list(map(len, probes))))
+                rows.append_column("home", pa.array(homes))
+                .append_column("probes", list_column(list_ids, probed.sum(axis=1)))
+                .append_column("probed", _packed(np.packbits(probed, axis=1)))
                 .append_column("codes", _packed(codes))
                 .append_column("error", pa.array(errors, pa.float32()))
                 .append_column("query", _packed(directions.astype(np.float16)))
@@ -151,7 +158,7 @@ def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     """Every vector once for each tile in which it is a query, and each in which it is a member."""
     visits = coded.withColumn("list_id", F.explode("probes"))
-    at_home = F.col("list_id") == F.col("probes")[0]
+    at_home = F.col("list_id") == F.col("home")
     cells = visits.groupBy(*_CELL).agg(
         F.ceil(F.count("*") / block_rows).alias("n_query_blocks"),
         F.ceil(F.count_if(at_home) / (MEMBERS_PER_QUERY * block_rows)).alias("n_member_blocks"),
@@ -173,7 +180,7 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     return seated.select(*_SEAT, "error", content.alias("content"))
 
 
-def _shortlist(tile: pa.Table, index: ProductQuantiser, threshold: float) -> pa.Table:
+def _shortlist(tile: pa.Table, index: ProductQuantiser, reach: float) -> pa.Table:
     """The queries and members of a tile that the codes cannot rule out of every pair."""
     is_member, nodes = tile["is_member"].to_numpy(), tile["node"].to_numpy()
     queries, members = tile.filter(~is_member), tile.filter(is_member)
@@ -184,7 +191,7 @@ def _shortlist(tile: pa.Table, index: ProductQuantiser, threshold: float) -> pa.
         tile["list_id"][0].as_py(),
         _unpacked(members["content"], np.uint8),
     )
-    near = distances <= math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _SLACK
+    near = distances <= reach + members["error"].to_numpy() + _SLACK
     near &= nodes[~is_member, None] != nodes[is_member]
     return pa.concat_tables([queries.filter(near.any(axis=1)), members.filter(near.any(axis=0))])
 
@@ -195,10 +202,8 @@ def _close_pairs(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
     queries, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
 
     # Two vectors that probe each other's lists meet twice; the smaller id then does the asking.
-    probes = flattened(tile["probes"]).reshape(len(tile), -1)
-    probed = np.zeros((probes.max() + 1, len(members)), bool)
-    probed[probes[members].T, np.arange(len(members))] = True
-    own = (nodes[queries, None] < nodes[members]) | ~probed[probes[queries, 0]]
+    probed = np.unpackbits(_unpacked(tile["probed"], np.uint8)[members], axis=1).view(bool)
+    own = (nodes[queries, None] < nodes[members]) | ~probed.T[tile["home"].to_numpy()[queries]]
 
     directions = _directions(tile["vector"])
     left, right = np.nonzero(own & (directions[queries] @ directions[members].T >= threshold))

@@ -13,43 +13,56 @@ import numpy as np
 SUBSPACE_WIDTH = 4
 CODES_PER_SUBSPACE = 64
 LLOYD_STEPS = 10
-# The number of made-up neighbours on which the number of probes is tried out.
-TRIALS = 4000
 # Distances are worked out for this many points at a time.
 POINTS_PER_STEP = 1024
+# Covers what the vectors' single precision does to a difference of squared distances.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class ProductQuantiser:
-    """Coarse ``centroids``, one codebook per subspace, and how many lists a query visits."""
+    """Coarse ``centroids``, one for each list, and one codebook per subspace."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    n_probes: int
 
     @classmethod
-    def fit(
-        cls, sample: np.ndarray, n_lists: int, cosine: float, recall: float
-    ) -> ProductQuantiser:
-        """Train on a sample, with enough probes for ``recall`` of the pairs at that ``cosine``."""
+    def fit(cls, sample: np.ndarray, n_lists: int) -> ProductQuantiser:
+        """Train on a sample. It decides how much a search can skip, not what it finds."""
         random = np.random.default_rng(0)
         sample = _resized(sample, -(-sample.shape[1] // SUBSPACE_WIDTH) * SUBSPACE_WIDTH)
-        # Centroids lie unusually close to their own training vectors, so others try the probes.
-        unseen, training = np.split(sample, [len(sample) // 4])
-        centroids = _k_means(training, n_lists, random)
-        n_probes = _probes_for(unseen, centroids, cosine, recall, random) if n_lists > 1 else 1
-        residuals = _subspaces(sample - centroids[_nearest(sample, centroids)[:, 0]])
+        centroids = _k_means(sample, n_lists, random)
+        residuals = _subspaces(sample - centroids[_nearest(sample, centroids)])
         codebooks = np.array([_k_means(part, CODES_PER_SUBSPACE, random) for part in residuals])
-        return cls(centroids, codebooks, n_probes)
+        return cls(centroids, codebooks)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's lists to probe, its own first; its codes; and how far off they are."""
+        """Each vector's own list, its codes, and how far off they are."""
         vectors = _resized(vectors, self.centroids.shape[1])
-        probes = _nearest(vectors, self.centroids, self.n_probes)
-        residuals = _subspaces(vectors - self.centroids[probes[:, 0]])
-        codes = np.array([_nearest(*pair)[:, 0] for pair in zip(residuals, self.codebooks)])
+        homes = _nearest(vectors, self.centroids)
+        residuals = _subspaces(vectors - self.centroids[homes])
+        codes = np.array([_nearest(*pair) for pair in zip(residuals, self.codebooks)])
         rebuilt = np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return probes, codes.T.astype(np.uint8), np.linalg.norm(residuals - rebuilt, axis=(0, 2))
+        return homes, codes.T.astype(np.uint8), np.linalg.norm(residuals - rebuilt, axis=(0, 2))
+
+    def probes(self, vectors: np.ndarray, homes: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each vector probes each list. Of two within ``reach``, one probes the other's.
+
+        Members of two lists lie on opposite sides of the plane halfway between the centroids, so
+        their distances to that plane add up to no more than their distance to each other. It is
+        therefore enough that a vector probes every list whose plane is within half the reach.
+        """
+        vectors = _resized(vectors, self.centroids.shape[1]).astype(np.float64)
+        centroids = self.centroids.astype(np.float64)
+        found = []
+        for first in range(0, len(vectors), POINTS_PER_STEP):
+            step = slice(first, first + POINTS_PER_STEP)
+            apart = _squared_distances(vectors[step], centroids)
+            gaps = np.sqrt(np.maximum(_squared_distances(centroids[homes[step]], centroids), 0))
+            # This is the distance to the plane, times twice the gap between the centroids.
+            excess = apart - np.take_along_axis(apart, homes[step, None], axis=1)
+            found.append(excess <= reach * gaps + _ROUNDING)
+        return np.concatenate(found)
 
     def distances(self, queries: np.ndarray, list_id: int, codes: np.ndarray) -> np.ndarray:
         """From each exact query to each coded member of a list, by one table look-up per code."""
@@ -75,43 +88,20 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - points @ (2 * others.T)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The indices of each point's ``count`` nearest centres, the nearest first."""
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre."""
     found = []
     for first in range(0, len(points), POINTS_PER_STEP):
         apart = _squared_distances(points[first : first + POINTS_PER_STEP], centres)
-        order = apart.argmin(axis=1, keepdims=True) if count == 1 else np.argsort(apart, axis=1)
-        found.append(order[:, :count].astype(np.int32))
+        found.append(apart.argmin(axis=1).astype(np.int32))
     return np.concatenate(found)
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.choice(len(points), count, replace=count > len(points))]
     for _ in range(LLOYD_STEPS):
-        owners = _nearest(points, centres)[:, 0]
+        owners = _nearest(points, centres)
         sizes = np.bincount(owners, minlength=count)
         sums = np.array([np.bincount(owners, coordinate, count) for coordinate in points.T]).T
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
-
-
-def _probes_for(
-    sample: np.ndarray,
-    centroids: np.ndarray,
-    cosine: float,
-    recall: float,
-    random: np.random.Generator,
-) -> int:
-    """Turn sample vectors by the threshold's angle, and see how many probes reunite the pairs."""
-    vectors = sample[random.integers(len(sample), size=TRIALS)]
-    aside = random.standard_normal(vectors.shape, np.float32)
-    aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
-    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    turned = cosine * vectors + (1 - cosine**2) ** 0.5 * aside
-
-    def probes_needed(query: np.ndarray, member: np.ndarray) -> np.ndarray:
-        apart = _squared_distances(query, centroids)
-        return (apart <= np.take_along_axis(apart, _nearest(member, centroids), 1)).sum(axis=1)
-
-    needed = np.minimum(probes_needed(vectors, turned), probes_needed(turned, vectors))
-    return int(np.quantile(needed, recall, method="higher"))

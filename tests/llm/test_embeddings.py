@@ -39,14 +39,27 @@ def classes(spark, rows, **options):
 
 def test_table_distances_are_off_by_no_more_than_the_coding_error():
     vectors = unit(np.random.default_rng(1).standard_normal((1500, 30)))
-    index = ProductQuantiser.fit(vectors[:1000], 30, 0.93, 0.99)
-    probes, codes, errors = index.encode(vectors)
-    members = probes[:, 0] == 3
+    index = ProductQuantiser.fit(vectors[:1000], 30)
+    homes, codes, errors = index.encode(vectors)
+    members = homes == 3
     exact = np.linalg.norm(vectors[:, None] - vectors[members], axis=2)
     looked_up = index.distances(vectors, 3, codes[members])
     assert np.all(np.abs(looked_up - exact) <= errors[members] + 1e-4)
     assert errors.mean() < 0.5
-    assert 1 < index.n_probes < 15
+    assert 1 < index.probes(vectors, homes, np.sqrt(2 - 2 * 0.93)).sum(axis=1).mean() < 15
+
+
+@pytest.mark.parametrize("width", [2, 16, 64])
+@pytest.mark.parametrize("cosine", [0.5, 0.93, 0.9999])
+def test_one_of_two_neighbours_probes_the_list_of_the_other(width, cosine):
+    draw = np.random.default_rng(5)
+    index = ProductQuantiser.fit(unit(draw.standard_normal((400, 16))), 50)
+    firsts = unit(draw.standard_normal((5000, width)))
+    vectors = np.vstack([firsts, turned(firsts, cosine, draw)])
+    homes = index.encode(vectors)[0]
+    probed = index.probes(vectors, homes, np.sqrt(2 - 2 * cosine))
+    meets = probed[np.arange(10_000), np.roll(homes, 5000)]
+    assert np.all(meets[:5000] | meets[5000:])
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -58,7 +71,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     found, expected = classes(spark, rows, max_training_rows=1500), brute_force(rows)
     assert all(found[key][0] <= n_links for key, (n_links, _, _) in expected.items())
     assert sum(n_links for n_links, _, _ in expected.values()) == 4000
-    assert sum(n_links for n_links, _, _ in found.values()) >= 0.99 * 4000
+    assert found == expected
 
 
 @pytest.mark.parametrize("block_rows", [512, 12])
@@ -75,6 +88,19 @@ def test_a_large_group_is_counted_exactly_also_across_tiles(spark, block_rows):
     assert classes(spark, rows, block_rows=block_rows) == brute_force(rows)
 
 
+def test_a_loose_group_that_spans_many_lists_keeps_every_link(spark):
+    draw = np.random.default_rng(4)
+    vectors = unit(draw.standard_normal((30_000, 64)))
+    # A third of the rows are one centre plus noise, at cosines of about 0.94 to each other.
+    vectors[:10_000] = unit(unit(draw.standard_normal((1, 64))) + 0.25 * vectors[:10_000])
+    blocks = np.split(vectors, 60)
+    n_links = np.concatenate([(block @ vectors.T >= 0.93).sum(axis=1) - 1 for block in blocks])
+    found = classes(spark, [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)])
+    assert sum(count for count, _, _ in found.values()) == n_links.sum()
+    roots = [0] * 10_000 + list(range(10_000, 30_000))
+    assert found == {key: (n_links[key], root, key == root) for key, root in enumerate(roots)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, -np.inf]]
     rows = [(1, [1.0, 1.0], 0), (1, [1.0, 1.0], 0), (2, [1e300, 1e300], 0), (3, [1e-300] * 2, 0)]
