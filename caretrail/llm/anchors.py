@@ -27,7 +27,7 @@ from caretrail.llm.arrays import (
     runs,
     sliding_min,
 )
-from caretrail.llm.frames import TEXT_KEY, parts_for, total
+from caretrail.llm.frames import TEXT_KEY, parts_for, stored, stored_meanwhile, total
 from caretrail.llm.texts import ROW_BITS, Joined, blocks, chunks
 
 # This much text has about 700,000 anchors, which one task compares in memory.
@@ -40,7 +40,7 @@ _BUNDLES = "bucket long, doc_ids array<long>, prints array<int>"
 def shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The stretches of ``min_bytes`` or more in which every anchor is also in another document.
 
-    Takes the rows of ``keyed_texts``; returns their key, and each stretch's ``start`` and ``text``.
+    Takes the rows of ``keyed_texts``; stores their key, and each stretch's ``start`` and ``text``.
     """
     n_buckets = parts_for(total(texts, F.length("text")), TEXT_BYTES_PER_BUCKET)
     deal = partial(_deal_anchors, min_bytes=min_bytes, n_buckets=n_buckets)
@@ -57,10 +57,13 @@ def shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(_by_document, "doc_id long, prints array<int>")
     )
-    return texts.join(shared, "doc_id").mapInArrow(
-        partial(_stretches, min_bytes=min_bytes),
-        "doc_id long, text_hash long, start long, text binary",
-    )
+    # Storing the anchors frees their shuffles before the texts are shuffled.
+    with stored_meanwhile(shared) as anchors:
+        stretches = texts.join(anchors, "doc_id").mapInArrow(
+            partial(_stretches, min_bytes=min_bytes),
+            "doc_id long, text_hash long, start long, text binary",
+        )
+        return stored(stretches)
 
 
 def _anchor_bytes(min_bytes: int) -> int:

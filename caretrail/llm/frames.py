@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.scratch import materialize
+from caretrail.scratch import materialize, materialized
 
 # Positions belong to a text, not to an id. The hash keeps rows apart that wrongly share an id.
 TEXT_KEY = ["doc_id", "text_hash"]
@@ -47,14 +50,17 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark would hold those until its next garbage collection, so that the shuffles of all steps of
     an operator would have to fit on the executors' disks together.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(_RELEASE_SHUFFLES) == "true":
-        return materialize(rows)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, "false")
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the copy is removed at the end of the block."""
+    with ExitStack() as block:
+        with _releasing_shuffles(rows.sparkSession):
+            copy = block.enter_context(materialized(rows))
+        yield copy
 
 
 def total(rows: DataFrame, amount: Column) -> int:
@@ -89,5 +95,17 @@ def with_labels(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return rows.join(F.broadcast(stored(bounded_sample(known, "doc_id", max_rows))), "doc_id")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def _text_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}

@@ -23,16 +23,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     Only a local session, where all tasks see one disk, may do without the setting.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _local_folder()
-    folder = NewFolder(spark, shared, prefix="caretrail-")
-    if _open_blocks:
-        _open_blocks[-1].append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -51,10 +42,17 @@ def temporary_scratch() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing the rows to shared scratch space and reading them from there."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed at the end of the block."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -67,6 +65,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession) -> NewFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = _local_folder()
+    folder = NewFolder(spark, shared, prefix="caretrail-")
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="caretrail-")

@@ -4,16 +4,18 @@ from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from caretrail.llm import anchors
+from caretrail.llm import anchors, substrings
 from caretrail.llm.frames import keyed_texts
 from caretrail.llm.queries import suffix_array_dedup
 from caretrail.llm.substrings import remove_repeated_passages
 from caretrail.llm.suffix_array import suffix_array
 from caretrail.llm.tables import read_table
+from caretrail.llm.texts import Joined
 from tests.llm.support import by_id, despite_clashes, documents, edited, prose
 from tests.support.compare import rows_of
 
@@ -73,6 +75,37 @@ def test_it_agrees_with_brute_force_also_when_hot_keys_are_split(spark, width, s
     assert removals(spark, rows, width, shard_bytes=shard_bytes) == brute_force(rows, width)
 
 
+def test_common_words_do_not_become_hot_keys():
+    text = " ".join(random.Random(1).choices(prose(1, 100).split(), k=50_000)).encode()
+    keys = substrings._cuts(Joined([text]), 50)[-1]
+    assert len(np.unique(keys)) > len(keys) / 5
+
+
+def test_what_a_split_key_leaves_open_is_no_larger_than_its_text():
+    texts = [prose(n, 30).encode() for n in range(20)]
+    columns = dict.fromkeys(["doc_id", "text_hash", "start"], list(range(20)))
+    shard = pa.table({**columns, "text": texts, "split": [True] * 20})
+    assert substrings._compare_suffixes(shard, 50).columns[-1].to_pylist() == texts
+
+
+def test_much_repeated_text_is_shuffled_in_passes_that_clean_up(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(substrings, "MIN_PASS_BYTES", 1)
+    session, sharded, shuffled = spark.newSession(), substrings._sharded, []
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+
+    def recording(pieces, *args):
+        shuffled.append(sum(len(row.text) for row in pieces.collect()))
+        return sharded(pieces, *args)
+
+    monkeypatch.setattr(substrings, "_sharded", recording)
+    rows = [(n, prose(n, 40) + edited(prose(99, 60), n, 2)) for n in range(30)]
+    assert removals(session, rows, shard_bytes=700) == brute_force(rows, 50)
+    assert max(shuffled) < sum(len(text.encode()) for _, text in rows) < sum(shuffled)
+    left = {name for path in tmp_path.iterdir() for name in spark.read.parquet(str(path)).columns}
+    assert "removed_spans" in left and not left & {"prints", "open_text"}
+
+
 def test_anchors_meet_across_buckets_batches_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(anchors, "TEXT_BYTES_PER_BUCKET", 500)
     session = spark.newSession()
