@@ -26,12 +26,14 @@ class SecretRule:
     """A Python regular expression, run in ASCII mode, whose ``group`` is the secret.
 
     Matches are leftmost and do not overlap. Those whose secret is under ``min_chars`` are dropped.
+    The span is that of the secret, or with ``whole_match`` that of all the expression matched.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 # Assignments to the usual names of secrets, cloud access key ids, and long hexadecimal strings.
@@ -41,6 +43,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -78,18 +81,16 @@ def find_secrets(
     candidates = stored(search_index(index, queries)).withColumnRenamed("numbers", "secrets")
     unindexed = [number for number, query in enumerate(queries) if query == ANY_TEXT]
     matchers = [re.compile(rule.pattern, re.ASCII) for rule in rules]
+    reported = [0 if rule.whole_match else rule.group for rule in rules]
 
     def spans(text: str, numbers: list[int] | None) -> list[tuple[str, int, int]]:
         found = sorted(
-            (match.start(rules[number].group), number, match.end(rules[number].group))
+            (match.start(reported[number]), number, match.end(reported[number]))
             for number in {*unindexed, *(numbers or ())}
             for match in matchers[number].finditer(text)
+            if len(match[rules[number].group] or "") >= rules[number].min_chars
         )
-        return [
-            (rules[number].kind, start, end)
-            for start, number, end in found
-            if end - start >= rules[number].min_chars
-        ]
+        return [(rules[number].kind, start, end) for start, number, end in found]
 
     def verify(texts: pa.Array, candidate_for: pa.Array) -> pa.Array:
         decoded = (text.as_py().decode(errors="replace") for text in texts)

@@ -39,7 +39,7 @@ def brute_force(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -91,6 +91,15 @@ def test_published_formats_add_spans(spark):
     assert by_id(result, "secrets.kind") == {n: [kind] for n, kind in enumerate(secrets)}
 
 
+def test_an_assignment_spans_name_and_value_and_is_judged_by_its_value(spark):
+    rows = [(1, f'😀 token = "{HEX}"'), (2, "password=12345"), (3, "PASSWD:123456")]
+    assert by_id(find_secrets(documents(spark, rows)), "secrets") == {
+        1: [("assign", 2, 35), ("hex", 11, 35)],
+        2: [],
+        3: [("assign", 0, 13)],
+    }
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000) + " "
     rows = [(1, ACCESS_KEY), (1, ACCESS_KEY), (1, "other"), (None, ACCESS_KEY), (2, None), (3, "")]
