@@ -12,6 +12,7 @@ from caretrail.functions.columns import named
 from caretrail.functions.dates import days_between, utc_day
 from caretrail.functions.labels import pickup_type
 from caretrail.functions.text import read_date
+from caretrail.operators.partitions import in_small_tasks
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.attendance.punctuality import missed_appointments
 from caretrail.sinks.output import Output
@@ -118,5 +119,5 @@ def stream_missed_pickups(
         Output(spark, output),
         f"missed_pickups/{as_of}",
         PATIENT_KEY,
-        derive=lambda pickups: missed_appointments(pickups, as_of),
+        derive=lambda pickups: missed_appointments(in_small_tasks(pickups, PATIENT_KEY), as_of),
     )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.operators.partitions import in_small_tasks
 from caretrail.scratch import cached
 from caretrail.sinks.output import Output
 from caretrail.sources.tables import BY_SITE, BY_SITE_GROUP
@@ -38,7 +39,7 @@ class History:
     def condense(self, events: DataFrame) -> DataFrame:
         """One row per key."""
         picked = (self.pick(name).alias(name) for name in events.drop(*self.key).columns)
-        return events.groupBy(*self.key).agg(*picked)
+        return in_small_tasks(events, self.key).groupBy(*self.key).agg(*picked)
 
 
 def drain(

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretrail.definitions import definition
+from caretrail.operators import partitions
 from caretrail.sinks.versioned import VersionedTable
 from caretrail.sources.snapshot import SourceError
 from caretrail.sources.tables import ALL_TABLES, CONSULTS, LAB_RESULTS, PICKUPS
 from caretrail.streaming import care, pickups, runner
 from tests.support.compare import assert_matches_sql, by_nid, rows_of
-from tests.support.frames import interrupt
+from tests.support.frames import executed_plan, interrupt, rows_per_task
 
 JOBS = [
     pickups.stream_latest_pickup,
@@ -157,6 +158,31 @@ def test_lists_for_other_dates_reuse_the_history(spark, warehouse, output):
     assert alerts(date(2019, 10, 29)) == {"2": 58}
 
 
+def test_a_large_batch_is_condensed_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    events = spark.range(4000, numPartitions=1).selectExpr("id DIV 2 AS key", "id")
+    counts = rows_per_task(runner.History("pairs", ["key"]).condense(events))
+    assert sum(counts) == 2000
+    assert max(counts) <= 100
+
+
+def test_alerts_are_derived_in_small_tasks_after_one_shuffle(spark, warehouse, output, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    missed, derived = pickups.missed_appointments, []
+
+    def recording(*args):
+        derived.append(missed(*args))
+        return derived[-1]
+
+    monkeypatch.setattr(pickups, "missed_appointments", recording)
+    for number in range(2000):
+        warehouse.pickup(str(number), "2019-01-01")
+    assert pickups.stream_missed_pickups(spark, warehouse.save(), output).count() == 2000
+    (alerts,) = derived
+    assert max(rows_per_task(alerts)) <= 100
+    assert executed_plan(alerts).count("Exchange hashpartitioning") == 1
+
+
 def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, output):
     session = spark.newSession()
     assert session.conf.get(runner.STATE_STORE_SETTING, None) is None
