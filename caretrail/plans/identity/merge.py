@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.concurrency import run_concurrently
 from caretrail.functions.columns import is_true, named
 from caretrail.operators.checks import require_same_count
-from caretrail.operators.joins import lookup
+from caretrail.operators.partitions import in_small_tasks
 from caretrail.periods import REPORT_DATE
 from caretrail.plans.identity.linkage import linked_records
-from caretrail.scratch import materialize
+from caretrail.scratch import materialize, materialized
 from caretrail.sinks.output import Output
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import CONSULTS, PATIENT_KEY, PICKUPS, Table
 
+# A record with more stored visits than this is cut into parts, which go to different tasks.
+VISITS_PER_PART = 20_000
+
 _PERSON = ["person_nid", "person_file"]
+_PART = [*PATIENT_KEY, "part"]
 
 # The columns of a kept visit. Of a day's visits, the greatest by these is kept.
 _PICKUP_COLUMNS = ["dataproxima", "accessfilepath", "idtarv", "nid", "hdd", "dias", "codregime"]
@@ -39,11 +43,21 @@ def person_records_merge(
     members = materialize(linked_records(snapshot.patients).join(snapshot.patients, PATIENT_KEY))
 
     def merge_visits(table: Table, columns: Sequence[str], name: str) -> DataFrame:
-        visits = snapshot.events(table, repeats=False).where(F.col(table.event_date) <= as_of)
-        pooled = lookup(visits, members.select(*PATIENT_KEY, *_PERSON, "hdd"), PATIENT_KEY, "inner")
-        kept = target.write(name, one_per_day(pooled, table.event_date, columns))
+        day, seen = table.event_date, Observation()
+        pooled = _pooled(snapshot, table, members).where(F.col(day) <= as_of)
+        counted = (
+            pooled.select(*_PERSON, day, *columns, "part", "whole")
+            .observe(seen, F.count("*").alias("n_pooled"))
+            .withColumn("n_dropped", F.lit(0))
+        )
+        # Most persons have a single part, whose days are settled without another shuffle.
+        with materialized(one_per_day(counted, day, columns, [*_PART, "whole"])) as days:
+            merged = one_per_day(days.where(~F.col("whole")), day, columns)
+            kept = target.write(name, merged.union(days.where("whole").select(merged.columns)))
         accounted = kept.agg(F.count("*") + F.zeroifnull(F.sum("n_dropped"))).first()[0]
-        require_same_count(pooled.count(), accounted, f"merging {name}")
+        # Spark may drop the observation from a plan that it finds to be empty.
+        n_pooled = seen.get["n_pooled"] if accounted else pooled.count()
+        require_same_count(n_pooled, accounted, f"merging {name}")
         return kept
 
     pickups, consults = run_concurrently(
@@ -54,12 +68,45 @@ def person_records_merge(
     return target.write("persons", _persons(members, pickups, consults, as_of))
 
 
-def one_per_day(visits: DataFrame, day: str, columns: Sequence[str]) -> DataFrame:
-    """Each person's greatest visit of each day, with the number of others, ``n_dropped``."""
-    days = visits.groupBy(*_PERSON, day).agg(
-        F.max(F.struct(*columns)).alias("kept"), (F.count("*") - 1).alias("n_dropped")
+def one_per_day(
+    visits: DataFrame, day: str, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Each person's greatest visit of each day, with the others added to its ``n_dropped``.
+
+    Visits that differ in the columns ``within`` stay apart, for a later call to merge.
+    """
+    compared = F.struct(*(name for name in columns if name not in within))
+    days = visits.groupBy(*within, *_PERSON, day).agg(
+        F.max(compared).alias("kept"), (F.sum("n_dropped") + F.count("*") - 1).alias("n_dropped")
+    )
+    return days.select(*within, *_PERSON, day, "kept.*", "n_dropped")
+
+
+def _pooled(snapshot: Snapshot, table: Table, members: DataFrame) -> DataFrame:
+    """The distinct visits with their person, and whether their ``part`` is the ``whole`` person.
+
+    One shuffle by part serves the removal of repeats, the join and any grouping within a part.
+    """
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    sizes = snapshot.rows(table).groupBy(*PATIENT_KEY).agg(
+        F.ceil(F.count("*") / VISITS_PER_PART).alias("n_parts")
+    )
+    crowded = F.broadcast(materialize(sizes.where(n_parts > 1)))
+
+    def in_parts(stored: DataFrame) -> DataFrame:
+        sized = stored.where(F.isnotnull("nid")).join(crowded, PATIENT_KEY, "left")
+        part = F.pmod(F.xxhash64(*stored.columns), n_parts).alias("part")
+        return in_small_tasks(sized.select(*stored.columns, part), _PART)
+
+    parts = members.join(crowded, PATIENT_KEY, "left").select(
+        *PATIENT_KEY,
+        *_PERSON,
+        "hdd",
+        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
+        (F.col("n_records") * n_parts == 1).alias("whole"),
     )
-    return days.select(*_PERSON, day, "kept.*", "n_dropped")
+    visits = snapshot.events(table, repeats=False, arrange=in_parts)
+    return visits.join(parts.hint("shuffle_hash"), _PART)
 
 
 def _persons(members: DataFrame, pickups: DataFrame, consults: DataFrame, as_of: date) -> DataFrame:

@@ -99,13 +99,16 @@ class Snapshot:
         """The typed rows that have a readable event date, repeats included."""
         return self._layout(table).dated(self._stored(table))
 
-    def events(self, table: Table, *, repeats: bool = True) -> DataFrame:
+    def events(
+        self, table: Table, *, repeats: bool = True, arrange: RowFilter | None = None
+    ) -> DataFrame:
         """The typed rows that have a card number and a readable event date.
 
         Removing repeats takes a shuffle, so jobs that only look for first and last events keep
         them. It is done on the stored text: two entries that merely read alike stay two events.
+        ``arrange`` partitions the stored rows first, so that this shuffle can serve the job too.
         """
-        stored = self._stored(table)
+        stored = arrange(self._stored(table)) if arrange else self._stored(table)
         return self._layout(table).events(stored if repeats or self.is_typed else stored.distinct())
 
     @cached_property

@@ -1,10 +1,15 @@
 import random
+import re
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from caretrail.definitions import definition
+from caretrail.operators.checks import CheckFailed
+from caretrail.plans.identity import merge
 from caretrail.plans.identity.linkage import person_linkage, silent_transfer_correction
 from caretrail.plans.identity.matching import (
     MATCH_KEYS,
@@ -14,7 +19,8 @@ from caretrail.plans.identity.matching import (
 )
 from caretrail.plans.identity.merge import person_records_merge
 from caretrail.sources.snapshot import Snapshot
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.frames import executed_plan, rows_per_task
 from tests.support.warehouse import OTHER_SITE, SITE
 
 PAIR = ["nid_a", "accessfilepath_a", "nid_b", "accessfilepath_b"]
@@ -184,6 +190,46 @@ def test_a_persons_records_merge_into_one_history(spark, warehouse, output):
     ]
 
 
+def test_visits_are_pooled_in_one_shuffle_that_splits_a_crowded_record(
+    cluster, warehouse, output, monkeypatch
+):
+    materialized, pooled = merge.materialized, []
+
+    def recording(days):
+        pooled.append(days)
+        return materialized(days)
+
+    monkeypatch.setattr(merge, "materialized", recording)
+    monkeypatch.setattr(merge, "VISITS_PER_PART", 50)
+    warehouse.patient("1")
+    for number in range(900):
+        warehouse.pickup("1", date(2018, 1, 1) + timedelta(number // 3), copies=2)
+    source = warehouse.save()
+    persons = person_records_merge(cluster, source, output)
+    assert_matches_sql(persons, definition("person_records_merge"), source)
+    kept = cluster.read.parquet(f"{output}/person_pickups")
+    assert sorted(rows_of(kept, "idtarv", "n_dropped")) == [(n, 2) for n in range(3, 901, 3)]
+
+    (days,) = (rows for rows in pooled if "datatarv" in rows.columns)
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", executed_plan(days))
+    assert [re.sub(r"#\w+", "", key) for key in shuffled_by] == ["nid, accessfilepath, part"] * 2
+    assert len(rows_per_task(days)) > 1
+
+
+def test_a_merge_that_loses_a_visit_fails(spark, warehouse, output, monkeypatch):
+    one_per_day = merge.one_per_day
+
+    def losing(visits, day, *args):
+        return one_per_day(visits.where(F.col(day) != "2018-01-01"), day, *args)
+
+    monkeypatch.setattr(merge, "one_per_day", losing)
+    warehouse.patient("1")
+    for day in ("2018-01-01", "2018-02-01"):
+        warehouse.pickup("1", day)
+    with pytest.raises(CheckFailed, match="from 2 to 1"):
+        person_records_merge(spark, warehouse.save(), output)
+
+
 def test_lost_patients_who_are_active_or_dead_under_another_record(spark, warehouse):
     there = {"accessfilepath": OTHER_SITE}
     fates = {
