@@ -137,13 +137,16 @@ def sign_views() -> dict[str, Column]:
 
 def with_background(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the patient's sex, birth, age at enrolment, start and starting pickup to each row."""
+    return lookup(rows, snapshot.shared(_background), PATIENT_KEY)
+
+
+def _background(snapshot: Snapshot) -> DataFrame:
     starting = snapshot.pickups.where(F.col("tipotarv") == FIRST_PICKUP_TYPE)
     first_pickups = starting.groupBy(*PATIENT_KEY).agg(F.min("datatarv").alias("first_pickup"))
     age = F.col("idade").alias("enrolment_age")
-    background = snapshot.patients.join(first_pickups, PATIENT_KEY, "left").select(
+    return snapshot.patients.join(first_pickups, PATIENT_KEY, "left").select(
         *PATIENT_KEY, "sexo", "datanasc", age, "datainiciotarv", "first_pickup"
     )
-    return lookup(rows, background, PATIENT_KEY)
 
 
 def _view_rows(

@@ -82,8 +82,8 @@ def patient_summary_export(
         start_year=F.year("datainiciotarv"),
         first_pickup_year=F.year("first_pickup"),
     )
-    social, clinical = social_summary(snapshot, as_of), _with_care(snapshot, as_of)
-    rows = lookup(social, clinical, PATIENT_KEY).select(
+    clinical = _with_care(snapshot, _pickup_ends(snapshot, as_of), as_of)
+    rows = lookup(social_summary(snapshot, as_of), clinical, PATIENT_KEY).select(
         "accessfilepath", "nid", *_CLINICAL_COLUMNS, *extras, *_SOCIAL_COLUMNS
     )
     order = [*PATIENT_KEY, *_SOCIAL_COLUMNS]
@@ -92,7 +92,8 @@ def patient_summary_export(
 
 def clinical_summary(snapshot: Snapshot, as_of: date) -> DataFrame:
     """One row per patient, from the events before ``as_of``."""
-    return _with_care(snapshot, as_of).select("accessfilepath", "nid", *_CLINICAL_COLUMNS)
+    rows = _with_care(snapshot, snapshot.shared(first_and_last_pickup, as_of), as_of)
+    return rows.select("accessfilepath", "nid", *_CLINICAL_COLUMNS)
 
 
 def with_age(patients: DataFrame, as_of: date) -> DataFrame:
@@ -115,6 +116,11 @@ def last_pickups(pickups: DataFrame, as_of: date, *more: Column) -> DataFrame:
     )
 
 
+def first_and_last_pickup(snapshot: Snapshot, as_of: date) -> DataFrame:
+    """Per patient key, the starting pickup and the last one before ``as_of``."""
+    return _pickup_ends(snapshot, as_of).drop("last_pickup_type")
+
+
 def first_and_recent_viral_load(snapshot: Snapshot, as_of: date) -> DataFrame:
     """Per patient key, the value, date and class of the first and last load before ``as_of``."""
 
@@ -175,13 +181,17 @@ def _last_consults(snapshot: Snapshot, as_of: date) -> DataFrame:
     )
 
 
-def _with_care(snapshot: Snapshot, as_of: date) -> DataFrame:
+def _pickup_ends(snapshot: Snapshot, as_of: date) -> DataFrame:
     starting = F.col("tipotarv") == FIRST_PICKUP_TYPE
     first = F.min(F.when(starting, F.struct(*PICKUP_ORDER, "codregime")))
     first_pickup = named(first_pickup=first["datatarv"], first_regimen=first["codregime"])
+    return last_pickups(snapshot.pickups, as_of, *first_pickup)
+
+
+def _with_care(snapshot: Snapshot, pickup_ends: DataFrame, as_of: date) -> DataFrame:
     patients = (
         with_age(snapshot.patients, as_of)
-        .join(last_pickups(snapshot.pickups, as_of, *first_pickup), PATIENT_KEY, "left")
+        .join(pickup_ends, PATIENT_KEY, "left")
         .join(_last_consults(snapshot, as_of), PATIENT_KEY, "left")
         .join(first_and_recent_viral_load(snapshot, as_of), PATIENT_KEY, "left")
     )

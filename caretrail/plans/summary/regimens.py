@@ -11,7 +11,12 @@ from caretrail.functions.columns import named
 from caretrail.operators.aggregates import aggregate_levels
 from caretrail.operators.joins import append
 from caretrail.periods import SUMMARY_CUTOFF, add_months
-from caretrail.plans.summary.patients import first_and_recent_viral_load, last_pickups, with_age
+from caretrail.plans.summary.patients import (
+    first_and_last_pickup,
+    first_and_recent_viral_load,
+    last_pickups,
+    with_age,
+)
 from caretrail.sinks.output import Output, publish_view
 from caretrail.sources.snapshot import Snapshot
 from caretrail.sources.tables import PATIENT_KEY
@@ -34,7 +39,7 @@ def last_regimen_by_year(
 def last_regimen_counts(snapshot: Snapshot, as_of: date) -> DataFrame:
     """The number of patients per year and regimen of their last pickup before ``as_of``."""
     return (
-        snapshot.patients.join(last_pickups(snapshot.pickups, as_of), PATIENT_KEY, "left")
+        snapshot.patients.join(snapshot.shared(first_and_last_pickup, as_of), PATIENT_KEY, "left")
         .groupBy(F.year("last_pickup").alias("pickup_year"), "last_regimen")
         .agg(F.count("*").alias("n_patients"))
     )

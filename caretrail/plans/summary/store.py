@@ -21,10 +21,11 @@ from caretrail.scratch import materialize
 from caretrail.sinks.output import Output
 from caretrail.sinks.runs import resumable_run
 from caretrail.sinks.versioned import VersionedTable
-from caretrail.sources.snapshot import RawSnapshot
-from caretrail.sources.tables import CLINIC_TABLES, MEDICINES, TRACINGS
+from caretrail.sources.snapshot import RawSnapshot, SharingSnapshot
+from caretrail.sources.tables import CLINIC_TABLES, MEDICINES, PATIENT_KEY, TRACINGS
 
 _FOLDER = "summary_views"
+_COUNTS = ["n_rows", "n_distinct_rows", "n_nids", "n_files"]
 _SOURCE_TABLES = [table for table in CLINIC_TABLES if table not in (TRACINGS, MEDICINES)]
 
 # Views by name. Those of one strand share their input and are stored one after the other.
@@ -45,7 +46,7 @@ def summary_views_store(
     last. A stopped run goes on with the views that it had not finished. ``quarter_end`` is for the
     two regimen views. :func:`read_summary_view` reads a view without the source.
     """
-    snapshot = RawSnapshot(spark, source)
+    snapshot = SharingSnapshot(spark, source)
     parameters = {"inputs": snapshot.fingerprint(_SOURCE_TABLES), "dates": [as_of, quarter_end]}
     with resumable_run(Output(spark, output), "summary_views_store", parameters) as run:
 
@@ -71,6 +72,7 @@ def _strands(snapshot: RawSnapshot, as_of: date, quarter_end: date) -> list[_Str
 
         return {name: partial(view, name) for name in names}
 
+    cohort = partial(snapshot.shared, regimen_cohort, quarter_end)
     return [
         split(measures.lab_measures, list(measures.lab_views())),
         split(measures.vital_signs, list(measures.sign_views())),
@@ -80,16 +82,23 @@ def _strands(snapshot: RawSnapshot, as_of: date, quarter_end: date) -> list[_Str
         {"visit_measures": lambda: measures.measures_by_visit(snapshot)},
         {"last_regimen_by_year": lambda: last_regimen_counts(snapshot, as_of)},
         {"regimen_switch": lambda: regimen_comparisons(snapshot, quarter_end)},
-        {"regimen_cohort": lambda: regimen_cohort(snapshot, quarter_end).drop("last_pickup")},
+        {"regimen_cohort": lambda: cohort().drop("last_pickup")},
     ]
 
 
 def _manifest(views: Mapping[str, DataFrame]) -> DataFrame:
     def counts(name: str, rows: DataFrame) -> DataFrame:
-        measured = {"n_rows": F.zeroifnull(F.sum("count")), "n_distinct_rows": F.count("*")}
+        distinct = rows.distinct().agg(F.count("*").alias("n_distinct_rows"))
         if "nid" in rows.columns:
-            measured["n_nids"] = F.count_distinct("nid")
-            measured["n_files"] = F.count_distinct("accessfilepath")
-        return rows.groupBy(rows.columns).count().agg(*named(view_name=F.lit(name), **measured))
-
-    return append(counts(name, rows) for name, rows in views.items())
+            # Several distinct counts copy each row once per count, so they get one row per patient.
+            totals = rows.groupBy(*PATIENT_KEY).count().agg(
+                F.zeroifnull(F.sum("count")).alias("n_rows"),
+                F.count_distinct("nid").alias("n_nids"),
+                F.count_distinct("accessfilepath").alias("n_files"),
+            )
+        else:
+            totals = rows.agg(F.count("*").alias("n_rows"))
+        return append([distinct, totals]).withColumn("view_name", F.lit(name))
+
+    counted = append(counts(name, rows) for name, rows in views.items())
+    return counted.groupBy("view_name").agg(*(F.max(name).alias(name) for name in _COUNTS))

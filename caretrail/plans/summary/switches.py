@@ -63,7 +63,7 @@ def regimen_comparisons(snapshot: Snapshot, quarter_end: date) -> DataFrame:
         comparison=F.when(changed, "changed_regime").otherwise("same_regime"),
     )
     return (
-        regimen_cohort(snapshot, quarter_end)
+        snapshot.shared(regimen_cohort, quarter_end)
         .join(earlier.where(F.isnotnull("second")), PATIENT_KEY)
         .select("accessfilepath", "nid", *FACILITY, "sexo", "last_regimen", *comparison)
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, time, timezone
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from caretrail.buckets import has_buckets, read_with_layout
 from caretrail.codes import LabTest
 from caretrail.concurrency import map_concurrently
 from caretrail.filesystem import Folder
+from caretrail.scratch import materialize
 from caretrail.sources.tables import (
     CONSULTS,
     FACILITIES,
@@ -111,10 +113,14 @@ class Snapshot:
         stored = arrange(self._stored(table)) if arrange else self._stored(table)
         return self._layout(table).events(stored if repeats or self.is_typed else stored.distinct())
 
+    def shared(self, build: Callable[..., DataFrame], *args: Hashable) -> DataFrame:
+        """``build(self, *args)``, a step that a :class:`SharingSnapshot` does only once."""
+        return build(self, *args)
+
     @cached_property
     def patients(self) -> DataFrame:
         """One typed row per patient, partitioned by the patient key for the joins that follow."""
-        return self.rows(PATIENTS).dropDuplicates(PATIENT_KEY)
+        return self.shared(_distinct_patients)
 
     @cached_property
     def pickups(self) -> DataFrame:
@@ -236,6 +242,26 @@ class RawSnapshot(Snapshot):
         self._require_raw()
 
 
+class SharingSnapshot(RawSnapshot):
+    """The source of a job that builds many tables, also side by side, from the same steps.
+
+    Each :meth:`shared` step is stored in scratch space by the first thread that asks for it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._steps: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
+
+    def shared(self, build: Callable[..., DataFrame], *args: Hashable) -> DataFrame:
+        """The stored rows of ``build(self, *args)``."""
+        step = build, args
+        with self._locks.setdefault(step, Lock()):
+            if step not in self._steps:
+                self._steps[step] = materialize(build(self, *args))
+        return self._steps[step]
+
+
 @contextmanager
 def loading_typed(spark: SparkSession, folder: str) -> Iterator[None]:
     """Make a folder a typed snapshot that no job accepts until the block has ended well."""
@@ -244,3 +270,7 @@ def loading_typed(spark: SparkSession, folder: str) -> Iterator[None]:
     notes.create_json(f"{number:012d}.json", {"complete": False})
     yield
     notes.create_json(f"{number + 1:012d}.json", {"complete": True})
+
+
+def _distinct_patients(snapshot: Snapshot) -> DataFrame:
+    return snapshot.rows(PATIENTS).dropDuplicates(PATIENT_KEY)

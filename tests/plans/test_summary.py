@@ -2,6 +2,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from caretrail.definitions import definition, has_definition
 from caretrail.plans.summary import measures, store
@@ -121,3 +122,15 @@ def test_stored_views_survive_a_stop_and_the_session(spark, awkward, output, mon
         assert_matches_sql(store.read_summary_view(later, output, name), definition(name), awkward)
     alt = f"SELECT * FROM ({definition('lab_measure_views')}) WHERE view_name = 'alt'"
     assert_matches_sql(store.read_summary_view(later, output, "alt"), alt, awkward)
+
+
+def test_stored_views_share_their_common_steps(spark, awkward, output, monkeypatch):
+    write, read = DataFrameWriter.parquet, []
+
+    def recording(writer, *args, **kwargs):
+        read.extend({file.split("/")[-2] for file in writer._df.inputFiles()})
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    store.summary_views_store(spark, awkward, output)
+    assert (read.count("t_paciente.parquet"), read.count("t_tarv.parquet")) == (1, 4)
